@@ -13,7 +13,9 @@ _JOBS = {"study": jobs.run_study, "subject": jobs.run_reports}
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job in the current Spark session, or in a new one."""
-    parser = argparse.ArgumentParser(prog="evenstep", description="Compare the left and right foot in sensor CSV files.")
+    parser = argparse.ArgumentParser(
+        prog="evenstep", description="Compare the left and right foot in sensor CSV files."
+    )
     parser.add_argument("job", choices=_JOBS, help="study: tables of p-values; subject: written reports")
     parser.add_argument("input_dir", help="a folder of sensor files, or a folder of such folders")
     parser.add_argument("output_dir", help="where the results go; those of an earlier run are replaced")
@@ -31,7 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     )
     options = parser.parse_args(arguments)
     spark = SparkSession.builder.appName(f"evenstep {options.job}").getOrCreate()
-    _JOBS[options.job](spark, options.input_dir, options.output_dir, Protocol(coverage=options.coverage, pairing=options.pairing))
+    protocol = Protocol(coverage=options.coverage, pairing=options.pairing)
+    _JOBS[options.job](spark, options.input_dir, options.output_dir, protocol)
 
 
 if __name__ == "__main__":

@@ -18,7 +18,9 @@ def _cells(column: pa.Array) -> Sequence:
     return [values[start:stop] for start, stop in zip(offsets, offsets[1:])]
 
 
-def flat_map_rows(rows: DataFrame, keep: Sequence[str], kernel: Callable[..., Iterable[tuple]], fields: str) -> DataFrame:
+def flat_map_rows(
+    rows: DataFrame, keep: Sequence[str], kernel: Callable[..., Iterable[tuple]], fields: str
+) -> DataFrame:
     """The rows of ``fields`` that ``kernel`` yields for each input row, beside that row's ``keep`` columns.
 
     The kernel's arguments are the other columns, in order. Fields that it leaves off the end are null.

@@ -13,13 +13,13 @@ from evenstep.operators.chunks import Chunk
 from evenstep.operators.pairs import find_rejects
 from evenstep.operators.reports import write_up
 from evenstep.operators.series import map_filtered
-from evenstep.operators.skew import as_lookup
+from evenstep.operators.skew import KeySet
 from evenstep.operators.slices import SLICE_FIELDS, measure_slices
 from evenstep.settings import STANDARD, Protocol
 from evenstep.sources import sinks
 from evenstep.sources.folders import read_sensor_files
 from evenstep.sources.uploads import current_uploads, parse_uploads, with_lines
-from evenstep.sources.versions import ReplaceTable, restrict
+from evenstep.sources.versions import ReplaceTable
 from evenstep.workspace import materialize
 
 _LINE = (*RECORDING, "line_no", "time_text", *AXIS_COLUMNS.values())
@@ -69,24 +69,27 @@ def run_reports(spark: SparkSession, input_dir: str, output_dir: str, protocol:
 
 
 def open_archive(samples: DataFrame, path: str) -> ReplaceTable:
-    """The stored sample archive at ``path``; if there is none yet, it is made from the distinct lines of ``samples``."""
+    """The stored sample archive at ``path``, made from the distinct lines of ``samples`` if there is none yet."""
     archive = ReplaceTable(samples.sparkSession, path, RECORDING)
     if not archive.versions():
-        archive.write(0, samples.select(*_LINE).dropDuplicates([*RECORDING, "line_no"]).selectExpr("*", "'archive' AS origin"))
+        lines = samples.select(*_LINE).dropDuplicates([*RECORDING, "line_no"])
+        archive.write(0, lines.selectExpr("*", "'archive' AS origin"))
     return archive
 
 
 def merge_uploads(archive: ReplaceTable, uploads: DataFrame) -> None:
     """Let each current upload that has a line replace or add its whole recording, all in one change."""
     arrived = with_lines(current_uploads(uploads))
-    archive.write(archive.next_version(), parse_uploads(arrived).selectExpr(*_LINE, "'upload' AS origin"), replaced=arrived)
+    lines = parse_uploads(arrived).selectExpr(*_LINE, "'upload' AS origin")
+    archive.write(archive.next_version(), lines, replaced=arrived)
 
 
 def open_pvalues(samples: DataFrame, path: str, protocol: Protocol = STANDARD) -> ReplaceTable:
     """The stored p-values of all studies at ``path``; if there are none yet, they are computed from ``samples``."""
     table = ReplaceTable(samples.sparkSession, path, ["study_id"])
     if not table.versions():
-        table.write(0, symmetry.pvalue_matrix(symmetry.pair_tests(samples, protocol)).selectExpr("*", "false AS refreshed"))
+        matrix = symmetry.pvalue_matrix(symmetry.pair_tests(samples, protocol))
+        table.write(0, matrix.selectExpr("*", "false AS refreshed"))
     return table
 
 
@@ -97,7 +100,7 @@ def refresh_pvalues(table: ReplaceTable, samples: DataFrame, uploads: DataFrame,
     """
     arrived = with_lines(current_uploads(uploads))
     replaced = materialize(arrived.select(*RECORDING))
-    kept = restrict(samples, replaced.select("folder_id")).join(as_lookup(replaced), list(RECORDING), "left_anti")
+    kept = KeySet(replaced).outside(KeySet(replaced.select("folder_id")).within(samples))
     tests = symmetry.pair_tests(kept.select(*_LINE).unionByName(parse_uploads(arrived)), protocol)
     matrix = symmetry.pvalue_matrix(tests).selectExpr("*", "true AS refreshed")
     table.write(table.next_version(), matrix, replaced=replaced.selectExpr("folder_id AS study_id"))

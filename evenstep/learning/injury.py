@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 
 from evenstep.columns import AXES, PAIR
 from evenstep.functions.sql import axis_columns, doubles, each_of, named
+from evenstep.sources.sinks import save_table
 from evenstep.workspace import materialize
 
 N_FOLDS = 5
@@ -55,7 +56,8 @@ def train(examples: DataFrame, penalty: float) -> Models:
     best = dict.fromkeys(models, (np.inf, None))
     for _ in range(_MAX_STEPS):
         largest_step = 0.0
-        for model, loss, gradient, curvature in predict(labelled, models).dropna().groupBy("model").agg(*totals).collect():
+        fits = predict(labelled, models).dropna().groupBy("model").agg(*totals)
+        for model, loss, gradient, curvature in fits.collect():
             weights = models[model]
             objective = loss + weights @ ridge @ weights / 2
             if objective > best[model][0] + 1e-12:
@@ -76,16 +78,17 @@ def cross_validate(examples: DataFrame, penalty: float = 0.0005) -> DataFrame:
     folded = materialize(examples.selectExpr("*", f"{FOLD} AS fold"))
     models = train(folded.selectExpr("*", f"{each_of(range(N_FOLDS))} AS model").where("model != fold"), penalty)
     scored = predict(folded.selectExpr("*", "fold AS model"), models)
-    return scored.selectExpr("*", "CASE WHEN score >= 0.5 THEN 'injury' WHEN score < 0.5 THEN 'normal' END AS predicted")
+    return scored.selectExpr(
+        "*", "CASE WHEN score >= 0.5 THEN 'injury' WHEN score < 0.5 THEN 'normal' END AS predicted"
+    )
 
 
 def train_and_store(examples: DataFrame, path: str, penalty: float = 0.005) -> None:
     """Fit one model to all labelled examples, and store its coefficients as a table of one row or none."""
     models = train(materialize(examples.selectExpr("*", "0 AS model")), penalty)
     weights = doubles(models.get(0, np.zeros(len(TERMS))))
-    stored = examples.sparkSession.range(len(models), numPartitions=1)
-    names = ("intercept", *FEATURES)
-    stored.selectExpr(*(f"{weights}[{i}] AS {name}" for i, name in enumerate(names))).write.mode("overwrite").parquet(path)
+    columns = (f"{weights}[{i}] AS {name}" for i, name in enumerate(("intercept", *FEATURES)))
+    save_table(examples.sparkSession.range(len(models), numPartitions=1).selectExpr(*columns), path)
 
 
 def score_with_stored(examples: DataFrame, path: str) -> DataFrame:

@@ -57,7 +57,9 @@ def _team_code(points: DataFrame, k: int) -> Column:
 def _rank_by_team(rows: DataFrame, passes: Groups) -> DataFrame:
     counted = passes.with_preceding(rows, ["position", "lot"], n_earlier=("sum", "1"), n_of_team_1=("sum", "team"))
     own = "if(team = 1, n_of_team_1, n_earlier - n_of_team_1)"
-    return counted.selectExpr("pass_no", "team", "id", "point", f"{own} AS own_rank", "n_earlier - own_rank AS rival_rank")
+    return counted.selectExpr(
+        "pass_no", "team", "id", "point", f"{own} AS own_rank", "n_earlier - own_rank AS rival_rank"
+    )
 
 
 def _pack(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
@@ -65,7 +67,9 @@ def _pack(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     return packed.selectExpr(*keys, f"members.id AS {prefix}ids", f"flatten(members.point) AS {prefix}points")
 
 
-def nearest_of_others(features: DataFrame, k: int = 5, n_passes: int = 12, window: int = 512, seed: int = 0) -> DataFrame:
+def nearest_of_others(
+    features: DataFrame, k: int = 5, n_passes: int = 12, window: int = 512, seed: int = 0
+) -> DataFrame:
     """For each recording, the ``k`` closest found among other folders: ``other``, its ``distance`` and its ``place``.
 
     A pass compares a recording with up to twice ``window`` others. More of either finds more of the true neighbours.
@@ -73,7 +77,9 @@ def nearest_of_others(features: DataFrame, k: int = 5, n_passes: int = 12, windo
     if not k.bit_length() <= n_passes <= 64:
         raise ValueError(f"n_passes must be from {k.bit_length()} to 64")
 
-    def closest(ids: np.ndarray, points: np.ndarray, other_ids: np.ndarray, other_points: np.ndarray) -> Iterator[tuple]:
+    def closest(
+        ids: np.ndarray, points: np.ndarray, other_ids: np.ndarray, other_points: np.ndarray
+    ) -> Iterator[tuple]:
         own, others = points.reshape(len(ids), -1), other_points.reshape(len(other_ids), -1)
         origin, n = np.median(own, axis=0), min(k, len(others))
         remoteness = ((others - origin) ** 2).sum(axis=1) - 2 * (own - origin) @ (others - origin).T
@@ -85,7 +91,9 @@ def nearest_of_others(features: DataFrame, k: int = 5, n_passes: int = 12, windo
     )
     entries = (
         points.select("*", _team_code(points, k).alias("code"), F.expr(each_of(range(n_passes))).alias("pass_no"))
-        .selectExpr("id", "point", "pass_no", "int(getbit(code, pass_no)) AS team", "xxhash64(folder_id, file_name) AS lot")
+        .selectExpr(
+            "id", "point", "pass_no", "int(getbit(code, pass_no)) AS team", "xxhash64(folder_id, file_name) AS lot"
+        )
         .withColumn("position", _curve_position(n_passes, seed))
     )
     ranked = materialize(per_group(entries, ["pass_no"], _rank_by_team))
@@ -93,11 +101,18 @@ def nearest_of_others(features: DataFrame, k: int = 5, n_passes: int = 12, windo
     blocks = f"sequence(greatest(own_rank - {window // 2}, 0) div {window}, (own_rank + {window // 2}) div {window})"
     candidates = _pack(ranked.selectExpr("*", f"explode({blocks}) AS block"), block, "other_")
     seekers = ranked.selectExpr(
-        "id", "point", "pass_no", "1 - team AS team", f"rival_rank div {window} AS block", f"own_rank div {window} AS tile"
+        "id",
+        "point",
+        "pass_no",
+        "1 - team AS team",
+        f"rival_rank div {window} AS block",
+        f"own_rank div {window} AS tile",
     )
     tiles = _pack(spread(seekers, *block, "tile"), [*block, "tile"], "").join(as_lookup(candidates), block)
     found = (
-        flat_map_rows(tiles.drop(*block, "tile"), [], closest, "id array<bigint>, other_id array<bigint>, distance array<double>")
+        flat_map_rows(
+            tiles.drop(*block, "tile"), [], closest, "id array<bigint>, other_id array<bigint>, distance array<double>"
+        )
         .selectExpr("inline(arrays_zip(id, other_id, distance))")
         .groupBy("id")
         .agg(*named(best=f"slice(sort_array(collect_set(struct(distance, other_id))), 1, {k})"))

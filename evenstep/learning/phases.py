@@ -34,14 +34,19 @@ def _levels(samples: DataFrame) -> DataFrame:
     energy = " + ".join(f"coalesce(var_samp({c}) {over(_SPAN)}, 0)" for c in columns)
     lines = distinct_lines(samples).selectExpr("*", f"{power} AS power")
     return lines.selectExpr(
-        *BLOCK, "line_no", f"if(power IS NULL, NULL, {level}) AS level", f"{energy} > {double(MIN_ENERGY)} AS is_walking"
+        *BLOCK,
+        "line_no",
+        f"if(power IS NULL, NULL, {level}) AS level",
+        f"{energy} > {double(MIN_ENERGY)} AS is_walking",
     )
 
 
 def _borders(levels: DataFrame) -> DataFrame:
     """Per block of each recording that has two classes, the highest level that is still stance."""
     running, whole = over(RECORDING, ["level"]), over(RECORDING)
-    separation = "if(n_below BETWEEN 1 AND n - 1, pow(total_below - total * n_below / n, 2) / n_below / (n - n_below), 0)"
+    separation = (
+        "if(n_below BETWEEN 1 AND n - 1, pow(total_below - total * n_below / n, 2) / n_below / (n - n_below), 0)"
+    )
     return (
         levels.groupBy(*RECORDING, *named(level="if(is_walking, level, NULL)"))
         .agg(*named(count="count_if(is_walking AND level IS NOT NULL)", blocks="collect_set(block)"))
@@ -53,7 +58,12 @@ def _borders(levels: DataFrame) -> DataFrame:
             f"double(sum(count * level) {whole}) AS total",
         )
         .groupBy(*RECORDING)
-        .agg(*named(best=f"max(struct({separation} AS merit, level))", blocks="array_distinct(flatten(collect_list(blocks)))"))
+        .agg(
+            *named(
+                best=f"max(struct({separation} AS merit, level))",
+                blocks="array_distinct(flatten(collect_list(blocks)))",
+            )
+        )
         .selectExpr(*RECORDING, "if(best.merit > 0, best.level, NULL) AS border", "explode(blocks) AS block")
     )
 

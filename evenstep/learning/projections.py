@@ -40,7 +40,7 @@ def anomaly_scores(features: DataFrame, normal: DataFrame, ridge: float = 0.001)
 
 
 def principal_components(features: DataFrame) -> DataFrame:
-    """Each recording's place ``pc1``, ``pc2`` along the two main directions, and its ``residual`` distance from them."""
+    """Each recording's place ``pc1``, ``pc2`` along the two main directions, and its ``residual`` off their plane."""
     points = materialize(features)
     fit = _mean_and_covariance(points, min_rows=3)
     along = ["double(NULL)"] * len(FEATURES)
@@ -48,4 +48,6 @@ def principal_components(features: DataFrame) -> DataFrame:
         mean, covariance = fit
         directions = np.linalg.eigh(covariance).eigenvectors.T[::-1]
         along = [dot(minus(FEATURES, mean), d * np.sign(d[np.abs(d).argmax()])) for d in directions]
-    return points.selectExpr(*RECORDING, f"{along[0]} AS pc1", f"{along[1]} AS pc2", f"sqrt{squared_norm(along[2:])} AS residual")
+    return points.selectExpr(
+        *RECORDING, f"{along[0]} AS pc1", f"{along[1]} AS pc2", f"sqrt{squared_norm(along[2:])} AS residual"
+    )

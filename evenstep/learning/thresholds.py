@@ -49,13 +49,15 @@ def _best_rule(cells: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
 
 
 def learn_thresholds(tests: DataFrame) -> DataFrame:
-    """Per fold, the most accurate rule on the other folds and its accuracy on this one. Ties take the least thresholds."""
+    """Per fold, the best rule on the other folds and its accuracy on this one. Ties take the least thresholds."""
     cell = "int(own_fold = fold) * 2 + int(cohort = 'injury')"
     for axis in AXES:
         cell = f"({cell}) * {_N_STEPS} + step_{axis} - 1"
     histogram = (
         pvalues_by_pair(tests)
-        .selectExpr("cohort", f"{FOLD} AS own_fold", *(f"{first_flagging_step(f'p_{a.lower()}')} AS step_{a}" for a in AXES))
+        .selectExpr(
+            "cohort", f"{FOLD} AS own_fold", *(f"{first_flagging_step(f'p_{a.lower()}')} AS step_{a}" for a in AXES)
+        )
         .selectExpr("*", f"{each_of(range(N_FOLDS))} AS fold")
         .groupBy("fold", *named(cell=cell))
         .count()

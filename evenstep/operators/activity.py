@@ -48,7 +48,9 @@ def bouts(samples: DataFrame, min_stretches: int = 3) -> DataFrame:
         .where(f"n >= {MIN_ACTIVE_LINES} AND energy > {double(MIN_ENERGY)}")
         .selectExpr("*", "stretch AS first", "stretch AS last")
     )
-    runs = merge_runs(active, RECORDING, first_line=("min", "first_line"), last_line=("max", "last_line"), energy=("sum", "energy"))
+    runs = merge_runs(
+        active, RECORDING, first_line=("min", "first_line"), last_line=("max", "last_line"), energy=("sum", "energy")
+    )
     described = runs.selectExpr("*", "last - first + 1 AS n_blocks", "energy / n_blocks AS mean_energy")
     numbered = with_row_number(described.where(f"n_blocks >= {min_stretches}"), RECORDING, "first", "bout_no")
     return numbered.drop("first", "last", "energy")
@@ -74,7 +76,9 @@ def _bisect(first: int, variances: np.ndarray) -> Iterator[tuple]:
 def _finish(pieces: DataFrame) -> DataFrame:
     """Bisect segments that fit in a task, given as ``values`` from slice ``first`` on."""
     segments = pieces.groupBy(*_SEGMENT).agg(*named(values=stitch())).drop("high")
-    return flat_map_rows(segments, RECORDING, _bisect, "segment_no int, first_slice bigint, last_slice bigint, mean_variance double")
+    return flat_map_rows(
+        segments, RECORDING, _bisect, "segment_no int, first_slice bigint, last_slice bigint, mean_variance double"
+    )
 
 
 def _best_cuts(slices: DataFrame) -> DataFrame:
@@ -95,7 +99,9 @@ def _best_cuts(slices: DataFrame) -> DataFrame:
 
 def _bisect_across_tasks(pieces: DataFrame, max_slices: int) -> DataFrame:
     """Cut oversized segments level by level with running sums, until each is final or fits in a task."""
-    slices = pieces.selectExpr("*", "posexplode(values) AS (i, variance)").selectExpr(*_SEGMENT, "first + i AS first", "variance")
+    slices = pieces.selectExpr("*", "posexplode(values) AS (i, variance)").selectExpr(
+        *_SEGMENT, "first + i AS first", "variance"
+    )
     finished = []
     while not slices.isEmpty():
         level = materialize(

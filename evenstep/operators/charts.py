@@ -23,7 +23,9 @@ def assign_panels(filtered: DataFrame) -> DataFrame:
     """
     row = by_axis({axis: str(number) for number, axis in enumerate(AXES)})
     traces = with_name_parts(filtered).where("side IS NOT NULL AND length > 0")
-    return traces.selectExpr("*", "coalesce(cohort, 'walking') AS figure", f"{row} AS panel_row", "int(side = 'R') AS panel_col")
+    return traces.selectExpr(
+        "*", "coalesce(cohort, 'walking') AS figure", f"{row} AS panel_row", "int(side = 'R') AS panel_col"
+    )
 
 
 def panel_points(panels: DataFrame, *labels: str) -> DataFrame:
@@ -64,7 +66,9 @@ def envelopes(samples: DataFrame, n_buckets: int = 200, protocol: Protocol = STA
         return chunks.selectExpr(*SERIES, f"inline(arrays_zip({', '.join(_BUCKET_COLUMNS)}))")
 
     def across_chunks(chunks: DataFrame) -> DataFrame:
-        merged = named(first_pos="min(first_pos)", n_values="sum(n_values)", low="min(low)", high="max(high)", total="sum(total)")
+        merged = named(
+            first_pos="min(first_pos)", n_values="sum(n_values)", low="min(low)", high="max(high)", total="sum(total)"
+        )
         buckets = unpack(chunks).groupBy(*SERIES, "bucket_no").agg(*merged)
         return buckets.selectExpr(*SERIES, *(f"array({column}) AS {column}" for column in _BUCKET_COLUMNS))
 

@@ -19,8 +19,8 @@ from evenstep.columns import AXES, AXIS_COLUMNS, RECORDING, SERIES
 from evenstep.functions.kernels import flat_map_rows
 from evenstep.functions.sql import named
 from evenstep.operators.groups import split_by_size
-from evenstep.operators.layout import lay_out, series_lengths
-from evenstep.operators.lines import cut_pieces
+from evenstep.operators.layout import BLOCK, block_of, lay_out, series_lengths
+from evenstep.operators.lines import thin_out_repeats
 from evenstep.settings import STANDARD, Limits, Protocol
 from evenstep.workspace import materialize
 
@@ -78,32 +78,70 @@ def stitch(column: str = "values", where: str = "true") -> str:
     return f"flatten(sort_array(collect_list(if({where}, struct(first, {column}), NULL))).{column})"
 
 
+def _pack(samples: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
+    """One row of unsorted arrays per key. Packing starts before the shuffle, so keys travel once and not per line."""
+    # The lists of one group are filled row by row and so stay aligned, as long as no null is skipped.
+    lists = {axis: f"collect_list(coalesce({AXIS_COLUMNS[axis]}, float('NaN')))" for axis in axes}
+    return samples.groupBy(*keys).agg(*named(line_nos="collect_list(line_no)", **lists))
+
+
+def _in_order(line_nos: np.ndarray) -> np.ndarray:
+    """The indices that put packed lines in order, with repeats once."""
+    return np.unique(line_nos, return_index=True)[1]
+
+
 def _map_short(samples: DataFrame, run: Callable, fields: str, protocol: Protocol, axes: Sequence[str]) -> DataFrame:
-    """Run over recordings that fit in a chunk, each packed into one row before the shuffle."""
+    """Trim recordings that fit in a chunk, and ``run`` over their series in the same pass."""
 
-    def trim(line_nos: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
-        in_order = np.unique(line_nos, return_index=True)[1]
-        after_head = in_order[protocol.head_rows :]
+    def whole_recording(line_nos: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+        lines = _in_order(line_nos)
+        after_head = lines[protocol.head_rows :]
         for axis, column in zip(axes, columns):
             usable = after_head[np.isfinite(column[after_head])]
             remaining = len(usable) - protocol.tail_values
             kept = usable[: remaining if remaining >= protocol.min_length else 0]
-            yield from run(axis, len(in_order), len(kept), 0, 0, column[kept], line_nos[kept])
+            yield from run(axis, len(lines), len(kept), 0, 0, column[kept], line_nos[kept])
+
+    return flat_map_rows(_pack(samples, RECORDING, axes), RECORDING, whole_recording, fields)
 
-    # The lists of one group are filled row by row and so stay aligned, as long as no null is skipped.
-    lists = {axis: f"collect_list(coalesce({AXIS_COLUMNS[axis]}, float('NaN')))" for axis in axes}
-    packed = samples.groupBy(*RECORDING).agg(*named(line_nos="collect_list(line_no)", **lists))
-    return flat_map_rows(packed, RECORDING, trim, fields)
 
+def _cut_pieces(samples: DataFrame, layout: DataFrame, axes: Sequence[str], with_lines: bool) -> DataFrame:
+    """What each block adds to each series: its ``values`` from position ``first`` on, and their ``line_nos``."""
 
-def _long_chunks(samples: DataFrame, protocol: Protocol, axes: Sequence[str], margin: int) -> DataFrame:
+    def cut_block(line_nos: np.ndarray, *columns_and_places: Sequence) -> Iterator[tuple]:
+        *columns, places = columns_and_places
+        lines = _in_order(line_nos)
+        for place in places:
+            axis, skip, take, *position = place.values()
+            column = columns[axes.index(axis)]
+            kept = lines[np.isfinite(column[lines])][skip : skip + take]
+            yield axis, *position, column[kept], line_nos[kept if with_lines else []]
+
+    places = (
+        layout.where("take > 0")
+        .groupBy(*BLOCK)
+        .agg(*named(places="collect_list((axis, skip, take, n_rows, length, first))"))
+    )
+    blocks = _pack(thin_out_repeats(samples.selectExpr("*", f"{block_of(samples)} AS block")), BLOCK, axes)
+    values = blocks.schema[axes[0]].dataType.simpleString()
+    fields = f"axis string, n_rows bigint, length bigint, first bigint, values {values}, line_nos array<bigint>"
+    return flat_map_rows(
+        blocks.join(places.hint("shuffle_hash"), list(BLOCK)).drop("block"), RECORDING, cut_block, fields
+    )
+
+
+def _long_chunks(
+    samples: DataFrame, protocol: Protocol, axes: Sequence[str], margin: int, with_lines: bool
+) -> DataFrame:
     """The overlapping chunks of recordings of any length."""
     size = chunk_size(samples, protocol)
     layout = materialize(lay_out(samples, protocol, axes))
-    targets = f"sequence(greatest(first - {margin}, 0) div {size}, (least(piece_end + {margin}, length) - 1) div {size})"
+    targets = (
+        f"sequence(greatest(first - {margin}, 0) div {size}, (least(piece_end + {margin}, length) - 1) div {size})"
+    )
     low, high = f"chunk * {size} - {margin}", f"(chunk + 1) * {size} + {margin}"
     chunks = (
-        scatter(cut_pieces(samples, layout, axes), targets, low, high, ["values", "line_nos"])
+        scatter(_cut_pieces(samples, layout, axes, with_lines), targets, low, high, ["values", "line_nos"])
         .groupBy(*SERIES, "n_rows", "length", "chunk")
         .agg(*named(first="min(first)", values=stitch("values"), line_nos=stitch("line_nos")))
     )
@@ -121,6 +159,7 @@ def map_chunks(
     *,
     axes: Sequence[str] = AXES,
     margin: int = 0,
+    with_lines: bool = False,
     combine: Combine | None = None,
 ) -> DataFrame:
     """One row per chunk of every series, with the ``fields`` that ``kernel`` returns for it.
@@ -130,6 +169,7 @@ def map_chunks(
 
     Args:
         margin: how many values the kernel needs on either side of its own.
+        with_lines: whether the kernel reads ``line_nos``.
         combine: applied to the rows of long recordings alone, to turn results per chunk into results per series.
     """
     size = chunk_size(samples, protocol)
@@ -144,10 +184,15 @@ def map_chunks(
     whole = _map_short(short, run, all_fields, protocol, axes)
     if long is None:
         return whole
-    parts = flat_map_rows(_long_chunks(long, protocol, axes, margin), RECORDING, run, all_fields)
+    parts = flat_map_rows(_long_chunks(long, protocol, axes, margin, with_lines), RECORDING, run, all_fields)
     return whole.unionByName(combine(parts) if combine else parts, allowMissingColumns=True)
 
 
+def recordings_of(chunks: DataFrame) -> DataFrame:
+    """One row per recording of the chunks of all axes, with its ``n_rows``."""
+    return chunks.where(f"axis = '{AXES[0]}' AND chunk = 0").select(*RECORDING, "n_rows")
+
+
 def label_chunks(chunks: DataFrame, labels: DataFrame) -> DataFrame:
     """Join one row of ``labels`` per recording to its chunks, without gathering a long recording in one task.
 

@@ -33,7 +33,9 @@ def confusion(tests: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
         .selectExpr("*", f"{outcome('p', protocol.verdict_limits)} AS outcome")
         .groupBy(*FOLDER, "cohort")
         .agg(*named(n_pairs="count(*)", **counts))
-        .selectExpr("*", "try_divide(if(cohort = 'normal', n_symmetric, n_asymmetric), n_symmetric + n_asymmetric) AS agreement")
+        .selectExpr(
+            "*", "try_divide(if(cohort = 'normal', n_symmetric, n_asymmetric), n_symmetric + n_asymmetric) AS agreement"
+        )
     )
 
 

@@ -105,6 +105,9 @@ def find_copies(samples: DataFrame, min_shared: int = 3) -> DataFrame:
         .agg(*named(n_shared="offered + coalesce(sum(weight), 0)"))
         .where(f"n_shared >= {min_shared}")
         .selectExpr(
-            "a.recording AS a", "b.recording AS b", "n_shared", "n_shared / least(a.n_stretches, b.n_stretches) AS overlap_share"
+            "a.recording AS a",
+            "b.recording AS b",
+            "n_shared",
+            "n_shared / least(a.n_stretches, b.n_stretches) AS overlap_share",
         )
     )

@@ -5,23 +5,34 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from evenstep.columns import AXIS_COLUMNS, RECORDING, SERIES
-from evenstep.functions.sql import each_axis, finite, is_finite
+from evenstep.functions.sql import each_axis, finite
 from evenstep.operators.chunks import Chunk, map_chunks
+from evenstep.operators.layout import block_of, line_masks
 from evenstep.operators.lines import with_earlier_lines
-from evenstep.operators.skew import merge_runs
+from evenstep.operators.skew import merge_runs, with_preceding
 from evenstep.settings import STANDARD
+from evenstep.workspace import materialize
 
 
 def missing_runs(samples: DataFrame) -> DataFrame:
     """Per axis, the maximal runs of lines that are lost or hold no finite value; ``n_lost`` counts the former."""
     columns = AXIS_COLUMNS.values()
-    flags = samples.where("line_no > 0").selectExpr(*RECORDING, "line_no", *(f"{is_finite(c)} AS {c}" for c in columns))
-    # Each line answers for the lost lines just before it, and for itself if its value is missing.
+    words = materialize(line_masks(samples.where("line_no > 0"), first_line="min(line_no)", last_line="max(line_no)"))
+    is_whole = " AND ".join(f"bit_count({column}) = last_line - before" for column in columns)
+    # Only words with a fault are opened. A line answers for the lost lines just before it and for its own values.
     gaps = (
-        with_earlier_lines(flags)
-        .selectExpr("*", "coalesce(previous_line, 0) + 1 AS first")
-        .where(f"first < line_no OR NOT ({' AND '.join(columns)})")
-        .selectExpr(*RECORDING, "first", "line_no - first AS n_lost", each_axis(last="line_no - int({0})"))
+        with_preceding(words, RECORDING, ["word"], block_of(words, "word"), before=("max", "last_line"))
+        .fillna({"before": 0})
+        .where(f"NOT ({is_whole})")
+        .selectExpr("*", "filter(sequence(first_line, last_line), n -> getbit(present, int(n & 63)) = 1) AS line_no")
+        .selectExpr("*", "slice(array_prepend(line_no, before), 1, size(line_no)) AS previous")
+        .selectExpr(*RECORDING, *columns, "inline(arrays_zip(previous, line_no))")
+        .selectExpr(
+            *RECORDING,
+            "previous + 1 AS first",
+            "line_no - previous - 1 AS n_lost",
+            each_axis(last="line_no - getbit({0}, int(line_no & 63))"),
+        )
         .where("first <= last")
     )
     return merge_runs(gaps, SERIES, n_lost=("sum", "n_lost")).selectExpr(
@@ -32,11 +43,12 @@ def missing_runs(samples: DataFrame) -> DataFrame:
 def stuck_runs(samples: DataFrame, min_lines: int = 10) -> DataFrame:
     """Per axis, the maximal runs of at least ``min_lines`` consecutive lines with the same finite value."""
     columns = AXIS_COLUMNS.values()
-    values = samples.selectExpr(*RECORDING, "line_no", *(f"{finite(c)} AS {c}" for c in columns))
+    previous = {f"previous_{c}": ("last", f"coalesce({c}, float('NaN'))") for c in columns}
+    repeated = finite("if({0} = previous_{0}, {0} + 0d, NULL)")
     repeats = (
-        with_earlier_lines(values, previous=("max", f"struct(line_no, {', '.join(columns)})"))
-        .where(f"previous_line + 1 = line_no AND ({' OR '.join(f'{c} = previous.{c}' for c in columns)})")
-        .selectExpr(*RECORDING, "line_no AS first", "line_no AS last", each_axis(accel="if({0} = previous.{0}, {0} + 0d, NULL)"))
+        with_earlier_lines(samples.select(*RECORDING, "line_no", *columns), **previous)
+        .where(f"previous_line + 1 = line_no AND ({' OR '.join(f'{c} = previous_{c}' for c in columns)})")
+        .selectExpr(*RECORDING, "line_no AS first", "line_no AS last", each_axis(accel=repeated))
         .where("accel IS NOT NULL")
     )
     runs = merge_runs(repeats, SERIES, accel=("min", "accel")).selectExpr(
@@ -68,7 +80,7 @@ def spikes(samples: DataFrame, radius: int = 10, min_distance: float = 15, min_d
 
     fields = "line_no array<bigint>, accel array<double>, local_median array<double>, local_mad array<double>"
     return (
-        map_chunks(samples, find_spikes, fields, STANDARD.untrimmed(), margin=radius)
+        map_chunks(samples, find_spikes, fields, STANDARD.untrimmed(), margin=radius, with_lines=True)
         .selectExpr(*SERIES, "inline(arrays_zip(line_no, accel, local_median, local_mad))")
         .where(f"abs(accel - local_median) > {min_deviations} * local_mad")
     )

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from evenstep.functions.sql import double, doubles, named
-from evenstep.operators.skew import Fold, as_lookup, fold_earlier, over, with_preceding_by_range
+from evenstep.operators.skew import Fold, KeySet, as_lookup, fold_earlier, over, with_preceding_by_range
 from evenstep.settings import Limits
 from evenstep.workspace import materialize
 
@@ -58,11 +58,8 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[
 
     The keys of ``rows`` are counted at once, so they should be cheap to read.
     """
-    large = rows.groupBy(*keys).count().where(f"count > {max_rows}").drop("count")
-    if large.isEmpty():
-        return rows, None
-    large = as_lookup(large)
-    return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
+    large = KeySet(rows.groupBy(*keys).count().where(f"count > {max_rows}").drop("count"))
+    return (rows, None) if large.is_empty else (large.outside(rows), large.within(rows))
 
 
 def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
@@ -107,9 +104,11 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **fraction
         .groupBy(*keys, "fraction", "n", *named(value="if(value < low, double('-infinity'), value)"))
         .agg(*named(copies="count(*)"))
     )
-    ranked = per_group(
-        counts, [*keys, "fraction"], lambda part, groups: groups.with_preceding(part, ["value"], n_below=("sum", "copies"))
-    )
+
+    def count_below(part: DataFrame, groups: Groups) -> DataFrame:
+        return groups.with_preceding(part, ["value"], n_below=("sum", "copies"))
+
+    ranked = per_group(counts, [*keys, "fraction"], count_below)
     return (
         ranked.groupBy(*keys, "fraction")
         .agg(*named(quantile=ranked_quantile("fraction")))

@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame
 from evenstep.columns import PAIR_AXIS, SERIES
 from evenstep.functions.distributions import normal_p, student_p
 from evenstep.functions.sql import double, each_of, named, symmetry_index
+from evenstep.operators.chunks import recordings_of
 from evenstep.operators.groups import Groups, per_group
-from evenstep.operators.pairs import by_side, find_pairs, with_pair
+from evenstep.operators.pairs import by_side, pair_recordings, with_pair
 from evenstep.operators.skew import over
 from evenstep.operators.slices import sliced_chunks, unpack_slices, with_folder_context
 from evenstep.operators.symmetry import sample_summary, with_t_test
 from evenstep.settings import STANDARD, WHOLE_WALK, Limits, Protocol
+from evenstep.workspace import materialize
 
 # Huber's constant, and the factor that turns a median absolute deviation into a normal standard deviation.
 HUBER_CLIP = 1.345
@@ -22,7 +24,8 @@ RANK_DECIMALS = 8
 
 def paired_chunks(samples: DataFrame, protocol: Protocol = WHOLE_WALK) -> DataFrame:
     """The sliced chunks of all paired recordings, labelled with their pair and ``side``."""
-    return with_pair(sliced_chunks(samples, protocol), find_pairs(samples, protocol))
+    sliced = materialize(sliced_chunks(samples, protocol))
+    return with_pair(sliced, pair_recordings(recordings_of(sliced), protocol))
 
 
 def paired_variances(samples: DataFrame, protocol: Protocol = WHOLE_WALK) -> DataFrame:
@@ -67,7 +70,9 @@ def rank_sum(variances: DataFrame) -> DataFrame:
             )
         )
 
-    values = variances.groupBy(*PAIR_AXIS, *named(value=f"round(variance, {RANK_DECIMALS})")).agg(*named(**by_side("count(*)")))
+    values = variances.groupBy(*PAIR_AXIS, *named(value=f"round(variance, {RANK_DECIMALS})")).agg(
+        *named(**by_side("count(*)"))
+    )
     return (
         per_group(values, PAIR_AXIS, count_wins)
         .where("n_left > 0 AND n_right > 0")
@@ -87,11 +92,13 @@ def check_assumptions(variances: DataFrame) -> DataFrame:
 
     def describe(rows: DataFrame, pairs: Groups) -> DataFrame:
         feet = pairs.by("side")
-        rows = feet.with_preceding(rows, ["slice_no"], previous=("max", "struct(slice_no, variance)"))
+        rows = feet.with_preceding(rows, ["slice_no"], previous=("last", "variance"))
         rows = feet.with_totals(feet.with_median(rows, "variance", "median"), mean="avg(variance)")
-        lag = "try_divide(sum((variance - mean) * (previous.variance - mean)), sum(pow(variance - mean, 2)))"
+        lag = "try_divide(sum((variance - mean) * (previous - mean)), sum(pow(variance - mean, 2)))"
         return rows.groupBy(*feet.keys).agg(
-            *named(spread=sample_summary("abs(variance - median)"), lag1=f"if(min(variance) < max(variance), {lag}, NULL)")
+            *named(
+                spread=sample_summary("abs(variance - median)"), lag1=f"if(min(variance) < max(variance), {lag}, NULL)"
+            )
         )
 
     both = (
@@ -120,15 +127,17 @@ def _huber_levels(rows: DataFrame, pairs: Groups) -> DataFrame:
     heights = feet.with_totals(bends, n_bends="count(*)").selectExpr(
         "*", f"n_bends / 2 * {clip} + moment - slope * place AS height"
     )
-    root = "above.place + (below.place - above.place) * try_divide(above.height, above.height - below.height)"
+    root = "before + (after - before) * try_divide(height_before, height_before - height_after)"
     return (
         heights.groupBy(*feet.keys)
         .agg(
             *named(
                 median="max(median)",
                 scale="max(scale)",
-                above="max(struct(place, height)) FILTER (WHERE height > 0)",
-                below="min(struct(place, height)) FILTER (WHERE height <= 0)",
+                before="max(place) FILTER (WHERE height > 0)",
+                height_before="min(height) FILTER (WHERE height > 0)",
+                after="min(place) FILTER (WHERE height <= 0)",
+                height_after="max(height) FILTER (WHERE height <= 0)",
             )
         )
         .selectExpr(*feet.keys, f"if(scale = 0, median, median + scale * ({root})) AS level")
@@ -155,7 +164,9 @@ def rolling_indices(variances: DataFrame, n_slices: int = 10) -> DataFrame:
     stretch = [*PAIR_AXIS, "stretch"]
     window = over(stretch, ["slice_no"], f"ROWS {n_slices - 1} PRECEDING")
     return (
-        variances.selectExpr("*", f"explode(sequence(slice_no div {width}, (slice_no + {n_slices - 1}) div {width})) AS stretch")
+        variances.selectExpr(
+            "*", f"explode(sequence(slice_no div {width}, (slice_no + {n_slices - 1}) div {width})) AS stretch"
+        )
         .repartition(*stretch)
         .groupBy(*stretch, "slice_no")
         .agg(*named(**by_side("max(variance)")))
@@ -176,7 +187,8 @@ def check_normality(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFr
     shapes = (
         unpack_slices(sliced)
         .selectExpr(
-            *SERIES, "stack(2, 'tested', if(is_tested, variance, NULL), 'inner', if(is_inner, variance, NULL)) AS (coverage, v)"
+            *SERIES,
+            "stack(2, 'tested', if(is_tested, variance, NULL), 'inner', if(is_inner, variance, NULL)) AS (coverage, v)",
         )
         .groupBy(*SERIES, "coverage")
         .agg(
@@ -195,8 +207,10 @@ def check_normality(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFr
         "sqrt(2 * (beta2 - 1)) - 1 AS w2",
         "asinh(abs(y) * sqrt((w2 - 1) / 2)) / sqrt(ln(w2) / 2) AS z_skew",
         "(peak - 3 * (m - 1) / (m + 1)) * (m + 1) / sqrt(24 * m * (m - 2) * (m - 3) / ((m + 3) * (m + 5))) AS x",
-        "6 * (m * m - 5 * m + 2) / ((m + 7) * (m + 9)) * sqrt(6 * (m + 3) * (m + 5) / (m * (m - 2) * (m - 3))) AS beta1",
+        "6 * (m * m - 5 * m + 2) / (m + 7) / (m + 9) * sqrt(6 * (m + 3) * (m + 5) / (m * (m - 2) * (m - 3))) AS beta1",
         "6 + 8 / beta1 * (2 / beta1 + sqrt(1 + 4 / (beta1 * beta1))) AS a",
         "(1 - 2 / (9 * a) - cbrt(try_divide(1 - 2 / a, 1 + x * sqrt(2 / (a - 4))))) / sqrt(2 / (9 * a)) AS z_peak",
     )
-    return scores.selectExpr(*SERIES, "coverage", "n", "z_skew * z_skew + z_peak * z_peak AS k2", "exp(-k2 / 2) AS p_value")
+    return scores.selectExpr(
+        *SERIES, "coverage", "n", "z_skew * z_skew + z_peak * z_peak AS k2", "exp(-k2 / 2) AS p_value"
+    )

@@ -16,35 +16,40 @@ from evenstep.operators.skew import over
 from evenstep.settings import STANDARD, Limits, Protocol
 
 BLOCK = (*RECORDING, "block")
-WORD = "shiftright(line_no, 6)"
-LINE_BIT = "shiftleft(1L, int(line_no & 63))"
+_WORD = "shiftright(line_no, 6)"
+_LINE_BIT = "shiftleft(1L, int(line_no & 63))"
 
 _LINES_PER_WORD = 64
 
 
-def block_of(rows: DataFrame, word: str = WORD) -> str:
+def block_of(rows: DataFrame, word: str = _WORD) -> str:
     """SQL for the block that a word belongs to."""
     return f"{word} div {max(Limits.CHUNK_SIZE.of(rows) // _LINES_PER_WORD, 1)}"
 
 
+def line_masks(samples: DataFrame, axes: Sequence[str] = AXES, **aggregates: str) -> DataFrame:
+    """One row per ``word``: the mask of the lines ``present``, and under each axis's name that of its finite values."""
+    masks = {column: f"bit_or(if({is_finite(column)}, {_LINE_BIT}, 0L))" for column in map(AXIS_COLUMNS.get, axes)}
+    return samples.groupBy(*RECORDING, *named(word=_WORD)).agg(
+        *named(present=f"bit_or({_LINE_BIT})", **masks, **aggregates)
+    )
+
+
 def count_lines(samples: DataFrame) -> DataFrame:
     """One row per recording, with its number of distinct lines ``n_rows``. No value is read."""
-    words = samples.groupBy(*RECORDING, *named(word=WORD)).agg(*named(present=f"bit_or({LINE_BIT})"))
-    return words.groupBy(*RECORDING).agg(*named(n_rows="sum(bit_count(present))"))
+    return line_masks(samples, axes=()).groupBy(*RECORDING).agg(*named(n_rows="sum(bit_count(present))"))
 
 
 def _count_blocks(samples: DataFrame, head_rows: int, axes: Sequence[str]) -> DataFrame:
     """One row per block and axis: its ``n_lines``, its ``n_usable`` values and the masks of its ``opening`` words."""
-    masks = {axis: f"bit_or(if({is_finite(AXIS_COLUMNS[axis])}, {LINE_BIT}, 0L))" for axis in axes}
-    words = samples.groupBy(*RECORDING, *named(word=WORD)).agg(*named(present=f"bit_or({LINE_BIT})", **masks))
-    blocks = words.groupBy(*RECORDING, *named(block=block_of(samples, "word"))).agg(
-        *named(
-            n_lines="sum(bit_count(present))",
-            words=f"slice(sort_array(collect_list(struct(word, present, {', '.join(axes)}))), 1, {head_rows})",
-            **{axis: f"sum(bit_count({axis}))" for axis in axes},
-        )
+    columns = {axis: AXIS_COLUMNS[axis] for axis in axes}
+    counts = named(
+        n_lines="sum(bit_count(present))",
+        words=f"slice(sort_array(collect_list(struct(word, present, {', '.join(columns.values())}))), 1, {head_rows})",
+        **{column: f"sum(bit_count({column}))" for column in columns.values()},
     )
-    rows = ", ".join(f"struct('{axis}' AS axis, {axis} AS n_usable, words.{axis} AS usable)" for axis in axes)
+    blocks = line_masks(samples, axes).groupBy(*RECORDING, *named(block=block_of(samples, "word"))).agg(*counts)
+    rows = ", ".join(f"struct('{axis}' AS axis, {c} AS n_usable, words.{c} AS usable)" for axis, c in columns.items())
     per_axis = blocks.selectExpr(*BLOCK, "n_lines", "words.present", f"inline(array({rows}))")
     return per_axis.selectExpr(*SERIES, "block", "n_lines", "n_usable", "arrays_zip(present, usable) AS opening")
 

@@ -1,39 +1,41 @@
-"""The lines of a recording in order and without repeats, a block at a time."""
-
-from collections.abc import Sequence
+"""The lines of a recording in order and without repeats, for work that is done row by row."""
 
 from pyspark.sql import DataFrame
 
-from evenstep.columns import AXES, AXIS_COLUMNS, RECORDING, SERIES
-from evenstep.functions.sql import by_axis, each_axis, finite, named
+from evenstep.columns import AXES, AXIS_COLUMNS, RECORDING
+from evenstep.functions.sql import each_axis, finite, named
+from evenstep.operators.groups import Groups, split_by_size
 from evenstep.operators.layout import BLOCK, block_of, lay_out
-from evenstep.operators.skew import Fold, with_preceding
-from evenstep.settings import STANDARD, Protocol
+from evenstep.operators.skew import Fold, over, with_preceding
+from evenstep.settings import STANDARD, Limits, Protocol
 
 
-def pack_lines(samples: DataFrame, axes: Sequence[str] = AXES) -> DataFrame:
-    """One row per block, with its distinct ``lines`` in order and null for each value that is not finite.
+def distinct_lines(samples: DataFrame) -> DataFrame:
+    """Every line once, with null for each value that is not finite.
 
-    Packing starts before the shuffle, so keys cross the network once per block, and repeats once per task.
+    The rows are partitioned by ``block``, so windows and groups within a block need no further shuffle.
     """
-    values = ", ".join(f"{finite(AXIS_COLUMNS[axis])} AS {AXIS_COLUMNS[axis]}" for axis in axes)
-    return (
-        samples.groupBy(*RECORDING, *named(block=block_of(samples)))
-        .agg(*named(lines=f"sort_array(collect_set(struct(line_no, {values})))"))
-        .selectExpr(*BLOCK, "filter(lines, (line, i) -> i = 0 OR line.line_no != lines[i - 1].line_no) AS lines")
-    )
+    columns = AXIS_COLUMNS.values()
+    lines = samples.selectExpr(*RECORDING, f"{block_of(samples)} AS block", "line_no", *columns)
+    values = {column: f"max({finite(column)})" for column in columns}
+    return thin_out_repeats(lines).repartition(*BLOCK).groupBy(*BLOCK, "line_no").agg(*named(**values))
 
 
-def distinct_lines(samples: DataFrame) -> DataFrame:
-    """Every line once, partitioned by ``block``, with null for each value that is not finite."""
-    return pack_lines(samples).selectExpr(*BLOCK, "inline_outer(lines)")
+def thin_out_repeats(lines: DataFrame) -> DataFrame:
+    """``lines`` with a bounded number of rows per ``block``: a block swollen by repeats is rid of them."""
+    ordinary, swollen = split_by_size(lines, BLOCK, 2 * Limits.CHUNK_SIZE.of(lines))
+    return ordinary if swollen is None else ordinary.unionByName(swollen.dropDuplicates([*BLOCK, "line_no"]))
 
 
 def number_lines(samples: DataFrame) -> DataFrame:
     """``distinct_lines`` with ``seq``, the place from 1 among the lines of the recording that are present."""
     offsets = lay_out(samples, axes=AXES[:1]).select(*BLOCK, "lines_before").hint("shuffle_hash")
-    lines = pack_lines(samples).join(offsets, list(BLOCK)).selectExpr(*RECORDING, "lines_before", "posexplode_outer(lines) AS (i, line)")
-    return lines.selectExpr(*RECORDING, "lines_before + i + 1 AS seq", "line.*")
+    seq = f"lines_before + row_number() {over(BLOCK, ['line_no'])} AS seq"
+    return (
+        distinct_lines(samples)
+        .join(offsets, list(BLOCK))
+        .selectExpr(*RECORDING, seq, "line_no", *AXIS_COLUMNS.values())
+    )
 
 
 def trim_head(numbered: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
@@ -47,23 +49,14 @@ def split_axes(lines: DataFrame) -> DataFrame:
 
 
 def with_earlier_lines(samples: DataFrame, **folds: Fold) -> DataFrame:
-    """Every line once, with its ``previous_line`` and minima or maxima over the earlier lines of its recording."""
+    """Every line once, with its ``previous_line`` and ``folds`` over the earlier lines of its recording.
+
+    Repeats are dropped only afterwards, in the same pass, so a fold must not be a sum.
+    """
     folds = {"previous_line": ("max", "line_no"), **folds}
-    lines = with_preceding(samples, RECORDING, ["line_no"], block_of(samples), **folds)
+    short, long = split_by_size(samples, RECORDING, Limits.CHUNK_SIZE.of(samples))
+    lines = Groups(RECORDING).with_preceding(short, ["line_no"], **folds)
+    if long is not None:
+        blocks = thin_out_repeats(long.selectExpr("*", f"{block_of(long)} AS block"))
+        lines = lines.unionByName(with_preceding(blocks, RECORDING, ["line_no"], "block", **folds).drop("block"))
     return lines.where("previous_line IS DISTINCT FROM line_no")
-
-
-def cut_pieces(samples: DataFrame, layout: DataFrame, axes: Sequence[str] = AXES) -> DataFrame:
-    """What each block adds to each series: the ``values`` from position ``first`` on, and their ``line_nos``."""
-    usable = {axis: f"filter(lines, line -> line.{AXIS_COLUMNS[axis]} IS NOT NULL)" for axis in axes}
-    line_nos = by_axis({axis: f"{lines}.line_no" for axis, lines in usable.items()})
-    values = by_axis({axis: f"{lines}.{AXIS_COLUMNS[axis]}" for axis, lines in usable.items()})
-    blocks = pack_lines(samples, axes).join(layout.where("take > 0").hint("shuffle_hash"), list(BLOCK))
-    return blocks.selectExpr(
-        *SERIES,
-        "n_rows",
-        "length",
-        "first",
-        f"slice({line_nos}, skip + 1, take) AS line_nos",
-        f"slice({values}, skip + 1, take) AS values",
-    )

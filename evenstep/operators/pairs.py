@@ -112,14 +112,12 @@ def find_rejects(lengths: DataFrame, protocol: Protocol = STANDARD) -> DataFrame
     slot = over([*FOLDER, "cohort", "pair_no", "if(pair_no IS NULL, file_name, NULL)"])
     reasons = """if(side IS NULL, array(struct('bad_name' AS reason, 'all' AS axis)), concat(
         transform(short_axes, a -> struct('too_short' AS reason, a AS axis)),
-        if(is_unpaired, array(struct('unpaired' AS reason, 'all' AS axis)), array())))"""
+        if(pair_no IS NOT NULL AND NOT is_paired, array(struct('unpaired' AS reason, 'all' AS axis)), array())))"""
     return (
         catalog(recordings, protocol)
         .selectExpr("*", f"{pair_number(protocol)} AS pair_no")
         .selectExpr("*", *(f"{claim} {slot} AS {name}" for name, claim in claims().items()))
-        .selectExpr(
-            "*", f"pair_no IS NOT NULL AND NOT ({IS_PAIR} AND file_name IN (left.file_name, right.file_name)) AS is_unpaired"
-        )
+        .selectExpr("*", f"{IS_PAIR} AND file_name IN (left.file_name, right.file_name) AS is_paired")
         .selectExpr(*RECORDING, f"inline({reasons})")
     )
 

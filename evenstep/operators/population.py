@@ -71,7 +71,9 @@ def most_asymmetric(indices: DataFrame, top: int = 100) -> DataFrame:
         per_group(indices, FOLDER_AXIS, typical)
         .selectExpr("*", f"row_number() {over(['axis'], ['abs(median_index) DESC', *FOLDER])} AS place")
         .where(f"place <= {top}")
-        .selectExpr("*", "CASE WHEN median_index > 0 THEN 'right' WHEN median_index < 0 THEN 'left' END AS quieter_side")
+        .selectExpr(
+            "*", "CASE WHEN median_index > 0 THEN 'right' WHEN median_index < 0 THEN 'left' END AS quieter_side"
+        )
     )
 
 
@@ -88,7 +90,9 @@ def place_among_normal(indices: DataFrame) -> DataFrame:
     values = indices.where(f"kind = '{SUBJECT}' OR cohort = 'normal'").selectExpr(
         *PAIR_AXIS, f"round(abs(sym_index), {INDEX_DECIMALS}) AS abs_index", f"int(kind = '{STUDY}') AS in_norm"
     )
-    return per_group(values, ["axis"], place).selectExpr("*", "try_divide(100 * n_at_or_below, n_norm) AS norm_percentile")
+    return per_group(values, ["axis"], place).selectExpr(
+        "*", "try_divide(100 * n_at_or_below, n_norm) AS norm_percentile"
+    )
 
 
 def repeatability(indices: DataFrame) -> DataFrame:

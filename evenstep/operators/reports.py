@@ -5,6 +5,11 @@ from pyspark.sql import DataFrame
 from evenstep.columns import AXES
 
 _DIRECTIONS = {"x": "forward and back", "y": "up and down", "z": "toward and away from the body"}
+_FINDINGS = {
+    "symmetric": "no clear difference between the feet",
+    "left": "the left foot may move more than the right",
+    "right": "the right foot may move more than the left",
+}
 
 WORDING = {
     "title": "Gait symmetry report",
@@ -12,9 +17,11 @@ WORDING = {
     "message": "Your two feet move very much alike, which points to a well-balanced walk.",
     "asymmetric": "Verdict: asymmetric",
     "warning": "The recordings do not show that your two feet move alike.",
-    **{f"{axis}_symmetric": f"Movement {way}: no clear difference between the feet." for axis, way in _DIRECTIONS.items()},
-    **{f"{axis}_left": f"Movement {way}: the left foot may move more than the right." for axis, way in _DIRECTIONS.items()},
-    **{f"{axis}_right": f"Movement {way}: the right foot may move more than the left." for axis, way in _DIRECTIONS.items()},
+    **{
+        f"{axis}_{finding}": f"Movement {direction}: {text}."
+        for axis, direction in _DIRECTIONS.items()
+        for finding, text in _FINDINGS.items()
+    },
     "causes": "An uneven walk can come from an injury, from tight or unequal muscles, from the skeleton or from habit.",
     "advice": "Please see a doctor if ordinary walking hurts.",
     "closing": "End of report. This screening does not replace a medical examination.",

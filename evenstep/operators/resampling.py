@@ -35,7 +35,9 @@ def _with_replacement(random: np.random.Generator, first: int, second: int, draw
     return random.binomial(draws, first / (first + second))
 
 
-def _deal(draws: np.ndarray, split: Callable, sizes: Sequence[int], width: int, chunk: int, seed: list[int]) -> np.ndarray:
+def _deal(
+    draws: np.ndarray, split: Callable, sizes: Sequence[int], width: int, chunk: int, seed: list[int]
+) -> np.ndarray:
     """How many of ``draws`` from samples of ``sizes`` fall to ``chunk``, found by halving the range of chunks."""
     low, high = 0, -(-max(sizes) // width)
     while high - low > 1:
@@ -83,7 +85,9 @@ def permutation_pvalues(
     """For paired chunks: how often a random split of the pooled variances differs as much as the two feet do."""
     width = chunk_size(paired, protocol) // protocol.slice_size
 
-    def draw_splits(pair_seed: int, chunk: int, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator[tuple]:
+    def draw_splits(
+        pair_seed: int, chunk: int, sizes: np.ndarray, left: np.ndarray, right: np.ndarray
+    ) -> Iterator[tuple]:
         wanted = _deal(np.full(n_replicates, sizes[0]), _without_replacement, sizes, width, chunk, [pair_seed, 0])
         pooled = np.concatenate([left, right])
         lots = np.random.default_rng([pair_seed, 1, chunk]).random((len(pooled), n_replicates))
@@ -121,7 +125,9 @@ def bootstrap_intervals(
         means = np.zeros((len(feet), n_replicates))
         for foot, (values, size) in enumerate(zip(feet, sizes)):
             if len(values):
-                wanted = _deal(np.full(n_replicates, size), _with_replacement, [size], width, chunk, [pair_seed, 0, foot])
+                wanted = _deal(
+                    np.full(n_replicates, size), _with_replacement, [size], width, chunk, [pair_seed, 0, foot]
+                )
                 drawn = np.random.default_rng([pair_seed, 1, foot, chunk]).choice(values, (wanted.max(), n_replicates))
                 means[foot] = drawn.sum(axis=0, where=np.arange(wanted.max())[:, None] < wanted) / size
         yield (means.ravel(),)

@@ -20,9 +20,11 @@ _LINE_FIELDS = "line_nos array<bigint>, values array<double>"
 _LAST_MEAN = "max(if(stop = length, mean, NULL))"
 _FULL_MEANS = "if(stop < length, mean, NULL)"
 _STEP = f"coalesce(avg({_FULL_MEANS}) - {_LAST_MEAN}, 0)"
-_FULL_SHARE = "(max(start) / max(length))"
+_FULL_SHARE = "try_divide(max(start), max(length))"
 SERIES_MEAN = f"{_LAST_MEAN} + {_STEP} * {_FULL_SHARE}"
-SERIES_SQUARES = f"sum(squares) + max(start) * (coalesce(var_pop({_FULL_MEANS}), 0) + pow({_STEP}, 2) * (1 - {_FULL_SHARE}))"
+SERIES_SQUARES = (
+    f"sum(squares) + max(start) * (coalesce(var_pop({_FULL_MEANS}), 0) + pow({_STEP}, 2) * (1 - {_FULL_SHARE}))"
+)
 
 
 def moments(values: np.ndarray) -> tuple[float, float]:
@@ -40,7 +42,11 @@ def filter_reach(protocol: Protocol) -> int:
 
 def trimmed_chunks(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
     """The chunks of every series with their own raw ``values`` and the ``line_nos`` that these came from."""
-    return map_chunks(samples, lambda chunk: (chunk.line_nos[chunk.own], chunk.values[chunk.own]), _LINE_FIELDS, protocol)
+
+    def unchanged(chunk: Chunk) -> tuple:
+        return chunk.line_nos[chunk.own], chunk.values[chunk.own]
+
+    return map_chunks(samples, unchanged, _LINE_FIELDS, protocol, with_lines=True)
 
 
 def causal_chunks(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
@@ -49,7 +55,9 @@ def causal_chunks(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFram
     def forward(chunk: Chunk) -> tuple:
         return chunk.line_nos[chunk.own], butterworth.forward(chunk.values, protocol.cutoffs[chunk.axis])[chunk.own]
 
-    return map_chunks(samples, forward, _LINE_FIELDS, protocol.untrimmed(), margin=filter_reach(protocol))
+    return map_chunks(
+        samples, forward, _LINE_FIELDS, protocol.untrimmed(), margin=filter_reach(protocol), with_lines=True
+    )
 
 
 def unpack_lines(chunks: DataFrame) -> DataFrame:
@@ -75,7 +83,9 @@ def map_filtered(
     def smooth(chunk: Chunk) -> tuple:
         return kernel(chunk._replace(values=butterworth.zero_phase(chunk.values, protocol.cutoffs[chunk.axis])))
 
-    return map_chunks(samples, smooth, fields, protocol, axes=axes, margin=margin + filter_reach(protocol), combine=combine)
+    return map_chunks(
+        samples, smooth, fields, protocol, axes=axes, margin=margin + filter_reach(protocol), combine=combine
+    )
 
 
 def filtered_chunks(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:

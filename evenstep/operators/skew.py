@@ -5,18 +5,28 @@ from bounded buckets of each key, and combine only one summary row per bucket. K
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenstep.functions.sql import named
 from evenstep.settings import Limits
-from evenstep.workspace import materialize
+from evenstep.workspace import materialize, shuffle_width
 
-# An aggregate that can be applied again to its own results: "sum", "min" or "max", and its SQL argument.
+# An aggregate that can be applied again to its own results, and its SQL argument. The aggregate is "sum", "min",
+# "max" or, where rows have an order, "last": the latest value that is not null.
 Fold = tuple[str, str]
 
-_COMBINE = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
+_COMBINE = {
+    "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
+    "min": "least({0}, {1})",
+    "max": "greatest({0}, {1})",
+    "last": "coalesce({0}, {1})",
+}
+
+# Up to this many keys are fetched, to be passed down to the scan and broadcast.
+_FEW_KEYS = 10_000
 
 
 def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
@@ -29,7 +39,15 @@ def fold_earlier(fold: Fold, keys: Sequence[str], order: Sequence[str], carried:
     """SQL for ``fold`` over the earlier rows of a window partition, continued from ``carried``."""
     function, argument = fold
     window = over(keys, order, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    return _COMBINE[function].format(f"{function}({argument}) {window}", carried)
+    nulls = "IGNORE NULLS" if function == "last" else ""
+    return _COMBINE[function].format(f"{function}({argument}) {nulls} {window}", carried)
+
+
+def _fold_all(fold: Fold, order: Sequence[str]) -> str:
+    function, argument = fold
+    if function == "last":
+        return f"max_by({argument}, if({argument} IS NULL, NULL, ({', '.join(order)})))"
+    return f"{function}({argument})"
 
 
 def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str, **folds: Fold) -> DataFrame:
@@ -42,7 +60,7 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], b
     bucketed = rows.selectExpr("*", f"{bucket} AS _bucket")
     carried = (
         bucketed.groupBy(*cell)
-        .agg(*named(**{name: f"{function}({argument})" for name, (function, argument) in folds.items()}))
+        .agg(*named(**{name: _fold_all(fold, order) for name, fold in folds.items()}))
         .selectExpr(
             *cell,
             *(f"{fold_earlier((fold[0], name), keys, ['_bucket'])} AS _{name}" for name, fold in folds.items()),
@@ -94,11 +112,37 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= Limits.BROADCAST_BYTES.of(rows) else stored.hint("merge")
 
 
+class KeySet:
+    """The distinct rows of ``keys``, for dividing a larger table into the rows that match one and the rest."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        self._distinct, self._columns = keys.distinct(), keys.columns
+        first = self._distinct.limit(_FEW_KEYS + 1).toArrow()
+        are_few = first.num_rows <= _FEW_KEYS and first.nbytes <= Limits.BROADCAST_BYTES.of(keys)
+        self._fetched = first if are_few else None
+        self.is_empty = first.num_rows == 0
+
+    @cached_property
+    def _keys(self) -> DataFrame:
+        if self._fetched is None:
+            return as_lookup(self._distinct)
+        return F.broadcast(self._distinct.sparkSession.createDataFrame(self._fetched, self._distinct.schema))
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys. A few folders are named to the scan, which can then skip the others."""
+        if self._fetched and ("folder_id", "bigint") in self._distinct.dtypes:
+            folders = self._fetched["folder_id"].unique().to_pylist()
+            rows = rows.where(f"folder_id IN ({', '.join(map(str, folders))})")
+        return rows.join(self._keys, self._columns, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return rows.join(self._keys, self._columns, "left_anti")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are small but costly to work on, which adaptive execution would merge into a few tasks."""
-    session = rows.sparkSession
-    n_tasks = max(session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(n_tasks, *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
 def merge_runs(intervals: DataFrame, keys: Sequence[str], max_step: int = 1, **folds: Fold) -> DataFrame:

@@ -32,7 +32,9 @@ def measure_slices(chunk: Chunk, size: int) -> tuple:
 
 def sliced_chunks(samples: DataFrame, protocol: Protocol = STANDARD, axes: Sequence[str] = AXES) -> DataFrame:
     """Chunks with the ``variances`` of their slices, numbered from ``first_slice`` among the series' ``n_slices``."""
-    return map_filtered(samples, lambda chunk: measure_slices(chunk, protocol.slice_size), SLICE_FIELDS, protocol, axes=axes)
+    return map_filtered(
+        samples, lambda chunk: measure_slices(chunk, protocol.slice_size), SLICE_FIELDS, protocol, axes=axes
+    )
 
 
 def with_folder_context(chunks: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:

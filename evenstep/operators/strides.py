@@ -46,7 +46,9 @@ def _find_strides(values: np.ndarray, mean: float, own_from: int, own_to: int) -
 
 def _forward_chunks(samples: DataFrame, protocol: Protocol) -> DataFrame:
     chunks = filtered_with_moments(samples, protocol, FORWARD, margin=STRIDE_LENGTHS[-1] + PEAK_RADIUS)
-    return chunks.selectExpr(*RECORDING, "first", "values", "mean", "start - first AS own_from", "stop - first AS own_to")
+    return chunks.selectExpr(
+        *RECORDING, "first", "values", "mean", "start - first AS own_from", "stop - first AS own_to"
+    )
 
 
 def strides(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
@@ -92,7 +94,9 @@ def mean_cycles(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
     foot = [*FOLDER, "side"]
     chunks = with_name_parts(_forward_chunks(samples, protocol)).where("side IS NOT NULL")
     return (
-        flat_map_rows(chunks.select(*foot, "values", "mean", "own_from", "own_to"), foot, sample_cycles, "cycles array<double>")
+        flat_map_rows(
+            chunks.select(*foot, "values", "mean", "own_from", "own_to"), foot, sample_cycles, "cycles array<double>"
+        )
         .selectExpr(*foot, "posexplode(cycles) AS (i, accel)")
         .groupBy(*foot, *named(phase_pct=f"i % {len(PHASES_PCT)} * {PHASES_PCT.step}"))
         .agg(*named(n_strides="count(*)", mean_accel="avg(accel)", sd_accel="stddev_samp(accel)"))

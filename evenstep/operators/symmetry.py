@@ -59,7 +59,11 @@ def summarise_series(sliced: DataFrame, protocol: Protocol = STANDARD, labels: S
     return (
         unpack_slices(sliced.selectExpr("*", f"{pair_number(protocol)} AS pair_no"), keys)
         .groupBy(*keys)
-        .agg(*named(summary=sample_summary("variance", f"is_{protocol.coverage}"), total=f"sum(if({in_total}, variance, 0))"))
+        .agg(
+            *named(
+                summary=sample_summary("variance", f"is_{protocol.coverage}"), total=f"sum(if({in_total}, variance, 0))"
+            )
+        )
     )
 
 

@@ -1,4 +1,4 @@
-"""The logged times, which the analysis ignores: whether they bear out its ten samples a second, and how to mend them."""
+"""The logged times, which the analysis ignores: whether they bear out its sample rate, and how to mend them."""
 
 from pyspark.sql import DataFrame
 
@@ -41,8 +41,8 @@ def audit_rates(samples: DataFrame) -> DataFrame:
 
     timed = samples.selectExpr(*RECORDING, "line_no", f"{TIME_MS} AS time_ms")
     histogram = (
-        with_earlier_lines(timed, previous=("max", "if(time_ms IS NULL, NULL, struct(line_no, time_ms))"))
-        .groupBy(*RECORDING, *named(value="time_ms - previous.time_ms"))
+        with_earlier_lines(timed, previous=("last", "time_ms"))
+        .groupBy(*RECORDING, *named(value="time_ms - previous"))
         .agg(*named(n_rows="count(*)", n_unreadable="count_if(time_ms IS NULL)", copies="count(time_ms, previous)"))
     )
     audited = per_group(histogram, RECORDING, summarise)
@@ -59,10 +59,15 @@ def resample(samples: DataFrame, step_ms: int = STEP_MS, max_gap_ms: int = 1000)
     timed = samples.selectExpr(*RECORDING, "line_no", f"{TIME_MS} AS logged", *(f"{finite(c)} AS {c}" for c in columns))
     # The previous point is the first line that reached the latest time so far.
     latest = {
-        f"last_{c}": ("max", f"if({c} IS NULL OR logged IS NULL, NULL, struct(logged, -line_no AS earliness, {c} AS value))")
+        f"last_{c}": (
+            "max",
+            f"if({c} IS NULL OR logged IS NULL, NULL, struct(logged, -line_no AS earliness, {c} AS value))",
+        )
         for c in columns
     }
-    first_tick = f"if(logged - last.logged <= {max_gap_ms}, last.logged + {step_ms}, logged + {step_ms - 1}) div {step_ms}"
+    first_tick = (
+        f"if(logged - last.logged <= {max_gap_ms}, last.logged + {step_ms}, logged + {step_ms - 1}) div {step_ms}"
+    )
     share = "(time_ms - last.logged) / (logged - last.logged)"
     return (
         with_earlier_lines(timed, **latest)

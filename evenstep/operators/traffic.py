@@ -38,7 +38,10 @@ def daily_activity(samples: DataFrame, trailing_days: Sequence[int] = (7, 28)) -
             *named(
                 n_rows="max(n_rows) FILTER (WHERE age = 0)",
                 n_recordings="max(n_recordings) FILTER (WHERE age = 0)",
-                **{name: _estimate(f"hll_union_agg(subjects) FILTER (WHERE age < {days})") for name, days in spans.items()},
+                **{
+                    name: _estimate(f"hll_union_agg(subjects) FILTER (WHERE age < {days})")
+                    for name, days in spans.items()
+                },
             )
         )
         .where("n_rows IS NOT NULL")

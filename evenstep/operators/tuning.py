@@ -25,7 +25,7 @@ THRESHOLDS = tuple(float(f"{digit}e{power}") for power in range(-12, 0) for digi
 
 
 def first_flagging_step(p_value: str) -> str:
-    """SQL for the number, from 1, of the least threshold that ``p_value`` does not exceed; one past the last if none."""
+    """SQL for the number, from 1, of the least threshold that flags ``p_value``; one past the last if none."""
     return f"(1 + {' + '.join(f'int({p_value} > {double(alpha)})' for alpha in THRESHOLDS)})"
 
 
@@ -57,7 +57,7 @@ def threshold_curve(tests: DataFrame) -> DataFrame:
 def sweep_cutoffs(
     samples: DataFrame, percents: Sequence[int] = (10, 20, 35, 50, 70, 90), protocol: Protocol = STANDARD
 ) -> DataFrame:
-    """Per cohort, axis and cutoff in percent of Nyquist: what the filter removes, and the share of variance it keeps."""
+    """Per cohort, axis and cutoff in percent of Nyquist: what the filter removes, and how much variance it keeps."""
 
     def try_cutoffs(chunk: Chunk) -> tuple:
         raw = chunk.values[chunk.own]
@@ -73,7 +73,14 @@ def sweep_cutoffs(
         .groupBy(*SERIES, "cohort", "cutoff_pct")
         .agg(*named(n="max(length)", squares=SERIES_SQUARES, removed="sum(removed)"))
         .groupBy("cohort", "axis", "cutoff_pct")
-        .agg(*named(n_series="count(*)", n_values="sum(n)", residual_rms="sqrt(sum(removed) / sum(n))", squares="sum(squares)"))
+        .agg(
+            *named(
+                n_series="count(*)",
+                n_values="sum(n)",
+                residual_rms="sqrt(sum(removed) / sum(n))",
+                squares="sum(squares)",
+            )
+        )
         .selectExpr("* EXCEPT (squares)", f"try_divide(squares, {unfiltered}) AS kept_share")
         .where("cutoff_pct IS NOT NULL")
     )
@@ -97,13 +104,17 @@ def sweep_trims_and_slices(
         trimmed = replace(WHOLE_WALK, head_rows=trim, tail_values=trim, slice_size=int(np.lcm.reduce(slice_sizes)))
         chunks = map_filtered(samples, try_sizes, f"by_size array<struct<slice_size int, {SLICE_FIELDS}>>", trimmed)
         # A file without a series keeps its place in every setting, or a second file of its trial would take it.
-        sizes = chunks.selectExpr("*", f"posexplode(array({', '.join(map(str, slice_sizes))})) AS (size_no, slice_size)")
+        sizes = chunks.selectExpr(
+            "*", f"posexplode(array({', '.join(map(str, slice_sizes))})) AS (size_no, slice_size)"
+        )
         fields = (f"by_size[size_no].{name} AS {name}" for name in ("n_slices", "first_slice", "variances"))
         return sizes.selectExpr(*SERIES, "n_rows", f"{trim} AS trim_rows", "slice_size", *fields)
 
     setting = ["trim_rows", "slice_size"]
     chunks = in_cohorts(reduce(DataFrame.unionByName, map(sliced, trims)))
-    tests = compare_sides(summarise_series(chunks, WHOLE_WALK, setting), setting).select(*setting, "cohort", "axis", "p_value")
+    tests = compare_sides(summarise_series(chunks, WHOLE_WALK, setting), setting).select(
+        *setting, "cohort", "axis", "p_value"
+    )
     return (
         fill_grid(tests, trim_rows=trims, slice_size=slice_sizes, cohort=COHORTS, axis=AXES)
         .groupBy(*setting, "cohort", "axis")
@@ -120,7 +131,9 @@ def verdict_variants(samples: DataFrame, protocol: Protocol = STANDARD) -> DataF
         for pairing in ("ordinal", "trial")
     }
     sliced = with_folder_context(sliced_chunks(samples, protocol), protocol)
-    summaries = (summarise_series(sliced, variant).selectExpr("*", f"'{name}' AS variant") for name, variant in variants.items())
+    summaries = (
+        summarise_series(sliced, variant).selectExpr("*", f"'{name}' AS variant") for name, variant in variants.items()
+    )
     comparisons = compare_sides(reduce(DataFrame.unionByName, summaries), ["variant"])
     return (
         verdicts(axis_findings(comparisons, protocol, ["variant"]), protocol, ["variant"])
@@ -132,7 +145,7 @@ def verdict_variants(samples: DataFrame, protocol: Protocol = STANDARD) -> DataF
 
 
 def power_spectrum(samples: DataFrame, segment_size: int = 64, protocol: Protocol = STANDARD) -> DataFrame:
-    """Welch's mean power spectrum of the unfiltered series per cohort, side and axis, from half-overlapping segments."""
+    """Welch's power spectrum of the unfiltered series per cohort, side and axis, from half-overlapping segments."""
     hop = segment_size // 2
     hann = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(segment_size) / segment_size)
 

@@ -123,13 +123,21 @@ def warp_distances(samples: DataFrame, protocol: Protocol = WHOLE_WALK) -> DataF
     longer, shorter = "greatest(length_left, length_right)", "least(length_left, length_right)"
     series = filtered_with_moments(samples, protocol, FORWARD).where(IS_MOVING)
     chunks = with_pair(series, pairs.where(f"{shorter} > 0"), labels).selectExpr(
-        "*", "(side = 'L') = (length_left >= length_right) AS is_lead", f"try_divide({shorter} - 1, {longer} - 1) AS slope"
+        "*",
+        "(side = 'L') = (length_left >= length_right) AS is_lead",
+        f"try_divide({shorter} - 1, {longer} - 1) AS slope",
     )
     tiles = _tiles(chunks, size, labels).selectExpr(f"{longer} AS n", f"{shorter} AS m", "*")
     crossings = materialize(flat_map_rows(tiles, [*labels, "chunk"], _cross_tile, "values array<double>"))
     last_tile = crossings.selectExpr("max(chunk)").first()[0]
     while last_tile:
-        groups = crossings.withColumnRenamed("chunk", "first").groupBy(*labels, *named(chunk=f"first div {_TILES_PER_MERGE}"))
-        crossings = flat_map_rows(groups.agg(*named(values=stitch())), [*labels, "chunk"], _chain_tiles, "values array<double>")
+        groups = crossings.withColumnRenamed("chunk", "first").groupBy(
+            *labels, *named(chunk=f"first div {_TILES_PER_MERGE}")
+        )
+        crossings = flat_map_rows(
+            groups.agg(*named(values=stitch())), [*labels, "chunk"], _chain_tiles, "values array<double>"
+        )
         last_tile //= _TILES_PER_MERGE
-    return crossings.selectExpr(*labels, f"greatest(values[{MAX_SHIFT}], 0) / (length_left + length_right) AS warp_distance")
+    return crossings.selectExpr(
+        *labels, f"greatest(values[{MAX_SHIFT}], 0) / (length_left + length_right) AS warp_distance"
+    )

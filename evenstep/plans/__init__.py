@@ -4,6 +4,17 @@ Those that store something take an optional ``output_dir``. Without it they use
 shared checkpoint folder.
 """
 
+from importlib.resources import files
+
 SUBJECT_ID = "folder_id AS subject_id"
 STUDY_ID = "folder_id AS study_id"
 TRIAL = "pair_no AS trial"
+
+
+def sql_statements() -> dict[str, str]:
+    """DuckDB statements of the queries whose results involve no rounding, by the name of the query."""
+    return {
+        path.name.removesuffix(".sql"): path.read_text()
+        for path in files(__name__).iterdir()
+        if path.name.endswith(".sql")
+    }

@@ -36,7 +36,9 @@ def pair_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three trial pairs drawn at random from every study and cohort, for checking the filter by eye."""
-    drawn = pairs.draw_pairs(pairs.find_pairs(STUDY_SAMPLES.read(spark, data_dir), WHOLE_WALK), [*FOLDER, "cohort"], size=3)
+    drawn = pairs.draw_pairs(
+        pairs.find_pairs(STUDY_SAMPLES.read(spark, data_dir), WHOLE_WALK), [*FOLDER, "cohort"], size=3
+    )
     return drawn.selectExpr(STUDY_ID, "cohort", "draw_no", "n_pairs", TRIAL, "left_file", "right_file")
 
 
@@ -74,7 +76,9 @@ def slice_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ttest_pvalue(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every study pair and axis, the test of whether the two feet differ in how much they move."""
-    return symmetry.pair_tests(STUDY_SAMPLES.read(spark, data_dir)).selectExpr(STUDY_ID, "cohort", "pair_no", *TEST_COLUMNS)
+    return symmetry.pair_tests(STUDY_SAMPLES.read(spark, data_dir)).selectExpr(
+        STUDY_ID, "cohort", "pair_no", *TEST_COLUMNS
+    )
 
 
 def pvalue_array(spark: SparkSession, data_dir: str) -> DataFrame:

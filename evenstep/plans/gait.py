@@ -8,7 +8,7 @@ from evenstep.sources.tables import WALK_SAMPLES
 
 
 def walking_bouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each recording really holds walking, to judge the fixed trims and expose pauses."""
+    """Where each recording really holds walking, to check the fixed trims and expose pauses."""
     bouts = activity.bouts(WALK_SAMPLES.read(spark, data_dir))
     return bouts.selectExpr(SUBJECT_ID, "file_name", "bout_no", "first_line", "last_line", "n_blocks", "mean_energy")
 
@@ -58,4 +58,6 @@ def left_right_warp_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recording_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recording described by nine numbers on the size and sharpness of its movement."""
-    return features.recording_features(WALK_SAMPLES.read(spark, data_dir)).selectExpr(SUBJECT_ID, "file_name", *features.FEATURES)
+    return features.recording_features(WALK_SAMPLES.read(spark, data_dir)).selectExpr(
+        SUBJECT_ID, "file_name", *features.FEATURES
+    )

@@ -9,7 +9,15 @@ from evenstep.operators.series import filtered_chunks
 from evenstep.plans import SUBJECT_ID
 from evenstep.sources import sinks
 from evenstep.sources.folders import read_sensor_files, write_sensor_files
-from evenstep.sources.tables import STUDY_FILES, STUDY_SAMPLES, WALK_FILES, WALK_SAMPLES, Table, all_samples, all_uploads
+from evenstep.sources.tables import (
+    STUDY_FILES,
+    STUDY_SAMPLES,
+    WALK_FILES,
+    WALK_SAMPLES,
+    Table,
+    all_samples,
+    all_uploads,
+)
 from evenstep.sources.uploads import SENSOR_SCHEMA, current_uploads
 from evenstep.workspace import new_folder
 
@@ -25,13 +33,17 @@ def export_uploads(spark: SparkSession, data_dir: str, table: Table) -> str:
 
 def cohort_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The study job on the uploaded files: each study's left-versus-right p-values by pair, cohort and axis."""
-    matrix = jobs.run_study(spark, export_uploads(spark, data_dir, STUDY_FILES), output_dir or new_folder(spark, "study"))
+    matrix = jobs.run_study(
+        spark, export_uploads(spark, data_dir, STUDY_FILES), output_dir or new_folder(spark, "study")
+    )
     return matrix.selectExpr("bigint(study_id) AS study_id", "pair_no", *_PVALUES)
 
 
 def subject_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The subject job on the uploaded files: the lines of each person's report on the symmetry of their walk."""
-    written = jobs.run_reports(spark, export_uploads(spark, data_dir, WALK_FILES), output_dir or new_folder(spark, "reports"))
+    written = jobs.run_reports(
+        spark, export_uploads(spark, data_dir, WALK_FILES), output_dir or new_folder(spark, "reports")
+    )
     return reports.report_lines(written).selectExpr("bigint(subject_id) AS subject_id", "line_no", "code", "line_text")
 
 
@@ -56,7 +68,9 @@ def trace_panels(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def ingest_sensor_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The current uploads, read from folders of CSV files into one stored table of typed, numbered lines."""
-    subjects, studies = (read_sensor_files(spark, export_uploads(spark, data_dir, t), t.kind) for t in (WALK_FILES, STUDY_FILES))
+    subjects, studies = (
+        read_sensor_files(spark, export_uploads(spark, data_dir, t), t.kind) for t in (WALK_FILES, STUDY_FILES)
+    )
     lines = subjects.unionByName(studies).selectExpr(
         "kind", "bigint(folder_id) AS folder_id", "file_name", "line_no", *SENSOR_SCHEMA.names
     )
@@ -69,7 +83,16 @@ def validate_sensor_files(spark: SparkSession, data_dir: str, output_dir: str |
     checked = sinks.save_table(validation.check_uploads(uploads), f"{output_dir}/checks")
     sinks.save_table(validation.quarantine(uploads, checked), f"{output_dir}/quarantine")
     return checked.select(
-        "kind", "upload_id", "folder_id", "file_name", "is_current", "n_lines", "n_short", "n_long", "n_complete", "status"
+        "kind",
+        "upload_id",
+        "folder_id",
+        "file_name",
+        "is_current",
+        "n_lines",
+        "n_short",
+        "n_long",
+        "n_complete",
+        "status",
     )
 
 
@@ -82,7 +105,9 @@ def unusable_recordings(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def merge_uploads_into_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored archive of subjects after their uploads have replaced or added whole recordings."""
-    archive = jobs.open_archive(WALK_SAMPLES.read(spark, data_dir), f"{output_dir or new_folder(spark, 'merge')}/archive")
+    archive = jobs.open_archive(
+        WALK_SAMPLES.read(spark, data_dir), f"{output_dir or new_folder(spark, 'merge')}/archive"
+    )
     jobs.merge_uploads(archive, WALK_FILES.read(spark, data_dir))
     return archive.read().selectExpr(SUBJECT_ID, "file_name", "line_no", *SENSOR_SCHEMA.names, "origin")
 

@@ -18,22 +18,30 @@ def sampling_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_to_10hz(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recording on an even 100 ms grid, with short gaps bridged instead of closed."""
-    return timing.resample(WALK_SAMPLES.read(spark, data_dir)).selectExpr(*_SERIES, "time_ms", "accel", "is_interpolated")
+    return timing.resample(WALK_SAMPLES.read(spark, data_dir)).selectExpr(
+        *_SERIES, "time_ms", "accel", "is_interpolated"
+    )
 
 
 def missing_value_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of lost or unusable values that the analysis silently closes."""
-    return faults.missing_runs(WALK_SAMPLES.read(spark, data_dir)).selectExpr(*_SERIES, "first_line", "last_line", "n_lines", "n_lost")
+    return faults.missing_runs(WALK_SAMPLES.read(spark, data_dir)).selectExpr(
+        *_SERIES, "first_line", "last_line", "n_lines", "n_lost"
+    )
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a sensor repeated one value for a second or more, which fakes a quiet foot."""
-    return faults.stuck_runs(WALK_SAMPLES.read(spark, data_dir)).selectExpr(*_SERIES, "first_line", "last_line", "n_lines", "accel")
+    return faults.stuck_runs(WALK_SAMPLES.read(spark, data_dir)).selectExpr(
+        *_SERIES, "first_line", "last_line", "n_lines", "accel"
+    )
 
 
 def spike_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolated knocks on the sensor, which inflate the variance of their slice."""
-    return faults.spikes(WALK_SAMPLES.read(spark, data_dir)).selectExpr(*_SERIES, "line_no", "accel", "local_median", "local_mad")
+    return faults.spikes(WALK_SAMPLES.read(spark, data_dir)).selectExpr(
+        *_SERIES, "line_no", "accel", "local_median", "local_mad"
+    )
 
 
 def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,9 @@ def symmetry_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def verdict_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose verdict depends on analysing only the start of each walk, or on pairing files by position."""
     variants = tuning.verdict_variants(WALK_SAMPLES.read(spark, data_dir))
-    return variants.selectExpr(SUBJECT_ID, "tested_ordinal", "tested_trial", "inner_ordinal", "inner_trial", "is_stable")
+    return variants.selectExpr(
+        SUBJECT_ID, "tested_ordinal", "tested_trial", "inner_ordinal", "inner_trial", "is_stable"
+    )
 
 
 def normality_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,9 @@ def ttest_assumption_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def welch_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feet compared without assuming that their slice variances scatter equally."""
-    return inference.welch(_subject_tests(spark, data_dir)).selectExpr(*_TRIAL_AXIS, "n_left", "n_right", "t_stat", "df", "p_value")
+    return inference.welch(_subject_tests(spark, data_dir)).selectExpr(
+        *_TRIAL_AXIS, "n_left", "n_right", "t_stat", "df", "p_value"
+    )
 
 
 def rank_sum_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +100,9 @@ def fdr_adjusted_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combined_trial_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of a subject's trials pooled into one p-value per axis, so that one good trial cannot clear it."""
-    return population.combine_trials(_subject_tests(spark, data_dir)).selectExpr(SUBJECT_ID, "axis", "n_tests", "chi2", "combined_p")
+    return population.combine_trials(_subject_tests(spark, data_dir)).selectExpr(
+        SUBJECT_ID, "axis", "n_tests", "chi2", "combined_p"
+    )
 
 
 def asymmetry_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The streaming jobs, each run over the whole history of its table in several batches."""
+"""The streaming jobs, each run over the whole history of its table in several batches.
+
+A run with the ``output_dir`` of one that was stopped resumes it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,60 +14,72 @@ from evenstep.streaming.job import StreamJob, replay
 from evenstep.workspace import new_folder
 
 
-def _catch_up(spark: SparkSession, data_dir: str, table: Table, job_type: type[StreamJob]) -> DataFrame:
-    job = job_type(spark, new_folder(spark, "stream"))
+def _catch_up(
+    spark: SparkSession, data_dir: str, output_dir: str | None, table: Table, job_type: type[StreamJob]
+) -> DataFrame:
+    job = job_type(spark, output_dir or new_folder(spark, "stream"))
     job.start(replay(spark, table, data_dir, f"{job.folder}/landing")).awaitTermination()
     return job.result()
 
 
-def _on_live_feed(spark: SparkSession, data_dir: str, job_type: type[StreamJob]) -> DataFrame:
-    return _catch_up(spark, data_dir, LIVE_SAMPLES, job_type).withColumnRenamed("folder_id", "subject_id")
+def _on_live_feed(spark: SparkSession, data_dir: str, output_dir: str | None, job_type: type[StreamJob]) -> DataFrame:
+    return _catch_up(spark, data_dir, output_dir, LIVE_SAMPLES, job_type).withColumnRenamed("folder_id", "subject_id")
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The parsed lines of every file, kept current while subjects upload and re-upload them."""
-    lines = _catch_up(spark, data_dir, WALK_FILES, archive.FileIngest)
+    lines = _catch_up(spark, data_dir, output_dir, WALK_FILES, archive.FileIngest)
     return lines.selectExpr(SUBJECT_ID, "file_name", "line_no", "upload_id", *SENSOR_SCHEMA.names)
 
 
-def stream_subject_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_subject_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every subject's verdict, kept current while the lines of their recordings arrive."""
-    return _catch_up(spark, data_dir, WALK_SAMPLES, archive.SubjectVerdicts).selectExpr(SUBJECT_ID, "n_rows", *VERDICT_COLUMNS)
+    return _catch_up(spark, data_dir, output_dir, WALK_SAMPLES, archive.SubjectVerdicts).selectExpr(
+        SUBJECT_ID, "n_rows", *VERDICT_COLUMNS
+    )
 
 
-def stream_recording_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recording_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How complete each recording is, and whether it is long enough to analyse."""
-    return _catch_up(spark, data_dir, WALK_SAMPLES, archive.RecordingProgress).selectExpr(
-        SUBJECT_ID, "file_name", "n_received", "n_lines", "last_line", "n_lost", "first_received", "last_received", "is_long_enough"
+    return _catch_up(spark, data_dir, output_dir, WALK_SAMPLES, archive.RecordingProgress).selectExpr(
+        SUBJECT_ID,
+        "file_name",
+        "n_received",
+        "n_lines",
+        "last_line",
+        "n_lost",
+        "first_received",
+        "last_received",
+        "is_long_enough",
     )
 
 
-def stream_causal_lowpass(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_causal_lowpass(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recordings smoothed while they arrive, by the forward half of the filter, which needs no future samples."""
-    values = _catch_up(spark, data_dir, WALK_SAMPLES, archive.CausalLowpass)
+    values = _catch_up(spark, data_dir, output_dir, WALK_SAMPLES, archive.CausalLowpass)
     return values.selectExpr(SUBJECT_ID, "file_name", "axis", "line_no", "value AS filtered")
 
 
-def stream_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The live feed without resent readings, with late ones marked and invalid ones set aside."""
-    return _on_live_feed(spark, data_dir, live.LiveIngest)
+    return _on_live_feed(spark, data_dir, output_dir, live.LiveIngest)
 
 
-def stream_window_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_variance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The live form of slice variance: each foot's movement in two-second windows."""
-    return _on_live_feed(spark, data_dir, live.WindowVariance)
+    return _on_live_feed(spark, data_dir, output_dir, live.WindowVariance)
 
 
-def stream_foot_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_foot_imbalance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Window by window, which foot moves more, or that one is silent."""
-    return _on_live_feed(spark, data_dir, live.FootImbalance)
+    return _on_live_feed(spark, data_dir, output_dir, live.FootImbalance)
 
 
-def stream_asymmetry_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_asymmetry_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alerts for one foot moving clearly more than the other through ten seconds of walking."""
-    return _on_live_feed(spark, data_dir, live.AsymmetryAlerts)
+    return _on_live_feed(spark, data_dir, output_dir, live.AsymmetryAlerts)
 
 
-def stream_walk_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_walk_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The live feed cut into walks, since it has no files to mark where a trial starts and ends."""
-    return _on_live_feed(spark, data_dir, live.WalkSessions)
+    return _on_live_feed(spark, data_dir, output_dir, live.WalkSessions)

@@ -20,7 +20,15 @@ def trim_and_slice_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each axis's p-value tells injured from normal walks as its threshold moves."""
     return tuning.threshold_curve(symmetry.pair_tests(STUDY_SAMPLES.read(spark, data_dir))).select(
-        "axis", "step_no", "alpha", "n_injury", "n_normal", "injury_flagged", "normal_flagged", "sensitivity", "specificity"
+        "axis",
+        "step_no",
+        "alpha",
+        "n_injury",
+        "n_normal",
+        "injury_flagged",
+        "normal_flagged",
+        "sensitivity",
+        "specificity",
     )
 
 
@@ -33,7 +41,9 @@ def cohort_power_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
 def verdict_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subject verdict rule, checked against the labels of the study walks."""
     counts = cohorts.confusion(symmetry.pair_tests(STUDY_SAMPLES.read(spark, data_dir)))
-    return counts.selectExpr(STUDY_ID, "cohort", "n_pairs", "n_symmetric", "n_asymmetric", "n_inconclusive", "agreement")
+    return counts.selectExpr(
+        STUDY_ID, "cohort", "n_pairs", "n_symmetric", "n_asymmetric", "n_inconclusive", "agreement"
+    )
 
 
 def cohort_contrast(spark: SparkSession, data_dir: str) -> DataFrame:

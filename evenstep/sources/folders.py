@@ -22,8 +22,8 @@ _MAX_SEGMENT = 200
 
 
 def _encode(name: str) -> str:
-    """``name`` in characters that any file system takes, and that Spark does not treat as hidden or temporary."""
-    plain = re.sub(r"\A[._]|_\Z", lambda found: f"%{ord(found[0]):02X}", quote(name, safe=""))
+    """``name`` in characters that any file system takes, and that Spark does not treat as hidden or compressed."""
+    plain = re.sub(r"\A[._]|\.(?!csv\Z)", lambda found: f"%{ord(found[0]):02X}", quote(name, safe=""))
     return _CONTINUED.join(plain[i : i + _MAX_SEGMENT] for i in range(0, len(plain), _MAX_SEGMENT)) or _CONTINUED
 
 
@@ -76,7 +76,9 @@ def _with_recording(rows: DataFrame, kind: str) -> DataFrame:
     """Replace ``path``, a URI, by the key of the recording."""
     segments = f"split(replace({_decode('path')}, '{_CONTINUED}', ''), '/')"
     keyed = rows.selectExpr("*", f"{segments} AS segments").selectExpr(
-        "*", f"{_decode('element_at(segments, -2)')} AS folder_id", f"{_decode('element_at(segments, -1)')} AS file_name"
+        "*",
+        f"{_decode('element_at(segments, -2)')} AS folder_id",
+        f"{_decode('element_at(segments, -1)')} AS file_name",
     )
     return with_kind(keyed.drop("path", "segments"), kind)
 
@@ -106,7 +108,9 @@ def read_sensor_files(spark: SparkSession, root: str, kind: str, keep_empty: boo
     """
     files = _scan(spark, root, whole_files=True)
     limit = Limits.WHOLE_FILE_BYTES.of(files)
-    small = files.where(f"_metadata.file_size <= {limit}").selectExpr("_metadata.file_path AS path", "value AS csv_text")
+    small = files.where(f"_metadata.file_size <= {limit}").selectExpr(
+        "_metadata.file_path AS path", "value AS csv_text"
+    )
     large = scan_lines(spark, root, kind, limit).select(*RECORDING, "line_no", "line")
     lines = split_lines(_with_recording(small, kind)).unionByName(large)
     return parse_lines(lines if keep_empty else lines.where("line IS NOT NULL")).drop("line")

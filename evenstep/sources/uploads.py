@@ -55,7 +55,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .selectExpr(
             *lines.columns,
             f"fields.{time}",
-            *(f"if(fields.{axis} RLIKE r'{_NUMBER}', try_cast(fields.{axis} AS float), NULL) AS {axis}" for axis in axes),
+            *(
+                f"if(fields.{axis} RLIKE r'{_NUMBER}', try_cast(fields.{axis} AS float), NULL) AS {axis}"
+                for axis in axes
+            ),
         )
         .withColumns({axis: F.expr(finite(axis)) for axis in axes})
     )

@@ -11,21 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenstep.functions.sql import named
-from evenstep.operators.skew import as_lookup, over
-
-# Up to this many wanted ids are passed to the Parquet reader, which skips the row groups that lack them.
-_MAX_PUSHED_IDS = 1000
-
-
-def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match one of ``keys`` in all of its columns."""
-    leading, *others = keys.columns
-    ids = [row[0] for row in keys.select(leading).distinct().take(_MAX_PUSHED_IDS + 1)]
-    if len(ids) <= _MAX_PUSHED_IDS:
-        rows = rows.where(F.col(leading).isin(ids))
-        if not others:
-            return rows
-    return rows.join(as_lookup(keys.distinct()), keys.columns, "left_semi")
+from evenstep.operators.skew import KeySet, as_lookup, over
 
 
 class AppendTable:
@@ -34,6 +20,7 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._schema = None
 
     def _complete(self, folder: str) -> list[int]:
         markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/version=*/_SUCCESS")
@@ -43,9 +30,11 @@ class AppendTable:
     def _save(self, folder: str, version: int, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{folder}/version={version}")
+        self._schema = rows.schema
 
     def _load(self, folder: str, versions: Sequence[int]) -> DataFrame:
-        return self.spark.read.option("basePath", folder).parquet(*(f"{folder}/version={n}" for n in versions))
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.option("basePath", folder).parquet(*(f"{folder}/version={n}" for n in versions))
 
     def _entries(self) -> DataFrame:
         """The newest snapshot and everything written since."""
@@ -63,6 +52,10 @@ class AppendTable:
         """The numbers of the complete versions, in order."""
         return self._complete(self.path)
 
+    def folder_of(self, version: int) -> str:
+        """Where the files of one change lie."""
+        return f"{self.path}/version={version}"
+
     def next_version(self) -> int:
         """The number for a new change; that of a change which was left incomplete is used again."""
         return max(self.versions(), default=-1) + 1
@@ -73,14 +66,14 @@ class AppendTable:
 
     def written(self, version: int) -> DataFrame:
         """What one change stored."""
-        return self.spark.read.parquet(f"{self.path}/version={version}")
+        return self._load(self.path, [version]).drop("version")
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or the part of it that matches ``keys``."""
         if not self.versions():
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
         entries = self._entries()
-        return self._current(entries if keys is None else restrict(entries, keys)).drop("version", "_is_marker")
+        return self._current(entries if keys is None else KeySet(keys).within(entries)).drop("version", "_is_marker")
 
     def touched_by(self, version: int, columns: Sequence[str]) -> DataFrame:
         """The rows, as they stand, that share ``columns`` with a row of one change."""

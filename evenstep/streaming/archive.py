@@ -6,9 +6,10 @@ what arrives, and redo only the recordings and subjects that a batch touches.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenstep.columns import AXES, FOLDER, RECORDING, SERIES
+from evenstep.columns import FOLDER, RECORDING, SERIES
 from evenstep.functions.sql import named
-from evenstep.operators.layout import LINE_BIT, WORD
+from evenstep.operators.chunks import recordings_of
+from evenstep.operators.layout import line_masks
 from evenstep.operators.series import causal_chunks, unpack_lines
 from evenstep.operators.skew import as_lookup
 from evenstep.operators.slices import sliced_chunks
@@ -52,14 +53,13 @@ class RecordingProgress(StreamJob):
         self.progress = UpsertTable(spark, f"{folder}/progress", RECORDING)
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        return feed.groupBy(*RECORDING, *named(word=WORD)).agg(
-            *named(
-                n_received="count(*)",
-                present=f"bit_or({LINE_BIT})",
-                last_line="max(line_no)",
-                first_received="min(received_at)",
-                last_received="max(received_at)",
-            )
+        return line_masks(
+            feed,
+            axes=(),
+            n_received="count(*)",
+            last_line="max(line_no)",
+            first_received="min(received_at)",
+            last_received="max(received_at)",
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
@@ -73,7 +73,8 @@ class RecordingProgress(StreamJob):
         )
         touched = self.words.touched_by(batch_no, RECORDING).groupBy(*RECORDING).agg(*totals)
         self.progress.write(
-            batch_no, touched.selectExpr("*", "last_line - n_lines AS n_lost", f"n_lines >= {self.min_lines} AS is_long_enough")
+            batch_no,
+            touched.selectExpr("*", "last_line - n_lines AS n_lost", f"n_lines >= {self.min_lines} AS is_long_enough"),
         )
 
     def result(self) -> DataFrame:
@@ -104,7 +105,7 @@ class SubjectVerdicts(_RecordingJob):
         self.lines.write(batch_no, batch)
         self.chunks.write(batch_no, sliced_chunks(self.lines.touched_by(batch_no, RECORDING), self.protocol))
         sliced = self.chunks.touched_by(batch_no, ["folder_id"])
-        sizes = sliced.where(f"axis = '{AXES[0]}' AND chunk = 0").groupBy(*FOLDER).agg(*named(n_rows="sum(n_rows)"))
+        sizes = recordings_of(sliced).groupBy(*FOLDER).agg(*named(n_rows="sum(n_rows)"))
         judged = verdicts(axis_findings(compare_slices(sliced, self.protocol), self.protocol), self.protocol)
         self.verdicts.write(batch_no, judged.join(sizes, list(FOLDER)))
 

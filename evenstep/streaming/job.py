@@ -1,16 +1,20 @@
 """What all streaming jobs share: how they are started, and how a stored table is fed to them."""
 
-import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from evenstep.sources.tables import Table
+from evenstep.sources.versions import AppendTable
+from evenstep.workspace import shuffle_width
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # State outgrows the heap, so it goes to RocksDB unless the session has made its own choice.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -50,10 +54,11 @@ class StreamJob(ABC):
             .trigger(**(trigger or {"availableNow": True}))
         )
         settings = feed.sparkSession.conf
-        unset = [key for key in _STATE_DEFAULTS if settings.get(key, None) is None]
+        defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_width(feed.sparkSession))}
+        unset = [key for key in defaults if settings.get(key, None) is None]
         try:
             for key in unset:
-                settings.set(key, _STATE_DEFAULTS[key])
+                settings.set(key, defaults[key])
             return writer.start()
         finally:
             # The query has taken its own copy of the settings.
@@ -63,17 +68,23 @@ class StreamJob(ABC):
 
 def watch(spark: SparkSession, table: Table, path: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that appear in ``path`` as a stream with the declared schema of ``table``."""
-    return table.keyed(spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path))
+    return table.keyed(
+        spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    )
 
 
 def replay(spark: SparkSession, table: Table, data_dir: str, landing: str, n_batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``n_batches`` batches, to fill a job's tables from history.
 
-    A table of enough files is streamed where it lies. One of too few is first divided by arrival time into ``landing``.
+    A table of enough files is streamed where it lies. One of too few is divided by arrival time into ``landing``,
+    once, so that a resumed stream finds the same files.
     """
     stored, path = table.as_stored(spark, data_dir), table.path(data_dir)
     n_files = len(stored.inputFiles())
     if n_files < n_batches:
-        stored.repartitionByRange(n_batches, table.arrival).write.parquet(landing)
-        n_files, path = n_batches, landing
-    return watch(spark, table, path, math.ceil(n_files / n_batches))
+        divided = AppendTable(spark, landing)
+        if not divided.versions():
+            n_parts = n_batches * shuffle_width(spark)
+            divided.write(0, stored.repartitionByRange(n_parts, table.arrival, F.xxhash64(*stored.columns)))
+        n_files, path = len(divided.written(0).inputFiles()), divided.folder_of(0)
+    return watch(spark, table, path, max(n_files // n_batches, 1))

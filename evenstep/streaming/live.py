@@ -94,7 +94,10 @@ class WindowVariance(LiveJob):
         counts = {f"n_{c}": f"count({finite(c)})" for c in VALUES}
         variances = {f"variance_{c}": flatten_noise(f"var_samp({finite(c)})") for c in VALUES}
         windows = _windows(self.first_copies(feed), ["folder_id", "side"], **counts, **variances)
-        return windows.selectExpr("folder_id", "side", "window_start", each_axis(n="n_{0}", variance="variance_{0}")).where("n > 1")
+        return (
+            windows.selectExpr("folder_id", "side", "window_start", each_axis(n="n_{0}", variance="variance_{0}"))
+            .where("n > 1")
+        )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.windows.write(batch_no, batch)
@@ -117,7 +120,11 @@ class FootImbalance(LiveJob):
             return f"if({enough}, {' + '.join(flatten_noise(f'var_samp({value})') for value in values)}, NULL)"
 
         return (
-            _windows(self.first_copies(feed), ["folder_id"], **{f"energy_{name}": energy(side) for name, side in SIDES.items()})
+            _windows(
+                self.first_copies(feed),
+                ["folder_id"],
+                **{f"energy_{name}": energy(side) for name, side in SIDES.items()},
+            )
             .where("coalesce(energy_left, energy_right) IS NOT NULL")
             .selectExpr("*", f"{symmetry_index('energy_left', 'energy_right')} AS imbalance")
         )
@@ -141,9 +148,16 @@ class AsymmetryAlerts(FootImbalance):
         leaning = (
             self.windows.touched_by(batch_no, ["folder_id"])
             .where(f"least(energy_left, energy_right) > {double(MIN_ENERGY)} AND abs(imbalance) >= {ALERT_IMBALANCE}")
-            .selectExpr("*", "if(imbalance > 0, 'left', 'right') AS dominant_side", "unix_micros(window_start) AS first", "first AS last")
+            .selectExpr(
+                "*",
+                "if(imbalance > 0, 'left', 'right') AS dominant_side",
+                "unix_micros(window_start) AS first",
+                "first AS last",
+            )
+        )
+        runs = merge_runs(
+            leaning, ["folder_id", "dominant_side"], WINDOW_MICROS, n_windows=("sum", "1"), total=("sum", "imbalance")
         )
-        runs = merge_runs(leaning, ["folder_id", "dominant_side"], WINDOW_MICROS, n_windows=("sum", "1"), total=("sum", "imbalance"))
         alerts = runs.where(f"n_windows >= {ALERT_WINDOWS}").selectExpr(
             "folder_id",
             "timestamp_micros(first) AS alert_start",
@@ -189,8 +203,12 @@ class WalkSessions(LiveJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.cells.write(batch_no, batch)
         counts = {name: ("sum", name) for name in ("n_left", "n_right", "n_late")}
-        sessions = merge_runs(self.cells.touched_by(batch_no, ["folder_id"]), ["folder_id"], SESSION_GAP_MICROS, **counts)
-        timed = sessions.selectExpr("folder_id", "timestamp_micros(first) AS first_sampled", "timestamp_micros(last) AS last_sampled", *counts)
+        sessions = merge_runs(
+            self.cells.touched_by(batch_no, ["folder_id"]), ["folder_id"], SESSION_GAP_MICROS, **counts
+        )
+        timed = sessions.selectExpr(
+            "folder_id", "timestamp_micros(first) AS first_sampled", "timestamp_micros(last) AS last_sampled", *counts
+        )
         self.sessions.write(batch_no, timed, replaced=self.cells.written(batch_no))
 
     def result(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
+"""What the library takes from its cluster: a shared folder, where results outlive any executor, and a width."""
 
 import tempfile
 import uuid
@@ -6,12 +6,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions to use where adaptive execution cannot choose: as configured, or one per local core."""
+    key, n_cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    configured = spark.conf.get(key, None)
+    if configured:
+        return int(configured)
+    return n_cores if _is_local(spark) else max(n_cores, int(spark.conf.get(key)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="evenstep-")
     if not context.getCheckpointDir():

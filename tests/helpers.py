@@ -2,11 +2,14 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 
 from pyspark.sql import DataFrame, SparkSession
 
 from evenstep.settings import Limits
+from evenstep.sources.tables import WALK_SAMPLES, Table
+from tests import made_up
 
 TIGHT_LIMITS = {
     Limits.CHUNK_SIZE.key: 460,
@@ -39,7 +42,9 @@ def _agree(actual: object, expected: object, slack: float) -> bool:
     if isinstance(actual, list) and isinstance(expected, list):
         return len(actual) == len(expected) and all(_agree(a, e, slack) for a, e in zip(actual, expected))
     if isinstance(actual, float) and expected is not None:
-        return math.isclose(actual, expected, rel_tol=1e-8, abs_tol=slack) or math.isnan(actual) and math.isnan(expected)
+        return (
+            math.isclose(actual, expected, rel_tol=1e-8, abs_tol=slack) or math.isnan(actual) and math.isnan(expected)
+        )
     return actual == expected
 
 
@@ -47,7 +52,10 @@ def assert_same_rows(columns: Sequence[tuple[str, str]], actual: Iterable[tuple]
     """Assert equal rows in any order; doubles may differ by rounding. ``columns`` are pairs of name and type."""
     exact = [i for i, (_, kind) in enumerate(columns) if "double" not in kind]
     slacks = [1e-290 if name.startswith(_PROBABILITIES) else 1e-9 for name, _ in columns]
-    actual, expected = (sorted(rows, key=lambda row: ["0" if row[i] == 0 else str(row[i]) for i in exact]) for rows in (actual, expected))
+    actual, expected = (
+        sorted(rows, key=lambda row: ["0" if row[i] == 0 else str(row[i]) for i in exact])
+        for rows in (actual, expected)
+    )
     for got, wanted in zip(actual, expected):
         assert all(_agree(*cell) for cell in zip(got, wanted, slacks, strict=True)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -55,3 +63,18 @@ def assert_same_rows(columns: Sequence[tuple[str, str]], actual: Iterable[tuple]
 
 def assert_result(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert_same_rows(result.dtypes, rows_of(result), expected)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that adaptive execution ends up with."""
+    result.toArrow()
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
+def samples_of(
+    spark: SparkSession, folders: dict[int, dict[str, made_up.Walk]], table: Table = WALK_SAMPLES
+) -> DataFrame:
+    """Made-up recordings as a table of sensor lines."""
+    return table.keyed(spark.createDataFrame(made_up.as_arrow(table.name, made_up.archived(folders))))

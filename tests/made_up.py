@@ -25,9 +25,14 @@ SCHEMAS = {
 Walk = dict[int, list]
 
 
-def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
+def as_arrow(table: str, rows: list[tuple]) -> pa.Table:
     schema = pa.schema(SCHEMAS[table])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(as_arrow(table, rows), path)
 
 
 def write_tables(folder: Path, **rows: list[tuple]) -> None:
@@ -71,7 +76,9 @@ def archived(folders: dict[int, dict[str, Walk]]) -> list[tuple]:
 
 
 def as_csv(lines: Walk, template: str = "{},{},{},{}", line_end: str = "\n") -> str:
-    return "".join(template.format(*("" if field is None else field for field in row)) + line_end for row in lines.values())
+    return "".join(
+        template.format(*("" if field is None else field for field in row)) + line_end for row in lines.values()
+    )
 
 
 def _pairs(seed: object, trials: range, n_lines: int, left_gain: float = 1.0, stem: str = "sensor") -> dict[str, Walk]:
@@ -86,12 +93,14 @@ def _faulty_subject() -> dict[str, Walk]:
     files = _pairs("faulty", range(1, 4), 560, left_gain=1.8)
     left = {**files["L_sensor_01.csv"], 1: ["time", None, None, None]}
     left = edited(edited(left, "y", math.nan, (40, 200, 448)), "z", math.inf, (80, 81, 447))
-    left = edited(edited(left, "x", 38.5, (2, 300, 461, 567)), "x", None, range(250, 262))
+    left = edited(edited(left, "x", 98.5, (2, 300, 461, 567)), "x", None, range(250, 262))
     right = edited(edited(files["R_sensor_01.csv"], "y", 1.25, range(440, 470)), "z", 0.5, range(100, 109))
     right = edited(edited(right, "x", 0.0, range(300, 305)), "x", -0.0, range(305, 310))
     right = edited(edited(right, "time", None, range(90, 95)), "time", "1.000", (130, 448))
     files["L_sensor_01.csv"], files["R_sensor_01.csv"] = without(left, range(20, 30), range(262, 270)), right
-    files["R_sensor_02.csv"] = without(edited(files["R_sensor_02.csv"], "z", 2.0, range(200, 230)), range(1, 4), range(214, 215))
+    files["R_sensor_02.csv"] = without(
+        edited(files["R_sensor_02.csv"], "z", 2.0, range(200, 230)), range(1, 4), range(214, 215)
+    )
     return files
 
 
@@ -118,7 +127,10 @@ def _untidy_subject() -> dict[str, Walk]:
 
 def _subjects() -> dict[int, dict[str, Walk]]:
     even = _pairs("even", range(1, 4), 400)
-    flat = {name: edited(edited(lines, "z", 9.81, lines), "y", None, lines) for name, lines in _pairs("flat", range(1, 2), 520).items()}
+    flat = {
+        name: edited(edited(lines, "z", 9.81, lines), "y", None, lines)
+        for name, lines in _pairs("flat", range(1, 2), 520).items()
+    }
     clock = {n: [f"23:59:{n // 20:02}:{n % 20 * 50:03}", *row[1:]] for n, row in walk("clock", 380).items()}
     jumpy = {n: [f"{n * n // 7 / 1000:.3f}", *row[1:]] for n, row in walk("jumpy", 380).items()}
     original = even["L_sensor_01.csv"]
@@ -148,44 +160,71 @@ def _studies() -> dict[int, dict[str, Walk]]:
         normal = _pairs(seed, range(1, n_normal + 1), 400, stem="sensor_normal")
         return normal | _pairs(seed, range(1, n_injury + 1), 430, limp, stem="sensor_injury")
 
-    untidy = study(3, 3, 4, 1.15) | {"L_sensor_normal_00.csv": walk("early", 150), "notes_injury_1.csv": walk("notes", 800)}
+    untidy = (
+        study(3, 3, 4, 1.15) | {"L_sensor_normal_00.csv": walk("early", 150), "notes_injury_1.csv": walk("notes", 800)}
+    )
     untidy["R_sensor_injury_001.csv"] = walk("twice", 200)
     long = study(1, 5, 6, 0.6) | _pairs("long", range(9, 10), 1500, stem="sensor_normal")
-    return {1: long, -2: study(2, 2, 3, 1.3), 3: untidy, 4: study(4, 2, 0, 1.0), 5: {"L_sensor_normal_01.csv": walk("alone", 300)}}
+    return {
+        1: long,
+        -2: study(2, 2, 3, 1.3),
+        3: untidy,
+        4: study(4, 2, 0, 1.0),
+        5: {"L_sensor_normal_01.csv": walk("alone", 300)},
+    }
 
 
 def _uploads(files: list[tuple[int, str, int, str | None]]) -> list[tuple]:
-    return [(folder, i, name, START + timedelta(minutes=age), text) for i, (folder, name, age, text) in enumerate(files)]
+    return [
+        (folder, i, name, START + timedelta(minutes=age), text) for i, (folder, name, age, text) in enumerate(files)
+    ]
 
 
 def _walk_files() -> list[tuple]:
     # Deliberately corrupted text, made up for the tests.
-    junk = (
-        '﻿time,ax,ay,az\r\n\r\n \t \n0.2,bad,2,3\r0.3,1,2\n0.4,1,2,3,4\n"0,5","1.5", 2e0 ,"" \n,NaN,-Infinity,1e39\n'
-        " 0.7 ,0x1p3,1.5f,−1\n0.8;1,5;2,5\n0.9,+.5,5.,1.2.3\n\x0c\n#1,\t1,1d,-0\n" + "word," * 30_000 + "end"
-    ).replace('"" \n', '""\n')
+    junk = "\n".join(
+        [
+            "﻿time,ax,ay,az\r\n\r\n \t ",
+            "0.2,bad,2,3\r0.3,1,2",
+            "0.4,1,2,3,4",
+            '"0,5","1.5", 2e0 ,""',
+            ",NaN,-Infinity,1e39",
+            " 0.7 ,0x1p3,1.5f,−1",
+            "0.8;1,5;2,5",
+            "0.9,+.5,5.,1.2.3",
+            "\x0c",
+            "#1,\t1,1d,-0",
+            "word," * 30_000 + "end",
+        ]
+    )
     return _uploads(
         [
             (1, "L_sensor_01.csv", 9, as_csv(walk("new left", 380), '"{}","{}","{}","{}"', "\r\n")),
             (1, "L_sensor_01.csv", 1, as_csv(walk("superseded", 500))),
             (1, "R_sensor_01.csv", 5, as_csv(walk("same instant", 300))),
-            (1, "R_sensor_01.csv", 5, "﻿" + as_csv(walk("new right", 520), "{}, {}, {}, {},mark", "\n\n")),
+            (1, "R_sensor_01.csv", 5, "\ufeff" + as_csv(walk("new right", 520), "{}, {}, {}, {},mark", "\n\n")),
             (1, "L_sensor_02.csv", 2, as_csv(walk("withdrawn", 200))),
             (1, "L_sensor_02.csv", 7, None),
-            (2, "R_sensor_01.csv", 3, "﻿ \n"),
+            (2, "R_sensor_01.csv", 3, "\ufeff \n"),
             (20, "L_sensor_1.csv", 4, as_csv(walk("limp left", 620, 2.0)).rstrip()),
             (20, "R_sensor_1.csv", 6, as_csv(walk("limp right", 400), line_end="\r")),
             (20, "R_sensor_2.csv", 8, as_csv(walk("short", 172))),
             (20, "L_sensor_3.csv", 8, as_csv(walk("commas", 50), "{};{};{};{}").replace(".", ",")[:-1]),
             (21, "L_sensor_01.csv", 3, junk),
-            *((21, name, 4, "0.1,1,2,3\n") for name in ("_a b+c%41.csv", ".x/../y:z*", "", "ö" * 200, "a._COPYING_", "b.gz")),
+            *(
+                (21, name, 4, "0.1,1,2,3\n")
+                for name in ("_a b+c%41.csv", ".x/../y:z*", "", "ö" * 200, "a._COPYING_", "b.gz")
+            ),
             (22, "L_sensor_01.csv", 2, ""),
         ]
     )
 
 
 def _study_files() -> list[tuple]:
-    new = _pairs("new", range(1, 3), 380, stem="sensor_normal") | _pairs("new", range(1, 4), 480, 0.5, stem="sensor_injury")
+    new = (
+        _pairs("new", range(1, 3), 380, stem="sensor_normal")
+        | _pairs("new", range(1, 4), 480, 0.5, stem="sensor_injury")
+    )
     return _uploads(
         [
             *((30, name, 1, as_csv(lines)) for name, lines in new.items()),

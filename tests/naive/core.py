@@ -24,7 +24,9 @@ def findings(folder: Folder):
     for axis, best, limit in zip(AXES, best_pvalues(folder), FINDING_LIMITS):
         left, right = (sum(sum(folder.covered(r, axis)) for r in folder.recordings if r.side == side) for side in "LR")
         dominant = "left" if left > right * (1 + 1e-9) else "right"
-        yield folder.id, axis, best, left, right, dominant, "symmetric" if best is not None and best > limit else dominant
+        yield (
+            folder.id, axis, best, left, right, dominant, "symmetric" if best is not None and best > limit else dominant
+        )
 
 
 def recording_catalog(tables):
@@ -37,7 +39,16 @@ def pair_sides(tables):
     for folder in tables.folders:
         for pairing in ("ordinal", "trial"):
             for number, left, right in folder.pairs(pairing):
-                yield folder.kind, folder.id, left.cohort, pairing, number, left.name, right.name, left.trial == right.trial
+                yield (
+                    folder.kind,
+                    folder.id,
+                    left.cohort,
+                    pairing,
+                    number,
+                    left.name,
+                    right.name,
+                    left.trial == right.trial,
+                )
 
 
 def trimmed_series(tables):

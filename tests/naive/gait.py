@@ -12,7 +12,11 @@ from tests.naive.tables import AXES, Recording
 def walking_bouts(tables):
     for r in tables.walks:
         blocks = grouped(((n - 1) // 20, n) for n, fields in r.lines.items() if all(map(is_finite, fields[1:])))
-        energy = {k: sum(variance([r.lines[n][i] for n in ns]) for i in (1, 2, 3)) for k, ns in blocks.items() if len(ns) >= 10}
+        energy = {
+            k: sum(variance([r.lines[n][i] for n in ns]) for i in (1, 2, 3))
+            for k, ns in blocks.items()
+            if len(ns) >= 10
+        }
         active = enumerate(k for k in energy if energy[k] > 1)
         runs = ([k for _, k in run] for _, run in groupby(active, key=lambda item: item[1] - item[0]))
         for number, run in enumerate((run for run in runs if len(run) >= 3), start=1):
@@ -31,14 +35,18 @@ def _segments(levels: np.ndarray, low: int, high: int) -> list[tuple[int, int]]:
 def gait_change_points(tables):
     for r in tables.walks:
         if variances := r.inner("X"):
-            for number, (low, high) in enumerate(_segments(np.log(np.array(variances) + 0.01), 0, len(variances)), start=1):
+            for number, (low, high) in enumerate(
+                _segments(np.log(np.array(variances) + 0.01), 0, len(variances)), start=1
+            ):
                 yield *r.key, number, low, high - 1, mean(variances[low:high])
 
 
 def _strides(recording: Recording) -> list[tuple]:
     x = recording.filtered("X")
     centre = mean(x)
-    peaks = [i for i in range(3, len(x) - 3) if x[i] - centre > 1 and x[i] - max(x[i - 3 : i] + x[i + 1 : i + 4]) > 1e-6]
+    peaks = [
+        i for i in range(3, len(x) - 3) if x[i] - centre > 1 and x[i] - max(x[i - 3 : i] + x[i + 1 : i + 4]) > 1e-6
+    ]
     return [(a, b, (b - a) / 10, x[a], min(x[a:b])) for a, b in pairwise(peaks) if 6 <= b - a <= 20]
 
 
@@ -84,7 +92,9 @@ def left_right_correlation(tables):
     for (subject, trial, *feet), axis in product(tables.trials, AXES):
         left, right = (_standardized(foot, axis, 100) for foot in feet)
         if left is not None and right is not None:
-            overlaps = {shift: np.arange(max(0, -shift), min(len(left), len(right) - shift)) for shift in range(-20, 21)}
+            overlaps = {
+                shift: np.arange(max(0, -shift), min(len(left), len(right) - shift)) for shift in range(-20, 21)
+            }
             scores = {shift: np.mean(left[i] * right[i + shift]) for shift, i in overlaps.items()}
             best = max(scores, key=lambda shift: round(scores[shift], 9))
             yield subject, trial, axis, best, scores[best], scores[0]
@@ -106,11 +116,21 @@ def left_right_warp_distance(tables):
     for subject, trial, *feet in tables.trials:
         left, right = (_standardized(foot, "X", 13) for foot in feet)
         if left is not None and right is not None:
-            yield subject, trial, len(left), len(right), _warp_cost(left.tolist(), right.tolist()) / (len(left) + len(right))
+            yield (
+                subject,
+                trial,
+                len(left),
+                len(right),
+                _warp_cost(left.tolist(), right.tolist()) / (len(left) + len(right)),
+            )
 
 
 def features(recordings: list[Recording]) -> dict[tuple, np.ndarray]:
-    measures = (stdev, lambda x: math.sqrt(np.mean(np.diff(x) ** 2)), lambda x: np.quantile(x, 0.75) - np.quantile(x, 0.25))
+    measures = (
+        stdev,
+        lambda x: math.sqrt(np.mean(np.diff(x) ** 2)),
+        lambda x: np.quantile(x, 0.75) - np.quantile(x, 0.25),
+    )
     whole = (r for r in recordings if r.side and all(r.filtered(axis) for axis in AXES))
     return {r.key: np.array([measure(r.filtered(axis)) for measure in measures for axis in AXES]) for r in whole}
 

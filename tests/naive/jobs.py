@@ -9,7 +9,11 @@ def matrix(studies: list[Folder]):
     for study in studies:
         p_values = {(test[1], test[0], test[3]): test[-1] for test in study.tests()}
         for number in {number for number, _, _ in p_values}:
-            yield study.id, number, *(p_values.get((number, cohort, axis)) for cohort in ("normal", "injury") for axis in AXES)
+            yield (
+                study.id,
+                number,
+                *(p_values.get((number, cohort, axis)) for cohort in ("normal", "injury") for axis in AXES),
+            )
 
 
 def codes(subject: Folder) -> list[str]:
@@ -20,7 +24,9 @@ def codes(subject: Folder) -> list[str]:
 
 
 def lines_of(subjects: list[Folder]):
-    return ((subject.id, n, code, WORDING[code]) for subject in subjects for n, code in enumerate(codes(subject), start=1))
+    return (
+        (subject.id, n, code, WORDING[code]) for subject in subjects for n, code in enumerate(codes(subject), start=1)
+    )
 
 
 def cohort_study(tables):

@@ -51,7 +51,11 @@ def index_of(left: float, right: float) -> float | None:
 def one_pass(values: Sequence[float], cutoff: float) -> list[float]:
     k = math.tan(math.pi * cutoff / 2)
     d = 1 + 2 * k + 2 * k**2 + k**3
-    a1, a2, a3 = (-3 - 2 * k + 2 * k**2 + 3 * k**3) / d, (3 - 2 * k - 2 * k**2 + 3 * k**3) / d, (-1 + 2 * k - 2 * k**2 + k**3) / d
+    a1, a2, a3 = (
+        (-3 - 2 * k + 2 * k**2 + 3 * k**3) / d,
+        (3 - 2 * k - 2 * k**2 + 3 * k**3) / d,
+        (-1 + 2 * k - 2 * k**2 + k**3) / d,
+    )
     x, y = [values[0]] * 3 + list(values), [values[0]] * 3
     for i in range(3, len(x)):
         y.append(k**3 / d * (x[i] + 3 * x[i - 1] + 3 * x[i - 2] + x[i - 3]) - a1 * y[-1] - a2 * y[-2] - a3 * y[-3])
@@ -71,7 +75,10 @@ def _incomplete_beta(x: float, rest: float, a: float, b: float) -> float:
     total, term, k = 0.0, 1.0, 0
     while term > 1e-18 * total:
         total, term, k = total + term, term * x * (a + b + k) / (a + 1 + k), k + 1
-    return total / a * math.exp(a * math.log(x) + b * math.log(rest) + math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b))
+    return (
+        total
+        / a * math.exp(a * math.log(x) + b * math.log(rest) + math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b))
+    )
 
 
 def student_p(t: float, df: float) -> float:

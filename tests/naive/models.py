@@ -12,7 +12,9 @@ from tests.naive.studies import ALPHAS, pair_pvalues
 
 def examples(tables, kind: str) -> dict[tuple, list[float]]:
     """The three absolute indices, as fractions, of each folder, cohort and trial that has them."""
-    sizes = grouped((row[1:4], abs(row[8]) / 100) for row in symmetry_index(tables) if row[0] == kind and row[8] is not None)
+    sizes = grouped(
+        (row[1:4], abs(row[8]) / 100) for row in symmetry_index(tables) if row[0] == kind and row[8] is not None
+    )
     return {key: values for key, values in sizes.items() if len(values) == 3}
 
 
@@ -41,12 +43,18 @@ def _accuracies(pairs: list[tuple[str, list[float]]], rules: np.ndarray) -> np.n
     if len(calls) < 2:
         return None
     normal, injury = calls["normal"], calls["injury"]
-    return (np.sum(normal, axis=0) * len(injury) + np.sum(injury, axis=0) * len(normal)) / (2 * len(normal) * len(injury))
+    return (
+        (np.sum(normal, axis=0) * len(injury) + np.sum(injury, axis=0) * len(normal)) / (2 * len(normal) * len(injury))
+    )
 
 
 def learn_verdict_thresholds(tables):
     rules = np.array(list(product(ALPHAS, repeat=3)))
-    pairs = [((study + number) % 5, (cohort, p)) for (study, cohort, number), p in pair_pvalues(tables).items() if None not in p]
+    pairs = [
+        ((study + number) % 5, (cohort, p))
+        for (study, cohort, number), p in pair_pvalues(tables).items()
+        if None not in p
+    ]
     for fold in range(5):
         train, test = ([pair for own, pair in pairs if (own == fold) == held_out] for held_out in (False, True))
         fitted, checked = _accuracies(train, rules), _accuracies(test, rules)

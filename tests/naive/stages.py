@@ -8,7 +8,9 @@ from tests.naive.tables import AXES, Recording
 
 
 def _lines(recording: Recording):
-    return ((n, *(value if is_finite(value) else None for value in fields[1:])) for n, fields in recording.lines.items())
+    return (
+        (n, *(value if is_finite(value) else None for value in fields[1:])) for n, fields in recording.lines.items()
+    )
 
 
 def scan_sensor_csv(tables):
@@ -21,7 +23,7 @@ def source_file_lineage(tables):
 
 def arrival_order(tables):
     for key, (_, text) in tables.current("subject").items():
-        lines = (text or "").removeprefix("﻿").replace("\r", "\n").split("\n")
+        lines = (text or "").removeprefix("\ufeff").replace("\r", "\n").split("\n")
         yield from ((*key, *line) for line in enumerate((line for line in lines if line.strip(" \t")), start=1))
 
 
@@ -58,7 +60,9 @@ def compact_positions(tables):
 
 
 def trim_tail(tables):
-    return ((*r.key, axis, pos, *line) for r, axis in tables.series for pos, line in enumerate(r.usable(axis, 80)[:-80]))
+    return (
+        (*r.key, axis, pos, *line) for r, axis in tables.series for pos, line in enumerate(r.usable(axis, 80)[:-80])
+    )
 
 
 def lowpass_filter(tables):
@@ -90,7 +94,9 @@ def drop_last_slice(tables):
 
 
 def recording_ordinal(tables):
-    return ((s.id, r.cohort, r.side, r.name, s.ordinal(r)) for s in tables.studies for r in s.recordings if s.ordinal(r))
+    return (
+        (s.id, r.cohort, r.side, r.name, s.ordinal(r)) for s in tables.studies for r in s.recordings if s.ordinal(r)
+    )
 
 
 def ttest_statistic(tables):

@@ -44,7 +44,9 @@ def symmetry_index(tables):
 
 def verdict_sensitivity(tables):
     for subject in tables.subjects:
-        outcomes = [outcome(best_pvalues(subject, *variant)) for variant in product(("tested", "inner"), ("ordinal", "trial"))]
+        outcomes = [
+            outcome(best_pvalues(subject, *variant)) for variant in product(("tested", "inner"), ("ordinal", "trial"))
+        ]
         yield subject.id, *outcomes, len(set(outcomes)) == 1
 
 
@@ -55,7 +57,10 @@ def omnibus(values: list[float]) -> float:
     w2 = math.sqrt(6 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9)) - 2) - 1
     y /= math.sqrt(2 / (w2 - 1))
     z_skew = math.log(y + math.sqrt(y * y + 1)) / math.sqrt(math.log(math.sqrt(w2)))
-    x = (m4 / m2**2 - 3 * (n - 1) / (n + 1)) / math.sqrt(24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5)))
+    x = (
+        (m4 / m2**2 - 3 * (n - 1) / (n + 1))
+        / math.sqrt(24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5)))
+    )
     third = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
     a = 6 + 8 / third * (2 / third + math.sqrt(1 + 4 / third**2))
     z_peak = (1 - 2 / (9 * a) - math.cbrt((1 - 2 / a) / (1 + x * math.sqrt(2 / (a - 4))))) * math.sqrt(4.5 * a)
@@ -74,7 +79,9 @@ def normality_check(tables):
 def ttest_assumption_check(tables):
     for key, *feet in samples(tables, 3):
         distances = ([abs(value - middle) for value in foot] for foot, middle in zip(feet, map(median, feet)))
-        lags = (ratio(sum((a - m) * (b - m) for a, b in zip(f, f[1:])), squares(f)) for f, m in zip(feet, map(mean, feet)))
+        lags = (
+            ratio(sum((a - m) * (b - m) for a, b in zip(f, f[1:])), squares(f)) for f, m in zip(feet, map(mean, feet))
+        )
         yield *key, t_test(*distances)[2], *lags
 
 
@@ -101,7 +108,9 @@ def _huber(values: list[float]) -> float:
     scale = 1.4826 * median(abs(value - middle) for value in values)
     if scale == 0:
         return middle
-    return falling_root(lambda m: sum(max(-1.345, min(1.345, (v - m) / scale)) for v in values), min(values), max(values))
+    return falling_root(
+        lambda m: sum(max(-1.345, min(1.345, (v - m) / scale)) for v in values), min(values), max(values)
+    )
 
 
 def robust_symmetry_index(tables):
@@ -126,7 +135,9 @@ def fdr_adjusted_pvalues(tables):
 def combined_trial_evidence(tables):
     for key, p_values in grouped((key[::2], p) for key, p in _subject_pvalues(tables).items()).items():
         half = -sum(math.log(max(p, 1e-300)) for p in p_values)
-        tail = sum(math.exp(k * math.log(half) - half - math.lgamma(k + 1)) for k in range(len(p_values))) if half else 1
+        tail = (
+            sum(math.exp(k * math.log(half) - half - math.lgamma(k + 1)) for k in range(len(p_values))) if half else 1
+        )
         yield *key, len(p_values), 2 * half, tail
 
 
@@ -137,7 +148,9 @@ def asymmetry_trend(tables):
 
 
 def most_asymmetric_subjects(tables):
-    typical = ((axis, (subject, len(v), round(median(v), 6))) for (subject, axis), v in _subject_indices(tables).items())
+    typical = (
+        (axis, (subject, len(v), round(median(v), 6))) for (subject, axis), v in _subject_indices(tables).items()
+    )
     for axis, rows in grouped(typical).items():
         for place, row in enumerate(sorted(rows, key=lambda row: (-abs(row[2]), row[0]))[:100], start=1):
             yield axis, place, *row, "right" if row[2] > 0 else "left" if row[2] < 0 else None

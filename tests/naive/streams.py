@@ -24,7 +24,9 @@ def stream_recording_progress(tables):
     rows = tables.rows("walk_samples", "subject_id", "file_name", "line_no", "received_at")
     for key, arrivals in grouped((row[:2], row[2:]) for row in rows).items():
         lines, times = {n for n, _ in arrivals}, [time for _, time in arrivals]
-        yield *key, len(times), len(lines), max(lines), max(lines) - len(lines), min(times), max(times), len(lines) >= 173
+        yield (
+            *key, len(times), len(lines), max(lines), max(lines) - len(lines), min(times), max(times), len(lines) >= 173
+        )
 
 
 def stream_causal_lowpass(tables):
@@ -35,7 +37,9 @@ def stream_causal_lowpass(tables):
 
 def stream_live_ingest(tables):
     rows = tables.rows("live_samples", "subject_id", "side", "sampled_at", "x_axis", "y_axis", "z_axis", "received_at")
-    for copies in grouped(((*row[:3], *(str(v if v is None else v + 0.0) for v in row[3:6])), row) for row in rows).values():
+    for copies in grouped(
+        ((*row[:3], *(str(v if v is None else v + 0.0) for v in row[3:6])), row) for row in rows
+    ).values():
         _, side, sampled, *values, received = reading = min(copies, key=lambda row: row[-1])
         if side not in ("L", "R") or sampled is None or not any(map(is_finite, values)):
             yield *reading, "invalid"
@@ -66,7 +70,9 @@ def stream_foot_imbalance(tables):
 
 
 def stream_asymmetry_alerts(tables):
-    leaning = [row for row in stream_foot_imbalance(tables) if row[4] is not None and min(row[2:4]) > 1 and abs(row[4]) >= 30]
+    leaning = [
+        row for row in stream_foot_imbalance(tables) if row[4] is not None and min(row[2:4]) > 1 and abs(row[4]) >= 30
+    ]
     runs = groupby(enumerate(leaning), key=lambda item: (item[1][0], item[1][4] > 0, item[1][1] - item[0] * WINDOW))
     for (subject, is_left, _), run in runs:
         if len(windows := [row for _, row in run]) >= 5:

@@ -39,7 +39,11 @@ def cutoff_sweep(tables):
 def trim_and_slice_sweep(tables):
     pairs = [feet for study in tables.studies for _, *feet in study.pairs("trial")]
     for trim, size, cohort, axis in product((50, 80, 120), (20, 50, 100), COHORTS, AXES):
-        samples = ([slice_variances(f.filtered(axis, trim), size)[:-1] for f in feet] for feet in pairs if feet[0].cohort == cohort)
+        samples = (
+            [slice_variances(f.filtered(axis, trim), size)[:-1] for f in feet]
+            for feet in pairs
+            if feet[0].cohort == cohort
+        )
         p_values = [p for _, _, p in (t_test(*feet) for feet in samples) if p is not None]
         significant = sum(p <= 0.05 for p in p_values)
         yield trim, size, cohort, axis, len(p_values), significant, ratio(significant, len(p_values))
@@ -58,17 +62,36 @@ def cohort_power_spectrum(tables):
     j = np.arange(64)
     waves = np.exp(-2j * np.pi * np.outer(np.arange(33), j) / 64) * (0.5 - 0.5 * np.cos(2 * np.pi * j / 64))
     for cohort, side, axis in product(COHORTS, "LR", AXES):
-        series = (np.array([v for _, v in r.trimmed(axis)]) for r in tables.labelled if (r.cohort, r.side) == (cohort, side))
+        series = (
+            np.array([v for _, v in r.trimmed(axis)]) for r in tables.labelled if (r.cohort, r.side) == (cohort, side)
+        )
         if segments := [values[i : i + 64] for values in series for i in range(0, len(values) - 63, 32)]:
             power = np.mean([np.abs(waves @ (segment - segment.mean())) ** 2 / 24 for segment in segments], axis=0)
             for k in range(33):
-                yield cohort, side, axis, k, k * 10 / 64, len(segments), power[k], ratio(power[: k + 1].sum(), power.sum())
+                yield (
+                    cohort,
+                    side,
+                    axis,
+                    k,
+                    k * 10 / 64,
+                    len(segments),
+                    power[k],
+                    ratio(power[: k + 1].sum(), power.sum()),
+                )
 
 
 def verdict_confusion(tables):
     for (study, cohort), outcomes in grouped((key[:2], outcome(p)) for key, p in pair_pvalues(tables).items()).items():
         even, uneven, open_cases = (outcomes.count(name) for name in ("symmetric", "asymmetric", "inconclusive"))
-        yield study, cohort, len(outcomes), even, uneven, open_cases, ratio(even if cohort == "normal" else uneven, even + uneven)
+        yield (
+            study,
+            cohort,
+            len(outcomes),
+            even,
+            uneven,
+            open_cases,
+            ratio(even if cohort == "normal" else uneven, even + uneven),
+        )
 
 
 def cohort_contrast(tables):
@@ -99,8 +122,19 @@ def study_meta_analysis(tables):
 
 
 def cohort_variance_rollup(tables):
-    series = [((axis, r.cohort, r.side, r.folder), r.inner(axis)) for r in tables.labelled for axis in AXES if r.inner(axis)]
+    series = [
+        ((axis, r.cohort, r.side, r.folder), r.inner(axis)) for r in tables.labelled for axis in AXES if r.inner(axis)
+    ]
     for depth in range(1, 5):
         for key, recordings in grouped((key[:depth], values) for key, values in series).items():
             values = [value for recording in recordings for value in recording]
-            yield depth, *key, *[None] * (4 - depth), len(recordings), len(values), mean(values), stdev(values), median(values)
+            yield (
+                depth,
+                *key,
+                *[None] * (4 - depth),
+                len(recordings),
+                len(values),
+                mean(values),
+                stdev(values),
+                median(values),
+            )

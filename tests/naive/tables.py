@@ -16,7 +16,7 @@ KINDS = {"subject": "walk", "study": "study"}
 
 
 def split_fields(text: str | None) -> list[list[str]]:
-    lines = re.split("\r\n|\r|\n", (text or "").removeprefix("﻿"))
+    lines = re.split("\r\n|\r|\n", (text or "").removeprefix("\ufeff"))
     return [next(csv.reader([line])) for line in lines if line.strip(" \t")]
 
 
@@ -34,8 +34,12 @@ def parse(text: str | None) -> dict[int, tuple]:
 class Recording:
     def __init__(self, kind: str, folder: int, name: str, lines: dict[int, tuple]) -> None:
         self.kind, self.folder, self.name, self.lines = kind, folder, name, dict(sorted(lines.items()))
-        parts = re.fullmatch(rf"([LR])_sensor_{'(normal|injury)_' if kind == 'study' else '()'}([0-9]{{1,9}})\.csv", name)
-        self.side, self.cohort, self.trial = (parts[1], parts[2] or None, int(parts[3])) if parts else (None, None, None)
+        parts = re.fullmatch(
+            rf"([LR])_sensor_{'(normal|injury)_' if kind == 'study' else '()'}([0-9]{{1,9}})\.csv", name
+        )
+        self.side, self.cohort, self.trial = (
+            (parts[1], parts[2] or None, int(parts[3])) if parts else (None, None, None)
+        )
         self.key = folder, name
 
     def raw(self, axis: str) -> list[tuple[int, float | None]]:
@@ -115,7 +119,9 @@ class Tables:
 
     @cache
     def archive(self, kind: str) -> dict[tuple[int, str], dict]:
-        rows = self.rows(f"{KINDS[kind]}_samples", f"{kind}_id", "file_name", "line_no", "time_text", "x_axis", "y_axis", "z_axis")
+        rows = self.rows(
+            f"{KINDS[kind]}_samples", f"{kind}_id", "file_name", "line_no", "time_text", "x_axis", "y_axis", "z_axis"
+        )
         return {key: dict(lines) for key, lines in grouped((row[:2], (row[2], row[3:])) for row in rows).items()}
 
     def uploads(self, kind: str) -> list[tuple]:
@@ -123,7 +129,10 @@ class Tables:
 
     def current(self, kind: str) -> dict[tuple[int, str], tuple]:
         """The id and text of each file's current upload."""
-        return {key: max(versions)[1:] for key, versions in grouped((row[:2], row[2:]) for row in self.uploads(kind)).items()}
+        return {
+            key: max(versions)[1:]
+            for key, versions in grouped((row[:2], row[2:]) for row in self.uploads(kind)).items()
+        }
 
     @cache
     def uploaded(self, kind: str) -> dict[tuple[int, str], dict]:

@@ -1,11 +1,13 @@
-"""Every query that has one right answer, against a brute-force version of it."""
+"""Every query that has one right answer, against a brute-force version of it or its SQL statement."""
 
 import inspect
 from collections.abc import Callable
 from importlib import import_module
 
+import duckdb
 import pytest
 
+from evenstep.plans import sql_statements
 from tests.helpers import assert_result
 
 TOPICS = ("core", "jobs", "stages", "statistics", "studies", "quality", "gait", "models", "streams")
@@ -32,3 +34,38 @@ def test_odd_rows_with_ordinary_and_oversized_keys(spark, odd_tables, name):
     expected = list(brute_force(odd_tables))
     assert expected
     assert_result(query(spark, odd_tables.path), expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["cohort_study", "subject_report", "archive_subject_report", "lowpass_per_axis", "symmetry_index"]
+)
+def test_sample_data_with_default_limits(spark, sample_tables, name):
+    query, brute_force = QUERIES[name]
+    assert_result(query(spark, sample_tables.path), brute_force(sample_tables))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cohort_study",
+        "threshold_roc",
+        "retest_reliability",
+        "study_meta_analysis",
+        "learn_verdict_thresholds",
+        "left_right_warp_distance",
+        "stream_walk_sessions",
+    ],
+)
+def test_empty_tables(spark, empty_tables, name):
+    query, brute_force = QUERIES[name]
+    assert_result(query(spark, empty_tables.path), brute_force(empty_tables))
+
+
+@pytest.mark.parametrize("name", sorted(sql_statements()))
+def test_sample_data_against_sql(spark, sample_tables, name):
+    with duckdb.connect() as database:
+        for table in ("walk_samples", "study_samples"):
+            database.read_parquet(f"{sample_tables.path}/{table}.parquet").create_view(table)
+        expected = database.sql(sql_statements()[name]).fetchall()
+    assert expected
+    assert_result(QUERIES[name][0](spark, sample_tables.path), expected)
