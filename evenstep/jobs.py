@@ -20,7 +20,7 @@ from evenstep.sources import sinks
 from evenstep.sources.folders import read_sensor_files
 from evenstep.sources.uploads import current_uploads, parse_uploads, with_lines
 from evenstep.sources.versions import ReplaceTable
-from evenstep.workspace import materialize
+from evenstep.workspace import materialize, new_folder
 
 _LINE = (*RECORDING, "line_no", "time_text", *AXIS_COLUMNS.values())
 
@@ -39,7 +39,9 @@ def _analyse_folders(spark: SparkSession, input_dir: str, output_dir: str, kind:
     def trace_and_slices(chunk: Chunk) -> tuple:
         return chunk.values[chunk.own], *measure_slices(chunk, protocol.slice_size)
 
-    samples = read_sensor_files(spark, input_dir, kind, keep_empty=True)
+    # Opening and parsing many small files costs more than all the rest, so it is done only once.
+    parsed = read_sensor_files(spark, input_dir, kind, keep_empty=True).drop("time_text")
+    samples = sinks.save_table(parsed, new_folder(spark, "samples"))
     with _cached(map_filtered(samples, trace_and_slices, f"values array<double>, {SLICE_FIELDS}", protocol)) as chunks:
         sliced = materialize(chunks.drop("values"))
         sinks.save_figure_files(assign_panels(chunks), f"{output_dir}/traces")
@@ -72,7 +74,8 @@ def open_archive(samples: DataFrame, path: str) -> ReplaceTable:
     """The stored sample archive at ``path``, made from the distinct lines of ``samples`` if there is none yet."""
     archive = ReplaceTable(samples.sparkSession, path, RECORDING)
     if not archive.versions():
-        lines = samples.select(*_LINE).dropDuplicates([*RECORDING, "line_no"])
+        # Repeats agree in their time too, and with the text among the keys Spark can hash instead of sort.
+        lines = samples.select(*_LINE).dropDuplicates([*RECORDING, "line_no", "time_text"])
         archive.write(0, lines.selectExpr("*", "'archive' AS origin"))
     return archive
 

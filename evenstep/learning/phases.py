@@ -1,55 +1,73 @@
 """Stance and swing: when a foot is on the ground and when it is in the air.
 
-A planted foot hardly accelerates and a swinging one does, so the logarithm of the acceleration falls into a quiet
-and a lively class. No labels exist, and feet and phones differ in scale, so each recording learns its own border
-between the two: the split of its walking samples with the most variance between the classes (Otsu, 1979). That
-needs only a histogram of fixed size per recording. Standing still is left out of it, and is always stance.
+A planted foot hardly accelerates and a swinging one does. Measured against the strides around it, the acceleration
+falls into a quiet and a lively class. No labels exist and gaits differ, so each recording learns its own border
+between the two: the split of its walking samples with the most variance between the classes (Otsu, 1979). That needs
+only a histogram of fixed size per recording. Standing still is left out of it, and counts as stance.
+
+Lines are measured block by block, so those within a second or two of a block border see only one side of it.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 
-from evenstep.columns import AXIS_COLUMNS, PAIR, RECORDING
-from evenstep.functions.sql import double, named, symmetry_index
+from evenstep.columns import PAIR, RECORDING
+from evenstep.functions.kernels import flat_map_rows
+from evenstep.functions.sql import named, symmetry_index
 from evenstep.operators.activity import MIN_ENERGY
 from evenstep.operators.layout import BLOCK
-from evenstep.operators.lines import distinct_lines
+from evenstep.operators.lines import in_order, pack_blocks
 from evenstep.operators.pairs import by_side, find_pairs, members
 from evenstep.operators.skew import over
 from evenstep.settings import SAMPLE_RATE_HZ, WHOLE_WALK, Protocol
 
-# Levels are steps of about 5% in acceleration, from 0.05 to 150 m/s².
-_LEVELS_PER_E_FOLD = 20
-_LOWEST_LEVEL, _HIGHEST_LEVEL = -60, 100
-
-# Walking is told from standing in spans of 32 lines, which never straddle a block.
-_SPAN = [*BLOCK, "shiftright(line_no, 5)"]
-
-
-def _levels(samples: DataFrame) -> DataFrame:
-    """Every line with the ``level`` of its acceleration over the axes it has, and whether its span ``is_walking``."""
-    columns = AXIS_COLUMNS.values()
-    squares = " + ".join(f"coalesce(double({c}) * {c}, 0)" for c in columns)
-    power = f"try_divide({len(columns)} * ({squares}), {' + '.join(f'int({c} IS NOT NULL)' for c in columns)})"
-    level = f"least(greatest(floor({_LEVELS_PER_E_FOLD} * ln(power) / 2), {_LOWEST_LEVEL}), {_HIGHEST_LEVEL})"
-    energy = " + ".join(f"coalesce(var_samp({c}) {over(_SPAN)}, 0)" for c in columns)
-    lines = distinct_lines(samples).selectExpr("*", f"{power} AS power")
-    return lines.selectExpr(
-        *BLOCK,
-        "line_no",
-        f"if(power IS NULL, NULL, {level}) AS level",
-        f"{energy} > {double(MIN_ENERGY)} AS is_walking",
-    )
+# Levels run up to three times the local mean, on a square-root scale that evens out the spread of the two classes.
+# A line without any value has level -1.
+_LEVELS = 3 * np.linspace(0, 1, 64) ** 2
+_STRIDE = np.ones(13)
+_SURROUNDINGS = np.hanning(31)
+
+
+def _moving_mean(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.convolve(np.pad(values, len(weights) // 2, mode="symmetric"), weights / weights.sum(), mode="valid")
 
 
-def _borders(levels: DataFrame) -> DataFrame:
-    """Per block of each recording that has two classes, the highest level that is still stance."""
+def _measure(line_nos: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct line numbers, the level of each line, and whether it lies well inside a bout of walking."""
+    lines = in_order(line_nos)
+    power, n_axes = np.zeros((2, len(lines)))
+    for column in columns:
+        usable = np.flatnonzero(np.isfinite(column[lines]))
+        if len(usable):
+            values = np.interp(np.arange(len(lines)), usable, column[lines[usable]])
+            # The median is the sensor's offset, which includes gravity where a phone failed to remove it.
+            power += (values - np.median(values)) ** 2
+            n_axes[usable] += 1
+    is_walking = _moving_mean(_moving_mean(power, _STRIDE) <= MIN_ENERGY, _STRIDE) == 0
+    relative = np.sqrt(power) / np.maximum(_moving_mean(np.sqrt(power), _SURROUNDINGS), 1e-9)
+    levels = _LEVELS.searchsorted(relative)
+    # Acceleration passes through zero in mid-swing. A dip of a single sample is no stance, and is filled.
+    levels[1:-1] = np.maximum(levels[1:-1], np.minimum(levels[:-2], levels[2:]))
+    return line_nos[lines], np.where(n_axes > 0, levels, -1), is_walking
+
+
+def _count_levels(*block: np.ndarray) -> Iterator[tuple]:
+    _, levels, is_walking = _measure(*block)
+    yield np.unique(levels[is_walking & (levels >= 0)], return_counts=True)
+
+
+def _learn_borders(blocks: DataFrame) -> DataFrame:
+    """For each block, the highest level that its recording takes for stance; null if there are not two classes."""
     running, whole = over(RECORDING, ["level"]), over(RECORDING)
-    separation = (
-        "if(n_below BETWEEN 1 AND n - 1, pow(total_below - total * n_below / n, 2) / n_below / (n - n_below), 0)"
-    )
+    separation = "pow(total_below - total * n_below / n, 2) / n_below / (n - n_below)"
     return (
-        levels.groupBy(*RECORDING, *named(level="if(is_walking, level, NULL)"))
-        .agg(*named(count="count_if(is_walking AND level IS NOT NULL)", blocks="collect_set(block)"))
+        flat_map_rows(blocks, BLOCK, _count_levels, "level array<bigint>, n array<bigint>")
+        # An extra entry without a level carries the numbers of the recording's blocks through the aggregations.
+        .selectExpr(*BLOCK, "inline(array_append(arrays_zip(level, n), NULL))")
+        .groupBy(*RECORDING, "level")
+        .agg(*named(count="sum(n)", blocks="collect_list(block) FILTER (WHERE level IS NULL)"))
         .selectExpr(
             "*",
             f"sum(count) {running} AS n_below",
@@ -58,35 +76,53 @@ def _borders(levels: DataFrame) -> DataFrame:
             f"double(sum(count * level) {whole}) AS total",
         )
         .groupBy(*RECORDING)
-        .agg(
-            *named(
-                best=f"max(struct({separation} AS merit, level))",
-                blocks="array_distinct(flatten(collect_list(blocks)))",
-            )
-        )
-        .selectExpr(*RECORDING, "if(best.merit > 0, best.level, NULL) AS border", "explode(blocks) AS block")
+        .agg(*named(best=f"max(if(n_below < n, ({separation}, level), NULL))", blocks="flatten(collect_list(blocks))"))
+        .selectExpr(*RECORDING, "best.level AS border", "explode(blocks) AS block")
     )
 
 
+def _label(border: int | None, *block: np.ndarray) -> Iterator[tuple]:
+    line_nos, levels, is_walking = _measure(*block)
+    is_swing = is_walking & (levels > (len(_LEVELS) if border is None else border))
+    is_stance = ~is_swing & (levels >= 0)
+    yield line_nos, is_walking, is_stance, is_swing, is_stance & np.r_[False, is_swing[:-1]]
+
+
 def label_phases(samples: DataFrame) -> DataFrame:
-    """Every line once, with its ``phase`` and ``is_walking``. The phase is null only if no axis has a finite value."""
-    levels = _levels(samples)
-    phase = "CASE WHEN is_walking AND level > border THEN 'swing' WHEN level IS NOT NULL THEN 'stance' END"
-    placed = levels.join(_borders(levels).hint("shuffle_hash"), list(BLOCK))
-    return placed.selectExpr(*RECORDING, "line_no", "is_walking", f"{phase} AS phase")
+    """Every line once, with its ``phase``, ``is_walking`` and ``is_touchdown``, the first stance after a swing.
+
+    The phase is null only if no axis has a finite value.
+    """
+    blocks = pack_blocks(samples)
+    bordered = _learn_borders(blocks).hint("shuffle_hash").join(blocks, list(BLOCK), "right")
+    flags = ["is_walking", "is_stance", "is_swing", "is_touchdown"]
+    fields = ", ".join(["line_no array<bigint>", *(f"{flag} array<boolean>" for flag in flags)])
+    phase = "CASE WHEN is_stance THEN 'stance' WHEN is_swing THEN 'swing' END"
+    return (
+        flat_map_rows(bordered.drop("block"), RECORDING, _label, fields)
+        .selectExpr(*RECORDING, f"inline(arrays_zip(line_no, {', '.join(flags)}))")
+        .selectExpr(*RECORDING, "line_no", f"{phase} AS phase", "is_walking", "is_touchdown")
+    )
 
 
 def compare_stance(samples: DataFrame, protocol: Protocol = WHOLE_WALK) -> DataFrame:
-    """Per pair: each foot's seconds of stance and of swing while walking, and its share of time on the ground.
+    """Per pair and foot: the steps, the mean seconds of a stance and of a swing, and the share of time on the ground.
 
-    ``stance_index`` compares the two shares and is positive if the left foot stays down longer.
+    Only walking counts. ``stance_index`` compares the two shares and is positive if the left foot stays down longer.
     """
-    seconds = {phase: f"count_if(is_walking AND phase = '{phase}') / {SAMPLE_RATE_HZ}" for phase in ("stance", "swing")}
-    feet = label_phases(samples).groupBy(*RECORDING).agg(*named(**seconds))
+    seconds = {phase: f"count_if(phase = '{phase}') / {SAMPLE_RATE_HZ}" for phase in ("stance", "swing")}
+    walking = label_phases(samples).where("is_walking")
+    feet = walking.groupBy(*RECORDING).agg(*named(n_steps="count_if(is_touchdown)", **seconds))
     columns = {
-        **by_side("max(stance)", "stance_s_"),
-        **by_side("max(swing)", "swing_s_"),
+        **by_side("max(coalesce(n_steps, 0))", "n_steps_"),
+        **by_side("max(try_divide(stance, n_steps))", "stance_s_"),
+        **by_side("max(try_divide(swing, n_steps))", "swing_s_"),
         **by_side("max(try_divide(stance, stance + swing))", "stance_share_"),
     }
-    both = members(find_pairs(samples, protocol)).join(feet, list(RECORDING)).groupBy(*PAIR).agg(*named(**columns))
-    return both.selectExpr("*", f"{symmetry_index('stance_share_left', 'stance_share_right')} AS stance_index")
+    return (
+        members(find_pairs(samples, protocol))
+        .join(feet, list(RECORDING), "left")
+        .groupBy(*PAIR)
+        .agg(*named(**columns))
+        .selectExpr("*", f"{symmetry_index('stance_share_left', 'stance_share_right')} AS stance_index")
+    )

@@ -15,12 +15,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenstep.columns import AXES, AXIS_COLUMNS, RECORDING, SERIES
+from evenstep.columns import AXES, RECORDING, SERIES
 from evenstep.functions.kernels import flat_map_rows
 from evenstep.functions.sql import named
 from evenstep.operators.groups import split_by_size
-from evenstep.operators.layout import BLOCK, block_of, lay_out, series_lengths
-from evenstep.operators.lines import thin_out_repeats
+from evenstep.operators.layout import BLOCK, lay_out, series_lengths
+from evenstep.operators.lines import in_order, pack_blocks, pack_lines
 from evenstep.settings import STANDARD, Limits, Protocol
 from evenstep.workspace import materialize
 
@@ -78,23 +78,11 @@ def stitch(column: str = "values", where: str = "true") -> str:
     return f"flatten(sort_array(collect_list(if({where}, struct(first, {column}), NULL))).{column})"
 
 
-def _pack(samples: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
-    """One row of unsorted arrays per key. Packing starts before the shuffle, so keys travel once and not per line."""
-    # The lists of one group are filled row by row and so stay aligned, as long as no null is skipped.
-    lists = {axis: f"collect_list(coalesce({AXIS_COLUMNS[axis]}, float('NaN')))" for axis in axes}
-    return samples.groupBy(*keys).agg(*named(line_nos="collect_list(line_no)", **lists))
-
-
-def _in_order(line_nos: np.ndarray) -> np.ndarray:
-    """The indices that put packed lines in order, with repeats once."""
-    return np.unique(line_nos, return_index=True)[1]
-
-
 def _map_short(samples: DataFrame, run: Callable, fields: str, protocol: Protocol, axes: Sequence[str]) -> DataFrame:
     """Trim recordings that fit in a chunk, and ``run`` over their series in the same pass."""
 
     def whole_recording(line_nos: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
-        lines = _in_order(line_nos)
+        lines = in_order(line_nos)
         after_head = lines[protocol.head_rows :]
         for axis, column in zip(axes, columns):
             usable = after_head[np.isfinite(column[after_head])]
@@ -102,7 +90,7 @@ def _map_short(samples: DataFrame, run: Callable, fields: str, protocol: Protoco
             kept = usable[: remaining if remaining >= protocol.min_length else 0]
             yield from run(axis, len(lines), len(kept), 0, 0, column[kept], line_nos[kept])
 
-    return flat_map_rows(_pack(samples, RECORDING, axes), RECORDING, whole_recording, fields)
+    return flat_map_rows(pack_lines(samples, RECORDING, axes), RECORDING, whole_recording, fields)
 
 
 def _cut_pieces(samples: DataFrame, layout: DataFrame, axes: Sequence[str], with_lines: bool) -> DataFrame:
@@ -110,7 +98,7 @@ def _cut_pieces(samples: DataFrame, layout: DataFrame, axes: Sequence[str], with
 
     def cut_block(line_nos: np.ndarray, *columns_and_places: Sequence) -> Iterator[tuple]:
         *columns, places = columns_and_places
-        lines = _in_order(line_nos)
+        lines = in_order(line_nos)
         for place in places:
             axis, skip, take, *position = place.values()
             column = columns[axes.index(axis)]
@@ -122,7 +110,7 @@ def _cut_pieces(samples: DataFrame, layout: DataFrame, axes: Sequence[str], with
         .groupBy(*BLOCK)
         .agg(*named(places="collect_list((axis, skip, take, n_rows, length, first))"))
     )
-    blocks = _pack(thin_out_repeats(samples.selectExpr("*", f"{block_of(samples)} AS block")), BLOCK, axes)
+    blocks = pack_blocks(samples, axes)
     values = blocks.schema[axes[0]].dataType.simpleString()
     fields = f"axis string, n_rows bigint, length bigint, first bigint, values {values}, line_nos array<bigint>"
     return flat_map_rows(

@@ -70,44 +70,42 @@ def _profiles(prints: DataFrame, holdings: DataFrame, min_shared: int) -> DataFr
 
 
 def _meet(offered: DataFrame) -> DataFrame:
-    """The recordings ``a`` and ``b`` that offer a common token, with the weight of all that both offer."""
+    """The ids ``a_id`` and ``b_id`` of recordings that offer a common token, with the weight of all that both offer."""
     tiled = offered.selectExpr(
-        "token",
-        "weight",
-        "struct(recording, n_stretches, withheld) AS holder",
-        f"n_holders div {_TILE_SIZE} AS last_tile",
-        "pmod(xxhash64(recording), last_tile + 1) AS own",
+        "token", "weight", "id", f"n_holders div {_TILE_SIZE} AS last_tile", "pmod(xxhash64(id), last_tile + 1) AS own"
     ).selectExpr("*", "explode(sequence(0L, last_tile)) AS other")
     cell = ["token", "tile_a", "tile_b"]
-    first = tiled.selectExpr("token", "own AS tile_a", "other AS tile_b", "holder AS a", "weight")
-    second = tiled.selectExpr("token", "other AS tile_a", "own AS tile_b", "holder AS b")
-    met = spread(first, *cell).join(spread(second, *cell).hint("merge"), cell).where("a.recording < b.recording")
-    return met.groupBy("a", "b").agg(*named(offered="sum(weight)"))
+    first = tiled.selectExpr("token", "own AS tile_a", "other AS tile_b", "id AS a_id", "weight")
+    second = tiled.selectExpr("token", "other AS tile_a", "own AS tile_b", "id AS b_id")
+    met = spread(first, *cell).join(spread(second, *cell).hint("merge"), cell)
+    once = met.where("tile_a <= tile_b AND (tile_a < tile_b OR a_id < b_id)")
+    ordered = named(a_id="least(a_id, b_id)", b_id="greatest(a_id, b_id)")
+    return once.groupBy(*ordered).agg(*named(offered="sum(weight)"))
 
 
 def find_copies(samples: DataFrame, min_shared: int = 3) -> DataFrame:
-    """Every two recordings ``a`` and ``b`` with at least ``min_shared`` equal stretches in the same places."""
+    """Every two recordings ``a`` < ``b`` with at least ``min_shared`` equal stretches in the same places."""
     prints = materialize(fingerprints(samples))
     holdings = materialize(_shared_tokens(prints))
-    profiled = holdings.join(as_lookup(_profiles(prints, holdings, min_shared)), "recording")
-    candidates = _meet(profiled.where("NOT array_contains(withheld.token, token)"))
+    profiles = as_lookup(_profiles(prints, holdings, min_shared).selectExpr("*", "monotonically_increasing_id() AS id"))
+    candidates = _meet(holdings.join(profiles, "recording").where("NOT array_contains(withheld.token, token)"))
+    for name in ("a", "b"):
+        candidates = candidates.join(profiles.selectExpr(f"id AS {name}_id", f"struct(*) AS {name}"), f"{name}_id")
     # Tokens are withheld from the common end of one order. So every shared token that the two did not both offer
     # is among those of the recording that began to withhold first.
     a_began = "size(b.withheld) = 0 OR get(a.withheld, 0) <= get(b.withheld, 0)"
     probes = candidates.selectExpr(
-        "*",
+        "least(a.recording, b.recording) AS earlier",
+        "greatest(a.recording, b.recording) AS later",
+        "least(a.n_stretches, b.n_stretches) AS n_stretches",
+        "offered",
         f"if({a_began}, b.recording, a.recording) AS recording",
         f"explode_outer(if({a_began}, a.withheld.token, b.withheld.token)) AS token",
     )
     return (
         probes.join(holdings, ["recording", "token"], "left")
-        .groupBy("a", "b", "offered")
+        .groupBy("earlier", "later", "n_stretches", "offered")
         .agg(*named(n_shared="offered + coalesce(sum(weight), 0)"))
         .where(f"n_shared >= {min_shared}")
-        .selectExpr(
-            "a.recording AS a",
-            "b.recording AS b",
-            "n_shared",
-            "n_shared / least(a.n_stretches, b.n_stretches) AS overlap_share",
-        )
+        .selectExpr("earlier AS a", "later AS b", "n_shared", "n_shared / n_stretches AS overlap_share")
     )

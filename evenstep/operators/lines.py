@@ -1,5 +1,8 @@
-"""The lines of a recording in order and without repeats, for work that is done row by row."""
+"""The lines of a recording in order and without repeats, as rows or packed into arrays."""
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame
 
 from evenstep.columns import AXES, AXIS_COLUMNS, RECORDING
@@ -10,21 +13,40 @@ from evenstep.operators.skew import Fold, over, with_preceding
 from evenstep.settings import STANDARD, Limits, Protocol
 
 
+def in_blocks(samples: DataFrame) -> DataFrame:
+    """Add each line's ``block``. A block that repeats have swollen is rid of them, so all blocks are bounded."""
+    lines = samples.selectExpr("*", f"{block_of(samples)} AS block")
+    ordinary, swollen = split_by_size(lines, BLOCK, 2 * Limits.CHUNK_SIZE.of(lines))
+    return ordinary if swollen is None else ordinary.unionByName(swollen.dropDuplicates([*BLOCK, "line_no"]))
+
+
+def pack_lines(samples: DataFrame, keys: Sequence[str], axes: Sequence[str] = AXES) -> DataFrame:
+    """One row per key of bounded size, with unsorted arrays of its ``line_nos`` and of each axis's values.
+
+    Packing starts before the shuffle, so a key crosses the network once and not once per line.
+    """
+    # The lists of one group are filled row by row and so stay aligned, as long as no null is skipped.
+    lists = {axis: f"collect_list(coalesce({AXIS_COLUMNS[axis]}, float('NaN')))" for axis in axes}
+    return samples.groupBy(*keys).agg(*named(line_nos="collect_list(line_no)", **lists))
+
+
+def pack_blocks(samples: DataFrame, axes: Sequence[str] = AXES) -> DataFrame:
+    """The packed lines of each block."""
+    return pack_lines(in_blocks(samples), BLOCK, axes)
+
+
+def in_order(line_nos: np.ndarray) -> np.ndarray:
+    """The indices that put packed lines in order, with repeats once."""
+    return np.unique(line_nos, return_index=True)[1]
+
+
 def distinct_lines(samples: DataFrame) -> DataFrame:
     """Every line once, with null for each value that is not finite.
 
     The rows are partitioned by ``block``, so windows and groups within a block need no further shuffle.
     """
-    columns = AXIS_COLUMNS.values()
-    lines = samples.selectExpr(*RECORDING, f"{block_of(samples)} AS block", "line_no", *columns)
-    values = {column: f"max({finite(column)})" for column in columns}
-    return thin_out_repeats(lines).repartition(*BLOCK).groupBy(*BLOCK, "line_no").agg(*named(**values))
-
-
-def thin_out_repeats(lines: DataFrame) -> DataFrame:
-    """``lines`` with a bounded number of rows per ``block``: a block swollen by repeats is rid of them."""
-    ordinary, swollen = split_by_size(lines, BLOCK, 2 * Limits.CHUNK_SIZE.of(lines))
-    return ordinary if swollen is None else ordinary.unionByName(swollen.dropDuplicates([*BLOCK, "line_no"]))
+    values = {column: f"max({finite(column)})" for column in AXIS_COLUMNS.values()}
+    return in_blocks(samples).repartition(*BLOCK).groupBy(*BLOCK, "line_no").agg(*named(**values))
 
 
 def number_lines(samples: DataFrame) -> DataFrame:
@@ -57,6 +79,7 @@ def with_earlier_lines(samples: DataFrame, **folds: Fold) -> DataFrame:
     short, long = split_by_size(samples, RECORDING, Limits.CHUNK_SIZE.of(samples))
     lines = Groups(RECORDING).with_preceding(short, ["line_no"], **folds)
     if long is not None:
-        blocks = thin_out_repeats(long.selectExpr("*", f"{block_of(long)} AS block"))
-        lines = lines.unionByName(with_preceding(blocks, RECORDING, ["line_no"], "block", **folds).drop("block"))
+        lines = lines.unionByName(
+            with_preceding(in_blocks(long), RECORDING, ["line_no"], "block", **folds).drop("block")
+        )
     return lines.where("previous_line IS DISTINCT FROM line_no")

@@ -10,7 +10,9 @@ from evenstep.sources.uploads import SENSOR_SCHEMA, current_uploads, parse_lines
 
 UPLOAD = ("upload_id", "kind")
 
-_N_FIELDS = """regexp_count(if(contains(line, '"'), regexp_replace(line, '"[^"]*"', ''), line), ',') + 1"""
+_N_FIELDS = """1 + if(contains(line, '"'),
+    regexp_count(regexp_replace(line, '"[^"]*"', ''), ','),
+    octet_length(line) - octet_length(replace(line, ',', '')))"""
 
 
 def check_uploads(uploads: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:

@@ -179,4 +179,6 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those reports as they come back from one text file per subject."""
-    return sinks.save_report_files(_reports(spark, data_dir), new_folder(spark, "reports"))
+    path = new_folder(spark, "reports")
+    sinks.save_report_files(_reports(spark, data_dir), path)
+    return sinks.read_report_files(spark, path).selectExpr("bigint(subject_id) AS subject_id", "report")

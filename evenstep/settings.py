@@ -94,4 +94,4 @@ class Limits:
     # Measured size up to which a lookup table is broadcast.
     BROADCAST_BYTES = Limit("spark.evenstep.maxBroadcastBytes", 32 << 20)
     # Size up to which a sensor file is read in one piece.
-    WHOLE_FILE_BYTES = Limit("spark.evenstep.maxWholeFileBytes", 16 << 20)
+    WHOLE_FILE_BYTES = Limit("spark.evenstep.maxWholeFileBytes", 4 << 20)

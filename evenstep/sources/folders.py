@@ -112,5 +112,5 @@ def read_sensor_files(spark: SparkSession, root: str, kind: str, keep_empty: boo
         "_metadata.file_path AS path", "value AS csv_text"
     )
     large = scan_lines(spark, root, kind, limit).select(*RECORDING, "line_no", "line")
-    lines = split_lines(_with_recording(small, kind)).unionByName(large)
+    lines = split_lines(_with_recording(small, kind), rebalance=False).unionByName(large)
     return parse_lines(lines if keep_empty else lines.where("line IS NOT NULL")).drop("line")

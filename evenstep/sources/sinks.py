@@ -2,37 +2,41 @@
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from evenstep.operators.charts import PANEL, panel_points
+from evenstep.operators.skew import spread
 
 _FOLDERS_PER_SHARD = 100
-_SHARD = f"folder_id - pmod(folder_id, {_FOLDERS_PER_SHARD})"
 
 
-def _replacing(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def _replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
 
 
 def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as Parquet and return the stored table."""
-    _replacing(rows).partitionBy(*partition_by).parquet(path)
+    _replacing(rows, *partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def save_pvalues(matrix: DataFrame, path: str) -> DataFrame:
     """Write one CSV file with a header per ``study_id``, in pair order, and return the stored rows."""
-    in_order = matrix.repartition("study_id").sortWithinPartitions("study_id", "pair_no")
-    _replacing(in_order).partitionBy("study_id").csv(path, header=True)
+    in_order = spread(matrix, "study_id").sortWithinPartitions("study_id", "pair_no")
+    _replacing(in_order, "study_id").csv(path, header=True)
     return matrix.sparkSession.read.schema(matrix.schema).csv(path, header=True).select(*matrix.columns)
 
 
-def save_report_files(reports: DataFrame, path: str) -> DataFrame:
-    """Write each ``report`` as the one text file of its ``subject_id``, and return the stored reports."""
-    _replacing(reports.select("subject_id", "report")).partitionBy("subject_id").text(path)
-    schema = StructType([reports.schema["report"], reports.schema["subject_id"]])
-    stored = reports.sparkSession.read.schema(schema).text(path, wholetext=True)
-    return stored.selectExpr("subject_id", r"trim(TRAILING '\n' FROM report) AS report")
+def save_report_files(reports: DataFrame, path: str) -> None:
+    """Write each ``report`` as the one text file of its ``subject_id``."""
+    _replacing(spread(reports.select("subject_id", "report"), "subject_id"), "subject_id").text(path)
+
+
+def read_report_files(spark: SparkSession, path: str) -> DataFrame:
+    """The reports of ``save_report_files``, with ``subject_id`` as text."""
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
+        "url_decode(regexp_extract(_metadata.file_path, '/subject_id=([^/]*)/[^/]*$')) AS subject_id",
+        r"trim(TRAILING '\n' FROM value) AS report",
+    )
 
 
 def save_report_table(reports: DataFrame, path: str) -> DataFrame:
@@ -47,9 +51,10 @@ def read_report(spark: SparkSession, path: str, subject_id: int) -> str | None:
 
 
 def save_figure_files(panels: DataFrame, path: str) -> None:
-    """Write the points of placed traces in one folder per figure."""
-    grouped = panels.select(*PANEL, "start", "values").hint("rebalance", "folder_id", "figure")
-    save_table(panel_points(grouped.sortWithinPartitions("folder_id", "figure")), path, "folder_id", "figure")
+    """Write the points of placed traces in one folder per figure. Rebalancing divides a huge figure among tasks."""
+    figure = ["folder_id", "figure"]
+    grouped = panels.select(*PANEL, "start", "values").hint("rebalance", *figure).sortWithinPartitions(*figure)
+    _replacing(panel_points(grouped), *figure).parquet(path)
 
 
 def save_figure_table(panels: DataFrame, path: str) -> DataFrame:
@@ -61,7 +66,8 @@ def save_figure_table(panels: DataFrame, path: str) -> DataFrame:
     """
     partition = ["kind", "figure", "shard"]
     order = [*partition, "folder_id", "file_name", "panel_row", "start"]
-    chunks = panels.selectExpr(*PANEL, "start", "values", f"{_SHARD} AS shard").repartitionByRange(*order)
+    shard = f"folder_id - pmod(folder_id, {_FOLDERS_PER_SHARD}) AS shard"
+    chunks = panels.selectExpr(*PANEL, "start", "values", shard).repartitionByRange(*order)
     return save_table(panel_points(chunks.sortWithinPartitions(*order), "shard"), path, *partition).drop("shard")
 
 

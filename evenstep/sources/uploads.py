@@ -8,7 +8,8 @@ from pyspark.sql.types import FloatType, StringType, StructField, StructType
 
 from evenstep.columns import RECORDING
 from evenstep.functions.sql import finite
-from evenstep.operators.skew import over
+from evenstep.operators.skew import over, spread
+from evenstep.settings import Limits
 
 SENSOR_SCHEMA = StructType(
     [
@@ -32,15 +33,23 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
     return uploads.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
-def split_lines(files: DataFrame, keep: Sequence[str] = RECORDING) -> DataFrame:
+def split_lines(files: DataFrame, keep: Sequence[str] = RECORDING, rebalance: bool = True) -> DataFrame:
     """One row per non-blank ``line`` of each ``csv_text``, with ``line_no`` from 1.
 
-    A file without lines stays visible as one row with ``line_no`` 0 and a null line.
+    A file without lines stays visible as one row with ``line_no`` 0 and a null line. With ``rebalance`` the lines are
+    dealt out to tasks in bounded batches, so that a huge file is not parsed by the one task that read it.
     """
+    size = Limits.CHUNK_SIZE.of(files)
     text = r"regexp_replace(csv_text, r'\A\x{FEFF}', '')"
-    lines = rf"filter(split(replace({text}, '\r', '\n'), '\n'), line -> {NOT_BLANK})"
-    numbered = files.selectExpr(*keep, f"posexplode_outer({lines}) AS (i, line)")
-    return numbered.selectExpr(*keep, "coalesce(i + 1L, 0) AS line_no", "line")
+    batches = (
+        files.selectExpr(*keep, rf"filter(split(replace({text}, '\r', '\n'), '\n'), line -> {NOT_BLANK}) AS lines")
+        .selectExpr("*", f"explode_outer(sequence(0, greatest(size(lines) - 1, 0), {size})) AS skipped")
+        .selectExpr(*keep, "skipped", f"slice(lines, skipped + 1, {size}) AS lines")
+    )
+    if rebalance:
+        batches = spread(batches, *keep, "skipped")
+    numbered = batches.selectExpr("*", "posexplode_outer(lines) AS (i, line)")
+    return numbered.selectExpr(*keep, "coalesce(skipped + i + 1L, 0) AS line_no", "line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

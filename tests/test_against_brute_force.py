@@ -1,14 +1,15 @@
-"""Every query that has one right answer, against a brute-force version of it or its SQL statement."""
+"""Every query that has one right answer, against a brute-force version of it and its SQL statement if it has one."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import duckdb
 import pytest
 
 from evenstep.plans import sql_statements
-from tests.helpers import assert_result
+from tests.helpers import TIGHT_LIMITS, assert_same_rows, rows_of, settings
 
 TOPICS = ("core", "jobs", "stages", "statistics", "studies", "quality", "gait", "models", "streams")
 
@@ -25,47 +26,57 @@ def exact_queries() -> dict[str, tuple[Callable, Callable]]:
 
 
 QUERIES = exact_queries()
-
-
-@pytest.mark.usefixtures("tight_limits")
-@pytest.mark.parametrize("name", QUERIES)
-def test_odd_rows_with_ordinary_and_oversized_keys(spark, odd_tables, name):
-    query, brute_force = QUERIES[name]
-    expected = list(brute_force(odd_tables))
-    assert expected
-    assert_result(query(spark, odd_tables.path), expected)
-
-
-@pytest.mark.parametrize(
-    "name", ["cohort_study", "subject_report", "archive_subject_report", "lowpass_per_axis", "symmetry_index"]
-)
-def test_sample_data_with_default_limits(spark, sample_tables, name):
-    query, brute_force = QUERIES[name]
-    assert_result(query(spark, sample_tables.path), brute_force(sample_tables))
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "cohort_study",
-        "threshold_roc",
-        "retest_reliability",
-        "study_meta_analysis",
-        "learn_verdict_thresholds",
-        "left_right_warp_distance",
-        "stream_walk_sessions",
-    ],
-)
-def test_empty_tables(spark, empty_tables, name):
-    query, brute_force = QUERIES[name]
-    assert_result(query(spark, empty_tables.path), brute_force(empty_tables))
-
-
-@pytest.mark.parametrize("name", sorted(sql_statements()))
-def test_sample_data_against_sql(spark, sample_tables, name):
+STATEMENTS = sql_statements()
+
+ON_SAMPLE_DATA = ["cohort_study", "subject_report", "archive_subject_report", "lowpass_per_axis", "symmetry_index"]
+ON_EMPTY_TABLES = [
+    "cohort_study",
+    "threshold_roc",
+    "retest_reliability",
+    "study_meta_analysis",
+    "learn_verdict_thresholds",
+    "left_right_warp_distance",
+    "stream_walk_sessions",
+]
+
+# The odd tables run under tight limits, so that they hold both ordinary and oversized keys.
+CASES = [
+    *(("odd", name) for name in QUERIES),
+    *(("sample", name) for name in [*ON_SAMPLE_DATA, *sorted(STATEMENTS)]),
+    *(("empty", name) for name in ON_EMPTY_TABLES),
+]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The columns and rows of the selected cases. Small queries mostly wait for their plans, so several run at once."""
+
+    def run(data: str, name: str, path: str) -> tuple[list, list]:
+        session = spark.newSession()
+        with settings(session, TIGHT_LIMITS if data == "odd" else {}):
+            result = QUERIES[name][0](session, path)
+            return result.dtypes, rows_of(result)
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = dict.fromkeys((case["data"], case["name"]) for case in selected)
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(run, *case, request.getfixturevalue(f"{case[0]}_tables").path) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_equals_brute_force(request, results, data, name):
+    expected = list(QUERIES[name][1](request.getfixturevalue(f"{data}_tables")))
+    assert expected or data == "empty"
+    assert_same_rows(*results[data, name].result(), expected)
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+@pytest.mark.parametrize("data", ["odd", "sample"])
+def test_equals_sql(request, results, data, name):
+    folder = request.getfixturevalue(f"{data}_tables").path
     with duckdb.connect() as database:
         for table in ("walk_samples", "study_samples"):
-            database.read_parquet(f"{sample_tables.path}/{table}.parquet").create_view(table)
-        expected = database.sql(sql_statements()[name]).fetchall()
-    assert expected
-    assert_result(QUERIES[name][0](spark, sample_tables.path), expected)
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        expected = database.sql(STATEMENTS[name]).fetchall()
+    assert_same_rows(*results[data, name].result(), expected)

@@ -272,6 +272,7 @@ def test_phases_recover_a_known_stance_time_at_any_scale(spark):
     assert np.mean([labels[line] == truth[line] for line in truth]) > 0.98
     compared = phases.compare_stance(samples).first()
     assert (compared.stance_share_left, compared.stance_share_right) == pytest.approx((0.7, 0.5), abs=0.02)
+    assert (compared.stance_s_left, compared.swing_s_left) == pytest.approx((0.7, 0.3), abs=0.02)
     assert compared.stance_index == pytest.approx(33, abs=4)
 
 

@@ -1,10 +1,11 @@
 """The helpers that split large keys must give what plain windows give."""
 
-from itertools import groupby
+from itertools import combinations, groupby
 
 import numpy as np
 import pytest
 
+from evenstep.operators.duplicates import find_copies
 from evenstep.operators.groups import Groups, SplitGroups, exact_quantiles, per_group, split_by_size
 from evenstep.operators.series import trimmed_chunks
 from evenstep.operators.skew import KeySet, as_lookup, merge_runs
@@ -79,3 +80,14 @@ def test_a_line_repeated_without_end_and_far_flung_line_numbers(spark):
     )
     expected = [(axis, 300, [float(n) for n in range(80, 220)]) for axis in "XYZ"]
     assert_result(trimmed_chunks(samples).select("axis", "n_rows", "values"), expected)
+
+
+def test_copies_within_a_large_group_and_beside_stretches_that_everyone_holds(spark):
+    # All 700 recordings share two stretches. The first 300 share two more, except that the odd ones lost a line of one.
+    lines = spark.range(700 * 100).selectExpr("id div 100 AS folder_id", "'a' AS file_name", "id % 100 + 1 AS line_no")
+    value = "float(if(line_no <= 40 OR line_no <= 80 AND folder_id < 300, 0, folder_id + 1))"
+    samples = lines.where("NOT (line_no = 70 AND folder_id % 2 = 1)").selectExpr(
+        "*", f"{value} AS x_axis", "float(line_no) AS y_axis", "float(0) AS z_axis"
+    )
+    copies = find_copies(with_kind(samples, "subject")).selectExpr("a.folder_id AS a", "b.folder_id AS b", "n_shared")
+    assert_result(copies, [(a, b, 3 if a % 2 or b % 2 else 4) for a, b in combinations(range(300), 2)])
