@@ -1,13 +1,17 @@
 """The bridge from rows with array columns to NumPy, in Arrow batches."""
 
+import inspect
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Results can be far larger than their inputs, so they are handed back a few at a time.
+_OUTPUT_ROWS = 512
+
 
 def _cells(column: pa.Array) -> Sequence:
     """The cells of a column. Arrays of numbers become views of one buffer, and empty where they are null."""
@@ -23,23 +27,23 @@ def flat_map_rows(
 ) -> DataFrame:
     """The rows of ``fields`` that ``kernel`` yields for each input row, beside that row's ``keep`` columns.
 
-    The kernel's arguments are the other columns, in order. Fields that it leaves off the end are null.
+    The kernel receives the columns that its parameters are named after; a ``**`` parameter takes all the rest that
+    are not kept. Fields that it leaves off the end of a row are null.
     """
+    declared = inspect.getfullargspec(kernel)
+    arguments = [name for name in rows.columns if name in declared.args or declared.varkw and name not in keep]
     added = StructType.fromDDL(fields)
     schema = StructType([*(rows.schema[name] for name in keep), *added])
     types = to_arrow_schema(added).types
-    arguments = [name for name in rows.columns if name not in keep]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sources, results = [], []
-            for source, cells in enumerate(zip(*(_cells(batch[name]) for name in arguments))):
-                for result in kernel(*cells):
-                    sources.append(source)
-                    results.append(result + (None,) * (len(types) - len(result)))
-            if results:
-                kept = batch.select(keep).take(np.array(sources)).columns
-                yield pa.record_batch([*kept, *map(pa.array, zip(*results), types)], names=schema.names)
+            inputs = enumerate(zip(*(_cells(batch[name]) for name in arguments)))
+            outputs = ((source, result) for source, cells in inputs for result in kernel(**dict(zip(arguments, cells))))
+            for some in batched(outputs, _OUTPUT_ROWS):
+                kept = batch.select(keep).take([source for source, _ in some]).columns
+                columns = zip(*(result + (None,) * (len(types) - len(result)) for _, result in some))
+                yield pa.record_batch([*kept, *map(pa.array, columns, types)], names=schema.names)
 
     run.__name__ = kernel.__name__
-    return rows.mapInArrow(run, schema)
+    return rows.select(*dict.fromkeys([*keep, *arguments])).mapInArrow(run, schema)

@@ -10,10 +10,10 @@ from evenstep.columns import AXIS_COLUMNS, RECORDING, STUDY, SUBJECT
 from evenstep.operators import symmetry
 from evenstep.operators.charts import assign_panels
 from evenstep.operators.chunks import Chunk
+from evenstep.operators.lookups import KeySet
 from evenstep.operators.pairs import find_rejects
 from evenstep.operators.reports import write_up
 from evenstep.operators.series import map_filtered
-from evenstep.operators.skew import KeySet
 from evenstep.operators.slices import SLICE_FIELDS, measure_slices
 from evenstep.settings import STANDARD, Protocol
 from evenstep.sources import sinks

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from evenstep.columns import AXES, PAIR
-from evenstep.functions.sql import axis_columns, doubles, each_of, named
+from evenstep.functions.sql import axis_columns, double, doubles, each_of, named
 from evenstep.sources.sinks import save_table
 from evenstep.workspace import materialize
 
@@ -83,6 +83,20 @@ def cross_validate(examples: DataFrame, penalty: float = 0.0005) -> DataFrame:
     )
 
 
+def doubt_labels(scored: DataFrame) -> DataFrame:
+    """The cross-validated examples that score more like the other cohort than that cohort does on average.
+
+    This is the rule of confident learning (Northcutt, Jiang and Chuang, 2021).
+    """
+    typical = dict(scored.groupBy("cohort").avg("score").dropna().collect())
+    if len(typical) < 2:
+        return scored.where("false")
+    return scored.where(
+        f"predicted != cohort AND if(cohort = 'normal', score >= {double(typical['injury'])}, "
+        f"score <= {double(typical['normal'])})"
+    )
+
+
 def train_and_store(examples: DataFrame, path: str, penalty: float = 0.005) -> None:
     """Fit one model to all labelled examples, and store its coefficients as a table of one row or none."""
     models = train(materialize(examples.selectExpr("*", "0 AS model")), penalty)

@@ -20,7 +20,8 @@ from evenstep.functions.kernels import flat_map_rows
 from evenstep.functions.sql import each_of, named
 from evenstep.operators.features import FEATURES
 from evenstep.operators.groups import Groups, per_group
-from evenstep.operators.skew import as_lookup, spread
+from evenstep.operators.lookups import Lookup
+from evenstep.operators.skew import spread
 from evenstep.workspace import materialize
 
 # The curve's grid has 32 bits a side: cells of this many per m/s², starting somewhere in the second quarter.
@@ -108,11 +109,9 @@ def nearest_of_others(
         f"rival_rank div {window} AS block",
         f"own_rank div {window} AS tile",
     )
-    tiles = _pack(spread(seekers, *block, "tile"), [*block, "tile"], "").join(as_lookup(candidates), block)
+    tiles = Lookup.of(candidates).join_to(_pack(spread(seekers, *block, "tile"), [*block, "tile"], ""), block)
     found = (
-        flat_map_rows(
-            tiles.drop(*block, "tile"), [], closest, "id array<bigint>, other_id array<bigint>, distance array<double>"
-        )
+        flat_map_rows(tiles, [], closest, "id array<bigint>, other_id array<bigint>, distance array<double>")
         .selectExpr("inline(arrays_zip(id, other_id, distance))")
         .groupBy("id")
         .agg(*named(best=f"slice(sort_array(collect_set(struct(distance, other_id))), 1, {k})"))
@@ -120,4 +119,5 @@ def nearest_of_others(
         .selectExpr("id", "i + 1 AS place", "found.*")
     )
     others = points.selectExpr("id AS other_id", f"struct({', '.join(RECORDING)}) AS other")
-    return found.join(as_lookup(others), "other_id").join(points, "id").select(*RECORDING, "place", "other", "distance")
+    identified = Lookup.of(others).join_to(found.join(points, "id"), ["other_id"])
+    return identified.select(*RECORDING, "place", "other", "distance")

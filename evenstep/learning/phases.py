@@ -34,11 +34,11 @@ def _moving_mean(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.convolve(np.pad(values, len(weights) // 2, mode="symmetric"), weights / weights.sum(), mode="valid")
 
 
-def _measure(line_nos: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _measure(line_nos: np.ndarray, axes: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's distinct line numbers, the level of each line, and whether it lies well inside a bout of walking."""
     lines = in_order(line_nos)
     power, n_axes = np.zeros((2, len(lines)))
-    for column in columns:
+    for column in axes.values():
         usable = np.flatnonzero(np.isfinite(column[lines]))
         if len(usable):
             values = np.interp(np.arange(len(lines)), usable, column[lines[usable]])
@@ -53,8 +53,8 @@ def _measure(line_nos: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np
     return line_nos[lines], np.where(n_axes > 0, levels, -1), is_walking
 
 
-def _count_levels(*block: np.ndarray) -> Iterator[tuple]:
-    _, levels, is_walking = _measure(*block)
+def _count_levels(line_nos: np.ndarray, **axes: np.ndarray) -> Iterator[tuple]:
+    _, levels, is_walking = _measure(line_nos, axes)
     yield np.unique(levels[is_walking & (levels >= 0)], return_counts=True)
 
 
@@ -81,8 +81,8 @@ def _learn_borders(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _label(border: int | None, *block: np.ndarray) -> Iterator[tuple]:
-    line_nos, levels, is_walking = _measure(*block)
+def _label(border: int | None, line_nos: np.ndarray, **axes: np.ndarray) -> Iterator[tuple]:
+    line_nos, levels, is_walking = _measure(line_nos, axes)
     is_swing = is_walking & (levels > (len(_LEVELS) if border is None else border))
     is_stance = ~is_swing & (levels >= 0)
     yield line_nos, is_walking, is_stance, is_swing, is_stance & np.r_[False, is_swing[:-1]]

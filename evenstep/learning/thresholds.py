@@ -66,5 +66,6 @@ def learn_thresholds(tests: DataFrame) -> DataFrame:
         fill_grid(histogram, fold=range(N_FOLDS))
         .groupBy("fold")
         .agg(*named(cells="collect_list(if(cell IS NULL, NULL, struct(cell, count)))"))
+        .selectExpr("fold", "cells.count AS counts", "cells.cell AS cells")
     )
-    return flat_map_rows(folds.select("fold", "cells.cell", "cells.count"), ["fold"], _best_rule, _FIELDS)
+    return flat_map_rows(folds, ["fold"], _best_rule, _FIELDS)

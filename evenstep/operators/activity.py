@@ -11,7 +11,8 @@ from evenstep.functions.kernels import flat_map_rows
 from evenstep.functions.sql import double, named
 from evenstep.operators.chunks import stitch
 from evenstep.operators.lines import distinct_lines
-from evenstep.operators.skew import as_lookup, merge_runs, with_preceding, with_row_number
+from evenstep.operators.lookups import Lookup
+from evenstep.operators.skew import merge_runs, with_preceding, with_row_number
 from evenstep.operators.slices import sliced_chunks
 from evenstep.settings import STANDARD, Limits, Protocol
 from evenstep.workspace import materialize
@@ -75,7 +76,7 @@ def _bisect(first: int, variances: np.ndarray) -> Iterator[tuple]:
 
 def _finish(pieces: DataFrame) -> DataFrame:
     """Bisect segments that fit in a task, given as ``values`` from slice ``first`` on."""
-    segments = pieces.groupBy(*_SEGMENT).agg(*named(values=stitch())).drop("high")
+    segments = pieces.groupBy(*_SEGMENT).agg(*named(first="min(first)", variances=stitch()))
     return flat_map_rows(
         segments, RECORDING, _bisect, "segment_no int, first_slice bigint, last_slice bigint, mean_variance double"
     )
@@ -84,7 +85,7 @@ def _finish(pieces: DataFrame) -> DataFrame:
 def _best_cuts(slices: DataFrame) -> DataFrame:
     """For each segment of single slices, the slice at which it is best ``cut``; no row if no cut gains enough."""
     levels = slices.selectExpr("*", f"ln(variance + {double(VARIANCE_FLOOR)}) AS level")
-    centred = levels.join(as_lookup(levels.groupBy(*_SEGMENT).agg(*named(mean="avg(level)"))), list(_SEGMENT))
+    centred = Lookup.of(levels.groupBy(*_SEGMENT).agg(*named(mean="avg(level)"))).join_to(levels, _SEGMENT)
     bucket = f"first div {Limits.GROUP_ROWS.of(slices)}"
     return (
         with_preceding(centred, _SEGMENT, ["first"], bucket, before=("sum", "level - mean"))
@@ -104,8 +105,9 @@ def _bisect_across_tasks(pieces: DataFrame, max_slices: int) -> DataFrame:
     )
     finished = []
     while not slices.isEmpty():
+        with_cuts = Lookup.of(_best_cuts(slices)).join_to(slices, _SEGMENT, "left")
         level = materialize(
-            slices.join(as_lookup(_best_cuts(slices)), list(_SEGMENT), "left").selectExpr(
+            with_cuts.selectExpr(
                 *RECORDING,
                 "if(first >= cut, cut, low) AS low",
                 "if(first < cut, cut, high) AS high",

@@ -19,10 +19,9 @@ from evenstep.columns import AXES, RECORDING, SERIES
 from evenstep.functions.kernels import flat_map_rows
 from evenstep.functions.sql import named
 from evenstep.operators.groups import split_by_size
-from evenstep.operators.layout import BLOCK, lay_out, series_lengths
+from evenstep.operators.layout import BLOCK, lay_out
 from evenstep.operators.lines import in_order, pack_blocks, pack_lines
 from evenstep.settings import STANDARD, Limits, Protocol
-from evenstep.workspace import materialize
 
 _CHUNK_FIELDS = "axis string, n_rows bigint, length bigint, chunk bigint, start bigint, stop bigint"
 
@@ -67,7 +66,7 @@ def scatter(pieces: DataFrame, targets: str, low: str, high: str, columns: Seque
         pieces.selectExpr("*", "first + size(values) AS piece_end")
         .selectExpr("*", f"explode({targets}) AS chunk")
         .selectExpr("*", f"greatest(first, {low}) AS _low", f"least(piece_end, {high}) AS _high")
-        .where("_low < _high")
+        .where("_low < _high OR first = piece_end")
         .withColumns({**cut, "first": F.col("_low")})
         .drop("piece_end", "_low", "_high")
     )
@@ -81,10 +80,10 @@ def stitch(column: str = "values", where: str = "true") -> str:
 def _map_short(samples: DataFrame, run: Callable, fields: str, protocol: Protocol, axes: Sequence[str]) -> DataFrame:
     """Trim recordings that fit in a chunk, and ``run`` over their series in the same pass."""
 
-    def whole_recording(line_nos: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    def whole_recording(line_nos: np.ndarray, **columns: np.ndarray) -> Iterator[tuple]:
         lines = in_order(line_nos)
         after_head = lines[protocol.head_rows :]
-        for axis, column in zip(axes, columns):
+        for axis, column in columns.items():
             usable = after_head[np.isfinite(column[after_head])]
             remaining = len(usable) - protocol.tail_values
             kept = usable[: remaining if remaining >= protocol.min_length else 0]
@@ -93,20 +92,22 @@ def _map_short(samples: DataFrame, run: Callable, fields: str, protocol: Protoco
     return flat_map_rows(pack_lines(samples, RECORDING, axes), RECORDING, whole_recording, fields)
 
 
-def _cut_pieces(samples: DataFrame, layout: DataFrame, axes: Sequence[str], with_lines: bool) -> DataFrame:
-    """What each block adds to each series: its ``values`` from position ``first`` on, and their ``line_nos``."""
+def _cut_pieces(samples: DataFrame, protocol: Protocol, axes: Sequence[str], with_lines: bool) -> DataFrame:
+    """What each block adds to each series: its ``values`` from position ``first`` on, and their ``line_nos``.
 
-    def cut_block(line_nos: np.ndarray, *columns_and_places: Sequence) -> Iterator[tuple]:
-        *columns, places = columns_and_places
+    An axis that is too short for a series has one empty piece.
+    """
+
+    def cut_block(places: list[dict], line_nos: np.ndarray, **columns: np.ndarray) -> Iterator[tuple]:
         lines = in_order(line_nos)
         for place in places:
             axis, skip, take, *position = place.values()
-            column = columns[axes.index(axis)]
-            kept = lines[np.isfinite(column[lines])][skip : skip + take]
-            yield axis, *position, column[kept], line_nos[kept if with_lines else []]
+            kept = lines[np.isfinite(columns[axis][lines])][skip : skip + take]
+            yield axis, *position, columns[axis][kept], line_nos[kept if with_lines else []]
 
     places = (
-        layout.where("take > 0")
+        lay_out(samples, protocol, axes)
+        .where("take > 0 OR length = 0 AND lines_before = 0")
         .groupBy(*BLOCK)
         .agg(*named(places="collect_list((axis, skip, take, n_rows, length, first))"))
     )
@@ -123,20 +124,14 @@ def _long_chunks(
 ) -> DataFrame:
     """The overlapping chunks of recordings of any length."""
     size = chunk_size(samples, protocol)
-    layout = materialize(lay_out(samples, protocol, axes))
-    targets = (
-        f"sequence(greatest(first - {margin}, 0) div {size}, (least(piece_end + {margin}, length) - 1) div {size})"
-    )
+    last_reached = f"greatest(least(piece_end + {margin}, length) - 1, 0)"
+    targets = f"sequence(greatest(first - {margin}, 0) div {size}, {last_reached} div {size})"
     low, high = f"chunk * {size} - {margin}", f"(chunk + 1) * {size} + {margin}"
-    chunks = (
-        scatter(_cut_pieces(samples, layout, axes, with_lines), targets, low, high, ["values", "line_nos"])
+    return (
+        scatter(_cut_pieces(samples, protocol, axes, with_lines), targets, low, high, ["values", "line_nos"])
         .groupBy(*SERIES, "n_rows", "length", "chunk")
         .agg(*named(first="min(first)", values=stitch("values"), line_nos=stitch("line_nos")))
     )
-    too_short = series_lengths(layout).where("length = 0")
-    return chunks.unionByName(
-        too_short.selectExpr("*", "0L AS chunk", "0L AS first", "array() AS values", "array() AS line_nos")
-    )
 
 
 def map_chunks(
@@ -162,10 +157,12 @@ def map_chunks(
     """
     size = chunk_size(samples, protocol)
 
-    def run(axis: str, n_rows: int, length: int, number: int, first: int, values: np.ndarray, line_nos: np.ndarray):
-        start, stop = number * size, min((number + 1) * size, length)
-        chunk = Chunk(axis, length, start, stop, first, values.astype(np.float64), line_nos)
-        yield axis, n_rows, length, number, start, stop, *(kernel(chunk) if length else ())
+    def run(
+        axis: str, n_rows: int, length: int, chunk: int, first: int, values: np.ndarray, line_nos: np.ndarray
+    ) -> Iterator[tuple]:
+        start, stop = chunk * size, min((chunk + 1) * size, length)
+        result = kernel(Chunk(axis, length, start, stop, first, values.astype(np.float64), line_nos)) if length else ()
+        yield axis, n_rows, length, chunk, start, stop, *result
 
     all_fields = f"{_CHUNK_FIELDS}, {fields}"
     short, long = split_by_size(samples, RECORDING, size)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from evenstep.columns import AXIS_COLUMNS, RECORDING
 from evenstep.functions.sql import named
 from evenstep.operators.activity import LINES_PER_STRETCH, complete_lines
-from evenstep.operators.skew import as_lookup, over, spread
+from evenstep.operators.lookups import Lookup
+from evenstep.operators.skew import over, spread
 from evenstep.workspace import materialize
 
 _TILE_SIZE = 256
@@ -53,7 +54,7 @@ def _shared_tokens(prints: DataFrame) -> DataFrame:
         .groupBy("holders", "n_holders")
         .agg(*named(token="min(token)", weight="count(*)"))
     )
-    return prints.join(as_lookup(tokens.drop("holders")), "token")
+    return Lookup.of(tokens.drop("holders")).join_to(prints, ["token"])
 
 
 def _profiles(prints: DataFrame, holdings: DataFrame, min_shared: int) -> DataFrame:
@@ -87,10 +88,10 @@ def find_copies(samples: DataFrame, min_shared: int = 3) -> DataFrame:
     """Every two recordings ``a`` < ``b`` with at least ``min_shared`` equal stretches in the same places."""
     prints = materialize(fingerprints(samples))
     holdings = materialize(_shared_tokens(prints))
-    profiles = as_lookup(_profiles(prints, holdings, min_shared).selectExpr("*", "monotonically_increasing_id() AS id"))
-    candidates = _meet(holdings.join(profiles, "recording").where("NOT array_contains(withheld.token, token)"))
+    profiles = Lookup.of(_profiles(prints, holdings, min_shared).selectExpr("*", "monotonically_increasing_id() AS id"))
+    candidates = _meet(profiles.join_to(holdings, ["recording"]).where("NOT array_contains(withheld.token, token)"))
     for name in ("a", "b"):
-        candidates = candidates.join(profiles.selectExpr(f"id AS {name}_id", f"struct(*) AS {name}"), f"{name}_id")
+        candidates = profiles.reshaped(f"id AS {name}_id", f"struct(*) AS {name}").join_to(candidates, [f"{name}_id"])
     # Tokens are withheld from the common end of one order. So every shared token that the two did not both offer
     # is among those of the recording that began to withhold first.
     a_began = "size(b.withheld) = 0 OR get(a.withheld, 0) <= get(b.withheld, 0)"

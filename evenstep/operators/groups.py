@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from evenstep.functions.sql import double, doubles, named
-from evenstep.operators.skew import Fold, KeySet, as_lookup, fold_earlier, over, with_preceding_by_range
+from evenstep.operators.lookups import KeySet, Lookup
+from evenstep.operators.skew import Fold, fold_earlier, over, with_preceding_by_range
 from evenstep.settings import Limits
 from evenstep.workspace import materialize
 
@@ -44,13 +45,13 @@ class SplitGroups(Groups):
     """The same operations for keys that must be spread over tasks."""
 
     def with_totals(self, rows: DataFrame, **aggregates: str) -> DataFrame:
-        return rows.join(as_lookup(rows.groupBy(*self.keys).agg(*named(**aggregates))), list(self.keys))
+        return Lookup.of(rows.groupBy(*self.keys).agg(*named(**aggregates))).join_to(rows, self.keys)
 
     def with_preceding(self, rows: DataFrame, order: Sequence[str], **folds: Fold) -> DataFrame:
         return with_preceding_by_range(rows, self.keys, order, **folds)
 
     def with_median(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        return rows.join(as_lookup(exact_quantiles(rows, self.keys, value, **{name: 0.5})), list(self.keys))
+        return Lookup.of(exact_quantiles(rows, self.keys, value, **{name: 0.5})).join_to(rows, self.keys)
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
@@ -99,7 +100,8 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **fraction
         *keys, "n", f"stack({len(fractions)}, {brackets}) AS (fraction, low, high)"
     )
     counts = (
-        values.join(as_lookup(bracketed), list(keys))
+        Lookup.of(bracketed)
+        .join_to(values, keys)
         .where("value <= high")
         .groupBy(*keys, "fraction", "n", *named(value="if(value < low, double('-infinity'), value)"))
         .agg(*named(copies="count(*)"))

@@ -7,7 +7,7 @@ from evenstep.functions.distributions import normal_p, student_p
 from evenstep.functions.sql import double, each_of, named, symmetry_index
 from evenstep.operators.chunks import recordings_of
 from evenstep.operators.groups import Groups, per_group
-from evenstep.operators.pairs import by_side, pair_recordings, with_pair
+from evenstep.operators.pairs import IS_PAIR, by_side, pair_recordings, with_pair
 from evenstep.operators.skew import over
 from evenstep.operators.slices import sliced_chunks, unpack_slices, with_folder_context
 from evenstep.operators.symmetry import sample_summary, with_t_test
@@ -110,6 +110,25 @@ def check_assumptions(variances: DataFrame) -> DataFrame:
     return with_t_test(both).selectExpr(*PAIR_AXIS, "p_value AS spread_p", "lag1_left", "lag1_right")
 
 
+def tests_without_pauses(variances: DataFrame, min_share: float = 0.25) -> DataFrame:
+    """The t-test over the slices with at least ``min_share`` of their foot's median variance.
+
+    Standing still in mid-walk widens the spread of both feet, and can hide a difference that is plain while walking.
+    """
+
+    def summarise(rows: DataFrame, pairs: Groups) -> DataFrame:
+        feet, is_walking = pairs.by("side"), f"variance >= {double(min_share)} * median"
+        columns = named(summary=sample_summary("variance", is_walking), n_paused=f"count_if(NOT {is_walking})")
+        return feet.with_median(rows, "variance", "median").groupBy(*feet.keys).agg(*columns)
+
+    both = (
+        per_group(variances, PAIR_AXIS, summarise)
+        .groupBy(*PAIR_AXIS)
+        .agg(*named(n_paused="sum(n_paused)", **by_side("max(summary)")))
+    )
+    return with_t_test(both.where(IS_PAIR))
+
+
 def _huber_levels(rows: DataFrame, pairs: Groups) -> DataFrame:
     """Huber's location of each foot's variances, solved exactly and without iteration.
 

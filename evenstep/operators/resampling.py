@@ -8,14 +8,12 @@ the sums. The outcome is distributed exactly as if the pair had been resampled i
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from evenstep.columns import PAIR_AXIS
 from evenstep.functions.kernels import flat_map_rows
 from evenstep.functions.sql import named, symmetry_index
+from evenstep.functions.vectors import sum_of_arrays
 from evenstep.operators.chunks import chunk_size
 from evenstep.operators.pairs import by_side
 from evenstep.operators.skew import spread, with_totals
@@ -63,19 +61,12 @@ def _resample(paired: DataFrame, min_slices: int, draw: Callable[..., Iterator[t
     tasks = (
         with_totals(materialize(chunks), PAIR_AXIS, "chunk", **totals)
         .where("n_left > 0 AND n_right > 0")
-        .selectExpr(
-            *_DESCRIPTION,
-            f"shiftrightunsigned(xxhash64({seed}, {', '.join(PAIR_AXIS)}), 1) AS seed",
-            "chunk",
-            "array(n_left, n_right) AS sizes",
-            "left",
-            "right",
-        )
+        .selectExpr("*", f"shiftrightunsigned(xxhash64({seed}, {', '.join(PAIR_AXIS)}), 1) AS pair_seed")
     )
     return (
         flat_map_rows(spread(tasks, *PAIR_AXIS, "chunk"), _DESCRIPTION, draw, "sums array<double>")
         .groupBy(*_DESCRIPTION)
-        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums"))
+        .agg(sum_of_arrays("sums"))
     )
 
 
@@ -86,9 +77,10 @@ def permutation_pvalues(
     width = chunk_size(paired, protocol) // protocol.slice_size
 
     def draw_splits(
-        pair_seed: int, chunk: int, sizes: np.ndarray, left: np.ndarray, right: np.ndarray
+        pair_seed: int, chunk: int, n_left: int, n_right: int, left: np.ndarray, right: np.ndarray
     ) -> Iterator[tuple]:
-        wanted = _deal(np.full(n_replicates, sizes[0]), _without_replacement, sizes, width, chunk, [pair_seed, 0])
+        draws = np.full(n_replicates, n_left)
+        wanted = _deal(draws, _without_replacement, [n_left, n_right], width, chunk, [pair_seed, 0])
         pooled = np.concatenate([left, right])
         lots = np.random.default_rng([pair_seed, 1, chunk]).random((len(pooled), n_replicates))
         lots *= np.arange(len(pooled), 0, -1)[:, None]
@@ -102,8 +94,7 @@ def permutation_pvalues(
 
     # The difference of means is the left sum's distance from its expectation, times 1 / n_left + 1 / n_right.
     outcomes = _resample(paired, 2, draw_splits, seed).selectExpr(
-        *_DESCRIPTION,
-        "sums",
+        "*",
         "(n_left * mean_left + n_right * mean_right) * n_left / (n_left + n_right) AS expected",
         f"(abs(mean_left - mean_right) - {_TIE}) / (1 / n_left + 1 / n_right) - 1e-13 * expected AS needed",
     )
@@ -121,19 +112,20 @@ def bootstrap_intervals(
     """For paired chunks with five inner slices a side: the percentile interval around their symmetry index."""
     width = chunk_size(paired, protocol) // protocol.slice_size
 
-    def redraw(pair_seed: int, chunk: int, sizes: np.ndarray, *feet: np.ndarray) -> Iterator[tuple]:
-        means = np.zeros((len(feet), n_replicates))
-        for foot, (values, size) in enumerate(zip(feet, sizes)):
+    def redraw(
+        pair_seed: int, chunk: int, n_left: int, n_right: int, left: np.ndarray, right: np.ndarray
+    ) -> Iterator[tuple]:
+        means = np.zeros((2, n_replicates))
+        for foot, (values, size) in enumerate([(left, n_left), (right, n_right)]):
             if len(values):
-                wanted = _deal(
-                    np.full(n_replicates, size), _with_replacement, [size], width, chunk, [pair_seed, 0, foot]
-                )
+                draws = np.full(n_replicates, size)
+                wanted = _deal(draws, _with_replacement, [size], width, chunk, [pair_seed, 0, foot])
                 drawn = np.random.default_rng([pair_seed, 1, foot, chunk]).choice(values, (wanted.max(), n_replicates))
                 means[foot] = drawn.sum(axis=0, where=np.arange(wanted.max())[:, None] < wanted) / size
         yield (means.ravel(),)
 
-    def interval(means: np.ndarray) -> Iterator[tuple]:
-        left, right = means.reshape(2, -1)
+    def interval(sums: np.ndarray) -> Iterator[tuple]:
+        left, right = sums.reshape(2, -1)
         indices = np.sort(200 * np.divide(left - right, left + right, out=np.zeros_like(left), where=left + right > 0))
         outside = int((1 - confidence) / 2 * (len(indices) - 1))
         yield max(indices[outside], -200.0), min(indices[-1 - outside], 200.0)

@@ -1,11 +1,10 @@
-"""Windows and joins over keys that may hold a large share of all rows.
+"""Windows over keys that may hold a large share of all rows.
 
 ``Window.partitionBy(key)`` sends all rows of a key to one task. The helpers here get the same results
 from bounded buckets of each key, and combine only one summary row per bucket. Keys must not be null.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +24,6 @@ _COMBINE = {
     "last": "coalesce({0}, {1})",
 }
 
-# Up to this many keys are fetched, to be passed down to the scan and broadcast.
-_FEW_KEYS = 10_000
-
 
 def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """A SQL window clause."""
@@ -101,45 +97,6 @@ def with_totals(rows: DataFrame, keys: Sequence[str], salt: str, **aggregates: s
     return salted.join(totals.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare ``rows`` to be joined to a larger table whose keys may be skewed.
-
-    They are stored and measured, and broadcast if they fit. Otherwise both sides of the join are plain
-    shuffles, which is the shape in which adaptive execution splits hot keys.
-    """
-    stored = materialize(rows)
-    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(stored) if size <= Limits.BROADCAST_BYTES.of(rows) else stored.hint("merge")
-
-
-class KeySet:
-    """The distinct rows of ``keys``, for dividing a larger table into the rows that match one and the rest."""
-
-    def __init__(self, keys: DataFrame) -> None:
-        self._distinct, self._columns = keys.distinct(), keys.columns
-        first = self._distinct.limit(_FEW_KEYS + 1).toArrow()
-        are_few = first.num_rows <= _FEW_KEYS and first.nbytes <= Limits.BROADCAST_BYTES.of(keys)
-        self._fetched = first if are_few else None
-        self.is_empty = first.num_rows == 0
-
-    @cached_property
-    def _keys(self) -> DataFrame:
-        if self._fetched is None:
-            return as_lookup(self._distinct)
-        return F.broadcast(self._distinct.sparkSession.createDataFrame(self._fetched, self._distinct.schema))
-
-    def within(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys. A few folders are named to the scan, which can then skip the others."""
-        if self._fetched and ("folder_id", "bigint") in self._distinct.dtypes:
-            folders = self._fetched["folder_id"].unique().to_pylist()
-            rows = rows.where(f"folder_id IN ({', '.join(map(str, folders))})")
-        return rows.join(self._keys, self._columns, "left_semi")
-
-    def outside(self, rows: DataFrame) -> DataFrame:
-        """The rows that have none of the keys."""
-        return rows.join(self._keys, self._columns, "left_anti")
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are small but costly to work on, which adaptive execution would merge into a few tasks."""
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)

@@ -9,6 +9,7 @@ from evenstep.columns import FOLDER, PAIR, RECORDING
 from evenstep.functions.kernels import flat_map_rows
 from evenstep.functions.names import with_name_parts
 from evenstep.functions.sql import double, named
+from evenstep.functions.vectors import best_of, sum_of_arrays
 from evenstep.operators.pairs import by_side, find_pairs, members
 from evenstep.operators.series import filtered_with_moments
 from evenstep.settings import FLAT_VARIANCE, SAMPLE_RATE_HZ, STANDARD, WHOLE_WALK, Protocol
@@ -26,13 +27,12 @@ RHYTHM_LAGS = range(6, 17)
 MIN_RHYTHM_LENGTH = 100
 
 PHASES_PCT = range(0, 101, 10)
-SCORE_DECIMALS = 9
 
 IS_MOVING = f"squares >= {double(FLAT_VARIANCE)} * (length - 1)"
 
 
-def _find_strides(values: np.ndarray, mean: float, own_from: int, own_to: int) -> tuple[np.ndarray, np.ndarray]:
-    """The indices at which the strides begin and end that begin within a chunk's own values."""
+def _find_strides(values: np.ndarray, mean: float, own: range) -> tuple[np.ndarray, np.ndarray]:
+    """The indices at which strides begin and end, for those that begin at one of a chunk's ``own`` indices."""
     centre = values[PEAK_RADIUS:-PEAK_RADIUS]
     is_peak = centre - mean > PEAK_HEIGHT
     for offset in range(2 * PEAK_RADIUS + 1):
@@ -40,22 +40,19 @@ def _find_strides(values: np.ndarray, mean: float, own_from: int, own_to: int) -
             is_peak &= centre - values[offset : offset + len(centre)] > PEAK_LEAD
     peaks = np.flatnonzero(is_peak) + PEAK_RADIUS
     begins, lengths = peaks[:-1], np.diff(peaks)
-    wanted = (lengths >= STRIDE_LENGTHS[0]) & (lengths <= STRIDE_LENGTHS[-1]) & (begins >= own_from) & (begins < own_to)
+    wanted = np.isin(lengths, STRIDE_LENGTHS) & (begins >= own.start) & (begins < own.stop)
     return begins[wanted], peaks[1:][wanted]
 
 
 def _forward_chunks(samples: DataFrame, protocol: Protocol) -> DataFrame:
-    chunks = filtered_with_moments(samples, protocol, FORWARD, margin=STRIDE_LENGTHS[-1] + PEAK_RADIUS)
-    return chunks.selectExpr(
-        *RECORDING, "first", "values", "mean", "start - first AS own_from", "stop - first AS own_to"
-    )
+    return filtered_with_moments(samples, protocol, FORWARD, margin=STRIDE_LENGTHS[-1] + PEAK_RADIUS)
 
 
 def strides(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
     """One row per stride, from a peak to the next, with its ``duration_s``, its ``peak`` and its ``trough``."""
 
-    def describe_strides(first: int, values: np.ndarray, *chunk: float) -> Iterator[tuple]:
-        begins, ends = _find_strides(values, *chunk)
+    def describe_strides(values: np.ndarray, mean: float, first: int, start: int, stop: int) -> Iterator[tuple]:
+        begins, ends = _find_strides(values, mean, range(start - first, stop - first))
         troughs = np.minimum.reduceat(values, np.column_stack([begins, ends]).ravel())[::2]
         yield first + begins, first + ends, values[begins], troughs.copy()
 
@@ -86,17 +83,15 @@ def compare_strides(samples: DataFrame, protocol: Protocol = WHOLE_WALK) -> Data
 def mean_cycles(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
     """Per folder and foot, the mean and spread of the forward acceleration at each ``phase_pct`` of a stride."""
 
-    def sample_cycles(values: np.ndarray, *chunk: float) -> Iterator[tuple]:
-        begins, ends = _find_strides(values, *chunk)
+    def sample_cycles(values: np.ndarray, mean: float, first: int, start: int, stop: int) -> Iterator[tuple]:
+        begins, ends = _find_strides(values, mean, range(start - first, stop - first))
         places = begins[:, None] + np.outer(ends - begins, PHASES_PCT) / 100
         yield (np.interp(places.ravel(), np.arange(len(values)), values),)
 
     foot = [*FOLDER, "side"]
     chunks = with_name_parts(_forward_chunks(samples, protocol)).where("side IS NOT NULL")
     return (
-        flat_map_rows(
-            chunks.select(*foot, "values", "mean", "own_from", "own_to"), foot, sample_cycles, "cycles array<double>"
-        )
+        flat_map_rows(chunks, foot, sample_cycles, "cycles array<double>")
         .selectExpr(*foot, "posexplode(cycles) AS (i, accel)")
         .groupBy(*foot, *named(phase_pct=f"i % {len(PHASES_PCT)} * {PHASES_PCT.step}"))
         .agg(*named(n_strides="count(*)", mean_accel="avg(accel)", sd_accel="stddev_samp(accel)"))
@@ -107,27 +102,22 @@ def rhythms(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
     """Per recording, the lag at which the forward acceleration best repeats itself, and the autocorrelation there."""
     longest = RHYTHM_LAGS[-1]
 
-    def lagged_products(values: np.ndarray, mean: float, own_from: int, n_own: int) -> Iterator[tuple]:
-        centred = np.concatenate([values[own_from:] - mean, np.zeros(longest)])
-        yield (np.correlate(centred[RHYTHM_LAGS[0] : n_own + longest], centred[:n_own]),)
+    def lagged_products(values: np.ndarray, mean: float, first: int, start: int, stop: int) -> Iterator[tuple]:
+        centred = np.concatenate([values[start - first :] - mean, np.zeros(longest)])
+        yield (np.correlate(centred[RHYTHM_LAGS[0] : stop - start + longest], centred[: stop - start]),)
 
     keys = [*RECORDING, "squares"]
-    chunks = (
-        filtered_with_moments(samples, protocol, FORWARD, margin=longest)
-        .where(f"length >= {MIN_RHYTHM_LENGTH} AND {IS_MOVING}")
-        .selectExpr(*keys, "values", "mean", "start - first AS own_from", "stop - start AS n_own")
-    )
+    series = filtered_with_moments(samples, protocol, FORWARD, margin=longest)
+    chunks = series.where(f"length >= {MIN_RHYTHM_LENGTH} AND {IS_MOVING}")
     return (
         flat_map_rows(chunks, keys, lagged_products, "products array<double>")
-        .selectExpr(*keys, "posexplode(products) AS (i, product)")
-        .groupBy(*RECORDING, *named(lag=f"i + {RHYTHM_LAGS[0]}"))
-        .agg(*named(score="sum(product) / max(squares)"))
-        .groupBy(*RECORDING)
-        .agg(*named(best=f"min(struct(-round(score, {SCORE_DECIMALS}) AS loss, lag, score))"))
+        .groupBy(*keys)
+        .agg(sum_of_arrays("products"))
+        .selectExpr(*RECORDING, f"{best_of('transform(products, p -> p / squares)')} AS best")
         .selectExpr(
             *RECORDING,
-            "best.lag AS stride_lag",
-            f"{60 * SAMPLE_RATE_HZ} / best.lag AS strides_per_minute",
+            f"best.index + {RHYTHM_LAGS[0]} AS stride_lag",
+            f"{60 * SAMPLE_RATE_HZ} / stride_lag AS strides_per_minute",
             "best.score AS regularity",
         )
     )

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from evenstep.columns import PAIR, PAIR_AXIS
 from evenstep.functions.kernels import flat_map_rows
 from evenstep.functions.sql import named
+from evenstep.functions.vectors import best_of, sum_of_arrays
 from evenstep.operators.chunks import chunk_size, scatter, stitch
 from evenstep.operators.layout import lay_out, series_lengths
 from evenstep.operators.pairs import find_pairs, pair_recordings, with_pair
 from evenstep.operators.series import filtered_with_moments
 from evenstep.operators.skew import spread
-from evenstep.operators.strides import FORWARD, IS_MOVING, MIN_RHYTHM_LENGTH, SCORE_DECIMALS
+from evenstep.operators.strides import FORWARD, IS_MOVING, MIN_RHYTHM_LENGTH
 from evenstep.settings import WHOLE_WALK, Protocol
 from evenstep.workspace import materialize
 
@@ -35,22 +36,23 @@ def _tiles(chunks: DataFrame, size: int, labels: list[str]) -> DataFrame:
         greatest(floor((first - {radius}) / slope / {size}) - 1, 0), floor((piece_end + {radius}) / slope / {size})))"""
     low = f"floor(chunk * {size} * if(is_lead, 1, slope)) - {radius}"
     high = f"ceil((chunk + 1) * {size} * if(is_lead, 1, slope)) + {radius}"
-    pieces = chunks.selectExpr(*labels, "is_lead", "slope", "first", "values", "mean", "sqrt(squares / length) AS sd")
+    pieces = chunks.select(*labels, "is_lead", "slope", "first", "values", "mean", "squares", "length")
     columns = {}
     for name, which in (("lead", "is_lead"), ("other", "NOT is_lead")):
         columns[name] = stitch(where=which)
-        columns |= {f"{name}_{column}": f"min({column}) FILTER (WHERE {which})" for column in ("first", "mean", "sd")}
+        columns[f"about_{name}"] = f"min(struct(first, mean, sqrt(squares / length) AS sd)) FILTER (WHERE {which})"
     parts = spread(scatter(pieces, targets, low, high), *labels, "chunk")
-    return parts.groupBy(*labels, "chunk").agg(*named(**columns)).where("lead_sd IS NOT NULL AND other_sd IS NOT NULL")
+    return parts.groupBy(*labels, "chunk").agg(*named(**columns)).dropna(subset=["about_lead", "about_other"])
 
 
-def _standardized(values: np.ndarray, first: int, mean: float, sd: float) -> tuple[np.ndarray, int]:
-    return (values - mean) / sd, first
+def _standardized(values: np.ndarray, about: dict) -> tuple[np.ndarray, int]:
+    """A tile's share of a trace on the scale of the whole trace, and the position at which it begins."""
+    return (values - about["mean"]) / about["sd"], about["first"]
 
 
-def _shifted_products(*tile) -> Iterator[tuple]:
+def _shifted_products(lead: np.ndarray, about_lead: dict, other: np.ndarray, about_other: dict) -> Iterator[tuple]:
     """For each shift, the sum and the number of the products of a tile's standardised values."""
-    (lead, start), (other, first) = _standardized(*tile[:4]), _standardized(*tile[4:])
+    (lead, start), (other, first) = _standardized(lead, about_lead), _standardized(other, about_other)
     index = np.arange(start - MAX_SHIFT, start + len(lead) + MAX_SHIFT) - first
     exists = (index >= 0) & (index < len(other))
     existing = np.concatenate([[0], np.cumsum(exists)])
@@ -61,30 +63,26 @@ def correlate_feet(samples: DataFrame, protocol: Protocol = WHOLE_WALK) -> DataF
     """Per pair and axis, the mean product of the standardised traces at their best shift and at none."""
     series = filtered_with_moments(samples, protocol).where(f"length >= {MIN_RHYTHM_LENGTH} AND {IS_MOVING}")
     chunks = with_pair(series, find_pairs(samples, protocol)).selectExpr("*", "side = 'L' AS is_lead", "1d AS slope")
-    tiles = _tiles(chunks, chunk_size(samples, protocol), list(PAIR_AXIS)).drop("chunk")
+    tiles = _tiles(chunks, chunk_size(samples, protocol), list(PAIR_AXIS))
     return (
         flat_map_rows(tiles, PAIR_AXIS, _shifted_products, "total array<double>, n array<bigint>")
-        .selectExpr(*PAIR_AXIS, "posexplode(arrays_zip(total, n)) AS (i, products)")
-        .groupBy(*PAIR_AXIS, *named(shift=f"i - {MAX_SHIFT}"))
-        .agg(*named(score="sum(products.total) / sum(products.n)"))
         .groupBy(*PAIR_AXIS)
-        .agg(
-            *named(
-                best=f"min(struct(-round(score, {SCORE_DECIMALS}) AS loss, shift, score))",
-                zero_score="max(score) FILTER (WHERE shift = 0)",
-            )
-        )
-        .selectExpr(*PAIR_AXIS, "best.shift AS best_shift", "best.score AS best_score", "zero_score")
+        .agg(sum_of_arrays("total"), sum_of_arrays("n"))
+        .selectExpr("*", "zip_with(total, n, (t, k) -> t / k) AS scores")
+        .selectExpr("*", f"{best_of('scores')} AS best", f"scores[{MAX_SHIFT}] AS zero_score")
+        .selectExpr(*PAIR_AXIS, f"best.index - {MAX_SHIFT} AS best_shift", "best.score AS best_score", "zero_score")
     )
 
 
-def _cross_tile(n: int, m: int, *tile) -> Iterator[tuple]:
+def _cross_tile(
+    n: int, m: int, lead: np.ndarray, about_lead: dict, other: np.ndarray, about_other: dict
+) -> Iterator[tuple]:
     """The least cost from each cell of the band just before a tile to each cell of its last row.
 
     Cell ``k`` of row ``i`` is column ``floor(i * (m - 1) / (n - 1)) - MAX_SHIFT + k``. The first tile has a single
     way in, the corner before the first cell.
     """
-    (lead, start), (other, first) = _standardized(*tile[:4]), _standardized(*tile[4:])
+    (lead, start), (other, first) = _standardized(lead, about_lead), _standardized(other, about_other)
     base, rest = divmod((start - 1) * (m - 1), n - 1)
     centres, rests = np.divmod(rest + np.arange(len(lead) + 1) * (m - 1), n - 1)
     columns = (base + centres[1:, None]) + np.arange(-MAX_SHIFT, MAX_SHIFT + 1)
@@ -101,9 +99,9 @@ def _cross_tile(n: int, m: int, *tile) -> Iterator[tuple]:
     yield (band.T.ravel(),)
 
 
-def _chain_tiles(crossings: np.ndarray) -> Iterator[tuple]:
+def _chain_tiles(values: np.ndarray) -> Iterator[tuple]:
     """The min-plus product of the cost matrices of consecutive tiles."""
-    rows = crossings.reshape(-1, _BAND)
+    rows = values.reshape(-1, _BAND)
     n_ways_in = len(rows) % _BAND or _BAND
     best = rows[:n_ways_in]
     for matrix in rows[n_ways_in:].reshape(-1, _BAND, _BAND):

@@ -68,6 +68,12 @@ def rank_sum_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tests.selectExpr(*_TRIAL_AXIS, "n_left", "n_right", "u_stat", "z_score", "p_value")
 
 
+def pause_free_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feet compared only while they walk, so that a pause cannot hide a limp."""
+    tests = inference.tests_without_pauses(_subject_variances(spark, data_dir))
+    return tests.selectExpr(SUBJECT_ID, TRIAL, *TEST_COLUMNS, "n_paused")
+
+
 def permutation_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Left-versus-right p-values that assume no distribution for the slice variances."""
     tests = resampling.permutation_pvalues(inference.paired_chunks(WALK_SAMPLES.read(spark, data_dir)))

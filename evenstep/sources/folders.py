@@ -10,7 +10,6 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from evenstep.columns import RECORDING
 from evenstep.operators.skew import with_preceding
 from evenstep.settings import Limits
 from evenstep.sources.tables import with_kind
@@ -68,10 +67,6 @@ def write_sensor_files(files: DataFrame, root: str) -> None:
     files.selectExpr("string(folder_id)", "file_name", text).foreachPartition(write)
 
 
-def _scan(spark: SparkSession, root: str, whole_files: bool) -> DataFrame:
-    return spark.read.text(root, wholetext=whole_files, recursiveFileLookup=True)
-
-
 def _with_recording(rows: DataFrame, kind: str) -> DataFrame:
     """Replace ``path``, a URI, by the key of the recording."""
     segments = f"split(replace({_decode('path')}, '{_CONTINUED}', ''), '/')"
@@ -90,7 +85,7 @@ def scan_lines(spark: SparkSession, root: str, kind: str, min_bytes: int = 0) ->
     together with the byte offset ``split_start``.
     """
     lines = (
-        _scan(spark, root, whole_files=False)
+        spark.read.text(root, recursiveFileLookup=True)
         .where(f"_metadata.file_size > {min_bytes}")
         .selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value AS line")
         .where(NOT_BLANK)
@@ -106,11 +101,11 @@ def read_sensor_files(spark: SparkSession, root: str, kind: str, keep_empty: boo
     Ordinary files are read whole, which numbers their lines without a shuffle; very large ones are read in splits.
     With ``keep_empty``, a file of blank lines appears as one line numbered 0, so that its folder is not overlooked.
     """
-    files = _scan(spark, root, whole_files=True)
+    files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
     limit = Limits.WHOLE_FILE_BYTES.of(files)
-    small = files.where(f"_metadata.file_size <= {limit}").selectExpr(
-        "_metadata.file_path AS path", "value AS csv_text"
-    )
-    large = scan_lines(spark, root, kind, limit).select(*RECORDING, "line_no", "line")
-    lines = split_lines(_with_recording(small, kind), rebalance=False).unionByName(large)
+    is_small = f"_metadata.file_size <= {limit}"
+    texts = files.where(is_small).selectExpr("_metadata.file_path AS path", "string(content) AS csv_text")
+    lines = split_lines(_with_recording(texts, kind), rebalance=False)
+    if not files.where(f"NOT {is_small}").isEmpty():
+        lines = lines.unionByName(scan_lines(spark, root, kind, limit).select(*lines.columns))
     return parse_lines(lines if keep_empty else lines.where("line IS NOT NULL")).drop("line")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenstep.functions.sql import named
-from evenstep.operators.skew import KeySet, as_lookup, over
+from evenstep.operators.lookups import KeySet, Lookup
+from evenstep.operators.skew import over
 
 
 class AppendTable:
@@ -111,5 +112,5 @@ class ReplaceTable(UpsertTable):
 
     def _current(self, entries: DataFrame) -> DataFrame:
         latest = entries.where("_is_marker").groupBy(*self.key).agg(*named(_replaced_in="max(version)"))
-        rows = entries.where("NOT _is_marker").join(as_lookup(latest), self.key, "left")
+        rows = Lookup.of(latest).join_to(entries.where("NOT _is_marker"), self.key, "left")
         return rows.where("_replaced_in IS NULL OR version >= _replaced_in").drop("_replaced_in")

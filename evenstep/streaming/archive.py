@@ -10,8 +10,8 @@ from evenstep.columns import FOLDER, RECORDING, SERIES
 from evenstep.functions.sql import named
 from evenstep.operators.chunks import recordings_of
 from evenstep.operators.layout import line_masks
+from evenstep.operators.lookups import Lookup
 from evenstep.operators.series import causal_chunks, unpack_lines
-from evenstep.operators.skew import as_lookup
 from evenstep.operators.slices import sliced_chunks
 from evenstep.operators.symmetry import axis_findings, compare_slices, verdicts
 from evenstep.settings import STANDARD, Protocol
@@ -93,6 +93,11 @@ class _RecordingJob(StreamJob):
     def updates(self, feed: DataFrame) -> DataFrame:
         return feed.drop("time_text", "received_at")
 
+    def add_lines(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """Store a batch, sorted so that later reads can skip most of it, and return the whole of its recordings."""
+        self.lines.write(batch_no, batch.sortWithinPartitions("folder_id"))
+        return self.lines.touched_by(batch_no, RECORDING)
+
 
 class SubjectVerdicts(_RecordingJob):
     """Keeps every subject's verdict. Only touched recordings are filtered again; the others' slices are stored."""
@@ -102,8 +107,7 @@ class SubjectVerdicts(_RecordingJob):
         self.verdicts = UpsertTable(spark, f"{folder}/verdicts", FOLDER)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.lines.write(batch_no, batch)
-        self.chunks.write(batch_no, sliced_chunks(self.lines.touched_by(batch_no, RECORDING), self.protocol))
+        self.chunks.write(batch_no, sliced_chunks(self.add_lines(batch, batch_no), self.protocol))
         sliced = self.chunks.touched_by(batch_no, ["folder_id"])
         sizes = recordings_of(sliced).groupBy(*FOLDER).agg(*named(n_rows="sum(n_rows)"))
         judged = verdicts(axis_findings(compare_slices(sliced, self.protocol), self.protocol), self.protocol)
@@ -117,10 +121,9 @@ class CausalLowpass(_RecordingJob):
     """Keeps the forward-filtered values of every recording. Chunks that end before a batch's first line stand."""
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.lines.write(batch_no, batch)
+        chunks = causal_chunks(self.add_lines(batch, batch_no), self.protocol)
         changes = self.lines.written(batch_no).groupBy(*RECORDING).agg(*named(changed_from="min(line_no)"))
-        chunks = causal_chunks(self.lines.touched_by(batch_no, RECORDING), self.protocol)
-        revised = chunks.join(as_lookup(changes), list(RECORDING)).where("element_at(line_nos, -1) >= changed_from")
+        revised = Lookup.of(changes).join_to(chunks, RECORDING).where("element_at(line_nos, -1) >= changed_from")
         self.chunks.write(batch_no, revised.drop("changed_from"))
 
     def result(self) -> DataFrame:

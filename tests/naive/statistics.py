@@ -103,6 +103,12 @@ def rank_sum_tests(tables):
         yield *key, len(left), len(right), u, z, None if z is None else math.erfc(abs(z) / math.sqrt(2))
 
 
+def pause_free_tests(tables):
+    for key, *feet in samples(tables, 1):
+        left, right = ([v for v in foot if v >= middle / 4] for foot, middle in zip(feet, map(median, feet)))
+        yield *key, len(left), len(right), *t_test(left, right), sum(map(len, feet)) - len(left + right)
+
+
 def _huber(values: list[float]) -> float:
     middle = median(values)
     scale = 1.4826 * median(abs(value - middle) for value in values)

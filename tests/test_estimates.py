@@ -223,6 +223,15 @@ def test_classifier_finds_the_telling_axis_in_held_out_walks(spark):
     assert area_under_roc(scores, is_injured) > max(0.85, area_under_roc(sizes.mean(axis=1), is_injured))
 
 
+def test_flipped_labels_are_doubted(spark):
+    random = np.random.default_rng(0)
+    is_injured, is_flipped = random.random(400) < 0.5, np.arange(400) % 40 == 0
+    sizes = np.abs(random.normal(0, 0.05, (400, 3)) + 0.6 * is_injured[:, None])
+    doubted = injury.doubt_labels(injury.cross_validate(labelled_examples(spark, sizes, is_injured ^ is_flipped)))
+    found = {row.folder_id for row in doubted.collect()}
+    assert found <= set(np.flatnonzero(is_flipped)) and len(found) >= 8
+
+
 def test_a_fold_never_trains_its_own_model(spark):
     scored = injury.cross_validate(labelled_examples(spark, np.eye(10, 3), [i == 0 for i in range(10)]))
     assert_result(scored.where("score IS NULL AND predicted IS NULL").select("folder_id", "fold"), [(0, 1), (5, 1)])

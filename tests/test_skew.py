@@ -7,8 +7,9 @@ import pytest
 
 from evenstep.operators.duplicates import find_copies
 from evenstep.operators.groups import Groups, SplitGroups, exact_quantiles, per_group, split_by_size
+from evenstep.operators.lookups import KeySet, Lookup
 from evenstep.operators.series import trimmed_chunks
-from evenstep.operators.skew import KeySet, as_lookup, merge_runs
+from evenstep.operators.skew import merge_runs
 from evenstep.settings import Limits
 from evenstep.sources.tables import with_kind
 from tests.helpers import assert_result, final_plan, rows_of, settings
@@ -61,17 +62,24 @@ def test_runs_are_joined_across_buckets(spark):
     assert_result(merge_runs(intervals, ["key"], n=("sum", "1")), [("a", run[0], run[-1], len(run)) for run in runs])
 
 
-@pytest.mark.parametrize(("limit", "join"), [(1 << 20, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_lookups_are_broadcast_only_within_the_limit(spark, skewed, limit, join):
+@pytest.mark.parametrize(("limit", "is_shuffled"), [(1 << 20, False), (10, True)])
+def test_lookups_are_broadcast_only_within_the_limit(spark, skewed, limit, is_shuffled):
     keys = spark.range(0, 100, 10).toDF("key")
     wanted = skewed.where("key < 100 AND key % 10 = 0").count()
-    with settings(spark, {Limits.BROADCAST_BYTES.key: limit}):
-        for matched in (skewed.join(as_lookup(keys), "key"), KeySet(keys).within(skewed)):
-            assert join in final_plan(matched)
+    with settings(spark, {Limits.BROADCAST_BYTES.key: limit, Limits.GROUP_ROWS.key: 1000}):
+        for matched in (Lookup.of(keys).join_to(skewed, ["key"]), KeySet(keys).within(skewed)):
+            assert ("SortMergeJoin" in final_plan(matched)) == is_shuffled
             assert matched.count() == wanted
         assert KeySet(keys).outside(skewed).count() == 60_000 - wanted
 
 
+def test_a_hot_key_is_spread_when_its_lookup_is_too_large_to_broadcast(spark, skewed):
+    limits = {Limits.BROADCAST_BYTES.key: 0, Limits.GROUP_ROWS.key: 1000, "spark.sql.adaptive.enabled": False}
+    with settings(spark, limits):
+        joined = Lookup.of(spark.range(1000).toDF("key")).join_to(skewed, ["key"], "left")
+        assert joined.selectExpr("key", "spark_partition_id() AS task").where("key = 0").distinct().count() > 3
+
+
 @pytest.mark.usefixtures("tight_limits")
 def test_a_line_repeated_without_end_and_far_flung_line_numbers(spark):
     lines = spark.range(50_000).selectExpr("least(id, 299) AS n", "1L AS folder_id", "'a' AS file_name")
