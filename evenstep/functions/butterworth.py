@@ -49,9 +49,11 @@ def _response(cutoff: float) -> tuple[np.ndarray, float]:
 def forward(values: np.ndarray, cutoff: float) -> np.ndarray:
     """One causal pass, as if the signal had always held its first value."""
     response, decay = _response(cutoff)
-    change = values - values[0]
-    taps = min(len(values), _fading_time(decay, np.abs(change).max()))
-    return values[0] + np.convolve(change, response[:taps])[: len(values)]
+    # Working from the value nearest zero keeps a constant exact, and costs no other value any of its digits.
+    base = values[np.abs(values).argmin()]
+    change = values - base
+    taps = response[: _fading_time(decay, np.abs(change).max())]
+    return base + np.convolve(np.concatenate([np.full(len(taps) - 1, change[0]), change]), taps, mode="valid")
 
 
 def zero_phase(values: np.ndarray, cutoff: float) -> np.ndarray:

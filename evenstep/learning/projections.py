@@ -33,8 +33,11 @@ def anomaly_scores(features: DataFrame, normal: DataFrame, ridge: float = 0.001)
     score = "double(NULL)"
     if fit:
         mean, covariance = fit
-        variances, directions = np.linalg.eigh(covariance)
-        whitening = directions.T / np.sqrt(variances.clip(min=0) + ridge)[:, None]
+        covariance += ridge * np.eye(len(FEATURES))
+        # Decomposing the correlations keeps the small features accurate beside one that junk has blown up.
+        sds = np.sqrt(covariance.diagonal())
+        variances, directions = np.linalg.eigh(covariance / np.outer(sds, sds))
+        whitening = directions.T / sds / np.sqrt(variances.clip(min=np.finfo(float).eps))[:, None]
         score = squared_norm(dot(minus(FEATURES, mean), row) for row in whitening)
     return features.selectExpr(*RECORDING, f"{score} AS score", f"score > {double(UNUSUAL_SCORE)} AS is_unusual")
 

@@ -214,7 +214,8 @@ def check_normality(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFr
             *named(
                 n="count(v)",
                 m=f"if(count(v) >= {MIN_NORMALITY_SAMPLE} AND min(v) < max(v), double(count(v)), NULL)",
-                skew="skewness(v)",
+                # The sixth powers inside skewness would overflow for junk values; the scale makes no difference.
+                skew="skewness(v * pow(2, -96))",
                 peak="kurtosis(v) + 3",
             )
         )

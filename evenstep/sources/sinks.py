@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from evenstep.operators.charts import PANEL, panel_points
 from evenstep.operators.skew import spread
 
-_FOLDERS_PER_SHARD = 100
+# The figures of 2**7 neighbouring ids share a folder.
+_SHARD_BITS = 7
 
 
 def _replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
@@ -66,12 +67,12 @@ def save_figure_table(panels: DataFrame, path: str) -> DataFrame:
     """
     partition = ["kind", "figure", "shard"]
     order = [*partition, "folder_id", "file_name", "panel_row", "start"]
-    shard = f"folder_id - pmod(folder_id, {_FOLDERS_PER_SHARD}) AS shard"
+    shard = f"shiftright(folder_id, {_SHARD_BITS}) AS shard"
     chunks = panels.selectExpr(*PANEL, "start", "values", shard).repartitionByRange(*order)
     return save_table(panel_points(chunks.sortWithinPartitions(*order), "shard"), path, *partition).drop("shard")
 
 
 def read_figure(spark: SparkSession, path: str, kind: str, folder_id: int, figure: str) -> DataFrame:
     """The points of one figure, read from the one folder of ``save_figure_table`` that holds it."""
-    shard = f"{path}/kind={kind}/figure={figure}/shard={folder_id - folder_id % _FOLDERS_PER_SHARD}"
+    shard = f"{path}/kind={kind}/figure={figure}/shard={folder_id >> _SHARD_BITS}"
     return spark.read.option("basePath", path).parquet(shard).where(F.col("folder_id") == folder_id).drop("shard")

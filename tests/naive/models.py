@@ -70,7 +70,7 @@ def subject_injury_scores(tables):
     x, y = np.array([[1, *sizes] for sizes in labelled.values()]), np.array([key[1] == "injury" for key in labelled])
     weights = np.zeros(4)
     for _ in range(50_000 if len(set(y)) == 2 else 0):
-        weights -= (1 / (1 + np.exp(-x @ weights)) - y) @ x / len(y) + 0.01 * weights * [0, 1, 1, 1]
+        weights -= ((1 / (1 + np.exp(-x @ weights)) - y) @ x / len(y) + 0.01 * weights * [0, 1, 1, 1]) / 2
     for subject, trials in grouped((key[0], [1, *sizes]) for key, sizes in examples(tables, "subject").items()).items():
         scores = 1 / (1 + np.exp(-np.array(trials) @ weights))
         yield subject, len(trials), *((scores.mean(), scores.min(), scores.max()) if len(set(y)) == 2 else [None] * 3)

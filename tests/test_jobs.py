@@ -77,7 +77,7 @@ def test_lines_keep_their_order_across_splits(spark, tmp_path):
 def test_one_figure_is_read_without_the_others(spark, odd_tables, tmp_path):
     plans.trace_panels(spark, odd_tables.path, str(tmp_path))
     figure = sinks.read_figure(spark, f"{tmp_path}/traces", "subject", -7, "walking")
-    assert all("shard=-100" in path for path in figure.inputFiles())
+    assert all("/shard=-1/" in path for path in figure.inputFiles())
     expected = [row[3:] for row in naive.trace_panels(odd_tables) if row[:2] == ("subject", -7)]
     assert_result(figure.select("panel_row", "panel_col", "file_name", "pos", "filtered"), expected)
 
