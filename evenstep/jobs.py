@@ -22,6 +22,7 @@ from evenstep.sources.uploads import current_uploads, parse_uploads, with_lines
 from evenstep.sources.versions import ReplaceTable
 from evenstep.workspace import materialize, new_folder
 
+# The columns of the stored archive.
 _LINE = (*RECORDING, "line_no", "time_text", *AXIS_COLUMNS.values())
 
 
@@ -99,7 +100,8 @@ def open_pvalues(samples: DataFrame, path: str, protocol: Protocol = STANDARD) -
 def refresh_pvalues(table: ReplaceTable, samples: DataFrame, uploads: DataFrame, protocol: Protocol = STANDARD) -> None:
     """Recompute the studies in which ``uploads`` replace or add a recording of ``samples``, and no others.
 
-    A study is redone as a whole, since one file can shift its pairs and its slice coverage.
+    A study is redone as a whole, since one file can shift its pairs and its slice coverage. Uploads of earlier
+    refreshes must therefore still be among ``uploads``, or have been merged into ``samples``.
     """
     arrived = with_lines(current_uploads(uploads))
     replaced = materialize(arrived.select(*RECORDING))

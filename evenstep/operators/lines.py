@@ -9,7 +9,7 @@ from evenstep.columns import AXES, AXIS_COLUMNS, RECORDING
 from evenstep.functions.sql import each_axis, finite, named
 from evenstep.operators.groups import Groups, split_by_size
 from evenstep.operators.layout import BLOCK, block_of, lay_out
-from evenstep.operators.skew import Fold, over, with_preceding
+from evenstep.operators.skew import Fold, over, spread, with_preceding
 from evenstep.settings import STANDARD, Limits, Protocol
 
 
@@ -77,7 +77,7 @@ def with_earlier_lines(samples: DataFrame, **folds: Fold) -> DataFrame:
     """
     folds = {"previous_line": ("max", "line_no"), **folds}
     short, long = split_by_size(samples, RECORDING, Limits.CHUNK_SIZE.of(samples))
-    lines = Groups(RECORDING).with_preceding(short, ["line_no"], **folds)
+    lines = Groups(RECORDING).with_preceding(spread(short, *RECORDING), ["line_no"], **folds)
     if long is not None:
         lines = lines.unionByName(
             with_preceding(in_blocks(long), RECORDING, ["line_no"], "block", **folds).drop("block")

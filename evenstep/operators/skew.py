@@ -62,7 +62,8 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], b
             *(f"{fold_earlier((fold[0], name), keys, ['_bucket'])} AS _{name}" for name, fold in folds.items()),
         )
     )
-    return bucketed.join(carried, cell).selectExpr(
+    joined = spread(bucketed, *cell).join(carried, cell)
+    return joined.selectExpr(
         *rows.columns,
         *(f"{fold_earlier(fold, cell, order, f'_{name}')} AS {name}" for name, fold in folds.items()),
     )

@@ -104,17 +104,15 @@ def sweep_trims_and_slices(
         trimmed = replace(WHOLE_WALK, head_rows=trim, tail_values=trim, slice_size=int(np.lcm.reduce(slice_sizes)))
         chunks = map_filtered(samples, try_sizes, f"by_size array<struct<slice_size int, {SLICE_FIELDS}>>", trimmed)
         # A file without a series keeps its place in every setting, or a second file of its trial would take it.
-        sizes = chunks.selectExpr(
-            "*", f"posexplode(array({', '.join(map(str, slice_sizes))})) AS (size_no, slice_size)"
-        )
+        each_size = f"posexplode(array({', '.join(map(str, slice_sizes))})) AS (size_no, slice_size)"
+        sizes = chunks.selectExpr("*", each_size)
         fields = (f"by_size[size_no].{name} AS {name}" for name in ("n_slices", "first_slice", "variances"))
         return sizes.selectExpr(*SERIES, "n_rows", f"{trim} AS trim_rows", "slice_size", *fields)
 
     setting = ["trim_rows", "slice_size"]
     chunks = in_cohorts(reduce(DataFrame.unionByName, map(sliced, trims)))
-    tests = compare_sides(summarise_series(chunks, WHOLE_WALK, setting), setting).select(
-        *setting, "cohort", "axis", "p_value"
-    )
+    comparisons = compare_sides(summarise_series(chunks, WHOLE_WALK, setting), setting)
+    tests = comparisons.select(*setting, "cohort", "axis", "p_value")
     return (
         fill_grid(tests, trim_rows=trims, slice_size=slice_sizes, cohort=COHORTS, axis=AXES)
         .groupBy(*setting, "cohort", "axis")

@@ -30,7 +30,7 @@ _TILES_PER_MERGE = 64
 
 
 def _tiles(chunks: DataFrame, size: int, labels: list[str]) -> DataFrame:
-    """Regroup paired chunks, which say whether each ``is_lead`` and how far the other trace moves per lead step."""
+    """Regroup paired chunks, which say whether each ``is_lead`` and give the ``slope`` of the diagonal, into tiles."""
     radius = f"if(is_lead, 0, {MAX_SHIFT + 2})"
     targets = f"""if(is_lead, array(first div {size}), sequence(
         greatest(floor((first - {radius}) / slope / {size}) - 1, 0), floor((piece_end + {radius}) / slope / {size})))"""
@@ -91,9 +91,12 @@ def _cross_tile(
     totals = costs.cumsum(axis=1)
     entries = np.where(columns < 0, np.inf, costs - totals)
     entries[rests[1:] > 0, 0] = np.inf
-    best = np.where(np.eye(_BAND + 2, _BAND, -1) == 1, 0.0, np.inf)[:, [MAX_SHIFT] if start == 0 else slice(None)]
-    sources = [(best[step : step + _BAND], best[step + 1 : step + 1 + _BAND]) for step in (0, 1)]
+    # One column of least costs per way in, framed by unreachable cells so that the band can shift by a step.
+    ways_in = [MAX_SHIFT] if start == 0 else range(_BAND)
+    best = np.full((_BAND + 2, len(ways_in)), np.inf)
     band = best[1:-1]
+    band[ways_in, range(len(ways_in))] = 0
+    sources = [(best[step : step + _BAND], best[step + 1 : step + 1 + _BAND]) for step in (0, 1)]
     for step, entry, total in zip(np.diff(centres).tolist(), entries[:, :, None], totals[:, :, None]):
         np.add(np.minimum.accumulate(np.minimum(*sources[step]) + entry), total, out=band)
     yield (band.T.ravel(),)
@@ -126,16 +129,13 @@ def warp_distances(samples: DataFrame, protocol: Protocol = WHOLE_WALK) -> DataF
         f"try_divide({shorter} - 1, {longer} - 1) AS slope",
     )
     tiles = _tiles(chunks, size, labels).selectExpr(f"{longer} AS n", f"{shorter} AS m", "*")
-    crossings = materialize(flat_map_rows(tiles, [*labels, "chunk"], _cross_tile, "values array<double>"))
+    tile = [*labels, "chunk"]
+    crossings = materialize(flat_map_rows(tiles, tile, _cross_tile, "values array<double>"))
     last_tile = crossings.selectExpr("max(chunk)").first()[0]
     while last_tile:
-        groups = crossings.withColumnRenamed("chunk", "first").groupBy(
-            *labels, *named(chunk=f"first div {_TILES_PER_MERGE}")
-        )
-        crossings = flat_map_rows(
-            groups.agg(*named(values=stitch())), [*labels, "chunk"], _chain_tiles, "values array<double>"
-        )
+        parts = crossings.selectExpr(*labels, "values", "chunk AS first", f"chunk div {_TILES_PER_MERGE} AS chunk")
+        neighbours = parts.groupBy(*tile).agg(*named(values=stitch()))
+        crossings = flat_map_rows(neighbours, tile, _chain_tiles, "values array<double>")
         last_tile //= _TILES_PER_MERGE
-    return crossings.selectExpr(
-        *labels, f"greatest(values[{MAX_SHIFT}], 0) / (length_left + length_right) AS warp_distance"
-    )
+    least_cost = f"greatest(values[{MAX_SHIFT}], 0)"
+    return crossings.selectExpr(*labels, f"{least_cost} / (length_left + length_right) AS warp_distance")

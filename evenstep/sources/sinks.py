@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from evenstep.operators.charts import PANEL, panel_points
 from evenstep.operators.skew import spread
 
-# The figures of 2**7 neighbouring ids share a folder.
-_SHARD_BITS = 7
+# The figures of 2**10 neighbouring ids share a folder, which at least this many tasks can write at once.
+_SHARD_BITS = 10
+_SALTS = 16
 
 
 def _replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
@@ -62,14 +63,17 @@ def save_figure_table(panels: DataFrame, path: str) -> DataFrame:
     """Write the points of placed traces for ``read_figure``, and return the stored table.
 
     A folder for each of an archive's figures would make countless tiny files. Neighbouring ids therefore share a
-    folder, inside which they are sorted. Traces are ordered while they are still chunks, and range partitioning
+    folder, inside whose files they are sorted. Traces are ordered while they are still chunks, and rebalancing
     divides even a single huge figure among tasks.
     """
     partition = ["kind", "figure", "shard"]
-    order = [*partition, "folder_id", "file_name", "panel_row", "start"]
-    shard = f"shiftright(folder_id, {_SHARD_BITS}) AS shard"
-    chunks = panels.selectExpr(*PANEL, "start", "values", shard).repartitionByRange(*order)
-    return save_table(panel_points(chunks.sortWithinPartitions(*order), "shard"), path, *partition).drop("shard")
+    chunks = (
+        panels.selectExpr(*PANEL, "start", "values", f"shiftright(folder_id, {_SHARD_BITS}) AS shard")
+        .withColumn("salt", F.pmod(F.xxhash64(*PANEL, "start"), _SALTS))
+        .hint("rebalance", *partition, "salt")
+        .sortWithinPartitions(*partition, "folder_id", "file_name", "panel_row", "start")
+    )
+    return save_table(panel_points(chunks, "shard"), path, *partition).drop("shard")
 
 
 def read_figure(spark: SparkSession, path: str, kind: str, folder_id: int, figure: str) -> DataFrame:

@@ -16,11 +16,12 @@ from evenstep.operators.skew import over
 
 
 class AppendTable:
-    """A table to which every version adds rows."""
+    """A table to which every version adds rows. ``key`` names the columns by which they are looked up."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path
+        self.key = list(key)
         self._schema = None
 
     def _complete(self, folder: str) -> list[int]:
@@ -81,25 +82,22 @@ class AppendTable:
         return self.read(self.written(version).select(*columns))
 
     def compact(self) -> None:
-        """Store the table as it stands in one snapshot, so that readers no longer visit the earlier changes."""
+        """Store the table as it stands in one snapshot, ordered by key, which readers use in place of its past."""
         version = self.versions()[-1]
         if version not in self._complete(f"{self.path}/snapshots"):
-            self._save(f"{self.path}/snapshots", version, self._current(self._entries()).drop("version"))
+            rows = self._current(self._entries()).drop("version")
+            self._save(f"{self.path}/snapshots", version, rows.orderBy(*self.key, F.xxhash64(*rows.columns)))
 
 
 class UpsertTable(AppendTable):
     """A table with one row per ``key``, the one written last."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
-        super().__init__(spark, path)
-        self.key = list(key)
-
     def _current(self, entries: DataFrame) -> DataFrame:
         ranked = entries.selectExpr("*", f"row_number() {over(self.key, ['version DESC'])} AS _rank")
         return ranked.where("_rank = 1").drop("_rank")
 
 
-class ReplaceTable(UpsertTable):
+class ReplaceTable(AppendTable):
     """A table with any number of rows per ``key``, which a change replaces all at once."""
 
     def write(self, version: int, rows: DataFrame, replaced: DataFrame | None = None) -> None:

@@ -25,7 +25,7 @@ class FileIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.uploads = AppendTable(spark, f"{folder}/uploads")
+        self.uploads = AppendTable(spark, f"{folder}/uploads", RECORDING)
         self.samples = ReplaceTable(spark, f"{folder}/samples", RECORDING)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
@@ -87,7 +87,7 @@ class _RecordingJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, protocol: Protocol = STANDARD) -> None:
         super().__init__(spark, folder)
         self.protocol = protocol
-        self.lines = AppendTable(spark, f"{folder}/lines")
+        self.lines = AppendTable(spark, f"{folder}/lines", [*RECORDING, "line_no"])
         self.chunks = UpsertTable(spark, f"{folder}/chunks", [*SERIES, "chunk"])
 
     def updates(self, feed: DataFrame) -> DataFrame:

@@ -244,6 +244,8 @@ def test_every_labelled_walk_is_scored(spark, odd_tables):
     }
     assert all(predicted == ("injury" if score >= 0.5 else "normal") for *_, score, predicted in rows)
     assert area_under_roc([row[4] for row in rows], [row[1] == "injury" for row in rows]) > 0.8
+    doubted = rows_of(models.doubtful_cohort_labels(spark, odd_tables.path))
+    assert {row[:3] for row in doubted} <= {row[:3] for row in rows if row[1] != row[-1]}
 
 
 def test_meta_analysis_of_studies_with_wildly_different_precision(spark):

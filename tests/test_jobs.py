@@ -133,7 +133,7 @@ def test_an_unfinished_change_is_invisible_and_then_redone(spark, tmp_path):
     ],
 )
 def test_compaction_keeps_the_content(spark, tmp_path, table_type, expected):
-    table = table_type(spark, str(tmp_path), *([] if table_type is AppendTable else [["folder_id"]]))
+    table = table_type(spark, str(tmp_path), ["folder_id"])
     for version, rows in enumerate(([(1, "a"), (2, "b")], [(1, "c")], [(2, "d")])):
         change = entries(spark, *rows)
         table.write(version, change, *([change] if table_type is ReplaceTable else []))
