@@ -1,11 +1,13 @@
 """Faults of the sensor or the link that the analysis would pass over in silence."""
 
+from functools import partial, reduce
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from evenstep.columns import AXIS_COLUMNS, RECORDING, SERIES
-from evenstep.functions.sql import each_axis, finite
+from evenstep.functions.sql import each_axis, finite, named
 from evenstep.operators.chunks import Chunk, map_chunks
 from evenstep.operators.layout import block_of, line_masks
 from evenstep.operators.lines import with_earlier_lines
@@ -84,3 +86,20 @@ def spikes(samples: DataFrame, radius: int = 10, min_distance: float = 15, min_d
         .selectExpr(*SERIES, "inline(arrays_zip(line_no, accel, local_median, local_mad))")
         .where(f"abs(accel - local_median) > {min_deviations} * local_mad")
     )
+
+
+def fault_totals(samples: DataFrame) -> DataFrame:
+    """One row per recording with its counts of faulty values, and the share of all it should have that are sound."""
+    totals = ("n_missing", "n_stuck", "n_spikes")
+    findings = (
+        samples.selectExpr(*RECORDING, f"{len(AXIS_COLUMNS)} * line_no AS n_expected"),
+        missing_runs(samples).selectExpr(*RECORDING, "n_lines AS n_missing"),
+        stuck_runs(samples).selectExpr(*RECORDING, "n_lines AS n_stuck"),
+        spikes(samples).selectExpr(*RECORDING, "1L AS n_spikes"),
+    )
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings)
+        .groupBy(*RECORDING)
+        .agg(*named(n_expected="max(n_expected)", **{name: f"coalesce(sum({name}), 0)" for name in totals}))
+        .selectExpr("*", "1 - try_divide(n_missing + n_stuck + n_spikes, n_expected) AS sound_share")
+    )

@@ -44,6 +44,12 @@ def spike_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recording_fault_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each recording is missing, stuck or knocked, to decide which trials to record again."""
+    totals = faults.fault_totals(WALK_SAMPLES.read(spark, data_dir))
+    return totals.selectExpr(SUBJECT_ID, "file_name", "n_expected", "n_missing", "n_stuck", "n_spikes", "sound_share")
+
+
 def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recordings that were copied to the other foot, another name or another subject."""
     return duplicates.find_copies(WALK_SAMPLES.read(spark, data_dir)).selectExpr(

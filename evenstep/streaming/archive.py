@@ -4,14 +4,18 @@ A line may arrive days late and still shift every position after it, so these jo
 what arrives, and redo only the recordings and subjects that a batch touches.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from evenstep.columns import FOLDER, RECORDING, SERIES
+from evenstep.columns import AXIS_COLUMNS, FOLDER, RECORDING, SERIES
 from evenstep.functions.sql import named
-from evenstep.operators.chunks import recordings_of
+from evenstep.operators.chunks import chunk_size, recordings_of
 from evenstep.operators.layout import line_masks
 from evenstep.operators.lookups import Lookup
-from evenstep.operators.series import causal_chunks, unpack_lines
+from evenstep.operators.series import causal_chunks, filter_reach, unpack_lines
+from evenstep.operators.skew import over
 from evenstep.operators.slices import sliced_chunks
 from evenstep.operators.symmetry import axis_findings, compare_slices, verdicts
 from evenstep.settings import STANDARD, Protocol
@@ -118,13 +122,48 @@ class SubjectVerdicts(_RecordingJob):
 
 
 class CausalLowpass(_RecordingJob):
-    """Keeps the forward-filtered values of every recording. Chunks that end before a batch's first line stand."""
+    """Keeps the forward-filtered values of every recording.
+
+    Chunks that end before a batch's first line stand. A long recording is not even filtered again from its start,
+    but from a stored chunk just far enough back for the filter to have forgotten what came before.
+    """
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        chunks = causal_chunks(self.add_lines(batch, batch_no), self.protocol)
+        lines = self.add_lines(batch, batch_no)
         changes = self.lines.written(batch_no).groupBy(*RECORDING).agg(*named(changed_from="min(line_no)"))
-        revised = Lookup.of(changes).join_to(chunks, RECORDING).where("element_at(line_nos, -1) >= changed_from")
-        self.chunks.write(batch_no, revised.drop("changed_from"))
+        restarts = Lookup.of(self._with_restarts(changes, batch_no))
+        is_needed = {c: f"line_no >= coalesce(restart['{axis}'].line_no, line_no)" for axis, c in AXIS_COLUMNS.items()}
+        needed = (
+            restarts.join_to(lines, RECORDING)
+            .selectExpr(*RECORDING, "line_no", *(f"if({is_needed[c]}, {c}, NULL) AS {c}" for c in is_needed))
+            .dropna(how="all", subset=list(is_needed))
+        )
+        revised = (
+            restarts.join_to(causal_chunks(needed, self.protocol), RECORDING)
+            .where("element_at(line_nos, -1) >= changed_from")
+            .withColumn("chunk", F.expr("chunk + coalesce(restart[axis].chunk, 0)"))
+        )
+        start = f"chunk * {chunk_size(batch, self.protocol)} AS start"
+        self.chunks.write(
+            batch_no, revised.selectExpr(*SERIES, "chunk", start, "line_nos[0] AS line_no", "line_nos", "values")
+        )
+
+    def _with_restarts(self, changes: DataFrame, batch_no: int) -> DataFrame:
+        """Add ``restart``: by axis, the number and first line of the chunk to start from, unless it is the first."""
+        if batch_no == 0:
+            return changes.selectExpr("*", "cast(NULL AS map<string, struct<chunk bigint, line_no bigint>>) AS restart")
+        warm_up = math.ceil(filter_reach(self.protocol) / chunk_size(changes, self.protocol))
+        # Chunks that start before the change do so whether or not an earlier attempt at this batch was stored.
+        starts = self.chunks.read().where("chunk > 0").select(*SERIES, "chunk", "line_no")
+        restarts = (
+            starts.join(changes, list(RECORDING))
+            .where("line_no < changed_from")
+            .selectExpr("*", f"row_number() {over(SERIES, ['chunk DESC'])} AS place")
+            .where(f"place = {warm_up + 1}")
+            .groupBy(*RECORDING)
+            .agg(*named(restart="map_from_entries(collect_list((axis, (chunk, line_no))))"))
+        )
+        return changes.join(restarts, list(RECORDING), "left")
 
     def result(self) -> DataFrame:
         return unpack_lines(self.chunks.read())

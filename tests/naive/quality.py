@@ -4,7 +4,7 @@ import re
 from itertools import combinations, groupby, pairwise
 from statistics import median
 
-from tests.naive.maths import is_finite
+from tests.naive.maths import grouped, is_finite
 
 
 def _millis(text: str | None) -> int | None:
@@ -63,6 +63,16 @@ def spike_samples(tables):
                 yield *r.key, axis, n, value, middle, mad
 
 
+def recording_fault_summary(tables):
+    missing, stuck = (
+        grouped((row[:2], row[5]) for row in runs(tables)) for runs in (missing_value_gaps, stuck_sensor_runs)
+    )
+    spikes = grouped((row[:2], 1) for row in spike_samples(tables))
+    for r in tables.walks:
+        counts = [sum(fault.get(r.key, [])) for fault in (missing, stuck, spikes)]
+        yield *r.key, 3 * max(r.lines), *counts, 1 - sum(counts) / (3 * max(r.lines))
+
+
 def _blocks(recording) -> set[tuple]:
     blocks = set()
     for k in {(n - 1) // 20 for n in recording.lines}:

@@ -11,6 +11,7 @@ from evenstep.streaming.job import watch
 from tests import made_up
 from tests.helpers import assert_result, rows_of
 from tests.naive import streams as naive
+from tests.naive.tables import Tables
 
 
 class Feed:
@@ -72,6 +73,22 @@ def test_resuming_with_rows_in_any_order(spark, odd_tables, tmp_path, job_type,
     assert_result(result, [row[: len(result.columns)] for row in brute_force(odd_tables)])
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_a_growing_recording_is_filtered_only_from_its_change(spark, tmp_path):
+    lines = made_up.edited(
+        made_up.edited(made_up.walk("growing", 6000), "y", None, range(900)), "z", None, range(9, 5500)
+    )
+    rows, feed = made_up.archived({1: {"a": lines}}), Feed(spark, WALK_SAMPLES, tmp_path)
+    for arrived in ({*range(4000)} - {3000}, range(4000, 5000), {3000, *range(5000, 6001)}):
+        feed.send([row for row in rows if row[2] in arrived])
+        result = feed.run(archive.CausalLowpass)
+    made_up.write_tables(tmp_path / "whole", walk_samples=rows)
+    expected = naive.stream_causal_lowpass(Tables(str(tmp_path / "whole")))
+    assert_result(result.select("folder_id", "file_name", "axis", "line_no", "value"), expected)
+    second = archive.CausalLowpass(spark, str(tmp_path / "job")).chunks.written(1)
+    assert_result(second.groupBy("axis").min("chunk"), [("X", 8), ("Y", 6)])
+
+
 def readings(side, windows, amplitude, offset_ms=0):
     times = (
         made_up.START + timedelta(seconds=2 * w, milliseconds=100 * n + offset_ms) for w in windows for n in range(20)
