@@ -73,9 +73,13 @@ def train(examples: DataFrame, penalty: float) -> Models:
     raise ArithmeticError("the injury model did not converge")
 
 
-def cross_validate(examples: DataFrame, penalty: float = 0.0005) -> DataFrame:
-    """Score every labelled example with a model trained on the other folds."""
-    folded = materialize(examples.selectExpr("*", f"{FOLD} AS fold"))
+def cross_validate(examples: DataFrame, penalty: float = 0.005) -> DataFrame:
+    """Score every labelled example with a model trained on the other folds.
+
+    The features enter as logarithms, so that one dead axis, whose index is the largest possible, cannot decide alone.
+    """
+    logarithms = (f"ln({feature} + 0.1) AS {feature}" for feature in FEATURES)
+    folded = materialize(examples.selectExpr(*PAIR, "cohort", *logarithms, f"{FOLD} AS fold"))
     models = train(folded.selectExpr("*", f"{each_of(range(N_FOLDS))} AS model").where("model != fold"), penalty)
     scored = predict(folded.selectExpr("*", "fold AS model"), models)
     return scored.selectExpr(
