@@ -55,8 +55,8 @@ def read_report(spark: SparkSession, path: str, subject_id: int) -> str | None:
 def save_figure_files(panels: DataFrame, path: str) -> None:
     """Write the points of placed traces in one folder per figure. Rebalancing divides a huge figure among tasks."""
     figure = ["folder_id", "figure"]
-    grouped = panels.select(*PANEL, "start", "values").hint("rebalance", *figure).sortWithinPartitions(*figure)
-    _replacing(panel_points(grouped), *figure).parquet(path)
+    grouped = panels.select(*PANEL, "start", "values").hint("rebalance", *figure, "start")
+    _replacing(panel_points(grouped.sortWithinPartitions(*figure)), *figure).parquet(path)
 
 
 def save_figure_table(panels: DataFrame, path: str) -> DataFrame:

@@ -135,8 +135,8 @@ class CausalLowpass(_RecordingJob):
         is_needed = {c: f"line_no >= coalesce(restart['{axis}'].line_no, line_no)" for axis, c in AXIS_COLUMNS.items()}
         needed = (
             restarts.join_to(lines, RECORDING)
+            .where(" OR ".join(is_needed.values()))
             .selectExpr(*RECORDING, "line_no", *(f"if({is_needed[c]}, {c}, NULL) AS {c}" for c in is_needed))
-            .dropna(how="all", subset=list(is_needed))
         )
         revised = (
             restarts.join_to(causal_chunks(needed, self.protocol), RECORDING)
