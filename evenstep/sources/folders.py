@@ -4,14 +4,14 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from evenstep.operators.skew import with_preceding
 from evenstep.settings import Limits
+from evenstep.sources.filesystems import file_system_of, qualified
 from evenstep.sources.tables import with_kind
 from evenstep.sources.uploads import NOT_BLANK, parse_lines, split_lines
 
@@ -31,19 +31,6 @@ def _decode(text: str) -> str:
     return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
-    scheme = urlsplit(root).scheme
-    if scheme in ("", "file"):
-        return fs.LocalFileSystem(), re.sub(r"\Afile:/*", "/", root)
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root))
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` in full, with the scheme of the file system on which Spark would look for it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
-
-
 def write_sensor_files(files: DataFrame, root: str) -> None:
     """Write each ``csv_text`` to its own file, from the executors.
 
@@ -52,7 +39,7 @@ def write_sensor_files(files: DataFrame, root: str) -> None:
     root = qualified(files.sparkSession, root)
 
     def write(rows: Iterable[Row]) -> None:
-        system, base = _open(root)
+        system, base = file_system_of(root)
         system.create_dir(base)
         for folder, name, text in rows:
             path = f"{base}/{_encode(folder)}/{_encode(name)}"
