@@ -15,13 +15,32 @@ from evenstep.operators.lookups import KeySet, Lookup
 from evenstep.operators.skew import over
 
 
+def _index_cover(first: int, last: int) -> list[int]:
+    """The few index folders that together describe the versions ``first`` to ``last``.
+
+    As in a Fenwick tree, folder n describes the versions from ``n & (n + 1)`` to n. The index thus compacts itself as
+    it is written, and a history of n versions is covered by about log n folders, found without listing any.
+    """
+    cover = []
+    while last >= first:
+        cover.append(last)
+        last = (last & last + 1) - 1
+    return cover
+
+
 class AppendTable:
-    """A table to which every version adds rows. ``key`` names the columns by which they are looked up."""
+    """A table to which every version adds rows. ``key`` names the columns by which they are ordered.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
+    A table with ``lookup`` columns keeps an index of the versions in which their values occur, so that ``part`` opens
+    only those versions. Its versions must be written in order, without gaps.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), lookup: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.lookup = list(lookup)
+        self._index = AppendTable(spark, f"{path}/index") if lookup else None
         self._schema = None
 
     def _complete(self, folder: str) -> list[int]:
@@ -50,6 +69,9 @@ class AppendTable:
     def _current(self, entries: DataFrame) -> DataFrame:
         return entries
 
+    def _places(self, folders: Sequence[int]) -> DataFrame:
+        return self._index._load(self._index.path, folders).drop("version")
+
     def versions(self) -> list[int]:
         """The numbers of the complete versions, in order."""
         return self._complete(self.path)
@@ -64,22 +86,35 @@ class AppendTable:
 
     def write(self, version: int, rows: DataFrame) -> None:
         """Store ``rows`` as change number ``version``."""
-        self._save(self.path, version, rows)
+        if self._index is None:
+            self._save(self.path, version, rows)
+            return
+        # In sorted files, Parquet's statistics let a scan for a few folders skip the rest.
+        self._save(self.path, version, rows.sortWithinPartitions(*self.lookup))
+        places = self._load(self.path, [version]).selectExpr(*self.lookup, "version AS place").distinct()
+        if absorbed := _index_cover(version & version + 1, version - 1):
+            places = places.unionByName(self._places(absorbed))
+        self._index.write(version, places.hint("rebalance", self.lookup[0]).sortWithinPartitions(*self.lookup))
 
     def written(self, version: int) -> DataFrame:
         """What one change stored."""
         return self._load(self.path, [version]).drop("version")
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or the part of it that matches ``keys``."""
+    def read(self) -> DataFrame:
+        """The table as it stands."""
         if not self.versions():
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        entries = self._entries()
-        return self._current(entries if keys is None else KeySet(keys).within(entries)).drop("version", "_is_marker")
+        return self._current(self._entries()).drop("version", "_is_marker")
+
+    def part(self, keys: DataFrame, version: int) -> DataFrame:
+        """The rows that match ``keys``, which has some of the lookup columns, as they stood after ``version``."""
+        wanted = KeySet(keys)
+        places = wanted.within(self._places(_index_cover(0, version))).agg(F.collect_set("place")).first()[0]
+        return self._current(wanted.within(self._load(self.path, places or [version]))).drop("version", "_is_marker")
 
-    def touched_by(self, version: int, columns: Sequence[str]) -> DataFrame:
-        """The rows, as they stand, that share ``columns`` with a row of one change."""
-        return self.read(self.written(version).select(*columns))
+    def touched_by(self, version: int, columns: Sequence[str] = ()) -> DataFrame:
+        """The rows, as they stood after one change, that share the lookup ``columns``, by default all, with it."""
+        return self.part(self.written(version).select(*(columns or self.lookup)), version)
 
     def compact(self) -> None:
         """Store the table as it stands in one snapshot, ordered by key, which readers use in place of its past."""

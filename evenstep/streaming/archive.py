@@ -29,14 +29,15 @@ class FileIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.uploads = AppendTable(spark, f"{folder}/uploads", RECORDING)
+        self.uploads = AppendTable(spark, f"{folder}/uploads", lookup=RECORDING)
         self.samples = ReplaceTable(spark, f"{folder}/samples", RECORDING)
+        self.outputs = [self.samples]
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         upload = [*RECORDING, "upload_id"]
         self.uploads.write(batch_no, batch.drop("csv_text"))
         arrived = self.uploads.written(batch_no)
-        newest = current_uploads(self.uploads.read(arrived.select("folder_id")))
+        newest = current_uploads(self.uploads.touched_by(batch_no))
         winners = newest.join(arrived, upload, "left_semi").select(*upload)
         lines = parse_uploads(current_uploads(batch).join(winners, upload, "left_semi"), upload)
         self.samples.write(batch_no, lines, replaced=winners)
@@ -46,36 +47,31 @@ class FileIngest(StreamJob):
 
 
 class RecordingProgress(StreamJob):
-    """Tracks how complete each recording is. The state holds one bit per line."""
-
-    output_mode = "update"
+    """Tracks how complete each recording is. Of a batch it stores one bit per line."""
 
     def __init__(self, spark: SparkSession, folder: str, protocol: Protocol = STANDARD) -> None:
         super().__init__(spark, folder)
         self.min_lines = protocol.head_rows + protocol.min_values
-        self.words = UpsertTable(spark, f"{folder}/words", [*RECORDING, "word"])
+        self.words = AppendTable(spark, f"{folder}/words", lookup=RECORDING)
         self.progress = UpsertTable(spark, f"{folder}/progress", RECORDING)
-
-    def updates(self, feed: DataFrame) -> DataFrame:
-        return line_masks(
-            feed,
-            axes=(),
-            n_received="count(*)",
-            last_line="max(line_no)",
-            first_received="min(received_at)",
-            last_received="max(received_at)",
-        )
+        self.outputs = [self.progress]
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.words.write(batch_no, batch)
-        totals = named(
-            n_received="sum(n_received)",
-            n_lines="sum(bit_count(present))",
-            last_line="max(last_line)",
-            first_received="min(first_received)",
-            last_received="max(last_received)",
+        folds = {
+            "n_received": ("sum", "1"),
+            "last_line": ("max", "line_no"),
+            "first_received": ("min", "received_at"),
+            "last_received": ("max", "received_at"),
+        }
+        self.words.write(batch_no, line_masks(batch, axes=(), **{name: "{}({})".format(*folds[name]) for name in folds}))
+        totals = {name: f"{function}({name})" for name, (function, _) in folds.items()}
+        touched = (
+            self.words.touched_by(batch_no)
+            .groupBy(*RECORDING, "word")
+            .agg(*named(present="bit_or(present)", **totals))
+            .groupBy(*RECORDING)
+            .agg(*named(n_lines="sum(bit_count(present))", **totals))
         )
-        touched = self.words.touched_by(batch_no, RECORDING).groupBy(*RECORDING).agg(*totals)
         self.progress.write(
             batch_no,
             touched.selectExpr("*", "last_line - n_lines AS n_lost", f"n_lines >= {self.min_lines} AS is_long_enough"),
@@ -91,16 +87,16 @@ class _RecordingJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, protocol: Protocol = STANDARD) -> None:
         super().__init__(spark, folder)
         self.protocol = protocol
-        self.lines = AppendTable(spark, f"{folder}/lines", [*RECORDING, "line_no"])
-        self.chunks = UpsertTable(spark, f"{folder}/chunks", [*SERIES, "chunk"])
+        self.lines = AppendTable(spark, f"{folder}/lines", lookup=RECORDING)
+        self.chunks = UpsertTable(spark, f"{folder}/chunks", [*SERIES, "chunk"], lookup=RECORDING)
 
     def updates(self, feed: DataFrame) -> DataFrame:
         return feed.drop("time_text", "received_at")
 
     def add_lines(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """Store a batch, sorted so that later reads can skip most of it, and return the whole of its recordings."""
-        self.lines.write(batch_no, batch.sortWithinPartitions("folder_id"))
-        return self.lines.touched_by(batch_no, RECORDING)
+        """Store a batch, and return the whole of its recordings."""
+        self.lines.write(batch_no, batch)
+        return self.lines.touched_by(batch_no)
 
 
 class SubjectVerdicts(_RecordingJob):
@@ -109,6 +105,7 @@ class SubjectVerdicts(_RecordingJob):
     def __init__(self, spark: SparkSession, folder: str, protocol: Protocol = STANDARD) -> None:
         super().__init__(spark, folder, protocol)
         self.verdicts = UpsertTable(spark, f"{folder}/verdicts", FOLDER)
+        self.outputs = [self.verdicts]
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.chunks.write(batch_no, sliced_chunks(self.add_lines(batch, batch_no), self.protocol))
@@ -128,6 +125,10 @@ class CausalLowpass(_RecordingJob):
     but from a stored chunk just far enough back for the filter to have forgotten what came before.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, protocol: Protocol = STANDARD) -> None:
+        super().__init__(spark, folder, protocol)
+        self.outputs = [self.chunks]
+
     def store(self, batch: DataFrame, batch_no: int) -> None:
         lines = self.add_lines(batch, batch_no)
         changes = self.lines.written(batch_no).groupBy(*RECORDING).agg(*named(changed_from="min(line_no)"))
@@ -153,8 +154,8 @@ class CausalLowpass(_RecordingJob):
         if batch_no == 0:
             return changes.selectExpr("*", "cast(NULL AS map<string, struct<chunk bigint, line_no bigint>>) AS restart")
         warm_up = math.ceil(filter_reach(self.protocol) / chunk_size(changes, self.protocol))
-        # Chunks that start before the change do so whether or not an earlier attempt at this batch was stored.
-        starts = self.chunks.read().where("chunk > 0").select(*SERIES, "chunk", "line_no")
+        stored = self.chunks.part(changes.select(*RECORDING), batch_no - 1)
+        starts = stored.where("chunk > 0").select(*SERIES, "chunk", "line_no")
         restarts = (
             starts.join(changes, list(RECORDING))
             .where("line_no < changed_from")

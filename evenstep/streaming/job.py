@@ -10,27 +10,23 @@ from evenstep.sources.tables import Table
 from evenstep.sources.versions import AppendTable
 from evenstep.workspace import shuffle_width
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# State outgrows the heap, so it goes to RocksDB unless the session has made its own choice.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Results are compacted after this many batches, and again whenever their number has doubled.
+_FIRST_COMPACTION = 8
+_BATCH_BYTES = 4 << 30
 
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie in ``folder``.
 
     Each batch is stored under its own number, so a batch that is repeated after a stop takes the place of its first
-    attempt. To resume, start a job on the same folder.
+    attempt. To resume, start a job on the same folder. No job keeps state in Spark: what a batch needs of the past, it
+    looks up in the job's tables. The ``outputs`` among them, which are read whole, are compacted as the job goes.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.outputs: list[AppendTable] = []
 
     def updates(self, feed: DataFrame) -> DataFrame:
         """The streaming transformation whose batches go to ``store``."""
@@ -46,45 +42,43 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start on ``feed``. Without a ``trigger`` the job works off what is there and stops."""
-        writer = (
+        return (
             self.updates(feed)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
+            .writeStream.foreachBatch(self._store_and_compact)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
+            .start()
         )
-        settings = feed.sparkSession.conf
-        defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_width(feed.sparkSession))}
-        unset = [key for key in defaults if settings.get(key, None) is None]
-        try:
-            for key in unset:
-                settings.set(key, defaults[key])
-            return writer.start()
-        finally:
-            # The query has taken its own copy of the settings.
-            for key in unset:
-                settings.unset(key)
-
-
-def watch(spark: SparkSession, table: Table, path: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that appear in ``path`` as a stream with the declared schema of ``table``."""
-    return table.keyed(
-        spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    )
+
+    def _store_and_compact(self, batch: DataFrame, batch_no: int) -> None:
+        self.store(batch, batch_no)
+        if batch_no + 1 >= _FIRST_COMPACTION and (batch_no + 1).bit_count() == 1:
+            for table in self.outputs:
+                table.compact()
+
+
+def watch(spark: SparkSession, table: Table, path: str, bytes_per_batch: int = _BATCH_BYTES) -> DataFrame:
+    """The Parquet files that appear in ``path`` as a stream with the declared schema of ``table``.
+
+    A batch takes whole files up to ``bytes_per_batch``, and at least one.
+    """
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", bytes_per_batch)
+    return table.keyed(reader.parquet(path))
 
 
 def replay(spark: SparkSession, table: Table, data_dir: str, landing: str, n_batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``n_batches`` batches, to fill a job's tables from history.
+    """A stored table as a stream, to fill a job's tables from history: in about ``n_batches``, or more if it is large.
 
     A table of enough files is streamed where it lies. One of too few is divided by arrival time into ``landing``,
     once, so that a resumed stream finds the same files.
     """
     stored, path = table.as_stored(spark, data_dir), table.path(data_dir)
-    n_files = len(stored.inputFiles())
-    if n_files < n_batches:
+    if len(stored.inputFiles()) < n_batches:
         divided = AppendTable(spark, landing)
         if not divided.versions():
             n_parts = n_batches * shuffle_width(spark)
             divided.write(0, stored.repartitionByRange(n_parts, table.arrival, F.xxhash64(*stored.columns)))
-        n_files, path = len(divided.written(0).inputFiles()), divided.folder_of(0)
-    return watch(spark, table, path, max(n_files // n_batches, 1))
+        path = divided.folder_of(0)
+    # Batches end between files, so each gets some room to spare.
+    share = f"coalesce(bigint((sum(length) + avg(length) * {n_batches - 1}) / {n_batches}), 1)"
+    return watch(spark, table, path, min(spark.read.load(path, "binaryFile").selectExpr(share).first()[0], _BATCH_BYTES))

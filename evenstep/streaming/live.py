@@ -1,164 +1,165 @@
 """The live feed: readings that phones send during a walk, without files.
 
-Spark's keyed state removes resent readings and keeps the running aggregates, so a batch costs only its own size.
+A reading may come twice or days late, and a phone's clock may be wrong by any amount, so these jobs use neither a
+watermark nor Spark's state. They store what arrives under its subject and minute, and a batch redoes only the minutes
+that it touches, from the stored arrivals of just those minutes.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from evenstep.columns import AXIS_COLUMNS, SIDES
-from evenstep.functions.sql import double, each_axis, finite, flatten_noise, is_finite, named, symmetry_index
-from evenstep.operators.activity import MIN_ACTIVE_LINES, MIN_ENERGY
-from evenstep.operators.skew import merge_runs
-from evenstep.sources.versions import ReplaceTable, UpsertTable
+from evenstep.operators import readings
+from evenstep.operators.readings import ALERT_WINDOWS, IS_VALID, READING, VALUES, WINDOW_MICROS, Runs, period_of
+from evenstep.sources.versions import AppendTable, UpsertTable
 from evenstep.streaming.job import StreamJob
+from evenstep.workspace import materialize
 
-VALUES = tuple(AXIS_COLUMNS.values())
-READING = ("folder_id", "side", "sampled_at", *VALUES)
+MINUTE = ("folder_id", "minute")
 
-IS_VALID = f"coalesce(side IN ('L', 'R') AND sampled_at IS NOT NULL AND ({' OR '.join(map(is_finite, VALUES))}), false)"
-IS_LATE = "unix_micros(received_at) - unix_micros(sampled_at) > 10 * 60 * 1000000"
+# Readings without a time are filed under this many made-up minutes, by their values.
+_TIMELESS_MINUTES = 1 << 20
 
-WINDOW_MICROS = 2_000_000
-SESSION_GAP_MICROS = 30_000_000
 
-# An alert is this many windows in a row with at least this imbalance to the same side.
-ALERT_WINDOWS = 5
-ALERT_IMBALANCE = 30
+def _minute_of(micros: str) -> str:
+    return period_of(micros, 60_000_000)
 
 
 class LiveJob(StreamJob):
-    """A job on the live feed.
-
-    By default no reading is too late, and state is kept for good. With a ``horizon`` such as ``"7 days"``, Spark
-    forgets what was sampled that long before the newest reading, and may ignore readings that old.
-    """
+    """A job on the live feed. It sees only the valid readings, unless it says otherwise."""
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.horizon = horizon
+        self.arrivals = AppendTable(spark, f"{folder}/arrivals", lookup=MINUTE)
 
-    def bounded(self, feed: DataFrame) -> DataFrame:
-        """``feed`` with the watermark of the horizon, if there is one."""
-        return feed.withWatermark("sampled_at", self.horizon) if self.horizon else feed
+    def updates(self, feed: DataFrame) -> DataFrame:
+        return feed.where(IS_VALID)
 
-    def first_copies(self, feed: DataFrame, *more_keys: str) -> DataFrame:
-        """Each valid reading the first time that it is seen."""
-        # State keys are compared as bytes, so minus zero and the many NaNs are given one form first.
-        canonical = feed.where(IS_VALID).withColumns({c: F.expr(f"nanvl({c} + 0, float('NaN'))") for c in VALUES})
-        return self.bounded(canonical).dropDuplicates([*READING, *more_keys])
+    def add_arrivals(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """Store a batch, and return the distinct readings, old and new, of the minutes that it touches."""
+        timeless = f"pmod(xxhash64({', '.join(VALUES)}), {_TIMELESS_MINUTES})"
+        minute = f"coalesce({_minute_of('unix_micros(sampled_at)')}, {timeless}) AS minute"
+        self.arrivals.write(batch_no, batch.selectExpr(*READING, "received_at", minute))
+        return readings.distinct_readings(self.arrivals.touched_by(batch_no))
 
 
 class LiveIngest(LiveJob):
     """Stores each reading once with its earliest arrival: valid ones as ``ok`` or ``late``, the rest in quarantine."""
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
-        super().__init__(spark, folder, horizon)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
         self.readings = UpsertTable(spark, f"{folder}/readings", READING)
         self.quarantine = UpsertTable(spark, f"{folder}/quarantine", READING)
+        self.outputs = [self.readings, self.quarantine]
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        # Grouping turns minus zero into zero, so the values are taken from the reading and not from its key.
-        keyed = self.bounded(feed).groupBy("folder_id", "side", "sampled_at", *named(**{f"key_{c}": c for c in VALUES}))
-        readings = keyed.agg(*named(received_at="min(received_at)", **{c: f"min({c})" for c in VALUES}))
-        status = f"CASE WHEN NOT {IS_VALID} THEN 'invalid' WHEN {IS_LATE} THEN 'late' ELSE 'ok' END"
-        return readings.selectExpr(*READING, "received_at", f"{status} AS status")
+        return feed
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
+        touched = self.add_arrivals(batch, batch_no).persist()
         try:
-            self.readings.write(batch_no, batch.where("status != 'invalid'"))
-            self.quarantine.write(batch_no, batch.where("status = 'invalid'"))
+            self.readings.write(batch_no, touched.where("status != 'invalid'"))
+            self.quarantine.write(batch_no, touched.where("status = 'invalid'"))
         finally:
-            batch.unpersist()
+            touched.unpersist()
 
     def result(self) -> DataFrame:
         return self.readings.read().unionByName(self.quarantine.read())
 
 
-def _windows(readings: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
-    windows = readings.groupBy(*keys, F.window("sampled_at", f"{WINDOW_MICROS} microseconds")).agg(*named(**aggregates))
-    return windows.selectExpr(*keys, "window.start AS window_start", *aggregates)
-
-
 class WindowVariance(LiveJob):
     """Keeps the variance of each foot and axis in two-second windows of the phone's clock."""
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
-        super().__init__(spark, folder, horizon)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
         self.windows = UpsertTable(spark, f"{folder}/windows", ["folder_id", "side", "window_start", "axis"])
-
-    def updates(self, feed: DataFrame) -> DataFrame:
-        counts = {f"n_{c}": f"count({finite(c)})" for c in VALUES}
-        variances = {f"variance_{c}": flatten_noise(f"var_samp({finite(c)})") for c in VALUES}
-        windows = _windows(self.first_copies(feed), ["folder_id", "side"], **counts, **variances)
-        return (
-            windows.selectExpr("folder_id", "side", "window_start", each_axis(n="n_{0}", variance="variance_{0}"))
-            .where("n > 1")
-        )
+        self.outputs = [self.windows]
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.windows.write(batch_no, batch)
+        self.windows.write(batch_no, readings.window_variances(self.add_arrivals(batch, batch_no)))
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
 
 class FootImbalance(LiveJob):
-    """Keeps both feet's energy per window. One aggregate holds both, so neither has to wait for the other."""
+    """Keeps both feet's energy per window. A window is stored with one foot, and completed when the other arrives."""
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
-        super().__init__(spark, folder, horizon)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
         self.windows = UpsertTable(spark, f"{folder}/windows", ["folder_id", "window_start"])
-
-    def updates(self, feed: DataFrame) -> DataFrame:
-        def energy(side: str) -> str:
-            values = [f"if(side = '{side}', {finite(c)}, NULL)" for c in VALUES]
-            enough = " AND ".join(f"count({value}) >= {MIN_ACTIVE_LINES}" for value in values)
-            return f"if({enough}, {' + '.join(flatten_noise(f'var_samp({value})') for value in values)}, NULL)"
-
-        return (
-            _windows(
-                self.first_copies(feed),
-                ["folder_id"],
-                **{f"energy_{name}": energy(side) for name, side in SIDES.items()},
-            )
-            .where("coalesce(energy_left, energy_right) IS NOT NULL")
-            .selectExpr("*", f"{symmetry_index('energy_left', 'energy_right')} AS imbalance")
-        )
+        self.outputs = [self.windows]
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.windows.write(batch_no, batch)
+        self.windows.write(batch_no, readings.foot_energies(self.add_arrivals(batch, batch_no)))
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
 
-class AsymmetryAlerts(FootImbalance):
-    """Keeps the alerts. A late reading may extend, join or withdraw them, so a touched subject's are replaced."""
+class _RunsJob(LiveJob):
+    """Keeps the runs that summaries of the readings form. A late reading may extend, join, split or withdraw a run.
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
-        super().__init__(spark, folder, horizon)
-        self.alerts = ReplaceTable(spark, f"{folder}/alerts", ["folder_id"])
+    A run is stored under every minute that it spans. Only the runs within a minute of a change are redone, from the
+    summaries of the minutes that they spanned.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rule: Runs, period: str) -> None:
+        super().__init__(spark, folder)
+        self.rule = rule
+        self.summaries = UpsertTable(spark, f"{folder}/summaries", [*MINUTE, period], lookup=MINUTE)
+        self.runs = UpsertTable(spark, f"{folder}/runs", [*MINUTE, "first"], lookup=MINUTE)
+        self.outputs = [self.runs]
+
+    @abstractmethod
+    def summarise(self, touched: DataFrame) -> DataFrame:
+        """The summaries of whole minutes of readings, each with its ``minute``."""
+
+    def stretches(self, summaries: DataFrame) -> DataFrame:
+        """The summaries that take part in runs."""
+        return summaries
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        super().store(batch, batch_no)
-        leaning = (
-            self.windows.touched_by(batch_no, ["folder_id"])
-            .where(f"least(energy_left, energy_right) > {double(MIN_ENERGY)} AND abs(imbalance) >= {ALERT_IMBALANCE}")
-            .selectExpr(
-                "*",
-                "if(imbalance > 0, 'left', 'right') AS dominant_side",
-                "unix_micros(window_start) AS first",
-                "first AS last",
-            )
-        )
-        runs = merge_runs(
-            leaning, ["folder_id", "dominant_side"], WINDOW_MICROS, n_windows=("sum", "1"), total=("sum", "imbalance")
-        )
-        alerts = runs.where(f"n_windows >= {ALERT_WINDOWS}").selectExpr(
+        self.summaries.write(batch_no, self.summarise(self.add_arrivals(batch, batch_no)))
+        near = self.summaries.written(batch_no).selectExpr("folder_id", "explode(sequence(minute - 1, minute + 1)) AS minute")
+        old, region = None, near
+        if batch_no:
+            standing = self.runs.part(near, batch_no - 1).where("NOT is_withdrawn")
+            old = materialize(self._by_minute(standing.select("folder_id", "first", "last").distinct()))
+            region = near.unionByName(old.select(*MINUTE))
+        found = self._by_minute(self.rule.of(self.stretches(self.summaries.part(region, batch_no))))
+        # Other runs reach into the region too, but not whole.
+        new = found.join(found.join(near, list(MINUTE), "left_semi"), ["folder_id", "first"], "left_semi")
+        changes = new.selectExpr("*", "false AS is_withdrawn")
+        if old is not None:
+            withdrawn = old.join(new, self.runs.key, "left_anti").selectExpr("*", "true AS is_withdrawn")
+            changes = changes.unionByName(withdrawn, allowMissingColumns=True)
+        self.runs.write(batch_no, changes)
+
+    def standing_runs(self) -> DataFrame:
+        """Every run once."""
+        return self.runs.read().where(f"NOT is_withdrawn AND minute = {_minute_of('first')}")
+
+    @staticmethod
+    def _by_minute(runs: DataFrame) -> DataFrame:
+        return runs.selectExpr("*", f"explode(sequence({_minute_of('first')}, {_minute_of('last')})) AS minute")
+
+
+class AsymmetryAlerts(_RunsJob):
+    """Keeps the alerts: runs of windows in which the same foot moves clearly more."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, readings.LEANS, "window_start")
+
+    def summarise(self, touched: DataFrame) -> DataFrame:
+        return readings.foot_energies(touched).selectExpr("*", f"{_minute_of('unix_micros(window_start)')} AS minute")
+
+    def stretches(self, summaries: DataFrame) -> DataFrame:
+        return readings.leaning_windows(summaries)
+
+    def result(self) -> DataFrame:
+        alerts = self.standing_runs().where(f"n_windows >= {ALERT_WINDOWS}")
+        return alerts.selectExpr(
             "folder_id",
             "timestamp_micros(first) AS alert_start",
             f"timestamp_micros(last + {WINDOW_MICROS}) AS alert_end",
@@ -166,50 +167,16 @@ class AsymmetryAlerts(FootImbalance):
             "n_windows",
             "total / n_windows AS mean_imbalance",
         )
-        self.alerts.write(batch_no, alerts, replaced=self.windows.written(batch_no))
 
-    def result(self) -> DataFrame:
-        return self.alerts.read()
 
+class WalkSessions(_RunsJob):
+    """Keeps the walks: runs of a subject's readings without a silence of over 30 seconds."""
 
-class WalkSessions(LiveJob):
-    """Keeps the walks: runs of a subject's readings without a silence of over 30 seconds.
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, readings.SESSIONS, "cell")
 
-    Readings are first counted in cells as long as that silence. No walk can end inside a cell, so walks are joined
-    from cells and no subject's readings are ever sorted together.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
-        super().__init__(spark, folder, horizon)
-        self.cells = UpsertTable(spark, f"{folder}/cells", ["folder_id", "window"])
-        self.sessions = ReplaceTable(spark, f"{folder}/sessions", ["folder_id"])
-
-    def updates(self, feed: DataFrame) -> DataFrame:
-        # A reading is late only if all its copies are, so being on time is a second fact that also counts once.
-        facts = feed.selectExpr("*", f"explode(if({IS_LATE}, array('seen'), array('seen', 'on time'))) AS fact")
-        return (
-            self.first_copies(facts, "fact")
-            .groupBy("folder_id", F.window("sampled_at", f"{SESSION_GAP_MICROS} microseconds"))
-            .agg(
-                *named(
-                    first="min(unix_micros(sampled_at))",
-                    last="max(unix_micros(sampled_at))",
-                    **{f"n_{name}": f"count_if(fact = 'seen' AND side = '{side}')" for name, side in SIDES.items()},
-                    n_late="sum(if(fact = 'seen', 1, -1))",
-                )
-            )
-        )
-
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.cells.write(batch_no, batch)
-        counts = {name: ("sum", name) for name in ("n_left", "n_right", "n_late")}
-        sessions = merge_runs(
-            self.cells.touched_by(batch_no, ["folder_id"]), ["folder_id"], SESSION_GAP_MICROS, **counts
-        )
-        timed = sessions.selectExpr(
-            "folder_id", "timestamp_micros(first) AS first_sampled", "timestamp_micros(last) AS last_sampled", *counts
-        )
-        self.sessions.write(batch_no, timed, replaced=self.cells.written(batch_no))
+    def summarise(self, touched: DataFrame) -> DataFrame:
+        return readings.session_cells(touched).selectExpr("*", f"{_minute_of('first')} AS minute")
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return readings.with_session_times(self.standing_runs())

@@ -1,11 +1,10 @@
-import os
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
-from tests.helpers import TIGHT_LIMITS, settings
+from tests.helpers import TIGHT_LIMITS, sample_dir, settings
 from tests.naive.tables import Tables
 
 
@@ -46,7 +45,7 @@ def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> Tables:
 @pytest.fixture(scope="session")
 def sample_tables() -> Tables:
     """The medium-sized sample data set."""
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Tables(sample_dir())
 
 
 @pytest.fixture

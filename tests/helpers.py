@@ -1,10 +1,13 @@
 """Comparing results, and changing settings for the length of a test."""
 
 import math
+import os
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from evenstep.settings import Limits
@@ -34,6 +37,28 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def sample_dir() -> str:
+    """The folder of the medium-sized sample data. Without TEST_DATA_DIR, only the tests that need it are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@contextmanager
+def input_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that is filled with the rows which each stage started by this thread in the meantime has read."""
+    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = (context.statusTracker().getJobInfo(job) for job in engine.statusTracker().getJobIdsForTag(tag))
+    counts += (engine.statusStore().lastStageAttempt(n).inputRecords() for n in {n for job in jobs for n in job.stageIds})
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 

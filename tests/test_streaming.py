@@ -9,7 +9,7 @@ from evenstep.sources.tables import LIVE_SAMPLES, WALK_FILES, WALK_SAMPLES
 from evenstep.streaming import archive, live
 from evenstep.streaming.job import watch
 from tests import made_up
-from tests.helpers import assert_result, rows_of
+from tests.helpers import assert_result, input_rows, rows_of
 from tests.naive import streams as naive
 from tests.naive.tables import Tables
 
@@ -24,9 +24,9 @@ class Feed:
         made_up.write_rows(self.folder / "feed" / f"{self.n_files}.parquet", self.table.name, rows)
         self.n_files += 1
 
-    def run(self, job_type, **options):
-        job = job_type(self.spark, str(self.folder / "job"), **options)
-        job.start(watch(self.spark, self.table, str(self.folder / "feed"), files_per_batch=1)).awaitTermination()
+    def run(self, job_type):
+        job = job_type(self.spark, str(self.folder / "job"))
+        job.start(watch(self.spark, self.table, str(self.folder / "feed"), bytes_per_batch=1)).awaitTermination()
         return job.result()
 
 
@@ -60,6 +60,9 @@ def stopping(job_type):
             "folder_id n_rows n_pairs max_p_x max_p_y",
         ),
         (live.LiveIngest, LIVE_SAMPLES, naive.stream_live_ingest, "*"),
+        (live.WindowVariance, LIVE_SAMPLES, naive.stream_window_variance, "*"),
+        (live.FootImbalance, LIVE_SAMPLES, naive.stream_foot_imbalance, "*"),
+        (live.AsymmetryAlerts, LIVE_SAMPLES, naive.stream_asymmetry_alerts, "*"),
         (live.WalkSessions, LIVE_SAMPLES, naive.stream_walk_sessions, "*"),
     ],
 )
@@ -89,11 +92,11 @@ def test_a_growing_recording_is_filtered_only_from_its_change(spark, tmp_path):
     assert_result(second.groupBy("axis").min("chunk"), [("X", 8), ("Y", 6)])
 
 
-def readings(side, windows, amplitude, offset_ms=0):
+def readings(side, windows, amplitude, offset_ms=0, subject=1):
     times = (
         made_up.START + timedelta(seconds=2 * w, milliseconds=100 * n + offset_ms) for w in windows for n in range(20)
     )
-    return [(1, side, time, *[amplitude * (-1) ** n] * 3, time) for n, time in enumerate(times)]
+    return [(subject, side, time, *[amplitude * (-1) ** n] * 3, time) for n, time in enumerate(times)]
 
 
 def test_late_readings_raise_and_withdraw_an_alert(spark, tmp_path):
@@ -106,11 +109,50 @@ def test_late_readings_raise_and_withdraw_an_alert(spark, tmp_path):
     assert feed.run(live.AsymmetryAlerts).isEmpty()
 
 
-def test_a_horizon_ignores_readings_older_than_it(spark, tmp_path):
+def test_a_wrong_clock_harms_nobody_and_a_reading_days_late_revises_its_window(spark, tmp_path):
+    windows_per_day, feed = 43_200, Feed(spark, LIVE_SAMPLES, tmp_path)
+    feed.send(readings("L", [30 * windows_per_day], 1.0, subject=2) + readings("L", [0, 3 * windows_per_day], 1.0))
+    feed.send(readings("L", [3 * windows_per_day + 1], 1.0) + readings("L", [0], 1.0, offset_ms=50)[:1])
+    windows = feed.run(live.WindowVariance).where("folder_id = 1 AND axis = 'X'")
+    assert rows_of(windows.orderBy("window_start").select("n")) == [(21,), (20,), (20,)]
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
+def test_sessions_are_redone_only_near_a_change(spark, tmp_path):
     feed = Feed(spark, LIVE_SAMPLES, tmp_path)
-    feed.send(readings("L", [5000], 1.0))
-    feed.run(live.WindowVariance, horizon="1 hour")
-    feed.send(readings("L", [0, 4999], 1.0))
-    starts = feed.run(live.WindowVariance, horizon="1 hour").select("window_start").distinct()
-    assert_result(starts, [(made_up.START + timedelta(seconds=2 * window),) for window in (4999, 5000)])
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    # Four walks of minutes; the first two end and begin in the same minute, and a late reading joins the middle two.
+    walks = (range(0, 91, 10), range(110, 301, 10), range(320, 500, 10), range(5000, 5100, 10))
+    batches = [readings("L", [window for walk in walks for window in walk], 1.0), readings("R", [310], 1.0)]
+    for batch in batches:
+        feed.send(batch)
+    made_up.write_tables(tmp_path / "whole", live_samples=batches[0] + batches[1])
+    expected = list(naive.stream_walk_sessions(Tables(str(tmp_path / "whole"))))
+    assert len(expected) == 3
+    assert_result(feed.run(live.WalkSessions), expected)
+    changes = live.WalkSessions(spark, str(tmp_path / "job")).runs.written(1)
+    starts = [(made_up.START + timedelta(seconds=2 * window), window == 320) for window in (110, 320)]
+    assert_result(changes.selectExpr("timestamp_micros(first)", "is_withdrawn").distinct(), starts)
+
+
+def test_a_batch_reads_only_what_it_touches_however_long_the_history(spark, tmp_path):
+    read = {}
+
+    class Counting(live.WindowVariance):
+        def store(self, batch, batch_no):
+            with input_rows(spark) as counts:
+                super().store(batch, batch_no)
+            read[batch_no] = sum(counts)
+
+    feed, sent = Feed(spark, LIVE_SAMPLES, tmp_path), []
+    for batch_no in range(20):
+        # The ids of each batch lie on both sides of all earlier ones, so no range of ids could exclude those.
+        feed.send(batch := [row for sign in (-1, 1) for row in readings("L", range(30), 1.0, subject=sign * (batch_no + 1))])
+        sent += batch
+        if batch_no == 9:
+            feed.run(Counting)
+    feed.send(late := readings("L", [0], 2.0, offset_ms=50, subject=3))
+    result = feed.run(Counting)
+    assert max(read.values()) < 1.1 * read[1]
+    assert not any("/version=3/" in path for path in result.inputFiles())
+    made_up.write_tables(tmp_path / "whole", live_samples=sent + late)
+    assert_result(result, naive.stream_window_variance(Tables(str(tmp_path / "whole"))))
