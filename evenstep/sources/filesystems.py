@@ -1,10 +1,21 @@
 """Reaching single files from the executors, for the formats that Spark has no reader or writer for."""
 
 import re
+from collections.abc import Iterator
+from itertools import batched
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from evenstep.operators.skew import spread
+
+# The folder in which files lie while they are being written.
+UNFINISHED = "_temporary"
+# What tools leave beside the data.
+_BOOKKEEPING = rf"(\A|/)({UNFINISHED}/|(_SUCCESS|\.DS_Store|\.[^/]*\.crc)\Z)"
+_FILES_PER_BATCH = 16
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -18,3 +29,43 @@ def file_system_of(path: str) -> tuple[fs.FileSystem, str]:
     if urlsplit(path).scheme in ("", "file"):
         return fs.LocalFileSystem(), re.sub(r"\Afile:/*", "/", path)
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", path))
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The relative ``path`` and the ``size`` of every file under the qualified ``root``.
+
+    Unlike Spark's own listing, this one has the empty files and those whose names begin with ``_`` or ``.``, and only
+    the entries of ``root`` itself are fetched: the executors list what lies below.
+    """
+    schema = pa.schema({"path": pa.string(), "size": pa.int64()})
+
+    def listing(entries: list[fs.FileInfo], base: str) -> pa.Table:
+        return pa.table([[entry.path[len(base) :].lstrip("/") for entry in entries], [entry.size for entry in entries]], schema=schema)
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = file_system_of(root)
+        for batch in batches:
+            yield batch
+            for folder in batch.filter(batch["size"].is_null())["path"].to_pylist():
+                yield from listing(system.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=True)), base).to_batches()
+
+    system, base = file_system_of(root)
+    top = spark.createDataFrame(listing(system.get_file_info(fs.FileSelector(base)), base))
+    # A folder has no size.
+    found = spread(top, "path").mapInArrow(descend, top.schema).dropna()
+    return found.where(~found["path"].rlike(_BOOKKEEPING))
+
+
+def read_whole(files: DataFrame, root: str) -> DataFrame:
+    """Each ``path`` of ``list_files`` with its ``content``. The files of one folder are dealt over all tasks."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = file_system_of(root)
+        for paths in batched((path for batch in batches for path in batch["path"].to_pylist()), _FILES_PER_BATCH):
+            contents = []
+            for path in paths:
+                with system.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                    contents.append(stream.read())
+            yield pa.record_batch({"path": paths, "content": contents})
+
+    return spread(files.select("path"), "path").mapInArrow(read, "path string, content binary")

@@ -1,17 +1,25 @@
-"""Folders of sensor CSV files: ``<root>/<folder>/<file name>``, one folder per subject or study."""
+"""Folders of sensor CSV files: ``<root>/<folder>/<file name>``, one folder per subject or study.
+
+A folder is known by its whole path below the root, so folders at any depth stay apart. Files that lie in the root
+itself belong to a folder with the root's name.
+"""
 
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterator
+from itertools import groupby
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenstep.operators.skew import with_preceding
+from evenstep.columns import AXIS_COLUMNS
+from evenstep.functions.sql import named
+from evenstep.operators.skew import spread, with_preceding
 from evenstep.settings import Limits
-from evenstep.sources.filesystems import file_system_of, qualified
+from evenstep.sources.filesystems import UNFINISHED, file_system_of, list_files, qualified, read_whole
 from evenstep.sources.tables import with_kind
 from evenstep.sources.uploads import NOT_BLANK, parse_lines, split_lines
 
@@ -19,6 +27,10 @@ from evenstep.sources.uploads import NOT_BLANK, parse_lines, split_lines
 _CONTINUED = "%/%"
 _MAX_SEGMENT = 200
 
+_SCHEME_AND_HOST = r"\A[\w+.-]+:(//[^/]*)?"
+# The paths that Spark's own readers pass over.
+_HIDDEN = r"(\A|/)([.]|_[^/=]*(/|\z))|[.]_COPYING_(/|\z)"
+
 
 def _encode(name: str) -> str:
     """``name`` in characters that any file system takes, and that Spark does not treat as hidden or compressed."""
@@ -32,45 +44,66 @@ def _decode(text: str) -> str:
 
 
 def write_sensor_files(files: DataFrame, root: str) -> None:
-    """Write each ``csv_text`` to its own file, from the executors.
+    """Write each ``csv_text`` to its file in the new folder ``root``; neighbouring rows of one file are its parts.
 
-    A file takes its name only once it is complete, so a task that is retried or lost leaves no partial file.
+    A file takes its name only once it is complete, so a task that is retried or lost leaves no partial file. The files
+    are written by the executors and then counted again, which exposes a folder that they do not share.
     """
-    root = qualified(files.sparkSession, root)
+    spark = files.sparkSession
+    root = qualified(spark, root)
 
-    def write(rows: Iterable[Row]) -> None:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = file_system_of(root)
-        system.create_dir(base)
-        for folder, name, text in rows:
-            path = f"{base}/{_encode(folder)}/{_encode(name)}"
-            hidden = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
+        system.create_dir(f"{base}/{UNFINISHED}")
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        n_files = 0
+        for (folder, name), parts in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
+            path, unfinished = f"{base}/{_encode(folder)}/{_encode(name)}", f"{base}/{UNFINISHED}/{uuid.uuid4().hex}"
+            with system.open_output_stream(unfinished, compression=None) as stream:
+                for *_, text in parts:
+                    stream.write(text.as_buffer())
             system.create_dir(posixpath.dirname(path))
-            with system.open_output_stream(hidden, compression=None) as stream:
-                stream.write(text)
-            system.move(hidden, path)
-
-    # Spark does not list files of zero bytes, so an empty upload is written as one blank line.
-    text = r"binary(coalesce(nullif(csv_text, ''), '\n'))"
-    files.selectExpr("string(folder_id)", "file_name", text).foreachPartition(write)
-
-
-def _with_recording(rows: DataFrame, kind: str) -> DataFrame:
-    """Replace ``path``, a URI, by the key of the recording."""
-    segments = f"split(replace({_decode('path')}, '{_CONTINUED}', ''), '/')"
-    keyed = rows.selectExpr("*", f"{segments} AS segments").selectExpr(
+            system.move(unfinished, path)
+            n_files += 1
+        yield pa.record_batch({"n_files": [n_files]})
+
+    system, base = file_system_of(root)
+    system.create_dir(base)
+    texts = files.selectExpr("string(folder_id) AS folder_id", "file_name", "binary(coalesce(csv_text, '')) AS text")
+    n_written = texts.mapInArrow(write, "n_files long").agg(F.sum("n_files")).first()[0] or 0
+    if (n_found := list_files(spark, root).count()) != n_written:
+        raise OSError(f"{n_written} files were written to {root} but {n_found} are there; do all executors share it?")
+
+
+def write_sensor_lines(lines: DataFrame, root: str) -> None:
+    """Write numbered sensor lines as headerless files. They are formatted in parallel; a file's task only appends."""
+    fields = ", ".join(f"coalesce(string({column}), '')" for column in ("time_text", *AXIS_COLUMNS.values()))
+    text = rf"concat_ws('', sort_array(collect_list(struct(line_no, concat(concat_ws(',', {fields}), '\n') AS line))).line)"
+    part = named(part=f"line_no div {Limits.CHUNK_SIZE.of(lines)}")
+    parts = lines.groupBy("folder_id", "file_name", *part).agg(*named(csv_text=text))
+    write_sensor_files(spread(parts, "folder_id", "file_name").sortWithinPartitions("folder_id", "file_name", "part"), root)
+
+
+def _with_recording(rows: DataFrame, root: str, kind: str) -> DataFrame:
+    """Replace ``path``, which is relative to ``root``, by the key of the recording."""
+    whole = F.replace("path", F.lit(_CONTINUED))
+    placed = F.when(whole.contains("/"), whole).otherwise(F.concat(F.lit(f"{posixpath.basename(root)}/"), whole))
+    keyed = rows.withColumn("path", placed).selectExpr(
         "*",
-        f"{_decode('element_at(segments, -2)')} AS folder_id",
-        f"{_decode('element_at(segments, -1)')} AS file_name",
+        "substring_index(path, '/', -1) AS name",
+        f"{_decode('left(path, length(path) - length(name) - 1)')} AS folder_id",
+        f"{_decode('name')} AS file_name",
     )
-    return with_kind(keyed.drop("path", "segments"), kind)
+    return with_kind(keyed.drop("path", "name"), kind)
 
 
 def scan_lines(spark: SparkSession, root: str, kind: str, min_bytes: int = 0) -> DataFrame:
-    """The non-blank lines of the files over ``min_bytes``, read in parallel splits and numbered across them.
+    """The non-blank lines of the visible files over ``min_bytes``, read in parallel splits and numbered across them.
 
     Spark keeps the order of lines only within a split, so that order is noted at the scan as ``arrival``,
     together with the byte offset ``split_start``.
     """
+    root = qualified(spark, root)
     lines = (
         spark.read.text(root, recursiveFileLookup=True)
         .where(f"_metadata.file_size > {min_bytes}")
@@ -79,20 +112,23 @@ def scan_lines(spark: SparkSession, root: str, kind: str, min_bytes: int = 0) ->
         .withColumn("arrival", F.monotonically_increasing_id())
     )
     counted = with_preceding(lines, ["path"], ["arrival"], "split_start", line_no=("sum", "1"))
-    return _with_recording(counted.withColumn("line_no", F.expr("line_no + 1")), kind)
+    absolute = F.regexp_replace(F.expr(_decode("path")), _SCHEME_AND_HOST, "")
+    relative = F.substr(absolute, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root).rstrip("/")) + 2))
+    return _with_recording(counted.withColumns({"line_no": F.expr("line_no + 1"), "path": relative}), root, kind)
 
 
 def read_sensor_files(spark: SparkSession, root: str, kind: str, keep_empty: bool = False) -> DataFrame:
-    """The sensor lines of all files under ``root``. A file's ``folder_id`` is the name of its folder, as text.
+    """The sensor lines of all files under ``root``, hidden ones too. ``folder_id`` is the folder's path, as text.
 
     Ordinary files are read whole, which numbers their lines without a shuffle; very large ones are read in splits.
-    With ``keep_empty``, a file of blank lines appears as one line numbered 0, so that its folder is not overlooked.
+    With ``keep_empty``, a file without lines appears as one line numbered 0, so that it is not overlooked.
     """
-    files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
+    root = qualified(spark, root)
+    files = list_files(spark, root)
     limit = Limits.WHOLE_FILE_BYTES.of(files)
-    is_small = f"_metadata.file_size <= {limit}"
-    texts = files.where(is_small).selectExpr("_metadata.file_path AS path", "string(content) AS csv_text")
-    lines = split_lines(_with_recording(texts, kind), rebalance=False)
-    if not files.where(f"NOT {is_small}").isEmpty():
+    is_split = (F.col("size") > limit) & ~F.col("path").rlike(_HIDDEN)
+    texts = read_whole(files.where(~is_split), root).selectExpr("path", "string(content) AS csv_text")
+    lines = split_lines(_with_recording(texts, root, kind), rebalance=False)
+    if files.where(is_split).count():
         lines = lines.unionByName(scan_lines(spark, root, kind, limit).select(*lines.columns))
     return parse_lines(lines if keep_empty else lines.where("line IS NOT NULL")).drop("line")
