@@ -144,6 +144,7 @@ def map_chunks(
     margin: int = 0,
     with_lines: bool = False,
     combine: Combine | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per chunk of every series, with the ``fields`` that ``kernel`` returns for it.
 
@@ -154,6 +155,7 @@ def map_chunks(
         margin: how many values the kernel needs on either side of its own.
         with_lines: whether the kernel reads ``line_nos``.
         combine: applied to the rows of long recordings alone, to turn results per chunk into results per series.
+        counts: the stored ``count`` of each recording's rows, which spares the scan that would take it.
     """
     size = chunk_size(samples, protocol)
 
@@ -165,7 +167,7 @@ def map_chunks(
         yield axis, n_rows, length, chunk, start, stop, *result
 
     all_fields = f"{_CHUNK_FIELDS}, {fields}"
-    short, long = split_by_size(samples, RECORDING, size)
+    short, long = split_by_size(samples, RECORDING, size, counts)
     whole = _map_short(short, run, all_fields, protocol, axes)
     if long is None:
         return whole
@@ -173,9 +175,9 @@ def map_chunks(
     return whole.unionByName(combine(parts) if combine else parts, allowMissingColumns=True)
 
 
-def recordings_of(chunks: DataFrame) -> DataFrame:
-    """One row per recording of the chunks of all axes, with its ``n_rows``."""
-    return chunks.where(f"axis = '{AXES[0]}' AND chunk = 0").select(*RECORDING, "n_rows")
+def recordings_of(chunks: DataFrame, *columns: str) -> DataFrame:
+    """One row per recording of the chunks, with its ``n_rows`` and the ``columns`` of its first forward chunk."""
+    return chunks.where(f"axis = '{AXES[0]}' AND chunk = 0").select(*RECORDING, "n_rows", *columns)
 
 
 def label_chunks(chunks: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Faults of the sensor or the link that the analysis would pass over in silence."""
 
-from functools import partial, reduce
-
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
@@ -15,6 +13,14 @@ from evenstep.operators.skew import merge_runs, with_preceding
 from evenstep.settings import STANDARD
 from evenstep.workspace import materialize
 
+# A sensor is stuck from this many equal lines on.
+STUCK_LINES = 10
+# A spike lies this far, and this many median deviations, from the median of this many neighbours a side.
+SPIKE_DISTANCE = 15
+SPIKE_DEVIATIONS = 8
+SPIKE_RADIUS = 10
+FAULT_REACH = max(SPIKE_RADIUS, STUCK_LINES - 1)
+
 
 def missing_runs(samples: DataFrame) -> DataFrame:
     """Per axis, the maximal runs of lines that are lost or hold no finite value; ``n_lost`` counts the former."""
@@ -42,7 +48,7 @@ def missing_runs(samples: DataFrame) -> DataFrame:
     )
 
 
-def stuck_runs(samples: DataFrame, min_lines: int = 10) -> DataFrame:
+def stuck_runs(samples: DataFrame, min_lines: int = STUCK_LINES) -> DataFrame:
     """Per axis, the maximal runs of at least ``min_lines`` consecutive lines with the same finite value."""
     columns = AXIS_COLUMNS.values()
     previous = {f"previous_{c}": ("last", f"coalesce({c}, float('NaN'))") for c in columns}
@@ -59,47 +65,71 @@ def stuck_runs(samples: DataFrame, min_lines: int = 10) -> DataFrame:
     return runs.where(f"n_lines >= {min_lines}")
 
 
-def _row_medians(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def row_medians(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The median of the ``counts`` least values of each row."""
     ascending, row = np.sort(rows, axis=1), np.arange(len(rows))
     return (ascending[row, (counts - 1) // 2] + ascending[row, counts // 2]) / 2
 
 
-def spikes(samples: DataFrame, radius: int = 10, min_distance: float = 15, min_deviations: float = 8) -> DataFrame:
+def _hampel(values: np.ndarray, radius: int, min_distance: float, min_deviations: float) -> tuple[np.ndarray, ...]:
+    """The indices of the spikes among ``values``, with the median and the median deviation around each."""
+    if np.ptp(values) <= min_distance:
+        return np.empty(0, np.int64), np.empty(0), np.empty(0)
+    windows = sliding_window_view(np.pad(values, radius, constant_values=np.inf), 2 * radius + 1)
+    positions = np.arange(len(values))
+    counts = np.minimum(positions, radius) + 1 + np.minimum(positions[::-1], radius)
+    medians = row_medians(windows, counts)
+    far = np.flatnonzero(np.abs(values - medians) > min_distance)
+    deviations = row_medians(np.abs(windows[far] - medians[far, None]), counts[far])
+    is_spike = np.abs(values[far] - medians[far]) > min_deviations * deviations
+    return far[is_spike], medians[far[is_spike]], deviations[is_spike]
+
+
+def spikes(
+    samples: DataFrame,
+    radius: int = SPIKE_RADIUS,
+    min_distance: float = SPIKE_DISTANCE,
+    min_deviations: float = SPIKE_DEVIATIONS,
+) -> DataFrame:
     """The values that Hampel's test finds far from the median of themselves and ``radius`` neighbours a side."""
 
     def find_spikes(chunk: Chunk) -> tuple:
-        if np.ptp(chunk.values) <= min_distance:
-            return ()
-        padding = np.full(radius, np.inf)
-        windows = sliding_window_view(np.concatenate([padding, chunk.values, padding]), 2 * radius + 1)[chunk.own]
-        positions = np.arange(chunk.start, chunk.stop)
-        counts = np.minimum(positions, radius) + 1 + np.minimum(chunk.length - 1 - positions, radius)
-        values, medians = chunk.values[chunk.own], _row_medians(windows, counts)
-        far = np.flatnonzero(np.abs(values - medians) > min_distance)
-        deviations = _row_medians(np.abs(windows[far] - medians[far, None]), counts[far])
-        return chunk.line_nos[chunk.own][far], values[far], medians[far], deviations
+        found, medians, deviations = _hampel(chunk.values, radius, min_distance, min_deviations)
+        is_own = (found >= chunk.own.start) & (found < chunk.own.stop)
+        return chunk.line_nos[found[is_own]], chunk.values[found[is_own]], medians[is_own], deviations[is_own]
 
     fields = "line_no array<bigint>, accel array<double>, local_median array<double>, local_mad array<double>"
-    return (
-        map_chunks(samples, find_spikes, fields, STANDARD.untrimmed(), margin=radius, with_lines=True)
-        .selectExpr(*SERIES, "inline(arrays_zip(line_no, accel, local_median, local_mad))")
-        .where(f"abs(accel - local_median) > {min_deviations} * local_mad")
-    )
+    chunks = map_chunks(samples, find_spikes, fields, STANDARD.untrimmed(), margin=radius, with_lines=True)
+    return chunks.selectExpr(*SERIES, "inline(arrays_zip(line_no, accel, local_median, local_mad))")
+
+
+def find_faults(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value of an untrimmed chunk is stuck, and whether it is a spike; this looks ``FAULT_REACH`` far."""
+    run = np.append(0, np.cumsum((np.diff(chunk.values) != 0) | (np.diff(chunk.line_nos) != 1)))
+    is_spike = np.zeros(len(run), bool)
+    is_spike[_hampel(chunk.values, SPIKE_RADIUS, SPIKE_DISTANCE, SPIKE_DEVIATIONS)[0]] = True
+    return np.bincount(run)[run] >= STUCK_LINES, is_spike
 
 
 def fault_totals(samples: DataFrame) -> DataFrame:
-    """One row per recording with its counts of faulty values, and the share of all it should have that are sound."""
-    totals = ("n_missing", "n_stuck", "n_spikes")
-    findings = (
-        samples.selectExpr(*RECORDING, f"{len(AXIS_COLUMNS)} * line_no AS n_expected"),
-        missing_runs(samples).selectExpr(*RECORDING, "n_lines AS n_missing"),
-        stuck_runs(samples).selectExpr(*RECORDING, "n_lines AS n_stuck"),
-        spikes(samples).selectExpr(*RECORDING, "1L AS n_spikes"),
-    )
+    """One row per recording with its counts of faulty values, and the share of all it should have that are sound.
+
+    Every line up to the last should have three values, unless it is a header.
+    """
+
+    def count_faults(chunk: Chunk) -> tuple:
+        return tuple(int(flags[chunk.own].sum()) for flags in (chunk.line_nos > 0, *find_faults(chunk)))
+
+    is_header = f"line_no = 1 AND time_text = 'time' AND coalesce({', '.join(AXIS_COLUMNS.values())}) IS NULL"
+    n_expected = f"{len(AXIS_COLUMNS)} * (max(line_no) - max(if({is_header}, 1, 0)))"
+    counts = materialize(samples.groupBy(*RECORDING).agg(*named(count="count(*)", n_expected=n_expected)))
+    totals = ("n_finite", "n_stuck", "n_spikes")
+    fields = ", ".join(f"{name} bigint" for name in totals)
     return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings)
+        map_chunks(samples, count_faults, fields, STANDARD.untrimmed(), margin=FAULT_REACH, with_lines=True, counts=counts)
         .groupBy(*RECORDING)
-        .agg(*named(n_expected="max(n_expected)", **{name: f"coalesce(sum({name}), 0)" for name in totals}))
+        .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in totals}))
+        .join(counts, list(RECORDING))
+        .selectExpr(*RECORDING, "n_expected", "n_expected - n_finite AS n_missing", "n_stuck", "n_spikes")
         .selectExpr("*", "1 - try_divide(n_missing + n_stuck + n_spikes, n_expected) AS sound_share")
     )

@@ -54,12 +54,15 @@ class SplitGroups(Groups):
         return Lookup.of(exact_quantiles(rows, self.keys, value, **{name: 0.5})).join_to(rows, self.keys)
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], max_rows: int, counts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the keys that have at most ``max_rows``, and those of the larger keys if there are any.
 
-    The keys of ``rows`` are counted at once, so they should be cheap to read.
+    Unless ``counts`` has the ``count`` of each key, the keys are counted at once, so they should be cheap to read.
     """
-    large = KeySet(rows.groupBy(*keys).count().where(f"count > {max_rows}").drop("count"))
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    large = KeySet(counts.where(f"count > {max_rows}").select(*keys))
     return (rows, None) if large.is_empty else (large.outside(rows), large.within(rows))
 
 

@@ -75,6 +75,7 @@ def map_filtered(
     axes: Sequence[str] = AXES,
     margin: int = 0,
     combine: Combine | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """``map_chunks`` over the series after the zero-phase low-pass of their axis."""
     if protocol.min_length < MIN_SERIES_LENGTH:
@@ -83,9 +84,8 @@ def map_filtered(
     def smooth(chunk: Chunk) -> tuple:
         return kernel(chunk._replace(values=butterworth.zero_phase(chunk.values, protocol.cutoffs[chunk.axis])))
 
-    return map_chunks(
-        samples, smooth, fields, protocol, axes=axes, margin=margin + filter_reach(protocol), combine=combine
-    )
+    margin += filter_reach(protocol)
+    return map_chunks(samples, smooth, fields, protocol, axes=axes, margin=margin, combine=combine, counts=counts)
 
 
 def filtered_chunks(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
@@ -102,7 +102,10 @@ def unpack_chunks(chunks: DataFrame, labels: Sequence[str] = SERIES) -> DataFram
 def filtered_with_moments(
     samples: DataFrame, protocol: Protocol = STANDARD, axes: Sequence[str] = AXES, margin: int = 0
 ) -> DataFrame:
-    """Chunks of smoothed ``values`` from position ``first``, with the ``mean`` and ``squares`` of the whole series."""
+    """Chunks of smoothed ``values`` from position ``first``, with the ``mean`` and ``squares`` of the whole series.
+
+    An axis without a series keeps its row of length 0, so the pairs can be found from these chunks too.
+    """
 
     def describe(chunk: Chunk) -> tuple:
         wide = chunk.around(margin, margin)
@@ -113,5 +116,4 @@ def filtered_with_moments(
         return totals.drop("mean", "squares").withColumnsRenamed({"all_mean": "mean", "all_squares": "squares"})
 
     fields = f"first bigint, values array<double>, {MOMENT_FIELDS}"
-    chunks = map_filtered(samples, describe, fields, protocol, axes=axes, margin=margin, combine=over_series)
-    return chunks.where("length > 0")
+    return map_filtered(samples, describe, fields, protocol, axes=axes, margin=margin, combine=over_series)

@@ -1,16 +1,16 @@
 """Strides, found at the peaks of the forward acceleration, and the rhythm of a walk."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from evenstep.columns import FOLDER, PAIR, RECORDING
+from evenstep.columns import FOLDER, RECORDING
 from evenstep.functions.kernels import flat_map_rows
 from evenstep.functions.names import with_name_parts
 from evenstep.functions.sql import double, named
 from evenstep.functions.vectors import best_of, sum_of_arrays
-from evenstep.operators.pairs import by_side, find_pairs, members
+from evenstep.operators.pairs import pair_recordings
 from evenstep.operators.series import filtered_with_moments
 from evenstep.settings import FLAT_VARIANCE, SAMPLE_RATE_HZ, STANDARD, WHOLE_WALK, Protocol
 
@@ -30,6 +30,9 @@ PHASES_PCT = range(0, 101, 10)
 
 IS_MOVING = f"squares >= {double(FLAT_VARIANCE)} * (length - 1)"
 
+# Takes a chunk's values and the indices at which its strides begin and end, and returns arrays with a value per stride.
+Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+
 
 def _find_strides(values: np.ndarray, mean: float, own: range) -> tuple[np.ndarray, np.ndarray]:
     """The indices at which strides begin and end, for those that begin at one of a chunk's ``own`` indices."""
@@ -48,38 +51,80 @@ def _forward_chunks(samples: DataFrame, protocol: Protocol) -> DataFrame:
     return filtered_with_moments(samples, protocol, FORWARD, margin=STRIDE_LENGTHS[-1] + PEAK_RADIUS)
 
 
-def strides(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
-    """One row per stride, from a peak to the next, with its ``duration_s``, its ``peak`` and its ``trough``."""
+def _each_stride(samples: DataFrame, protocol: Protocol, measure: Measure, **types: str) -> DataFrame:
+    """A row per stride with its recording's ``n_rows``, its ``start_pos``, ``end_pos`` and ``duration_s``, and the
+    columns ``types`` that ``measure`` returns. A chunk without strides keeps one row of nulls."""
 
-    def describe_strides(values: np.ndarray, mean: float, first: int, start: int, stop: int) -> Iterator[tuple]:
+    def measure_strides(values: np.ndarray, mean: float, first: int, start: int, stop: int) -> Iterator[tuple]:
+        if start == stop:
+            yield ()
+            return
         begins, ends = _find_strides(values, mean, range(start - first, stop - first))
-        troughs = np.minimum.reduceat(values, np.column_stack([begins, ends]).ravel())[::2]
-        yield first + begins, first + ends, values[begins], troughs.copy()
+        yield first + begins, first + ends, *measure(values, begins, ends)
 
-    fields = "start_pos array<bigint>, end_pos array<bigint>, peak array<double>, trough array<double>"
-    found = flat_map_rows(_forward_chunks(samples, protocol), RECORDING, describe_strides, fields)
-    unpacked = found.selectExpr(*RECORDING, "inline(arrays_zip(start_pos, end_pos, peak, trough))")
+    types = {"start_pos": "bigint", "end_pos": "bigint", **types}
+    fields = ", ".join(f"{name} array<{kind}>" for name, kind in types.items())
+    found = flat_map_rows(_forward_chunks(samples, protocol), [*RECORDING, "n_rows"], measure_strides, fields)
+    unpacked = found.selectExpr(*RECORDING, "n_rows", f"inline_outer(arrays_zip({', '.join(types)}))")
     return unpacked.selectExpr("*", f"(end_pos - start_pos) / {SAMPLE_RATE_HZ} AS duration_s")
 
 
+def _by_pair(found: DataFrame, protocol: Protocol, **summaries: str) -> DataFrame:
+    """For every pair, SQL aggregates over the strides of each foot, as ``<name>_left`` and ``<name>_right``."""
+    return pair_recordings(found.groupBy(*RECORDING, "n_rows").agg(*named(**summaries)), protocol, list(summaries))
+
+
+def _peaks_and_troughs(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    return values[begins], np.minimum.reduceat(values, np.column_stack([begins, ends]).ravel())[::2].copy()
+
+
+def _lengths_and_peak_speeds(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Integrate each stride twice. Its velocity ends as it began, which removes drift, and is zero at its least."""
+    n_steps = (ends - begins)[:, None]
+    # Strides are padded to one length by repeating their last sample, with steps of no duration.
+    steps = np.minimum(np.arange(STRIDE_LENGTHS[-1] + 1), n_steps)
+    seconds = np.diff(steps) / SAMPLE_RATE_HZ
+
+    def trapezoids(heights: np.ndarray) -> np.ndarray:
+        return (heights[:, 1:] + heights[:, :-1]) / 2 * seconds
+
+    velocities = np.pad(trapezoids(values[begins[:, None] + steps]).cumsum(axis=1), ((0, 0), (1, 0)))
+    velocities -= velocities[:, -1:] * steps / n_steps
+    velocities -= velocities.min(axis=1, keepdims=True)
+    return trapezoids(velocities).sum(axis=1), velocities.max(axis=1)
+
+
+def strides(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
+    """One row per stride, from a peak to the next, with its ``duration_s``, its ``peak`` and its ``trough``."""
+    found = _each_stride(samples, protocol, _peaks_and_troughs, peak="double", trough="double")
+    return found.where("start_pos IS NOT NULL").drop("n_rows")
+
+
 def compare_strides(samples: DataFrame, protocol: Protocol = WHOLE_WALK) -> DataFrame:
     """For every pair: each foot's number of strides, their mean duration and its scatter, and the ratio of swings."""
-    summaries = (
-        strides(samples, protocol)
-        .groupBy(*RECORDING)
-        .agg(*named(n="count(*)", duration="avg(duration_s)", sd="stddev_samp(duration_s)", swing="avg(peak - trough)"))
+    both = _by_pair(
+        _each_stride(samples, protocol, _peaks_and_troughs, peak="double", trough="double"),
+        protocol,
+        n="count(start_pos)",
+        duration="avg(duration_s)",
+        cv="stddev_samp(duration_s) / avg(duration_s)",
+        swing="avg(peak - trough)",
     )
-    feet = members(find_pairs(samples, protocol))
-    columns = {
-        **by_side("max(coalesce(n, 0))", "n_"),
-        **by_side("max(duration)", "duration_"),
-        **by_side("max(sd / duration)", "cv_"),
-        **by_side("max(swing)", "swing_"),
-    }
-    both = feet.join(summaries, list(RECORDING), "left").groupBy(*PAIR).agg(*named(**columns))
     return both.selectExpr("*", "swing_left / swing_right AS swing_ratio")
 
 
+def compare_speeds(samples: DataFrame, protocol: Protocol = WHOLE_WALK) -> DataFrame:
+    """For every pair, in metres and seconds: each foot's ``distance``, stride ``length``, ``speed`` and ``peak_speed``."""
+    return _by_pair(
+        _each_stride(samples, protocol, _lengths_and_peak_speeds, metres="double", fastest="double"),
+        protocol,
+        distance="coalesce(sum(metres), 0d)",
+        length="avg(metres)",
+        speed="sum(metres) / sum(duration_s)",
+        peak_speed="avg(fastest)",
+    )
+
+
 def mean_cycles(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
     """Per folder and foot, the mean and spread of the forward acceleration at each ``phase_pct`` of a stride."""
 
@@ -89,7 +134,7 @@ def mean_cycles(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
         yield (np.interp(places.ravel(), np.arange(len(values)), values),)
 
     foot = [*FOLDER, "side"]
-    chunks = with_name_parts(_forward_chunks(samples, protocol)).where("side IS NOT NULL")
+    chunks = with_name_parts(_forward_chunks(samples, protocol)).where("side IS NOT NULL AND length > 0")
     return (
         flat_map_rows(chunks, foot, sample_cycles, "cycles array<double>")
         .selectExpr(*foot, "posexplode(cycles) AS (i, accel)")

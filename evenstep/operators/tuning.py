@@ -8,7 +8,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from evenstep.columns import AXES, COHORTS, FOLDER, SERIES
+from evenstep.columns import AXES, COHORTS, FOLDER, RECORDING, SERIES
 from evenstep.functions import butterworth
 from evenstep.functions.sql import double, doubles, named
 from evenstep.operators.chunks import Chunk, map_chunks
@@ -19,6 +19,7 @@ from evenstep.operators.skew import over
 from evenstep.operators.slices import SLICE_FIELDS, measure_slices, sliced_chunks, with_folder_context
 from evenstep.operators.symmetry import axis_findings, compare_sides, summarise_series, verdicts
 from evenstep.settings import SAMPLE_RATE_HZ, STANDARD, WHOLE_WALK, Protocol
+from evenstep.workspace import materialize
 
 # Candidate p-value thresholds: 1, 2 and 5 times each power of ten from 1e-12 to 1e-1.
 THRESHOLDS = tuple(float(f"{digit}e{power}") for power in range(-12, 0) for digit in (1, 2, 5))
@@ -102,14 +103,15 @@ def sweep_trims_and_slices(
 
     def sliced(trim: int) -> DataFrame:
         trimmed = replace(WHOLE_WALK, head_rows=trim, tail_values=trim, slice_size=int(np.lcm.reduce(slice_sizes)))
-        chunks = map_filtered(samples, try_sizes, f"by_size array<struct<slice_size int, {SLICE_FIELDS}>>", trimmed)
+        by_size = f"by_size array<struct<slice_size int, {SLICE_FIELDS}>>"
+        chunks = map_filtered(samples, try_sizes, by_size, trimmed, counts=counts)
         # A file without a series keeps its place in every setting, or a second file of its trial would take it.
         each_size = f"posexplode(array({', '.join(map(str, slice_sizes))})) AS (size_no, slice_size)"
         sizes = chunks.selectExpr("*", each_size)
         fields = (f"by_size[size_no].{name} AS {name}" for name in ("n_slices", "first_slice", "variances"))
         return sizes.selectExpr(*SERIES, "n_rows", f"{trim} AS trim_rows", "slice_size", *fields)
 
-    setting = ["trim_rows", "slice_size"]
+    counts, setting = materialize(samples.groupBy(*RECORDING).count()), ["trim_rows", "slice_size"]
     chunks = in_cohorts(reduce(DataFrame.unionByName, map(sliced, trims)))
     comparisons = compare_sides(summarise_series(chunks, WHOLE_WALK, setting), setting)
     tests = comparisons.select(*setting, "cohort", "axis", "p_value")

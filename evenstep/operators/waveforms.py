@@ -13,9 +13,8 @@ from evenstep.columns import PAIR, PAIR_AXIS
 from evenstep.functions.kernels import flat_map_rows
 from evenstep.functions.sql import named
 from evenstep.functions.vectors import best_of, sum_of_arrays
-from evenstep.operators.chunks import chunk_size, scatter, stitch
-from evenstep.operators.layout import lay_out, series_lengths
-from evenstep.operators.pairs import find_pairs, pair_recordings, with_pair
+from evenstep.operators.chunks import chunk_size, recordings_of, scatter, stitch
+from evenstep.operators.pairs import pair_recordings, with_pair
 from evenstep.operators.series import filtered_with_moments
 from evenstep.operators.skew import spread
 from evenstep.operators.strides import FORWARD, IS_MOVING, MIN_RHYTHM_LENGTH
@@ -61,8 +60,10 @@ def _shifted_products(lead: np.ndarray, about_lead: dict, other: np.ndarray, abo
 
 def correlate_feet(samples: DataFrame, protocol: Protocol = WHOLE_WALK) -> DataFrame:
     """Per pair and axis, the mean product of the standardised traces at their best shift and at none."""
-    series = filtered_with_moments(samples, protocol).where(f"length >= {MIN_RHYTHM_LENGTH} AND {IS_MOVING}")
-    chunks = with_pair(series, find_pairs(samples, protocol)).selectExpr("*", "side = 'L' AS is_lead", "1d AS slope")
+    filtered = materialize(filtered_with_moments(samples, protocol))
+    series = filtered.where(f"length >= {MIN_RHYTHM_LENGTH} AND {IS_MOVING}")
+    pairs = pair_recordings(recordings_of(filtered), protocol)
+    chunks = with_pair(series, pairs).selectExpr("*", "side = 'L' AS is_lead", "1d AS slope")
     tiles = _tiles(chunks, chunk_size(samples, protocol), list(PAIR_AXIS))
     return (
         flat_map_rows(tiles, PAIR_AXIS, _shifted_products, "total array<double>, n array<bigint>")
@@ -119,10 +120,11 @@ def warp_distances(samples: DataFrame, protocol: Protocol = WHOLE_WALK) -> DataF
     are then chained, in a tree for very long walks.
     """
     size = chunk_size(samples, protocol)
-    pairs = pair_recordings(series_lengths(lay_out(samples, protocol, FORWARD)), protocol, ["length"])
+    filtered = materialize(filtered_with_moments(samples, protocol, FORWARD))
+    pairs = pair_recordings(recordings_of(filtered, "length"), protocol, ["length"])
     labels = [*PAIR, "length_left", "length_right"]
     longer, shorter = "greatest(length_left, length_right)", "least(length_left, length_right)"
-    series = filtered_with_moments(samples, protocol, FORWARD).where(IS_MOVING)
+    series = filtered.where(IS_MOVING)
     chunks = with_pair(series, pairs.where(f"{shorter} > 0"), labels).selectExpr(
         "*",
         "(side = 'L') = (length_left >= length_right) AS is_lead",

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evenstep.columns import SIDES
 from evenstep.operators import activity, features, strides, waveforms
 from evenstep.plans import SUBJECT_ID, TRIAL
 from evenstep.sources.tables import WALK_SAMPLES
@@ -32,6 +33,12 @@ def stride_symmetry(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stride_length_and_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trial, how far and how fast each foot moves, from its forward acceleration integrated over each stride."""
+    measures = (f"{name}_{side}" for name in ("distance", "length", "speed", "peak_speed") for side in SIDES)
+    return strides.compare_speeds(WALK_SAMPLES.read(spark, data_dir)).selectExpr(SUBJECT_ID, TRIAL, *measures)
+
+
 def mean_stride_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's average stride per foot, which shows where in the stride the feet differ."""
     cycles = strides.mean_cycles(WALK_SAMPLES.read(spark, data_dir))

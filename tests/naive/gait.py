@@ -1,7 +1,7 @@
 """Bouts, strides, rhythm and shape."""
 
 import math
-from itertools import groupby, pairwise, product
+from itertools import accumulate, groupby, pairwise, product
 
 import numpy as np
 
@@ -63,6 +63,24 @@ def stride_symmetry(tables):
         yield subject, trial, *map(len, strides), *map(mean, durations), *scatter, ratio(*swings)
 
 
+def _velocities(accelerations: list[float]) -> list[float]:
+    integral = list(accumulate(((a + b) / 20 for a, b in pairwise(accelerations)), initial=0))
+    level = [value - integral[-1] * i / (len(integral) - 1) for i, value in enumerate(integral)]
+    return [value - min(level) for value in level]
+
+
+def stride_length_and_speed(tables):
+    def measures(foot: Recording) -> tuple:
+        strides = _strides(foot)
+        velocities = [_velocities(foot.filtered("X")[start : end + 1]) for start, end, *_ in strides]
+        lengths = [sum((a + b) / 20 for a, b in pairwise(own)) for own in velocities]
+        speed = sum(lengths) / sum(stride[2] for stride in strides) if strides else None
+        return float(sum(lengths)), mean(lengths), speed, mean([max(own) for own in velocities])
+
+    for subject, trial, *feet in tables.trials:
+        yield subject, trial, *(value for both in zip(*map(measures, feet)) for value in both)
+
+
 def mean_stride_cycle(tables):
     points = []
     for r in (r for r in tables.walks if r.side):

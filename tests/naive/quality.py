@@ -70,7 +70,10 @@ def recording_fault_summary(tables):
     spikes = grouped((row[:2], 1) for row in spike_samples(tables))
     for r in tables.walks:
         counts = [sum(fault.get(r.key, [])) for fault in (missing, stuck, spikes)]
-        yield *r.key, 3 * max(r.lines), *counts, 1 - sum(counts) / (3 * max(r.lines))
+        n_in_header = 3 * (r.lines.get(1) == ("time", None, None, None))
+        counts[0] -= n_in_header
+        n_expected = 3 * max(r.lines) - n_in_header
+        yield *r.key, n_expected, *counts, 1 - sum(counts) / n_expected
 
 
 def _blocks(recording) -> set[tuple]:
