@@ -6,9 +6,13 @@ linear in the number of recordings, however tightly they cluster.
 
 In each pass the subjects are also dealt into two teams, and recordings only look at the other team. A subject with
 very many similar walks thus never crowds out its own candidates.
+
+A fixed number of passes finds a smaller share of the true neighbours as the archive grows. So a sample of recordings
+is also searched exactly, and passes are added until that sample's recall is high enough.
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +21,20 @@ from pyspark.sql import functions as F
 
 from evenstep.columns import RECORDING
 from evenstep.functions.kernels import flat_map_rows
-from evenstep.functions.sql import each_of, named
+from evenstep.functions.sql import each_of, is_finite, named
 from evenstep.operators.features import FEATURES
 from evenstep.operators.groups import Groups, per_group
 from evenstep.operators.lookups import Lookup
-from evenstep.operators.skew import spread
+from evenstep.operators.skew import over, spread
 from evenstep.workspace import materialize
 
 # The curve's grid has 32 bits a side: cells of this many per m/s², starting somewhere in the second quarter.
 _CELLS_PER_UNIT = 2**16
 
+_MAX_WINDOW = 1024
+_MAX_SEARCHES = 64
+_N_PROBES = 400
+
 
 def _curve_position(n_passes: int, seed: int) -> Column:
     """The place of ``point`` on the curve of ``pass_no``: the bits of its grid coordinates, interleaved."""
@@ -44,15 +52,15 @@ def _curve_position(n_passes: int, seed: int) -> Column:
     return z_order("point", "pass_no")
 
 
-def _team_code(points: DataFrame, k: int) -> Column:
+def _team_code(points: DataFrame, k: int, seed: int) -> Column:
     """A number per subject whose bits are its teams.
 
     The first ``k + 1`` subjects get different low bits, so everyone faces at least ``k`` other subjects, or all.
     """
-    low_bits = F.pmod(F.xxhash64("folder_id", F.lit(0)), F.lit(1 << k.bit_length()))
+    low_bits = F.pmod(F.xxhash64("folder_id", F.lit(seed)), F.lit(1 << k.bit_length()))
     for number, (subject,) in enumerate(points.select("folder_id").distinct().orderBy("folder_id").take(k + 1)):
         low_bits = F.when(F.col("folder_id") == subject, number).otherwise(low_bits)
-    return F.shiftleft(F.xxhash64("folder_id"), k.bit_length()).bitwiseOR(low_bits)
+    return F.shiftleft(F.xxhash64(F.lit(seed), "folder_id"), k.bit_length()).bitwiseOR(low_bits)
 
 
 def _rank_by_team(rows: DataFrame, passes: Groups) -> DataFrame:
@@ -68,15 +76,8 @@ def _pack(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     return packed.selectExpr(*keys, f"members.id AS {prefix}ids", f"flatten(members.point) AS {prefix}points")
 
 
-def nearest_of_others(
-    features: DataFrame, k: int = 5, n_passes: int = 12, window: int = 512, seed: int = 0
-) -> DataFrame:
-    """For each recording, the ``k`` closest found among other folders: ``other``, its ``distance`` and its ``place``.
-
-    A pass compares a recording with up to twice ``window`` others. More of either finds more of the true neighbours.
-    """
-    if not k.bit_length() <= n_passes <= 64:
-        raise ValueError(f"n_passes must be from {k.bit_length()} to 64")
+def _search(points: DataFrame, k: int, n_passes: int, window: int, seed: int) -> DataFrame:
+    """For each ``id``, the ``k`` closest ``other_id`` of each pass, with their ``distance``."""
 
     def closest(
         ids: np.ndarray, points: np.ndarray, other_ids: np.ndarray, other_points: np.ndarray
@@ -87,11 +88,9 @@ def nearest_of_others(
         best = remoteness.argpartition(n - 1, axis=1)[:, :n]
         yield ids.repeat(n), other_ids[best].ravel(), np.linalg.norm(others[best] - own[:, None], axis=2).ravel()
 
-    points = materialize(
-        features.selectExpr(*RECORDING, f"array({', '.join(FEATURES)}) AS point", "monotonically_increasing_id() AS id")
-    )
     entries = (
-        points.select("*", _team_code(points, k).alias("code"), F.expr(each_of(range(n_passes))).alias("pass_no"))
+        points.withColumn("code", _team_code(points, k, seed))
+        .withColumn("pass_no", F.expr(each_of(range(n_passes))))
         .selectExpr(
             "id", "point", "pass_no", "int(getbit(code, pass_no)) AS team", "xxhash64(folder_id, file_name) AS lot"
         )
@@ -110,14 +109,66 @@ def nearest_of_others(
         f"own_rank div {window} AS tile",
     )
     tiles = Lookup.of(candidates).join_to(_pack(spread(seekers, *block, "tile"), [*block, "tile"], ""), block)
-    found = (
-        flat_map_rows(tiles, [], closest, "id array<bigint>, other_id array<bigint>, distance array<double>")
-        .selectExpr("inline(arrays_zip(id, other_id, distance))")
-        .groupBy("id")
+    found = flat_map_rows(tiles, [], closest, "id array<bigint>, other_id array<bigint>, distance array<double>")
+    return found.selectExpr("inline(arrays_zip(id, other_id, distance))")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return (
+        found.groupBy("id")
         .agg(*named(best=f"slice(sort_array(collect_set(struct(distance, other_id))), 1, {k})"))
         .selectExpr("id", "posexplode(best) AS (i, found)")
         .selectExpr("id", "i + 1 AS place", "found.*")
     )
+
+
+def _true_reach(points: DataFrame, k: int, seed: int) -> DataFrame:
+    """For a sample of ids, the exact distance ``reach`` of the k-th nearest point of another folder."""
+    probes = points.orderBy(F.xxhash64(F.lit(seed), *RECORDING)).select("id", "folder_id", "point").take(_N_PROBES)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nearest = np.full((len(probes), k), np.inf)
+        for batch in batches:
+            folders, others = batch["folder_id"].to_numpy(False), batch["point"].flatten().to_numpy().reshape(len(batch), -1)
+            for own, probe in zip(nearest, probes):
+                distances = np.linalg.norm(others[folders != probe.folder_id] - probe.point, axis=1)
+                own[:] = np.partition(np.append(own, distances), k - 1)[:k]
+        yield pa.record_batch({"id": np.array([probe.id for probe in probes], np.int64).repeat(k), "reach": nearest.ravel()})
+
+    return (
+        points.select("folder_id", "point")
+        .mapInArrow(measure, "id bigint, reach double")
+        .where(is_finite("reach"))
+        .selectExpr("*", f"row_number() {over(['id'], ['reach'])} AS place")
+        .where(f"place <= {k}")
+        .groupBy("id")
+        .agg(*named(reach="max(reach)"))
+    )
+
+
+def nearest_of_others(
+    features: DataFrame, k: int = 5, n_passes: int = 12, window: int = 512, min_recall: float = 0.95, seed: int = 0
+) -> DataFrame:
+    """For each recording, the ``k`` closest found among other folders: ``other``, its ``distance`` and its ``place``.
+
+    A pass compares a recording with up to twice ``window`` others. Passes are made ``n_passes`` at a time, with a
+    growing window, until ``min_recall`` of what a sample of recordings has found is among their true ``k`` nearest.
+    """
+    if not k.bit_length() <= n_passes <= 64 or not min_recall < 1:
+        raise ValueError(f"n_passes must be from {k.bit_length()} to 64, and min_recall below 1")
+    points = materialize(
+        features.selectExpr(*RECORDING, f"array({', '.join(FEATURES)}) AS point", "monotonically_increasing_id() AS id")
+    )
+    probes = F.broadcast(materialize(_true_reach(points, k, seed)))
+    recall = F.expr("coalesce(avg(int(distance <= reach * (1 + 1e-9) + 1e-7)), 1)")
+    found = materialize(_best(_search(points, k, n_passes, window, seed), k))
+    for more in count(1):
+        if (reached := found.join(probes, "id").agg(recall).first()[0]) >= min_recall:
+            break
+        if more == _MAX_SEARCHES:
+            raise RuntimeError(f"the recall is only {reached:.2f} after {more * n_passes} passes")
+        window = max(window, min(4 * window, _MAX_WINDOW))
+        found = materialize(_best(found.drop("place").unionByName(_search(points, k, n_passes, window, seed + more)), k))
     others = points.selectExpr("id AS other_id", f"struct({', '.join(RECORDING)}) AS other")
     identified = Lookup.of(others).join_to(found.join(points, "id"), ["other_id"])
     return identified.select(*RECORDING, "place", "other", "distance")

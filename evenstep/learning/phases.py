@@ -1,128 +1,212 @@
 """Stance and swing: when a foot is on the ground and when it is in the air.
 
-A planted foot hardly accelerates and a swinging one does. Measured against the strides around it, the acceleration
-falls into a quiet and a lively class. No labels exist and gaits differ, so each recording learns its own border
-between the two: the split of its walking samples with the most variance between the classes (Otsu, 1979). That needs
-only a histogram of fixed size per recording. Standing still is left out of it, and counts as stance.
+A linear model reads the second around each line and says whether the foot is planted. It is learnt from the trials in
+which pressure insoles were worn, in one pass that sums its normal equations, and then labels all recordings. Without
+insoles it falls back on the rule that a planted foot hardly accelerates.
 
-Lines are measured block by block, so those within a second or two of a block border see only one side of it.
+Offsets and scales are taken from the few seconds around each line, so they follow a drifting sensor. Blocks overlap by
+more than all these windows reach together, so no label depends on where a block ends.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from evenstep.columns import PAIR, RECORDING
+from evenstep.columns import AXES, AXIS_COLUMNS, PAIR, RECORDING, SIDES
 from evenstep.functions.kernels import flat_map_rows
 from evenstep.functions.sql import named, symmetry_index
 from evenstep.operators.activity import MIN_ENERGY
+from evenstep.operators.faults import SPIKE_DEVIATIONS, SPIKE_DISTANCE, row_medians
 from evenstep.operators.layout import BLOCK
-from evenstep.operators.lines import in_order, pack_blocks
-from evenstep.operators.pairs import by_side, find_pairs, members
-from evenstep.operators.skew import over
+from evenstep.operators.lines import pack_overlapping_blocks
+from evenstep.operators.pairs import pair_recordings
+from evenstep.operators.strides import STRIDE_LENGTHS
 from evenstep.settings import SAMPLE_RATE_HZ, WHOLE_WALK, Protocol
-
-# Levels run up to three times the local mean, on a square-root scale that evens out the spread of the two classes.
-# A line without any value has level -1.
-_LEVELS = 3 * np.linspace(0, 1, 64) ** 2
-_STRIDE = np.ones(13)
-_SURROUNDINGS = np.hanning(31)
-
-
-def _moving_mean(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.convolve(np.pad(values, len(weights) // 2, mode="symmetric"), weights / weights.sum(), mode="valid")
-
-
-def _measure(line_nos: np.ndarray, axes: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct line numbers, the level of each line, and whether it lies well inside a bout of walking."""
-    lines = in_order(line_nos)
-    power, n_axes = np.zeros((2, len(lines)))
-    for column in axes.values():
-        usable = np.flatnonzero(np.isfinite(column[lines]))
-        if len(usable):
-            values = np.interp(np.arange(len(lines)), usable, column[lines[usable]])
-            # The median is the sensor's offset, which includes gravity where a phone failed to remove it.
-            power += (values - np.median(values)) ** 2
-            n_axes[usable] += 1
-    is_walking = _moving_mean(_moving_mean(power, _STRIDE) <= MIN_ENERGY, _STRIDE) == 0
-    relative = np.sqrt(power) / np.maximum(_moving_mean(np.sqrt(power), _SURROUNDINGS), 1e-9)
-    levels = _LEVELS.searchsorted(relative)
-    # Acceleration passes through zero in mid-swing. A dip of a single sample is no stance, and is filled.
-    levels[1:-1] = np.maximum(levels[1:-1], np.minimum(levels[:-2], levels[2:]))
-    return line_nos[lines], np.where(n_axes > 0, levels, -1), is_walking
-
-
-def _count_levels(line_nos: np.ndarray, **axes: np.ndarray) -> Iterator[tuple]:
-    _, levels, is_walking = _measure(line_nos, axes)
-    yield np.unique(levels[is_walking & (levels >= 0)], return_counts=True)
-
-
-def _learn_borders(blocks: DataFrame) -> DataFrame:
-    """For each block, the highest level that its recording takes for stance; null if there are not two classes."""
-    running, whole = over(RECORDING, ["level"]), over(RECORDING)
-    separation = "pow(total_below - total * n_below / n, 2) / n_below / (n - n_below)"
-    return (
-        flat_map_rows(blocks, BLOCK, _count_levels, "level array<bigint>, n array<bigint>")
-        # An extra entry without a level carries the numbers of the recording's blocks through the aggregations.
-        .selectExpr(*BLOCK, "inline(array_append(arrays_zip(level, n), NULL))")
-        .groupBy(*RECORDING, "level")
-        .agg(*named(count="sum(n)", blocks="collect_list(block) FILTER (WHERE level IS NULL)"))
-        .selectExpr(
-            "*",
-            f"sum(count) {running} AS n_below",
-            f"sum(count * level) {running} AS total_below",
-            f"sum(count) {whole} AS n",
-            f"double(sum(count * level) {whole}) AS total",
-        )
-        .groupBy(*RECORDING)
-        .agg(*named(best=f"max(if(n_below < n, ({separation}, level), NULL))", blocks="flatten(collect_list(blocks))"))
-        .selectExpr(*RECORDING, "best.level AS border", "explode(blocks) AS block")
-    )
+from evenstep.workspace import materialize
+
+# An insole under this many newtons is in the air.
+LOADED_NEWTONS = 100
+
+# Radii, in lines: of the surroundings that give offset and scale, of about one stride, and of what the model reads.
+_SURROUNDINGS = 15
+_STRIDE = 6
+_CONTEXT = 5
+_MARGIN = 3 * _SURROUNDINGS + _CONTEXT + 2 * _STRIDE + STRIDE_LENGTHS[-1]
+
+_N_FEATURES = (len(AXES) + 1) * (2 * _CONTEXT + 1) + 1
+# Features are whole multiples of one part in this many, so their sums are exact in any order.
+_STEPS = 64
+_MIN_EXAMPLES = 10 * _N_FEATURES
+# Without insoles: stance is where the acceleration is under this share of its local mean.
+_QUIET_SHARE = 0.5
+
+
+class _Motion(NamedTuple):
+    """A block and its margins, with an entry for every line number from ``first`` on, lost lines too."""
+
+    first: int
+    is_present: np.ndarray
+    has_value: np.ndarray
+    is_walking: np.ndarray
+    features: np.ndarray
+
+
+def _around(values: np.ndarray, radius: int, outside: float = 0) -> np.ndarray:
+    """A row per value, with its ``radius`` neighbours on each side."""
+    return sliding_window_view(np.pad(values, radius, constant_values=outside), 2 * radius + 1)
+
+
+def _local_mean(values: np.ndarray, is_known: np.ndarray, radius: int) -> np.ndarray:
+    return _around(values, radius).sum(axis=1) / np.maximum(_around(is_known, radius).sum(axis=1), 1)
+
+
+def _local_median(values: np.ndarray, radius: int) -> np.ndarray:
+    windows = _around(values, radius, np.nan)
+    return row_medians(windows, np.isfinite(windows).sum(axis=1))
+
+
+def _on_lines(first: int, n_lines: int, line_nos: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The finite ``values`` at their line numbers, and NaN elsewhere."""
+    spread = np.full(n_lines, np.nan)
+    usable = np.isfinite(values) & (line_nos >= first) & (line_nos - first < n_lines)
+    spread[line_nos[usable] - first] = values[usable]
+    return spread
+
+
+def _measure(line_nos: np.ndarray, axes: dict[str, np.ndarray]) -> _Motion:
+    first = line_nos.min()
+    is_present = np.bincount(line_nos - first) > 0
+    has_value, power, signals = np.zeros_like(is_present), np.zeros(len(is_present)), []
+    for axis in AXES:
+        values = _on_lines(first, len(is_present), line_nos, axes[axis])
+        has_value |= np.isfinite(values)
+        # The median is the sensor's offset, which includes gravity where a phone failed to remove it.
+        centred = np.nan_to_num(values - _local_median(values, _SURROUNDINGS))
+        scale = _local_mean(np.abs(centred), np.isfinite(values), _SURROUNDINGS)
+        is_knock = np.abs(centred) > np.maximum(SPIKE_DISTANCE, SPIKE_DEVIATIONS * scale)
+        centred[is_knock] = 0
+        power += centred**2
+        signals.append((centred, np.isfinite(values) & ~is_knock))
+    signals.append((np.sqrt(power), has_value))
+    relative = (own / np.maximum(_local_mean(np.abs(own), is_known, _SURROUNDINGS), 1e-9) for own, is_known in signals)
+    columns = [_around(np.rint(own.clip(-3, 3) * _STEPS), _CONTEXT) for own in relative]
+    is_still = has_value & (_local_mean(power, has_value, _STRIDE) <= MIN_ENERGY)
+    is_walking = ~_around(is_still, _STRIDE).any(axis=1) & _around(has_value, 1).any(axis=1)
+    return _Motion(first, is_present, has_value, is_walking, np.column_stack([*columns, np.full(len(power), _STEPS)]))
+
+
+def _sum_examples(
+    own_first: int, own_stop: int, insole_lines: np.ndarray, force: np.ndarray, line_nos: np.ndarray, **axes: np.ndarray
+) -> Iterator[tuple]:
+    """The products of all features and the target, summed over a block's own lines at which the insole works."""
+    motion = _measure(line_nos, axes)
+    force = _on_lines(motion.first, len(motion.is_present), insole_lines, force)
+    is_loaded, is_unloaded = force >= LOADED_NEWTONS, force < LOADED_NEWTONS
+    # An insole that has stopped, or reads zero throughout, does not alternate.
+    alternates = np.minimum(*(_around(state, _STRIDE).sum(axis=1) for state in (is_loaded, is_unloaded))) >= 2
+    lines = motion.first + np.arange(len(force))
+    used = alternates & np.isfinite(force) & motion.has_value & motion.is_walking & (lines >= own_first) & (lines < own_stop)
+    examples = np.column_stack([motion.features[used], np.where(is_loaded[used], 1, -1)])
+    yield ((examples.T @ examples)[np.triu_indices(_N_FEATURES + 1)].astype(np.int64),)
+
+
+def _quiet_foot_weights() -> np.ndarray:
+    weights = np.zeros(_N_FEATURES)
+    weights[-2 - _CONTEXT], weights[-1] = -1, _QUIET_SHARE
+    return weights
+
+
+def _blocks_and_weights(samples: DataFrame, insoles: DataFrame | None) -> tuple[DataFrame, np.ndarray]:
+    """The packed blocks of ``samples``, and the least-squares model of the insoles' readings."""
+    blocks = pack_overlapping_blocks(samples, _MARGIN, AXIS_COLUMNS)
+    if insoles is None:
+        return blocks, _quiet_foot_weights()
+    blocks = materialize(blocks)
+    forces = pack_overlapping_blocks(insoles, _MARGIN, {"force": "force_n"})
+    worn = blocks.join(forces.selectExpr(*BLOCK, "line_nos AS insole_lines", "force"), list(BLOCK)).drop(*BLOCK)
+    parts = flat_map_rows(worn, [], _sum_examples, "sums array<bigint>").selectExpr("posexplode(sums) AS (cell, part)")
+    cells = parts.groupBy("cell").agg(*named(total="double(sum(cast(part AS decimal(20))))")).toArrow()
+    sums = np.zeros((_N_FEATURES + 1, _N_FEATURES + 1))
+    rows, columns = (index[cells["cell"].to_numpy()] for index in np.triu_indices(_N_FEATURES + 1))
+    sums[rows, columns] = sums[columns, rows] = cells["total"].to_numpy()
+    if sums[-1, -1] < _MIN_EXAMPLES:
+        return blocks, _quiet_foot_weights()
+    return blocks, np.linalg.solve(sums[:-1, :-1] + _STEPS**2 * np.eye(_N_FEATURES), sums[:-1, -1])
+
+
+def _find_phases(motion: _Motion, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each line is swing, and whether it is a touchdown.
+
+    A phase lasts at least two lines, and a touchdown sooner than the shortest stride after another is a flicker.
+    """
+    is_swing = motion.is_walking & motion.is_present & (motion.features @ weights < 0)
+    is_swing |= _around(is_swing, 1).sum(axis=1) == 2
+    is_swing &= _around(is_swing, 1).sum(axis=1) >= 2
+    is_stance = ~is_swing & motion.is_present & motion.is_walking
+    lands = _around(is_swing, 2)[:, :2].all(axis=1) & _around(is_stance, 1)[:, 1:].all(axis=1) & motion.has_value
+    too_soon = _around(lands, STRIDE_LENGTHS[0] - 1)[:, : STRIDE_LENGTHS[0] - 1].any(axis=1)
+    return is_swing, lands & ~too_soon
 
 
-def _label(border: int | None, line_nos: np.ndarray, **axes: np.ndarray) -> Iterator[tuple]:
-    line_nos, levels, is_walking = _measure(line_nos, axes)
-    is_swing = is_walking & (levels > (len(_LEVELS) if border is None else border))
-    is_stance = ~is_swing & (levels >= 0)
-    yield line_nos, is_walking, is_stance, is_swing, is_stance & np.r_[False, is_swing[:-1]]
+def label_phases(samples: DataFrame, insoles: DataFrame | None = None) -> DataFrame:
+    """Every line once, with its ``phase``, ``is_walking`` and ``is_touchdown``, the start of a stance after a swing.
 
+    ``insoles`` has the ``force_n`` under the foot at some lines of some recordings. Standing counts as stance, and the
+    phase is null only if no axis has a finite value.
+    """
+    blocks, weights = _blocks_and_weights(samples, insoles)
 
-def label_phases(samples: DataFrame) -> DataFrame:
-    """Every line once, with its ``phase``, ``is_walking`` and ``is_touchdown``, the first stance after a swing.
+    def label(own_first: int, own_stop: int, line_nos: np.ndarray, **axes: np.ndarray) -> Iterator[tuple]:
+        motion = _measure(line_nos, axes)
+        own = np.unique(line_nos[(line_nos >= own_first) & (line_nos < own_stop)])
+        yield own, *(flag[own - motion.first] for flag in (motion.has_value, motion.is_walking, *_find_phases(motion, weights)))
 
-    The phase is null only if no axis has a finite value.
-    """
-    blocks = pack_blocks(samples)
-    bordered = _learn_borders(blocks).hint("shuffle_hash").join(blocks, list(BLOCK), "right")
-    flags = ["is_walking", "is_stance", "is_swing", "is_touchdown"]
+    flags = ["has_value", "is_walking", "is_swing", "is_touchdown"]
     fields = ", ".join(["line_no array<bigint>", *(f"{flag} array<boolean>" for flag in flags)])
-    phase = "CASE WHEN is_stance THEN 'stance' WHEN is_swing THEN 'swing' END"
+    phase = "if(has_value, if(is_swing, 'swing', 'stance'), NULL)"
     return (
-        flat_map_rows(bordered.drop("block"), RECORDING, _label, fields)
+        flat_map_rows(blocks.drop("block"), RECORDING, label, fields)
         .selectExpr(*RECORDING, f"inline(arrays_zip(line_no, {', '.join(flags)}))")
         .selectExpr(*RECORDING, "line_no", f"{phase} AS phase", "is_walking", "is_touchdown")
     )
 
 
-def compare_stance(samples: DataFrame, protocol: Protocol = WHOLE_WALK) -> DataFrame:
+def compare_stance(samples: DataFrame, insoles: DataFrame | None = None, protocol: Protocol = WHOLE_WALK) -> DataFrame:
     """Per pair and foot: the steps, the mean seconds of a stance and of a swing, and the share of time on the ground.
 
-    Only walking counts. ``stance_index`` compares the two shares and is positive if the left foot stays down longer.
+    Times are averaged over complete cycles: from one touchdown to the next, as long as a stride can be, with no pause
+    and no lost line between. ``stance_index`` is positive if the left foot stays down for the larger share.
     """
-    seconds = {phase: f"count_if(phase = '{phase}') / {SAMPLE_RATE_HZ}" for phase in ("stance", "swing")}
-    walking = label_phases(samples).where("is_walking")
-    feet = walking.groupBy(*RECORDING).agg(*named(n_steps="count_if(is_touchdown)", **seconds))
-    columns = {
-        **by_side("max(coalesce(n_steps, 0))", "n_steps_"),
-        **by_side("max(try_divide(stance, n_steps))", "stance_s_"),
-        **by_side("max(try_divide(swing, n_steps))", "swing_s_"),
-        **by_side("max(try_divide(stance, stance + swing))", "stance_share_"),
+    blocks, weights = _blocks_and_weights(samples, insoles)
+
+    def count_cycles(own_first: int, own_stop: int, line_nos: np.ndarray, **axes: np.ndarray) -> Iterator[tuple]:
+        motion = _measure(line_nos, axes)
+        is_swing, is_touchdown = _find_phases(motion, weights)
+        lines = motion.first + np.arange(len(is_swing))
+        is_own, touchdowns = (lines >= own_first) & (lines < own_stop), np.flatnonzero(is_touchdown)
+        n_breaks, n_swing = (np.diff(flag.cumsum()[touchdowns]) for flag in (~(motion.is_present & motion.is_walking), is_swing))
+        lengths = np.diff(touchdowns)
+        cycles = is_own[touchdowns[:-1]] & (n_breaks == 0) & np.isin(lengths, STRIDE_LENGTHS)
+        yield tuple(int(n.sum()) for n in (motion.is_present[is_own], is_touchdown[is_own], cycles, lengths[cycles], n_swing[cycles]))
+
+    counts = ("n_rows", "n_steps", "n_cycles", "cycle_lines", "swing_lines")
+    measures = {
+        "stance_s": f"try_divide(cycle_lines - swing_lines, n_cycles * {SAMPLE_RATE_HZ})",
+        "swing_s": f"try_divide(swing_lines, n_cycles * {SAMPLE_RATE_HZ})",
+        "stance_share": "try_divide(cycle_lines - swing_lines, cycle_lines)",
     }
-    return (
-        members(find_pairs(samples, protocol))
-        .join(feet, list(RECORDING), "left")
-        .groupBy(*PAIR)
-        .agg(*named(**columns))
-        .selectExpr("*", f"{symmetry_index('stance_share_left', 'stance_share_right')} AS stance_index")
+    feet = (
+        flat_map_rows(blocks.drop("block"), RECORDING, count_cycles, ", ".join(f"{name} bigint" for name in counts))
+        .groupBy(*RECORDING)
+        .agg(*named(**{name: f"sum({name})" for name in counts}))
+        .select("*", *named(**measures))
+    )
+    carried = ["n_steps", *measures]
+    return pair_recordings(feet, protocol, carried).selectExpr(
+        *PAIR,
+        *(f"{name}_{side}" for name in carried for side in SIDES),
+        f"{symmetry_index('stance_share_left', 'stance_share_right')} AS stance_index",
     )

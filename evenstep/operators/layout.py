@@ -22,9 +22,14 @@ _LINE_BIT = "shiftleft(1L, int(line_no & 63))"
 _LINES_PER_WORD = 64
 
 
+def lines_per_block(rows: DataFrame) -> int:
+    """The line numbers that a block spans."""
+    return max(Limits.CHUNK_SIZE.of(rows) // _LINES_PER_WORD, 1) * _LINES_PER_WORD
+
+
 def block_of(rows: DataFrame, word: str = _WORD) -> str:
     """SQL for the block that a word belongs to."""
-    return f"{word} div {max(Limits.CHUNK_SIZE.of(rows) // _LINES_PER_WORD, 1)}"
+    return f"{word} div {lines_per_block(rows) // _LINES_PER_WORD}"
 
 
 def line_masks(samples: DataFrame, axes: Sequence[str] = AXES, **aggregates: str) -> DataFrame:

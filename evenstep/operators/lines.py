@@ -1,14 +1,15 @@
 """The lines of a recording in order and without repeats, as rows or packed into arrays."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from evenstep.columns import AXES, AXIS_COLUMNS, RECORDING
 from evenstep.functions.sql import each_axis, finite, named
 from evenstep.operators.groups import Groups, split_by_size
-from evenstep.operators.layout import BLOCK, block_of, lay_out
+from evenstep.operators.layout import BLOCK, block_of, lay_out, lines_per_block
 from evenstep.operators.skew import Fold, over, spread, with_preceding
 from evenstep.settings import STANDARD, Limits, Protocol
 
@@ -20,14 +21,18 @@ def in_blocks(samples: DataFrame) -> DataFrame:
     return ordinary if swollen is None else ordinary.unionByName(swollen.dropDuplicates([*BLOCK, "line_no"]))
 
 
+def _pack(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    # The lists of one group are filled row by row and so stay aligned, as long as no null is skipped.
+    lists = {name: f"collect_list(coalesce({column}, float('NaN')))" for name, column in columns.items()}
+    return rows.groupBy(*keys).agg(*named(line_nos="collect_list(line_no)", **lists))
+
+
 def pack_lines(samples: DataFrame, keys: Sequence[str], axes: Sequence[str] = AXES) -> DataFrame:
     """One row per key of bounded size, with unsorted arrays of its ``line_nos`` and of each axis's values.
 
     Packing starts before the shuffle, so a key crosses the network once and not once per line.
     """
-    # The lists of one group are filled row by row and so stay aligned, as long as no null is skipped.
-    lists = {axis: f"collect_list(coalesce({AXIS_COLUMNS[axis]}, float('NaN')))" for axis in axes}
-    return samples.groupBy(*keys).agg(*named(line_nos="collect_list(line_no)", **lists))
+    return _pack(samples, keys, {axis: AXIS_COLUMNS[axis] for axis in axes})
 
 
 def pack_blocks(samples: DataFrame, axes: Sequence[str] = AXES) -> DataFrame:
@@ -35,6 +40,17 @@ def pack_blocks(samples: DataFrame, axes: Sequence[str] = AXES) -> DataFrame:
     return pack_lines(in_blocks(samples), BLOCK, axes)
 
 
+def pack_overlapping_blocks(rows: DataFrame, margin: int, columns: Mapping[str, str]) -> DataFrame:
+    """Blocks that answer for the lines from ``own_first`` up to ``own_stop``, and hold ``margin`` more on each side.
+
+    ``columns`` maps the name of each array to the column that fills it.
+    """
+    size = lines_per_block(rows)
+    lowest, highest = (f"(line_no + {shift} - pmod(line_no + {shift}, {size})) div {size}" for shift in (-margin, margin))
+    copies = in_blocks(rows).withColumn("block", F.expr(f"explode(sequence({lowest}, {highest}))"))
+    return _pack(copies, BLOCK, columns).selectExpr("*", f"block * {size} AS own_first", f"own_first + {size} AS own_stop")
+
+
 def in_order(line_nos: np.ndarray) -> np.ndarray:
     """The indices that put packed lines in order, with repeats once."""
     return np.unique(line_nos, return_index=True)[1]

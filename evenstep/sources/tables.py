@@ -37,6 +37,11 @@ class Table:
         """Where the table lies."""
         return f"{data_dir}/{self.name}.parquet"
 
+    def exists(self, spark: SparkSession, data_dir: str) -> bool:
+        """Whether the data folder has this table."""
+        location = spark._jvm.org.apache.hadoop.fs.Path(self.path(data_dir))
+        return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
     def as_stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table under its stored column names."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
@@ -55,6 +60,7 @@ STUDY_SAMPLES = Table("study_samples", STUDY, _LINES)
 WALK_FILES = Table("walk_files", SUBJECT, _UPLOADS, "uploaded_at")
 STUDY_FILES = Table("study_files", STUDY, _UPLOADS, "uploaded_at")
 LIVE_SAMPLES = Table("live_samples", SUBJECT, _READINGS)
+INSOLE_SAMPLES = Table("insole_samples", SUBJECT, "file_name string, line_no bigint, force_n float")
 
 
 def _read_together(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame:

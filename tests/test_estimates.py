@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 from datetime import timedelta
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -12,7 +12,9 @@ from evenstep.learning import clusters, injury, neighbours, phases, projections
 from evenstep.operators import cohorts, pairs, traffic
 from evenstep.operators.features import FEATURES
 from evenstep.plans import core, models, quality, statistics, studies
-from tests.helpers import assert_result, rows_of, samples_of
+from evenstep.settings import Limits
+from evenstep.sources.tables import INSOLE_SAMPLES, WALK_SAMPLES
+from tests.helpers import assert_result, rows_of, samples_of, settings
 from tests.naive import gait as naive_gait
 from tests.naive import models as naive_models
 from tests.naive import statistics as naive_statistics
@@ -194,6 +196,13 @@ def test_neighbours_are_found_beside_a_crowd_of_one_subject_and_a_crowd_of_copie
     assert search(spark, subjects, points, window=128) >= 0.9
 
 
+def test_too_small_a_search_is_widened_until_its_recall_is_high_enough(spark):
+    random = np.random.default_rng(1)
+    subjects, points = random.integers(0, 300, 1200), random.normal(size=(1200, 9))
+    assert search(spark, subjects, points, n_passes=4, window=32, min_recall=0) < 0.6
+    assert search(spark, subjects, points, n_passes=4, window=32) >= 0.9
+
+
 def test_fewer_candidates_than_wanted_are_all_returned(spark):
     assert search(spark, [1] * 9 + [2, 2, 3], np.random.default_rng(0).normal(size=(12, 9))) == 1
 
@@ -292,3 +301,54 @@ def test_phases_cover_every_line_and_trial(spark, odd_tables):
     assert_result(labelled, [(*r.key, n) for r in odd_tables.walks for n in r.lines])
     compared = models.stance_and_swing_phases(spark, odd_tables.path)
     assert sorted(row[:2] for row in rows_of(compared)) == sorted(trial[:2] for trial in odd_tables.trials)
+
+
+def rough_walk(spark, n_lines):
+    """A made-up recording with a drifting offset, noise, knocks and lost packets, and the insole of its start.
+
+    A stride takes eleven lines, of which seven are stance.
+    """
+    random, n = np.random.default_rng(3), np.arange(1, n_lines + 1)
+    angle = 2 * np.pi * (n % 11 - 8.5) / 11
+    waves = np.column_stack([4 * np.cos(angle) + 2 * np.cos(2 * angle), 3 * np.sin(2 * angle), np.sin(3 * angle)])
+    values = waves + random.normal(0, 0.6, waves.shape) + n[:, None] / 4000
+    values[random.integers(0, n_lines, n_lines // 150), 0] += 80
+    lines = {int(i): [None, *row] for i, row in zip(n, values) if i % 1000 >= 50 or i < 1000}
+    samples = samples_of(spark, {1: {"L_sensor_1.csv": lines, "R_sensor_1.csv": {i: lines[i] for i in range(1, 900)}}})
+    insoles = samples.where("line_no < 3000").selectExpr("*", "float(if(line_no % 11 < 7, 650, 12)) AS force_n")
+    return samples, insoles
+
+
+def test_phases_do_not_depend_on_the_block_size(spark):
+    samples, insoles = rough_walk(spark, 45_000)
+    labels, comparisons = [], []
+    for size in (460, 16_384, 2**20):
+        with settings(spark, {Limits.CHUNK_SIZE.key: size}):
+            labels.append(sorted(rows_of(phases.label_phases(samples, insoles))))
+            comparisons.append(phases.compare_stance(samples, insoles).first())
+    assert labels[0] == labels[1] == labels[2] and len(labels[0]) > 40_000
+    assert comparisons[0] == comparisons[1] == comparisons[2]
+    assert np.mean([(phase == "stance") == (n % 11 < 7) for *_, n, phase, _, _ in labels[0]]) > 0.98
+    assert (comparisons[0].stance_s_left, comparisons[0].swing_s_left) == pytest.approx((0.7, 0.4), abs=0.01)
+    assert comparisons[0].n_steps_left == pytest.approx(0.95 * 45_000 / 11, rel=0.01)
+
+
+def test_phases_agree_with_the_insoles_of_held_out_subjects(spark, sample_tables):
+    samples, insoles = (table.read(spark, sample_tables.path) for table in (WALK_SAMPLES, INSOLE_SAMPLES))
+    subjects = sorted({subject for (subject,) in sample_tables.rows("insole_samples", "subject_id")})
+    is_held_out = insoles["folder_id"].isin(subjects[::3])
+    labels = phases.label_phases(samples, insoles.where(~is_held_out)).where("is_walking")
+    compared = labels.join(insoles.where(is_held_out), ["folder_id", "file_name", "line_no"])
+    assert compared.selectExpr(f"avg(int((phase = 'stance') = (force_n >= {phases.LOADED_NEWTONS})))").first()[0] > 0.85
+
+
+def test_stance_and_swing_add_up_to_the_strides_of_the_sample_data(spark, sample_tables):
+    labels = models.gait_phase_labels(spark, sample_tables.path).where("is_touchdown")
+    touchdowns = grouped((row[:2], row[2]) for row in rows_of(labels))
+    assert np.mean([b - a < 6 for lines in touchdowns.values() for a, b in pairwise(sorted(lines))]) < 0.02
+    strides = {row[:2]: row[2:6] for row in naive_gait.stride_symmetry(sample_tables)}
+    cycles = models.stance_and_swing_phases(spark, sample_tables.path).selectExpr(
+        "subject_id", "trial", "stance_s_left + swing_s_left", "stance_s_right + swing_s_right"
+    )
+    feet = [(row[2 + i], *strides[row[:2]][i::2]) for row in rows_of(cycles) for i in (0, 1)]
+    assert np.mean([abs((cycle or 0) / duration - 1) <= 0.15 for cycle, n, duration in feet if n > 10]) >= 0.9
