@@ -1,23 +1,24 @@
 """Whole batch jobs: from folders of sensor files to result files, and the upkeep of stored archives."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evenstep.columns import AXIS_COLUMNS, RECORDING, STUDY, SUBJECT
-from evenstep.operators import symmetry
-from evenstep.operators.charts import assign_panels
+from evenstep.operators import readings, symmetry
+from evenstep.operators.charts import assign_panels, lay_out_figures
 from evenstep.operators.chunks import Chunk
+from evenstep.operators.cleaning import clean_lines, too_short_to_analyse
 from evenstep.operators.lookups import KeySet
 from evenstep.operators.pairs import find_rejects
 from evenstep.operators.reports import write_up
-from evenstep.operators.series import map_filtered
+from evenstep.operators.series import filtered_chunks, map_filtered
 from evenstep.operators.slices import SLICE_FIELDS, measure_slices
 from evenstep.settings import STANDARD, Protocol
 from evenstep.sources import sinks
-from evenstep.sources.folders import read_sensor_files
+from evenstep.sources.folders import read_sensor_files, write_sensor_lines
+from evenstep.sources.tables import WALK_SAMPLES
 from evenstep.sources.uploads import current_uploads, parse_uploads, with_lines
 from evenstep.sources.versions import ReplaceTable
 from evenstep.workspace import materialize, new_folder
@@ -26,12 +27,8 @@ from evenstep.workspace import materialize, new_folder
 _LINE = (*RECORDING, "line_no", "time_text", *AXIS_COLUMNS.values())
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist(StorageLevel.DISK_ONLY)
-    finally:
-        rows.unpersist()
+def _by_subject(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("folder_id", "subject_id").drop("kind")
 
 
 def _analyse_folders(spark: SparkSession, input_dir: str, output_dir: str, kind: str, protocol: Protocol) -> DataFrame:
@@ -43,9 +40,10 @@ def _analyse_folders(spark: SparkSession, input_dir: str, output_dir: str, kind:
     # Opening and parsing many small files costs more than all the rest, so it is done only once.
     parsed = read_sensor_files(spark, input_dir, kind, keep_empty=True).drop("time_text")
     samples = sinks.save_table(parsed, new_folder(spark, "samples"))
-    with _cached(map_filtered(samples, trace_and_slices, f"values array<double>, {SLICE_FIELDS}", protocol)) as chunks:
-        sliced = materialize(chunks.drop("values"))
-        sinks.save_figure_files(assign_panels(chunks), f"{output_dir}/traces")
+    chunks = map_filtered(samples, trace_and_slices, f"values array<double>, {SLICE_FIELDS}", protocol)
+    chunks = sinks.save_table(chunks, new_folder(spark, "chunks"))
+    sinks.save_figure_table(assign_panels(chunks), f"{output_dir}/traces")
+    sliced = chunks.drop("values")
     sinks.save_table(find_rejects(sliced, protocol), f"{output_dir}/rejects")
     return symmetry.compare_slices(sliced, protocol)
 
@@ -71,6 +69,48 @@ def run_reports(spark: SparkSession, input_dir: str, output_dir: str, protocol:
     return reports
 
 
+def draw_up_figures(samples: DataFrame, output_dir: str, protocol: Protocol = STANDARD) -> DataFrame:
+    """Write the ``traces`` of all figures and beside them their ``layout``, for ``sinks.read_panels``; return the latter."""
+    panels = materialize(assign_panels(filtered_chunks(samples, protocol)))
+    sinks.save_figure_table(panels, f"{output_dir}/traces")
+    return sinks.save_table(lay_out_figures(panels), f"{output_dir}/layout")
+
+
+def clean_archive(samples: DataFrame, output_dir: str, protocol: Protocol = STANDARD) -> DataFrame:
+    """Take the faults out of the subjects' recordings, and return the stored result.
+
+    ``output_dir`` becomes a data folder for the subject analyses. The recordings that cleaning leaves too short go to
+    its ``quarantine`` instead, with their lines as they came. Both tables replace those of an earlier run.
+    """
+    cleaned = sinks.save_table(clean_lines(samples), new_folder(samples.sparkSession, "cleaned"))
+    unusable = too_short_to_analyse(cleaned, protocol)
+    sinks.save_table(_by_subject(unusable.within(samples)), f"{output_dir}/quarantine")
+    return sinks.save_table(_by_subject(unusable.outside(cleaned)), WALK_SAMPLES.path(output_dir))
+
+
+def export_live_feed(feed: DataFrame, output_dir: str, protocol: Protocol = STANDARD) -> DataFrame:
+    """Turn the walks of the live feed into folders of sensor files for ``run_reports``, and return their lines.
+
+    ``output_dir`` receives the ``lines`` and the ``short_sessions``, in which a foot has too few readings for a trial.
+    The files go to a new folder, which replaces that of an earlier run as ``exported_recordings`` once it is complete,
+    so a job that is still reading the earlier one is not disturbed.
+    """
+    spark, name = feed.sparkSession, f"recordings-{uuid.uuid4().hex}"
+    valid = materialize(readings.distinct_readings(feed.where(readings.IS_VALID)))
+    sessions = materialize(readings.number_trials(valid, protocol))
+    lines = sinks.save_table(_by_subject(readings.as_sensor_lines(valid, sessions)), f"{output_dir}/lines")
+    write_sensor_lines(lines.withColumnRenamed("subject_id", "folder_id"), f"{output_dir}/{name}")
+    short = readings.with_session_times(sessions.where("trial IS NULL"))
+    sinks.save_table(_by_subject(short), f"{output_dir}/short_sessions")
+    sinks.save_table(spark.range(1, numPartitions=1).select(F.lit(name).alias("name")), f"{output_dir}/current")
+    return lines
+
+
+def exported_recordings(spark: SparkSession, output_dir: str) -> str:
+    """The folder of subjects' folders that the latest ``export_live_feed`` wrote."""
+    return f"{output_dir}/{spark.read.parquet(f'{output_dir}/current').first().name}"
+
+
 def open_archive(samples: DataFrame, path: str) -> ReplaceTable:
     """The stored sample archive at ``path``, made from the distinct lines of ``samples`` if there is none yet."""
     archive = ReplaceTable(samples.sparkSession, path, RECORDING)

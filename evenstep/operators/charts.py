@@ -5,13 +5,18 @@ from pyspark.sql import DataFrame
 
 from evenstep.columns import AXES, PAIR, SERIES, SIDES
 from evenstep.functions.names import with_name_parts
-from evenstep.functions.sql import by_axis, named
-from evenstep.operators.chunks import Chunk
-from evenstep.operators.pairs import find_pairs, with_pair
+from evenstep.functions.sql import by_axis, each_of, named
+from evenstep.operators.chunks import Chunk, recordings_of
+from evenstep.operators.pairs import pair_recordings, with_pair
 from evenstep.operators.series import filtered_chunks, map_filtered, unpack_chunks
 from evenstep.settings import STANDARD, Protocol
+from evenstep.workspace import materialize
 
-PANEL = ("kind", "folder_id", "figure", "panel_row", "panel_col", "file_name")
+FIGURE = ("kind", "folder_id", "figure")
+PANEL = (*FIGURE, "panel_row", "panel_col")
+TRACE = (*PANEL, "file_name")
+
+_AXIS_AND_FOOT = (f"array{AXES}[panel_row] AS axis", f"array{tuple(SIDES)}[panel_col] AS foot")
 
 _BUCKET_COLUMNS = ("bucket_no", "first_pos", "n_values", "low", "high", "total")
 
@@ -29,8 +34,42 @@ def assign_panels(filtered: DataFrame) -> DataFrame:
 
 
 def panel_points(panels: DataFrame, *labels: str) -> DataFrame:
-    """One row per point of the placed traces."""
-    return unpack_chunks(panels, [*PANEL, *labels]).withColumnRenamed("value", "filtered")
+    """One row per point of the placed traces, with the ``axis`` and ``foot`` of its panel by name."""
+    points = unpack_chunks(panels, [*TRACE, *labels]).withColumnRenamed("value", "filtered")
+    return points.selectExpr("*", *_AXIS_AND_FOOT)
+
+
+def lay_out_figures(panels: DataFrame) -> DataFrame:
+    """All six panels of each figure, empty ones too, with their title, legend and the range of their values."""
+    filled = panels.groupBy(*PANEL).agg(
+        *named(
+            legend="sort_array(collect_set(left(file_name, length(file_name) - length('.csv'))))",
+            n_values="sum(stop - start)",
+            last_pos="max(stop - 1)",
+            low="min(array_min(values))",
+            high="max(array_max(values))",
+        )
+    )
+    content = "(legend, n_values, last_pos, low, high)"
+    by_place = f"map_from_entries(collect_list(({len(SIDES)} * panel_row + panel_col, {content})))"
+    return (
+        filled.groupBy(*FIGURE)
+        .agg(*named(by_place=by_place))
+        .selectExpr("*", f"{each_of(range(len(AXES)))} AS panel_row")
+        .selectExpr("*", f"{each_of(range(len(SIDES)))} AS panel_col")
+        .selectExpr(*PANEL, *_AXIS_AND_FOOT, f"by_place[{len(SIDES)} * panel_row + panel_col] AS content")
+        .selectExpr(
+            *PANEL,
+            "axis",
+            "foot",
+            "format_string('filtered %s foot acceleration in %s_axis', foot, axis) AS title",
+            "coalesce(content.legend, array()) AS legend",
+            "coalesce(content.n_values, 0) AS n_values",
+            "content.last_pos",
+            "content.low",
+            "content.high",
+        )
+    )
 
 
 def pivot_pairs(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
@@ -43,8 +82,9 @@ def pivot_pairs(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
         for name, side in SIDES.items()
         for axis in AXES
     }
+    chunks = materialize(filtered_chunks(samples, protocol))
     return (
-        with_pair(filtered_chunks(samples, protocol), find_pairs(samples, protocol))
+        with_pair(chunks, pair_recordings(recordings_of(chunks), protocol))
         .groupBy(*PAIR, "start")
         .agg(*named(**traces))
         .selectExpr(*PAIR, "start", f"posexplode(arrays_zip({', '.join(traces)})) AS (i, point)")

@@ -10,6 +10,7 @@ from evenstep.plans import SUBJECT_ID
 from evenstep.sources import sinks
 from evenstep.sources.folders import read_sensor_files, write_sensor_files
 from evenstep.sources.tables import (
+    LIVE_SAMPLES,
     STUDY_FILES,
     STUDY_SAMPLES,
     WALK_FILES,
@@ -63,7 +64,22 @@ def archive_subject_report(spark: SparkSession, data_dir: str, output_dir: str |
 def trace_panels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The points of the figures of filtered traces: one figure per subject, and one per study and cohort."""
     panels = charts.assign_panels(filtered_chunks(all_samples(spark, data_dir)))
-    return sinks.save_figure_table(panels, f"{output_dir or new_folder(spark, 'figures')}/traces")
+    return sinks.save_figure_table(panels, f"{output_dir or new_folder(spark, 'figures')}/traces").drop("axis", "foot")
+
+
+def figure_layout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The title, legend and range of values of every panel of those figures, stored beside their traces."""
+    return jobs.draw_up_figures(all_samples(spark, data_dir), output_dir or new_folder(spark, "figures"))
+
+
+def clean_sample_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The subjects' archive without knocks and stuck values, with short gaps mended and unusable recordings set aside."""
+    return jobs.clean_archive(WALK_SAMPLES.read(spark, data_dir), output_dir or new_folder(spark, "clean"))
+
+
+def export_live_recordings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The lines of the left and right sensor files into which the walks of the live feed are turned."""
+    return jobs.export_live_feed(LIVE_SAMPLES.read(spark, data_dir), output_dir or new_folder(spark, "export"))
 
 
 def ingest_sensor_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

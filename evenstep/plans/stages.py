@@ -1,14 +1,15 @@
 """The standard analysis stopped after each of its steps, to see what a step does to the data."""
 
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from evenstep.columns import AXES, AXIS_COLUMNS, RECORDING
+from evenstep.columns import AXES, AXIS_COLUMNS, COHORTS, RECORDING, SIDES
 from evenstep.functions.names import with_name_parts
 from evenstep.functions.sql import named
 from evenstep.operators import lines, pairs, reports, series, slices, symmetry
-from evenstep.operators.cohorts import in_cohorts
 from evenstep.operators.layout import count_lines, lay_out, series_lengths
 from evenstep.plans import STUDY_ID, SUBJECT_ID, core
 from evenstep.plans.jobs import export_uploads
@@ -48,15 +49,23 @@ def recording_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.select("kind", "folder_id", "file_name", "side", "cohort", "trial")
 
 
-def filter_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study lines that belong to the normal or the injury cohort."""
-    kept = in_cohorts(lines.distinct_lines(STUDY_SAMPLES.read(spark, data_dir)))
+def _recordings_of(samples: DataFrame, part: str, choices: Collection[str], chosen: str | None) -> DataFrame:
+    """The distinct lines of the files whose name has the ``chosen`` side or cohort, or any of the ``choices``."""
+    if chosen not in (None, *choices):
+        raise ValueError(f"the {part} must be one of {', '.join(choices)}")
+    kept = with_name_parts(samples).where(F.col(part).isin(chosen or list(choices))).select(samples.columns)
+    return with_name_parts(lines.distinct_lines(kept))
+
+
+def filter_cohort(spark: SparkSession, data_dir: str, cohort: str | None = None) -> DataFrame:
+    """The study lines of one ``cohort``, ``normal`` or ``injury``, or by default of either."""
+    kept = _recordings_of(STUDY_SAMPLES.read(spark, data_dir), "cohort", COHORTS, cohort)
     return kept.selectExpr(STUDY_ID, "cohort", "file_name", *_LINE)
 
 
-def filter_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subject lines that belong to the left or the right foot."""
-    kept = with_name_parts(lines.distinct_lines(WALK_SAMPLES.read(spark, data_dir))).where("side IS NOT NULL")
+def filter_side(spark: SparkSession, data_dir: str, side: str | None = None) -> DataFrame:
+    """The subject lines of one ``side``, ``L`` or ``R``, or by default of either."""
+    kept = _recordings_of(WALK_SAMPLES.read(spark, data_dir), "side", SIDES.values(), side)
     return kept.selectExpr(SUBJECT_ID, "side", "file_name", *_LINE)
 
 

@@ -1,14 +1,17 @@
 """The files that jobs leave for people and dashboards. Writing a result again replaces it as a whole."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from evenstep.operators.charts import PANEL, panel_points
+from evenstep.columns import COHORTS, SIDES
+from evenstep.operators.charts import TRACE, panel_points
 from evenstep.operators.skew import spread
 
 # The figures of 2**10 neighbouring ids share a folder, which at least this many tasks can write at once.
 _SHARD_BITS = 10
 _SALTS = 16
+# Folders with names in place of numbers are hashed to this many.
+_NAMED_SHARDS = 64
 
 
 def _replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
@@ -52,11 +55,9 @@ def read_report(spark: SparkSession, path: str, subject_id: int) -> str | None:
     return row.report if row else None
 
 
-def save_figure_files(panels: DataFrame, path: str) -> None:
-    """Write the points of placed traces in one folder per figure. Rebalancing divides a huge figure among tasks."""
-    figure = ["folder_id", "figure"]
-    grouped = panels.select(*PANEL, "start", "values").hint("rebalance", *figure, "start")
-    _replacing(panel_points(grouped.sortWithinPartitions(*figure)), *figure).parquet(path)
+def _shard_of(folder_id: Column) -> Column:
+    by_name = F.crc32(folder_id.cast("string").cast("binary")) % _NAMED_SHARDS
+    return F.coalesce(F.shiftright(folder_id.try_cast("bigint"), _SHARD_BITS), by_name)
 
 
 def save_figure_table(panels: DataFrame, path: str) -> DataFrame:
@@ -68,15 +69,29 @@ def save_figure_table(panels: DataFrame, path: str) -> DataFrame:
     """
     partition = ["kind", "figure", "shard"]
     chunks = (
-        panels.selectExpr(*PANEL, "start", "values", f"shiftright(folder_id, {_SHARD_BITS}) AS shard")
-        .withColumn("salt", F.pmod(F.xxhash64(*PANEL, "start"), _SALTS))
+        panels.select(*TRACE, "start", "values", _shard_of(F.col("folder_id")).alias("shard"))
+        .withColumn("salt", F.pmod(F.xxhash64(*TRACE, "start"), _SALTS))
         .hint("rebalance", *partition, "salt")
         .sortWithinPartitions(*partition, "folder_id", "file_name", "panel_row", "start")
     )
     return save_table(panel_points(chunks, "shard"), path, *partition).drop("shard")
 
 
-def read_figure(spark: SparkSession, path: str, kind: str, folder_id: int, figure: str) -> DataFrame:
+def read_figure(spark: SparkSession, path: str, kind: str, folder_id: int | str, figure: str) -> DataFrame:
     """The points of one figure, read from the one folder of ``save_figure_table`` that holds it."""
-    shard = f"{path}/kind={kind}/figure={figure}/shard={folder_id >> _SHARD_BITS}"
-    return spark.read.option("basePath", path).parquet(shard).where(F.col("folder_id") == folder_id).drop("shard")
+    shard = spark.range(1).select(_shard_of(F.lit(folder_id))).first()[0]
+    points = spark.read.option("basePath", path).parquet(f"{path}/kind={kind}/figure={figure}/shard={shard}")
+    return points.where(F.col("folder_id") == F.lit(folder_id).cast(points.schema["folder_id"].dataType)).drop("shard")
+
+
+def read_panels(
+    spark: SparkSession, output_dir: str, cohort: str | None = None, foot: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The ``layout`` and the ``traces`` in ``output_dir``: all, or those of one ``cohort``, one ``foot``, or both."""
+    if cohort not in (None, *COHORTS) or foot not in (None, *SIDES):
+        raise ValueError(f"the cohort must be one of {COHORTS}, and the foot one of {tuple(SIDES)}")
+    layout, traces = (spark.read.parquet(f"{output_dir}/{name}").drop("shard") for name in ("layout", "traces"))
+    for column, wanted in (("figure", cohort), ("foot", foot)):
+        if wanted:
+            layout, traces = (table.where(F.col(column) == wanted) for table in (layout, traces))
+    return layout, traces

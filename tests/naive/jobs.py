@@ -1,7 +1,15 @@
 """Whole jobs and the upkeep of the archive."""
 
+from datetime import timedelta
+from itertools import product
+
+import numpy as np
+
 from evenstep.operators.reports import WORDING
 from tests.naive.core import best_pvalues, findings, outcome
+from tests.naive.maths import grouped, is_finite
+from tests.naive.quality import spike_samples, stuck_sensor_runs
+from tests.naive.streams import stream_live_ingest, stream_walk_sessions
 from tests.naive.tables import AXES, KINDS, Folder, Recording, as_folders, parse, split_fields
 
 
@@ -107,3 +115,47 @@ def refresh_cohort_study(tables):
     arrived = _arrived(tables, "study")
     changed = {study for study, _ in arrived}
     return ((*row, row[0] in changed) for row in matrix(as_folders("study", tables.archive("study") | arrived)))
+
+
+def figure_layout(tables):
+    panels = grouped((row[:5], row[5:]) for row in trace_panels(tables))
+    for figure, (row, axis), (column, foot) in product({key[:3] for key in panels}, enumerate(AXES), enumerate(("left", "right"))):
+        points = panels.get((*figure, row, column), [])
+        names, positions, values = zip(*points) if points else ([], [None], [None])
+        legend = sorted({name.removesuffix(".csv") for name in names})
+        title = f"filtered {foot} foot acceleration in {axis}_axis"
+        yield *figure, row, column, axis, foot, title, legend, len(points), max(positions), min(values), max(values)
+
+
+def _mended(sound: dict[int, float], n: int) -> float | None:
+    before, after = ([m for m in range(n + step, n + 4 * step, step) if m in sound] for step in (-1, 1))
+    if not before or not after or after[0] - before[0] > 4:
+        return None
+    low, high = sound[before[0]], sound[after[0]]
+    return float(np.float32(low + (high - low) * (n - before[0]) / (after[0] - before[0])))
+
+
+def clean_sample_archive(tables):
+    faulty = {row[:4] for row in spike_samples(tables)}
+    faulty |= {(*row[:3], n) for row in stuck_sensor_runs(tables) for n in range(row[3], row[4] + 1)}
+    arrivals = {row[:3]: row[3] for row in tables.rows("walk_samples", "subject_id", "file_name", "line_no", "received_at")}
+    for r in tables.walks:
+        sound = [{n: value for n, value in r.usable(axis) if (*r.key, axis, n) not in faulty} for axis in AXES]
+        cleaned = {n: [own[n] if n in own else _mended(own, n) for own in sound] for n in r.lines}
+        if all(sum(line[i] is not None for line in list(cleaned.values())[80:]) >= 93 for i in range(3)):
+            for n, (time, *raw) in r.lines.items():
+                n_mended = sum(n not in own and value is not None for own, value in zip(sound, cleaned[n]))
+                n_blanked = sum(is_finite(old) and new is None for old, new in zip(raw, cleaned[n]))
+                yield *r.key, n, time, *cleaned[n], arrivals[*r.key, n], n_mended, n_blanked
+
+
+def export_live_recordings(tables):
+    valid = grouped((row[:2], row[2:6]) for row in stream_live_ingest(tables) if row[-1] != "invalid")
+    trials = grouped((row[0], row[1:3]) for row in stream_walk_sessions(tables) if min(row[3:5]) >= 173)
+    for subject, sessions in trials.items():
+        for (trial, (first, last)), side in product(enumerate(sorted(sessions), start=1), "LR"):
+            own = [(time, *(v if is_finite(v) else None for v in values)) for time, *values in valid[subject, side]]
+            own = sorted((row for row in own if first <= row[0] <= last), key=lambda row: [(v is not None, v) for v in row])
+            for n, (time, *values) in enumerate(own, start=1):
+                seconds, millis = divmod((time - first) // timedelta(milliseconds=1), 1000)
+                yield subject, f"{side}_sensor_{trial:02}.csv", n, f"{seconds}.{millis:03}", *values

@@ -1,35 +1,64 @@
 """Every query that has one right answer, against a brute-force version of it and its SQL statement if it has one."""
 
 import inspect
+import os
+import pkgutil
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrame
 
+import evenstep.plans
 from evenstep.plans import sql_statements
 from tests.helpers import TIGHT_LIMITS, assert_same_rows, rows_of, settings
 
-TOPICS = ("core", "jobs", "stages", "statistics", "studies", "quality", "gait", "models", "streams")
-
-
-def exact_queries() -> dict[str, tuple[Callable, Callable]]:
-    """Each query together with the brute-force function of the same name."""
+TOPICS = [module.name for module in pkgutil.iter_modules(evenstep.plans.__path__)]
+
+# These have no single right answer. test_estimates.py holds each to the truth that it aims at.
+ESTIMATED = {
+    "approx_acceleration_quantiles",
+    "approx_active_subjects",
+    "bootstrap_symmetry_interval",
+    "doubtful_cohort_labels",
+    "gait_clusters",
+    "gait_phase_labels",
+    "injury_classifier",
+    "permutation_tests",
+    "review_sample",
+    "similar_recordings",
+    "stance_and_swing_phases",
+}
+
+
+def all_queries() -> dict[str, tuple[Callable, Callable | None]]:
+    """Each query together with the brute-force function of the same name, if there is one."""
     found = {}
     for topic in TOPICS:
         plans, naive = import_module(f"evenstep.plans.{topic}"), import_module(f"tests.naive.{topic}")
         for name, query in inspect.getmembers(plans, inspect.isfunction):
-            if query.__module__ == plans.__name__ and not name.startswith("_") and hasattr(naive, name):
-                found[name] = query, getattr(naive, name)
+            is_query = query.__module__ == plans.__name__ and inspect.signature(query).return_annotation is DataFrame
+            if is_query and not name.startswith("_"):
+                found[name] = query, getattr(naive, name, None)
     return found
 
 
-QUERIES = exact_queries()
+QUERIES = {name: functions for name, functions in all_queries().items() if functions[1]}
 STATEMENTS = sql_statements()
 
-ON_SAMPLE_DATA = ["cohort_study", "subject_report", "archive_subject_report", "lowpass_per_axis", "symmetry_index"]
+ON_SAMPLE_DATA = [
+    "cohort_study",
+    "subject_report",
+    "archive_subject_report",
+    "clean_sample_archive",
+    "export_live_recordings",
+    "lowpass_per_axis",
+    "symmetry_index",
+]
 ON_EMPTY_TABLES = [
+    "export_live_recordings",
     "cohort_study",
     "threshold_roc",
     "retest_reliability",
@@ -57,13 +86,18 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
             result = QUERIES[name][0](session, path)
             return result.dtypes, rows_of(result)
 
-    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
-    cases = dict.fromkeys((case["data"], case["name"]) for case in selected)
+    own = (item for item in request.session.items if item.module is request.module and "results" in item.fixturenames)
+    selected = ((item.callspec.params["data"], item.callspec.params["name"]) for item in own)
+    cases = dict.fromkeys(case for case in selected if case[0] != "sample" or "TEST_DATA_DIR" in os.environ)
     pool = ThreadPoolExecutor(max_workers=5)
     yield {case: pool.submit(run, *case, request.getfixturevalue(f"{case[0]}_tables").path) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
+def test_no_query_goes_untested():
+    assert all_queries().keys() - QUERIES.keys() == ESTIMATED
+
+
 @pytest.mark.parametrize(("data", "name"), CASES)
 def test_equals_brute_force(request, results, data, name):
     expected = list(QUERIES[name][1](request.getfixturevalue(f"{data}_tables")))

@@ -1,6 +1,7 @@
 """What the batch jobs leave behind, and that running them again is safe."""
 
 import csv
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -8,14 +9,17 @@ import pytest
 from evenstep import jobs
 from evenstep.__main__ import main
 from evenstep.operators.reports import WORDING
+from evenstep.plans import core, stages
 from evenstep.plans import jobs as plans
 from evenstep.settings import Limits
 from evenstep.sources import sinks
-from evenstep.sources.folders import read_sensor_files
+from evenstep.sources.folders import read_sensor_files, write_sensor_files
 from evenstep.sources.versions import AppendTable, ReplaceTable, UpsertTable
 from tests.helpers import assert_result, rows_of, settings
 from tests.made_up import as_csv, walk
 from tests.naive import jobs as naive
+from tests.naive import stages as naive_stages
+from tests.naive.streams import stream_walk_sessions
 
 
 def write_files(folder: Path, files: dict[str, str]) -> str:
@@ -51,7 +55,9 @@ def test_study_job_writes_its_files_and_a_rerun_replaces_them(spark, tmp_path):
     assert table.parent.name == "study_id=autumn trial"
     assert header == ["pair_no", "normal_X", "normal_Y", "normal_Z", "injury_X", "injury_Y", "injury_Z"]
     assert [int(row[0]) for row in rows] == list(range(1, 12))
-    assert spark.read.parquet(str(only_file(output, "traces/*/figure=injury"))).count() == 22 * 3 * 220
+    figure = sinks.read_figure(spark, f"{output}/traces", "study", "autumn trial", "injury")
+    assert_result(figure.groupBy("axis", "foot").count(), product("XYZ", ("left", "right"), [11 * 220]))
+    assert spark.read.parquet(f"{output}/traces").count() == 44 * 3 * 220
     assert rows_of(spark.read.parquet(str(output / "rejects")).select("file_name", "reason")) == [
         ("notes.csv", "bad_name")
     ]
@@ -66,12 +72,93 @@ def test_command_line_reports_on_a_single_folder(tmp_path):
     assert report.read_text().splitlines() == [WORDING[code] for code in codes]
 
 
+def rejects_in(spark, output: Path) -> set[tuple]:
+    return set(rows_of(spark.read.parquet(str(output / "rejects")).select("folder_id", "file_name", "reason")))
+
+
+def test_empty_and_hidden_files_are_rejected_and_nested_folders_stay_apart(spark, tmp_path):
+    sound, limp = as_csv(walk("sound", 700)), as_csv(walk("limp", 700, gain=3))
+    files = {
+        "siteA/7/L_sensor_01.csv": sound,
+        "siteA/7/R_sensor_01.csv": sound,
+        "siteB/7/L_sensor_01.csv": limp,
+        "siteB/7/R_sensor_01.csv": sound,
+        "siteB/7/_R_sensor_02.csv": sound,
+        "siteB/7/.L_sensor_02.csv": "",
+        "siteB/7/.L_sensor_01.csv.crc": "",
+        "8/L_sensor_01.csv": "",
+        "8/R_sensor_01.csv": "",
+        "_SUCCESS": "",
+    }
+    reports = jobs.run_reports(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
+    outcomes = [("siteA/7", "symmetric"), ("siteB/7", "asymmetric"), ("8", "asymmetric")]
+    assert_result(reports.selectExpr("subject_id", "codes[1]"), outcomes)
+    assert len(list(tmp_path.glob("out/reports/*/*.txt"))) == 3
+    assert rejects_in(spark, tmp_path / "out") == {
+        ("siteB/7", "_R_sensor_02.csv", "bad_name"),
+        ("siteB/7", ".L_sensor_02.csv", "bad_name"),
+        ("8", "L_sensor_01.csv", "too_short"),
+        ("8", "R_sensor_01.csv", "too_short"),
+    }
+
+
+def test_a_study_lists_its_empty_and_hidden_files(spark, tmp_path):
+    files = {"1/L_sensor_normal_001.csv": "", "1/_R_sensor_normal_001.csv": as_csv(walk("hidden", 400))}
+    with settings(spark, {Limits.WHOLE_FILE_BYTES.key: 1000}):
+        assert jobs.run_study(spark, write_files(tmp_path / "in", files), str(tmp_path / "out")).isEmpty()
+    expected = {("1", "L_sensor_normal_001.csv", "too_short"), ("1", "_R_sensor_normal_001.csv", "bad_name")}
+    assert rejects_in(spark, tmp_path / "out") == expected
+
+
+def test_an_export_that_finds_fewer_files_than_it_wrote_fails(spark, tmp_path):
+    clashing = spark.range(2, numPartitions=2).selectExpr("1 AS folder_id", "'a.csv' AS file_name", "'' AS csv_text")
+    with pytest.raises(OSError, match="2 files were written"):
+        write_sensor_files(clashing, str(tmp_path))
+
+
+def test_exported_live_recordings_are_read_back_by_the_subject_job(spark, odd_tables, empty_tables, tmp_path):
+    plans.export_live_recordings(spark, odd_tables.path, str(tmp_path))
+    lines = read_sensor_files(spark, jobs.exported_recordings(spark, str(tmp_path)), "subject")
+    assert_result(
+        lines.selectExpr("bigint(folder_id)", "file_name", "line_no", "time_text", "x_axis", "y_axis", "z_axis"),
+        naive.export_live_recordings(odd_tables),
+    )
+    short = [row[:5] for row in stream_walk_sessions(odd_tables) if min(row[3:5]) < 173]
+    assert_result(spark.read.parquet(f"{tmp_path}/short_sessions").drop("n_late"), short)
+    assert plans.export_live_recordings(spark, empty_tables.path, str(tmp_path)).isEmpty()
+    assert read_sensor_files(spark, jobs.exported_recordings(spark, str(tmp_path)), "subject").isEmpty()
+
+
+def test_the_cleaned_archive_can_be_analysed_and_the_rest_is_in_quarantine(spark, odd_tables, tmp_path):
+    plans.clean_sample_archive(spark, odd_tables.path, str(tmp_path))
+    kept = {row[:2] for row in naive.clean_sample_archive(odd_tables)}
+    assert_result(core.symmetry_verdict(spark, str(tmp_path)).select("subject_id"), {key[:1] for key in kept})
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert_result(quarantine, [row for row in odd_tables.rows("walk_samples", *quarantine.columns) if row[:2] not in kept])
+
+
+def test_the_panels_of_one_cohort_and_foot(spark, odd_tables, tmp_path):
+    plans.figure_layout(spark, odd_tables.path, str(tmp_path))
+    layout, traces = sinks.read_panels(spark, str(tmp_path), cohort="injury", foot="right")
+    expected = [row for row in naive.figure_layout(odd_tables) if (row[2], row[6]) == ("injury", "right")]
+    assert_result(layout, expected)
+    assert_result(traces.groupBy("folder_id", "axis").count(), [(row[1], row[5], row[9]) for row in expected])
+
+
+def test_one_cohort_or_one_side_can_be_chosen(spark, odd_tables):
+    for name, choice in (("filter_cohort", "injury"), ("filter_side", "R")):
+        expected = [row for row in getattr(naive_stages, name)(odd_tables) if row[1] == choice]
+        assert_result(getattr(stages, name)(spark, odd_tables.path, choice), expected)
+    with pytest.raises(ValueError):
+        stages.filter_side(spark, odd_tables.path, "right")
+
+
 def test_lines_keep_their_order_across_splits(spark, tmp_path):
     text = "".join(f"{n},1,2,3\n" + "\n" * (n % 7 == 0) for n in range(1, 3001))
-    root = write_files(tmp_path, {"1/a.csv": text, "2/a.csv": text})
+    root = write_files(tmp_path / "ä b", {"1/a.csv": text, "site 2/1/a.csv": text})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096, Limits.WHOLE_FILE_BYTES.key: 4096}):
         lines = read_sensor_files(spark, root, "subject").select("folder_id", "line_no", "time_text")
-        assert_result(lines, [(folder, n, str(n)) for folder in "12" for n in range(1, 3001)])
+        assert_result(lines, [(folder, n, str(n)) for folder in ("1", "site 2/1") for n in range(1, 3001)])
 
 
 def test_one_figure_is_read_without_the_others(spark, odd_tables, tmp_path):

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from evenstep.plans import core, gait, quality, statistics
-from tests.helpers import final_plan
+from evenstep.plans import core, gait, models, quality, statistics, studies
+from tests.helpers import final_plan, input_rows
 
 
 def count(pattern: str, plan: str) -> int:
@@ -35,3 +35,21 @@ def test_long_recordings_stay_distributed(spark, odd_tables, query):
     assert not re.search(
         "SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", final_plan(query(spark, odd_tables.path))
     )
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (quality.recording_fault_summary, "walk_samples"),
+        (studies.trim_and_slice_sweep, "study_samples"),
+        (core.pivot_recordings, "walk_samples"),
+        (gait.left_right_warp_distance, "walk_samples"),
+        (gait.left_right_correlation, "walk_samples"),
+        (gait.stride_symmetry, "walk_samples"),
+        (models.stance_and_swing_phases, "walk_samples"),
+    ],
+)
+def test_building_and_running_a_query_scans_its_table_at_most_twice(spark, odd_tables, query, table):
+    with input_rows(spark) as counts:
+        query(spark, odd_tables.path).toArrow()
+    assert 1 <= sum(counts) / len(odd_tables.rows(table, "line_no")) < 2.1
