@@ -33,7 +33,7 @@ from evenstep.llm.urls import host_of
 from evenstep.operators.lookups import Lookup
 
 _NODE = pa.struct({"node": pa.int64(), "parent": pa.int64(), "role": pa.int32(), "style": pa.int64()})
-_BLOCK = pa.struct({"node": pa.int64(), "text": pa.string(), "link_chars": pa.int32()})
+_BLOCK = pa.struct({"node": pa.int64(), "text": pa.string(), "link_chars": pa.int32(), "is_first": pa.bool_()})
 _PARSED = pa.schema(
     {
         "page_id": pa.int64(),
@@ -43,7 +43,8 @@ _PARSED = pa.schema(
         "blocks": pa.list_(_BLOCK),
     }
 )
-# Added to the role of a paragraph, heading or list item.
+# The elements that make up an article's own text, and what is added to their role.
+_PROSE_TAGS = RUNNING | {"header", "hgroup", "section"}
 _RUNNING_TEXT = 8
 
 
@@ -89,8 +90,12 @@ def _place_in_site(page: Page, host: str) -> tuple[int, list[tuple], list[tuple]
                 position = f"{arrangement}:{place}" if n_alike.get(child.label, 0) > 1 else ""
                 ids[child] = _hash(f"{child.label}/{child.role:d}/{position}", node)
         if node not in nodes:
-            nodes[node] = node, ids.get(element.parent), element.role + _RUNNING_TEXT * (element.tag in RUNNING), style
-    placed = [(ids[block.element], block.text, block.link_chars) for block in page.blocks]
+            role = element.role + _RUNNING_TEXT * (element.tag in _PROSE_TAGS)
+            nodes[node] = node, ids.get(element.parent), role, style
+    placed, first_places = [], {}
+    for place, block in enumerate(page.blocks):
+        feature = ids[block.element], block.text
+        placed.append((*feature, block.link_chars, first_places.setdefault(feature, place) == place))
     layout = _hash(str((sorted(nodes), sorted({block[0] for block in placed}))))
     return layout, list(nodes.values()), placed
 
@@ -199,8 +204,9 @@ def extract_main_text(pages: DataFrame, importance: Importance = Importance()) -
     and each count as a page of their site. Pages are parsed twice, so that no text is stored or shuffled to learn the
     tree.
     """
-    features = "transform(blocks, b -> struct(b.node, xxhash64(b.text) AS feature, length(b.text) AS n_chars, b.link_chars))"
-    outlines = store(_parse(pages).selectExpr("layout", "nodes", f"array_distinct({features}) AS features"), "outlines")
+    feature = "struct(block.node, xxhash64(block.text) AS feature, length(block.text) AS n_chars, block.link_chars)"
+    features = f"transform(filter(blocks, block -> block.is_first), block -> {feature}) AS features"
+    outlines = store(_parse(pages).selectExpr("layout", "nodes", features), "outlines")
     judged = Lookup.of(_judge_layouts(outlines, importance)).join_to(_parse(pages).drop("nodes"), ["layout"], "left")
     kept = "filter(blocks, block -> noisy IS NULL OR NOT array_contains(noisy, block.node))"
     texts = judged.selectExpr("page_id", "url", rf"array_join({kept}.text, '\n') AS text")
