@@ -8,15 +8,17 @@ little information, and entropy measures that, on a scale from 0 to 1 for the m
 
 The two are combined from the leaves up, and a branch without any important node is removed from each page. Entropy
 cannot see through reader comments or rotating adverts, which differ on every page, nor judge a host with one page. So
-a node's importance is scaled by what its markup says: furniture such as ``nav`` or ``class="comments"``, text beside a
-marked article, and links.
+a node's importance is scaled down if it is links, if its markup calls it furniture (``nav``, ``class="comments"``), or
+if it lies beside the article: the part that the page marks so, or else the branch with most of the important text.
 
 The tree is a table with a row per node, built by partial aggregation, so a host may have any share of the pages.
 Pages with the same nodes share a layout, and each layout is judged once.
 """
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from enum import IntEnum
 from itertools import groupby
 
 import pyarrow as pa
@@ -32,7 +34,9 @@ from evenstep.llm.html_blocks import RUNNING, Page, Role
 from evenstep.llm.urls import host_of
 from evenstep.operators.lookups import Lookup
 
-_NODE = pa.struct({"node": pa.int64(), "parent": pa.int64(), "role": pa.int32(), "style": pa.int64()})
+_NODE = pa.struct(
+    {"node": pa.int64(), "parent": pa.int64(), "role": pa.int8(), "shape": pa.int8(), "style": pa.int64()}
+)
 _BLOCK = pa.struct({"node": pa.int64(), "text": pa.string(), "link_chars": pa.int32(), "is_first": pa.bool_()})
 _PARSED = pa.schema(
     {
@@ -43,9 +47,21 @@ _PARSED = pa.schema(
         "blocks": pa.list_(_BLOCK),
     }
 )
-# The elements that make up an article's own text, and what is added to their role.
-_PROSE_TAGS = RUNNING | {"header", "hgroup", "section"}
-_RUNNING_TEXT = 8
+
+
+class _Shape(IntEnum):
+    """What kind of element a node is. A twin is a container with siblings of the same label."""
+
+    CONTAINER = 0
+    TWIN = 1
+    PROSE = 2
+    HEADLINE = 3
+
+    @staticmethod
+    def of(tag: str, has_twins: bool) -> "_Shape":
+        if tag in RUNNING or tag in ("header", "hgroup"):
+            return _Shape.HEADLINE if tag == "h1" else _Shape.PROSE
+        return _Shape.TWIN if has_twins else _Shape.CONTAINER
 
 
 @dataclass(frozen=True)
@@ -57,8 +73,9 @@ class Importance:
         attenuation: a node with l styles takes ``attenuation ** l`` of its importance from what it contains.
         min_pages: fewer pages are no evidence that a node repeats, and it keeps the importance 1.
         furniture_weight: the factor within what the markup calls a menu, footer, advert, comment or the like.
-        outside_weight: the factor outside the article, on a page that marks one. With both factors at 1, only
-            repetition and links decide.
+        outside_weight: the factor beside the article. With both factors at 1, only repetition and links decide.
+        article_share: an unmarked article is found by descending while one child holds this share of the important
+            text. Among twins, which may be the sections of one article, only half as much may be left behind.
     """
 
     threshold: float = 0.3
@@ -66,6 +83,7 @@ class Importance:
     min_pages: int = 3
     furniture_weight: float = 0.0
     outside_weight: float = 0.1
+    article_share: float = 0.6
 
 
 def _hash(text: str, seed: int = 0) -> int:
@@ -78,20 +96,20 @@ def _place_in_site(page: Page, host: str) -> tuple[int, list[tuple], list[tuple]
     Running text under one parent is one node per label. Containers with the same label are told apart by their place
     within the parent's style, and all others by their label alone, so that an optional sibling does not move them.
     """
-    ids, nodes = {page.elements[0]: _hash(host)}, {}
+    ids, nodes, twins = {page.elements[0]: _hash(host)}, {}, set()
     for element in page.elements:
         node, style = ids[element], 0
         if element.children:
             containers = [child.label for child in element.children if child.tag not in RUNNING]
             style = _hash("/".join(label for label, _ in groupby(child.label for child in element.children)))
             n_alike, arrangement, place = Counter(containers), _hash("/".join(containers)), 0
+            twins.update(child for child in element.children if n_alike.get(child.label, 0) > 1)
             for child in element.children:
                 place += child.tag not in RUNNING
-                position = f"{arrangement}:{place}" if n_alike.get(child.label, 0) > 1 else ""
+                position = f"{arrangement}:{place}" if child in twins else ""
                 ids[child] = _hash(f"{child.label}/{child.role:d}/{position}", node)
         if node not in nodes:
-            role = element.role + _RUNNING_TEXT * (element.tag in _PROSE_TAGS)
-            nodes[node] = node, ids.get(element.parent), role, style
+            nodes[node] = node, ids.get(element.parent), element.role, _Shape.of(element.tag, element in twins), style
     placed, first_places = [], {}
     for place, block in enumerate(page.blocks):
         feature = ids[block.element], block.text
@@ -119,15 +137,15 @@ def _parse(pages: DataFrame) -> DataFrame:
 
 
 def _site_tree(outlines: DataFrame, min_pages: int) -> DataFrame:
-    """Each ``node`` with its ``n_styles``, its ``presentation`` and ``content`` importance, and its ``link_share``."""
+    """Each ``node`` with its ``presentation`` and ``content`` importance, its styles, and its own text per page."""
     styles = outlines.selectExpr("inline(nodes)").groupBy("node", "style").count()
     presentation = styles.groupBy("node").agg(
         *named(n_pages="sum(count)", n_styles="count(*)", style_repetition="sum(count * ln(count)) / sum(count)")
     )
-    features = outlines.selectExpr("inline(features)").groupBy("node", "feature")
-    features = features.agg(*named(count="count(*)", n_chars="sum(n_chars)", link_chars="sum(link_chars)"))
+    sums = {name: f"sum({name})" for name in ("n_chars", "link_chars")}
+    features = outlines.selectExpr("inline(features)").groupBy("node", "feature").agg(*named(count="count(*)", **sums))
     content = features.groupBy("node").agg(
-        *named(text_repetition="sum(n_chars * ln(count)) / sum(n_chars)", link_share="sum(link_chars) / sum(n_chars)")
+        *named(text_repetition="sum(n_chars * ln(count)) / sum(n_chars)", n_blocks="sum(count)", **sums)
     )
     importance = f"if(n_pages < {max(min_pages, 2)}, 1d, round(greatest(1 - {{}} / ln(n_pages), 0d), 9))"
     return presentation.join(content, "node", "left").selectExpr(
@@ -135,25 +153,55 @@ def _site_tree(outlines: DataFrame, min_pages: int) -> DataFrame:
         "n_styles",
         f"{importance.format('style_repetition')} AS presentation",
         f"{importance.format('text_repetition')} AS content",
-        "link_share",
+        "1 - link_chars / n_chars AS plain_share",
+        "n_chars / n_pages AS mean_chars",
+        "n_blocks / n_pages AS mean_blocks",
     )
 
 
-def _markup_weights(nodes: list[dict], importance: Importance) -> tuple[dict[int, float], set[int]]:
-    """The factor of each node of a layout, and the nodes that are the running text of its marked article."""
-    region, is_prose = {None: Role.NEUTRAL}, {None: False}
-    for node in nodes:
-        is_running, role = divmod(node["role"], _RUNNING_TEXT)
-        region[node["node"]] = max(role, region[node["parent"]])
-        is_prose[node["node"]] = role == Role.ARTICLE or is_running and is_prose[node["parent"]]
-    has_article = any(node["has_text"] and region[node["node"]] == Role.ARTICLE for node in nodes)
-    weights = {}
+def _bulk_of(nodes: list[dict], furniture: set[int], share: float) -> int:
+    """The deepest container of several blocks that holds most of the important text."""
+    mass, n_blocks = Counter(), Counter()
+    for node in reversed(nodes):
+        if node["has_text"] and node["node"] not in furniture:
+            mass[node["node"]] += node["content"] * node["plain_share"] * node["mean_chars"]
+            n_blocks[node["node"]] += node["mean_blocks"]
+        mass[node["parent"]] += mass[node["node"]]
+        n_blocks[node["parent"]] += n_blocks[node["node"]]
+    # A container with paragraphs of its own is the article already, however long a list or table in it is.
+    with_prose = {node["parent"] for node in nodes if node["shape"] == _Shape.PROSE and node["has_text"] and mass[node["node"]]}
+    bulk = nodes[0]["node"]
     for node in nodes:
-        if region[node["node"]] == Role.NEUTRAL:
-            weights[node["node"]] = (importance.outside_weight if has_article else 1) * (1 - (node["link_share"] or 0))
-        else:
-            weights[node["node"]] = 1 if region[node["node"]] == Role.ARTICLE else importance.furniture_weight
-    return weights, {node for node in weights if is_prose[node] and region[node] == Role.ARTICLE}
+        needed = (1 + share) / 2 if node["shape"] == _Shape.TWIN else share
+        is_bulk = mass[node["node"]] > needed * mass[bulk] and n_blocks[node["node"]] >= 2
+        if node["parent"] == bulk and is_bulk and bulk not in with_prose:
+            bulk = node["node"]
+    return bulk
+
+
+def _weights(nodes: list[dict], importance: Importance) -> tuple[dict[int, float], set[int]]:
+    """The factor of each node with text, and the nodes that are the running text of a marked article."""
+
+    def branches(is_root: Callable[[dict], bool], is_passable: Callable[[dict], bool] = bool) -> set[int]:
+        found = set()
+        for node in nodes:
+            if is_root(node) or node["parent"] in found and is_passable(node):
+                found.add(node["node"])
+        return found
+
+    furniture = branches(lambda node: node["role"] == Role.FURNITURE)
+    marked = branches(lambda node: node["role"] == Role.ARTICLE) - furniture
+    prose = branches(lambda node: node["role"] == Role.ARTICLE, lambda node: node["shape"] >= _Shape.PROSE) & marked
+    written, inside = {node["node"]: node for node in nodes if node["has_text"]}, marked
+    if marked.isdisjoint(written):
+        bulk = _bulk_of(nodes, furniture, importance.article_share)
+        inside = branches(lambda node: node["node"] == bulk or node["shape"] == _Shape.HEADLINE)
+
+    def weight(name: int) -> float:
+        by_place = importance.furniture_weight if name in furniture else 1 if name in inside else importance.outside_weight
+        return by_place * (1 if name in prose else written[name]["plain_share"])
+
+    return {name: weight(name) for name in written}, prose
 
 
 def _noisy_nodes(nodes: list[dict], importance: Importance) -> list[int]:
@@ -162,7 +210,7 @@ def _noisy_nodes(nodes: list[dict], importance: Importance) -> list[int]:
     Importance is taken relative to the page's best text, so a site of copies does not lose its only article. The
     headings and paragraphs of a marked article count as fully informative, however often they are reprinted.
     """
-    weights, prose = _markup_weights(nodes, importance)
+    weights, prose = _weights(nodes, importance)
     contained: dict[int | None, list[float]] = {}
     own, composite = {}, {}
     for node in reversed(nodes):
@@ -191,7 +239,7 @@ def _judge_layouts(outlines: DataFrame, importance: Importance) -> DataFrame:
     members = store(layouts, "layouts").selectExpr("layout", "written", "posexplode(nodes) AS (place, own)")
     members = members.selectExpr("layout", "place", "own.*", "array_contains(written, own.node) AS has_text")
     weighed = salted_join(members, _site_tree(outlines, importance.min_pages), "node", "layout")
-    fields = "place, node, parent, role, has_text, n_styles, presentation, content, link_share"
+    fields = ", ".join(["place", *weighed.drop("place", "layout", "style").columns])
     gathered = weighed.groupBy("layout").agg(*named(nodes=f"sort_array(collect_list(struct({fields})))"))
     return gathered.mapInArrow(judge, "layout long, noisy array<long>").where("size(noisy) > 0")
 

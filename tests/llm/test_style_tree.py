@@ -78,6 +78,24 @@ def test_markup_removes_what_differs_on_every_page(spark):
     assert texts == {i: "\n".join(["Title", *story(i)]) for i in range(6)}
 
 
+@pytest.mark.parametrize(
+    "template",
+    [
+        "<div class=q>{advert}</div><div class=r><h1>{title}</h1><div class=s>{story}</div></div><div class=t><p>{reply}",
+        "<table><tr><td>{advert}<td><h1>{title}</h1>{story}<td><p>{reply}</table>",
+        "<div>{advert}</div><div><h1>{title}</h1>{story}<div><a href=x>{advert}</a></div></div><div>{reply}</div>",
+    ],
+    ids=["classes", "table", "bare"],
+)
+def test_an_unmarked_article_is_found_by_its_share_of_the_important_text(spark, template):
+    def page(i):
+        return template.format(advert=f"Offer {i}", title=f"Title {i}", story=paragraphs(story(i)), reply=prose(i, 6))
+
+    rows = [(i, f"http://{'many' if i else 'single'}.test/{i}", page(i)) for i in range(6)]
+    texts = by_id(extract_main_text(pages(spark, rows)), "text")
+    assert texts == {i: "\n".join([f"Title {i}", *story(i)]) for i in range(6)}
+
+
 def test_odd_rows_copies_and_a_very_long_page(spark):
     long = [f"Paragraph {i}." for i in range(30_000)]
     cases = [
@@ -86,6 +104,7 @@ def test_odd_rows_copies_and_a_very_long_page(spark):
         (None, None, "bare \U0001f9b6 text", "bare \U0001f9b6 text"),
         (3, "http://b.test/", "<nav>only a menu</nav>", ""),
         (4, "http://c.test/", "<div><a href=a>One</a> <a href=b>Two</a></div><p>Prose.", "Prose."),
+        (7, "http://d.test/", f"<p>Lead.<ul><li>{'<li>'.join(long[:9])}</ul>", "\n".join(["Lead.", *long[:9]])),
         (5, "http://long.test/", paragraphs(long), "\n".join(long)),
         *[(6, "http://copies.test/", "<div>The same page.</div>", "The same page.")] * 4,
     ]
