@@ -24,6 +24,11 @@ def doubles(numbers: Iterable[float]) -> str:
     return f"array({', '.join(map(double, numbers))})"
 
 
+def floor_div(number: str, divisor: int) -> str:
+    """An exact integer quotient that is rounded down, also below zero."""
+    return f"(({number}) - pmod({number}, {divisor})) div {divisor}"
+
+
 def each_of(values: Iterable[str | int]) -> str:
     """A generator of one row for each of a few constants."""
     return f"explode(array({', '.join(map(repr, values))}))"

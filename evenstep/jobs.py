@@ -70,7 +70,7 @@ def run_reports(spark: SparkSession, input_dir: str, output_dir: str, protocol:
 
 
 def draw_up_figures(samples: DataFrame, output_dir: str, protocol: Protocol = STANDARD) -> DataFrame:
-    """Write the ``traces`` of all figures and beside them their ``layout``, for ``sinks.read_panels``; return the latter."""
+    """Write the figures' ``traces`` and ``layout``, for ``sinks.read_panels``, and return the stored layout."""
     panels = materialize(assign_panels(filtered_chunks(samples, protocol)))
     sinks.save_figure_table(panels, f"{output_dir}/traces")
     return sinks.save_table(lay_out_figures(panels), f"{output_dir}/layout")

@@ -129,11 +129,13 @@ def _true_reach(points: DataFrame, k: int, seed: int) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nearest = np.full((len(probes), k), np.inf)
         for batch in batches:
-            folders, others = batch["folder_id"].to_numpy(False), batch["point"].flatten().to_numpy().reshape(len(batch), -1)
+            folders = batch["folder_id"].to_numpy(zero_copy_only=False)
+            others = batch["point"].flatten().to_numpy().reshape(len(batch), -1)
             for own, probe in zip(nearest, probes):
                 distances = np.linalg.norm(others[folders != probe.folder_id] - probe.point, axis=1)
                 own[:] = np.partition(np.append(own, distances), k - 1)[:k]
-        yield pa.record_batch({"id": np.array([probe.id for probe in probes], np.int64).repeat(k), "reach": nearest.ravel()})
+        ids = np.array([probe.id for probe in probes], np.int64)
+        yield pa.record_batch({"id": ids.repeat(k), "reach": nearest.ravel()})
 
     return (
         points.select("folder_id", "point")
@@ -168,7 +170,8 @@ def nearest_of_others(
         if more == _MAX_SEARCHES:
             raise RuntimeError(f"the recall is only {reached:.2f} after {more * n_passes} passes")
         window = max(window, min(4 * window, _MAX_WINDOW))
-        found = materialize(_best(found.drop("place").unionByName(_search(points, k, n_passes, window, seed + more)), k))
+        further = _search(points, k, n_passes, window, seed + more)
+        found = materialize(_best(found.drop("place").unionByName(further), k))
     others = points.selectExpr("id AS other_id", f"struct({', '.join(RECORDING)}) AS other")
     identified = Lookup.of(others).join_to(found.join(points, "id"), ["other_id"])
     return identified.select(*RECORDING, "place", "other", "distance")

@@ -108,7 +108,8 @@ def _sum_examples(
     # An insole that has stopped, or reads zero throughout, does not alternate.
     alternates = np.minimum(*(_around(state, _STRIDE).sum(axis=1) for state in (is_loaded, is_unloaded))) >= 2
     lines = motion.first + np.arange(len(force))
-    used = alternates & np.isfinite(force) & motion.has_value & motion.is_walking & (lines >= own_first) & (lines < own_stop)
+    is_own = (lines >= own_first) & (lines < own_stop)
+    used = is_own & alternates & np.isfinite(force) & motion.has_value & motion.is_walking
     examples = np.column_stack([motion.features[used], np.where(is_loaded[used], 1, -1)])
     yield ((examples.T @ examples)[np.triu_indices(_N_FEATURES + 1)].astype(np.int64),)
 
@@ -162,7 +163,8 @@ def label_phases(samples: DataFrame, insoles: DataFrame | None = None) -> DataFr
     def label(own_first: int, own_stop: int, line_nos: np.ndarray, **axes: np.ndarray) -> Iterator[tuple]:
         motion = _measure(line_nos, axes)
         own = np.unique(line_nos[(line_nos >= own_first) & (line_nos < own_stop)])
-        yield own, *(flag[own - motion.first] for flag in (motion.has_value, motion.is_walking, *_find_phases(motion, weights)))
+        by_line = motion.has_value, motion.is_walking, *_find_phases(motion, weights)
+        yield own, *(flag[own - motion.first] for flag in by_line)
 
     flags = ["has_value", "is_walking", "is_swing", "is_touchdown"]
     fields = ", ".join(["line_no array<bigint>", *(f"{flag} array<boolean>" for flag in flags)])
@@ -187,10 +189,12 @@ def compare_stance(samples: DataFrame, insoles: DataFrame | None = None, protoco
         is_swing, is_touchdown = _find_phases(motion, weights)
         lines = motion.first + np.arange(len(is_swing))
         is_own, touchdowns = (lines >= own_first) & (lines < own_stop), np.flatnonzero(is_touchdown)
-        n_breaks, n_swing = (np.diff(flag.cumsum()[touchdowns]) for flag in (~(motion.is_present & motion.is_walking), is_swing))
+        is_break = ~(motion.is_present & motion.is_walking)
+        n_breaks, n_swing = (np.diff(flag.cumsum()[touchdowns]) for flag in (is_break, is_swing))
         lengths = np.diff(touchdowns)
         cycles = is_own[touchdowns[:-1]] & (n_breaks == 0) & np.isin(lengths, STRIDE_LENGTHS)
-        yield tuple(int(n.sum()) for n in (motion.is_present[is_own], is_touchdown[is_own], cycles, lengths[cycles], n_swing[cycles]))
+        terms = motion.is_present[is_own], is_touchdown[is_own], cycles, lengths[cycles], n_swing[cycles]
+        yield tuple(int(term.sum()) for term in terms)
 
     counts = ("n_rows", "n_steps", "n_cycles", "cycle_lines", "swing_lines")
     measures = {

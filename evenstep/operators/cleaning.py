@@ -9,7 +9,7 @@ from evenstep.operators.chunks import Chunk, map_chunks
 from evenstep.operators.faults import FAULT_REACH, find_faults
 from evenstep.operators.layout import lay_out, series_lengths
 from evenstep.operators.lookups import KeySet
-from evenstep.settings import STANDARD, Protocol
+from evenstep.settings import STANDARD, UNTRIMMED, Protocol
 
 _LINE = [*RECORDING, "line_no"]
 
@@ -32,9 +32,10 @@ def _repairs(samples: DataFrame, max_step: int) -> DataFrame:
         return np.append(bridged[owned], blanked), np.append(mended[owned], np.full(len(blanked), np.nan))
 
     fields = "line_no array<bigint>, value array<double>"
-    chunks = map_chunks(samples, repair, fields, STANDARD.untrimmed(), margin=FAULT_REACH + max_step, with_lines=True)
-    by_column = {f"new_{column}": f"float(max(if(axis = '{axis}', value, NULL)))" for axis, column in AXIS_COLUMNS.items()}
-    return chunks.selectExpr(*RECORDING, "axis", "inline(arrays_zip(line_no, value))").groupBy(_LINE).agg(*named(**by_column))
+    chunks = map_chunks(samples, repair, fields, UNTRIMMED, margin=FAULT_REACH + max_step, with_lines=True)
+    by_column = {f"new_{c}": f"float(max(if(axis = '{axis}', value, NULL)))" for axis, c in AXIS_COLUMNS.items()}
+    values = chunks.selectExpr(*RECORDING, "axis", "inline(arrays_zip(line_no, value))")
+    return values.groupBy(_LINE).agg(*named(**by_column))
 
 
 def clean_lines(samples: DataFrame, max_step: int = 4) -> DataFrame:

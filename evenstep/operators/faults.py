@@ -10,7 +10,7 @@ from evenstep.operators.chunks import Chunk, map_chunks
 from evenstep.operators.layout import block_of, line_masks
 from evenstep.operators.lines import with_earlier_lines
 from evenstep.operators.skew import merge_runs, with_preceding
-from evenstep.settings import STANDARD
+from evenstep.settings import UNTRIMMED
 from evenstep.workspace import materialize
 
 # A sensor is stuck from this many equal lines on.
@@ -99,7 +99,7 @@ def spikes(
         return chunk.line_nos[found[is_own]], chunk.values[found[is_own]], medians[is_own], deviations[is_own]
 
     fields = "line_no array<bigint>, accel array<double>, local_median array<double>, local_mad array<double>"
-    chunks = map_chunks(samples, find_spikes, fields, STANDARD.untrimmed(), margin=radius, with_lines=True)
+    chunks = map_chunks(samples, find_spikes, fields, UNTRIMMED, margin=radius, with_lines=True)
     return chunks.selectExpr(*SERIES, "inline(arrays_zip(line_no, accel, local_median, local_mad))")
 
 
@@ -126,7 +126,7 @@ def fault_totals(samples: DataFrame) -> DataFrame:
     totals = ("n_finite", "n_stuck", "n_spikes")
     fields = ", ".join(f"{name} bigint" for name in totals)
     return (
-        map_chunks(samples, count_faults, fields, STANDARD.untrimmed(), margin=FAULT_REACH, with_lines=True, counts=counts)
+        map_chunks(samples, count_faults, fields, UNTRIMMED, margin=FAULT_REACH, with_lines=True, counts=counts)
         .groupBy(*RECORDING)
         .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in totals}))
         .join(counts, list(RECORDING))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenstep.columns import AXES, AXIS_COLUMNS, RECORDING
-from evenstep.functions.sql import each_axis, finite, named
+from evenstep.functions.sql import each_axis, finite, floor_div, named
 from evenstep.operators.groups import Groups, split_by_size
 from evenstep.operators.layout import BLOCK, block_of, lay_out, lines_per_block
 from evenstep.operators.skew import Fold, over, spread, with_preceding
@@ -46,9 +46,10 @@ def pack_overlapping_blocks(rows: DataFrame, margin: int, columns: Mapping[str,
     ``columns`` maps the name of each array to the column that fills it.
     """
     size = lines_per_block(rows)
-    lowest, highest = (f"(line_no + {shift} - pmod(line_no + {shift}, {size})) div {size}" for shift in (-margin, margin))
+    lowest, highest = (floor_div(f"line_no + {shift}", size) for shift in (-margin, margin))
     copies = in_blocks(rows).withColumn("block", F.expr(f"explode(sequence({lowest}, {highest}))"))
-    return _pack(copies, BLOCK, columns).selectExpr("*", f"block * {size} AS own_first", f"own_first + {size} AS own_stop")
+    packed = _pack(copies, BLOCK, columns)
+    return packed.selectExpr("*", f"block * {size} AS own_first", f"own_first + {size} AS own_stop")
 
 
 def in_order(line_nos: np.ndarray) -> np.ndarray:

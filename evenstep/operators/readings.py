@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenstep.columns import AXIS_COLUMNS, SIDES
-from evenstep.functions.sql import double, each_axis, finite, flatten_noise, is_finite, named, symmetry_index
+from evenstep.functions.sql import double, each_axis, finite, flatten_noise, floor_div, is_finite, named, symmetry_index
 from evenstep.operators.activity import MIN_ACTIVE_LINES, MIN_ENERGY
 from evenstep.operators.groups import Groups, per_group
 from evenstep.operators.skew import Fold, merge_runs, with_preceding
@@ -44,11 +44,6 @@ LEANS = Runs(["folder_id", "dominant_side"], WINDOW_MICROS, {"n_windows": ("sum"
 SESSIONS = Runs(["folder_id"], SESSION_GAP_MICROS, {name: ("sum", name) for name in ("n_left", "n_right", "n_late")})
 
 
-def period_of(micros: str, length: int) -> str:
-    """SQL for the number of the period of ``length`` microseconds in which a time falls, also before 1970."""
-    return f"(({micros}) - pmod({micros}, {length})) div {length}"
-
-
 def distinct_readings(rows: DataFrame) -> DataFrame:
     """Each reading once, with its earliest ``received_at`` and its ``status``: ``ok``, ``late`` or ``invalid``."""
     # Grouping turns minus zero into zero, so the values are taken from the reading and not from its key.
@@ -91,11 +86,14 @@ def leaning_windows(energies: DataFrame) -> DataFrame:
     """The windows in which both feet walk and one moves clearly more, as stretches for ``LEANS``."""
     is_leaning = f"least(energy_left, energy_right) > {double(MIN_ENERGY)} AND abs(imbalance) >= {ALERT_IMBALANCE}"
     return energies.where(is_leaning).selectExpr(
-        "*", "if(imbalance > 0, 'left', 'right') AS dominant_side", "unix_micros(window_start) AS first", "first AS last"
+        "*",
+        "if(imbalance > 0, 'left', 'right') AS dominant_side",
+        "unix_micros(window_start) AS first",
+        "first AS last",
     )
 
 
-_CELL = period_of("unix_micros(sampled_at)", SESSION_GAP_MICROS)
+_CELL = floor_div("unix_micros(sampled_at)", SESSION_GAP_MICROS)
 
 
 def session_cells(readings: DataFrame) -> DataFrame:
@@ -132,7 +130,7 @@ def number_trials(readings: DataFrame, protocol: Protocol = STANDARD) -> DataFra
 
 def as_sensor_lines(readings: DataFrame, sessions: DataFrame) -> DataFrame:
     """The readings of the trials of ``number_trials`` as the numbered lines of a left and a right sensor file."""
-    cells = f"explode(sequence({', '.join(period_of(end, SESSION_GAP_MICROS) for end in ('first', 'last'))})) AS cell"
+    cells = f"explode(sequence({', '.join(floor_div(end, SESSION_GAP_MICROS) for end in ('first', 'last'))})) AS cell"
     trials = sessions.where("trial IS NOT NULL").selectExpr("folder_id", "trial", "first", cells)
     placed = readings.selectExpr("*", f"{_CELL} AS cell").join(trials, ["folder_id", "cell"])
     lines = placed.selectExpr(

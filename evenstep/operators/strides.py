@@ -114,7 +114,7 @@ def compare_strides(samples: DataFrame, protocol: Protocol = WHOLE_WALK) -> Data
 
 
 def compare_speeds(samples: DataFrame, protocol: Protocol = WHOLE_WALK) -> DataFrame:
-    """For every pair, in metres and seconds: each foot's ``distance``, stride ``length``, ``speed`` and ``peak_speed``."""
+    """For every pair, in metres and seconds: each foot's distance, stride length, speed and peak speed."""
     return _by_pair(
         _each_stride(samples, protocol, _lengths_and_peak_speeds, metres="double", fastest="double"),
         protocol,

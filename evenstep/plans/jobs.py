@@ -73,7 +73,7 @@ def figure_layout(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def clean_sample_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The subjects' archive without knocks and stuck values, with short gaps mended and unusable recordings set aside."""
+    """The subjects' archive without knocks, stuck values and unusable recordings, and with short gaps mended."""
     return jobs.clean_archive(WALK_SAMPLES.read(spark, data_dir), output_dir or new_folder(spark, "clean"))
 
 

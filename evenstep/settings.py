@@ -67,6 +67,7 @@ class Protocol:
 
 
 STANDARD = Protocol()
+UNTRIMMED = STANDARD.untrimmed()
 WHOLE_WALK = Protocol(coverage="inner", pairing="trial")
 
 

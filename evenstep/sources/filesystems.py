@@ -38,19 +38,20 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     the entries of ``root`` itself are fetched: the executors list what lies below.
     """
     schema = pa.schema({"path": pa.string(), "size": pa.int64()})
+    system, base = file_system_of(root)
 
-    def listing(entries: list[fs.FileInfo], base: str) -> pa.Table:
-        return pa.table([[entry.path[len(base) :].lstrip("/") for entry in entries], [entry.size for entry in entries]], schema=schema)
+    def listing(folder: str, recursive: bool) -> pa.Table:
+        entries = system.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
+        paths = [entry.path[len(base) :].lstrip("/") for entry in entries]
+        return pa.table([paths, [entry.size for entry in entries]], schema=schema)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = file_system_of(root)
         for batch in batches:
             yield batch
             for folder in batch.filter(batch["size"].is_null())["path"].to_pylist():
-                yield from listing(system.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=True)), base).to_batches()
+                yield from listing(folder, recursive=True).to_batches()
 
-    system, base = file_system_of(root)
-    top = spark.createDataFrame(listing(system.get_file_info(fs.FileSelector(base)), base))
+    top = spark.createDataFrame(listing("", recursive=False))
     # A folder has no size.
     found = spread(top, "path").mapInArrow(descend, top.schema).dropna()
     return found.where(~found["path"].rlike(_BOOKKEEPING))

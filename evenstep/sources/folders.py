@@ -78,10 +78,12 @@ def write_sensor_files(files: DataFrame, root: str) -> None:
 def write_sensor_lines(lines: DataFrame, root: str) -> None:
     """Write numbered sensor lines as headerless files. They are formatted in parallel; a file's task only appends."""
     fields = ", ".join(f"coalesce(string({column}), '')" for column in ("time_text", *AXIS_COLUMNS.values()))
-    text = rf"concat_ws('', sort_array(collect_list(struct(line_no, concat(concat_ws(',', {fields}), '\n') AS line))).line)"
+    line = rf"concat(concat_ws(',', {fields}), '\n') AS line"
+    text = f"concat_ws('', sort_array(collect_list(struct(line_no, {line}))).line)"
     part = named(part=f"line_no div {Limits.CHUNK_SIZE.of(lines)}")
     parts = lines.groupBy("folder_id", "file_name", *part).agg(*named(csv_text=text))
-    write_sensor_files(spread(parts, "folder_id", "file_name").sortWithinPartitions("folder_id", "file_name", "part"), root)
+    by_file = spread(parts, "folder_id", "file_name").sortWithinPartitions("folder_id", "file_name", "part")
+    write_sensor_files(by_file, root)
 
 
 def _with_recording(rows: DataFrame, root: str, kind: str) -> DataFrame:

@@ -63,7 +63,8 @@ class RecordingProgress(StreamJob):
             "first_received": ("min", "received_at"),
             "last_received": ("max", "received_at"),
         }
-        self.words.write(batch_no, line_masks(batch, axes=(), **{name: "{}({})".format(*folds[name]) for name in folds}))
+        of_batch = {name: f"{function}({argument})" for name, (function, argument) in folds.items()}
+        self.words.write(batch_no, line_masks(batch, axes=(), **of_batch))
         totals = {name: f"{function}({name})" for name, (function, _) in folds.items()}
         touched = (
             self.words.touched_by(batch_no)

@@ -81,4 +81,5 @@ def replay(spark: SparkSession, table: Table, data_dir: str, landing: str, n_bat
         path = divided.folder_of(0)
     # Batches end between files, so each gets some room to spare.
     share = f"coalesce(bigint((sum(length) + avg(length) * {n_batches - 1}) / {n_batches}), 1)"
-    return watch(spark, table, path, min(spark.read.load(path, "binaryFile").selectExpr(share).first()[0], _BATCH_BYTES))
+    n_bytes = spark.read.load(path, "binaryFile").selectExpr(share).first()[0]
+    return watch(spark, table, path, min(n_bytes, _BATCH_BYTES))

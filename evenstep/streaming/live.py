@@ -9,8 +9,9 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evenstep.functions.sql import floor_div
 from evenstep.operators import readings
-from evenstep.operators.readings import ALERT_WINDOWS, IS_VALID, READING, VALUES, WINDOW_MICROS, Runs, period_of
+from evenstep.operators.readings import ALERT_WINDOWS, IS_VALID, READING, VALUES, WINDOW_MICROS, Runs
 from evenstep.sources.versions import AppendTable, UpsertTable
 from evenstep.streaming.job import StreamJob
 from evenstep.workspace import materialize
@@ -22,7 +23,7 @@ _TIMELESS_MINUTES = 1 << 20
 
 
 def _minute_of(micros: str) -> str:
-    return period_of(micros, 60_000_000)
+    return floor_div(micros, 60_000_000)
 
 
 class LiveJob(StreamJob):
@@ -121,7 +122,8 @@ class _RunsJob(LiveJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.summaries.write(batch_no, self.summarise(self.add_arrivals(batch, batch_no)))
-        near = self.summaries.written(batch_no).selectExpr("folder_id", "explode(sequence(minute - 1, minute + 1)) AS minute")
+        changed = self.summaries.written(batch_no)
+        near = changed.selectExpr("folder_id", "explode(sequence(minute - 1, minute + 1)) AS minute")
         old, region = None, near
         if batch_no:
             standing = self.runs.part(near, batch_no - 1).where("NOT is_withdrawn")

@@ -56,7 +56,9 @@ def input_rows(spark: SparkSession) -> Iterator[list[int]]:
     engine = context._jsc.sc()
     engine.listenerBus().waitUntilEmpty()
     jobs = (context.statusTracker().getJobInfo(job) for job in engine.statusTracker().getJobIdsForTag(tag))
-    counts += (engine.statusStore().lastStageAttempt(n).inputRecords() for n in {n for job in jobs for n in job.stageIds})
+    # A long session forgets its skipped stages at once; they have read nothing.
+    stages = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    counts += (engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

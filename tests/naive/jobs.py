@@ -119,7 +119,8 @@ def refresh_cohort_study(tables):
 
 def figure_layout(tables):
     panels = grouped((row[:5], row[5:]) for row in trace_panels(tables))
-    for figure, (row, axis), (column, foot) in product({key[:3] for key in panels}, enumerate(AXES), enumerate(("left", "right"))):
+    figures = {key[:3] for key in panels}
+    for figure, (row, axis), (column, foot) in product(figures, enumerate(AXES), enumerate(("left", "right"))):
         points = panels.get((*figure, row, column), [])
         names, positions, values = zip(*points) if points else ([], [None], [None])
         legend = sorted({name.removesuffix(".csv") for name in names})
@@ -138,7 +139,8 @@ def _mended(sound: dict[int, float], n: int) -> float | None:
 def clean_sample_archive(tables):
     faulty = {row[:4] for row in spike_samples(tables)}
     faulty |= {(*row[:3], n) for row in stuck_sensor_runs(tables) for n in range(row[3], row[4] + 1)}
-    arrivals = {row[:3]: row[3] for row in tables.rows("walk_samples", "subject_id", "file_name", "line_no", "received_at")}
+    received = tables.rows("walk_samples", "subject_id", "file_name", "line_no", "received_at")
+    arrivals = {row[:3]: row[3] for row in received}
     for r in tables.walks:
         sound = [{n: value for n, value in r.usable(axis) if (*r.key, axis, n) not in faulty} for axis in AXES]
         cleaned = {n: [own[n] if n in own else _mended(own, n) for own in sound] for n in r.lines}
@@ -155,7 +157,8 @@ def export_live_recordings(tables):
     for subject, sessions in trials.items():
         for (trial, (first, last)), side in product(enumerate(sorted(sessions), start=1), "LR"):
             own = [(time, *(v if is_finite(v) else None for v in values)) for time, *values in valid[subject, side]]
-            own = sorted((row for row in own if first <= row[0] <= last), key=lambda row: [(v is not None, v) for v in row])
+            own = [row for row in own if first <= row[0] <= last]
+            own.sort(key=lambda row: [(value is not None, value) for value in row])
             for n, (time, *values) in enumerate(own, start=1):
                 seconds, millis = divmod((time - first) // timedelta(milliseconds=1), 1000)
                 yield subject, f"{side}_sensor_{trial:02}.csv", n, f"{seconds}.{millis:03}", *values

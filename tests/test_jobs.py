@@ -134,7 +134,8 @@ def test_the_cleaned_archive_can_be_analysed_and_the_rest_is_in_quarantine(spark
     kept = {row[:2] for row in naive.clean_sample_archive(odd_tables)}
     assert_result(core.symmetry_verdict(spark, str(tmp_path)).select("subject_id"), {key[:1] for key in kept})
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
-    assert_result(quarantine, [row for row in odd_tables.rows("walk_samples", *quarantine.columns) if row[:2] not in kept])
+    archived = odd_tables.rows("walk_samples", *quarantine.columns)
+    assert_result(quarantine, [row for row in archived if row[:2] not in kept])
 
 
 def test_the_panels_of_one_cohort_and_foot(spark, odd_tables, tmp_path):

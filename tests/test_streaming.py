@@ -146,7 +146,8 @@ def test_a_batch_reads_only_what_it_touches_however_long_the_history(spark, tmp_
     feed, sent = Feed(spark, LIVE_SAMPLES, tmp_path), []
     for batch_no in range(20):
         # The ids of each batch lie on both sides of all earlier ones, so no range of ids could exclude those.
-        feed.send(batch := [row for sign in (-1, 1) for row in readings("L", range(30), 1.0, subject=sign * (batch_no + 1))])
+        batch = [row for sign in (-1, 1) for row in readings("L", range(30), 1.0, subject=sign * (batch_no + 1))]
+        feed.send(batch)
         sent += batch
         if batch_no == 9:
             feed.run(Counting)
