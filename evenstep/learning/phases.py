@@ -20,6 +20,7 @@ from evenstep.functions.kernels import flat_map_rows
 from evenstep.functions.sql import named, symmetry_index
 from evenstep.operators.activity import MIN_ENERGY
 from evenstep.operators.faults import SPIKE_DEVIATIONS, SPIKE_DISTANCE, row_medians
+from evenstep.operators.insoles import LOADED_NEWTONS
 from evenstep.operators.layout import BLOCK
 from evenstep.operators.lines import pack_overlapping_blocks
 from evenstep.operators.pairs import pair_recordings
@@ -27,9 +28,6 @@ from evenstep.operators.strides import STRIDE_LENGTHS
 from evenstep.settings import SAMPLE_RATE_HZ, WHOLE_WALK, Protocol
 from evenstep.workspace import materialize
 
-# An insole under this many newtons is in the air.
-LOADED_NEWTONS = 100
-
 # Radii, in lines: of the surroundings that give offset and scale, of about one stride, and of what the model reads.
 _SURROUNDINGS = 15
 _STRIDE = 6

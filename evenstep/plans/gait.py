@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from evenstep.columns import SIDES
-from evenstep.operators import activity, features, strides, waveforms
+from evenstep.operators import activity, features, insoles, strides, waveforms
 from evenstep.plans import SUBJECT_ID, TRIAL
-from evenstep.sources.tables import WALK_SAMPLES
+from evenstep.sources.tables import INSOLE_SAMPLES, WALK_SAMPLES
 
 
 def walking_bouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +39,13 @@ def stride_length_and_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return strides.compare_speeds(WALK_SAMPLES.read(spark, data_dir)).selectExpr(SUBJECT_ID, TRIAL, *measures)
 
 
+def insole_load_symmetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trial with insoles, how long and how hard each foot presses on the ground: a limp measured directly."""
+    measures = (f"{name}_{side}" for name in ("n_contacts", "contact_s", "peak_force", "impulse") for side in SIDES)
+    loads = insoles.compare_loads(INSOLE_SAMPLES.read(spark, data_dir))
+    return loads.selectExpr(SUBJECT_ID, TRIAL, *measures, "load_index")
+
+
 def mean_stride_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's average stride per foot, which shows where in the stride the feet differ."""
     cycles = strides.mean_cycles(WALK_SAMPLES.read(spark, data_dir))

@@ -20,6 +20,7 @@ SCHEMAS = {
     "walk_files": {"subject_id": pa.int64(), **_FILES},
     "study_files": {"study_id": pa.int64(), **_FILES},
     "live_samples": {"subject_id": pa.int64(), "side": pa.string(), "sampled_at": _TIME, **_AXES, "received_at": _TIME},
+    "insole_samples": dict(subject_id=pa.int64(), file_name=pa.string(), line_no=pa.int64(), force_n=pa.float32()),
 }
 
 Walk = dict[int, list]
@@ -262,12 +263,24 @@ def _live_samples() -> list[tuple]:
     return rows
 
 
+def _insole_samples() -> list[tuple]:
+    dice, rows = random.Random(3), []
+    faults = {200: None, 333: math.nan, 447: math.inf, 458: -math.inf, 515: 900.0, 700: -4.0}
+    worn = [(3, "L_sensor_01.csv", 700), (3, "R_sensor_01.csv", 500), (1, "L_sensor_01.csv", 600)]
+    for subject, name, newtons in (*worn, (1, "R_sensor_01.csv", 0), (2, "L_sensor_01.csv", 600)):
+        for n in (n for n in range(1, 1200) if not 600 <= n < 650):
+            force = faults.get(n, newtons * (n < 60 or n % 11 < 7) * dice.uniform(0.8, 1.2) + dice.gauss(10, 8))
+            rows += [(subject, name, n, force)] * (2 if dice.random() < 0.02 else 1)
+    return rows
+
+
 def odd_rows() -> dict[str, list[tuple]]:
-    """Rows for all five tables."""
+    """Rows for all tables."""
     return {
         "walk_samples": archived(_subjects()),
         "study_samples": archived(_studies()),
         "walk_files": _walk_files(),
         "study_files": _study_files(),
         "live_samples": _live_samples(),
+        "insole_samples": _insole_samples(),
     }

@@ -5,8 +5,8 @@ from itertools import accumulate, groupby, pairwise, product
 
 import numpy as np
 
-from tests.naive.maths import grouped, is_finite, mean, ratio, stdev, variance
-from tests.naive.tables import AXES, Recording
+from tests.naive.maths import grouped, index_of, is_finite, mean, ratio, stdev, variance
+from tests.naive.tables import AXES, Recording, as_folders
 
 
 def walking_bouts(tables):
@@ -81,6 +81,25 @@ def stride_length_and_speed(tables):
         yield subject, trial, *(value for both in zip(*map(measures, feet)) for value in both)
 
 
+def insole_load_symmetry(tables):
+    def measures(foot: Recording) -> tuple:
+        force = {n: value for n, value in foot.lines.items() if is_finite(value)}
+        stretches = groupby(range(max(foot.lines) + 1), lambda n: force.get(n, 0) >= 100)
+        runs = (list(run) for is_loaded, run in stretches if is_loaded)
+        whole = (run for run in runs if 3 <= len(run) <= 15 and run[0] - 1 in force and run[-1] + 1 in force)
+        contacts = [[force[n] for n in run] for run in whole]
+        by_contact = ([how(own) / unit for own in contacts] for how, unit in ((len, 10), (max, 1), (sum, 10)))
+        return len(contacts), *map(mean, by_contact)
+
+    rows = tables.rows("insole_samples", "subject_id", "file_name", "line_no", "force_n")
+    files = {key: dict(lines) for key, lines in grouped((row[:2], row[2:]) for row in rows).items()}
+    for subject in as_folders("subject", files):
+        for trial, *feet in subject.pairs("trial"):
+            both = list(zip(*map(measures, feet)))
+            index = None if None in both[-1] else index_of(*both[-1])
+            yield subject.id, trial, *(value for pair in both for value in pair), index
+
+
 def mean_stride_cycle(tables):
     points = []
     for r in (r for r in tables.walks if r.side):

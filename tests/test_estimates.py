@@ -11,6 +11,7 @@ import pytest
 from evenstep.learning import clusters, injury, neighbours, phases, projections
 from evenstep.operators import cohorts, pairs, traffic
 from evenstep.operators.features import FEATURES
+from evenstep.operators.insoles import LOADED_NEWTONS
 from evenstep.plans import core, models, quality, statistics, studies
 from evenstep.settings import Limits
 from evenstep.sources.tables import INSOLE_SAMPLES, WALK_SAMPLES
@@ -339,7 +340,7 @@ def test_phases_agree_with_the_insoles_of_held_out_subjects(spark, sample_tables
     is_held_out = insoles["folder_id"].isin(subjects[::3])
     labels = phases.label_phases(samples, insoles.where(~is_held_out)).where("is_walking")
     compared = labels.join(insoles.where(is_held_out), ["folder_id", "file_name", "line_no"])
-    assert compared.selectExpr(f"avg(int((phase = 'stance') = (force_n >= {phases.LOADED_NEWTONS})))").first()[0] > 0.85
+    assert compared.selectExpr(f"avg(int((phase = 'stance') = (force_n >= {LOADED_NEWTONS})))").first()[0] > 0.85
 
 
 def test_stance_and_swing_add_up_to_the_strides_of_the_sample_data(spark, sample_tables):

@@ -38,7 +38,7 @@ def test_long_recordings_stay_distributed(spark, odd_tables, query):
 
 
 @pytest.mark.parametrize(
-    ("query", "table"),
+    ("query", "tables"),
     [
         (quality.recording_fault_summary, "walk_samples"),
         (studies.trim_and_slice_sweep, "study_samples"),
@@ -46,10 +46,10 @@ def test_long_recordings_stay_distributed(spark, odd_tables, query):
         (gait.left_right_warp_distance, "walk_samples"),
         (gait.left_right_correlation, "walk_samples"),
         (gait.stride_symmetry, "walk_samples"),
-        (models.stance_and_swing_phases, "walk_samples"),
+        (models.stance_and_swing_phases, "walk_samples insole_samples"),
     ],
 )
-def test_building_and_running_a_query_scans_its_table_at_most_twice(spark, odd_tables, query, table):
+def test_building_and_running_a_query_scans_its_tables_at_most_twice(spark, odd_tables, query, tables):
     with input_rows(spark) as counts:
         query(spark, odd_tables.path).toArrow()
-    assert 1 <= sum(counts) / len(odd_tables.rows(table, "line_no")) < 2.1
+    assert 1 <= sum(counts) / sum(len(odd_tables.rows(table, "line_no")) for table in tables.split()) < 2.1
