@@ -5,54 +5,98 @@ A document is cut into full sequences and then into the binary digits of what re
 padding, and a training batch draws sequences of one bucket.
 """
 
-from itertools import chain
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from evenstep.llm.arrays import Batches, as_binaries, blocks
+from evenstep.llm.arrays import Batches, as_binaries, blocks, offsets_of
 from evenstep.llm.frames import store, with_slots
 from evenstep.llm.words import WordEncoder, Words
 
-_WORDS_PER_CALL = 256
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    ids, lengths = [], []
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL]]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(encoding.ids)
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return np.fromiter(chain.from_iterable(ids), np.int32), np.concatenate(lengths)
+# Latin, Greek and Cyrillic, whose letters are normalised without regard to their neighbours.
+_SIMPLE_SCRIPTS = range(0x530)
+# A tokenizer that may be used word by word gives this text the same ids either way.
+_PROBE = "Don't STOP,  e.g. at 3.14km\n(Éa)!? x"
+
+
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _plain_words(texts: pa.Array) -> Words:
+    """The words with A to Z lower-cased, and cut where a stop or comma follows a to z, which leaves fewer distinct."""
+    lowered = pc.ascii_lower(texts)
+    offsets = offsets_of(pc.binary_length(lowered).to_numpy())
+    data = np.frombuffer(lowered.buffers()[2], np.uint8, count=offsets[-1])
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    cuts = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+    spaced = as_binaries(np.insert(data, cuts, ord(" ")), np.diff(offsets + np.searchsorted(cuts, offsets)))
+    return Words.of_texts(spaced.view(pa.string()))
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer hands each simple letter to its model, if that letter does not split a word."""
+    normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    letters = filter(str.isalpha, map(chr, _SIMPLE_SCRIPTS))
+    pieces = {letter: tokenizer.pre_tokenizer.pre_tokenize_str(normalise(f"a{letter}a")) for letter in letters}
+    return {ord(letter): own[0][0][1:-1] for letter, own in pieces.items() if len(own) == 1}
+
+
+def _encode_words(tokenizer: Tokenizer, spellings: dict[int, str], words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words. Normalising and splitting cost more than merging, and a word of simple letters needs neither."""
+    merge, is_simple = tokenizer.model.tokenize, frozenset(map(chr, spellings)).issuperset
+    ids, ends = [], [0]
+    for word in words:
+        if word.isalpha():
+            ids += [token.id for token in merge(word.decode())]
+        elif is_simple(text := word.decode(errors="replace")):
+            ids += [token.id for token in merge(text.translate(spellings))]
+        else:
+            ids += tokenizer.encode(text, add_special_tokens=False).ids
+        ends.append(len(ids))
+    return np.array(ids, np.int32), np.diff(ends)
+
+
+def _encoder(tokenizer: Tokenizer, by_word: bool) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts to their lists of ids."""
+    if by_word:
+        encode_words = WordEncoder(partial(_encode_words, tokenizer, _spellings(tokenizer)))
+        return lambda texts: encode_words(_plain_words(texts))
+    return lambda texts: pa.array(
+        [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], pa.list_(pa.int32())
+    )
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool = False) -> DataFrame:
     """For each row of ``docs``: ``doc_id`` and ``ids``, its token ids and then ``end_id``, as little-endian uint32.
 
     ``tokenizer_path`` is a file of the ``tokenizers`` library, read where the job is submitted. The strings of special
-    tokens are ordinary text, and a null or empty text has only the end id. Set ``by_word`` if the tokenizer drops white
-    space and never looks across it: each distinct word is then encoded once per task, which is several times faster.
+    tokens are ordinary text, and a null or empty text has only the end id. Set ``by_word`` if the tokenizer lower-cases,
+    drops white space and splits where a run of letters ends. Each distinct word is then encoded once per task, which
+    gives the same ids several times faster.
     """
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    tokenizer, probe = _load(definition), pa.array([_PROBE])
+    if _encoder(tokenizer, by_word)(probe) != _encoder(tokenizer, by_word=False)(probe):
+        raise ValueError(f"{tokenizer_path} cannot be used word by word")
     # A vocabulary is a few megabytes, whatever the size of the corpus.
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Batches) -> Batches:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encoder = WordEncoder(lambda words: _encode_words(tokenizer, words))
+        encode_texts = _encoder(_load(shared.value), by_word)
         for block in blocks(batches, "text"):
-            if by_word:
-                lists = encoder(Words.of_texts(block["text"]))
-            else:
-                each = (tokenizer.encode(text, add_special_tokens=False).ids for text in block["text"].to_pylist())
-                lists = pa.array(each, pa.list_(pa.int32()))
+            lists = encode_texts(block["text"])
             offsets = lists.offsets.to_numpy()
             ids = np.insert(lists.flatten().to_numpy().astype("<u4"), offsets[1:], end_id)
             yield pa.record_batch({"doc_id": block["doc_id"], "ids": as_binaries(ids, np.diff(offsets) + 1)})

@@ -35,40 +35,44 @@ class Words:
         trimmed = pc.ascii_trim_whitespace(texts)
         return Words.of_lists(pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed)))
 
-    def distinct_bytes(self) -> list[bytes]:
-        """The distinct words in UTF-8."""
-        return self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-
     def distinct_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.distinct_bytes()), np.uint64).view(np.int64)
+        encoded = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64).view(np.int64)
 
 
 class WordEncoder:
-    """Encodes texts word by word, and remembers the ids of about ``capacity`` words so that few are encoded twice.
+    """Encodes texts word by word, and remembers up to ``max_bytes`` of words and ids so that few are encoded twice.
 
     ``encode_words`` returns the ids of all given words in one array, and how many belong to each.
     """
 
     def __init__(
-        self, encode_words: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], capacity: int = 600_000
+        self, encode_words: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], max_bytes: int = 32 << 20
     ) -> None:
         self._encode_words = encode_words
-        self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._max_bytes = max_bytes
+        self._words = self._ids = pa.array([], pa.binary())
 
     def __call__(self, words: Words) -> pa.Array:
         """The list of ids of each text."""
-        if len(self._known) > self._capacity or self._known_bytes > 64 * self._capacity:
-            self._known, self._known_bytes = {}, 0
-        distinct = words.distinct_bytes()
-        if new := [word for word in distinct if word not in self._known]:
-            ids, lengths = self._encode_words(new)
-            encoded = as_binaries(ids.astype(np.int32), lengths)
-            self._known.update(zip(new, encoded.to_numpy(zero_copy_only=False)))
-            self._known_bytes += encoded.nbytes
-        per_word = pa.array([self._known[word] for word in distinct], pa.large_binary()).take(words.index)
+        places = self._learn(words.distinct.cast(pa.binary()))
+        per_word = self._ids.take(places).take(words.index)
         word_offsets = offsets_of(pc.binary_length(per_word).to_numpy() // 4)
         ids = np.frombuffer(per_word.buffers()[2], np.int32, count=word_offsets[-1])
+        # Frequent words are met early, so the later half is the one to forget.
+        while self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
         return as_lists(ids, np.diff(word_offsets[offsets_of(words.counts)]))
+
+    def _learn(self, distinct: pa.Array) -> np.ndarray:
+        """Encode the words that are new, and return the place of each word among the remembered ones."""
+        found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        if new := distinct.filter(places < 0):
+            places[places < 0] = len(self._words) + np.arange(len(new))
+            ids, lengths = self._encode_words(new.to_numpy(zero_copy_only=False).tolist())
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = pa.concat_arrays([self._ids, as_binaries(ids.astype(np.int32), lengths)])
+        return places
