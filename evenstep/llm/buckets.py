@@ -30,6 +30,7 @@ FAN_OUT = Limit("spark.evenstep.llm.fanOut", 1024)
 
 _SHAPE = "<II"
 _BUCKETS_PER_TASK = 16
+_MAX_SHRINKING = 4
 _BLOCK_RECORDS = 1 << 20
 
 
@@ -86,9 +87,13 @@ class Buckets:
 
     @staticmethod
     def for_records(n_records: int, rows: DataFrame) -> "Buckets":
-        """Enough buckets for ``n_records``, under the settings of the session of ``rows``."""
-        needed = max(1, math.ceil(n_records / BUCKET_RECORDS.of(rows)))
-        n_tasks = max(shuffle_width(rows.sparkSession), needed // _BUCKETS_PER_TASK)
+        """Enough buckets for ``n_records``, under the settings of the session of ``rows``.
+
+        Buckets shrink to keep all cores busy, but only so far: an exchange makes a cell for every pair of them.
+        """
+        needed = max(n_records, 1) / BUCKET_RECORDS.of(rows)
+        n_busy = min(shuffle_width(rows.sparkSession), math.ceil(needed * _MAX_SHRINKING))
+        n_tasks = max(n_busy, int(needed / _BUCKETS_PER_TASK))
         return Buckets(math.ceil(needed / n_tasks) * n_tasks, n_tasks, max(2, FAN_OUT.of(rows)))
 
     def of(self, values: np.ndarray) -> np.ndarray:
