@@ -34,22 +34,37 @@ _MAX_SHRINKING = 4
 _BLOCK_RECORDS = 1 << 20
 
 
-def _pack(records: np.ndarray) -> bytes:
-    """Compress byte plane by byte plane: the high bytes of small or sorted numbers then cost almost nothing."""
-    planes = records.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
-    return struct.pack(_SHAPE, *records.shape) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+def _pack(fields: Iterable[np.ndarray], borders: Sequence[int]) -> pa.Array:
+    """A cell for the records between each two ``borders``.
+
+    Records are compressed byte plane by byte plane, without the planes that are all zero, so small or sorted numbers
+    cost almost nothing.
+    """
+    is_used, planes = [], []
+    for field in fields:
+        field = np.ascontiguousarray(field, np.int64)
+        is_used.append(np.bitwise_or.reduce(field, keepdims=True).view(np.uint8) > 0)
+        planes += (field.view(np.uint8)[byte::8] for byte in np.flatnonzero(is_used[-1]))
+    planes, mask = np.array(planes, np.uint8).reshape(len(planes), borders[-1]), np.packbits(is_used).tobytes()
+    cells = (
+        struct.pack(_SHAPE, len(mask), stop - start) + mask + pa.compress(planes[:, start:stop].flatten(), "zstd", True)
+        for start, stop in pairwise(borders)
+    )
+    return pa.array(list(cells), pa.binary())
 
 
 def _unpack(cell: bytes) -> np.ndarray:
-    n_fields, n_records = struct.unpack_from(_SHAPE, cell)
-    planes = pa.decompress(cell[struct.calcsize(_SHAPE) :], n_fields * n_records * 8, "zstd")
-    by_record = np.frombuffer(planes, np.uint8).reshape(n_fields, 8, n_records).transpose(0, 2, 1)
-    return np.ascontiguousarray(by_record).view(np.int64).reshape(n_fields, n_records)
+    (n_fields, n_records), at = struct.unpack_from(_SHAPE, cell), struct.calcsize(_SHAPE)
+    is_used = np.unpackbits(np.frombuffer(cell, np.uint8, n_fields, at)).reshape(n_fields, 8) > 0
+    n_planes, records = int(is_used.sum()), np.zeros((n_fields, n_records, 8), np.uint8)
+    planes = pa.decompress(memoryview(cell)[at + n_fields :], n_planes * n_records, "zstd")
+    records.transpose(0, 2, 1)[is_used] = np.frombuffer(planes, np.uint8).reshape(n_planes, n_records)
+    return records.view(np.int64).reshape(n_fields, n_records)
 
 
 def one_cell(bucket: int, *fields: np.ndarray) -> pa.RecordBatch:
     """Records that stay together, in their order, in one bucket."""
-    return pa.record_batch({"bucket": [bucket], "cell": [_pack(np.array(fields, np.int64))]})
+    return pa.record_batch({"bucket": [bucket], "cell": _pack(fields, [0, len(fields[0])])})
 
 
 class Inbox:
@@ -142,7 +157,7 @@ class Buckets:
         # The stopover depends on the partition but not on the order of its rows, so a retried task makes the same choice.
         stopover = addressed[0] // stride * stride + TaskContext.get().partitionId() % stride
         order = np.argsort((stopover // stride % self.fan_out).astype(np.min_scalar_type(self.fan_out)), kind="stable")
-        records = np.array([field[order] for field in addressed[stride == 1 :]], np.int64)
         starts = run_starts(stopover := stopover[order])
-        cells = [_pack(records[:, start:stop]) for start, stop in pairwise([*starts, len(order)])]
-        return pa.record_batch({"bucket": stopover[starts], "cell": pa.array(cells, pa.binary())})
+        fields = addressed[1:] if stride == 1 else addressed
+        cells = _pack((field[order] for field in fields), [*starts, len(order)])
+        return pa.record_batch({"bucket": stopover[starts], "cell": cells})

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from evenstep.functions.sql import named
 from evenstep.llm.arrays import Batches, blocks, offsets_of, run_lengths, run_starts, scramble, sum_by
-from evenstep.llm.buckets import CELLS, Buckets, Inbox, one_cell
+from evenstep.llm.buckets import BUCKET_RECORDS, CELLS, Buckets, Inbox, one_cell
 from evenstep.llm.frames import Keyed, store
 from evenstep.llm.seating import Seating
 from evenstep.llm.words import Words
@@ -142,13 +142,16 @@ def _tiles(texts: DataFrame, frequent: Broadcast, buckets: Buckets) -> DataFrame
 
     def merge(tile: int, inbox: Inbox) -> Batches:
         merged, n_tokens = np.empty((3, 0), np.int64), 0
-        for block in inbox.blocks():
+        # An ordinary tile is merged in one go. Only one that a very common pair has swollen takes several.
+        for block in inbox.blocks(2 * BUCKET_RECORDS.default):
             n_tokens += int(block[2:].sum())
             records = np.hstack([merged, block[:3]])
             place, words = pd.factorize(records[:2].ravel(), sort=True)
-            pair, pairs = pd.factorize(place[: len(records[0])] * len(words) + place[len(records[0]) :], sort=True)
-            context, dish = np.divmod(pairs, len(words))
-            merged = np.array([words[context], words[dish], sum_by(pair, len(pairs), records[2])])
+            pair = place[: len(records[0])] * len(words) + place[len(records[0]) :]
+            # Each cell arrives sorted, and a stable sort only has to merge them.
+            starts = run_starts(pair := pair[order := np.argsort(pair, kind="stable")])
+            context, dish = np.divmod(pair[starts], len(words))
+            merged = np.array([words[context], words[dish], np.add.reduceat(records[2][order], starts)])
         cells = {"words": one_cell(tile, words)["cell"], "pairs": one_cell(tile, context, dish, merged[2])["cell"]}
         yield pa.record_batch({"bucket": [tile], **cells, "n_tokens": [n_tokens]})
 
