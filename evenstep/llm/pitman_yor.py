@@ -58,17 +58,17 @@ class PitmanYor:
 
 
 class _Totals(NamedTuple):
-    """Corpus-wide counts for each word of a tile."""
+    """Corpus-wide counts for each word of a tile. The last two never change, and come only with the last sweep."""
 
-    context_customers: np.ndarray
     context_tables: np.ndarray
-    count: np.ndarray
     parent_customers: np.ndarray
     parent_tables: np.ndarray
+    context_customers: np.ndarray | None = None
+    count: np.ndarray | None = None
 
     @staticmethod
     def read(inbox: Inbox) -> "_Totals":
-        records = inbox.whole(6)
+        records = inbox.whole(4)
         return _Totals(*records[1:, np.argsort(records[0])])
 
 
@@ -170,20 +170,21 @@ def _seat_parent(
 
     def report(tile: int, inbox: Inbox) -> Batches:
         (words,), (context, dish, customers), (own_tables,) = inbox.whole(1), inbox.whole(3), inbox.whole(1)
-        parts = (sum_by(word, len(words), n) for word in (context, dish) for n in (customers, own_tables))
+        counted = (own_tables, customers) if sweep + 1 == model.burn_in + model.n_samples else (own_tables,)
+        parts = (sum_by(word, len(words), n) for n in counted for word in (context, dish))
         yield buckets.deal(buckets.of(~words), words, np.full(len(words), tile), np.arange(len(words)), *parts)
 
     def add_up(_: int, inbox: Inbox) -> Batches:
-        reported, tile, position, *parts = inbox.whole(7)
+        reported, tile, position, *parts = inbox.whole(5)
         word, words = pd.factorize(reported)
-        sums = [sum_by(word, len(words), part) for part in parts]
+        context_tables, customers, *fixed = (sum_by(word, len(words), part) for part in parts)
         other_tables = np.full(len(words), max(before.n_tables - 1, 0))
         uniform = np.full(len(words), 1 / (before.n_dishes + 1))
         seeds = scramble(scramble(words) + model.seed) + sweep
-        drawn = Seating(model.discount, model.strength).draw(sums[-1], other_tables, uniform, 0, seeds)
-        cells = buckets.deal(tile, position, *(total[word] for total in (*sums, drawn)))
+        drawn = Seating(model.discount, model.strength).draw(customers, other_tables, uniform, 0, seeds)
+        cells = buckets.deal(tile, position, *(total[word] for total in (context_tables, customers, drawn, *fixed)))
         is_first = np.arange(len(cells)) == 0
-        cells = cells.append_column("n_customers", pa.array(is_first * sums[-1].sum()))
+        cells = cells.append_column("n_customers", pa.array(is_first * customers.sum()))
         yield cells.append_column("n_tables", pa.array(is_first * drawn.sum()))
 
     reports = buckets.delivered(buckets.each(report, CELLS, *_tile_cells(tiles), tables))
@@ -259,13 +260,13 @@ def _log_probabilities(
 
     def look_up(_: int, inbox: Inbox) -> Batches:
         (words,), (context, dish, customers) = inbox.whole(1), inbox.whole(3)
-        probability = np.zeros(len(dish))
+        weight = np.zeros(len(dish))
         for parent in parents:
             (tables,), totals = inbox.whole(1), _Totals.read(inbox)
             in_parent = parent.weights(totals, model) / (model.strength + parent.n_customers)
             new_table = (model.strength + model.discount * totals.context_tables)[context] * in_parent[dish]
-            everyone = (model.strength + totals.context_customers)[context]
-            probability += (customers - model.discount * tables + new_table) / everyone / len(parents)
+            weight += customers - model.discount * tables + new_table
+        probability = weight / len(parents) / (model.strength + totals.context_customers)[context]
         surprise = np.rint(-np.log10(probability) / _SCORE_UNIT)
         log_count = np.rint(np.log10(totals.count + 1) / _BASE_UNIT)
         word_index, pair_index = pd.Index(words), pd.Index(context * len(words) + dish)
