@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from evenstep.llm.words import SPACES, WORD
 
-_SYMBOL = "[#*$%&|<>]"
+_SYMBOLS = "#*$%&|<>"
+_SHOUTS = "!?"
+_MENU_SEPARATORS = "|»›·•>"
 _SENTENCE_END = "[.!?…。！？؟।][\"'”’»)\\]]*+"
-_SHOUT = "[!?]{2,}"
-_MENU_SEPARATOR = "[|»›·•>]"
 
 
 @dataclass(frozen=True)
@@ -67,12 +67,13 @@ class QualityRules:
 
 
 def _settle(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are computed exactly once per row.
+    """Add or replace columns that are computed exactly once per row.
 
     Behind a plain alias, the optimizer may copy an expression into a filter or into the body of a lambda, where it
     would run once per word. It never looks through a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    others = (name for name in rows.columns if name not in columns)
+    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def _count(text: Column, pattern: str) -> Column:
@@ -87,30 +88,26 @@ def _total(lines: Column, field: str) -> Column:
     return F.aggregate(lines[field], F.lit(0).cast("long"), lambda total, value: total + value)
 
 
-def _spaced(text: Column) -> Column:
-    """``text`` with every white-space character as a plain space."""
-    for character in "\t\n\x0b\x0c\r":
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    return text
+def _words(line: Column) -> Column:
+    for character in "\t\x0b\x0c\r":
+        line = F.replace(line, F.lit(character), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(_spaced(text), " "), "")
-
-
-def _measure_line(line: Column) -> Column:
+def _measure_line(line: Column, words: Column) -> Column:
     return F.struct(
         line.alias("text"),
-        F.size(_words(line)).alias("n_words"),
-        F.length(F.replace(_spaced(line), F.lit(" "))).alias("word_chars"),
-        _count(line, _SYMBOL).alias("n_symbols"),
+        F.size(words).alias("n_words"),
+        F.length(F.array_join(words, "")).alias("word_chars"),
+        # One pass finds all marks, which are then told apart in a string that is nearly always empty.
+        F.array_join(F.regexp_extract_all(line, F.lit(f"[{_SYMBOLS}{_SHOUTS}{_MENU_SEPARATORS}]+"), 0), " ").alias("marks"),
     )
 
 
 def _failed_rule(line: Column, rules: QualityRules) -> Column:
     """The first rule that a measured line fails, or null. A blank line fails none."""
-    text, n_words = line["text"], line["n_words"]
-    n_separators = _count(text, _MENU_SEPARATOR)
+    text, n_words, marks = line["text"], line["n_words"], line["marks"]
+    n_separators = _count(marks, f"[{_MENU_SEPARATORS}]")
     is_short = n_words <= rules.notice_words
     is_menu = (n_separators >= 2) & (n_words - n_separators <= rules.max_menu_item_words * (n_separators + 1))
     is_label = is_short & text.rlike(rf"(?i)\A\W*+{_any_of(rules.navigation_labels)}\W*+\z")
@@ -118,7 +115,7 @@ def _failed_rule(line: Column, rules: QualityRules) -> Column:
     has_sentence = F.when(n_words >= rules.paragraph_words, text.rlike(rf"{_SENTENCE_END}(?!{WORD})")).otherwise(
         text.rlike(rf"{_SENTENCE_END}[{SPACES}]*+\z")
     )
-    is_noisy = line["n_symbols"] + _count(text, _SHOUT) > F.greatest(F.lit(2), n_words * rules.max_marks_per_word)
+    is_noisy = _count(marks, f"[{_SYMBOLS}]|[{_SHOUTS}]{{2,}}") > F.greatest(F.lit(2), n_words * rules.max_marks_per_word)
     return (
         F.when(n_words == 0, F.lit(None))
         .when(is_menu | is_label, "navigation")
@@ -128,15 +125,18 @@ def _failed_rule(line: Column, rules: QualityRules) -> Column:
 
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``. Sorting a text's three-word windows puts equal ones side by side."""
-    rows = _settle(rows, n_windows=F.expr("greatest(size(words) - 2, 0)"))
-    windows = F.expr(
-        """sort_array(transform(
-            slice(words, 1, n_windows), (word, i) -> struct(concat_ws(' ', word, words[i + 1], words[i + 2]) AS text, i)
-        ))"""
-    )
-    rows = _settle(_settle(rows, windows=windows), texts=F.col("windows.text"), starts=F.col("windows.i"))
-    repeated = "filter(starts, (start, i) -> texts[i] = get(texts, i - 1) OR texts[i] = get(texts, i + 1))"
+    """Add ``n_repeat_words``. Sorting a text's three-word windows puts equal ones side by side.
+
+    Windows are first sorted as plain numbers, a hash above a position. Only the few with equal hashes are then sorted
+    and compared as text.
+    """
+    hashed = "(word, i) -> shiftleft(xxhash64(word, words[i + 1], words[i + 2]), 32) | i"
+    rows = _settle(rows, hashes=F.expr(f"sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)), {hashed}))"))
+    same_as = "shiftright(hash ^ get(hashes, i {} 1), 32) = 0".format
+    starts = f"transform(filter(hashes, (hash, i) -> {same_as('-')} OR {same_as('+')}), hash -> int(hash & 2147483647))"
+    window = "i -> struct(concat_ws(' ', words[i], words[i + 1], words[i + 2]) AS text, i)"
+    rows = _settle(rows, windows=F.expr(f"sort_array(transform({starts}, {window}))"))
+    repeated = "filter(windows, (own, n) -> own.text = get(windows, n - 1).text OR own.text = get(windows, n + 1).text).i"
     covered = f"array_distinct(flatten(transform({repeated}, start -> array(start, start + 1, start + 2))))"
     return _settle(rows, n_repeat_words=F.expr(f"bigint(size({covered}))"))
 
@@ -145,8 +145,9 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """Each input ``row`` with its measures and its verdict."""
     text, lines = F.col("text"), F.col("lines")
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(text.cast("string"), F.lit("")).alias("text"))
-    rows = _settle(rows, words=_words(text), measured=F.transform(F.split(text, "\n"), _measure_line))
-    rows = _settle(rows, lines=F.transform("measured", lambda line: line.withField("rule", _failed_rule(line, rules))))
+    rows = _settle(_settle(rows, lines=F.split(text, "\n")), words=F.transform(lines, _words))
+    rows = _settle(rows, lines=F.zip_with(lines, "words", _measure_line), words=F.flatten("words"))
+    rows = _settle(rows, lines=F.transform(lines, lambda line: line.withField("rule", _failed_rule(line, rules))))
     rows = _settle(
         _with_repeat_words(rows),
         filled=F.filter(lines, lambda line: line["n_words"] > 0)["text"],
@@ -154,9 +155,9 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
     rows = _settle(
         rows,
-        n_words=F.size("words").cast("long"),
+        n_words=_total(lines, "n_words"),
         word_chars=_total(lines, "word_chars"),
-        n_symbols=_total(lines, "n_symbols"),
+        n_symbols=_count(F.array_join(lines["marks"], ""), f"[{_SYMBOLS}]"),
         n_dup_lines=(F.size("filled") - F.size(F.array_distinct("filled"))).cast("long"),
         lost_chars=_total(F.col("failed"), "word_chars"),
     )
