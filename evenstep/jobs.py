@@ -1,7 +1,11 @@
 """Whole batch jobs: from folders of sensor files to result files, and the upkeep of stored archives."""
 
 import uuid
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +35,11 @@ def _by_subject(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("folder_id", "subject_id").drop("kind")
 
 
-def _analyse_folders(spark: SparkSession, input_dir: str, output_dir: str, kind: str, protocol: Protocol) -> DataFrame:
-    """Filter the files once, write their ``traces`` and ``rejects``, and return the comparisons of the feet."""
+@contextmanager
+def _analysis(
+    spark: SparkSession, input_dir: str, output_dir: str, kind: str, protocol: Protocol
+) -> Iterator[DataFrame]:
+    """Filter the files once and give the comparisons of the feet; ``traces`` and ``rejects`` are written meanwhile."""
 
     def trace_and_slices(chunk: Chunk) -> tuple:
         return chunk.values[chunk.own], *measure_slices(chunk, protocol.slice_size)
@@ -42,10 +49,16 @@ def _analyse_folders(spark: SparkSession, input_dir: str, output_dir: str, kind:
     samples = sinks.save_table(parsed, new_folder(spark, "samples"))
     chunks = map_filtered(samples, trace_and_slices, f"values array<double>, {SLICE_FIELDS}", protocol)
     chunks = sinks.save_table(chunks, new_folder(spark, "chunks"))
-    sinks.save_figure_table(assign_panels(chunks), f"{output_dir}/traces")
     sliced = chunks.drop("values")
-    sinks.save_table(find_rejects(sliced, protocol), f"{output_dir}/rejects")
-    return symmetry.compare_slices(sliced, protocol)
+    side_outputs = (
+        lambda: sinks.save_figure_table(assign_panels(chunks), f"{output_dir}/traces"),
+        lambda: sinks.save_table(find_rejects(sliced, protocol), f"{output_dir}/rejects"),
+    )
+    with ThreadPoolExecutor() as pool:
+        writing = [pool.submit(inheritable_thread_target(spark)(write)) for write in side_outputs]
+        yield symmetry.compare_slices(sliced, protocol)
+        for output in writing:
+            output.result()
 
 
 def run_study(spark: SparkSession, input_dir: str, output_dir: str, protocol: Protocol = STANDARD) -> DataFrame:
@@ -54,8 +67,8 @@ def run_study(spark: SparkSession, input_dir: str, output_dir: str, protocol: Pr
     ``output_dir`` receives ``pvalues`` (a CSV file per study), ``traces`` (the points of each figure) and ``rejects``
     (the files that could not be used, and why). Each replaces that of an earlier run.
     """
-    tests = _analyse_folders(spark, input_dir, output_dir, STUDY, protocol).where("is_pair")
-    return sinks.save_pvalues(symmetry.pvalue_matrix(tests), f"{output_dir}/pvalues")
+    with _analysis(spark, input_dir, output_dir, STUDY, protocol) as comparisons:
+        return sinks.save_pvalues(symmetry.pvalue_matrix(comparisons.where("is_pair")), f"{output_dir}/pvalues")
 
 
 def run_reports(spark: SparkSession, input_dir: str, output_dir: str, protocol: Protocol = STANDARD) -> DataFrame:
@@ -63,10 +76,10 @@ def run_reports(spark: SparkSession, input_dir: str, output_dir: str, protocol:
 
     ``output_dir`` receives ``reports`` (a text file per person), ``traces`` and ``rejects``, as in ``run_study``.
     """
-    findings = symmetry.axis_findings(_analyse_folders(spark, input_dir, output_dir, SUBJECT, protocol), protocol)
-    reports = materialize(write_up(symmetry.verdicts(findings, protocol)))
-    sinks.save_report_files(reports, f"{output_dir}/reports")
-    return reports
+    with _analysis(spark, input_dir, output_dir, SUBJECT, protocol) as comparisons:
+        reports = materialize(write_up(symmetry.verdicts(symmetry.axis_findings(comparisons, protocol), protocol)))
+        sinks.save_report_files(reports, f"{output_dir}/reports")
+        return reports
 
 
 def draw_up_figures(samples: DataFrame, output_dir: str, protocol: Protocol = STANDARD) -> DataFrame:
