@@ -29,7 +29,7 @@ from evenstep.llm.components import component_roots
 from evenstep.llm.frames import Keyed, salt_of, salted_join, store
 from evenstep.llm.shingles import prefix_signatures, shingle_sets
 from evenstep.operators.lookups import Lookup
-from evenstep.operators.skew import spread, with_totals
+from evenstep.operators.skew import with_totals
 from evenstep.settings import Limit
 
 # Documents of a block that is verified in one piece; a long document counts once per thousand shingles.
@@ -245,7 +245,7 @@ def _join(texts: DataFrame, similarity: Similarity) -> DataFrame:
     places = Lookup.of(_blocks_of(postings, leaders))
     block_sets = store(_block_sets(texts, places, n_words), "shingle-blocks")
     # The larger block of a pair is joined last, so only the smaller one is shuffled once per pair.
-    halves = spread(_block_pairs(postings, places.rows).join(block_sets, "block"), "other")
+    halves = _block_pairs(postings, places.rows).join(block_sets, "block")
     paired = halves.join(block_sets.toDF("other", "other_sets"), "other")
     tiles = block_sets.unionByName(paired, allowMissingColumns=True)
     verified = store(_verify(tiles, similarity.exact_threshold), "links")
