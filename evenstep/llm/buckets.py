@@ -125,7 +125,7 @@ class Buckets:
             cells = self._hop(cells, stride)
         return cells
 
-    def each(self, work: Callable[[int, Inbox], Iterable[pa.RecordBatch]], schema: str, *tables: DataFrame) -> DataFrame:
+    def each(self, work: Callable[[int, Inbox], Batches], schema: str, *tables: DataFrame) -> DataFrame:
         """Call ``work`` once for each bucket that has a cell in any of ``tables``."""
 
         def run(batches: Batches) -> Batches:
@@ -154,7 +154,7 @@ class Buckets:
 
     def _cut(self, addressed: Sequence[np.ndarray], stride: int) -> pa.RecordBatch:
         """Cells for records whose first field is their bucket. The last hop leaves that field out."""
-        # The stopover depends on the partition but not on the order of its rows, so a retried task makes the same choice.
+        # The stopover depends on the partition, not on the order of its rows, so a retried task makes the same choice.
         stopover = addressed[0] // stride * stride + TaskContext.get().partitionId() % stride
         order = np.argsort((stopover // stride % self.fan_out).astype(np.min_scalar_type(self.fan_out)), kind="stable")
         starts = run_starts(stopover := stopover[order])

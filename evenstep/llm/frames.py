@@ -55,7 +55,7 @@ def with_slots(rows: DataFrame, group: str, identity: Sequence[str]) -> DataFram
 
 @dataclass(frozen=True)
 class Keyed:
-    """A table as ``rows`` of a unique ``key`` and a struct ``row``, which keeps the table's column names out of the way.
+    """A table as ``rows`` of a unique ``key`` and a struct ``row``, which keeps its column names out of the way.
 
     Keys are ordered like the ids. If the ids are unique and never null, they are the keys. Otherwise all rows are
     sorted and numbered: by id, null last, and then by a hash of their content.

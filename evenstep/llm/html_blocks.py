@@ -90,7 +90,7 @@ def _events(html: str) -> Iterator[tuple[str, str, bool, str]]:
 
 
 def _decoded(text: str) -> str:
-    """``text`` with its character references decoded. Eight digits are already out of range; Python refuses thousands."""
+    """Decode character references. Eight digits are out of range already, and Python refuses to read thousands."""
     return unescape(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)
 
 

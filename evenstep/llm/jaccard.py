@@ -68,7 +68,7 @@ class Similarity:
 
 
 def _profile(texts: DataFrame, n_words: int) -> DataFrame:
-    """Each document's ``n_shingles`` and a ``digest`` of its set; in further rows, shingles that recur within a block."""
+    """Each document's ``n_shingles`` and the ``digest`` of its set; in other rows, shingles that recur in a block."""
 
     def profile(batches: Batches) -> Batches:
         for block in blocks(batches, "text"):

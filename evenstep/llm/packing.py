@@ -54,7 +54,7 @@ def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
 
 
 def _encode_words(tokenizer: Tokenizer, spellings: dict[int, str], words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of the words. Normalising and splitting cost more than merging, and a word of simple letters needs neither."""
+    """The ids of the words. Normalising and splitting cost more than merging, and simple letters need neither."""
     merge, is_simple = tokenizer.model.tokenize, frozenset(map(chr, spellings)).issuperset
     ids, ends = [], [0]
     for word in words:
@@ -82,7 +82,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool =
     """For each row of ``docs``: ``doc_id`` and ``ids``, its token ids and then ``end_id``, as little-endian uint32.
 
     ``tokenizer_path`` is a file of the ``tokenizers`` library, read where the job is submitted. The strings of special
-    tokens are ordinary text, and a null or empty text has only the end id. Set ``by_word`` if the tokenizer lower-cases,
+    tokens are ordinary text, and a null or empty text has only the end id. Set ``by_word`` if the tokenizer folds case,
     drops white space and splits where a run of letters ends. Each distinct word is then encoded once per task, which
     gives the same ids several times faster.
     """
@@ -106,7 +106,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool =
 
 
 def decompose(tokenized: DataFrame, max_length: int = 4096) -> DataFrame:
-    """Cut the rows of ``tokenize`` into pieces: ``doc_id``, ``start``, ``length``, ``doc_tokens`` and the piece's ``ids``.
+    """Cut the rows of ``tokenize`` into pieces: ``doc_id, start, length, doc_tokens`` and the piece's ``ids``.
 
     Pieces come longest first, and every id lies in exactly one. A repeated row gives its pieces again; a row without
     ids gives none.
@@ -148,5 +148,5 @@ def bucket_sequences(pieces: DataFrame) -> DataFrame:
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 4096, by_word: bool = False
 ) -> DataFrame:
-    """The training sequences of ``docs`` (``doc_id``, ``text``): ``tokenize``, ``decompose`` and ``bucket_sequences``."""
+    """The training sequences of ``docs``: ``tokenize``, ``decompose`` and ``bucket_sequences`` in turn."""
     return bucket_sequences(decompose(tokenize(docs, tokenizer_path, end_id, by_word), max_length))

@@ -273,7 +273,8 @@ def _log_probabilities(
         for tokens in inbox.blocks():
             before, word = (word_index.get_indexer(ids) for ids in tokens[:2])
             owner, keys = pd.factorize(tokens[2])
-            terms = totals.count[word] == 0, log_count[word], surprise[pair_index.get_indexer(before * len(words) + word)]
+            pair = pair_index.get_indexer(before * len(words) + word)
+            terms = totals.count[word] == 0, log_count[word], surprise[pair]
             sums = (sum_by(owner, len(keys), term) for term in terms)
             yield buckets.deal(buckets.of(keys), keys, np.bincount(owner), *sums)
 

@@ -14,6 +14,7 @@ from evenstep.llm.words import SPACES, WORD
 _SYMBOLS = "#*$%&|<>"
 _SHOUTS = "!?"
 _MENU_SEPARATORS = "|»›·•>"
+_MARKS = f"[{_SYMBOLS}{_SHOUTS}{_MENU_SEPARATORS}]+"
 _SENTENCE_END = "[.!?…。！？؟।][\"'”’»)\\]]*+"
 
 
@@ -100,7 +101,7 @@ def _measure_line(line: Column, words: Column) -> Column:
         F.size(words).alias("n_words"),
         F.length(F.array_join(words, "")).alias("word_chars"),
         # One pass finds all marks, which are then told apart in a string that is nearly always empty.
-        F.array_join(F.regexp_extract_all(line, F.lit(f"[{_SYMBOLS}{_SHOUTS}{_MENU_SEPARATORS}]+"), 0), " ").alias("marks"),
+        F.array_join(F.regexp_extract_all(line, F.lit(_MARKS), 0), " ").alias("marks"),
     )
 
 
@@ -115,7 +116,8 @@ def _failed_rule(line: Column, rules: QualityRules) -> Column:
     has_sentence = F.when(n_words >= rules.paragraph_words, text.rlike(rf"{_SENTENCE_END}(?!{WORD})")).otherwise(
         text.rlike(rf"{_SENTENCE_END}[{SPACES}]*+\z")
     )
-    is_noisy = _count(marks, f"[{_SYMBOLS}]|[{_SHOUTS}]{{2,}}") > F.greatest(F.lit(2), n_words * rules.max_marks_per_word)
+    n_marks = _count(marks, f"[{_SYMBOLS}]|[{_SHOUTS}]{{2,}}")
+    is_noisy = n_marks > F.greatest(F.lit(2), n_words * rules.max_marks_per_word)
     return (
         F.when(n_words == 0, F.lit(None))
         .when(is_menu | is_label, "navigation")
@@ -131,12 +133,13 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     and compared as text.
     """
     hashed = "(word, i) -> shiftleft(xxhash64(word, words[i + 1], words[i + 2]), 32) | i"
-    rows = _settle(rows, hashes=F.expr(f"sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)), {hashed}))"))
+    first_words = "slice(words, 1, greatest(size(words) - 2, 0))"
+    rows = _settle(rows, hashes=F.expr(f"sort_array(transform({first_words}, {hashed}))"))
     same_as = "shiftright(hash ^ get(hashes, i {} 1), 32) = 0".format
     starts = f"transform(filter(hashes, (hash, i) -> {same_as('-')} OR {same_as('+')}), hash -> int(hash & 2147483647))"
     window = "i -> struct(concat_ws(' ', words[i], words[i + 1], words[i + 2]) AS text, i)"
     rows = _settle(rows, windows=F.expr(f"sort_array(transform({starts}, {window}))"))
-    repeated = "filter(windows, (own, n) -> own.text = get(windows, n - 1).text OR own.text = get(windows, n + 1).text).i"
+    repeated = "filter(windows, (own, n) -> own.text IN (get(windows, n - 1).text, get(windows, n + 1).text)).i"
     covered = f"array_distinct(flatten(transform({repeated}, start -> array(start, start + 1, start + 2))))"
     return _settle(rows, n_repeat_words=F.expr(f"bigint(size({covered}))"))
 
@@ -194,7 +197,7 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
 
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns, the cleaned ``text`` and, if any, its ``n_chars``."""
+    """The rows that ``judge_documents`` keeps, with all their columns; ``text`` is cleaned, ``n_chars`` updated."""
     row = F.col("row").withField("text", F.col("clean_text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("clean_text").cast(docs.schema["n_chars"].dataType))

@@ -169,7 +169,8 @@ def _bulk_of(nodes: list[dict], furniture: set[int], share: float) -> int:
         mass[node["parent"]] += mass[node["node"]]
         n_blocks[node["parent"]] += n_blocks[node["node"]]
     # A container with paragraphs of its own is the article already, however long a list or table in it is.
-    with_prose = {node["parent"] for node in nodes if node["shape"] == _Shape.PROSE and node["has_text"] and mass[node["node"]]}
+    paragraphs = (node for node in nodes if node["shape"] == _Shape.PROSE and node["has_text"])
+    with_prose = {node["parent"] for node in paragraphs if mass[node["node"]]}
     bulk = nodes[0]["node"]
     for node in nodes:
         needed = (1 + share) / 2 if node["shape"] == _Shape.TWIN else share
@@ -198,7 +199,9 @@ def _weights(nodes: list[dict], importance: Importance) -> tuple[dict[int, float
         inside = branches(lambda node: node["node"] == bulk or node["shape"] == _Shape.HEADLINE)
 
     def weight(name: int) -> float:
-        by_place = importance.furniture_weight if name in furniture else 1 if name in inside else importance.outside_weight
+        if name in furniture:
+            return importance.furniture_weight
+        by_place = 1 if name in inside else importance.outside_weight
         return by_place * (1 if name in prose else written[name]["plain_share"])
 
     return {name: weight(name) for name in written}, prose
@@ -235,7 +238,8 @@ def _judge_layouts(outlines: DataFrame, importance: Importance) -> DataFrame:
             noisy = [_noisy_nodes(nodes, importance) for nodes in block["nodes"].to_pylist()]
             yield pa.record_batch({"layout": block["layout"], "noisy": pa.array(noisy, pa.list_(pa.int64()))})
 
-    layouts = outlines.selectExpr("layout", "nodes", "array_distinct(features.node) AS written").dropDuplicates(["layout"])
+    layouts = outlines.selectExpr("layout", "nodes", "array_distinct(features.node) AS written")
+    layouts = layouts.dropDuplicates(["layout"])
     members = store(layouts, "layouts").selectExpr("layout", "written", "posexplode(nodes) AS (place, own)")
     members = members.selectExpr("layout", "place", "own.*", "array_contains(written, own.node) AS has_text")
     weighed = salted_join(members, _site_tree(outlines, importance.min_pages), "node", "layout")

@@ -51,7 +51,7 @@ def _lookup_keys(urls: DataFrame, entries: DataFrame) -> DataFrame:
     parts = urls.selectExpr("*", "split(host, '[.]') AS labels").selectExpr(
         "key",
         "url",
-        f"transform(filter({label_counts}, n -> n <= size(labels)), n -> array_join(slice(labels, -n, n), '.')) AS hosts",
+        f"transform(filter({label_counts}, n -> n <= size(labels)), n -> substring_index(host, '.', -n)) AS hosts",
         f"transform(filter({path_lengths}, n -> n <= length(path)), n -> left(path, n)) AS paths",
     )
     by_rule = F.expr("flatten(transform(hosts, host -> transform(paths, path -> concat(host, path))))")

@@ -84,7 +84,7 @@ def write_archives(
     max_file_bytes: int = 1 << 28,
     level: int = 1,
 ) -> DataFrame:
-    """Write a record for each row of ``pages`` (``page_id, url, html``); return the files' ``path, n_records, n_bytes``.
+    """Write a record for each row of ``pages`` (``page_id, url, html``), and return the ``path`` and size of each file.
 
     The payload is the html in UTF-8; null is empty. Of equal payloads of at least ``min_revisit_bytes``, the page with
     the largest id is the response and the others revisit it. A repeated row revisits its twin, and a page without an id
@@ -100,7 +100,8 @@ def write_archives(
 
     def write(batches: Batches) -> Batches:
         system, base = file_system_of(folder)
-        members = (_member(page, run, date, level) for block in blocks(batches, "payload") for page in block.to_pylist())
+        rows = (row for block in blocks(batches, "payload") for row in block.to_pylist())
+        members = (_member(row, run, date, level) for row in rows)
         for first in members:
             name, n_records = f"{uuid.uuid4().hex}.warc.gz", 0
             system.create_dir(base)
@@ -180,6 +181,7 @@ def catalog_of(records: DataFrame) -> DataFrame:
         .groupBy(*named(reference="concat(record_id, payload_digest)"))
         .agg(*named(refers_to="max(page_id)", payload_bytes="max(payload_bytes)"))
     )
-    revisits = sized.where(is_revisit).drop("payload_bytes").withColumn("reference", F.concat("original_id", "payload_digest"))
+    reference = F.concat("original_id", "payload_digest")
+    revisits = sized.where(is_revisit).drop("payload_bytes").withColumn("reference", reference)
     resolved = salted_join(revisits, originals, "reference", "record_id", "left").drop("reference")
     return sized.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)

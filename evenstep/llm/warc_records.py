@@ -22,7 +22,7 @@ class DamagedRecord(ValueError):
 
 @dataclass(frozen=True)
 class Record:
-    """What was found at byte ``offset`` of an archive: ``fields`` by lower-case name and a ``payload``, or an ``error``."""
+    """What lies at byte ``offset`` of an archive: ``fields`` by lower-case name, and a ``payload`` or an ``error``."""
 
     offset: int
     fields: Mapping[str, str]

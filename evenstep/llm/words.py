@@ -16,7 +16,7 @@ WORD = f"[^{SPACES}]+"
 
 @dataclass(frozen=True)
 class Words:
-    """The words of a block of texts: the ``distinct`` ones, an ``index`` into them per word, and ``counts`` per text."""
+    """The words of a block of texts: the ``distinct`` ones, each word's ``index`` in those, and ``counts`` per text."""
 
     distinct: pa.Array
     index: np.ndarray

@@ -31,7 +31,8 @@ def signatures_of(sets, threshold, class_bounds):
     counts = Counter(item for own in sets for item in own)
     shared = [(i, item, counts[item]) for i, own in enumerate(sets) for item in own if counts[item] > 1]
     signatures = [set() for _ in sets]
-    for i, signature in zip(*prefix_signatures(np.array([*map(len, sets)]), *np.array(shared).T, threshold, class_bounds)):
+    sizes = np.array([len(own) for own in sets])
+    for i, signature in zip(*prefix_signatures(sizes, *np.array(shared).T, threshold, class_bounds)):
         signatures[i].add(signature)
     return signatures
 
@@ -46,7 +47,8 @@ def test_similar_sets_always_share_a_signature(percent, class_bounds):
             n_dropped, n_added = (draw.randint(0, size * (110 - percent) // 150) for _ in range(2))
             sets.append({*draw.sample(base, size - n_dropped), *draw.sample(range(2000), n_added)})
     signatures = signatures_of(sets, Fraction(percent, 100), class_bounds)
-    similar = [(a, b) for a, b in combinations(range(len(sets)), 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    pairs = combinations(range(len(sets)), 2)
+    similar = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     assert len(similar) > 100
     assert all(signatures[a] & signatures[b] for a, b in similar)
 
@@ -55,14 +57,16 @@ def test_combinations_give_fewer_candidates_than_single_frequent_tokens():
     draw = random.Random(0)
     sets = [set(draw.sample(range(300), 40)) for _ in range(300)]
     single, triple = (
-        sum(bool(a & b) for a, b in combinations(signatures_of(sets, Fraction(4, 5), bounds), 2)) for bounds in ((), (2, 2))
+        sum(bool(a & b) for a, b in combinations(signatures_of(sets, Fraction(4, 5), bounds), 2))
+        for bounds in ((), (2, 2))
     )
     assert triple < single / 2
 
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_families_chains_ties_and_odd_texts_equal_brute_force(spark):
-    base, passage, long, stream = prose("base", 150), prose("passage", 70), prose("long", 6000), prose("chain", 400).split()
+    base, passage, long = prose("base", 150), prose("passage", 70), prose("long", 6000)
+    stream = prose("chain", 400).split()
     plain = [f"t{i}" for i in range(23)]
     texts = [
         *ODD_TEXTS * 2,

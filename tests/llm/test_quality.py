@@ -64,6 +64,7 @@ def test_the_sample_corpus_keeps_its_clean_documents_in_one_native_scan(spark):
     assert not re.search("Exchange|Python|Arrow", final_plan(result))
     assert_result(result.select(BASE), [measures(*row) for row in sample_rows("SELECT doc_id, text FROM documents")])
     verdicts = by_id(result, "base_failed", "kept")
-    judged = [(good, verdicts[i][1]) for i, good in sample_rows("SELECT doc_id, quality FROM labels") if not verdicts[i][0]]
+    labels = sample_rows("SELECT doc_id, quality FROM labels")
+    judged = [(good, verdicts[doc_id][1]) for doc_id, good in labels if not verdicts[doc_id][0]]
     assert all(kept for good, kept in judged if good)
     assert not any(kept for good, kept in judged if not good)

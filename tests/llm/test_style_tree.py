@@ -81,7 +81,7 @@ def test_markup_removes_what_differs_on_every_page(spark):
 @pytest.mark.parametrize(
     "template",
     [
-        "<div class=q>{advert}</div><div class=r><h1>{title}</h1><div class=s>{story}</div></div><div class=t><p>{reply}",
+        "<div id=q>{advert}</div><div id=r><h1>{title}</h1><div class=s>{story}</div></div><div class=t><p>{reply}",
         "<table><tr><td>{advert}<td><h1>{title}</h1>{story}<td><p>{reply}</table>",
         "<div>{advert}</div><div><h1>{title}</h1>{story}<div><a href=x>{advert}</a></div></div><div>{reply}</div>",
     ],

@@ -48,7 +48,7 @@ def test_odd_pages_and_a_hot_payload_round_trip(spark, tmp_path):
 
 
 def test_small_payloads_odd_urls_and_odd_ids(spark, tmp_path):
-    rows = [(1, None, "ab"), (2, "http://a.test/é b\r\nX: y", "ab"), (3, "u", "long"), (3, "u", "long"), (None, "u", "long")]
+    rows = [(1, None, "ab"), (2, "http://a.test/é b\r\nX: y", "ab"), *((i, "u", "long") for i in (3, 3, None))]
     catalog = warc.catalog_of(warc.read_archives(warc.write_archives(pages(spark, rows), str(tmp_path), 3)))
     assert_result(
         catalog.select("page_id", "url", "record_type", "refers_to"),
