@@ -40,6 +40,8 @@ BLOCK_DOCUMENTS = Limit("spark.evenstep.llm.blockDocuments", 256)
 _HOT_IN_BLOCK = 4
 _MAX_HOT = 1 << 21
 _COLUMNS_AT_ONCE = 4096
+# A family of more blocks is a crowd.
+_CROWD_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -135,21 +137,40 @@ def _index(leaders: DataFrame, shared_shingles: DataFrame, similarity: Similarit
     return buckets.each(sign, "key long, signature long", sizes, shared_shingles)
 
 
-def _blocks_of(postings: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The ``block`` and ``copies`` of each candidate ``key``. Blocks of more documents have higher numbers.
+def _candidate_sets(texts: DataFrame, postings: DataFrame, leaders: DataFrame, n_words: int) -> DataFrame:
+    """The ``shingles``, ``copies`` and ``family`` of each ``key`` that shares a signature with another.
 
-    Sets whose smallest fellow under any signature is the same form a family, which is cut into blocks of bounded size.
+    Sets whose smallest fellow under any signature is the same form a family.
     """
-    candidates = postings.groupBy("key").agg(F.min("first").alias("family")).join(leaders, "key")
-    families = with_totals(
-        store(candidates, "candidates"), ["family"], salt_of(leaders, "key"), load="sum(n_shingles div 1000 + 1)"
+
+    def shingle(batches: Batches) -> Batches:
+        for block in blocks(batches, "text"):
+            shingles = as_binaries(*shingle_sets(block["text"], n_words))
+            yield block.drop_columns("text").append_column("shingles", shingles)
+
+    families = postings.groupBy("key").agg(F.min("first").alias("family")).join(leaders, "key")
+    chosen = Lookup.of(families).join_to(texts, ["key"]).select("key", "family", "copies", "n_shingles", "text")
+    return chosen.mapInArrow(shingle, "key long, family long, copies long, n_shingles long, shingles binary")
+
+
+def _places(sets: DataFrame) -> DataFrame:
+    """Cut each family into ``n_blocks`` of bounded size, and give each key its ``block`` and the ``first_block``.
+
+    The blocks of larger families have higher numbers.
+    """
+    loads = sets.selectExpr("key", "family", "n_shingles div 1000 + 1 AS own_load")
+    families = with_totals(loads, ["family"], salt_of(sets, "key"), load="sum(own_load)")
+    block = "shiftleft(bigint(log2(load)), 56) | shiftrightunsigned(xxhash64(family, {}), 8)".format
+    return families.selectExpr(
+        "key",
+        "family",
+        f"(load - 1) div {BLOCK_DOCUMENTS.of(sets)} + 1 AS n_blocks",
+        f"{block('if(key = family, 0L, pmod(xxhash64(key), n_blocks))')} AS block",
+        f"{block('0L')} AS first_block",
     )
-    part = f"pmod(xxhash64(key), (load - 1) div {BLOCK_DOCUMENTS.of(leaders)} + 1)"
-    block = f"shiftleft(bigint(log2(load)), 56) | shiftrightunsigned(xxhash64(family, {part}), 8)"
-    return families.selectExpr("key", "copies", f"{block} AS block")
 
 
-def _block_pairs(postings: DataFrame, places: DataFrame) -> DataFrame:
+def _sharing_pairs(postings: DataFrame, places: DataFrame) -> DataFrame:
     """Each pair of a ``block`` and a higher ``other`` that share a signature, once."""
     holders = postings.join(places, "key").groupBy("signature").agg(*named(holders="sort_array(collect_set(block))"))
     return (
@@ -162,18 +183,6 @@ def _block_pairs(postings: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _block_sets(texts: DataFrame, places: Lookup, n_words: int) -> DataFrame:
-    """Each ``block`` with the shingle ``sets`` of its documents."""
-
-    def shingle(batches: Batches) -> Batches:
-        for block in blocks(batches, "text"):
-            shingles = as_binaries(*shingle_sets(block["text"], n_words))
-            yield block.select(["block", "key", "copies"]).append_column("shingles", shingles)
-
-    sets = places.join_to(texts, ["key"]).mapInArrow(shingle, "block long, key long, copies long, shingles binary")
-    return sets.groupBy("block").agg(*named(sets="collect_list(struct(key, copies, shingles))"))
-
-
 def _overlaps(sets: list[np.ndarray], left: slice, right: slice) -> np.ndarray:
     """The size of the intersection of each of ``sets[left]`` with each of ``sets[right]``."""
     hashes = np.concatenate(sets)
@@ -226,8 +235,39 @@ def _verify(tiles: DataFrame, threshold: Fraction) -> DataFrame:
     return tiles.select("sets", "other_sets").mapInArrow(verify, "key long, n_links long, root long")
 
 
-def _join(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``key``, ``n_shingles``, ``component_id`` and ``n_links`` for each ``key`` and ``text``."""
+def _links(sets: DataFrame, places: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """Verify each block of ``places`` against itself, and each of the ``pairs`` of blocks."""
+    placed = sets.join(places.select("key", "block"), "key").groupBy("block")
+    block_sets = store(placed.agg(*named(sets="collect_list(struct(key, copies, shingles))")), "shingle-blocks")
+    # The larger block of a pair is joined last, so only the smaller one is shuffled once per pair.
+    paired = pairs.join(block_sets, "block").join(block_sets.toDF("other", "other_sets"), "other")
+    return store(_verify(block_sets.unionByName(paired, allowMissingColumns=True), threshold), "links")
+
+
+def _connecting_links(sets: DataFrame, places: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Enough links for the exact components, in time that is linear in a crowd of mutual near copies.
+
+    Each block of a crowded family is first verified against the family's first block. What that connects needs no
+    further look inside, and meets the other blocks as one.
+    """
+    crowds = places.where(f"n_blocks > {_CROWD_BLOCKS}")
+    spokes = crowds.selectExpr("first_block AS block", "block AS other").where("block != other").distinct()
+    known = component_roots(_links(sets, crowds, spokes, threshold).where("root < key"))
+    connected = known.unionByName(known.selectExpr("root AS key", "root").distinct())
+    # The complement of a root cannot be mistaken for the family that the same key leads.
+    regrouped = sets.join(connected, "key", "left").withColumn("family", F.expr("coalesce(~root, family)"))
+    places = store(_places(regrouped).join(connected, "key", "left"), "places")
+    is_one = places.groupBy("first_block").agg(*named(is_one="count(root) = count(*) AND min(root) = max(root)"))
+    units = salted_join(places, is_one, "first_block", "key").selectExpr("*", "if(is_one, first_block, block) AS unit")
+    units = store(units, "units")
+    blocks_of = units.select("unit", "block").distinct()
+    pairs = _sharing_pairs(postings, units.selectExpr("key", "unit AS block")).toDF("unit", "other_unit")
+    pairs = pairs.join(blocks_of, "unit").join(blocks_of.toDF("other_unit", "other"), "other_unit")
+    return _links(sets, places, pairs.select("block", "other"), threshold).unionByName(known, allowMissingColumns=True)
+
+
+def _join(texts: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """``key``, ``n_shingles``, ``component_id`` and, if asked for, ``n_links`` for each ``key`` and ``text``."""
     n_words, salt = similarity.shingle_words, salt_of(texts, "key")
     profile = store(_profile(texts, n_words), "shingle-profile")
     sets = profile.where("n_shingles > 0").select("key", "n_shingles", "digest")
@@ -242,13 +282,12 @@ def _join(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     postings = with_totals(index, ["signature"], salt, first="min(key)", last="max(key)")
     postings = store(postings.where("first < last").drop("last"), "postings")
-    places = Lookup.of(_blocks_of(postings, leaders))
-    block_sets = store(_block_sets(texts, places, n_words), "shingle-blocks")
-    # The larger block of a pair is joined last, so only the smaller one is shuffled once per pair.
-    halves = _block_pairs(postings, places.rows).join(block_sets, "block")
-    paired = halves.join(block_sets.toDF("other", "other_sets"), "other")
-    tiles = block_sets.unionByName(paired, allowMissingColumns=True)
-    verified = store(_verify(tiles, similarity.exact_threshold), "links")
+    candidates = store(_candidate_sets(texts, postings, leaders, n_words), "candidates")
+    places = store(_places(candidates), "places")
+    if count_links or places.where(f"n_blocks > {_CROWD_BLOCKS}").count() == 0:
+        verified = _links(candidates, places, _sharing_pairs(postings, places), similarity.exact_threshold)
+    else:
+        verified = _connecting_links(candidates, places, postings, similarity.exact_threshold)
 
     roots = component_roots(verified.where("root < key"))
     linked = verified.groupBy("key").agg(F.sum("n_links").alias("n_links")).join(roots, "key", "left")
@@ -256,7 +295,8 @@ def _join(texts: DataFrame, similarity: Similarity) -> DataFrame:
         "key", "n_shingles", "coalesce(root, leader) AS component_id", "copies - 1 + coalesce(n_links, 0) AS n_links"
     )
     wordless = profile.where("n_shingles = 0").selectExpr("key", "n_shingles", "key AS component_id", "0L AS n_links")
-    return found.unionByName(wordless)
+    everything = found.unionByName(wordless)
+    return everything if count_links else everything.drop("n_links")
 
 
 def find_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -267,11 +307,14 @@ def find_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     linked with nothing. A repeated row is linked with its twin; a null id is the component's only if it has no other.
     """
     keyed = Keyed.of(docs)
-    return keyed.with_ids(_join(keyed.texts(), similarity), "component_id")
+    return keyed.with_ids(_join(keyed.texts(), similarity, count_links=True), "component_id")
 
 
 def drop_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The first row of each component of ``find_similar``, unchanged and with all its columns."""
+    """The first row of each component of ``find_similar``, unchanged and with all its columns.
+
+    No link has to be counted for this, so the pairs within a crowd of near copies need not all be verified.
+    """
     keyed = Keyed.of(docs)
-    followers = _join(keyed.texts(), similarity).where("key != component_id").select("key")
+    followers = _join(keyed.texts(), similarity, count_links=False).where("key != component_id").select("key")
     return Lookup.of(followers).join_to(keyed.rows, ["key"], "left_anti").select("row.*")

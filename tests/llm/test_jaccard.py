@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from evenstep.llm import queries, statements
+from evenstep.llm import jaccard, queries, statements
 from evenstep.llm.components import component_roots
 from evenstep.llm.jaccard import Similarity, drop_similar, find_similar
 from evenstep.llm.shingles import prefix_signatures
@@ -87,6 +87,23 @@ def test_families_chains_ties_and_odd_texts_equal_brute_force(spark):
     assert_result(result, brute_force(rows, 4, 85))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_crowd_of_near_copies_is_thinned_without_verifying_all_its_pairs(spark, monkeypatch):
+    base, n_pairs = prose("crowd", 600), []
+    texts = [*(f"{base} end{i}" for i in range(400)), *(edited(base, i, 8 + i) for i in range(12)), prose("other", 50)]
+    rows = list(enumerate([*texts, edited(texts[403], "once removed", 10)]))
+
+    def counting(sets, places, pairs, threshold, verify=jaccard._links):
+        n_pairs.append(pairs.count())
+        return verify(sets, places, pairs, threshold)
+
+    monkeypatch.setattr(jaccard, "_links", counting)
+    expected = {(component,) for _, _, component, _ in brute_force(rows, 5, 80)}
+    assert_result(drop_similar(documents(spark, rows)).select("doc_id"), expected)
+    n_blocks = len(rows) // 8
+    assert len(expected) > 3 and sum(n_pairs) < 4 * n_blocks
+
+
 def test_repeated_and_missing_ids(spark):
     text = prose("twin", 100)
     docs = documents(spark, [(4, text), (4, text), (None, edited(text, 0, 1)), (None, "alone"), (9, None), (9, None)])
