@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, TimestampType
 
 from evenstep.functions.sql import double, finite, named
-from evenstep.llm.frames import Keyed, store, with_slots
+from evenstep.llm.frames import Keyed, salt_of, store, with_slots
 from evenstep.operators.lookups import Lookup
-from evenstep.operators.skew import with_preceding
+from evenstep.operators.skew import over, with_preceding, with_totals
 from evenstep.workspace import materialize
 
 # What a document costs in a shard besides its text.
@@ -26,16 +26,29 @@ def _coordinate(value: Column, kind: DataType) -> Column:
     return (value if isinstance(kind, NumericType | TimestampType) else F.xxhash64(value)).cast("double")
 
 
-def _unit_points(points: DataFrame, n_dimensions: int) -> tuple[DataFrame, int]:
-    """The points scaled into the unit cube, so that widths can be compared, and their total size."""
+def _unit_points(points: DataFrame, n_dimensions: int) -> DataFrame:
+    """The points scaled into the unit cube, so that widths can be compared."""
     values = [finite(f"point[{i}]") for i in range(n_dimensions)]
     lows, highs = (", ".join(f"coalesce({extreme}({value}), 0d)" for value in values) for extreme in ("min", "max"))
-    box = points.selectExpr(f"array({lows}) AS lows", f"array({highs}) AS highs", "sum(size) AS size").first()
+    box = points.selectExpr(f"array({lows}) AS lows", f"array({highs}) AS highs").first()
     scaled = ", ".join(
         f"coalesce(try_divide({value} / 2 - {double(low / 2)}, {double(high / 2 - low / 2)}), 0d)"
         for value, low, high in zip(values, box.lows, box.highs)
     )
-    return points.withColumn("point", F.expr(f"array({scaled})")), box.size or 0
+    return points.withColumn("point", F.expr(f"array({scaled})"))
+
+
+def _with_copies_together(points: DataFrame, max_size: int) -> DataFrame:
+    """Move equal texts to the point of the ``first`` of them, and add each row's ``centre``.
+
+    A row goes to the side of a cut on which its centre lies, counted in bytes from the row's start. Copies that
+    together are no larger than ``max_size`` share one centre, so no cut parts them.
+    """
+    salt = salt_of(points, "key")
+    groups = with_totals(points, ["digest"], salt, first="min(key)", shared="min_by(point, key)", total="sum(size)")
+    unit = over(["digest", f"if(total <= {max_size}, first, key)"], ["key"])
+    centre = f"if(total <= {max_size}, total, size) / 2 - (row_number() {unit} - 1) * size AS centre"
+    return groups.selectExpr("key", "size", "text_crc32", "first", centre, "shared AS point")
 
 
 def _split(points: DataFrame, n_dimensions: int) -> DataFrame:
@@ -49,16 +62,14 @@ def _split(points: DataFrame, n_dimensions: int) -> DataFrame:
     nodes = nodes.selectExpr("shard", "node_size", "int(array_position(widths, array_max(widths))) AS widest")
     placed = Lookup.of(nodes).join_to(points, ["shard"]).selectExpr("*", "element_at(point, widest) AS coordinate")
     # The borders of the ranges come from a sample, so they are fixed before anything depends on them.
-    ranged = placed.repartitionByRange("shard", "coordinate", "key").withColumn("range", F.spark_partition_id())
-    summed = with_preceding(materialize(ranged), ["shard"], ["coordinate", "key"], "range", below=("sum", "size"))
+    order = ["coordinate", "first", "key"]
+    ranged = placed.repartitionByRange("shard", *order).withColumn("range", F.spark_partition_id())
+    summed = with_preceding(materialize(ranged), ["shard"], order, "range", below=("sum", "size"))
     sides = summed.selectExpr(
-        "*", "int(n_leaves div 2) AS n_left", "below + size / 2 < node_size / n_leaves * (n_leaves div 2) AS is_left"
+        "*", "int(n_leaves div 2) AS n_left", "below + centre < node_size / n_leaves * (n_leaves div 2) AS is_left"
     )
     return sides.selectExpr(
-        "key",
-        "size",
-        "text_crc32",
-        "point",
+        *points.drop("shard", "n_leaves").columns,
         "if(is_left, shard, shard + n_left) AS shard",
         "if(is_left, n_left, n_leaves - n_left) AS n_leaves",
     )
@@ -73,9 +84,12 @@ def _assign(keyed: Keyed, dimensions: Sequence[str], n_shards: int | None, targe
         "key",
         (F.length(text).cast("long") + _ROW_BYTES).alias("size"),
         F.crc32(text).alias("text_crc32"),
+        F.struct(F.length(text), F.crc32(text), F.xxhash64(text)).alias("digest"),
         F.array(*(_coordinate(F.col("row")[name], fields[name].dataType) for name in dimensions)).alias("point"),
     )
-    points, total_size = _unit_points(store(points, "shard-points"), len(dimensions))
+    points = store(points, "shard-points")
+    total_size, max_size = (size or 0 for size in points.agg(F.sum("size"), F.max("size")).first())
+    points = _unit_points(store(_with_copies_together(points, max_size), "shard-points"), len(dimensions))
     n_leaves = n_shards or max(1, math.ceil(total_size / target_bytes))
     points = points.selectExpr("*", "0 AS shard", f"{n_leaves} AS n_leaves")
     for _ in range((n_leaves - 1).bit_length()):
@@ -91,6 +105,9 @@ def assign_shards(
     The tree has ``n_shards`` leaves, or as many as bring them down to ``target_bytes``. A document's size is its UTF-8
     bytes plus eight, and a shard misses the mean by about one document at most; with very few or very long documents
     some shards stay empty. Rows with equal metadata are divided like any others, so a hot source cannot swell a shard.
+    Equal texts all take the metadata of the first of them. They are parted only if a cut falls among them and together
+    they are larger than the largest document.
+
     A null text is empty, a missing number counts as the lowest, and a null category is one more category. Repeated
     rows and rows without an id each get a slot.
     """

@@ -24,21 +24,27 @@ def assert_even_and_gapless(result, rows, n_shards):
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_hot_source_ties_nulls_and_repeats_are_divided_evenly(spark):
-    rows = [(i, "x" * 400, "en", "hot", 400) for i in range(300)]
+    rows = [(i, f"{max(i, 150):400}", "en", "hot", 400) for i in range(300)]
     rows += [(300 + i, text, None, f"s{i}", None) for i, text in enumerate(ODD_TEXTS)]
     rows += [(None, "no id", "de", None, -(2**63)), rows[0], (2**63 - 1, "last", "de", None, 2**63 - 1)]
     assert_even_and_gapless(assign_shards(documents(spark, rows), ["lang", "source", "n_chars"], n_shards=5), rows, 5)
 
 
 def test_leaves_are_boxes_cut_along_the_widest_dimension(spark):
-    grid = [(16 * x + y, "", None, None, y) for x in range(16) for y in range(16)]
-    shards = by_id(assign_shards(documents(spark, grid), ["doc_id", "n_chars"], target_bytes=8 * 64), "shard")
+    grid = [(16 * x + y, f"{x:x}{y:x}", None, None, y) for x in range(16) for y in range(16)]
+    shards = by_id(assign_shards(documents(spark, grid), ["doc_id", "n_chars"], target_bytes=10 * 64), "shard")
     quadrant = {doc_id: (doc_id // 128, y // 8) for doc_id, *_, y in grid}
     assert all((shards[a] == shards[b]) == (quadrant[a] == quadrant[b]) for a, b in combinations(shards, 2))
 
 
+def test_equal_texts_stay_together_whatever_their_source(spark):
+    rows = [(i, f"text {i % 40}", "en", f"s{i % 7}") for i in range(200)] + [(200, "x" * 70)]
+    shards = by_id(assign_shards(documents(spark, rows), ["source"], n_shards=4), "shard")
+    assert len(set(shards.values())) == 4 and all(shards[i] == shards[i % 40] for i in range(200))
+
+
 def test_medians_are_weighted_and_shards_are_written(spark, tmp_path):
-    rows = [(0, "x" * 999_992), *((i, "y" * 9992) for i in range(1, 101))]
+    rows = [(0, "x" * 999_992), *((i, f"{i:9992}") for i in range(1, 101))]
     write_shards(documents(spark, rows), str(tmp_path / "shards"), ["doc_id"], n_shards=2)
     written = spark.read.parquet(str(tmp_path / "shards")).select("document.doc_id", "document.text", "shard")
     assert_result(written, [(doc_id, text, int(doc_id > 0)) for doc_id, text in rows])
