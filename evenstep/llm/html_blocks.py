@@ -32,6 +32,8 @@ _FURNITURE_WORDS = _names(
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies share sidebar social sponsor sponsored subscribe"
 )
+# A header within an element of such a name heads the article, not the site.
+_ARTICLE_WORDS = _names("article content entry post story")
 # Classes that begin like this describe an element and do not name it: "has-sidebar", "tag-social".
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 
@@ -42,7 +44,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_ODD_SPACE = re.compile(r"[ \t-\r]+")
 # Browsers, too, stop nesting at about this depth.
 _MAX_DEPTH = 512
 
@@ -127,25 +128,26 @@ class Page:
             if text and self._open[-1].role != Role.HIDDEN:
                 self._texts.append(text := _decoded(text))
                 self._link_chars += len(text) * in_link
-            if tag in RUNNING or tag in _CONTAINERS:
+            is_block, may_hide = tag in RUNNING or tag in _CONTAINERS, tag in _UNSHOWN or tag == "span"
+            if is_block or tag in _LINE_BREAKS:
                 self._end_block()
-                self._close({tag}) if is_end else self._start(tag, attributes)
-            elif tag == "a":
+            if tag == "a":
                 in_link = not is_end and "href" in attributes.lower()
-            elif tag in _LINE_BREAKS:
-                self._end_block()
-            elif tag in _UNSHOWN and is_end:
+            elif is_end and (is_block or may_hide):
                 self._close({tag})
-            elif tag in _UNSHOWN and not attributes.endswith("/") and len(self._open) < _MAX_DEPTH:
-                self._open.append(Element(tag, tag, Role.HIDDEN, self._open[-1]))
+            elif is_block:
+                self._start(tag, attributes)
+            elif may_hide:
+                self._start_inline(tag, attributes)
         self._settle_roles()
 
     def _end_block(self) -> None:
         if not self._texts:
             return
         text = "".join(self._texts)
+        # The plain space is the only white space that counts as printable.
         if "  " in text or not text.isprintable():
-            text = _ODD_SPACE.sub(" ", text)
+            text = " ".join(text.split())
         if text := text.strip():
             shown = next(element for element in reversed(self._open) if element.role != Role.HIDDEN)
             self.blocks.append(Block(shown, text, min(self._link_chars, len(text))))
@@ -163,6 +165,13 @@ class Page:
             parent.children.append(element)
             self.elements.append(element)
 
+    def _start_inline(self, tag: str, attributes: str) -> None:
+        """An inline element is followed only if it is hidden, to find where its text ends."""
+        parent = self._open[-1]
+        is_hidden = tag in _UNSHOWN or Role.HIDDEN in (parent.role, _describe(tag, attributes)[1])
+        if is_hidden and not attributes.endswith("/") and len(self._open) < _MAX_DEPTH:
+            self._open.append(Element(tag, tag, Role.HIDDEN, parent))
+
     def _close(self, tags: set[str], borders: frozenset[str] = frozenset()) -> None:
         """End the innermost open element with one of ``tags``, unless one of ``borders`` is nearer."""
         for depth in range(len(self._open) - 1, 0, -1):
@@ -183,10 +192,14 @@ class Page:
                         wrapper.role = Role.ARTICLE if wrapper.tag == "article" else Role.NEUTRAL
         for element in self.elements:
             is_header = "header" in element.label and "header" in element.label.split()
-            if is_header and all(above.role != Role.ARTICLE for above in _ancestors(element)):
+            if is_header and not any(map(_belongs_to_article, (element, *_ancestors(element)))):
                 element.role = Role.FURNITURE
 
 
+def _belongs_to_article(element: Element) -> bool:
+    return element.role == Role.ARTICLE or not _ARTICLE_WORDS.isdisjoint(element.label.split())
+
+
 def _ancestors(element: Element) -> Iterator[Element]:
     while element := element.parent:
         yield element

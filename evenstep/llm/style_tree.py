@@ -35,9 +35,10 @@ from evenstep.llm.urls import host_of
 from evenstep.operators.lookups import Lookup
 
 _NODE = pa.struct(
-    {"node": pa.int64(), "parent": pa.int64(), "role": pa.int8(), "shape": pa.int8(), "style": pa.int64()}
+    dict(node=pa.int64(), parent=pa.int64(), role=pa.int8(), shape=pa.int8(), style=pa.int64(), has_text=pa.bool_())
 )
-_BLOCK = pa.struct({"node": pa.int64(), "text": pa.string(), "link_chars": pa.int32(), "is_first": pa.bool_()})
+# A block's rank is the place of its node among the layout's nodes with text, sorted.
+_BLOCK = pa.struct(dict(node=pa.int64(), text=pa.string(), rank=pa.int32(), link_chars=pa.int32(), is_first=pa.bool_()))
 _PARSED = pa.schema(
     {
         "page_id": pa.int64(),
@@ -110,12 +111,13 @@ def _place_in_site(page: Page, host: str) -> tuple[int, list[tuple], list[tuple]
                 ids[child] = _hash(f"{child.label}/{child.role:d}/{position}", node)
         if node not in nodes:
             nodes[node] = node, ids.get(element.parent), element.role, _Shape.of(element.tag, element in twins), style
+    ranks = {node: rank for rank, node in enumerate(sorted({ids[block.element] for block in page.blocks}))}
     placed, first_places = [], {}
     for place, block in enumerate(page.blocks):
         feature = ids[block.element], block.text
-        placed.append((*feature, block.link_chars, first_places.setdefault(feature, place) == place))
-    layout = _hash(str((sorted(nodes), sorted({block[0] for block in placed}))))
-    return layout, list(nodes.values()), placed
+        placed.append((*feature, ranks[feature[0]], block.link_chars, first_places.setdefault(feature, place) == place))
+    layout = _hash(str((sorted(nodes), list(ranks))))
+    return layout, [(*fields, node in ranks) for node, fields in nodes.items()], placed
 
 
 def _parse(pages: DataFrame) -> DataFrame:
@@ -207,8 +209,8 @@ def _weights(nodes: list[dict], importance: Importance) -> tuple[dict[int, float
     return {name: weight(name) for name in written}, prose
 
 
-def _noisy_nodes(nodes: list[dict], importance: Importance) -> list[int]:
-    """The nodes of a layout, given parents first, whose text is to be removed.
+def _noise(nodes: list[dict], importance: Importance) -> list[bool]:
+    """By rank, whether the text of each node of a layout is to be removed. The nodes are given parents first.
 
     Importance is taken relative to the page's best text, so a site of copies does not lose its only article. The
     headings and paragraphs of a marked article count as fully informative, however often they are reprinted.
@@ -227,25 +229,23 @@ def _noisy_nodes(nodes: list[dict], importance: Importance) -> list[int]:
             contained.setdefault(node["parent"], []).append(composite[name])
     scores = {name: weights[name] * max(content, composite[name]) for name, content in own.items()}
     least = importance.threshold * max(scores.values(), default=0)
-    return [name for name, score in scores.items() if score < least or weights[name] == 0]
+    return [scores[name] < least or weights[name] == 0 for name in sorted(scores)]
 
 
 def _judge_layouts(outlines: DataFrame, importance: Importance) -> DataFrame:
-    """Each ``layout`` that has ``noisy`` nodes, with those nodes."""
+    """Each ``layout`` with the array ``is_noise``."""
 
     def judge(batches: Batches) -> Batches:
         for block in blocks(batches, "nodes", 1 << 16):
-            noisy = [_noisy_nodes(nodes, importance) for nodes in block["nodes"].to_pylist()]
-            yield pa.record_batch({"layout": block["layout"], "noisy": pa.array(noisy, pa.list_(pa.int64()))})
+            is_noise = [_noise(nodes, importance) for nodes in block["nodes"].to_pylist()]
+            yield pa.record_batch({"layout": block["layout"], "is_noise": pa.array(is_noise, pa.list_(pa.bool_()))})
 
-    layouts = outlines.selectExpr("layout", "nodes", "array_distinct(features.node) AS written")
-    layouts = layouts.dropDuplicates(["layout"])
-    members = store(layouts, "layouts").selectExpr("layout", "written", "posexplode(nodes) AS (place, own)")
-    members = members.selectExpr("layout", "place", "own.*", "array_contains(written, own.node) AS has_text")
+    layouts = store(outlines.select("layout", "nodes").dropDuplicates(["layout"]), "layouts")
+    members = layouts.selectExpr("layout", "posexplode(nodes) AS (place, own)").select("layout", "place", "own.*")
     weighed = salted_join(members, _site_tree(outlines, importance.min_pages), "node", "layout")
     fields = ", ".join(["place", *weighed.drop("place", "layout", "style").columns])
     gathered = weighed.groupBy("layout").agg(*named(nodes=f"sort_array(collect_list(struct({fields})))"))
-    return gathered.mapInArrow(judge, "layout long, noisy array<long>").where("size(noisy) > 0")
+    return gathered.mapInArrow(judge, "layout long, is_noise array<boolean>")
 
 
 def extract_main_text(pages: DataFrame, importance: Importance = Importance()) -> DataFrame:
@@ -259,7 +259,7 @@ def extract_main_text(pages: DataFrame, importance: Importance = Importance()) -
     feature = "struct(block.node, xxhash64(block.text) AS feature, length(block.text) AS n_chars, block.link_chars)"
     features = f"transform(filter(blocks, block -> block.is_first), block -> {feature}) AS features"
     outlines = store(_parse(pages).selectExpr("layout", "nodes", features), "outlines")
-    judged = Lookup.of(_judge_layouts(outlines, importance)).join_to(_parse(pages).drop("nodes"), ["layout"], "left")
-    kept = "filter(blocks, block -> noisy IS NULL OR NOT array_contains(noisy, block.node))"
+    judged = Lookup.of(_judge_layouts(outlines, importance)).join_to(_parse(pages).drop("nodes"), ["layout"])
+    kept = "filter(blocks, block -> NOT is_noise[block.rank])"
     texts = judged.selectExpr("page_id", "url", rf"array_join({kept}.text, '\n') AS text")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

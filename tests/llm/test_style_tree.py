@@ -34,11 +34,12 @@ def unmarked_page(seed, motto="Fresh news every day."):
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul><table><tr><td>e<td>f<tr><td>g</table>h<br>i", list("abcdefghi")),
         ('<a title="x > y" href=#>1 < 2</a> <3 </nothing></div>', ["1 < 2 <3"]),
         ("a<button>b<div>c</div></button><div hidden>d</div><p style='display: none'>e</p><svg/>f", ["a", "f"]),
+        ("<span>a<span hidden>b<span>c</span>d</span>&nbsp; e</span>&nbsp;", ["a e"]),
         ("a<script>never closed", ["a"]),
         (f"a&#{'9' * 5000};b<div class='", ["a\ufffdb"]),
         (f"{'<div>' * 5000}deep{'<a ' * 5000}", ["deep"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_blocks_of_malformed_markup(source, expected):
     assert [block.text for block in Page(source).blocks] == expected
@@ -105,6 +106,7 @@ def test_odd_rows_copies_and_a_very_long_page(spark):
         (3, "http://b.test/", "<nav>only a menu</nav>", ""),
         (4, "http://c.test/", "<div><a href=a>One</a> <a href=b>Two</a></div><p>Prose.", "Prose."),
         (7, "http://d.test/", f"<p>Lead.<ul><li>{'<li>'.join(long[:9])}</ul>", "\n".join(["Lead.", *long[:9]])),
+        (8, "http://wide.test/", f"{'<div class=ad>x</div>' * 20_000}<p>End.", "End."),
         (5, "http://long.test/", paragraphs(long), "\n".join(long)),
         *[(6, "http://copies.test/", "<div>The same page.</div>", "The same page.")] * 4,
     ]
