@@ -10,3 +10,6 @@ They share these rules:
 
 Nothing else in the library depends on this package.
 """
+
+# The characters that separate words, for use inside the brackets of a regular expression.
+SPACES = r"\x20\x09-\x0D"

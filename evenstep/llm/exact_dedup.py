@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenstep.functions.sql import named
+from evenstep.llm import SPACES
 from evenstep.llm.arrays import Batches
 from evenstep.llm.frames import Keyed, salt_of, salted_join, store
-from evenstep.llm.words import SPACES
 from evenstep.operators.lookups import Lookup
 from evenstep.operators.skew import spread, with_totals
 

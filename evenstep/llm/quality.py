@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenstep.llm.words import SPACES, WORD
+from evenstep.llm import SPACES
 
 _SYMBOLS = "#*$%&|<>"
 _SHOUTS = "!?"
@@ -113,7 +113,7 @@ def _failed_rule(line: Column, rules: QualityRules) -> Column:
     is_menu = (n_separators >= 2) & (n_words - n_separators <= rules.max_menu_item_words * (n_separators + 1))
     is_label = is_short & text.rlike(rf"(?i)\A\W*+{_any_of(rules.navigation_labels)}\W*+\z")
     is_notice = is_short & text.rlike(rf"(?i){_any_of(rules.boilerplate_phrases)}\b")
-    has_sentence = F.when(n_words >= rules.paragraph_words, text.rlike(rf"{_SENTENCE_END}(?!{WORD})")).otherwise(
+    has_sentence = F.when(n_words >= rules.paragraph_words, text.rlike(rf"{_SENTENCE_END}(?![^{SPACES}])")).otherwise(
         text.rlike(rf"{_SENTENCE_END}[{SPACES}]*+\z")
     )
     n_marks = _count(marks, f"[{_SYMBOLS}]|[{_SHOUTS}]{{2,}}")

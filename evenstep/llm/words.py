@@ -10,9 +10,6 @@ import xxhash
 
 from evenstep.llm.arrays import as_binaries, as_lists, offsets_of
 
-SPACES = r"\x20\x09-\x0D"
-WORD = f"[^{SPACES}]+"
-
 
 @dataclass(frozen=True)
 class Words:
