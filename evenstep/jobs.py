@@ -1,11 +1,8 @@
 """Whole batch jobs: from folders of sensor files to result files, and the upkeep of stored archives."""
 
 import uuid
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +22,7 @@ from evenstep.sources.folders import read_sensor_files, write_sensor_lines
 from evenstep.sources.tables import WALK_SAMPLES
 from evenstep.sources.uploads import current_uploads, parse_uploads, with_lines
 from evenstep.sources.versions import ReplaceTable
-from evenstep.workspace import materialize, new_folder
+from evenstep.workspace import materialize, new_folder, side_by_side
 
 # The columns of the stored archive.
 _LINE = (*RECORDING, "line_no", "time_text", *AXIS_COLUMNS.values())
@@ -35,11 +32,15 @@ def _by_subject(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("folder_id", "subject_id").drop("kind")
 
 
-@contextmanager
-def _analysis(
-    spark: SparkSession, input_dir: str, output_dir: str, kind: str, protocol: Protocol
-) -> Iterator[DataFrame]:
-    """Filter the files once and give the comparisons of the feet; ``traces`` and ``rejects`` are written meanwhile."""
+def _analyse_folders(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    kind: str,
+    protocol: Protocol,
+    conclude: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Filter the files once, write their ``traces`` and ``rejects``, and ``conclude`` from the feet's comparisons."""
 
     def trace_and_slices(chunk: Chunk) -> tuple:
         return chunk.values[chunk.own], *measure_slices(chunk, protocol.slice_size)
@@ -50,15 +51,12 @@ def _analysis(
     chunks = map_filtered(samples, trace_and_slices, f"values array<double>, {SLICE_FIELDS}", protocol)
     chunks = sinks.save_table(chunks, new_folder(spark, "chunks"))
     sliced = chunks.drop("values")
-    side_outputs = (
+    return side_by_side(
+        spark,
+        lambda: conclude(symmetry.compare_slices(sliced, protocol)),
         lambda: sinks.save_figure_table(assign_panels(chunks), f"{output_dir}/traces"),
         lambda: sinks.save_table(find_rejects(sliced, protocol), f"{output_dir}/rejects"),
-    )
-    with ThreadPoolExecutor() as pool:
-        writing = [pool.submit(inheritable_thread_target(spark)(write)) for write in side_outputs]
-        yield symmetry.compare_slices(sliced, protocol)
-        for output in writing:
-            output.result()
+    )[0]
 
 
 def run_study(spark: SparkSession, input_dir: str, output_dir: str, protocol: Protocol = STANDARD) -> DataFrame:
@@ -67,20 +65,26 @@ def run_study(spark: SparkSession, input_dir: str, output_dir: str, protocol: Pr
     ``output_dir`` receives ``pvalues`` (a CSV file per study), ``traces`` (the points of each figure) and ``rejects``
     (the files that could not be used, and why). Each replaces that of an earlier run.
     """
-    with _analysis(spark, input_dir, output_dir, STUDY, protocol) as comparisons:
+
+    def tabulate(comparisons: DataFrame) -> DataFrame:
         return sinks.save_pvalues(symmetry.pvalue_matrix(comparisons.where("is_pair")), f"{output_dir}/pvalues")
 
+    return _analyse_folders(spark, input_dir, output_dir, STUDY, protocol, tabulate)
+
 
 def run_reports(spark: SparkSession, input_dir: str, output_dir: str, protocol: Protocol = STANDARD) -> DataFrame:
     """Analyse a person's folder of sensor files, or a folder of such folders, and return the reports.
 
     ``output_dir`` receives ``reports`` (a text file per person), ``traces`` and ``rejects``, as in ``run_study``.
     """
-    with _analysis(spark, input_dir, output_dir, SUBJECT, protocol) as comparisons:
+
+    def report(comparisons: DataFrame) -> DataFrame:
         reports = materialize(write_up(symmetry.verdicts(symmetry.axis_findings(comparisons, protocol), protocol)))
         sinks.save_report_files(reports, f"{output_dir}/reports")
         return reports
 
+    return _analyse_folders(spark, input_dir, output_dir, SUBJECT, protocol, report)
+
 
 def draw_up_figures(samples: DataFrame, output_dir: str, protocol: Protocol = STANDARD) -> DataFrame:
     """Write the figures' ``traces`` and ``layout``, for ``sinks.read_panels``, and return the stored layout."""

@@ -20,7 +20,7 @@ from evenstep.sources.tables import (
     all_uploads,
 )
 from evenstep.sources.uploads import SENSOR_SCHEMA, current_uploads
-from evenstep.workspace import new_folder
+from evenstep.workspace import new_folder, side_by_side
 
 _PVALUES = tuple(f"{column} AS {column.lower()}" for column in symmetry.PVALUE_COLUMNS)
 
@@ -84,9 +84,11 @@ def export_live_recordings(spark: SparkSession, data_dir: str, output_dir: str |
 
 def ingest_sensor_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The current uploads, read from folders of CSV files into one stored table of typed, numbered lines."""
-    subjects, studies = (
-        read_sensor_files(spark, export_uploads(spark, data_dir, t), t.kind) for t in (WALK_FILES, STUDY_FILES)
-    )
+
+    def read(table: Table) -> DataFrame:
+        return read_sensor_files(spark, export_uploads(spark, data_dir, table), table.kind)
+
+    subjects, studies = side_by_side(spark, lambda: read(WALK_FILES), lambda: read(STUDY_FILES))
     lines = subjects.unionByName(studies).selectExpr(
         "kind", "bigint(folder_id) AS folder_id", "file_name", "line_no", *SENSOR_SCHEMA.names
     )

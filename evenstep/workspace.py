@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,3 +44,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that is read several times or must not change between reads."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], DataFrame]) -> list[DataFrame]:
+    """The results of independent ``actions``, run at once so that one fills the cores that another leaves idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
