@@ -55,9 +55,11 @@ def sum_by(group: np.ndarray, n_groups: int, values: np.ndarray) -> np.ndarray:
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit integers whose results look random (the SplitMix64 step)."""
     bits = values.astype(np.int64, copy=False).view(np.uint64) + 0x9E3779B97F4A7C15
-    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
-    return (bits ^ bits >> 31).view(np.int64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits ^= bits >> shift
+        bits *= factor
+    bits ^= bits >> 31
+    return bits.view(np.int64)
 
 
 def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:

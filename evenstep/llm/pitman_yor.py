@@ -18,7 +18,6 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from evenstep.llm.arrays import Batches, blocks, offsets_of, run_lengths, run_st
 from evenstep.llm.buckets import BUCKET_RECORDS, CELLS, Buckets, Inbox, one_cell
 from evenstep.llm.frames import Keyed, store
 from evenstep.llm.seating import Seating
-from evenstep.llm.words import Words
+from evenstep.llm.words import hashed_words
 
 # The id of the end of a text, which also is the context of a text's first word.
 _BOUNDARY = 0
@@ -97,9 +96,9 @@ class _Sample(NamedTuple):
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids of a block's distinct tokens, an index into them for each token, and the tokens per text."""
-    words = Words.of_texts(pc.ascii_lower(texts))
-    ids = np.append(words.distinct_hashes() >> 2 & (1 << 62) - 1 | 1 << 62, _BOUNDARY)
-    return ids, np.insert(words.index.astype(np.int64), offsets_of(words.counts)[1:], len(ids) - 1), words.counts + 1
+    words, lengths = hashed_words(texts)
+    token, ids = pd.factorize(np.insert(words & (1 << 62) - 1 | 1 << 62, offsets_of(lengths)[1:], _BOUNDARY))
+    return ids, token, lengths + 1
 
 
 def _shortened(ids: np.ndarray, frequent: Broadcast) -> np.ndarray:

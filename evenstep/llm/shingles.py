@@ -14,10 +14,9 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from evenstep.llm.arrays import offsets_of, places_in_runs, run_lengths, run_starts, scramble
-from evenstep.llm.words import Words
+from evenstep.llm.words import hashed_words
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -25,18 +24,16 @@ def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]
 
     Letters A to Z are lower-cased. A text with fewer than ``n_words`` words is one shingle; one without words has none.
     """
-    words = Words.of_texts(pc.ascii_lower(texts))
+    words, lengths = hashed_words(texts)
     text_no = np.arange(len(texts))
     # Zeros after each text fill up the only shingle of a short one.
-    starts = offsets_of(words.counts + n_words)
+    starts = offsets_of(lengths + n_words)
     padded = np.zeros(starts[-1] + n_words, np.int64)
-    padded[np.repeat(text_no * n_words, words.counts) + np.arange(len(words.index))] = words.distinct_hashes()[
-        words.index
-    ]
+    padded[np.repeat(text_no * n_words, lengths) + np.arange(len(words))] = words
     hashes = padded[: starts[-1]]
     for shift in range(1, n_words):
         hashes = scramble(hashes) ^ padded[shift : shift + starts[-1]]
-    counts = np.maximum(words.counts - n_words + 1, words.counts > 0)
+    counts = np.maximum(lengths - n_words + 1, lengths > 0)
     hashes = hashes[np.repeat(starts[:-1], counts) + places_in_runs(counts)]
     for start, stop in pairwise(offsets_of(counts).tolist()):
         hashes[start:stop].sort()

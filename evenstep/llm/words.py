@@ -8,7 +8,31 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from evenstep.llm.arrays import as_binaries, as_lists, offsets_of
+from evenstep.llm.arrays import as_binaries, as_lists, offsets_of, scramble
+
+# Words up to this long are hashed all at once, eight bytes at a time; the few longer ones one by one.
+_SHORT_WORD_BYTES = 32
+
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of a block of texts, with A to Z lower-cased, and the number of words per text."""
+    spaced = pc.binary_join_element_wise("", pc.ascii_lower(texts).fill_null(""), " ")
+    offsets = offsets_of(pc.binary_length(spaced).to_numpy())
+    data = np.pad(np.frombuffer(spaced.buffers()[2], np.uint8, offsets[-1]), (0, 8), constant_values=ord(" "))
+    is_space = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
+    borders = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, lengths = borders[::2].copy(), borders[1::2] - borders[::2]
+    eights = np.ndarray(len(data) - 7, "<i8", data, strides=(1,))
+
+    def absorb(state: np.ndarray, at: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        return scramble(state ^ eights[at] << 8 * np.maximum(8 - n_left, 0))
+
+    hashes, longer = absorb(lengths * 0x2545F4914F6CDD1D, starts, lengths), np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        hashes[longer] = absorb(hashes[longer], starts[longer] + done, lengths[longer] - done)
+        longer = longer[lengths[longer] > done + 8]
+    hashes.view(np.uint64)[longer] = [xxhash.xxh3_64_intdigest(data[starts[i] :][: lengths[i]]) for i in longer]
+    return hashes, np.diff(np.searchsorted(starts, offsets))
 
 
 @dataclass(frozen=True)
@@ -32,11 +56,6 @@ class Words:
         trimmed = pc.ascii_trim_whitespace(texts)
         return Words.of_lists(pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed)))
 
-    def distinct_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word."""
-        encoded = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64).view(np.int64)
-
 
 class WordEncoder:
     """Encodes texts word by word, and remembers up to ``max_bytes`` of words and ids so that few are encoded twice.
