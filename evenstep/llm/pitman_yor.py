@@ -252,10 +252,14 @@ def _log_probabilities(
             ids, token, lengths = _tokens(block["text"])
             dish, key = _shortened(ids, frequent)[token], np.repeat(block["key"].to_numpy(), lengths)
             context = np.roll(dish, 1)
-            tile = buckets.of(np.maximum(context, dish))
-            own = busy_tiles.get_indexer(tile)
-            copy = scramble(key) % busy_copies[own]
-            yield with_spares.deal(np.where(copy > 0, first_spare[own] + copy - 1, tile), context, dish, key)
+            tile = buckets.of(rarer := np.maximum(context, dish))
+            if len(busy_tiles):
+                own = busy_tiles.get_indexer(tile)
+                copy = scramble(key) % busy_copies[own]
+                tile = np.where(copy > 0, first_spare[own] + copy - 1, tile)
+            # Short ids pack far better in cells of their own.
+            for some in map(np.flatnonzero, (rarer <= _MAX_FREQUENT, rarer > _MAX_FREQUENT)):
+                yield with_spares.deal(tile[some], context[some], dish[some], key[some])
 
     def look_up(_: int, inbox: Inbox) -> Batches:
         (words,), (context, dish, customers) = inbox.whole(1), inbox.whole(3)
