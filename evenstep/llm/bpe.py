@@ -33,7 +33,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     """For each row of ``docs`` (``doc_id``, ``text``), repeats and null ids included: ``doc_id`` and its ``ids``.
 
     Each match of ``pattern`` is encoded on its own, however long it is. There are no special tokens. A null or empty
-    text has no ids, and of equal pairs the leftmost is merged first.
+    text has no ids, bytes that are not UTF-8 become U+FFFD, and of equal pairs the leftmost is merged first.
     """
     if regex.compile(pattern).groups:
         raise ValueError("the split pattern must not have capturing groups")

@@ -32,15 +32,17 @@ def salt_of(rows: DataFrame, *columns: str) -> str:
     return f"pmod(xxhash64({', '.join(columns)}), {shuffle_width(rows.sparkSession)})"
 
 
-def salted_join(large: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    large: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner", outline: DataFrame | None = None
+) -> DataFrame:
     """An inner or left join to a table with one row per ``key``, where one key may hold much of ``large``.
 
     The rows of a key are divided by ``spread_by``. A lookup row is copied only to the parts that its key uses, so rare
-    keys cost nothing extra. ``large`` is read twice.
+    keys cost nothing extra. ``large`` is read twice, unless a cheaper ``outline`` of it has those two columns.
     """
-    salted = large.selectExpr("*", f"{salt_of(large, spread_by)} AS _salt")
-    copied = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    salt = f"{salt_of(large, spread_by)} AS _salt"
+    copied = (large if outline is None else outline).selectExpr(key, salt).distinct().join(lookup, key)
+    return large.selectExpr("*", salt).join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def with_slots(rows: DataFrame, group: str, identity: Sequence[str]) -> DataFrame:

@@ -258,8 +258,13 @@ def extract_main_text(pages: DataFrame, importance: Importance = Importance()) -
     """
     feature = "struct(block.node, xxhash64(block.text) AS feature, length(block.text) AS n_chars, block.link_chars)"
     features = f"transform(filter(blocks, block -> block.is_first), block -> {feature}) AS features"
-    outlines = store(_parse(pages).selectExpr("layout", "nodes", features), "outlines")
-    judged = Lookup.of(_judge_layouts(outlines, importance)).join_to(_parse(pages).drop("nodes"), ["layout"])
+    parsed = _parse(pages)
+    outlines = store(parsed.selectExpr("page_id", "layout", "nodes", features), "outlines")
+    verdicts = Lookup.of(_judge_layouts(outlines, importance))
+    if verdicts.is_small:
+        judged = verdicts.join_to(parsed, ["layout"])
+    else:
+        judged = salted_join(parsed, verdicts.rows, "layout", "page_id", outline=outlines)
     kept = "filter(blocks, block -> NOT is_noise[block.rank])"
     texts = judged.selectExpr("page_id", "url", rf"array_join({kept}.text, '\n') AS text")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
