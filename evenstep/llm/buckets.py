@@ -143,11 +143,10 @@ class Buckets:
         return dealt.sortWithinPartitions("bucket", "origin").mapInArrow(run, schema)
 
     def _strides(self) -> list[int]:
-        """How many buckets share a cell at each hop."""
-        strides = [1]
-        while strides[0] * self.fan_out < self.count:
-            strides.insert(0, strides[0] * self.fan_out)
-        return strides
+        """How many buckets share a cell at each hop. The fewest hops are taken, and all fan out alike."""
+        n_hops = next(n for n in range(1, 64) if self.fan_out**n >= self.count)
+        width = next(width for width in range(1, self.fan_out + 1) if width**n_hops >= self.count)
+        return [width**hop for hop in reversed(range(n_hops))]
 
     def _hop(self, cells: DataFrame, stride: int) -> DataFrame:
         return self.each(lambda _, inbox: (self._cut(block, stride) for block in inbox.blocks()), CELLS, cells)

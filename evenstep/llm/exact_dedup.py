@@ -48,7 +48,7 @@ class Fingerprint:
 
 def normalised(text: Column) -> Column:
     """``text`` with one space for each run of ASCII white space; null is empty. Lone spaces need no replacing."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), rf"[{SPACES}](?:[{SPACES}]+|(?<! ))", " ")
+    return F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), rf"[{SPACES}](?:[{SPACES}]+|(?<! ))", " ")
 
 
 def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
