@@ -2,7 +2,7 @@
 
 A linear model reads the second around each line and says whether the foot is planted. It is learnt from the trials in
 which pressure insoles were worn, in one pass that sums its normal equations, and then labels all recordings. Without
-insoles it falls back on the rule that a planted foot hardly accelerates.
+insoles it falls back on a rule of thumb: a planted foot hardly accelerates, or at least moves forward the slowest.
 
 Offsets and scales are taken from the few seconds around each line, so they follow a drifting sensor. Blocks overlap by
 more than all these windows reach together, so no label depends on where a block ends.
@@ -38,7 +38,7 @@ _N_FEATURES = (len(AXES) + 1) * (2 * _CONTEXT + 1) + 1
 # Features are whole multiples of one part in this many, so their sums are exact in any order.
 _STEPS = 64
 _MIN_EXAMPLES = 10 * _N_FEATURES
-# Without insoles: stance is where the acceleration is under this share of its local mean.
+# A foot is quiet while its acceleration is under this share of the local mean.
 _QUIET_SHARE = 0.5
 
 
@@ -112,17 +112,23 @@ def _sum_examples(
     yield ((examples.T @ examples)[np.triu_indices(_N_FEATURES + 1)].astype(np.int64),)
 
 
-def _quiet_foot_weights() -> np.ndarray:
-    weights = np.zeros(_N_FEATURES)
-    weights[-2 - _CONTEXT], weights[-1] = -1, _QUIET_SHARE
-    return weights
+def _is_airborne(features: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
+    """What the model, or without one the rule of thumb, says about each line."""
+    if weights is not None:
+        return features @ weights < 0
+    forward, *_, magnitude = np.split(features[:, :-1] / _STEPS, len(AXES) + 1, axis=1)
+    comes_to_rest = (magnitude < _QUIET_SHARE / 3).mean(axis=1) > 1 / 3
+    # Forward speed above its local mean: the acceleration before a line less that after it, the nearer counting more.
+    lags = np.arange(-_CONTEXT, _CONTEXT + 1)
+    is_fast = forward @ (-np.sign(lags) * (_CONTEXT + 1 - np.abs(lags))) > 0
+    return np.where(comes_to_rest, magnitude[:, _CONTEXT] > _QUIET_SHARE, is_fast)
 
 
-def _blocks_and_weights(samples: DataFrame, insoles: DataFrame | None) -> tuple[DataFrame, np.ndarray]:
-    """The packed blocks of ``samples``, and the least-squares model of the insoles' readings."""
+def _blocks_and_weights(samples: DataFrame, insoles: DataFrame | None) -> tuple[DataFrame, np.ndarray | None]:
+    """The packed blocks of ``samples``, and the least-squares model of the insoles if they have enough readings."""
     blocks = pack_overlapping_blocks(samples, _MARGIN, AXIS_COLUMNS)
     if insoles is None:
-        return blocks, _quiet_foot_weights()
+        return blocks, None
     blocks = materialize(blocks)
     forces = pack_overlapping_blocks(insoles, _MARGIN, {"force": "force_n"})
     worn = blocks.join(forces.selectExpr(*BLOCK, "line_nos AS insole_lines", "force"), list(BLOCK)).drop(*BLOCK)
@@ -132,16 +138,16 @@ def _blocks_and_weights(samples: DataFrame, insoles: DataFrame | None) -> tuple[
     rows, columns = (index[cells["cell"].to_numpy()] for index in np.triu_indices(_N_FEATURES + 1))
     sums[rows, columns] = sums[columns, rows] = cells["total"].to_numpy()
     if sums[-1, -1] < _MIN_EXAMPLES:
-        return blocks, _quiet_foot_weights()
+        return blocks, None
     return blocks, np.linalg.solve(sums[:-1, :-1] + _STEPS**2 * np.eye(_N_FEATURES), sums[:-1, -1])
 
 
-def _find_phases(motion: _Motion, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _find_phases(motion: _Motion, weights: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """Whether each line is swing, and whether it is a touchdown.
 
     A phase lasts at least two lines, and a touchdown sooner than the shortest stride after another is a flicker.
     """
-    is_swing = motion.is_walking & motion.is_present & (motion.features @ weights < 0)
+    is_swing = motion.is_walking & motion.is_present & _is_airborne(motion.features, weights)
     is_swing |= _around(is_swing, 1).sum(axis=1) == 2
     is_swing &= _around(is_swing, 1).sum(axis=1) >= 2
     is_stance = ~is_swing & motion.is_present & motion.is_walking

@@ -334,13 +334,14 @@ def test_phases_do_not_depend_on_the_block_size(spark):
     assert comparisons[0].n_steps_left == pytest.approx(0.95 * 45_000 / 11, rel=0.01)
 
 
-def test_phases_agree_with_the_insoles_of_held_out_subjects(spark, sample_tables):
+@pytest.mark.parametrize(("has_insoles", "accuracy"), [(True, 0.85), (False, 0.75)])
+def test_phases_agree_with_the_insoles_of_held_out_subjects(spark, sample_tables, has_insoles, accuracy):
     samples, insoles = (table.read(spark, sample_tables.path) for table in (WALK_SAMPLES, INSOLE_SAMPLES))
     subjects = sorted({subject for (subject,) in sample_tables.rows("insole_samples", "subject_id")})
     is_held_out = insoles["folder_id"].isin(subjects[::3])
-    labels = phases.label_phases(samples, insoles.where(~is_held_out)).where("is_walking")
+    labels = phases.label_phases(samples, insoles.where(~is_held_out) if has_insoles else None).where("is_walking")
     compared = labels.join(insoles.where(is_held_out), ["folder_id", "file_name", "line_no"])
-    assert compared.selectExpr(f"avg(int((phase = 'stance') = (force_n >= {LOADED_NEWTONS})))").first()[0] > 0.85
+    assert compared.selectExpr(f"avg(int((phase = 'stance') = (force_n >= {LOADED_NEWTONS})))").first()[0] > accuracy
 
 
 def test_stance_and_swing_add_up_to_the_strides_of_the_sample_data(spark, sample_tables):
