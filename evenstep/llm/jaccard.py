@@ -254,7 +254,7 @@ def _connecting_links(sets: DataFrame, places: DataFrame, postings: DataFrame, t
     spokes = crowds.selectExpr("first_block AS block", "block AS other").where("block != other").distinct()
     known = component_roots(_links(sets, crowds, spokes, threshold).where("root < key"))
     connected = known.unionByName(known.selectExpr("root AS key", "root").distinct())
-    # The complement of a root cannot be mistaken for the family that the same key leads.
+    # The complement keeps a component apart from what is left of the family that the same key leads.
     regrouped = sets.join(connected, "key", "left").withColumn("family", F.expr("coalesce(~root, family)"))
     places = store(_places(regrouped).join(connected, "key", "left"), "places")
     is_one = places.groupBy("first_block").agg(*named(is_one="count(root) = count(*) AND min(root) = max(root)"))

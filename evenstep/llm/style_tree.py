@@ -44,6 +44,7 @@ _PARSED = pa.schema(
         "page_id": pa.int64(),
         "url": pa.string(),
         "layout": pa.int64(),
+        "wording": pa.int64(),
         "nodes": pa.list_(_NODE),
         "blocks": pa.list_(_BLOCK),
     }
@@ -91,15 +92,17 @@ def _hash(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(errors="replace"), seed) >> 1
 
 
-def _place_in_site(page: Page, host: str) -> tuple[int, list[tuple], list[tuple]]:
-    """A page's layout, its distinct nodes with parents first, and its blocks.
+def _place_in_site(page: Page, host: str) -> tuple[int, int, list[tuple], list[tuple]]:
+    """A page's layout, a hash of its wording outside furniture, its distinct nodes with parents first, and its blocks.
 
     Running text under one parent is one node per label. Containers with the same label are told apart by their place
     within the parent's style, and all others by their label alone, so that an optional sibling does not move them.
     """
-    ids, nodes, twins = {page.elements[0]: _hash(host)}, {}, set()
+    ids, nodes, twins, furniture = {page.elements[0]: _hash(host)}, {}, set(), set()
     for element in page.elements:
         node, style = ids[element], 0
+        if element.role == Role.FURNITURE or element.parent in furniture:
+            furniture.add(element)
         if element.children:
             containers = [child.label for child in element.children if child.tag not in RUNNING]
             style = _hash("/".join(label for label, _ in groupby(child.label for child in element.children)))
@@ -117,7 +120,8 @@ def _place_in_site(page: Page, host: str) -> tuple[int, list[tuple], list[tuple]
         feature = ids[block.element], block.text
         placed.append((*feature, ranks[feature[0]], block.link_chars, first_places.setdefault(feature, place) == place))
     layout = _hash(str((sorted(nodes), list(ranks))))
-    return layout, [(*fields, node in ranks) for node, fields in nodes.items()], placed
+    wording = _hash("\n".join(block.text for block in page.blocks if block.element not in furniture))
+    return layout, wording, [(*fields, node in ranks) for node, fields in nodes.items()], placed
 
 
 def _parse(pages: DataFrame) -> DataFrame:
@@ -139,7 +143,12 @@ def _parse(pages: DataFrame) -> DataFrame:
 
 
 def _site_tree(outlines: DataFrame, min_pages: int) -> DataFrame:
-    """Each ``node`` with its ``presentation`` and ``content`` importance, its styles, and its own text per page."""
+    """Each ``node`` with its ``presentation`` and ``content`` importance, its styles, and its own text per page.
+
+    Copies of a page count once, or its own text would look like part of the site's design.
+    """
+    copies = outlines.groupBy("layout", "wording").agg(*named(page="max(struct(nodes, features))"))
+    outlines = store(copies.select("page.*"), "distinct-outlines")
     styles = outlines.selectExpr("inline(nodes)").groupBy("node", "style").count()
     presentation = styles.groupBy("node").agg(
         *named(n_pages="sum(count)", n_styles="count(*)", style_repetition="sum(count * ln(count)) / sum(count)")
@@ -196,7 +205,9 @@ def _weights(nodes: list[dict], importance: Importance) -> tuple[dict[int, float
     marked = branches(lambda node: node["role"] == Role.ARTICLE) - furniture
     prose = branches(lambda node: node["role"] == Role.ARTICLE, lambda node: node["shape"] >= _Shape.PROSE) & marked
     written, inside = {node["node"]: node for node in nodes if node["has_text"]}, marked
-    if marked.isdisjoint(written):
+    if bodies := [(node["mean_chars"], name) for name, node in written.items() if name in marked]:
+        prose.add(max(bodies)[1])
+    else:
         bulk = _bulk_of(nodes, furniture, importance.article_share)
         inside = branches(lambda node: node["node"] == bulk or node["shape"] == _Shape.HEADLINE)
 
@@ -212,8 +223,8 @@ def _weights(nodes: list[dict], importance: Importance) -> tuple[dict[int, float
 def _noise(nodes: list[dict], importance: Importance) -> list[bool]:
     """By rank, whether the text of each node of a layout is to be removed. The nodes are given parents first.
 
-    Importance is taken relative to the page's best text, so a site of copies does not lose its only article. The
-    headings and paragraphs of a marked article count as fully informative, however often they are reprinted.
+    Importance is taken relative to the page's best text. The running text of a marked article always stays, however
+    often it is reprinted.
     """
     weights, prose = _weights(nodes, importance)
     contained: dict[int | None, list[float]] = {}
@@ -221,7 +232,7 @@ def _noise(nodes: list[dict], importance: Importance) -> list[bool]:
     for node in reversed(nodes):
         name, parts = node["node"], contained.get(node["node"], [])
         if node["has_text"]:
-            own[name] = 1 if name in prose else node["content"]
+            own[name] = node["content"]
             parts.append(own[name])
         if parts:
             inherited = importance.attenuation ** node["n_styles"] if name in contained else 1
@@ -229,7 +240,7 @@ def _noise(nodes: list[dict], importance: Importance) -> list[bool]:
             contained.setdefault(node["parent"], []).append(composite[name])
     scores = {name: weights[name] * max(content, composite[name]) for name, content in own.items()}
     least = importance.threshold * max(scores.values(), default=0)
-    return [scores[name] < least or weights[name] == 0 for name in sorted(scores)]
+    return [name not in prose and (scores[name] < least or weights[name] == 0) for name in sorted(scores)]
 
 
 def _judge_layouts(outlines: DataFrame, importance: Importance) -> DataFrame:
@@ -253,13 +264,12 @@ def extract_main_text(pages: DataFrame, importance: Importance = Importance()) -
 
     The text is the remaining blocks in page order, one per line. It is empty for null or empty html and for a page
     that is all furniture. Pages without a host form one site. Repeated rows and rows without an id are each extracted,
-    and each count as a page of their site. Pages are parsed twice, so that no text is stored or shuffled to learn the
-    tree.
+    but count as one page of their site. Pages are parsed twice, so no text is stored or shuffled to learn the tree.
     """
     feature = "struct(block.node, xxhash64(block.text) AS feature, length(block.text) AS n_chars, block.link_chars)"
     features = f"transform(filter(blocks, block -> block.is_first), block -> {feature}) AS features"
     parsed = _parse(pages)
-    outlines = store(parsed.selectExpr("page_id", "layout", "nodes", features), "outlines")
+    outlines = store(parsed.selectExpr("page_id", "layout", "wording", "nodes", features), "outlines")
     verdicts = Lookup.of(_judge_layouts(outlines, importance))
     if verdicts.is_small:
         judged = verdicts.join_to(parsed, ["layout"])

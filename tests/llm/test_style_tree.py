@@ -97,6 +97,16 @@ def test_an_unmarked_article_is_found_by_its_share_of_the_important_text(spark,
     assert texts == {i: "\n".join([f"Title {i}", *story(i)]) for i in range(6)}
 
 
+def test_a_page_that_was_crawled_often_keeps_the_parts_that_only_it_has(spark):
+    def page(i, visit, extra=""):
+        return f"<div class=ad>Offer {visit}</div><div class=s>{paragraphs(story(i))}{extra}</div><div>Imprint.</div>"
+
+    rows = [(i, "http://a.test/", page(i, i)) for i in range(4)]
+    rows += [(10 + i, "http://a.test/", page(10, i, "<ul><li>Only here.</ul>")) for i in range(5)]
+    expected = {i: story(i) for i in range(4)} | {10 + i: [*story(10), "Only here."] for i in range(5)}
+    assert by_id(extract_main_text(pages(spark, rows)), "text") == {i: "\n".join(own) for i, own in expected.items()}
+
+
 def test_odd_rows_copies_and_a_very_long_page(spark):
     long = [f"Paragraph {i}." for i in range(30_000)]
     cases = [
