@@ -57,7 +57,11 @@ class PitmanYor:
 
 
 class _Totals(NamedTuple):
-    """Corpus-wide counts for each word of a tile. The last two never change, and come only with the last sweep."""
+    """Corpus-wide counts for each word of a tile.
+
+    The last two never change, and come only with the last sweep. During the burn-in, a tile is only told about the
+    words of its repeated pairs.
+    """
 
     context_tables: np.ndarray
     parent_customers: np.ndarray
@@ -66,9 +70,11 @@ class _Totals(NamedTuple):
     count: np.ndarray | None = None
 
     @staticmethod
-    def read(inbox: Inbox) -> "_Totals":
+    def read(inbox: Inbox, n_words: int) -> "_Totals":
         records = inbox.whole(4)
-        return _Totals(*records[1:, np.argsort(records[0])])
+        totals = np.zeros((len(records) - 1, n_words), np.int64)
+        totals[:, records[0]] = records[1:]
+        return _Totals(*totals)
 
 
 class _Parent(NamedTuple):
@@ -87,7 +93,7 @@ class _Parent(NamedTuple):
 
 
 class _Sample(NamedTuple):
-    """One seating: cells of the tables of every pair, cells of the totals of every word, and the parent."""
+    """One seating: cells of the tables of every repeated pair, cells of the totals of every word, and the parent."""
 
     tables: DataFrame
     totals: DataFrame
@@ -122,9 +128,13 @@ def _vocabulary(texts: DataFrame) -> DataFrame:
 
 
 def _tiles(texts: DataFrame, frequent: Broadcast, buckets: Buckets) -> DataFrame:
-    """A row per tile: cells of its ``words`` and its ``pairs`` (context, dish, customers), and its ``n_tokens``.
+    """A row per tile, with its ``n_tokens`` and these cells:
 
-    Pairs refer to words by position and are sorted. A pair that occurs only outside training has no customers.
+    * ``pairs``: context, dish and customers, sorted, with words by position. A pair that occurs only outside training
+      has no customers.
+    * ``repeated``: the pairs with several customers, the only ones that can be seated in more than one way.
+    * ``words``: each word's id, and the tables of the other pairs in which it is the context and the dish.
+    * ``tables``: a first seating of the repeated pairs, at one table each.
     """
 
     def deal(batches: Batches) -> Batches:
@@ -151,78 +161,83 @@ def _tiles(texts: DataFrame, frequent: Broadcast, buckets: Buckets) -> DataFrame
             starts = run_starts(pair := pair[order := np.argsort(pair, kind="stable")])
             context, dish = np.divmod(pair[starts], len(words))
             merged = np.array([words[context], words[dish], np.add.reduceat(records[2][order], starts)])
-        cells = {"words": one_cell(tile, words)["cell"], "pairs": one_cell(tile, context, dish, merged[2])["cell"]}
-        yield pa.record_batch({"bucket": [tile], **cells, "n_tokens": [n_tokens]})
+        customers = merged[2]
+        fixed = (np.bincount(word[customers == 1], minlength=len(words)) for word in (context, dish))
+        repeated = [field[customers > 1] for field in (context, dish, customers)]
+        contents = (context, dish, customers), repeated, (words, *fixed), (np.ones(len(repeated[0])),)
+        cells = {name: one_cell(tile, *fields)["cell"] for name, fields in zip(names, contents)}
+        yield pa.record_batch({"bucket": [tile], "n_tokens": [n_tokens], **cells})
 
-    dealt = buckets.delivered(texts.mapInArrow(deal, CELLS))
-    return buckets.each(merge, "bucket long, words binary, pairs binary, n_tokens long", dealt)
+    names = "pairs", "repeated", "words", "tables"
+    schema = ", ".join(["bucket long, n_tokens long", *(f"{name} binary" for name in names)])
+    return buckets.each(merge, schema, buckets.delivered(texts.mapInArrow(deal, CELLS)))
 
 
-def _tile_cells(tiles: DataFrame) -> list[DataFrame]:
-    return [tiles.selectExpr("bucket", f"{name} AS cell") for name in ("words", "pairs")]
+def _cells(tiles: DataFrame, *names: str) -> list[DataFrame]:
+    return [tiles.selectExpr("bucket", f"{name} AS cell") for name in names]
 
 
 def _seat_parent(
     tiles: DataFrame, tables: DataFrame, before: _Parent, model: PitmanYor, sweep: int, buckets: Buckets
 ) -> _Sample:
     """Add up the seating ``tables`` per word, and reseat the customers that it sends to the parent restaurant."""
+    seating, is_last = Seating(model.discount, model.strength), sweep + 1 == model.burn_in + model.n_samples
 
     def report(tile: int, inbox: Inbox) -> Batches:
-        (words,), (context, dish, customers), (own_tables,) = inbox.whole(1), inbox.whole(3), inbox.whole(1)
-        counted = (own_tables, customers) if sweep + 1 == model.burn_in + model.n_samples else (own_tables,)
-        parts = (sum_by(word, len(words), n) for n in counted for word in (context, dish))
-        yield buckets.deal(buckets.of(~words), words, np.full(len(words), tile), np.arange(len(words)), *parts)
+        (own_tables,), (words, *fixed), (*ends, _) = inbox.whole(1), inbox.whole(3), inbox.whole(3)
+        parts = [known + sum_by(word, len(words), own_tables) for known, word in zip(fixed, ends)]
+        if is_last:
+            *all_ends, customers = inbox.whole(3)
+            parts += (sum_by(word, len(words), customers) for word in all_ends)
+        is_wanted = np.full(len(words), sweep >= model.burn_in)
+        is_wanted[np.concatenate(ends)] = True
+        address = np.full(len(words), tile), np.arange(len(words)), is_wanted
+        yield buckets.deal(buckets.of(~words), words, *address, *parts)
 
     def add_up(_: int, inbox: Inbox) -> Batches:
-        reported, tile, position, *parts = inbox.whole(5)
+        reported, tile, position, is_wanted, *parts = inbox.whole(6)
         word, words = pd.factorize(reported)
-        context_tables, customers, *fixed = (sum_by(word, len(words), part) for part in parts)
+        context_tables, customers, *counts = (sum_by(word, len(words), part) for part in parts)
         other_tables = np.full(len(words), max(before.n_tables - 1, 0))
         uniform = np.full(len(words), 1 / (before.n_dishes + 1))
-        seeds = scramble(scramble(words) + model.seed) + sweep
-        drawn = Seating(model.discount, model.strength).draw(customers, other_tables, uniform, 0, seeds)
-        cells = buckets.deal(tile, position, *(total[word] for total in (context_tables, customers, drawn, *fixed)))
-        is_first = np.arange(len(cells)) == 0
-        cells = cells.append_column("n_customers", pa.array(is_first * customers.sum()))
-        yield cells.append_column("n_tables", pa.array(is_first * drawn.sum()))
-
-    reports = buckets.delivered(buckets.each(report, CELLS, *_tile_cells(tiles), tables))
+        drawn = seating.draw(customers, other_tables, uniform, 0, scramble(scramble(words) + model.seed) + sweep)
+        wanted = np.flatnonzero(is_wanted)
+        answers = (total[word[wanted]] for total in (context_tables, customers, drawn, *counts))
+        cells = pa.table(buckets.deal(tile[wanted], position[wanted], *answers))
+        parent = pa.table({"n_customers": [customers.sum()], "n_tables": [drawn.sum()]})
+        yield from pa.concat_tables([cells, parent], promote_options="default").to_batches()
+
+    inputs = tables, *_cells(tiles, "words", "repeated"), *(_cells(tiles, "pairs") if is_last else ())
+    reports = buckets.delivered(buckets.each(report, CELLS, *inputs))
     totals = store(buckets.each(add_up, f"{CELLS}, n_customers long, n_tables long", reports), "word-totals")
     n_customers, n_tables = totals.agg(F.sum("n_customers"), F.sum("n_tables")).first()
-    return _Sample(tables, buckets.delivered(totals), _Parent(n_customers or 0, n_tables or 0, before.n_dishes))
-
-
-def _first_seating(tiles: DataFrame, buckets: Buckets) -> DataFrame:
-    """All customers of a dish at one table."""
-
-    def seat(tile: int, inbox: Inbox) -> Batches:
-        yield one_cell(tile, np.minimum(inbox.whole(3)[2], 1))
-
-    return store(buckets.each(seat, CELLS, _tile_cells(tiles)[1]), "seating")
+    parent = _Parent(n_customers or 0, n_tables or 0, before.n_dishes)
+    return _Sample(tables, buckets.delivered(totals.where("bucket IS NOT NULL")), parent)
 
 
 def _seat_contexts(tiles: DataFrame, before: _Sample, model: PitmanYor, sweep: int, buckets: Buckets) -> DataFrame:
     """Reseat every dish of every context restaurant."""
-    parent = before.parent
+    seating, parent = Seating(model.discount, model.strength), before.parent
 
     def reseat(tile: int, inbox: Inbox) -> Batches:
-        (words,), pairs, (tables,), totals = inbox.whole(1), inbox.whole(3), inbox.whole(1), _Totals.read(inbox)
-        several = np.flatnonzero(pairs[2] > 1)
-        (context, dish, customers), own = pairs[:, several], tables[several]
+        words, (context, dish, customers), (tables,) = inbox.whole(3)[0], inbox.whole(3), inbox.whole(1)
+        totals = _Totals.read(inbox, len(words))
         least_weight = 1 - model.discount + parent.unknown_weight(model)
-        weight = np.maximum(parent.weights(totals, model)[dish] - (own - 1), least_weight)
+        weight = np.maximum(parent.weights(totals, model)[dish] - (tables - 1), least_weight)
         gain = 1 / (model.strength + parent.n_customers)
         seeds = scramble(scramble(scramble(words[context]) + words[dish]) + model.seed) + sweep
-        seating = Seating(model.discount, model.strength)
-        tables[several] = seating.draw(customers, totals.context_tables[context] - own, weight * gain, gain, seeds)
-        yield one_cell(tile, tables)
+        other_tables = totals.context_tables[context] - tables
+        yield one_cell(tile, seating.draw(customers, other_tables, weight * gain, gain, seeds))
 
-    return store(buckets.each(reseat, CELLS, *_tile_cells(tiles), before.tables, before.totals), "seating")
+    inputs = *_cells(tiles, "words", "repeated"), before.tables, before.totals
+    return store(buckets.each(reseat, CELLS, *inputs), "seating")
 
 
 def _gibbs(tiles: DataFrame, n_dishes: int, model: PitmanYor, buckets: Buckets) -> Iterator[_Sample]:
     """The seatings after the burn-in."""
-    sample = _seat_parent(tiles, _first_seating(tiles, buckets), _Parent(0, n_dishes, n_dishes), model, 0, buckets)
+    # A sweep reads only a small part of each tile, so a task can take more of them.
+    buckets = replace(buckets, n_tasks=math.ceil(buckets.n_tasks / 3))
+    sample = _seat_parent(tiles, *_cells(tiles, "tables"), _Parent(0, n_dishes, n_dishes), model, 0, buckets)
     for sweep in range(1, model.burn_in + model.n_samples):
         if sweep > model.burn_in:
             yield sample
@@ -262,10 +277,10 @@ def _log_probabilities(
                 yield with_spares.deal(tile[some], context[some], dish[some], key[some])
 
     def look_up(_: int, inbox: Inbox) -> Batches:
-        (words,), (context, dish, customers) = inbox.whole(1), inbox.whole(3)
-        weight = np.zeros(len(dish))
+        words, (context, dish, customers) = inbox.whole(3)[0], inbox.whole(3)
+        weight, tables = np.zeros(len(dish)), np.minimum(customers, 1)
         for parent in parents:
-            (tables,), totals = inbox.whole(1), _Totals.read(inbox)
+            tables[customers > 1], totals = inbox.whole(1)[0], _Totals.read(inbox, len(words))
             in_parent = parent.weights(totals, model) / (model.strength + parent.n_customers)
             new_table = (model.strength + model.discount * totals.context_tables)[context] * in_parent[dish]
             weight += customers - model.discount * tables + new_table
@@ -289,9 +304,10 @@ def _log_probabilities(
 
     spares = texts.sparkSession.createDataFrame(busy.append_column("first", pa.array(first_spare[: len(busy)])))
     copies = "explode(if(first IS NULL, array(bucket), concat(array(bucket), sequence(first, first + n_copies - 2))))"
+    sampled = (cells for sample in samples for cells in (sample.tables, sample.totals))
     model_cells = (
         cells.join(F.broadcast(spares), "bucket", "left").selectExpr(f"{copies} AS bucket", "cell")
-        for cells in (*_tile_cells(tiles), *(cells for sample in samples for cells in (sample.tables, sample.totals)))
+        for cells in (*_cells(tiles, "words", "pairs"), *sampled)
     )
     partial = buckets.each(look_up, CELLS, *model_cells, with_spares.delivered(texts.mapInArrow(deal, CELLS)))
     schema = "key long, n_tokens long, n_unknown long, log_counts long, surprise long"
