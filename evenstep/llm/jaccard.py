@@ -3,9 +3,8 @@
 1. Documents with the same shingle set are represented by the first of them.
 2. Every shingle is counted over the whole corpus, which orders the sets and sorts the shingles into classes.
 3. Each set is indexed under its prefix signatures (see ``shingles``).
-4. Sets that share a signature with another are gathered into small blocks of likely partners. Each block is verified
-   against itself and against the blocks with which it shares a signature. A family of near copies is so spread over
-   many tasks, and its pairs are counted where they are verified, never shuffled.
+4. Sets that share a signature are verified in small blocks, which spreads a family of near copies over many tasks
+   (see ``verification``).
 5. The links are closed into components.
 
 Shingles are compared as 64-bit hashes. No candidate, list or partner is ever capped.
@@ -23,25 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenstep.functions.sql import named
-from evenstep.llm.arrays import Batches, as_binaries, blocks, run_lengths, run_starts
+from evenstep.llm.arrays import Batches, as_binaries, blocks
 from evenstep.llm.buckets import CELLS, Buckets, Inbox
 from evenstep.llm.components import component_roots
 from evenstep.llm.frames import Keyed, salt_of, salted_join, store
-from evenstep.llm.shingles import prefix_signatures, shingle_sets
+from evenstep.llm.shingles import are_aloof, prefix_signatures, shingle_sets
+from evenstep.llm.verification import verified_links
 from evenstep.operators.lookups import Lookup
 from evenstep.operators.skew import with_totals
-from evenstep.settings import Limit
-
-# Documents of a block that is verified in one piece; a long document counts once per thousand shingles.
-BLOCK_DOCUMENTS = Limit("spark.evenstep.llm.blockDocuments", 256)
 
 # A shingle is hot if it recurs this often within blocks of text and so makes up one part in _MAX_HOT of all shingles.
 # There cannot be more than _MAX_HOT of those.
 _HOT_IN_BLOCK = 4
 _MAX_HOT = 1 << 21
-_COLUMNS_AT_ONCE = 4096
-# A family of more blocks is a crowd.
-_CROWD_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -118,7 +111,7 @@ def _shared_shingles(texts: DataFrame, n_words: int, hot: pa.Table, buckets: Buc
 
 
 def _index(leaders: DataFrame, shared_shingles: DataFrame, similarity: Similarity, buckets: Buckets) -> DataFrame:
-    """A row for each ``signature`` of each leading ``key``."""
+    """A row for each ``signature`` of each leading ``key``, which also says whether the set ``is_aloof``."""
 
     def deal(batches: Batches) -> Batches:
         for batch in batches:
@@ -131,10 +124,11 @@ def _index(leaders: DataFrame, shared_shingles: DataFrame, similarity: Similarit
         owner = pd.Index(keys).get_indexer(key)
         own = (field[owner >= 0] for field in (owner, shingle, frequency))
         signer, signature = prefix_signatures(sizes, *own, similarity.exact_threshold, similarity.class_bounds)
-        yield pa.record_batch({"key": keys[signer], "signature": signature})
+        is_aloof = are_aloof(sizes, np.bincount(owner[owner >= 0], minlength=len(keys)), similarity.exact_threshold)
+        yield pa.record_batch({"key": keys[signer], "signature": signature, "is_aloof": is_aloof[signer]})
 
     sizes = buckets.delivered(leaders.select("key", "n_shingles").mapInArrow(deal, CELLS))
-    return buckets.each(sign, "key long, signature long", sizes, shared_shingles)
+    return buckets.each(sign, "key long, signature long, is_aloof boolean", sizes, shared_shingles)
 
 
 def _candidate_sets(texts: DataFrame, postings: DataFrame, leaders: DataFrame, n_words: int) -> DataFrame:
@@ -148,122 +142,10 @@ def _candidate_sets(texts: DataFrame, postings: DataFrame, leaders: DataFrame, n
             shingles = as_binaries(*shingle_sets(block["text"], n_words))
             yield block.drop_columns("text").append_column("shingles", shingles)
 
-    families = postings.groupBy("key").agg(F.min("first").alias("family")).join(leaders, "key")
-    chosen = Lookup.of(families).join_to(texts, ["key"]).select("key", "family", "copies", "n_shingles", "text")
-    return chosen.mapInArrow(shingle, "key long, family long, copies long, n_shingles long, shingles binary")
-
-
-def _places(sets: DataFrame) -> DataFrame:
-    """Cut each family into ``n_blocks`` of bounded size, and give each key its ``block`` and the ``first_block``.
-
-    The blocks of larger families have higher numbers.
-    """
-    loads = sets.selectExpr("key", "family", "n_shingles div 1000 + 1 AS own_load")
-    families = with_totals(loads, ["family"], salt_of(sets, "key"), load="sum(own_load)")
-    block = "shiftleft(bigint(log2(load)), 56) | shiftrightunsigned(xxhash64(family, {}), 8)".format
-    return families.selectExpr(
-        "key",
-        "family",
-        f"(load - 1) div {BLOCK_DOCUMENTS.of(sets)} + 1 AS n_blocks",
-        f"{block('if(key = family, 0L, pmod(xxhash64(key), n_blocks))')} AS block",
-        f"{block('0L')} AS first_block",
-    )
-
-
-def _sharing_pairs(postings: DataFrame, places: DataFrame) -> DataFrame:
-    """Each pair of a ``block`` and a higher ``other`` that share a signature, once."""
-    holders = postings.join(places, "key").groupBy("signature").agg(*named(holders="sort_array(collect_set(block))"))
-    return (
-        holders.where("size(holders) > 1")
-        .select("holders")
-        .distinct()
-        .selectExpr("holders", "explode(holders) AS block")
-        .selectExpr("block", "explode(filter(holders, other -> other > block)) AS other")
-        .distinct()
-    )
-
-
-def _overlaps(sets: list[np.ndarray], left: slice, right: slice) -> np.ndarray:
-    """The size of the intersection of each of ``sets[left]`` with each of ``sets[right]``."""
-    hashes = np.concatenate(sets)
-    order = np.argsort(hashes)
-    owner = np.repeat(np.arange(len(sets)), [len(own) for own in sets])[order]
-    n_holders = run_lengths(hashes[order])
-    owner, n_holders = owner[np.repeat(n_holders > 1, n_holders)], n_holders[n_holders > 1]
-    strip, column = np.divmod(np.repeat(np.arange(len(n_holders)), n_holders), _COLUMNS_AT_ONCE)
-    overlaps = np.zeros((len(sets[left]), len(sets[right])), np.int64)
-    for entries in np.split(np.arange(len(strip)), run_starts(strip)[1:]):
-        holds = np.zeros((len(sets), min(len(n_holders), _COLUMNS_AT_ONCE)), np.float32)
-        holds[owner[entries], column[entries]] = 1
-        overlaps += (holds[left] @ holds[right].T).astype(np.int64)
-    return overlaps
-
-
-def _local_roots(keys: np.ndarray, links: np.ndarray) -> np.ndarray:
-    """The smallest key that each key reaches through the symmetric matrix ``links``."""
-    roots = keys
-    while not np.array_equal(roots, lower := np.where(links, roots, roots[:, None]).min(axis=1)):
-        roots = lower
-    return roots
-
-
-def _verify(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each linked set of each tile: its ``key``, its ``n_links`` there, and the smallest key reached, ``root``.
-
-    A tile compares ``sets`` with ``other_sets``, or with themselves if there are no others.
-    """
-
-    def verify_tile(own: list[dict], others: list[dict]) -> np.ndarray:
-        members = own + others
-        sets = [np.frombuffer(member["shingles"], np.int64) for member in members]
-        keys, copies = (np.array([member[name] for member in members]) for name in ("key", "copies"))
-        sizes = np.array([len(shingles) for shingles in sets])
-        left, right = slice(len(own)), slice(len(own) if others else 0, None)
-        overlaps = _overlaps(sets, left, right)
-        unions = sizes[left, None] + sizes[right] - overlaps
-        links = np.zeros((len(sets), len(sets)), bool)
-        links[left, right] = overlaps * threshold.denominator >= unions * threshold.numerator
-        links |= links.T
-        np.fill_diagonal(links, False)
-        return np.array([keys, links @ copies, _local_roots(keys, links)])[:, links.any(axis=1)]
-
-    def verify(batches: Batches) -> Batches:
-        for batch in batches:
-            found = [verify_tile(own.as_py(), others.as_py() or []) for own, others in zip(*batch.columns)]
-            yield pa.record_batch(list(np.hstack(found)), ["key", "n_links", "root"])
-
-    return tiles.select("sets", "other_sets").mapInArrow(verify, "key long, n_links long, root long")
-
-
-def _links(sets: DataFrame, places: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Verify each block of ``places`` against itself, and each of the ``pairs`` of blocks."""
-    placed = sets.join(places.select("key", "block"), "key").groupBy("block")
-    block_sets = store(placed.agg(*named(sets="collect_list(struct(key, copies, shingles))")), "shingle-blocks")
-    # The larger block of a pair is joined last, so only the smaller one is shuffled once per pair.
-    paired = pairs.join(block_sets, "block").join(block_sets.toDF("other", "other_sets"), "other")
-    return store(_verify(block_sets.unionByName(paired, allowMissingColumns=True), threshold), "links")
-
-
-def _connecting_links(sets: DataFrame, places: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Enough links for the exact components, in time that is linear in a crowd of mutual near copies.
-
-    Each block of a crowded family is first verified against the family's first block. What that connects needs no
-    further look inside, and meets the other blocks as one.
-    """
-    crowds = places.where(f"n_blocks > {_CROWD_BLOCKS}")
-    spokes = crowds.selectExpr("first_block AS block", "block AS other").where("block != other").distinct()
-    known = component_roots(_links(sets, crowds, spokes, threshold).where("root < key"))
-    connected = known.unionByName(known.selectExpr("root AS key", "root").distinct())
-    # The complement keeps a component apart from what is left of the family that the same key leads.
-    regrouped = sets.join(connected, "key", "left").withColumn("family", F.expr("coalesce(~root, family)"))
-    places = store(_places(regrouped).join(connected, "key", "left"), "places")
-    is_one = places.groupBy("first_block").agg(*named(is_one="count(root) = count(*) AND min(root) = max(root)"))
-    units = salted_join(places, is_one, "first_block", "key").selectExpr("*", "if(is_one, first_block, block) AS unit")
-    units = store(units, "units")
-    blocks_of = units.select("unit", "block").distinct()
-    pairs = _sharing_pairs(postings, units.selectExpr("key", "unit AS block")).toDF("unit", "other_unit")
-    pairs = pairs.join(blocks_of, "unit").join(blocks_of.toDF("other_unit", "other"), "other_unit")
-    return _links(sets, places, pairs.select("block", "other"), threshold).unionByName(known, allowMissingColumns=True)
+    families = Lookup.of(postings.groupBy("key", "is_aloof").agg(F.min("first").alias("family")).join(leaders, "key"))
+    chosen = families.join_to(texts, ["key"]).select("key", "family", "copies", "is_aloof", "n_shingles", "text")
+    schema = "key long, family long, copies long, is_aloof boolean, n_shingles long, shingles binary"
+    return chosen.mapInArrow(shingle, schema)
 
 
 def _join(texts: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
@@ -280,14 +162,10 @@ def _join(texts: DataFrame, similarity: Similarity, count_links: bool) -> DataFr
     buckets = Buckets.for_records(n_total, texts)
     index = store(_index(leaders, _shared_shingles(texts, n_words, hot, buckets), similarity, buckets), "signatures")
 
-    postings = with_totals(index, ["signature"], salt, first="min(key)", last="max(key)")
-    postings = store(postings.where("first < last").drop("last"), "postings")
+    postings = with_totals(index, ["signature"], salt, first="min(key)", last="max(key)", all_aloof="min(is_aloof)")
+    postings = store(postings.where("first < last AND NOT all_aloof").drop("last", "all_aloof"), "postings")
     candidates = store(_candidate_sets(texts, postings, leaders, n_words), "candidates")
-    places = store(_places(candidates), "places")
-    if count_links or places.where(f"n_blocks > {_CROWD_BLOCKS}").count() == 0:
-        verified = _links(candidates, places, _sharing_pairs(postings, places), similarity.exact_threshold)
-    else:
-        verified = _connecting_links(candidates, places, postings, similarity.exact_threshold)
+    verified = verified_links(candidates, postings, similarity.exact_threshold, count_links)
 
     roots = component_roots(verified.where("root < key"))
     linked = verified.groupBy("key").agg(F.sum("n_links").alias("n_links")).join(roots, "key", "left")
@@ -313,7 +191,7 @@ def find_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 def drop_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first row of each component of ``find_similar``, unchanged and with all its columns.
 
-    No link has to be counted for this, so the pairs within a crowd of near copies need not all be verified.
+    No link has to be counted for this, so sets that are already connected are not compared with each other.
     """
     keyed = Keyed.of(docs)
     followers = _join(keyed.texts(), similarity, count_links=False).where("key != component_id").select("key")

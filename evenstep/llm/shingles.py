@@ -46,6 +46,14 @@ def _least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return -(-sizes * threshold.numerator // threshold.denominator)
 
 
+def are_aloof(sizes: np.ndarray, n_shared: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Whether so few of a set's shingles occur elsewhere that it cannot be linked with another set of this kind.
+
+    Linked sets have the share t / (1 + t) of their two sizes in common, so the smaller shares twice that of its own.
+    """
+    return n_shared * (threshold.denominator + threshold.numerator) < 2 * sizes * threshold.numerator
+
+
 def _n_cells(smallest: int, threshold: Fraction, n_classes: int) -> int:
     """The cells per class for sets of at least ``smallest`` shingles; 0 if those are too few to extend a prefix."""
     overlap = math.ceil(smallest * threshold)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from evenstep.llm.buckets import BUCKET_RECORDS, FAN_OUT
-from evenstep.llm.jaccard import BLOCK_DOCUMENTS
+from evenstep.llm.verification import BLOCK_DOCUMENTS
 from evenstep.settings import Limits
 from tests.helpers import settings
 

@@ -6,10 +6,10 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from evenstep.llm import jaccard, queries, statements
+from evenstep.llm import queries, statements, verification
 from evenstep.llm.components import component_roots
 from evenstep.llm.jaccard import Similarity, drop_similar, find_similar
-from evenstep.llm.shingles import prefix_signatures
+from evenstep.llm.shingles import are_aloof, prefix_signatures
 from tests.helpers import assert_result, sample_dir
 from tests.llm.made_up import ODD_TEXTS, documents, edited, lower_words, prose, sample_rows
 
@@ -27,6 +27,19 @@ def brute_force(rows, n_words, percent):
     return [(doc_id, len(own), min(components[doc_id]), n_links[doc_id]) for doc_id, own in sets.items()]
 
 
+@pytest.fixture
+def n_pairs(monkeypatch):
+    """How many pairs of blocks each verification was given."""
+    counts, verify = [], verification._links
+
+    def counting(sets, places, pairs, threshold):
+        counts.append(pairs.count())
+        return verify(sets, places, pairs, threshold)
+
+    monkeypatch.setattr(verification, "_links", counting)
+    return counts
+
+
 def signatures_of(sets, threshold, class_bounds):
     counts = Counter(item for own in sets for item in own)
     shared = [(i, item, counts[item]) for i, own in enumerate(sets) for item in own if counts[item] > 1]
@@ -88,22 +101,61 @@ def test_families_chains_ties_and_odd_texts_equal_brute_force(spark):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_a_crowd_of_near_copies_is_thinned_without_verifying_all_its_pairs(spark, monkeypatch):
-    base, n_pairs = prose("crowd", 600), []
+def test_a_crowd_of_near_copies_is_thinned_without_verifying_all_its_pairs(spark, n_pairs):
+    base = prose("crowd", 600)
     texts = [*(f"{base} end{i}" for i in range(400)), *(edited(base, i, 8 + i) for i in range(12)), prose("other", 50)]
     rows = list(enumerate([*texts, edited(texts[403], "once removed", 10)]))
-
-    def counting(sets, places, pairs, threshold, verify=jaccard._links):
-        n_pairs.append(pairs.count())
-        return verify(sets, places, pairs, threshold)
-
-    monkeypatch.setattr(jaccard, "_links", counting)
     expected = {(component,) for _, _, component, _ in brute_force(rows, 5, 80)}
     assert_result(drop_similar(documents(spark, rows)).select("doc_id"), expected)
     n_blocks = len(rows) // 8
     assert len(expected) > 3 and sum(n_pairs) < 4 * n_blocks
 
 
+@pytest.mark.parametrize("percent", [30, 60, 80, 85, 100])
+def test_shells_prove_only_links_and_aloofness_only_their_absence(percent):
+    draw, threshold, n_edits = random.Random(percent), Fraction(percent, 100), (105 - percent) // 2
+    sets = [set(range(60)), set(range(60))]
+    for i in range(1, 150):
+        own = range(1000 * i, 1000 * i + draw.randint(0, 2 * n_edits))
+        sets.append({*draw.sample(range(60), 60 - draw.randint(0, n_edits // 2)), *own})
+    arrays = [np.array(sorted(own)) for own in sets]
+    typical = verification.typical_set(arrays[:20])
+    shells = [verification.shell_of(own, typical, threshold) for own in arrays]
+    is_aloof = are_aloof(*np.array([(len(own), (own < 60).sum()) for own in arrays]).T, threshold)
+    pairs = list(combinations(range(len(sets)), 2))
+    linked = {(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])}
+    proven = {(a, b) for a, b in pairs if shells[a] + shells[b] >= 0}
+    excluded = {(a, b) for a, b in pairs if is_aloof[a] and is_aloof[b]}
+    assert proven and proven <= linked
+    assert excluded and excluded.isdisjoint(linked)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_links_of_a_crowd_are_counted_without_verifying_all_its_pairs(spark, n_pairs):
+    base = prose("crowd", 300)
+    texts = [*(edited(base, i, 1 + i % 2) for i in range(400)), *(edited(base, -i, 3 + i // 2) for i in range(1, 9))]
+    rows = list(enumerate([texts[402], *texts, *texts[:20], prose("other", 50)]))
+    assert_result(find_similar(documents(spark, rows)), brute_force(rows, 5, 80))
+    n_blocks = len(rows) // 8
+    assert sum(n_pairs) < 6 * n_blocks
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_filled_in_forms_just_under_the_threshold_are_not_compared_with_each_other(spark, n_pairs):
+    form, other_form = prose("form", 104), prose("other form", 104)
+    entries = [" ".join(f"entry{i}x{k}" for k in range(20)) for i in range(400)]
+    filled = [f"{form if i % 4 else other_form} {entry}" for i, entry in enumerate(entries)]
+    # Only the blank form is near enough to be linked with its filled-in copies.
+    rows = list(enumerate([*filled, form]))
+    expected = brute_force(rows, 5, 80)
+    assert {n_links for *_, n_links in expected} == {0, 1, 300}
+    n_blocks = len(rows) // 8
+    assert_result(find_similar(documents(spark, rows)), expected)
+    assert n_pairs.pop() < n_blocks
+    assert_result(drop_similar(documents(spark, rows)).select("doc_id"), {(row[2],) for row in expected})
+    assert sum(n_pairs) < 4 * n_blocks
+
+
 def test_repeated_and_missing_ids(spark):
     text = prose("twin", 100)
     docs = documents(spark, [(4, text), (4, text), (None, edited(text, 0, 1)), (None, "alone"), (9, None), (9, None)])
