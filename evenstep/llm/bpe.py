@@ -9,11 +9,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from evenstep.llm.arrays import Batches, blocks
 from evenstep.llm.merge_tree import Merger, merge_table
+from evenstep.llm.splitting import Splitter
 from evenstep.llm.words import WordEncoder, Words
 
 # The usual pieces of byte-level vocabularies: contractions; letters, digits or other signs after an optional space;
@@ -35,16 +35,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     Each match of ``pattern`` is encoded on its own, however long it is. There are no special tokens. A null or empty
     text has no ids, bytes that are not UTF-8 become U+FFFD, and of equal pairs the leftmost is merged first.
     """
-    if regex.compile(pattern).groups:
-        raise ValueError("the split pattern must not have capturing groups")
+    split = Splitter(pattern)
     vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, merge_table(ranks)))
 
     def encode_blocks(batches: Batches) -> Batches:
-        split, encoder = regex.compile(pattern).findall, WordEncoder(Merger(*vocabulary.value).encode)
+        encoder = WordEncoder(Merger(*vocabulary.value).encode)
         for block in blocks(batches, "text", _BLOCK_SIZE):
-            pieces = [split(text.decode(errors="replace"), concurrent=False) for text in block["text"].to_pylist()]
-            ids = encoder(Words.of_lists(pa.array(pieces, pa.list_(pa.string()))))
-            yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
+            yield pa.record_batch({"doc_id": block["doc_id"], "ids": encoder(Words.of_lists(split(block["text"])))})
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(string(text), '')) AS text")
     return texts.mapInArrow(encode_blocks, "doc_id long, ids array<int>")

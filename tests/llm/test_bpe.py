@@ -2,6 +2,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,6 +45,14 @@ def test_odd_and_very_long_texts_round_trip(spark, ranks, library):
     assert_result(bpe.decode(bpe.encode(documents(spark, rows), ranks), ranks), expected)
 
 
+def test_every_assigned_character_is_split_as_the_library_splits_it(spark, ranks, library):
+    characters = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(0x110000))))
+    # After a letter or a digit the apostrophe begins a contraction; any other sign takes it along.
+    rows = [(i, "".join(f"{character}'s " for character in characters[i::7])) for i in range(7)]
+    expected = [(doc_id, library.encode_ordinary(text)) for doc_id, text in rows]
+    assert by_id(bpe.encode(documents(spark, rows), ranks), "ids") == dict(expected)
+
+
 def test_ids_that_cannot_be_decoded_give_null(spark, ranks):
     rows = [(1, None), (2, [None]), (3, [-1]), (4, [len(ranks)]), (5, []), (6, [ranks[b"\xff"], ranks[b"a"]])]
     decoded = bpe.decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), ranks)
