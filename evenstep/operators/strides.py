@@ -26,6 +26,9 @@ STRIDE_LENGTHS = range(6, 21)
 RHYTHM_LAGS = range(6, 17)
 MIN_RHYTHM_LENGTH = 100
 
+# Fewer strides show no trend.
+MIN_TREND_STRIDES = 10
+
 PHASES_PCT = range(0, 101, 10)
 
 IS_MOVING = f"squares >= {double(FLAT_VARIANCE)} * (length - 1)"
@@ -94,6 +97,13 @@ def _lengths_and_peak_speeds(values: np.ndarray, begins: np.ndarray, ends: np.nd
     return trapezoids(velocities).sum(axis=1), velocities.max(axis=1)
 
 
+def _smoothness(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The log dimensionless jerk of each stride: its squared jerk, freed of its duration and its size, as -ln."""
+    peaks, troughs = _peaks_and_troughs(values, begins, ends)
+    jerks = np.add.reduceat(np.diff(values) ** 2, np.column_stack([begins, ends]).ravel())[::2]
+    return (-np.log((ends - begins) * jerks / (peaks - troughs) ** 2),)
+
+
 def strides(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
     """One row per stride, from a peak to the next, with its ``duration_s``, its ``peak`` and its ``trough``."""
     found = _each_stride(samples, protocol, _peaks_and_troughs, peak="double", trough="double")
@@ -125,6 +135,29 @@ def compare_speeds(samples: DataFrame, protocol: Protocol = WHOLE_WALK) -> DataF
     )
 
 
+def compare_smoothness(samples: DataFrame, protocol: Protocol = WHOLE_WALK) -> DataFrame:
+    """For every pair: the mean ``smoothness`` of each foot's strides, and by how much the left is smoother.
+
+    A sine wave of any size and pace has about -1.6, and hesitations and jolts lower that. Without strides it is null.
+    """
+    found = _each_stride(samples, protocol, _smoothness, smoothness="double")
+    both = _by_pair(found, protocol, n="count(start_pos)", smoothness="avg(smoothness)")
+    return both.selectExpr("*", "smoothness_left - smoothness_right AS smoothness_gap")
+
+
+def compare_fatigue(samples: DataFrame, protocol: Protocol = WHOLE_WALK) -> DataFrame:
+    """For every pair: how each foot's stride duration and length drift, in percent of their mean per minute.
+
+    Drifts are least-squares slopes, null under ``MIN_TREND_STRIDES`` strides. ``length_drift_gap`` is the left one less
+    the right one, so it is negative if the left strides shorten faster.
+    """
+    minute = f"start_pos / {60 * SAMPLE_RATE_HZ}"
+    drift = f"if(count(start_pos) < {MIN_TREND_STRIDES}, NULL, 100 * regr_slope({{0}}, {minute}) / avg({{0}}))".format
+    found = _each_stride(samples, protocol, _lengths_and_peak_speeds, metres="double", fastest="double")
+    both = _by_pair(found, protocol, duration_drift=drift("duration_s"), length_drift=drift("metres"))
+    return both.selectExpr("*", "length_drift_left - length_drift_right AS length_drift_gap")
+
+
 def mean_cycles(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
     """Per folder and foot, the mean and spread of the forward acceleration at each ``phase_pct`` of a stride."""
 

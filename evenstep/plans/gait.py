@@ -39,6 +39,20 @@ def stride_length_and_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return strides.compare_speeds(WALK_SAMPLES.read(spark, data_dir)).selectExpr(SUBJECT_ID, TRIAL, *measures)
 
 
+def stride_smoothness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trial, how smoothly each foot moves whatever its strength, which tells a jerky foot from a weak one."""
+    measures = (f"{name}_{side}" for name in ("n", "smoothness") for side in SIDES)
+    compared = strides.compare_smoothness(WALK_SAMPLES.read(spark, data_dir))
+    return compared.selectExpr(SUBJECT_ID, TRIAL, *measures, "smoothness_gap")
+
+
+def stride_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trial, whether each foot's strides grow slower or shorter as the walk goes on: a limp that takes time."""
+    measures = (f"{name}_drift_{side}" for name in ("duration", "length") for side in SIDES)
+    compared = strides.compare_fatigue(WALK_SAMPLES.read(spark, data_dir))
+    return compared.selectExpr(SUBJECT_ID, TRIAL, *measures, "length_drift_gap")
+
+
 def insole_load_symmetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trial with insoles, how long and how hard each foot presses on the ground: a limp measured directly."""
     measures = (f"{name}_{side}" for name in ("n_contacts", "contact_s", "peak_force", "impulse") for side in SIDES)

@@ -81,6 +81,34 @@ def stride_length_and_speed(tables):
         yield subject, trial, *(value for both in zip(*map(measures, feet)) for value in both)
 
 
+def _gap(left: float | None, right: float | None) -> float | None:
+    return None if None in (left, right) else left - right
+
+
+def stride_smoothness(tables):
+    def of_strides(foot: Recording) -> list[float]:
+        jerks = [(10 * (b - a)) ** 2 / 10 for a, b in pairwise(foot.filtered("X"))]
+        return [-math.log(seconds * sum(jerks[a:b]) / (high - low) ** 2) for a, b, seconds, high, low in _strides(foot)]
+
+    for subject, trial, *feet in tables.trials:
+        both = [of_strides(foot) for foot in feet]
+        yield subject, trial, *map(len, both), *map(mean, both), _gap(*map(mean, both))
+
+
+def stride_fatigue(tables):
+    def drifts(foot: Recording) -> list:
+        if len(strides := _strides(foot)) < 10:
+            return [None, None]
+        velocities = [_velocities(foot.filtered("X")[start : end + 1]) for start, end, *_ in strides]
+        lengths = [sum((a + b) / 20 for a, b in pairwise(own)) for own in velocities]
+        minutes, durations = [stride[0] / 600 for stride in strides], [stride[2] for stride in strides]
+        return [float(100 * np.polyfit(minutes, own, 1)[0] / mean(own)) for own in (durations, lengths)]
+
+    for subject, trial, *feet in tables.trials:
+        durations, lengths = zip(*map(drifts, feet))
+        yield subject, trial, *durations, *lengths, _gap(*lengths)
+
+
 def insole_load_symmetry(tables):
     def measures(foot: Recording) -> tuple:
         force = {n: value for n, value in foot.lines.items() if is_finite(value)}
