@@ -1,15 +1,37 @@
 """DataFrame helpers: stored results, joins and numbering that survive hot keys, and a unique key for every row."""
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenstep.operators.skew import with_preceding, with_preceding_by_range
 from evenstep.workspace import new_folder, shuffle_width
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_writes_lock = threading.Lock()
+# By session: how many writes are under way, and the setting that the first of them found.
+_writes: dict[SparkSession, tuple[int, str]] = {}
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting belongs to the whole session, so it is restored only when the last of several threads is done."""
+    with _writes_lock:
+        n_writes, before = _writes.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        _writes[spark] = n_writes + 1, before
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            if n_left := _writes.pop(spark)[0] - 1:
+                _writes[spark] = n_left, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
@@ -18,12 +40,9 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     Nothing will be recomputed from the shuffle files behind the table, so Spark is told to release them at once.
     """
     spark = rows.sparkSession
-    path, before = new_folder(spark, purpose), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    path = new_folder(spark, purpose)
+    with _releasing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,4 +1,4 @@
-"""Ready-made jobs over the ``documents`` and ``pages`` tables of a data folder.
+"""Ready-made jobs over the ``documents``, ``pages``, ``benchmark`` and ``embeddings`` tables of a data folder.
 
 Each applies one operator to its whole table. Where the operator's output is bulky, the job reports digests of it.
 """
@@ -8,7 +8,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenstep.llm import bpe, exact_dedup, jaccard, packing, pitman_yor, quality, sharding, style_tree, url_filter, warc
+from evenstep.functions.sql import double, doubles
+from evenstep.llm import (
+    bpe,
+    collocations,
+    decontamination,
+    exact_dedup,
+    jaccard,
+    packing,
+    pitman_yor,
+    quality,
+    sharding,
+    style_tree,
+    url_filter,
+    warc,
+    whitening,
+)
 from evenstep.workspace import new_folder
 
 # Host, path and verdict of the crawl's URL rules.
@@ -111,3 +126,47 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
         "record_type",
         "refers_to",
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat ten consecutive words of a benchmark item, and of which items."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return decontamination.find_leaks(read_documents(spark, data_dir), benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(cast(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight leading whitened components of every embedding, taken in fixed point and far from the origin.
+
+    ``deviation`` is the exact squared distance from the mean, times n squared; it is null where it exceeds a long. An
+    entry too large for the fixed point takes the nearest value that fits.
+    """
+    fixed = f"transform(embedding, c -> least(floor(1024 * double(c)), {2**63 - 1 - 100_000}) + 100000) AS embedding"
+    vectors = whitening.usable(spark.read.parquet(f"{data_dir}/embeddings.parquet")).selectExpr("vec_id", fixed)
+    model = whitening.fit(vectors, n_components=8)
+    entries = vectors.selectExpr("posexplode(cast(embedding AS array<decimal(28)>))")
+    sums = entries.groupBy("pos").agg(F.sum("col")).collect()
+    totals = f"cast(array({', '.join(f'{total}BD' for _, total in sorted(sums))}) AS array<decimal(37)>)"
+    gaps = f"zip_with(embedding, {totals}, (x, total) -> try_cast({model.n_vectors}BD * x - total AS bigint))"
+    deviation = f"aggregate({gaps}, 0L, (sum, gap) -> try_add(sum, try_multiply(gap, gap))) AS deviation"
+    components = model.apply(vectors.selectExpr("*", deviation)).selectExpr("*", "posexplode(whitened)")
+    return components.selectExpr(
+        "vec_id",
+        "pos + 1 AS component",
+        f"{model.n_vectors}L AS n",
+        "deviation",
+        "col AS whitened",
+        f"double(get({doubles(model.explained)}, pos)) AS explained",
+        f"{double(model.identity_error)} AS identity_error",
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that hold together best."""
+    return collocations.best_phrases(collocations.find_phrases(read_documents(spark, data_dir)), n_best=2000)

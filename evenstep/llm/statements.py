@@ -1,4 +1,4 @@
-"""DuckDB statements of what some of the jobs return, over views named ``documents`` and ``pages``."""
+"""DuckDB statements of what some of the jobs return, over views that are named like the tables."""
 
 EXACT_DUPLICATES = r"""
 WITH normalised AS (
@@ -62,3 +62,30 @@ SELECT page_id, payload_bytes,
        nullif(response_id, page_id) AS refers_to
 FROM payloads
 """
+
+BENCHMARK_LEAKS = r"""
+WITH texts AS MATERIALIZED (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+), placed AS MATERIALIZED (
+    SELECT is_item, id, place, n_words, list(word) OVER (
+        PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING
+    ) AS ahead
+    FROM (SELECT *, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+), windows AS MATERIALIZED (
+    SELECT id AS item_id, ahead AS words FROM placed WHERE is_item AND len(ahead) = least(n_words, 10)
+), hits AS (
+    SELECT id, item_id, unnest(range(place, place + len(words))) AS hit
+    FROM placed JOIN windows ON ahead[1] = words[1] AND ahead[:len(words)] = words
+    WHERE NOT is_item
+), totals AS (
+    SELECT id, count(DISTINCT hit) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items FROM hits GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated
+FROM texts LEFT JOIN totals USING (id)
+WHERE NOT is_item
+"""

@@ -1,4 +1,4 @@
-"""Words: the runs of characters between ASCII white space."""
+"""Words: the runs of characters between ASCII separators, by default white space."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,31 +8,70 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from evenstep.llm.arrays import as_binaries, as_lists, offsets_of, scramble
+from evenstep.llm.arrays import as_binaries, as_lists, offsets_of, places_in_runs, scramble
+
+WHITE_SPACE = b" \t\n\v\f\r"
 
 # Words up to this long are hashed all at once, eight bytes at a time; the few longer ones one by one.
 _SHORT_WORD_BYTES = 32
 
 
+def _among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(byte in wanted for byte in range(256))), bool)
+
+
+@dataclass(frozen=True)
+class WordSpans:
+    """Where the words of a block of texts lie in its ``data``, and their ``counts`` per text."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    counts: np.ndarray
+
+    @staticmethod
+    def of(texts: pa.Array, separators: bytes = WHITE_SPACE) -> "WordSpans":
+        """Lower-case A to Z, and split at the ASCII ``separators``, of which the space must be one."""
+        spaced = pc.binary_join_element_wise("", pc.ascii_lower(texts).fill_null(""), " ")
+        offsets = offsets_of(pc.binary_length(spaced).to_numpy())
+        data = np.pad(np.frombuffer(spaced.buffers()[2], np.uint8, offsets[-1]), (0, 8), constant_values=ord(" "))
+        is_separator = _among(data, separators)
+        borders = np.flatnonzero(is_separator[1:] != is_separator[:-1]) + 1
+        starts = borders[::2].copy()
+        return WordSpans(data, starts, borders[1::2] - starts, np.diff(np.searchsorted(starts, offsets)))
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word."""
+        data, starts, lengths = self.data, self.starts, self.lengths
+        eights = np.ndarray(len(data) - 7, "<i8", data, strides=(1,))
+
+        def absorb(state: np.ndarray, at: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+            return scramble(state ^ eights[at] << 8 * np.maximum(8 - n_left, 0))
+
+        hashes, longer = absorb(lengths * 0x2545F4914F6CDD1D, starts, lengths), np.flatnonzero(lengths > 8)
+        for done in range(8, _SHORT_WORD_BYTES, 8):
+            hashes[longer] = absorb(hashes[longer], starts[longer] + done, lengths[longer] - done)
+            longer = longer[lengths[longer] > done + 8]
+        hashes.view(np.uint64)[longer] = [xxhash.xxh3_64_intdigest(data[starts[i] :][: lengths[i]]) for i in longer]
+        return hashes
+
+    def open_a_piece(self, breaks: bytes) -> np.ndarray:
+        """Whether each word is the first of its text, or the first after one of the separators ``breaks``."""
+        is_first = np.zeros(len(self.starts) + 1, bool)
+        is_first[offsets_of(self.counts)] = True
+        is_first[np.searchsorted(self.starts, np.flatnonzero(_among(self.data, breaks)))] = True
+        return is_first[:-1]
+
+    def excerpts(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
+        """The bytes from each word in ``first`` through the word in ``last``."""
+        sizes = self.starts[last] + self.lengths[last] - self.starts[first]
+        return as_binaries(self.data[np.repeat(self.starts[first], sizes) + places_in_runs(sizes)], sizes)
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of a block of texts, with A to Z lower-cased, and the number of words per text."""
-    spaced = pc.binary_join_element_wise("", pc.ascii_lower(texts).fill_null(""), " ")
-    offsets = offsets_of(pc.binary_length(spaced).to_numpy())
-    data = np.pad(np.frombuffer(spaced.buffers()[2], np.uint8, offsets[-1]), (0, 8), constant_values=ord(" "))
-    is_space = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
-    borders = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
-    starts, lengths = borders[::2].copy(), borders[1::2] - borders[::2]
-    eights = np.ndarray(len(data) - 7, "<i8", data, strides=(1,))
-
-    def absorb(state: np.ndarray, at: np.ndarray, n_left: np.ndarray) -> np.ndarray:
-        return scramble(state ^ eights[at] << 8 * np.maximum(8 - n_left, 0))
-
-    hashes, longer = absorb(lengths * 0x2545F4914F6CDD1D, starts, lengths), np.flatnonzero(lengths > 8)
-    for done in range(8, _SHORT_WORD_BYTES, 8):
-        hashes[longer] = absorb(hashes[longer], starts[longer] + done, lengths[longer] - done)
-        longer = longer[lengths[longer] > done + 8]
-    hashes.view(np.uint64)[longer] = [xxhash.xxh3_64_intdigest(data[starts[i] :][: lengths[i]]) for i in longer]
-    return hashes, np.diff(np.searchsorted(starts, offsets))
+    words = WordSpans.of(texts)
+    return words.hashes(), words.counts
 
 
 @dataclass(frozen=True)

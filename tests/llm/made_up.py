@@ -22,7 +22,10 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING = "key row _salt count keep_id kept shard slot size words lines length start ids host path layout payload root"
+CLASHING = (
+    "key row _salt count keep_id kept shard slot size words lines length start ids host path layout payload root "
+    "probe passage shingles spans entry whitened deviation pos prefix phrase a n rank"
+)
 
 
 def words_of(text: str | None) -> list[str]:
@@ -65,10 +68,20 @@ def pages(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return _table(spark, rows, {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 
 
+def benchmark(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Rows of id and text, with extra columns of clashing names."""
+    return _table(spark, rows, {"item_id": pa.int64(), "text": pa.string()})
+
+
+def embeddings(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Rows of id and vector, with extra columns of clashing names."""
+    return _table(spark, rows, {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
+
+
 def sample_rows(statement: str) -> list[tuple]:
     """The result of a DuckDB statement over the sample tables."""
     with duckdb.connect() as database:
-        for name in ("documents", "pages", "labels"):
+        for name in ("documents", "pages", "labels", "benchmark", "embeddings"):
             database.read_parquet(f"{sample_dir()}/{name}.parquet").create_view(name)
         return database.sql(statement).fetchall()
 
