@@ -11,11 +11,11 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str, max_size: int = 4 << 20) -> Batches:
-    """Cut batches between rows, into blocks with about ``max_size`` bytes or list elements in ``column``."""
+    """Cut batches between rows, into blocks with about ``max_size`` bytes, list elements or units in ``column``."""
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-        sizes = measure(values).fill_null(0).to_numpy()
+        sizes = (values if pa.types.is_integer(values.type) else measure(values)).fill_null(0).to_numpy()
         for start, stop in pairwise([*run_starts(offsets_of(sizes)[:-1] // max_size), len(batch)]):
             yield batch.slice(start, stop - start)
 

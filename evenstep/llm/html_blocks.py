@@ -1,7 +1,8 @@
-"""Reads one page, however malformed, into its tree of block elements and its blocks of text."""
+"""Reads one page, however malformed or deeply nested, into its tree of elements and its blocks of text."""
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from enum import IntEnum
 from html import unescape
@@ -13,11 +14,13 @@ def _names(text: str) -> frozenset[str]:
 
 # Elements that repeat as a text runs on, so that their number and order say nothing about a site's design.
 RUNNING = _names("blockquote dd dt figure h1 h2 h3 h4 h5 h6 li p pre tr")
-_CONTAINERS = _names(
+_BLOCKS = RUNNING | _names(
     "address article aside caption center details dialog div dl fieldset figcaption footer form header hgroup legend "
     "main menu nav ol section summary table tbody td tfoot th thead ul"
 )
 _LINE_BREAKS = _names("br hr")
+# Elements that hold nothing, or the whole page.
+_UNFOLLOWED = _names("area base body br col embed head hr html img input link meta param source track wbr")
 # Elements whose content is not markup, and others whose content is not shown as text.
 _RAW_TEXT = _names("iframe noembed noframes noscript script style textarea title")
 _UNSHOWN = _names("audio button canvas datalist object select svg template video")
@@ -25,17 +28,25 @@ _UNSHOWN = _names("audio button canvas datalist object select svg template video
 _ENDS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "tr"}
 _SCOPES = _names("dl menu ol table ul")
 
-# What pages call the parts around an article: as tags, and as words of a class, id or role.
-_FURNITURE_TAGS = _names("aside dialog footer form menu nav")
-_FURNITURE_WORDS = _names(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies share sidebar social sponsor sponsored subscribe"
+# Tags, and words of a class, id or role, for what surely is not the article.
+_FURNITURE_TAGS = _names("aside dialog footer menu nav")
+_FURNITURE_WORDS = _names("ad ads advert advertisement adverts comment comments promo related replies sponsor sponsored")
+# Words for the parts of a site's design, which also turn up in the names of what wraps a whole page.
+_SUSPECT_WORDS = _names(
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer masthead menu modal "
+    "nav navbar navigation newsletter notice pagination popup share sidebar social subscribe"
 )
 # A header within an element of such a name heads the article, not the site.
 _ARTICLE_WORDS = _names("article content entry post story")
-# Classes that begin like this describe an element and do not name it: "has-sidebar", "tag-social".
-_DESCRIPTIVE = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+# An id with any other word is an anchor, named after the text that it leads to: "related-work".
+_ID_WORDS = _names(
+    "area articles bar block bottom box container global header inner left links list main page panel posts primary "
+    "reader right secondary section site slot stories thread top user widget wrap wrapper"
+).union(_FURNITURE_WORDS, _SUSPECT_WORDS, _ARTICLE_WORDS)
+# Classes like these describe an element and do not name it: "has-sidebar", "tag-social", "comments-open".
+_DESCRIPTIVE = re.compile(
+    r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]\S*|\S*[-_](?:allowed|closed|disabled|enabled|free|open)(?!\S))"
+)
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -43,38 +54,50 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_TELLING_ATTRIBUTE = re.compile("class|id|role|style", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# Browsers, too, stop nesting at about this depth.
-_MAX_DEPTH = 512
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class Role(IntEnum):
     """What the markup of an element says about it."""
 
     NEUTRAL = 0
-    ARTICLE = 1
-    FURNITURE = 2
-    HIDDEN = 3
+    MAIN = 1
+    ARTICLE = 2
+    SUSPECT = 3
+    FURNITURE = 4
+    HIDDEN = 5
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. Its ``label`` is its tag with its classes and id, less the digits that differ between pages."""
+    """A block element, or an inline one that has a role.
+
+    Its ``label`` is its tag with its classes and id, less the digits that differ between pages. ``number`` is its
+    place among the page's elements.
+    """
 
+    number: int
     tag: str
     label: str
     role: Role
     parent: "Element | None"
+    in_article: bool = False
     children: list["Element"] = field(default_factory=list)
 
 
 @dataclass(slots=True)
 class Block:
-    """A run of text between block borders, of which ``link_chars`` characters are inside links."""
+    """The text between two borders of elements, of which ``link_chars`` characters are inside links.
+
+    The blocks into which inline elements cut a paragraph share its ``line``, and keep the spaces between them.
+    """
 
     element: Element
     text: str
     link_chars: int
+    line: int
 
 
 def _events(html: str) -> Iterator[tuple[str, str, bool, str]]:
@@ -95,111 +118,122 @@ def _decoded(text: str) -> str:
     return unescape(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, Role]:
-    """The label of an element, and the role that its own markup gives it."""
-    label, words = tag, ()
+def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, Role, bool]:
+    """The label of an element, the role that its markup gives it, and whether it is part of an article by name."""
+    label, words = tag, []
     if attributes:
         values = {name: "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes.lower())}
-        names = _DESCRIPTIVE.sub("", f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}")
-        words = re.findall(r"[^\W\d_]+", names)
-        label = " ".join([tag, *words])
         if "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", "")):
-            return label, Role.HIDDEN
+            return label, Role.HIDDEN, in_article
+        words = _LETTERS.findall(_DESCRIPTIVE.sub("", f"{values.get('class', '')} {values.get('role', '')}"))
+        id_words = [] if tag in RUNNING and tag != "li" else _LETTERS.findall(values.get("id", ""))
+        label = " ".join([tag, *words, *id_words])
+        words += id_words if _ID_WORDS.issuperset(id_words) else []
         tag = values["role"] if values.get("role") in ("article", "main") else tag
-    if tag != "main" and (tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)):
-        return label, Role.FURNITURE
-    return label, Role.ARTICLE if tag in ("article", "main") else Role.NEUTRAL
+    in_article = in_article or tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words)
+    if tag == "main":
+        role = Role.MAIN
+    elif tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words) or tag == "header" and not in_article:
+        role = Role.FURNITURE
+    elif tag == "form" or not _SUSPECT_WORDS.isdisjoint(words) or "header" in words and not in_article:
+        role = Role.SUSPECT
+    else:
+        role = Role.ARTICLE if tag == "article" else Role.NEUTRAL
+    return label, role, in_article
 
 
 class Page:
-    """The ``elements`` of a page, parents first, and its visible ``blocks`` in order.
+    """The ``elements`` of a page and its visible ``blocks``, both in the order in which they start.
 
-    Character references are decoded, white space within a block becomes one space, and blocks are trimmed.
+    Character references are decoded, white space within a line becomes one space, and lines are trimmed. The time
+    taken is linear in the length of the page.
     """
 
     def __init__(self, html: str) -> None:
-        self.elements = [Element("body", "body", Role.NEUTRAL, None)]
+        self.elements = [Element(0, "body", "body", Role.NEUTRAL, None)]
         self.blocks: list[Block] = []
-        self._open = self.elements[:]
-        self._texts: list[str] = []
-        self._link_chars = 0
+        # The open tags, each with the element that owns the text in it, and by tag their places in that list.
+        self._open = [("", self.elements[0])]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._pieces: list[tuple[Block, list[str]]] = []
         in_link = False
-        for text, tag, is_end, attributes in _events(html.removeprefix("\ufeff")):
-            if text and self._open[-1].role != Role.HIDDEN:
-                self._texts.append(text := _decoded(text))
-                self._link_chars += len(text) * in_link
-            is_block, may_hide = tag in RUNNING or tag in _CONTAINERS, tag in _UNSHOWN or tag == "span"
-            if is_block or tag in _LINE_BREAKS:
-                self._end_block()
+        for text, tag, is_end, attributes in _events(html.removeprefix("﻿")):
+            if text and self._open[-1][1].role != Role.HIDDEN:
+                self._add_text(_decoded(text), in_link)
+            if self._pieces and (tag in _BLOCKS or tag in _LINE_BREAKS):
+                self._end_line()
             if tag == "a":
                 in_link = not is_end and "href" in attributes.lower()
-            elif is_end and (is_block or may_hide):
-                self._close({tag})
-            elif is_block:
-                self._start(tag, attributes)
-            elif may_hide:
+            if is_end:
+                self._close([tag])
+            elif tag in _BLOCKS:
+                self._start_block(tag, attributes)
+            elif tag and tag not in _UNFOLLOWED and tag not in _RAW_TEXT and not attributes.endswith("/"):
                 self._start_inline(tag, attributes)
-        self._settle_roles()
-
-    def _end_block(self) -> None:
-        if not self._texts:
-            return
-        text = "".join(self._texts)
-        # The plain space is the only white space that counts as printable.
-        if "  " in text or not text.isprintable():
-            text = " ".join(text.split())
-        if text := text.strip():
-            shown = next(element for element in reversed(self._open) if element.role != Role.HIDDEN)
-            self.blocks.append(Block(shown, text, min(self._link_chars, len(text))))
-        self._texts, self._link_chars = [], 0
-
-    def _start(self, tag: str, attributes: str) -> None:
-        if self._open[-1].tag == "p" or len(self._open) >= _MAX_DEPTH:
-            self._open.pop()
+
+    def _add_text(self, text: str, in_link: bool) -> None:
+        owner = self._open[-1][1]
+        if not self._pieces or self._pieces[-1][0].element is not owner:
+            self._pieces.append((Block(owner, "", 0, len(self.blocks)), []))
+        block, texts = self._pieces[-1]
+        texts.append(text)
+        block.link_chars += len(text) * in_link
+
+    def _end_line(self) -> None:
+        for block, texts in self._pieces:
+            text = "".join(texts)
+            # The plain space is the only white space that counts as printable.
+            if "  " in text or not text.isprintable():
+                text = " ".join(f"<{text}>".split())[1:-1]
+            block.text = text if len(self._pieces) > 1 else text.strip()
+            block.link_chars = min(block.link_chars, len(block.text))
+            if block.text:
+                self.blocks.append(block)
+        self._pieces = []
+
+    def _start_block(self, tag: str, attributes: str) -> None:
+        innermost, owner = self._open[-1]
+        if innermost == "p" or owner.role != Role.HIDDEN:
+            self._close(["p"])
         if tag in _ENDS:
-            self._close(set(_ENDS[tag].split()), _SCOPES)
-        parent = self._open[-1]
-        label, role = (tag, Role.HIDDEN) if parent.role == Role.HIDDEN else _describe(tag, attributes)
-        self._open.append(element := Element(tag, label, role, parent))
+            self._close(_ENDS[tag].split(), _SCOPES)
+        parent = self._open[-1][1]
+        is_hidden = parent.role == Role.HIDDEN
+        self._enter(tag, parent if is_hidden else self._child(tag, *_describe(tag, attributes, parent.in_article)))
+
+    def _start_inline(self, tag: str, attributes: str) -> None:
+        """An inline element without a role is followed only where its end tag could be mistaken for another's."""
+        owner = parent = self._open[-1][1]
+        if parent.role != Role.HIDDEN and (tag in _UNSHOWN or _TELLING_ATTRIBUTE.search(attributes)):
+            label, role, in_article = _describe(tag, attributes, parent.in_article)
+            role = Role.HIDDEN if tag in _UNSHOWN else role
+            # In a listing, "comment" is a colour.
+            if role == Role.HIDDEN or role >= Role.SUSPECT and not self._innermost(["code", "pre"]):
+                owner = self._child(tag, label, role, in_article)
+        if owner is not parent or tag == "code" or self._depths.get(tag):
+            self._enter(tag, owner)
+
+    def _child(self, tag: str, label: str, role: Role, in_article: bool) -> Element:
+        element = Element(len(self.elements), tag, label, role, self._open[-1][1], in_article)
         if role != Role.HIDDEN:
-            parent.children.append(element)
+            element.parent.children.append(element)
             self.elements.append(element)
+        return element
 
-    def _start_inline(self, tag: str, attributes: str) -> None:
-        """An inline element is followed only if it is hidden, to find where its text ends."""
-        parent = self._open[-1]
-        is_hidden = tag in _UNSHOWN or Role.HIDDEN in (parent.role, _describe(tag, attributes)[1])
-        if is_hidden and not attributes.endswith("/") and len(self._open) < _MAX_DEPTH:
-            self._open.append(Element(tag, tag, Role.HIDDEN, parent))
+    def _enter(self, tag: str, owner: Element) -> None:
+        self._depths[tag].append(len(self._open))
+        self._open.append((tag, owner))
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of ``tags``, or 0."""
+        innermost = 0
+        for tag in tags:
+            if depths := self._depths.get(tag):
+                innermost = max(innermost, depths[-1])
+        return innermost
 
-    def _close(self, tags: set[str], borders: frozenset[str] = frozenset()) -> None:
+    def _close(self, tags: Iterable[str], borders: Iterable[str] = ()) -> None:
         """End the innermost open element with one of ``tags``, unless one of ``borders`` is nearer."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                del self._open[depth:]
-                return
-            if self._open[depth].tag in borders:
-                return
-
-    def _settle_roles(self) -> None:
-        """Correct the roles that depend on the rest of the page."""
-        for element in self.elements:
-            is_headline = element.tag == "h1" and any(above.tag == "article" for above in _ancestors(element))
-            if element.tag == "main" or is_headline:
-                # What wraps the main part or an article's headline is a layout, even as a form or "sidebar-left".
-                for wrapper in _ancestors(element):
-                    if wrapper.role == Role.FURNITURE and wrapper.tag in ("article", "div", "form", "section"):
-                        wrapper.role = Role.ARTICLE if wrapper.tag == "article" else Role.NEUTRAL
-        for element in self.elements:
-            is_header = "header" in element.label and "header" in element.label.split()
-            if is_header and not any(map(_belongs_to_article, (element, *_ancestors(element)))):
-                element.role = Role.FURNITURE
-
-
-def _belongs_to_article(element: Element) -> bool:
-    return element.role == Role.ARTICLE or not _ARTICLE_WORDS.isdisjoint(element.label.split())
-
-
-def _ancestors(element: Element) -> Iterator[Element]:
-    while element := element.parent:
-        yield element
+        if (depth := self._innermost(tags)) and depth > self._innermost(borders):
+            while len(self._open) > depth:
+                self._depths[self._open.pop()[0]].pop()

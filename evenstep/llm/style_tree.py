@@ -1,280 +1,183 @@
 """Extracts the main text of pages with a site style tree (Yi, Liu and Li, 2003).
 
 The element trees of a host's pages are merged: elements at the same path are one node. What a site repeats carries
-little information, and entropy measures that, on a scale from 0 to 1 for the m pages that have the node:
+little information, and entropy to base m measures that, on a scale from 0 to 1, for the m pages that have a node:
 
-* presentation importance is the entropy, to base m, of the node's styles: the sequences of children that it has;
-* content importance is one less the mean entropy with which each of the node's own blocks is spread over pages.
+* presentation importance is the entropy of the node's styles, the sequences of children that it has;
+* content importance is one less the mean entropy with which the node's words are spread over its pages. A word on all
+  of them has the entropy 1, and a word on one page 0, so a line is seen through even if it has a date or a counter.
 
-The two are combined from the leaves up, and a branch without any important node is removed from each page. Entropy
-cannot see through reader comments or rotating adverts, which differ on every page, nor judge a host with one page. So
-a node's importance is scaled down if it is links, if its markup calls it furniture (``nav``, ``class="comments"``), or
-if it lies beside the article: the part that the page marks so, or else the branch with most of the important text.
-
-The tree is a table with a row per node, built by partial aggregation, so a host may have any share of the pages.
-Pages with the same nodes share a layout, and each layout is judged once.
+Each page then loses its branches of low importance (see ``pruning``). The tree is a table with a row per node, built
+by partial aggregation, so a host may have any share of the pages. Pages with the same nodes share a layout, and each
+layout is judged once.
 """
 
-from collections import Counter
-from collections.abc import Callable
-from dataclasses import dataclass
-from enum import IntEnum
-from itertools import groupby
-
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from evenstep.functions.sql import named
-from evenstep.llm.arrays import Batches, blocks
-from evenstep.llm.frames import salted_join, store
-from evenstep.llm.html_blocks import RUNNING, Page, Role
-from evenstep.llm.urls import host_of
+from evenstep.functions.sql import double, named
+from evenstep.llm.arrays import Batches, blocks, run_lengths, run_starts, sum_by
+from evenstep.llm.buckets import BUCKET_RECORDS, CELLS, Buckets, Inbox
+from evenstep.llm.frames import salt_of, salted_join, store
+from evenstep.llm.outlines import outlines_of
+from evenstep.llm.pruning import Importance, Node, judge_layout
+from evenstep.llm.words import hashed_words
 from evenstep.operators.lookups import Lookup
+from evenstep.operators.skew import with_totals
 
-_NODE = pa.struct(
-    dict(node=pa.int64(), parent=pa.int64(), role=pa.int8(), shape=pa.int8(), style=pa.int64(), has_text=pa.bool_())
-)
-# A block's rank is the place of its node among the layout's nodes with text, sorted.
-_BLOCK = pa.struct(dict(node=pa.int64(), text=pa.string(), rank=pa.int32(), link_chars=pa.int32(), is_first=pa.bool_()))
-_PARSED = pa.schema(
-    {
-        "page_id": pa.int64(),
-        "url": pa.string(),
-        "layout": pa.int64(),
-        "wording": pa.int64(),
-        "nodes": pa.list_(_NODE),
-        "blocks": pa.list_(_BLOCK),
-    }
-)
-
-
-class _Shape(IntEnum):
-    """What kind of element a node is. A twin is a container with siblings of the same label."""
-
-    CONTAINER = 0
-    TWIN = 1
-    PROSE = 2
-    HEADLINE = 3
+# Within a node, words are told apart by this many bits of their hashes.
+_WORD_BITS = 32
+_CHARS_PER_WORD = 8
+# The words of a large node are counted in several buckets. Buckets grow before more nodes than this need that.
+_MAX_LARGE_NODES = 1 << 20
 
-    @staticmethod
-    def of(tag: str, has_twins: bool) -> "_Shape":
-        if tag in RUNNING or tag in ("header", "hgroup"):
-            return _Shape.HEADLINE if tag == "h1" else _Shape.PROSE
-        return _Shape.TWIN if has_twins else _Shape.CONTAINER
-
-
-@dataclass(frozen=True)
-class Importance:
-    """How nodes are weighed.
-
-    Attributes:
-        threshold: a node is important if it reaches this share of the best node of its page that has text.
-        attenuation: a node with l styles takes ``attenuation ** l`` of its importance from what it contains.
-        min_pages: fewer pages are no evidence that a node repeats, and it keeps the importance 1.
-        furniture_weight: the factor within what the markup calls a menu, footer, advert, comment or the like.
-        outside_weight: the factor beside the article. With both factors at 1, only repetition and links decide.
-        article_share: an unmarked article is found by descending while one child holds this share of the important
-            text. Among twins, which may be the sections of one article, only half as much may be left behind.
-    """
 
-    threshold: float = 0.3
-    attenuation: float = 0.9
-    min_pages: int = 3
-    furniture_weight: float = 0.0
-    outside_weight: float = 0.1
-    article_share: float = 0.6
+def _stored_outlines(pages: DataFrame) -> DataFrame:
+    return store(outlines_of(pages).withColumn("page_no", F.monotonically_increasing_id()), "outlines")
 
 
-def _hash(text: str, seed: int = 0) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode(errors="replace"), seed) >> 1
-
-
-def _place_in_site(page: Page, host: str) -> tuple[int, int, list[tuple], list[tuple]]:
-    """A page's layout, a hash of its wording outside furniture, its distinct nodes with parents first, and its blocks.
-
-    Running text under one parent is one node per label. Containers with the same label are told apart by their place
-    within the parent's style, and all others by their label alone, so that an optional sibling does not move them.
-    """
-    ids, nodes, twins, furniture = {page.elements[0]: _hash(host)}, {}, set(), set()
-    for element in page.elements:
-        node, style = ids[element], 0
-        if element.role == Role.FURNITURE or element.parent in furniture:
-            furniture.add(element)
-        if element.children:
-            containers = [child.label for child in element.children if child.tag not in RUNNING]
-            style = _hash("/".join(label for label, _ in groupby(child.label for child in element.children)))
-            n_alike, arrangement, place = Counter(containers), _hash("/".join(containers)), 0
-            twins.update(child for child in element.children if n_alike.get(child.label, 0) > 1)
-            for child in element.children:
-                place += child.tag not in RUNNING
-                position = f"{arrangement}:{place}" if child in twins else ""
-                ids[child] = _hash(f"{child.label}/{child.role:d}/{position}", node)
-        if node not in nodes:
-            nodes[node] = node, ids.get(element.parent), element.role, _Shape.of(element.tag, element in twins), style
-    ranks = {node: rank for rank, node in enumerate(sorted({ids[block.element] for block in page.blocks}))}
-    placed, first_places = [], {}
-    for place, block in enumerate(page.blocks):
-        feature = ids[block.element], block.text
-        placed.append((*feature, ranks[feature[0]], block.link_chars, first_places.setdefault(feature, place) == place))
-    layout = _hash(str((sorted(nodes), list(ranks))))
-    wording = _hash("\n".join(block.text for block in page.blocks if block.element not in furniture))
-    return layout, wording, [(*fields, node in ranks) for node, fields in nodes.items()], placed
-
-
-def _parse(pages: DataFrame) -> DataFrame:
-    def parse(batches: Batches) -> Batches:
-        for block in blocks(batches, "html"):
-            sources = zip(block["html"].to_pylist(), block["host"].to_pylist())
-            placed = zip(*(_place_in_site(Page(html.decode(errors="replace")), host) for html, host in sources))
-            columns = (pa.array(values, kind) for values, kind in zip(placed, _PARSED.types[2:]))
-            yield pa.record_batch([block["page_id"], block["url"], *columns], _PARSED.names)
-
-    url = F.col("url").cast("string")
-    sources = pages.select(
-        F.col("page_id").cast("long"),
-        url.alias("url"),
-        F.make_valid_utf8(host_of(url)).alias("host"),
-        F.expr("binary(coalesce(string(html), '')) AS html"),
-    )
-    return sources.mapInArrow(parse, from_arrow_schema(_PARSED))
+def _without_copies(outlines: DataFrame) -> DataFrame:
+    """Copies of a page count once, or its own text would look like part of the site's design."""
+    pages = outlines.select("layout", "wording", "digest", "page_no")
+    first = "min(struct(digest, page_no)).page_no"
+    copies = with_totals(pages, ["layout", "wording"], salt_of(pages, "page_no"), first=first).where("page_no != first")
+    return Lookup.of(copies.select("page_no")).join_to(outlines, ["page_no"], "left_anti")
 
 
-def _site_tree(outlines: DataFrame, min_pages: int) -> DataFrame:
-    """Each ``node`` with its ``presentation`` and ``content`` importance, its styles, and its own text per page.
+def _word_spreads(outlines: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per ``node``: the ``spread`` of its words, the mean logarithm of the number of its pages that have each.
 
-    Copies of a page count once, or its own text would look like part of the site's design.
+    The mean is over the distinct words of every page.
     """
-    copies = outlines.groupBy("layout", "wording").agg(*named(page="max(struct(nodes, features))"))
-    outlines = store(copies.select("page.*"), "distinct-outlines")
-    styles = outlines.selectExpr("inline(nodes)").groupBy("node", "style").count()
-    presentation = styles.groupBy("node").agg(
-        *named(n_pages="sum(count)", n_styles="count(*)", style_repetition="sum(count * ln(count)) / sum(count)")
+    n_chars = nodes.agg(F.sum("n_chars")).first()[0] or 0
+    buckets = Buckets.for_records(n_chars // _CHARS_PER_WORD, outlines)
+    part_chars = max(BUCKET_RECORDS.of(outlines), n_chars // _MAX_LARGE_NODES)
+    large = nodes.where(f"n_chars > {part_chars}").selectExpr("node", f"n_chars div {part_chars} + 1 AS n").toArrow()
+    n_parts = outlines.sparkSession.sparkContext.broadcast(pd.Series(large["n"].to_numpy(), large["node"].to_numpy()))
+
+    def deal(batches: Batches) -> Batches:
+        for pages in blocks(batches, "n_chars", 8 << 20):
+            words, n_words = hashed_words(pages["texts"].flatten())
+            node_no, ids = pd.factorize(pages["nodes"].flatten().to_numpy())
+            page = np.repeat(pc.list_parent_indices(pages["texts"]).to_numpy(), n_words)
+            features = np.repeat(node_no, n_words) << _WORD_BITS | words % (1 << _WORD_BITS)
+            order = np.argsort(features, kind="stable")
+            features = features[order[run_starts(features[order], page[order])]]
+            node_no, words = np.divmod(features[run_starts(features)], 1 << _WORD_BITS)
+            part = words % n_parts.value.reindex(ids, fill_value=1).to_numpy()[node_no]
+            yield buckets.deal(buckets.of(ids[node_no] + part), ids[node_no], words, run_lengths(features))
+
+    def add_up(_: int, inbox: Inbox) -> Batches:
+        node, words, n_pages = inbox.whole(3)
+        node_no, ids = pd.factorize(node)
+        feature_no, features = pd.factorize(node_no << _WORD_BITS | words)
+        n_pages, node_no = sum_by(feature_no, len(features), n_pages), features >> _WORD_BITS
+        sums = (np.bincount(node_no, weights) for weights in (n_pages, n_pages * np.log(n_pages)))
+        yield pa.record_batch([ids, *sums], ["node", "n_words", "spread"])
+
+    texts = outlines.selectExpr(
+        "blocks.text AS texts",
+        "transform(blocks, block -> nodes[block.place].node) AS nodes",
+        "aggregate(nodes.n_chars, 0L, (sum, n) -> sum + n) AS n_chars",
     )
-    sums = {name: f"sum({name})" for name in ("n_chars", "link_chars")}
-    features = outlines.selectExpr("inline(features)").groupBy("node", "feature").agg(*named(count="count(*)", **sums))
-    content = features.groupBy("node").agg(
-        *named(text_repetition="sum(n_chars * ln(count)) / sum(n_chars)", n_blocks="sum(count)", **sums)
-    )
-    importance = f"if(n_pages < {max(min_pages, 2)}, 1d, round(greatest(1 - {{}} / ln(n_pages), 0d), 9))"
-    return presentation.join(content, "node", "left").selectExpr(
+    cells = buckets.delivered(texts.mapInArrow(deal, CELLS))
+    sums = buckets.each(add_up, "node long, n_words double, spread double", cells)
+    return sums.groupBy("node").agg(*named(spread="sum(spread) / sum(n_words)"))
+
+
+def _stock_blocks(outlines: DataFrame, nodes: DataFrame, importance: Importance) -> DataFrame:
+    """Per ``node``: the ``stock``, hashes of the blocks that nearly all of its pages have word for word."""
+    own = "inline(transform(blocks, block -> (nodes[block.place].node, xxhash64(block.text) AS text)))"
+    texts = outlines.selectExpr("page_no", own).distinct().groupBy("node", "text").count()
+    repeated = texts.where(f"count >= {max(importance.min_pages, 2)}")
+    counted = salted_join(repeated, nodes.select("node", "n_pages"), "node", "text")
+    stock = counted.where(f"count >= {double(importance.stock_share)} * (n_pages + 1)")
+    return stock.groupBy("node").agg(*named(stock="collect_list(text)"))
+
+
+def _merge(outlines: DataFrame, importance: Importance) -> DataFrame:
+    """The style trees of all sites, a row per ``node``."""
+    outlines = _without_copies(outlines)
+    sums = {name: f"sum({name})" for name in ("n_chars", "link_chars", "n_blocks")}
+    styles = outlines.selectExpr("inline(nodes)").groupBy("node", "style").agg(*named(n="count(*)", **sums))
+    measures = named(n_pages="sum(n)", n_styles="count(*)", style_spread="sum(n * ln(n)) / sum(n)", **sums)
+    nodes = store(styles.groupBy("node").agg(*measures), "style-nodes")
+    of_spread = f"if(n_pages < {max(importance.min_pages, 2)}, 1d, round(greatest(1 - {{}} / ln(n_pages), 0d), 9))"
+    tree = nodes.join(_word_spreads(outlines, nodes), "node", "left")
+    tree = tree.join(_stock_blocks(outlines, nodes, importance), "node", "left").selectExpr(
         "node",
+        "n_pages",
         "n_styles",
-        f"{importance.format('style_repetition')} AS presentation",
-        f"{importance.format('text_repetition')} AS content",
-        "1 - link_chars / n_chars AS plain_share",
+        f"{of_spread.format('style_spread')} AS presentation",
+        f"{of_spread.format('spread')} AS content",
+        "1 - try_divide(link_chars, n_chars) AS plain_share",
         "n_chars / n_pages AS mean_chars",
         "n_blocks / n_pages AS mean_blocks",
+        # Where a node's text hardly changes at all, it stays or goes as a whole.
+        f"if(content >= {double(importance.threshold)} AND stock IS NOT NULL, stock, array()) AS stock",
     )
-
-
-def _bulk_of(nodes: list[dict], furniture: set[int], share: float) -> int:
-    """The deepest container of several blocks that holds most of the important text."""
-    mass, n_blocks = Counter(), Counter()
-    for node in reversed(nodes):
-        if node["has_text"] and node["node"] not in furniture:
-            mass[node["node"]] += node["content"] * node["plain_share"] * node["mean_chars"]
-            n_blocks[node["node"]] += node["mean_blocks"]
-        mass[node["parent"]] += mass[node["node"]]
-        n_blocks[node["parent"]] += n_blocks[node["node"]]
-    # A container with paragraphs of its own is the article already, however long a list or table in it is.
-    paragraphs = (node for node in nodes if node["shape"] == _Shape.PROSE and node["has_text"])
-    with_prose = {node["parent"] for node in paragraphs if mass[node["node"]]}
-    bulk = nodes[0]["node"]
-    for node in nodes:
-        needed = (1 + share) / 2 if node["shape"] == _Shape.TWIN else share
-        is_bulk = mass[node["node"]] > needed * mass[bulk] and n_blocks[node["node"]] >= 2
-        if node["parent"] == bulk and is_bulk and bulk not in with_prose:
-            bulk = node["node"]
-    return bulk
-
-
-def _weights(nodes: list[dict], importance: Importance) -> tuple[dict[int, float], set[int]]:
-    """The factor of each node with text, and the nodes that are the running text of a marked article."""
-
-    def branches(is_root: Callable[[dict], bool], is_passable: Callable[[dict], bool] = bool) -> set[int]:
-        found = set()
-        for node in nodes:
-            if is_root(node) or node["parent"] in found and is_passable(node):
-                found.add(node["node"])
-        return found
-
-    furniture = branches(lambda node: node["role"] == Role.FURNITURE)
-    marked = branches(lambda node: node["role"] == Role.ARTICLE) - furniture
-    prose = branches(lambda node: node["role"] == Role.ARTICLE, lambda node: node["shape"] >= _Shape.PROSE) & marked
-    written, inside = {node["node"]: node for node in nodes if node["has_text"]}, marked
-    if bodies := [(node["mean_chars"], name) for name, node in written.items() if name in marked]:
-        prose.add(max(bodies)[1])
-    else:
-        bulk = _bulk_of(nodes, furniture, importance.article_share)
-        inside = branches(lambda node: node["node"] == bulk or node["shape"] == _Shape.HEADLINE)
-
-    def weight(name: int) -> float:
-        if name in furniture:
-            return importance.furniture_weight
-        by_place = 1 if name in inside else importance.outside_weight
-        return by_place * (1 if name in prose else written[name]["plain_share"])
-
-    return {name: weight(name) for name in written}, prose
-
-
-def _noise(nodes: list[dict], importance: Importance) -> list[bool]:
-    """By rank, whether the text of each node of a layout is to be removed. The nodes are given parents first.
-
-    Importance is taken relative to the page's best text. The running text of a marked article always stays, however
-    often it is reprinted.
-    """
-    weights, prose = _weights(nodes, importance)
-    contained: dict[int | None, list[float]] = {}
-    own, composite = {}, {}
-    for node in reversed(nodes):
-        name, parts = node["node"], contained.get(node["node"], [])
-        if node["has_text"]:
-            own[name] = node["content"]
-            parts.append(own[name])
-        if parts:
-            inherited = importance.attenuation ** node["n_styles"] if name in contained else 1
-            composite[name] = (1 - inherited) * node["presentation"] + inherited * sum(parts) / len(parts)
-            contained.setdefault(node["parent"], []).append(composite[name])
-    scores = {name: weights[name] * max(content, composite[name]) for name, content in own.items()}
-    least = importance.threshold * max(scores.values(), default=0)
-    return [name not in prose and (scores[name] < least or weights[name] == 0) for name in sorted(scores)]
+    return store(tree, "style-tree")
 
 
 def _judge_layouts(outlines: DataFrame, importance: Importance) -> DataFrame:
-    """Each ``layout`` with the array ``is_noise``."""
+    """Each ``layout`` with the arrays of ``judge_layout``, and the ``stock`` blocks of its nodes."""
 
     def judge(batches: Batches) -> Batches:
         for block in blocks(batches, "nodes", 1 << 16):
-            is_noise = [_noise(nodes, importance) for nodes in block["nodes"].to_pylist()]
-            yield pa.record_batch({"layout": block["layout"], "is_noise": pa.array(is_noise, pa.list_(pa.bool_()))})
-
-    layouts = store(outlines.select("layout", "nodes").dropDuplicates(["layout"]), "layouts")
-    members = layouts.selectExpr("layout", "posexplode(nodes) AS (place, own)").select("layout", "place", "own.*")
-    weighed = salted_join(members, _site_tree(outlines, importance.min_pages), "node", "layout")
-    fields = ", ".join(["place", *weighed.drop("place", "layout", "style").columns])
-    gathered = weighed.groupBy("layout").agg(*named(nodes=f"sort_array(collect_list(struct({fields})))"))
-    return gathered.mapInArrow(judge, "layout long, is_noise array<boolean>")
+            layouts = ([Node(**node) for node in nodes] for nodes in block["nodes"].to_pylist())
+            flags = zip(*(judge_layout(nodes, importance) for nodes in layouts))
+            yield pa.record_batch([block["layout"], block["stock"], *map(pa.array, flags)], list(kinds))
+
+    shapes = outlines.selectExpr("layout", "transform(nodes, n -> (n.node, n.parent, n.role, n.shape, n.n_blocks > 0))")
+    layouts = store(shapes.toDF("layout", "nodes").distinct(), "layouts")
+    members = layouts.selectExpr("layout", "posexplode(nodes)").select("layout", "pos", "col.*")
+    members = members.toDF("layout", "place", "node", "parent", "role", "shape", "has_text")
+    weighed = salted_join(members, _merge(outlines, importance), "node", "layout")
+    of_text = {name: F.expr(f"if(has_text, {name}, 0)") for name in Node._fields[Node._fields.index("content") :]}
+    in_order = f"sort_array(collect_list((place, ({', '.join(Node._fields)}) AS node, stock)))"
+    gathered = weighed.withColumns(of_text).groupBy("layout").agg(*named(all=in_order))
+    kinds = dict(layout="long", stock="array<array<long>>", in_article="array<boolean>", is_important="array<boolean>")
+    schema = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
+    return gathered.selectExpr("layout", "all.node AS nodes", "all.stock").mapInArrow(judge, schema)
+
+
+def site_trees(pages: DataFrame, importance: Importance = Importance()) -> DataFrame:
+    """The style tree of every host of ``pages``, to see what a site repeats.
+
+    Columns:
+        node, parent, label: an element by its tag, classes and id. A root has no parent, and the host as its label.
+        n_pages, n_styles: the distinct pages that have the node, and its distinct sequences of children.
+        presentation, content: its importances from 0 to 1; the latter is null if it never has text of its own.
+    """
+    outlines = _stored_outlines(pages)
+    named_nodes = "transform(nodes, (own, i) -> (own.node, if(i > 0, nodes[own.parent].node, NULL) AS parent, own.label))"
+    names = outlines.selectExpr(f"inline({named_nodes})").distinct()
+    return names.join(_merge(outlines, importance), "node").selectExpr(
+        *names.columns, "n_pages", "n_styles", "presentation", "if(mean_blocks > 0, content, NULL) AS content"
+    )
 
 
 def extract_main_text(pages: DataFrame, importance: Importance = Importance()) -> DataFrame:
     """For each row of ``pages`` (``page_id, url, html``): ``page_id``, ``url``, the main ``text`` and its ``n_chars``.
 
-    The text is the remaining blocks in page order, one per line. It is empty for null or empty html and for a page
-    that is all furniture. Pages without a host form one site. Repeated rows and rows without an id are each extracted,
-    but count as one page of their site. Pages are parsed twice, so no text is stored or shuffled to learn the tree.
+    The text is the important blocks in page order, one per line, and the headings in the article that announce one,
+    however often a site uses them. It is empty for null or empty html and for a page that is all furniture. A page may
+    be of any length and depth. Pages without a host form one site. Repeated rows and rows without an id are each
+    extracted, but count as one page of their site. Pages are parsed once.
     """
-    feature = "struct(block.node, xxhash64(block.text) AS feature, length(block.text) AS n_chars, block.link_chars)"
-    features = f"transform(filter(blocks, block -> block.is_first), block -> {feature}) AS features"
-    parsed = _parse(pages)
-    outlines = store(parsed.selectExpr("page_id", "layout", "wording", "nodes", features), "outlines")
-    verdicts = Lookup.of(_judge_layouts(outlines, importance))
-    if verdicts.is_small:
-        judged = verdicts.join_to(parsed, ["layout"])
-    else:
-        judged = salted_join(parsed, verdicts.rows, "layout", "page_id", outline=outlines)
-    kept = "filter(blocks, block -> NOT is_noise[block.rank])"
-    texts = judged.selectExpr("page_id", "url", rf"array_join({kept}.text, '\n') AS text")
+    outlines = _stored_outlines(pages)
+    judged = Lookup.of(_judge_layouts(outlines, importance)).join_to(outlines.drop("nodes"), ["layout"])
+    is_own = "is_important[b.place] AND (size(stock[b.place]) = 0 OR NOT array_contains(stock[b.place], xxhash64(b.text)))"
+    kept = f"filter(blocks, b -> {is_own} OR in_article[b.place] AND is_important[b.announced])"
+    # Only where an inline element has cut a line are there spaces to tidy.
+    pieces = r"array_join(transform(kept, (b, i) -> if(b.line = get(kept, i - 1).line, b.text, '\n' || b.text)), '')"
+    tidied = rf"btrim(regexp_replace(regexp_replace({pieces}, '  +', ' '), ' ?\n[ \n]*', '\n'), ' \n')"
+    is_cut = "size(array_distinct(blocks.line)) < size(blocks) AS is_cut"
+    texts = judged.selectExpr("page_id", "url", is_cut, f"explode(array({kept})) AS kept").selectExpr(
+        "page_id", "url", rf"if(is_cut, {tidied}, array_join(kept.text, '\n')) AS text"
+    )
     return texts.withColumn("n_chars", F.length("text").cast("long"))

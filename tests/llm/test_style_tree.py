@@ -1,5 +1,9 @@
 import html
+import math
+import random
 import re
+from collections import Counter, defaultdict
+from itertools import groupby
 
 import pytest
 from hypothesis import given, settings
@@ -7,8 +11,8 @@ from hypothesis import strategies as st
 
 from evenstep.llm import queries
 from evenstep.llm.html_blocks import Page
-from evenstep.llm.style_tree import Importance, extract_main_text
-from tests.helpers import assert_result, sample_dir
+from evenstep.llm.style_tree import Importance, extract_main_text, site_trees
+from tests.helpers import assert_result, rows_of, sample_dir
 from tests.llm.made_up import by_id, pages, prose, sample_rows
 
 
@@ -35,11 +39,13 @@ def unmarked_page(seed, motto="Fresh news every day."):
         ('<a title="x > y" href=#>1 < 2</a> <3 </nothing></div>', ["1 < 2 <3"]),
         ("a<button>b<div>c</div></button><div hidden>d</div><p style='display: none'>e</p><svg/>f", ["a", "f"]),
         ("<span>a<span hidden>b<span>c</span>d</span>&nbsp; e</span>&nbsp;", ["a e"]),
+        ("a<a hidden href=x>b<a>c</a>d</a><em style='display:none'>e</em><img hidden>f", ["af"]),
+        ("<p>a <i class=ad>b <i>c</i></i> d<pre>e <i class=comment>f</i></pre>", ["a ", "b c", " d", "e f"]),
         ("a<script>never closed", ["a"]),
         (f"a&#{'9' * 5000};b<div class='", ["a\ufffdb"]),
         (f"{'<div>' * 5000}deep{'<a ' * 5000}", ["deep"]),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_blocks_of_malformed_markup(source, expected):
     assert [block.text for block in Page(source).blocks] == expected
@@ -97,6 +103,112 @@ def test_an_unmarked_article_is_found_by_its_share_of_the_important_text(spark,
     assert texts == {i: "\n".join([f"Title {i}", *story(i)]) for i in range(6)}
 
 
+# Made-up sites. Each page is to give its title, its story, and the lines listed here.
+MISLEADING_MARKUP = {
+    "wrap": ('<div class="content-sidebar-wrap"><div class="post"><h1>{title}</h1>{story}</div>{sidebar}</div>', []),
+    "open": ('<article class="post comments-open"><h2>{title}</h2>{story}</article>{sidebar}', []),
+    "form": ('<form id="aspnetForm">{sidebar}<div class="post"><h1>{title}</h1>{story}</div></form>', []),
+    "nested": ('<main><form><div class="menu-push"><div><h2>{title}</h2>{story}</div></div></form></main>', []),
+    "margins": ('<div class="page-ad-margins"><h1>{title}</h1>{story}<div class="ad">{teaser}</div></div>', []),
+    "thread": ('<h1>{title}</h1>{story}<div id="comments">{thread}</div>', []),
+    "anchors": (
+        '<article><h1>{title}</h1>{story}<section id="related-work"><p>{teaser}</section>'
+        '<h2 id="social-impact">Social impact</h2><p>{title}</article>',
+        ["{teaser}", "Social impact", "{title}"],
+    ),
+    "inline": (
+        '<article><h1>{title}</h1>{story}<p><b class="ad">Buy</b> {title} <span class="ad">{teaser}</span> {title}'
+        '<a hidden href="/">Skip</a> <i class="share">Share</i></p></article>',
+        ["{title} {title}"],
+    ),
+    **{
+        f"depth{depth}": ("<div>" * depth + '<h1>{title}</h1>{story}<div class="comments"><div><p>{teaser}</div>', [])
+        for depth in (100, 5000)
+    },
+}
+UNMARKED_TEMPLATES = {
+    "main": (
+        "<main><p>Follow us for daily deals.</p><article><h1>{title}</h1>{story}<div>Send us your tips.</div></article>"
+        "<p>Copyright Example Ltd.</p></main>",
+        [],
+    ),
+    "counter": ("<article><h1>{title}</h1>{story}<div>This page has been read {i}00 times since May.</div>", []),
+    "closing": ("<main><h1>{title}</h1>{story}<p>Follow us for daily deals.</p><p>Copyright Example Ltd.</p>", []),
+    "headings": (
+        "<div><h1>{title}</h1>{story}<h3>Sources</h3><ul><li>{teaser}</ul><h3>About us</h3><div>We are three.</div>",
+        ["Sources", "{teaser}"],
+    ),
+}
+
+
+def wrong_sites(spark, sites, importance, sizes=(20,)):
+    rows, expected = [], []
+    for name, n_pages, i in ((name, n, i) for name in sites for n in sizes for i in range(n)):
+        fields = {"i": i, "title": prose((i, "title"), 4), "teaser": prose((i, "teaser"), 8)}
+        fields |= {"story": paragraphs(story(i)), "thread": paragraphs(prose((i, n), 30) for n in range(9, 50))}
+        template, more = sites[name]
+        source = template.format(**fields, sidebar=f"<div class=sidebar><p>{fields['teaser']}<p>Archive</div>")
+        rows.append((len(rows), f"http://{name}.{n_pages}.test/{i}", source))
+        expected.append((name, "\n".join([fields["title"], *story(i), *more]).format(**fields)))
+    texts = by_id(extract_main_text(pages(spark, rows), importance), "text")
+    return {name for page_id, (name, text) in enumerate(expected) if texts[page_id] != text}
+
+
+def test_markup_has_no_veto_over_the_informative_branch_at_any_depth(spark):
+    assert wrong_sites(spark, MISLEADING_MARKUP, Importance(), sizes=(1, 20)) == set()
+
+
+def test_entropy_decides_where_markup_is_silent(spark):
+    assert wrong_sites(spark, UNMARKED_TEMPLATES, Importance()) == set()
+    assert wrong_sites(spark, UNMARKED_TEMPLATES, Importance(min_pages=10**9)) == set(UNMARKED_TEMPLATES)
+
+
+def random_tree(draw, depth):
+    """The words of an element and its children by label."""
+    labels = draw.sample(["div", "section", "ul"], draw.randint(0, 3) * (depth > 0))
+    children = [(label, random_tree(draw, depth - 1)) for label in labels]
+    children += [("p", (prose(draw.random(), 9, 40).split(), [])) for _ in range(draw.randint(0, 2))]
+    return prose(draw.randrange(3), 5).split() * draw.randint(0, 2), children
+
+
+def as_html(tree):
+    return " ".join(tree[0]) + "".join(f"<{label}>{as_html(child)}</{label}>" for label, child in tree[1])
+
+
+def plain_style_tree(host, trees):
+    styles, words = defaultdict(dict), defaultdict(lambda: defaultdict(set))
+    pending = [(page, (host,), tree) for page, tree in enumerate(trees)]
+    while pending:
+        page, path, (own_words, children) = pending.pop()
+        styles[path][page] = tuple(label for label, _ in groupby(label for label, _ in children))
+        for word in own_words:
+            words[path][word].add(page)
+        pending += ((page, (*path, label), child) for label, child in children)
+    for path, by_page in styles.items():
+        m, counts, holders = len(by_page), Counter(by_page.values()).values(), list(map(len, words[path].values()))
+
+        def entropy(chances):
+            return -sum(chance * math.log(chance, m) for chance in chances) if m >= 3 else 0
+
+        content = 1 - sum(n * entropy([1 / n] * n) for n in holders) / sum(holders) if holders else None
+        yield path, (m, len(counts), entropy([n / m for n in counts]) if m >= 3 else 1, content)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_every_importance_equals_that_of_a_plain_style_tree(spark):
+    draw, rows, expected = random.Random(0), [], {}
+    for host, n_pages in (("hot.test", 150), ("small.test", 5), ("single.test", 1)):
+        distinct = {as_html(tree): tree for tree in (random_tree(draw, 3) for _ in range(n_pages))}
+        rows += [(None, f"http://{host}/", source) for source in [*distinct, *list(distinct)[:3]]]
+        expected.update(plain_style_tree(host, distinct.values()))
+    nodes = {node: fields for node, *fields in rows_of(site_trees(pages(spark, rows)))}
+
+    def path_of(node):
+        return (*path_of(nodes[node][0]), nodes[node][1]) if node else ()
+
+    assert {path_of(node): pytest.approx(tuple(own[2:]), abs=1e-8) for node, own in nodes.items()} == expected
+
+
 def test_a_page_that_was_crawled_often_keeps_the_parts_that_only_it_has(spark):
     def page(i, visit, extra=""):
         return f"<div class=ad>Offer {visit}</div><div class=s>{paragraphs(story(i))}{extra}</div><div>Imprint.</div>"
