@@ -3,8 +3,8 @@
 1. Documents with the same shingle set are represented by the first of them.
 2. Every shingle is counted over the whole corpus, which orders the sets and sorts the shingles into classes.
 3. Each set is indexed under its prefix signatures (see ``shingles``).
-4. Sets that share a signature are verified in small blocks, which spreads a family of near copies over many tasks
-   (see ``verification``).
+4. Sets that share a signature are verified in small blocks, which spreads a family of near copies over many tasks. A
+   crowd of them is verified in rounds that skip what is already connected (see ``verification``).
 5. The links are closed into components.
 
 Shingles are compared as 64-bit hashes. No candidate, list or partner is ever capped.
@@ -177,22 +177,23 @@ def _join(texts: DataFrame, similarity: Similarity, count_links: bool) -> DataFr
     return everything if count_links else everything.drop("n_links")
 
 
-def find_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def find_similar(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False) -> DataFrame:
+    """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles`` and ``component_id``.
 
-    ``component_id`` is the smallest id that the document reaches through links, and ``n_links`` counts the other rows
-    to which it is linked. A text with fewer words than a shingle is one shingle. A null text, or one without words, is
-    linked with nothing. A repeated row is linked with its twin; a null id is the component's only if it has no other.
+    ``component_id`` is the smallest id that the document reaches through links. With ``count_links``, the column
+    ``n_links`` counts the other rows to which it is linked; sets that are already connected must then be compared too,
+    which is quadratic in a crowd whose pairs lie on both sides of the threshold.
+
+    A text with fewer words than a shingle is one shingle, and a very long one is compared whole. A null text, or one
+    without words, is linked with nothing. A repeated row is linked with its twin; a null id is the component's only if
+    it has no other.
     """
     keyed = Keyed.of(docs)
-    return keyed.with_ids(_join(keyed.texts(), similarity, count_links=True), "component_id")
+    return keyed.with_ids(_join(keyed.texts(), similarity, count_links), "component_id")
 
 
 def drop_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The first row of each component of ``find_similar``, unchanged and with all its columns.
-
-    No link has to be counted for this, so sets that are already connected are not compared with each other.
-    """
+    """The first row of each component of ``find_similar``, unchanged and with all its columns."""
     keyed = Keyed.of(docs)
     followers = _join(keyed.texts(), similarity, count_links=False).where("key != component_id").select("key")
     return Lookup.of(followers).join_to(keyed.rows, ["key"], "left_anti").select("row.*")

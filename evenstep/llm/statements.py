@@ -10,7 +10,7 @@ FROM normalised
 WINDOW equal AS (PARTITION BY text)
 """
 
-NEAR_DUPLICATES = r"""
+NEAR_DUPLICATES_WITH_LINKS = r"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
@@ -45,6 +45,8 @@ SELECT doc_id, n_shingles,
 FROM sizes
 """
 
+NEAR_DUPLICATES = f"SELECT doc_id, n_shingles, component_id FROM ({NEAR_DUPLICATES_WITH_LINKS})"
+
 ARCHIVED_PAGES = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS hex_digest,

@@ -1,17 +1,19 @@
 """Decides exactly which candidate shingle sets are linked, without ever shuffling pairs of sets.
 
 Likely partners form a family, which is cut into small blocks. Each block is verified against itself and against the
-blocks with which it shares a signature, and its links are counted where they are found. A family of many blocks is a
-crowd, and verifying all its pairs would be quadratic. So a crowd is first divided into parts, and a part is *settled*
-if its inner pairs need no look:
+blocks with which it shares a signature. Many blocks that share one are a crowd, and verifying all their pairs would be
+quadratic. So a crowd is first divided into parts, and a part is *settled* if its inner pairs need no look:
 
-* aloof sets have so many shingles of their own that no two of them can be linked;
-* the sets of an inner shell lie so close to the crowd's typical set that any two of them must be linked;
-* where links need not be counted, sets that are already connected have nothing to add.
+* sets that are already connected have nothing to add to the components. They are found in rounds: each block meets a
+  few blocks of the largest part near it, components are merged, and the next round goes on between different ones;
+* where links must be counted, the sets of an inner shell lie so close to the crowd's typical set that any two of them
+  must be linked;
+* aloof sets have so many shingles of their own that no two of them can be linked.
 
-A settled part meets the other blocks as one, so only the pairs that no bound decides are verified.
+Last, every pair that is still open is verified, so the rounds can save work but never lose a link.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -23,46 +25,106 @@ from evenstep.functions.sql import named
 from evenstep.llm.arrays import Batches, run_lengths, run_starts
 from evenstep.llm.components import component_roots
 from evenstep.llm.frames import salt_of, salted_join, store
-from evenstep.operators.skew import with_totals
+from evenstep.operators.skew import spread, with_totals
 from evenstep.settings import Limit
 
 # Documents of a block that is verified in one piece; a long document counts once per thousand shingles.
 BLOCK_DOCUMENTS = Limit("spark.evenstep.llm.blockDocuments", 256)
+# Blocks under one signature that are listed in one row, and partners that one copy of a block serves.
+TILE_BLOCKS = Limit("spark.evenstep.llm.tileBlocks", 64)
 
+_LOAD = "n_shingles div 1000 + 1"
 _COLUMNS_AT_ONCE = 4096
-_IS_CROWD = "n_blocks > 8"
+# More blocks than this are a crowd.
+_CROWD_BLOCKS = 8
+# Each round lets a block meet this many times more partners than the one before.
+_REACH_GROWTH = 4
 # The shell of a crowd's typical set. Shells count down from there, through 0, to as far below it.
 _CENTRE = 8
 
+# Why a part is settled; all null if it is not.
+_GROUNDS = {"component": "long", "all_aloof": "boolean", "centre": "long", "shell": "long"}
+_IS_OPEN = """(own.component = other.component OR own.all_aloof AND other.all_aloof
+    OR own.centre = other.centre AND own.shell + other.shell >= 0) IS NOT TRUE"""
 
-def _places(sets: DataFrame) -> DataFrame:
-    """Cut each family into ``n_blocks`` of bounded size, and give each key its ``block`` and the ``first_block``.
 
-    The blocks of larger families have higher numbers.
-    """
-    loads = sets.selectExpr("key", "family", "n_shingles div 1000 + 1 AS own_load")
-    families = with_totals(loads, ["family"], salt_of(sets, "key"), load="sum(own_load)")
-    block = "shiftleft(bigint(log2(load)), 56) | shiftrightunsigned(xxhash64(family, {}), 8)".format
-    return families.selectExpr(
-        "key",
-        f"(load - 1) div {BLOCK_DOCUMENTS.of(sets)} + 1 AS n_blocks",
-        f"{block('if(key = family, 0L, pmod(xxhash64(key), n_blocks))')} AS block",
-        f"{block('0L')} AS first_block",
-        "false AS is_settled",
-    )
+@dataclass(frozen=True)
+class _Division:
+    """Sets in blocks. A *unit* is a block that is not settled, or all the consecutive blocks of a settled part.
 
+    Attributes:
+        places: each ``key`` with its ``block`` and ``unit``, and the ``first_block`` and ``n_blocks`` of its part.
+        holders: the units, ``own``, under each ``signature`` that has several: ``n_units`` of ``n_blocks`` in all.
+    """
 
-def _sharing_pairs(postings: DataFrame, places: DataFrame) -> DataFrame:
-    """Each pair of a ``block`` and a higher ``other`` that share a signature, once."""
-    holders = postings.join(places, "key").groupBy("signature").agg(*named(holders="sort_array(collect_set(block))"))
-    return (
-        holders.where("size(holders) > 1")
-        .select("holders")
-        .distinct()
-        .selectExpr("holders", "explode(holders) AS block")
-        .selectExpr("block", "explode(filter(holders, other -> other > block)) AS other")
-        .distinct()
-    )
+    places: DataFrame
+    holders: DataFrame
+
+    @staticmethod
+    def of(sets: DataFrame, postings: DataFrame, grounds: DataFrame | None = None) -> "_Division":
+        """Keys with equal ``grounds`` leave their families for a part. Larger parts have higher block numbers."""
+        members = sets.select("key", "family", "n_shingles")
+        members = members if grounds is None else members.join(grounds, "key", "left")
+        unknown = (f"cast(NULL AS {kind}) AS {name}" for name, kind in _GROUNDS.items() if name not in members.columns)
+        members = members.selectExpr("*", *unknown).selectExpr(
+            "*",
+            "coalesce(all_aloof, coalesce(component, centre) IS NOT NULL) AS is_settled",
+            "xxhash64(coalesce(component, family), component IS NULL, all_aloof IS NULL, shell) AS part",
+        )
+        places = with_totals(members, ["part"], salt_of(sets, "key"), load=f"sum({_LOAD})").selectExpr(
+            "key",
+            "is_settled AND (shell < 0) IS NOT TRUE AS needs_no_look",
+            f"(load - 1) div {BLOCK_DOCUMENTS.of(sets)} + 1 AS n_blocks",
+            "shiftleft(bigint(log2(load)), 56) | shiftrightunsigned(part, 8) AS first_block",
+            "first_block + if(key = family, 0L, pmod(xxhash64(key), n_blocks)) AS block",
+            "if(needs_no_look, first_block, block) AS first",
+            f"(first, if(needs_no_look, n_blocks, 1) AS size, {', '.join(_GROUNDS)}) AS unit",
+        )
+        places = store(places.drop("first"), "places")
+        held = postings.select("key", "signature").join(places, "key").selectExpr("signature", "unit AS own").distinct()
+        totals = {"n_units": "count(*)", "n_blocks": "sum(own.size)"}
+        holders = with_totals(held, ["signature"], salt_of(sets, "own.first"), **totals).where("n_units > 1")
+        return _Division(places, store(holders, "signature-holders"))
+
+    def spokes(self, reach: int) -> DataFrame:
+        """Pairs of each ``block`` of a crowd and up to ``reach`` ``other`` blocks, of the largest unit near it.
+
+        Where only two blocks lie outside that unit, or few more than ``reach`` in all, a round would gain nothing.
+        """
+        crowded = self.holders.where(f"n_blocks > {_CROWD_BLOCKS * reach}")
+        rank = f"own.all_aloof IS NULL, own.size, shiftright(own.first, 56), xxhash64(own.first, {reach})"
+        led = with_totals(crowded, ["signature"], salt_of(crowded, "own.first"), hub=f"max(({rank}, own AS unit))")
+        led = led.selectExpr("*", "hub.unit AS other").where(f"own != other AND n_blocks > other.size + 2 AND {_IS_OPEN}")
+        chosen = led.groupBy("own").agg(*named(other="max(hub).unit"))
+        partner = f"other.first + pmod(pmod(xxhash64(block, {reach}), other.size) + i, other.size)"
+        return chosen.selectExpr("other", f"{_blocks_of('own')} AS block").selectExpr(
+            "block", f"explode(transform(sequence(1, least({reach}, other.size)), i -> {partner})) AS other"
+        )
+
+    def open_pairs(self) -> DataFrame:
+        """Each pair of a ``block`` and an ``other`` that share a signature and that no ground decides, once.
+
+        The units under a signature are listed in tiles, which a join pairs, so no row or task holds them all.
+        """
+        n_tiles = f"(n_units - 1) div {TILE_BLOCKS.of(self.holders)} + 1"
+        tiles = self.holders.groupBy("signature", *named(n=n_tiles, tile=f"pmod(xxhash64(own.first), {n_tiles})"))
+        tiles = tiles.agg(*named(units="sort_array(collect_list(own))"))
+        rows = tiles.selectExpr("signature", "tile AS row", "explode(sequence(0, n - 1)) AS column", "units")
+        columns = rows.selectExpr("signature", "column AS row", "row AS column", "units AS others")
+        units = (
+            rows.join(columns, ["signature", "row", "column"])
+            .select("units", "others")
+            .distinct()
+            .selectExpr("others", "explode(units) AS own")
+            .selectExpr("own", f"explode(filter(others, other -> own < other AND {_IS_OPEN})) AS other")
+            .distinct()
+        )
+        by_block = spread(units.selectExpr("own", f"{_blocks_of('other')} AS other"), "other", "own")
+        return by_block.selectExpr(f"{_blocks_of('own')} AS block", "other")
+
+
+def _blocks_of(unit: str) -> str:
+    return f"explode(sequence({unit}.first, {unit}.first + {unit}.size - 1))"
 
 
 def _overlaps(sets: list[np.ndarray], left: slice, right: slice) -> np.ndarray:
@@ -118,39 +180,24 @@ def _verify(tiles: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _links(sets: DataFrame, places: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Verify each block of ``places`` against itself, unless it is settled, and each of the ``pairs`` of blocks."""
-    placed = sets.join(places.select("key", "block", "is_settled"), "key").groupBy("block")
-    block_sets = placed.agg(*named(sets="collect_list(struct(key, copies, shingles))", is_settled="min(is_settled)"))
-    block_sets = store(block_sets, "shingle-blocks")
+    """Verify each block of ``places`` against itself, unless it is settled, and each of the stored ``pairs``."""
+    placed = sets.join(places.select("key", "block", "needs_no_look"), "key").groupBy("block")
+    contents = named(sets="collect_list(struct(key, copies, shingles))", needs_no_look="min(needs_no_look)")
+    block_sets = store(placed.agg(*contents), "shingle-blocks")
+    # A block with many partners is copied, once for each tile of them.
+    sides = {"block": "other", "other": "block"}
+    for side, partner in sides.items():
+        counted = with_totals(pairs, [side], salt_of(pairs, partner), n_copies=f"count(*) div {TILE_BLOCKS.of(sets)} + 1")
+        pairs = counted.selectExpr(*pairs.columns, f"pmod(xxhash64({partner}), n_copies) AS {side}_copy")
+    pairs = store(pairs, "block-pairs")
+    paired = salted_join(pairs, block_sets, "block", "block_copy")
     others = block_sets.selectExpr("block AS other", "sets AS other_sets")
     # The larger block of a pair is joined last, so only the smaller one is shuffled once per pair.
-    paired = pairs.join(block_sets, "block").join(others, "other")
-    tiles = block_sets.where("NOT is_settled").unionByName(paired, allowMissingColumns=True)
+    paired = salted_join(paired, others, "other", "other_copy", outline=pairs)
+    tiles = block_sets.where("NOT needs_no_look").unionByName(paired, allowMissingColumns=True)
     return store(_verify(tiles, threshold), "links")
 
 
-def _links_between_parts(sets: DataFrame, parts: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Verify the pairs that are still open once each ``key`` of ``parts`` has left its family for its ``part``.
-
-    Not open are the pairs within a part that ``is_settled``, and those whose shells around one ``centre`` prove a link.
-    """
-    regrouped = sets.join(parts, "key", "left").withColumn("family", F.coalesce("part", "family"))
-    places = _places(regrouped).drop("is_settled").join(parts, "key", "left").fillna({"is_settled": False})
-    places = store(places.selectExpr("*", "if(is_settled, first_block, block) AS unit"), "places")
-    blocks_of = places.select("unit", "block").distinct()
-    shells = places.where("shell IS NOT NULL").select("unit", "centre", "shell").distinct()
-    pairs = (
-        _sharing_pairs(postings, places.selectExpr("key", "unit AS block"))
-        .toDF("unit", "other_unit")
-        .join(shells, "unit", "left")
-        .join(shells.toDF("other_unit", "other_centre", "other_shell"), "other_unit", "left")
-        .where("(centre = other_centre AND shell + other_shell >= 0) IS NOT TRUE")
-        .join(blocks_of, "unit")
-        .join(blocks_of.toDF("other_unit", "other"), "other_unit")
-    )
-    return _links(sets, places, pairs.select("block", "other"), threshold)
-
-
 def typical_set(sample: list[np.ndarray]) -> np.ndarray:
     """The shingles that most sets of the sample have."""
     shingles, counts = np.unique(np.concatenate(sample), return_counts=True)
@@ -190,7 +237,7 @@ def _shells(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _proven_links(members: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The links that shells prove, counted shell by shell, and the shells as parts.
+    """The links that shells prove, counted shell by shell, and the ``centre`` and ``shell`` of the keys in any.
 
     Whatever has such a link has one to the first key of the innermost shell, which so connects them all.
     """
@@ -206,17 +253,33 @@ def _proven_links(members: DataFrame, threshold: Fraction) -> tuple[DataFrame, D
     parts = shelled.selectExpr("*", "xxhash64(centre, shell) AS part", "shell >= 0 AS is_settled")
     counted, tied = "key, n_partners - if(is_settled, copies, 0), key", "greatest(key, hub), 0L, least(key, hub)"
     linked = store(salted_join(parts, partners, "part", "key"), "proven-links")
-    return linked.selectExpr(f"stack(2, {counted}, {tied}) AS (key, n_links, root)"), parts.drop("copies")
-
-
-def _connecting_links(sets: DataFrame, crowds: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """What each block of a crowd is connected to through the crowd's first block, and those components as parts."""
-    spokes = crowds.selectExpr("first_block AS block", "block AS other").where("block != other").distinct()
-    links = component_roots(_links(sets, crowds, spokes, threshold).where("root < key"))
-    connected = links.unionByName(links.selectExpr("root AS key", "root").distinct())
-    # The complement keeps a component apart from what is left of the family that the same key leads.
-    no_shell = "bigint(NULL) AS centre", "bigint(NULL) AS shell"
-    return links, connected.selectExpr("key", "~root AS part", "true AS is_settled", *no_shell)
+    return linked.selectExpr(f"stack(2, {counted}, {tied}) AS (key, n_links, root)"), shelled.drop("copies")
+
+
+def _grounds_by_component(crowd: DataFrame, roots: DataFrame) -> DataFrame:
+    """A component is a part once it fills a block. Smaller ones would only multiply the blocks."""
+    rooted = crowd.select("key", "n_shingles", "all_aloof").join(roots, "key", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "key"))
+    sized = with_totals(rooted, ["root"], salt_of(crowd, "key"), load=f"sum({_LOAD})")
+    component = f"if(load >= {BLOCK_DOCUMENTS.of(crowd)}, root, NULL) AS component"
+    return store(sized.selectExpr("key", "all_aloof", component), "crowd-parts")
+
+
+def _connect(crowd: DataFrame, postings: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The ``root`` of each key that rounds of spokes connect to a smaller one, and the grounds that this gives."""
+    crowd = store(crowd, "crowds")
+    postings = store(postings.join(crowd, "key", "left_semi"), "crowd-postings")
+    roots, grounds = crowd.selectExpr("key", "key AS root").where("false"), crowd.select("key", "all_aloof")
+    reach, n_merged = 1, 0
+    while True:
+        division = _Division.of(crowd, postings, grounds)
+        if (spokes := store(division.spokes(reach), "spokes")).isEmpty():
+            return roots, grounds
+        links = _links(crowd, division.places, spokes, threshold).where("root < key").select("key", "root")
+        roots = component_roots(links.union(roots))
+        if n_merged == (n_merged := roots.count()):
+            return roots, grounds
+        grounds, reach = _grounds_by_component(crowd, roots), reach * _REACH_GROWTH
 
 
 def verified_links(sets: DataFrame, postings: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
@@ -229,16 +292,19 @@ def verified_links(sets: DataFrame, postings: DataFrame, threshold: Fraction, co
         sets: a stored table of ``key, family, copies, is_aloof, n_shingles, shingles``.
         postings: a stored table of ``key`` and ``signature``, in which linked sets are sure to meet.
     """
-    places = store(_places(sets), "places")
-    crowds = places.where(_IS_CROWD)
-    if crowds.count() == 0:
-        return _links(sets, places, _sharing_pairs(postings, places), threshold)
-    members = sets.join(crowds, "key")
+    division, known = _Division.of(sets, postings), None
     if count_links:
-        known, parts = _proven_links(members.where("NOT is_aloof"), threshold)
+        crowded = division.places.where(f"n_blocks > {_CROWD_BLOCKS}")
     else:
-        known, parts = _connecting_links(sets, crowds, threshold)
-    aloof = members.where("is_aloof").join(parts, "key", "left_anti")
-    aloof = aloof.selectExpr("key", "xxhash64(family) AS part", "true AS is_settled")
-    parts = store(parts.unionByName(aloof, allowMissingColumns=True), "crowd-parts")
-    return _links_between_parts(sets, parts, postings, threshold).unionByName(known, allowMissingColumns=True)
+        held = division.holders.where(f"n_blocks > {_CROWD_BLOCKS}").selectExpr("own.first AS block").distinct()
+        crowded = division.places.join(held, "block")
+    if crowded.count():
+        crowd = sets.join(crowded, "key").selectExpr("*", "nullif(is_aloof, false) AS all_aloof")
+        if count_links:
+            known, shells = _proven_links(crowd.where("NOT is_aloof"), threshold)
+            grounds = shells.unionByName(crowd.where("is_aloof").select("key", "all_aloof"), allowMissingColumns=True)
+        else:
+            known, grounds = _connect(crowd.select(*sets.columns, "all_aloof"), postings, threshold)
+        division = _Division.of(sets, postings, grounds)
+    links = _links(sets, division.places, store(division.open_pairs(), "open-pairs"), threshold)
+    return links if known is None else links.unionByName(known, allowMissingColumns=True)

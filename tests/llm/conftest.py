@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from evenstep.llm.buckets import BUCKET_RECORDS, FAN_OUT
-from evenstep.llm.verification import BLOCK_DOCUMENTS
+from evenstep.llm.verification import BLOCK_DOCUMENTS, TILE_BLOCKS
 from evenstep.settings import Limits
 from tests.helpers import settings
 
@@ -19,6 +19,7 @@ def few_partitions(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Limits so low that small tables take the ways of large ones: many buckets, hops, split blocks, no broadcasts."""
-    limits = {BUCKET_RECORDS: 2000, FAN_OUT: 4, BLOCK_DOCUMENTS: 8, Limits.BROADCAST_BYTES: 100, Limits.GROUP_ROWS: 16}
+    limits = {BUCKET_RECORDS: 2000, FAN_OUT: 4, BLOCK_DOCUMENTS: 8, TILE_BLOCKS: 3}
+    limits |= {Limits.BROADCAST_BYTES: 100, Limits.GROUP_ROWS: 16}
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, **{limit.key: n for limit, n in limits.items()}}):
         yield

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 from fractions import Fraction
@@ -10,7 +11,7 @@ from evenstep.llm import queries, statements, verification
 from evenstep.llm.components import component_roots
 from evenstep.llm.jaccard import Similarity, drop_similar, find_similar
 from evenstep.llm.shingles import are_aloof, prefix_signatures
-from tests.helpers import assert_result, sample_dir
+from tests.helpers import assert_result, sample_dir, settings
 from tests.llm.made_up import ODD_TEXTS, documents, edited, lower_words, prose, sample_rows
 
 
@@ -96,7 +97,7 @@ def test_families_chains_ties_and_odd_texts_equal_brute_force(spark):
         " ".join(plain[4:]),
     ]
     rows = list(zip(random.Random(1).sample(range(-1000, 1000), len(texts)), texts))
-    result = find_similar(documents(spark, rows), Similarity(4, 0.85, class_bounds=(4, 25)))
+    result = find_similar(documents(spark, rows), Similarity(4, 0.85, class_bounds=(4, 25)), count_links=True)
     assert_result(result, brute_force(rows, 4, 85))
 
 
@@ -135,7 +136,7 @@ def test_the_links_of_a_crowd_are_counted_without_verifying_all_its_pairs(spark,
     base = prose("crowd", 300)
     texts = [*(edited(base, i, 1 + i % 2) for i in range(400)), *(edited(base, -i, 3 + i // 2) for i in range(1, 9))]
     rows = list(enumerate([texts[402], *texts, *texts[:20], prose("other", 50)]))
-    assert_result(find_similar(documents(spark, rows)), brute_force(rows, 5, 80))
+    assert_result(find_similar(documents(spark, rows), count_links=True), brute_force(rows, 5, 80))
     n_blocks = len(rows) // 8
     assert sum(n_pairs) < 6 * n_blocks
 
@@ -150,12 +151,61 @@ def test_filled_in_forms_just_under_the_threshold_are_not_compared_with_each_oth
     expected = brute_force(rows, 5, 80)
     assert {n_links for *_, n_links in expected} == {0, 1, 300}
     n_blocks = len(rows) // 8
-    assert_result(find_similar(documents(spark, rows)), expected)
+    assert_result(find_similar(documents(spark, rows), count_links=True), expected)
     assert n_pairs.pop() < n_blocks
     assert_result(drop_similar(documents(spark, rows)).select("doc_id"), {(row[2],) for row in expected})
     assert sum(n_pairs) < 4 * n_blocks
 
 
+def filled_forms(n_copies):
+    """A form of 300 words whose twelve fields each hold one of four values, and the values of each copy."""
+    values, words = np.random.default_rng(0).integers(4, size=(n_copies, 12)), [f"w{i}" for i in range(300)]
+    rows = []
+    for doc_id, own in enumerate(values):
+        words[10:290:24] = (f"field{i}value{value}" for i, value in enumerate(own))
+        rows.append((doc_id, " ".join(words)))
+    return rows, values
+
+
+def form_components(values, max_differences):
+    """Each field is in four shingles, so only the number of differing fields decides a link."""
+    roots = np.full(len(values), -1)
+    for first in range(len(values)):
+        pending = [first] if roots[first] < 0 else []
+        roots[pending] = first
+        while pending and len(left := np.flatnonzero(roots < 0)):
+            reached = left[(values[left] != values[pending.pop()]).sum(axis=1) <= max_differences]
+            roots[reached] = first
+            pending += reached.tolist()
+    return [(doc_id, 297, int(root)) for doc_id, root in enumerate(roots)]
+
+
+def test_the_work_on_a_crowd_at_the_threshold_grows_in_proportion(spark, n_pairs):
+    work = []
+    for n_copies in (2500, 5000, 10_000):
+        rows, values = filled_forms(n_copies)
+        assert_result(find_similar(documents(spark, rows), Similarity(4, 0.85)), form_components(values, 6))
+        work.append(sum(n_pairs) - sum(work))
+    print(work)
+    assert all(0 < after <= 2.5 * before for before, after in pairwise(work))
+
+
+def test_a_thinly_linked_crowd_takes_several_rounds_and_loses_no_link(spark, n_pairs):
+    rows, values = filled_forms(700)
+    strays = np.random.default_rng(1).integers(4, 9, size=(12, 12))
+    strays[:, :6] = values[:12, :6]
+    for own in strays:
+        words = rows[0][1].split()
+        words[10:290:24] = (f"field{i}value{value}" for i, value in enumerate(own))
+        rows.append((len(rows), " ".join(words)))
+    expected = form_components(np.vstack([values, strays]), 5)
+    with settings(spark, {verification.BLOCK_DOCUMENTS.key: 8, verification.TILE_BLOCKS.key: 3}):
+        assert_result(find_similar(documents(spark, rows), Similarity(4, 0.87)), expected)
+    print(n_pairs)
+    assert len({root for *_, root in expected}) > 10
+    assert len(n_pairs) > 2 and sum(n_pairs) < math.comb(len(rows) // 8, 2)
+
+
 def test_repeated_and_missing_ids(spark):
     text = prose("twin", 100)
     docs = documents(spark, [(4, text), (4, text), (None, edited(text, 0, 1)), (None, "alone"), (9, None), (9, None)])
@@ -176,3 +226,5 @@ def test_components_of_a_long_shuffled_chain(spark):
 
 def test_the_sample_corpus_equals_its_statement(spark):
     assert_result(queries.near_duplicates(spark, sample_dir()), sample_rows(statements.NEAR_DUPLICATES))
+    counted = queries.near_duplicates(spark, sample_dir(), count_links=True)
+    assert_result(counted, sample_rows(statements.NEAR_DUPLICATES_WITH_LINKS))
