@@ -1,6 +1,7 @@
 """Line-first quality rules: remove the lines that are not prose, then reject the documents that lose too much.
 
-Everything here is a Spark SQL expression on one row, so a corpus is judged in one scan, without a shuffle.
+Everything here is Spark SQL. A first scan counts in how many documents each line stands (see ``boilerplate``), and a
+second judges each row by itself.
 """
 
 import re
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenstep.llm import SPACES
+from evenstep.llm.boilerplate import line_hash, shared_lines, text_hash
+from evenstep.operators.lookups import Lookup
 
 _SYMBOLS = "#*$%&|<>"
 _SHOUTS = "!?"
@@ -30,6 +33,8 @@ class QualityRules:
         max_menu_item_words: a line of three or more separated items is a menu if they average no more words.
         navigation_labels: a line that is nothing but one of these is navigation.
         boilerplate_phrases: a line of at most ``notice_words`` words that contains one of these is boilerplate.
+        boilerplate_documents: so is any line that this many unrelated documents share. Copies of a text count once,
+            and its near copies do not make its lines boilerplate.
         max_loss_percent: a document is rejected if its failed lines hold more of its words' characters.
     """
 
@@ -64,6 +69,7 @@ class QualityRules:
         "uses cookies",
     )
     notice_words: int = 30
+    boilerplate_documents: int = 20
     max_loss_percent: int = 50
 
 
@@ -105,7 +111,7 @@ def _measure_line(line: Column, words: Column) -> Column:
     )
 
 
-def _failed_rule(line: Column, rules: QualityRules) -> Column:
+def _failed_rule(line: Column, shared: Column, rules: QualityRules) -> Column:
     """The first rule that a measured line fails, or null. A blank line fails none."""
     text, n_words, marks = line["text"], line["n_words"], line["marks"]
     n_separators = _count(marks, f"[{_MENU_SEPARATORS}]")
@@ -121,7 +127,7 @@ def _failed_rule(line: Column, rules: QualityRules) -> Column:
     return (
         F.when(n_words == 0, F.lit(None))
         .when(is_menu | is_label, "navigation")
-        .when(is_notice, "boilerplate")
+        .when(F.array_contains(shared, line_hash(text)) | is_notice, "boilerplate")
         .when(~has_sentence | is_noisy, "punctuation")
     )
 
@@ -146,13 +152,15 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
 
 def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """Each input ``row`` with its measures and its verdict."""
-    text, lines = F.col("text"), F.col("lines")
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce(text.cast("string"), F.lit("")).alias("text"))
+    text, lines, shared = F.expr("coalesce(string(row.text), '')"), F.col("lines"), F.col("shared")
+    rows = docs.select(F.struct("*").alias("row"))
+    boilerplate = Lookup.of(shared_lines(rows.select(text.alias("text")), rules.boilerplate_documents))
+    rows = boilerplate.join_to(rows.withColumn("document", text_hash(text)), ["document"], "left")
     rows = _settle(_settle(rows, lines=F.split(text, "\n")), words=F.transform(lines, _words))
     rows = _settle(rows, lines=F.zip_with(lines, "words", _measure_line), words=F.flatten("words"))
-    rows = _settle(rows, lines=F.transform(lines, lambda line: line.withField("rule", _failed_rule(line, rules))))
+    ruled = F.transform(lines, lambda line: line.withField("rule", _failed_rule(line, shared, rules)))
     rows = _settle(
-        _with_repeat_words(rows),
+        _with_repeat_words(_settle(rows, lines=ruled)),
         filled=F.filter(lines, lambda line: line["n_words"] > 0)["text"],
         failed=F.filter(lines, lambda line: line["rule"].isNotNull()),
     )

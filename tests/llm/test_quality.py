@@ -1,11 +1,16 @@
+import math
 import re
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
+
+import pytest
 
 from evenstep.llm import quality, queries
 from tests.helpers import assert_result, final_plan, rows_of, sample_dir
-from tests.llm.made_up import ODD_TEXTS, by_id, documents, prose, sample_rows, words_of
+from tests.llm.made_up import ODD_TEXTS, by_id, documents, edited, prose, sample_rows, words_of
 
 BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
+BLANKS = " \t\v\f\r"
 
 
 def measures(doc_id, text):
@@ -18,6 +23,58 @@ def measures(doc_id, text):
     return doc_id, len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), n_repeat, failed
 
 
+def lot(line):
+    return -math.log((zlib.crc32(line[:24].encode()) + 1) / 2**32) / len(line.encode()) ** 2
+
+
+def shared_lines(texts, min_documents):
+    settings = defaultdict(Counter)
+    for text in set(texts):
+        lines = {line.strip(BLANKS) for line in (text or "").split("\n")} - {""}
+        drawn = sorted(lines, key=lot)[:2]
+        for line in lines:
+            settings[line][next((other[:24] for other in drawn if other != line), None)] += 1
+    return {line for line, own in settings.items() if own.total() >= max(min_documents, 2 * max(own.values()))}
+
+
+def fails(line, shared, rules):
+    n_words, n_separators = len(words_of(line)), len(re.findall("[|»›·•>]", line))
+    is_menu = n_separators >= 2 and n_words - n_separators <= 4 * (n_separators + 1)
+    is_label = re.sub(r"\A\W+|\W+\Z", "", line.lower(), flags=re.ASCII) in rules.navigation_labels
+    is_notice = any(re.search(rf"{phrase}\b", line.lower()) for phrase in rules.boilerplate_phrases)
+    ends = [word.rstrip("\"'”’»)]").endswith(tuple(".!?…。！？؟।")) for word in words_of(line)]
+    is_prose = any(ends if n_words >= 20 else ends[-1:])
+    is_noisy = len(re.findall("[#*$%&|<>]|[!?]{2,}", line)) > max(2, n_words / 4)
+    is_stock = line.strip(BLANKS) in shared or n_words <= 30 and (is_label or is_notice)
+    return n_words > 0 and (is_menu or is_stock or is_noisy or not is_prose)
+
+
+def verdicts(rows, rules=quality.QualityRules()):
+    shared = shared_lines((text for _, text in rows), rules.boilerplate_documents)
+    for doc_id, text in rows:
+        clean = "\n".join(line for line in (text or "").split("\n") if not fails(line, shared, rules))
+        _, _, word_chars, *_, base_failed = measures(doc_id, text)
+        yield doc_id, not base_failed and 2 * sum(map(len, words_of(clean))) >= word_chars, clean
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_lines_of_many_unrelated_documents_go_and_those_of_a_much_copied_text_stay(spark):
+    # The notices are made up.
+    notices = ["Alle Rechte bei der Redaktion.", "Suivez-nous partout.", "Síguenos cada día.", prose("licence", 40)]
+    rare, popular = "Only nineteen documents say this.", f"{prose('popular', 400)}\nA short last line."
+    texts = [f"{notices[i % 4]}\n{prose(i, 50 + i % 9)}\n {notices[0]}\r" for i in range(80)]
+    texts += [f"{prose(-i, 60)}\n{rare}" for i in range(1, 20)] * 2
+    texts += [*[popular] * 50, *(edited(popular, i, 4) for i in range(50)), *ODD_TEXTS, "\n".join(notices)]
+    rows = [*enumerate(texts), (None, texts[1]), (1, texts[1])]
+    result = quality.judge_documents(documents(spark, rows)).select("doc_id", "kept", "clean_text")
+    result = spark.createDataFrame(result.toArrow())
+    assert_result(result, verdicts(rows))
+    cleaned = by_id(result, "clean_text")
+    assert all(cleaned[i] == prose(i, 50 + i % 9) for i in range(80))
+    assert all(cleaned[i] == texts[i] for i in range(80, 168))
+    assert sum("A short last line." in cleaned[i] for i in range(168, 218)) > 40
+
+
 def test_measures_of_odd_repeated_and_very_long_rows(spark):
     half_repeated = " ".join(["a"] * 30 + [f"b{i}" for i in range(30)])
     texts = [*ODD_TEXTS, "a a a a", "a b\na b\n \n \na b \na b", half_repeated, f"a {half_repeated}"]
@@ -59,12 +116,18 @@ def test_an_empty_table(spark):
     assert quality.judge_documents(documents(spark, [])).isEmpty()
 
 
-def test_the_sample_corpus_keeps_its_clean_documents_in_one_native_scan(spark):
+def test_the_sample_corpus_is_cleaned_as_by_brute_force(spark):
+    rows, docs = sample_rows("SELECT doc_id, text FROM documents"), queries.read_documents(spark, sample_dir())
+    assert len(shared_lines((text for _, text in rows), 20)) > 3
+    assert_result(quality.judge_documents(docs).select("doc_id", "kept", "clean_text"), verdicts(rows))
+
+
+def test_the_sample_corpus_keeps_its_clean_documents_without_python_or_a_shuffle_of_texts(spark):
     result = queries.quality_verdicts(spark, sample_dir())
-    assert not re.search("Exchange|Python|Arrow", final_plan(result))
+    assert not re.search("(?<!Broadcast)Exchange|Python|Arrow", final_plan(result))
     assert_result(result.select(BASE), [measures(*row) for row in sample_rows("SELECT doc_id, text FROM documents")])
-    verdicts = by_id(result, "base_failed", "kept")
+    outcomes = by_id(result, "base_failed", "kept")
     labels = sample_rows("SELECT doc_id, quality FROM labels")
-    judged = [(good, verdicts[doc_id][1]) for doc_id, good in labels if not verdicts[doc_id][0]]
+    judged = [(good, outcomes[doc_id][1]) for doc_id, good in labels if not outcomes[doc_id][0]]
     assert all(kept for good, kept in judged if good)
     assert not any(kept for good, kept in judged if not good)
