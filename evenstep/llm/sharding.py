@@ -1,7 +1,8 @@
 """Shards of nearly equal bytes that are the leaves of a k-d tree over the documents' metadata.
 
 Each shard covers a box of the metadata space, so a reader that wants one language, source or range of lengths can
-skip most shards. All nodes of a level are split together, and only metadata is shuffled.
+skip most shards. Equal texts are one weighted point of that space, so no text can leak from one shard into another.
+All nodes of a level are split together, and only metadata is shuffled.
 """
 
 import math
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, TimestampType
 
 from evenstep.functions.sql import double, finite, named
-from evenstep.llm.frames import Keyed, salt_of, store, with_slots
+from evenstep.llm.frames import Keyed, salted_join, store, with_slots
 from evenstep.operators.lookups import Lookup
-from evenstep.operators.skew import over, with_preceding, with_totals
+from evenstep.operators.skew import with_preceding
 from evenstep.workspace import materialize
 
 # What a document costs in a shard besides its text.
@@ -38,35 +39,34 @@ def _unit_points(points: DataFrame, n_dimensions: int) -> DataFrame:
     return points.withColumn("point", F.expr(f"array({scaled})"))
 
 
-def _with_copies_together(points: DataFrame, max_size: int) -> DataFrame:
-    """Move equal texts to the point of the ``first`` of them, and add each row's ``centre``.
-
-    A row goes to the side of a cut on which its centre lies, counted in bytes from the row's start. Copies that
-    together are no larger than ``max_size`` share one centre, so no cut parts them.
-    """
-    salt = salt_of(points, "key")
-    groups = with_totals(points, ["digest"], salt, first="min(key)", shared="min_by(point, key)", total="sum(size)")
-    unit = over(["digest", f"if(total <= {max_size}, first, key)"], ["key"])
-    centre = f"if(total <= {max_size}, total, size) / 2 - (row_number() {unit} - 1) * size AS centre"
-    return groups.selectExpr("key", "size", "text_crc32", "first", centre, "shared AS point")
+def _outsized(points: DataFrame, total_size: int, n_shards: int) -> list[int]:
+    """The keys of the points that outweigh an even share of what the heavier ones leave, the heaviest first."""
+    keys = []
+    for key, size in points.orderBy(F.desc("size"), "key").select("key", "size").take(n_shards - 1):
+        if size * (n_shards - len(keys)) <= total_size:
+            break
+        keys.append(key)
+        total_size -= size
+    return keys
 
 
 def _split(points: DataFrame, n_dimensions: int) -> DataFrame:
     """One level down the tree. A node is the ``n_leaves`` shards from ``shard`` on.
 
-    It is cut at the weighted median of its widest dimension; an odd number of leaves moves the cut in proportion.
-    The median is exact: ranges of the node are summed by separate tasks, and ties are ordered by key.
+    It is cut at the weighted median of its widest dimension; an odd number of leaves moves the cut in proportion, and
+    a point goes to the side on which its middle lies. The median is exact: ranges of the node are summed by separate
+    tasks, and ties are ordered by key.
     """
     widths = ", ".join(f"max(point[{i}]) - min(point[{i}])" for i in range(n_dimensions))
     nodes = points.groupBy("shard").agg(*named(node_size="sum(size)", widths=f"array({widths})"))
     nodes = nodes.selectExpr("shard", "node_size", "int(array_position(widths, array_max(widths))) AS widest")
     placed = Lookup.of(nodes).join_to(points, ["shard"]).selectExpr("*", "element_at(point, widest) AS coordinate")
     # The borders of the ranges come from a sample, so they are fixed before anything depends on them.
-    order = ["coordinate", "first", "key"]
+    order = ["coordinate", "key"]
     ranged = placed.repartitionByRange("shard", *order).withColumn("range", F.spark_partition_id())
     summed = with_preceding(materialize(ranged), ["shard"], order, "range", below=("sum", "size"))
     sides = summed.selectExpr(
-        "*", "int(n_leaves div 2) AS n_left", "below + centre < node_size / n_leaves * (n_leaves div 2) AS is_left"
+        "*", "int(n_leaves div 2) AS n_left", "(2BD * below + size) * n_leaves < 2BD * node_size * n_left AS is_left"
     )
     return sides.selectExpr(
         *points.drop("shard", "n_leaves").columns,
@@ -75,52 +75,77 @@ def _split(points: DataFrame, n_dimensions: int) -> DataFrame:
     )
 
 
-def _assign(keyed: Keyed, dimensions: Sequence[str], n_shards: int | None, target_bytes: int | None) -> DataFrame:
+def _leaves(points: DataFrame, n_dimensions: int, total_size: int, n_shards: int) -> DataFrame:
+    """The ``shard`` of each ``group``. An outsized group gets one of the last shards, and the tree has the others."""
+    outsized = _outsized(points, total_size, n_shards)
+    own_shards = [(key, n_shards - 1 - rank) for rank, key in enumerate(outsized)]
+    own_shards = F.broadcast(points.sparkSession.createDataFrame(own_shards, "key long, shard int"))
+    n_leaves, divided = n_shards - len(outsized), points.join(own_shards, "key", "left_anti") if outsized else points
+    # As a bare constant, the root's number would be folded out of the join to its node.
+    divided = _unit_points(divided, n_dimensions).selectExpr("*", "int(size < 0) AS shard", f"{n_leaves} AS n_leaves")
+    for _ in range((n_leaves - 1).bit_length()):
+        divided = store(_split(divided, n_dimensions), "shard-level")
+    leaves = divided.select("group", "shard")
+    return leaves.union(points.join(own_shards, "key").select("group", "shard")) if outsized else leaves
+
+
+def _assign(
+    keyed: Keyed, dimensions: Sequence[str], n_shards: int | None, target_bytes: int | None, group_copies: bool
+) -> DataFrame:
     if (n_shards is None) == (target_bytes is None) or (n_shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("give at least one dimension, and either a positive n_shards or positive target_bytes")
     fields = keyed.rows.schema["row"].dataType
     text = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
-    points = keyed.rows.select(
+    rows = keyed.rows.select(
         "key",
         (F.length(text).cast("long") + _ROW_BYTES).alias("size"),
         F.crc32(text).alias("text_crc32"),
-        F.struct(F.length(text), F.crc32(text), F.xxhash64(text)).alias("digest"),
+        # Different texts with one hash merely share a shard.
+        (F.xxhash64(text) if group_copies else F.col("key")).alias("group"),
         F.array(*(_coordinate(F.col("row")[name], fields[name].dataType) for name in dimensions)).alias("point"),
     )
-    points = store(points, "shard-points")
-    total_size, max_size = (size or 0 for size in points.agg(F.sum("size"), F.max("size")).first())
-    points = _unit_points(store(_with_copies_together(points, max_size), "shard-points"), len(dimensions))
-    n_leaves = n_shards or max(1, math.ceil(total_size / target_bytes))
-    points = points.selectExpr("*", "0 AS shard", f"{n_leaves} AS n_leaves")
-    for _ in range((n_leaves - 1).bit_length()):
-        points = store(_split(points, len(dimensions)), "shard-level")
-    return with_slots(points.select("key", "size", "text_crc32", "shard"), "shard", ["key"])
+    rows = store(rows, "shard-rows")
+    points = rows.groupBy("group").agg(*named(size="sum(size)", point="min_by(point, key)", key="min(key)"))
+    total_size = rows.agg(F.sum("size")).first()[0] or 0
+    n_shards = n_shards or max(1, math.ceil(total_size / target_bytes))
+    leaves = _leaves(store(points, "shard-points"), len(dimensions), total_size, n_shards)
+    placed = salted_join(rows, leaves, "group", "key").select("key", "size", "text_crc32", "shard")
+    return with_slots(store(placed, "shard-members"), "shard", ["key"])
 
 
 def assign_shards(
-    docs: DataFrame, dimensions: Sequence[str], n_shards: int | None = None, target_bytes: int | None = None
+    docs: DataFrame,
+    dimensions: Sequence[str],
+    n_shards: int | None = None,
+    target_bytes: int | None = None,
+    group_copies: bool = True,
 ) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``size``, ``text_crc32``, its ``shard`` and its gapless ``slot`` there.
 
-    The tree has ``n_shards`` leaves, or as many as bring them down to ``target_bytes``. A document's size is its UTF-8
-    bytes plus eight, and a shard misses the mean by about one document at most; with very few or very long documents
-    some shards stay empty. Rows with equal metadata are divided like any others, so a hot source cannot swell a shard.
-    Equal texts all take the metadata of the first of them. They are parted only if a cut falls among them and together
-    they are larger than the largest document.
+    There are ``n_shards`` shards, or as many as bring their mean down to ``target_bytes``. A document's size is its
+    UTF-8 bytes plus eight. Equal texts form one group, with the metadata of the first, and no group is ever parted;
+    without ``group_copies`` every row is a group. A group that is larger than a shard should be gets one to itself. The
+    other shards miss their mean by about their largest group at most, and with very few groups some stay empty. Groups
+    with equal metadata are divided like any others, so a hot source cannot swell a shard.
 
     A null text is empty, a missing number counts as the lowest, and a null category is one more category. Repeated
     rows and rows without an id each get a slot.
     """
     keyed = Keyed.of(docs)
-    return keyed.with_ids(_assign(keyed, dimensions, n_shards, target_bytes))
+    return keyed.with_ids(_assign(keyed, dimensions, n_shards, target_bytes, group_copies))
 
 
 def write_shards(
-    docs: DataFrame, path: str, dimensions: Sequence[str], n_shards: int | None = None, target_bytes: int | None = None
+    docs: DataFrame,
+    path: str,
+    dimensions: Sequence[str],
+    n_shards: int | None = None,
+    target_bytes: int | None = None,
+    group_copies: bool = True,
 ) -> None:
     """Write the shards of ``assign_shards`` to the new folder ``path``: Parquet rows of ``slot`` and ``document``."""
     keyed = Keyed.of(docs)
-    places = _assign(keyed, dimensions, n_shards, target_bytes).select("key", "shard", "slot")
+    places = _assign(keyed, dimensions, n_shards, target_bytes, group_copies).select("key", "shard", "slot")
     placed = Lookup.of(places).join_to(keyed.rows, ["key"]).selectExpr("shard", "slot", "row AS document")
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)

@@ -1,4 +1,6 @@
+import random
 import zlib
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
@@ -27,7 +29,38 @@ def test_a_hot_source_ties_nulls_and_repeats_are_divided_evenly(spark):
     rows = [(i, f"{max(i, 150):400}", "en", "hot", 400) for i in range(300)]
     rows += [(300 + i, text, None, f"s{i}", None) for i, text in enumerate(ODD_TEXTS)]
     rows += [(None, "no id", "de", None, -(2**63)), rows[0], (2**63 - 1, "last", "de", None, 2**63 - 1)]
-    assert_even_and_gapless(assign_shards(documents(spark, rows), ["lang", "source", "n_chars"], n_shards=5), rows, 5)
+    result = assign_shards(documents(spark, rows), ["lang", "source", "n_chars"], n_shards=5, group_copies=False)
+    assert_even_and_gapless(result, rows, 5)
+
+
+def sequential_tree(points, first_shard, n_leaves):
+    """The shard of each key of ``points``, which are coordinates, a key and a weight."""
+    if n_leaves == 1 or not points:
+        return {key: first_shard for _, key, _ in points}
+    widths = [max(axis) - min(axis) for axis in zip(*(place for place, _, _ in points))]
+    points = sorted(points, key=lambda point: (point[0][widths.index(max(widths))], point[1]))
+    n_left, cut, below = n_leaves // 2, 0, 0
+    while cut < len(points) and (below + points[cut][2] / 2) * n_leaves < sum(w for *_, w in points) * n_left:
+        below, cut = below + points[cut][2], cut + 1
+    left = sequential_tree(points[:cut], first_shard, n_left)
+    return left | sequential_tree(points[cut:], first_shard + n_left, n_leaves - n_left)
+
+
+def test_groups_of_any_size_are_never_parted_and_the_shards_equal_a_sequential_tree(spark):
+    draw = random.Random(0)
+    texts = [*["a third of all rows" * 9] * 250, *["a large group" * 9] * 30]
+    texts += [f"{i % 390:{1 + i % 390}}" for i in range(470)]
+    rows = [(i, text, None, None, int(draw.paretovariate(2) * 10)) for i, text in enumerate(draw.sample(texts, 750))]
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[1]].append(row)
+    points = [((own[0][0], own[0][4]), own[0][0], len(own) * (len(text) + 8)) for text, own in groups.items()]
+    points.remove(outsized := max(points, key=lambda point: point[2]))
+    ranges = [(min(axis), max(axis) - min(axis)) for axis in zip(*(place for place, _, _ in points))]
+    points = [([(x - low) / width for x, (low, width) in zip(place, ranges)], *rest) for place, *rest in points]
+    shards = sequential_tree(points, 0, 6) | {outsized[1]: 6}
+    result = assign_shards(documents(spark, rows), ["doc_id", "n_chars"], n_shards=7)
+    assert by_id(result, "shard") == {row[0]: shards[groups[row[1]][0][0]] for row in rows}
 
 
 def test_leaves_are_boxes_cut_along_the_widest_dimension(spark):
