@@ -34,6 +34,11 @@ class BloomFilter:
     blocks: DataFrame
     n_blocks: int
 
+    @staticmethod
+    def max_blocks(rows: DataFrame) -> int:
+        """The most blocks that the session of ``rows`` may broadcast."""
+        return max(1, Limits.BROADCAST_BYTES.of(rows) // _BLOCK_BYTES)
+
     @staticmethod
     def of(members: DataFrame, value: str, bits_per_value: int = 16) -> "BloomFilter":
         """The filter of the column ``value``; 16 bits a value let about one stranger in a thousand pass.
@@ -41,7 +46,7 @@ class BloomFilter:
         A filter never outgrows the broadcast limit. More members then let more strangers pass, but none is ever missed.
         """
         wanted = math.ceil(members.count() * bits_per_value / _BLOCK_BITS)
-        n_blocks = max(1, min(wanted, Limits.BROADCAST_BYTES.of(members) // _BLOCK_BYTES))
+        n_blocks = max(1, min(wanted, BloomFilter.max_blocks(members)))
         words = (F.expr(f"bit_or({_bit(value, i)}) AS {name}") for i, name in enumerate(_WORDS))
         return BloomFilter(materialize(members.groupBy(F.expr(_block(value, n_blocks))).agg(*words)), n_blocks)
 

@@ -58,9 +58,10 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return style_tree.extract_main_text(read_pages(spark, data_dir))
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicates(spark: SparkSession, data_dir: str, count_links: bool = False) -> DataFrame:
     """Every document's group of near copies: four-word shingles with a Jaccard similarity of at least 0.85."""
-    return jaccard.find_similar(read_documents(spark, data_dir), jaccard.Similarity(shingle_words=4, threshold=0.85))
+    similarity = jaccard.Similarity(shingle_words=4, threshold=0.85)
+    return jaccard.find_similar(read_documents(spark, data_dir), similarity, count_links)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +84,17 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
-    """Whether each page is allowed by ``URL_RULES`` or, where none fits, by its absence from the ``listed`` URLs."""
+def crawl_list(listed: DataFrame) -> url_filter.UrlList:
+    """``URL_RULES`` together with the ``listed`` URLs, which are blocked where no rule fits."""
     rows = ", ".join(map(str, URL_RULES))
-    rules = pages.sparkSession.sql(f"SELECT * FROM VALUES {rows} AS rules(host, path, verdict)")
-    return url_filter.judge_urls(pages, rules, listed)
+    return url_filter.UrlList.of(listed.sparkSession.sql(f"VALUES {rows} AS rules(host, path, verdict)"), listed)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, list_dir: str | None = None) -> DataFrame:
+    """Whether each page is allowed by the ``UrlList`` that is stored in ``list_dir``, by default by ``URL_RULES``."""
+    no_urls = spark.sql("SELECT string(NULL) AS url WHERE false")
+    url_list = url_filter.UrlList.load(spark, list_dir) if list_dir else crawl_list(no_urls)
+    return url_filter.judge_urls(read_pages(spark, data_dir), url_list)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

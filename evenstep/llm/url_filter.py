@@ -2,10 +2,13 @@
 
 Each URL yields a few lookup keys: its canonical form, and the host suffixes and path prefixes that a rule could name.
 A blocked Bloom filter of all listed keys discards nearly all of them where they are read. Only possible hits go on to
-an exact hash join with the list, which removes the false positives.
+an exact hash join with the list, which removes the false positives. A list is compiled once, and can be stored with
+its filter for every later crawl.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenstep.functions.sql import named
@@ -42,12 +45,61 @@ def _whole_key(url: Column) -> Column:
     return F.concat(F.lit(_WHOLE), canonical(url))
 
 
-def _lookup_keys(urls: DataFrame, entries: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class UrlList:
+    """Rules and blocked URLs, compiled: their ``entries``, a ``filter`` of those, and the shapes that the rules have."""
+
+    entries: DataFrame
+    filter: BloomFilter
+    label_counts: list[int]
+    path_lengths: list[int]
+
+    @staticmethod
+    def of(rules: DataFrame, listed: DataFrame, bits_per_entry: int = 16) -> "UrlList":
+        """Compile a list.
+
+        Args:
+            rules: rows of ``host``, ``path`` and ``verdict`` (``allow`` or ``block``). A rule fits its host and all
+                subdomains, if the URL's path starts with the rule's. The longest fitting rule decides; between equally
+                long ones, blocking wins. A rule without a host is ignored, and one without a path fits every path.
+            listed: a column ``url`` of pages to block, in any spelling. It decides where no rule fits.
+        """
+        entries = store(_entries(rules, listed), "url-list")
+        if not entries.where(f"greatest(n_labels, path_length) > {_MAX_RULE_LENGTH}").isEmpty():
+            raise ValueError(f"the host and the path of a rule may each have {_MAX_RULE_LENGTH} characters")
+        shapes = entries.agg(F.collect_set("n_labels"), F.collect_set("path_length")).first()
+        return UrlList(entries, BloomFilter.of(entries, "lookup", bits_per_entry), *map(sorted, shapes))
+
+    def save(self, path: str) -> None:
+        """Store the list in the new folder ``path``. Its ``outline`` comes last, so half a list cannot be loaded."""
+        self.entries.write.parquet(f"{path}/entries")
+        self.filter.blocks.write.parquet(f"{path}/filter")
+        outline = f"{self.filter.n_blocks}", _integers(self.label_counts), _integers(self.path_lengths)
+        row = self.entries.sparkSession.range(1, numPartitions=1).selectExpr(*outline)
+        row.toDF("n_blocks", "label_counts", "path_lengths").write.parquet(f"{path}/outline")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "UrlList":
+        """The list that ``save`` left at ``path``. Its filter is built anew only if this session may not broadcast it."""
+        n_blocks, *shapes = spark.read.parquet(f"{path}/outline").first()
+        entries, stored = spark.read.parquet(f"{path}/entries"), spark.read.parquet(f"{path}/filter")
+        fits = n_blocks <= BloomFilter.max_blocks(entries)
+        return UrlList(entries, BloomFilter(stored, n_blocks) if fits else BloomFilter.of(entries, "lookup"), *shapes)
+
+
+def read_listed_urls(spark: SparkSession, path: str) -> DataFrame:
+    """The ``url`` on each line of the text files at ``path``. It may lack its scheme, and ``#`` begins a comment line."""
+    lines = spark.read.text(path).selectExpr(r"btrim(value, ' \t\uFEFF') AS url").where("url RLIKE '^[^#]'")
+    return lines.selectExpr(r"if(url RLIKE r'\A[\w+.-]+://', url, 'http://' || url) AS url")
+
+
+def _integers(values: list[int]) -> str:
+    return f"cast(array({', '.join(map(str, values))}) AS array<int>)"
+
+
+def _lookup_keys(urls: DataFrame, url_list: UrlList) -> DataFrame:
     """Each ``key`` with every ``lookup`` under which it could be listed; only shapes that some rule has are tried."""
-    if not entries.where(f"greatest(n_labels, path_length) > {_MAX_RULE_LENGTH}").isEmpty():
-        raise ValueError(f"the host and the path of a rule may each have {_MAX_RULE_LENGTH} characters")
-    shapes = entries.agg(F.collect_set("n_labels"), F.collect_set("path_length")).first()
-    label_counts, path_lengths = (f"cast(array({', '.join(map(str, sorted(own)))}) AS array<int>)" for own in shapes)
+    label_counts, path_lengths = _integers(url_list.label_counts), _integers(url_list.path_lengths)
     parts = urls.selectExpr("*", "split(host, '[.]') AS labels").selectExpr(
         "key",
         "url",
@@ -58,27 +110,19 @@ def _lookup_keys(urls: DataFrame, entries: DataFrame) -> DataFrame:
     return parts.select("key", F.explode(F.array_append(by_rule, _whole_key(F.col("url")))).alias("lookup")).dropna()
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, bits_per_entry: int = 16) -> DataFrame:
+def judge_urls(pages: DataFrame, url_list: UrlList) -> DataFrame:
     """For each row of ``pages`` (``page_id``, ``url``): ``page_id, host, path, rule, verdict, is_listed``.
 
-    Args:
-        rules: rows of ``host``, ``path`` and ``verdict`` (``allow`` or ``block``). A rule fits its host and all
-            subdomains, if the URL's path starts with the rule's. The longest fitting rule decides; between equally long
-            ones, blocking wins. A rule without a host is ignored, and one without a path fits every path.
-        listed: a column ``url`` of pages to block, in any spelling. It decides where no rule fits.
-
-    Everything else is allowed, also a null URL or one without ``://``, whose host and path are empty. Repeated rows
-    and rows without an id are each judged.
+    What the list does not decide is allowed, also a null URL or one without ``://``, whose host and path are empty. A
+    URL may be of any length. Repeated rows and rows without an id are each judged.
     """
     keyed = Keyed.of(pages.select("page_id", "url"), "page_id", "url")
     url = F.col("row.url")
     urls = keyed.rows.select("key", url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
-    entries = store(_entries(rules, listed), "url-list")
-
-    hits = BloomFilter.of(entries, "lookup", bits_per_entry).possible_members(_lookup_keys(urls, entries), "lookup")
+    hits = url_list.filter.possible_members(_lookup_keys(urls, url_list), "lookup")
     # One rule may fit most pages, so its hits are divided, and it is copied to each part.
     hits = store(hits.selectExpr("*", f"{salt_of(pages, 'key')} AS part"), "url-hits")
-    confirmed = hits.select("lookup", "part").distinct().join(entries.hint("shuffle_hash"), "lookup")
+    confirmed = hits.select("lookup", "part").distinct().join(url_list.entries.hint("shuffle_hash"), "lookup")
     matches = hits.join(confirmed.hint("shuffle_hash"), ["lookup", "part"])
     best = matches.groupBy("key").agg(
         *named(best="max(struct(coalesce(length(rule), -1), verdict, rule))", is_listed="bool_or(rule IS NULL)")
