@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from evenstep.llm.arrays import Batches, blocks
 from evenstep.llm.merge_tree import Merger, merge_table
-from evenstep.llm.splitting import Splitter
+from evenstep.llm.splitting import Splitter, recent_characters
 from evenstep.llm.words import WordEncoder, Words
 
 # The usual pieces of byte-level vocabularies: contractions; letters, digits or other signs after an optional space;
@@ -35,7 +35,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     Each match of ``pattern`` is encoded on its own, however long it is. There are no special tokens. A null or empty
     text has no ids, bytes that are not UTF-8 become U+FFFD, and of equal pairs the leftmost is merged first.
     """
-    split = Splitter(pattern)
+    split = Splitter(pattern, recent_characters())
     vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, merge_table(ranks)))
 
     def encode_blocks(batches: Batches) -> Batches:

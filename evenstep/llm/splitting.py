@@ -20,26 +20,28 @@ _UNASSIGNED = chr(0xFFFF)
 
 
 @cache
-def _recent_code_points() -> np.ndarray:
-    """The code points that are assigned in the Unicode of ``regex`` but not in that of tiktoken, in order."""
+def recent_characters() -> str:
+    """A character class of the code points that are assigned in the Unicode of ``regex`` but not in tiktoken's."""
     characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
     assigned = regex.sub(r"[\p{Cn}\p{Co}]+", "", characters)
     # With the bytes as its only tokens, an encoding returns just the text that its pattern matches.
     byte_ranks = {bytes([byte]): byte for byte in range(256)}
     unknown = tiktoken.Encoding("unassigned", pat_str=r"\p{Cn}", mergeable_ranks=byte_ranks, special_tokens={})
-    return np.fromiter(map(ord, bytes(unknown.encode_ordinary(assigned)).decode()), np.int64)
+    recent = np.unique([*map(ord, bytes(unknown.encode_ordinary(assigned)).decode()), ord(_UNASSIGNED)])
+    runs = np.split(recent, run_starts(recent - np.arange(len(recent)))[1:])
+    return f"[{''.join(f'{chr(run[0])}-{chr(run[-1])}' for run in runs)}]"
 
 
 class Splitter:
-    """A function from a column of UTF-8 bytes to the lists of the matches of ``pattern``."""
+    """A function from a column of UTF-8 bytes to the lists of the matches of ``pattern``.
 
-    def __init__(self, pattern: str) -> None:
-        self._pattern = regex.compile(pattern)
+    It is handed the ``recent_characters``, since a cached function cannot travel to executors that lack this package.
+    """
+
+    def __init__(self, pattern: str, recent: str) -> None:
+        self._pattern, self._recent = regex.compile(pattern), recent
         if self._pattern.groups:
             raise ValueError("the split pattern must not have capturing groups")
-        recent = np.union1d(_recent_code_points(), [ord(_UNASSIGNED)])
-        runs = np.split(recent, run_starts(recent - np.arange(len(recent)))[1:])
-        self._recent = f"[{''.join(f'{chr(run[0])}-{chr(run[-1])}' for run in runs)}]"
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         has_recent = pc.match_substring_regex(texts.view(pa.string()), self._recent).to_pylist()
