@@ -41,13 +41,18 @@ _BASE_UNIT, _SCORE_UNIT = 2.0**-32, 2.0**-20
 
 @dataclass(frozen=True)
 class PitmanYor:
-    """The prior of every restaurant, and how long to sample: ``burn_in`` seatings are discarded, ``n_samples`` used."""
+    """The prior of every restaurant, and how long to sample: ``burn_in`` seatings are discarded, ``n_samples`` used.
+
+    A dish of up to ``exact_customers`` is reseated from its exact conditional, at a cost that grows with the square of
+    the largest such dish, and a larger one from that conditional's normal limit. None makes every draw exact.
+    """
 
     discount: float = 0.75
     strength: float = 1.0
     burn_in: int = 3
     n_samples: int = 3
     seed: int = 0
+    exact_customers: int | None = 512
 
     def __post_init__(self) -> None:
         if not 0 < self.discount < 1 or self.strength <= 0:
@@ -55,6 +60,10 @@ class PitmanYor:
         if self.burn_in < 0 or self.n_samples < 1:
             raise ValueError("at least one seating must be used")
 
+    def seating(self) -> Seating:
+        """The Gibbs step of one restaurant."""
+        return Seating(self.discount, self.strength, self.exact_customers)
+
 
 class _Totals(NamedTuple):
     """Corpus-wide counts for each word of a tile.
@@ -181,7 +190,7 @@ def _seat_parent(
     tiles: DataFrame, tables: DataFrame, before: _Parent, model: PitmanYor, sweep: int, buckets: Buckets
 ) -> _Sample:
     """Add up the seating ``tables`` per word, and reseat the customers that it sends to the parent restaurant."""
-    seating, is_last = Seating(model.discount, model.strength), sweep + 1 == model.burn_in + model.n_samples
+    seating, is_last = model.seating(), sweep + 1 == model.burn_in + model.n_samples
 
     def report(tile: int, inbox: Inbox) -> Batches:
         (own_tables,), (words, *fixed), (*ends, _) = inbox.whole(1), inbox.whole(3), inbox.whole(3)
@@ -217,7 +226,7 @@ def _seat_parent(
 
 def _seat_contexts(tiles: DataFrame, before: _Sample, model: PitmanYor, sweep: int, buckets: Buckets) -> DataFrame:
     """Reseat every dish of every context restaurant."""
-    seating, parent = Seating(model.discount, model.strength), before.parent
+    seating, parent = model.seating(), before.parent
 
     def reseat(tile: int, inbox: Inbox) -> Batches:
         words, (context, dish, customers), (tables,) = inbox.whole(3)[0], inbox.whole(3), inbox.whole(1)

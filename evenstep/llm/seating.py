@@ -5,12 +5,15 @@ customers at t tables weigh S(c, t) together, a generalised Stirling number (Teh
 each table: (strength + discount * tables so far) * the parent's probability of the dish.
 """
 
+from collections.abc import Iterator
+from itertools import count, islice
+
 import numpy as np
 
 from evenstep.llm.arrays import scramble
 
-# Up to this many customers the draw is from the exact conditional; beyond, from its normal limit.
-_EXACT_CUSTOMERS = 512
+# Up to this many customers the Stirling numbers are kept in a table; beyond, they are computed row by row.
+_TABULATED = 512
 _FIXED_POINT_STEPS = 24
 
 
@@ -20,10 +23,14 @@ def _uniform(seeds: np.ndarray) -> np.ndarray:
 
 
 class Seating:
-    """Draws table counts for restaurants with one ``discount`` and ``strength``."""
+    """Draws table counts for restaurants with one ``discount`` and ``strength``.
+
+    A dish of over ``exact_customers`` is drawn from the normal limit of its conditional; with None, no dish is.
+    """
 
-    def __init__(self, discount: float, strength: float) -> None:
+    def __init__(self, discount: float, strength: float, exact_customers: int | None) -> None:
         self._discount, self._strength = discount, strength
+        self._exact_customers = np.inf if exact_customers is None else max(exact_customers, 1)
         self._log_stirling = np.zeros((1, 1))
 
     def draw(
@@ -43,15 +50,21 @@ class Seating:
         def opening(dishes: np.ndarray, n_open: np.ndarray) -> np.ndarray:
             return (base[dishes] + self._discount * n_open) * (parent[dishes] + gain * (n_open - 1))
 
-        several = np.flatnonzero(customers > 1)
-        widths = 1 << np.frexp(customers[several] - 1)[1].astype(np.int64)
-        for width in np.unique(widths[widths <= _EXACT_CUSTOMERS])[::-1].tolist():
-            dishes = several[widths == width]
-            log_weights = self._stirling_up_to(width)[customers[dishes], 1 : width + 1]
-            log_weights[:, 1:] += np.log(opening(dishes[:, None], np.arange(1, width))).cumsum(axis=1)
+        def seat_exactly(dishes: np.ndarray, log_weights: np.ndarray) -> None:
+            log_weights[:, 1:] += np.log(opening(dishes[:, None], np.arange(1, log_weights.shape[1]))).cumsum(axis=1)
             cumulative = np.exp(log_weights - log_weights.max(axis=1, keepdims=True)).cumsum(axis=1)
             tables[dishes] += (cumulative < _uniform(seeds[dishes])[:, None] * cumulative[:, -1:]).sum(axis=1)
-        if len(crowded := several[widths > _EXACT_CUSTOMERS]):
+
+        several = np.flatnonzero((customers > 1) & (customers <= self._exact_customers))
+        widths = 1 << np.frexp(customers[several] - 1)[1].astype(np.int64)
+        for width in np.unique(widths[widths <= _TABULATED])[::-1].tolist():
+            dishes = several[widths == width]
+            seat_exactly(dishes, self._stirling_up_to(width)[customers[dishes], 1 : width + 1])
+        large = several[widths > _TABULATED]
+        for n_customers, row in enumerate(islice(self._stirling_rows(), customers[large].max(initial=0) + 1)):
+            for dish in large[customers[large] == n_customers]:
+                seat_exactly(np.array([dish]), row[None, 1:].copy())
+        if len(crowded := np.flatnonzero(customers > self._exact_customers)):
             mean = np.ones(len(crowded))
             # The weight of opening a table grows with the tables already open, so the mean is a fixed point.
             for _ in range(_FIXED_POINT_STEPS):
@@ -61,15 +74,20 @@ class Seating:
             tables[crowded] = np.clip(np.rint(mean + spread * normal), 1, customers[crowded])
         return tables
 
+    def _stirling_rows(self) -> Iterator[np.ndarray]:
+        """log S(c, t) for t from 0 to c, for c = 0, 1, 2 and so on."""
+        row = np.zeros(1)
+        for c in count():
+            yield row
+            joining = row[1:] + np.log(c - self._discount * np.arange(1, c + 1))
+            row = np.append(-np.inf, np.logaddexp(row, np.append(joining, -np.inf)))
+
     def _stirling_up_to(self, n: int) -> np.ndarray:
         """log S(c, t) for all c and t up to at least ``n``."""
         if len(self._log_stirling) <= n:
-            table = np.full((n + 1, n + 1), -np.inf)
-            table[0, 0] = 0
-            for c in range(n):
-                joining = table[c, 1 : c + 1] + np.log(c - self._discount * np.arange(1, c + 1))
-                table[c + 1, 1 : c + 2] = np.logaddexp(table[c, : c + 1], np.append(joining, -np.inf))
-            self._log_stirling = table
+            self._log_stirling = np.full((n + 1, n + 1), -np.inf)
+            for c, row in enumerate(islice(self._stirling_rows(), n + 1)):
+                self._log_stirling[c, : c + 1] = row
         return self._log_stirling
 
     def _normal_limit(self, customers: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
