@@ -2,8 +2,9 @@
 
 Each stage takes the documents that the stage before it kept. Its result is written as Parquet to the cluster's shared
 folder and read from there by the next, so a lost executor never repeats an earlier stage. The stages treat odd input
-as their operators do: a null or empty text is rejected by the first, of repeated rows one stays, further columns are
-carried along until packing, and an empty table gives no sequences.
+as their operators do: a null or empty text is rejected by the first, a very long one is read whole and packed in many
+pieces, a tie with any threshold keeps a document or links a pair, of copies and repeated rows the one with the smallest
+id stays, further columns are carried along until packing, and an empty table gives no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from evenstep.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_LENGTH, rea
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are not prose, and the documents that are too short, too repetitive or lose too much."""
+    """Remove boilerplate and lines that are not prose, and documents that are too short, repetitive or lose too much."""
     return quality.clean_documents(docs)
 
 
