@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenstep.functions.sql import named
-from evenstep.operators.lookups import KeySet, Lookup
+from evenstep.operators.lookups import Lookup
 from evenstep.operators.skew import over
+from evenstep.sources import keyed_files
+
+# An index is scanned only in the ranges of this width that hold a wanted key, as long as there are few of them.
+_ZONE_BITS = 10
+_FEW_ZONES = 64
 
 
 def _index_cover(first: int, last: int) -> list[int]:
@@ -28,11 +33,20 @@ def _index_cover(first: int, last: int) -> list[int]:
     return cover
 
 
+def _near(keys: DataFrame, column: str) -> str:
+    """A condition on a whole-numbered ``column`` that all ``keys`` meet, and by which Parquet can skip the rest."""
+    if (column, "bigint") not in keys.dtypes:
+        return "true"
+    zones = keys.selectExpr(f"{column} & {-1 << _ZONE_BITS}").distinct().take(_FEW_ZONES + 1)
+    ranges = (f"{column} >= {low} AND {column} <= {low + (1 << _ZONE_BITS) - 1}" for (low,) in zones)
+    return " OR ".join(["false", *ranges]) if len(zones) <= _FEW_ZONES else "true"
+
+
 class AppendTable:
     """A table to which every version adds rows. ``key`` names the columns by which they are ordered.
 
-    A table with ``lookup`` columns keeps an index of the versions in which their values occur, so that ``part`` opens
-    only those versions. Its versions must be written in order, without gaps.
+    A table with ``lookup`` columns keeps an index of the row groups in which their values lie, so that ``part`` reads
+    only the rows that it is asked for; ``n_fetched`` counts them. Its versions must be written in order, without gaps.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), lookup: Sequence[str] = ()) -> None:
@@ -41,22 +55,26 @@ class AppendTable:
         self.key = list(key)
         self.lookup = list(lookup)
         self._index = AppendTable(spark, f"{path}/index") if lookup else None
-        self._schema = None
+        self.n_fetched = spark.sparkContext.accumulator(0) if lookup else None
+        self._schemas = {}
 
     def _complete(self, folder: str) -> list[int]:
         markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/version=*/_SUCCESS")
         found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers) or []
         return sorted(int(status.getPath().getParent().getName().removeprefix("version=")) for status in found)
 
-    def _save(self, folder: str, version: int, rows: DataFrame) -> None:
+    def _save(self, folder: str, version: int, rows: DataFrame, **options: int) -> None:
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{folder}/version={version}")
-        self._schema = rows.schema
+        writer.options(**options).parquet(f"{folder}/version={version}")
+        self._schemas[folder] = rows.schema
 
-    def _load(self, folder: str, versions: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+    def _files(self, folder: str, versions: Sequence[int]) -> DataFrame:
+        reader = self.spark.read.schema(self._schemas[folder]) if folder in self._schemas else self.spark.read
         return reader.option("basePath", folder).parquet(*(f"{folder}/version={n}" for n in versions))
 
+    def _load(self, folder: str, versions: Sequence[int]) -> DataFrame:
+        return keyed_files.unpack(self._files(folder, versions))
+
     def _entries(self) -> DataFrame:
         """The newest snapshot and everything written since."""
         snapshots = self._complete(f"{self.path}/snapshots")[-1:]
@@ -72,6 +90,12 @@ class AppendTable:
     def _places(self, folders: Sequence[int]) -> DataFrame:
         return self._index._load(self._index.path, folders).drop("version")
 
+    def _entries_of(self, keys: DataFrame, version: int) -> DataFrame:
+        index = self._places(_index_cover(0, version)).where(_near(keys, self.lookup[0]))
+        places = index.join(keys, keys.columns, "left_semi").withColumnRenamed("place", "version")
+        schema = self._files(self.path, [version]).drop("version").schema
+        return keyed_files.unpack(keyed_files.fetch(places, self.path, schema, self.n_fetched))
+
     def versions(self) -> list[int]:
         """The numbers of the complete versions, in order."""
         return self._complete(self.path)
@@ -89,12 +113,12 @@ class AppendTable:
         if self._index is None:
             self._save(self.path, version, rows)
             return
-        # In sorted files, Parquet's statistics let a scan for a few folders skip the rest.
-        self._save(self.path, version, rows.sortWithinPartitions(*self.lookup))
-        places = self._load(self.path, [version]).selectExpr(*self.lookup, "version AS place").distinct()
+        self._save(self.path, version, keyed_files.pack(rows, self.lookup), **keyed_files.WRITE_OPTIONS)
+        place = "version AS place", "_metadata.file_name AS file", "_metadata.row_index AS row_group"
+        places = self._files(self.path, [version]).selectExpr(*self.lookup, *place)
         if absorbed := _index_cover(version & version + 1, version - 1):
             places = places.unionByName(self._places(absorbed))
-        self._index.write(version, places.hint("rebalance", self.lookup[0]).sortWithinPartitions(*self.lookup))
+        self._index.write(version, places.hint("rebalance").sortWithinPartitions(*self.lookup))
 
     def written(self, version: int) -> DataFrame:
         """What one change stored."""
@@ -108,13 +132,15 @@ class AppendTable:
 
     def part(self, keys: DataFrame, version: int) -> DataFrame:
         """The rows that match ``keys``, which has some of the lookup columns, as they stood after ``version``."""
-        wanted = KeySet(keys)
-        places = wanted.within(self._places(_index_cover(0, version))).agg(F.collect_set("place")).first()[0]
-        return self._current(wanted.within(self._load(self.path, places or [version]))).drop("version", "_is_marker")
+        return self._current(self._entries_of(keys, version)).drop("version", "_is_marker")
 
     def touched_by(self, version: int, columns: Sequence[str] = ()) -> DataFrame:
         """The rows, as they stood after one change, that share the lookup ``columns``, by default all, with it."""
-        return self.part(self.written(version).select(*(columns or self.lookup)), version)
+        entries = self._load(self.path, [version])
+        if version:
+            keys = self._places([version]).where(f"place = {version}").select(*(columns or self.lookup))
+            entries = entries.unionByName(self._entries_of(keys, version - 1))
+        return self._current(entries).drop("version", "_is_marker")
 
     def compact(self) -> None:
         """Store the table as it stands in one snapshot, ordered by key, which readers use in place of its past."""

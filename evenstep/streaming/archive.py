@@ -22,6 +22,7 @@ from evenstep.settings import STANDARD, Protocol
 from evenstep.sources.uploads import current_uploads, parse_uploads
 from evenstep.sources.versions import AppendTable, ReplaceTable, UpsertTable
 from evenstep.streaming.job import StreamJob
+from evenstep.workspace import materialize
 
 
 class FileIngest(StreamJob):
@@ -95,9 +96,9 @@ class _RecordingJob(StreamJob):
         return feed.drop("time_text", "received_at")
 
     def add_lines(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """Store a batch, and return the whole of its recordings."""
+        """Store a batch, and return the whole of its recordings. They are read several times but fetched only once."""
         self.lines.write(batch_no, batch)
-        return self.lines.touched_by(batch_no)
+        return materialize(self.lines.touched_by(batch_no)) if batch_no else self.lines.written(0)
 
 
 class SubjectVerdicts(_RecordingJob):

@@ -16,7 +16,8 @@ from evenstep.sources.versions import AppendTable, UpsertTable
 from evenstep.streaming.job import StreamJob
 from evenstep.workspace import materialize
 
-MINUTE = ("folder_id", "minute")
+# Time comes first, so that a batch scans the index only for the days that it touches.
+MINUTE = ("minute", "folder_id")
 
 # Readings without a time are filed under this many made-up minutes, by their values.
 _TIMELESS_MINUTES = 1 << 20
@@ -129,7 +130,7 @@ class _RunsJob(LiveJob):
             standing = self.runs.part(near, batch_no - 1).where("NOT is_withdrawn")
             old = materialize(self._by_minute(standing.select("folder_id", "first", "last").distinct()))
             region = near.unionByName(old.select(*MINUTE))
-        found = self._by_minute(self.rule.of(self.stretches(self.summaries.part(region, batch_no))))
+        found = materialize(self._by_minute(self.rule.of(self.stretches(self.summaries.part(region, batch_no)))))
         # Other runs reach into the region too, but not whole.
         new = found.join(found.join(near, list(MINUTE), "left_semi"), ["folder_id", "first"], "left_semi")
         changes = new.selectExpr("*", "false AS is_withdrawn")

@@ -1,5 +1,7 @@
 """Streams must survive a stop, and late rows must revise what is stored."""
 
+import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -135,25 +137,41 @@ def test_sessions_are_redone_only_near_a_change(spark, tmp_path):
 
 
 def test_a_batch_reads_only_what_it_touches_however_long_the_history(spark, tmp_path):
-    read = {}
+    scanned, fetched = {}, {}
 
     class Counting(live.WindowVariance):
         def store(self, batch, batch_no):
+            self.arrivals.n_fetched.value = 0
             with input_rows(spark) as counts:
                 super().store(batch, batch_no)
-            read[batch_no] = sum(counts)
-
-    feed, sent = Feed(spark, LIVE_SAMPLES, tmp_path), []
-    for batch_no in range(20):
-        # The ids of each batch lie on both sides of all earlier ones, so no range of ids could exclude those.
-        batch = [row for sign in (-1, 1) for row in readings("L", range(30), 1.0, subject=sign * (batch_no + 1))]
+            scanned[batch_no], fetched[batch_no] = sum(counts), self.arrivals.n_fetched.value
+
+    # The same subjects return every minute, and one reading in fifty comes with any of the later batches.
+    draw, batches = random.Random(0), [[] for _ in range(20)]
+    for minute, subject in ((minute, subject) for minute in range(20) for subject in range(-12, 12)):
+        for row in readings("L", range(30 * minute, 30 * minute + 5), 1.0, subject=subject):
+            batches[draw.randint(minute, 19) if draw.random() < 0.02 else minute].append(row)
+    feed, stored, needed = Feed(spark, LIVE_SAMPLES, tmp_path), Counter(), {}
+    for batch_no, batch in enumerate(batches):
         feed.send(batch)
-        sent += batch
+        minutes = Counter((subject, time.replace(second=0, microsecond=0)) for subject, _, time, *_ in batch)
+        needed[batch_no] = sum(stored[minute] for minute in minutes)
+        stored += minutes
         if batch_no == 9:
             feed.run(Counting)
-    feed.send(late := readings("L", [0], 2.0, offset_ms=50, subject=3))
     result = feed.run(Counting)
-    assert max(read.values()) < 1.1 * read[1]
+    assert fetched == needed and 0 < needed[19] < stored.total() / 3
+    assert all(scanned[n] + fetched[n] < 1.5 * (len(batch) + needed[n]) for n, batch in enumerate(batches))
     assert not any("/version=3/" in path for path in result.inputFiles())
-    made_up.write_tables(tmp_path / "whole", live_samples=sent + late)
+    made_up.write_tables(tmp_path / "whole", live_samples=[row for batch in batches for row in batch])
     assert_result(result, naive.stream_window_variance(Tables(str(tmp_path / "whole"))))
+
+
+def test_late_lines_fetch_their_own_recordings_once_and_no_others(spark, tmp_path):
+    recordings = {f"{side}_sensor_{n}.csv": made_up.walk((side, n), 380) for side in "LR" for n in range(3)}
+    rows, feed = made_up.archived(dict.fromkeys(range(3), recordings)), Feed(spark, WALK_SAMPLES, tmp_path)
+    feed.send(early := [row for row in rows if row[1:3] != ("L_sensor_1.csv", 100)])
+    feed.send([row for row in rows if row[1:3] == ("L_sensor_1.csv", 100)])
+    job = archive.SubjectVerdicts(spark, str(tmp_path / "job"))
+    feed.run(lambda *_: job)
+    assert job.lines.n_fetched.value == sum(row[1] == "L_sensor_1.csv" for row in early)
