@@ -38,7 +38,7 @@ def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text of each line of the subjects' files, numbered by the order in which a split scan meets it."""
+    """The text of each line of the subjects' files, numbered by its byte offset in its file."""
     text = scan_lines(spark, export_uploads(spark, data_dir, WALK_FILES), WALK_FILES.kind)
     return text.selectExpr("bigint(folder_id) AS subject_id", "file_name", "line_no", "line")
 

@@ -94,5 +94,5 @@ class Limits:
     SEGMENT_SLICES = Limit("spark.evenstep.maxSegmentSlices", 1_000_000)
     # Measured size up to which a lookup table is broadcast.
     BROADCAST_BYTES = Limit("spark.evenstep.maxBroadcastBytes", 32 << 20)
-    # Size up to which a sensor file is read in one piece.
+    # Bytes of a text file that one task reads in one piece.
     WHOLE_FILE_BYTES = Limit("spark.evenstep.maxWholeFileBytes", 4 << 20)

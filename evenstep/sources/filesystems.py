@@ -1,4 +1,4 @@
-"""Reaching single files from the executors, for the formats that Spark has no reader or writer for."""
+"""Listing and reading files from the executors, so that the driver never holds the names of a whole archive."""
 
 import re
 from collections.abc import Iterator
@@ -9,13 +9,18 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from evenstep.operators.skew import spread
+from evenstep.operators.skew import fold_earlier, spread
 
 # The folder in which files lie while they are being written.
 UNFINISHED = "_temporary"
 # What tools leave beside the data.
 _BOOKKEEPING = rf"(\A|/)({UNFINISHED}/|(_SUCCESS|\.DS_Store|\.[^/]*\.crc)\Z)"
-_FILES_PER_BATCH = 16
+_RANGES_PER_BATCH = 16
+_READ_AHEAD = 1 << 16
+
+_LINE_END = re.compile(rb"[\r\n]")
+_FILLED_LINE = re.compile(rb"[^ \t\r\n][^\r\n]*")
+_BYTE_ORDER_MARK = "﻿".encode()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -31,42 +36,88 @@ def file_system_of(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", path))
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The relative ``path`` and the ``size`` of every file under the qualified ``root``.
+def percent_decoded(text: str) -> str:
+    """SQL that undoes percent-encoding. A plus sign, and text that was never encoded, stay as they are."""
+    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
+
+
+def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """The relative ``path``, which begins with ``prefix``, and the ``size`` of every file under the qualified ``root``.
 
-    Unlike Spark's own listing, this one has the empty files and those whose names begin with ``_`` or ``.``, and only
-    the entries of ``root`` itself are fetched: the executors list what lies below.
+    Unlike Spark's own listing, this one has the empty files and those whose names begin with ``_`` or ``.``. One task
+    lists the entries of ``root`` itself, and deals them out to the others.
     """
     schema = pa.schema({"path": pa.string(), "size": pa.int64()})
     system, base = file_system_of(root)
+    if system.get_file_info(base).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"{root} is not a folder")
 
-    def listing(folder: str, recursive: bool) -> pa.Table:
+    def listing(folder: str, recursive: bool) -> list[pa.RecordBatch]:
         entries = system.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
         paths = [entry.path[len(base) :].lstrip("/") for entry in entries]
-        return pa.table([paths, [entry.size for entry in entries]], schema=schema)
+        return pa.table([paths, [entry.size for entry in entries]], schema=schema).to_batches(1 << 16)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch
+            yield batch.drop_null().cast(schema)
+            # A folder has no size.
             for folder in batch.filter(batch["size"].is_null())["path"].to_pylist():
-                yield from listing(folder, recursive=True).to_batches()
+                yield from listing(folder, recursive=bool(folder))
 
-    top = spark.createDataFrame(listing("", recursive=False))
-    # A folder has no size.
-    found = spread(top, "path").mapInArrow(descend, top.schema).dropna()
+    start = spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS size")
+    top = start.mapInArrow(descend, "path string, size long")
+    found = spread(top.where(top["path"].startswith(prefix)), "path").mapInArrow(descend, top.schema).dropna()
     return found.where(~found["path"].rlike(_BOOKKEEPING))
 
 
-def read_whole(files: DataFrame, root: str) -> DataFrame:
-    """Each ``path`` of ``list_files`` with its ``content``. The files of one folder are dealt over all tasks."""
+def byte_ranges(files: DataFrame, max_bytes: int) -> DataFrame:
+    """The ``files`` of ``list_files`` cut into ranges from ``start`` up to ``stop``. An empty file has one."""
+    starts = files.selectExpr("*", f"explode(sequence(0L, greatest(size - 1, 0), {max_bytes})) AS start")
+    return starts.selectExpr("*", f"least(start + {max_bytes}, size) AS stop")
+
+
+def _lines_from(stream: pa.NativeFile, start: int, stop: int, size: int) -> bytes:
+    """The whole lines that begin within a range. Beyond the first range, the line end before them is left on."""
+    parts = [stream.read_at(stop - max(start - 1, 0), max(start - 1, 0))]
+    if start:
+        before = _LINE_END.search(parts[0], endpos=stop - start)
+        if not before:
+            return b""
+        parts[0] = parts[0][before.start() :]
+    while stop < size and not _LINE_END.match(parts[-1][-1:]):
+        ahead, stop = stream.read_at(_READ_AHEAD, stop), stop + _READ_AHEAD
+        parts.append(ahead[: end.end()] if (end := _LINE_END.search(ahead)) else ahead)
+    return b"".join(parts)
+
+
+def _contents(root: str, ranges: pa.RecordBatch, skip_last: bool = False) -> Iterator[bytes]:
+    system, base = file_system_of(root)
+    for path, start, stop, size in zip(*ranges.select(["path", "start", "stop", "size"]).to_pydict().values()):
+        if skip_last and stop == size:
+            yield b""
+            continue
+        with system.open_input_file(f"{base}/{path}") as stream:
+            yield _lines_from(stream, start, stop, size)
+
+
+def read_ranges(ranges: DataFrame, root: str) -> DataFrame:
+    """Add the ``content`` of each of the ``byte_ranges``: the lines that begin in it. All tasks share in a large file."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = file_system_of(root)
-        for paths in batched((path for batch in batches for path in batch["path"].to_pylist()), _FILES_PER_BATCH):
-            contents = []
-            for path in paths:
-                with system.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                    contents.append(stream.read())
-            yield pa.record_batch({"path": paths, "content": contents})
-
-    return spread(files.select("path"), "path").mapInArrow(read, "path string, content binary")
+        for batch in batches:
+            for n, contents in enumerate(batched(_contents(root, batch), _RANGES_PER_BATCH)):
+                yield batch.slice(n * _RANGES_PER_BATCH, len(contents)).append_column("content", pa.array(contents))
+
+    return spread(ranges, "path", "start").mapInArrow(read, f"{ranges.schema.toDDL()}, content binary")
+
+
+def with_lines_before(ranges: DataFrame, root: str) -> DataFrame:
+    """Add ``n_before``, the non-blank lines at lower byte offsets. A file of a single range is not opened for this."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (text.removeprefix(_BYTE_ORDER_MARK) for text in _contents(root, batch, skip_last=True))
+            yield batch.append_column("n_lines", pa.array([len(_FILLED_LINE.findall(text)) for text in texts]))
+
+    counted = spread(ranges, "path", "start").mapInArrow(count, f"{ranges.schema.toDDL()}, n_lines long")
+    return counted.selectExpr(*ranges.columns, f"{fold_earlier(('sum', 'n_lines'), ['path'], ['start'])} AS n_before")

@@ -12,25 +12,32 @@ from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenstep.columns import AXIS_COLUMNS
+from evenstep.columns import AXIS_COLUMNS, RECORDING
 from evenstep.functions.sql import named
-from evenstep.operators.skew import spread, with_preceding
+from evenstep.operators.skew import spread
 from evenstep.settings import Limits
-from evenstep.sources.filesystems import UNFINISHED, file_system_of, list_files, qualified, read_whole
+from evenstep.sources.filesystems import (
+    UNFINISHED,
+    byte_ranges,
+    file_system_of,
+    list_files,
+    percent_decoded,
+    qualified,
+    read_ranges,
+    with_lines_before,
+)
+from evenstep.sources.sinks import replacing
 from evenstep.sources.tables import with_kind
-from evenstep.sources.uploads import NOT_BLANK, parse_lines, split_lines
+from evenstep.sources.uploads import parse_lines, split_lines
 
 # Continues a name that is too long for one path segment. No percent-encoded text contains it.
 _CONTINUED = "%/%"
 _MAX_SEGMENT = 200
 
-_SCHEME_AND_HOST = r"\A[\w+.-]+:(//[^/]*)?"
-# The paths that Spark's own readers pass over.
-_HIDDEN = r"(\A|/)([.]|_[^/=]*(/|\z))|[.]_COPYING_(/|\z)"
-
 
 def _encode(name: str) -> str:
     """``name`` in characters that any file system takes, and that Spark does not treat as hidden or compressed."""
@@ -38,19 +45,19 @@ def _encode(name: str) -> str:
     return _CONTINUED.join(plain[i : i + _MAX_SEGMENT] for i in range(0, len(plain), _MAX_SEGMENT)) or _CONTINUED
 
 
-def _decode(text: str) -> str:
-    """SQL that undoes percent-encoding. A plus sign, and text that was never encoded, stay as they are."""
-    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
+def _check_count(counts: DataFrame, root: str) -> None:
+    """Run a job that yields ``n_files``, and count those again, which exposes a folder that executors do not share."""
+    n_written = counts.agg(F.sum("n_files")).first()[0] or 0
+    if (n_found := list_files(counts.sparkSession, root).count()) != n_written:
+        raise OSError(f"{n_written} files were written to {root} but {n_found} are there; do all executors share it?")
 
 
 def write_sensor_files(files: DataFrame, root: str) -> None:
     """Write each ``csv_text`` to its file in the new folder ``root``; neighbouring rows of one file are its parts.
 
-    A file takes its name only once it is complete, so a task that is retried or lost leaves no partial file. The files
-    are written by the executors and then counted again, which exposes a folder that they do not share.
+    A file takes its name only once it is complete, so a task that is retried or lost leaves no partial file.
     """
-    spark = files.sparkSession
-    root = qualified(spark, root)
+    root = qualified(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = file_system_of(root)
@@ -70,20 +77,39 @@ def write_sensor_files(files: DataFrame, root: str) -> None:
     system, base = file_system_of(root)
     system.create_dir(base)
     texts = files.selectExpr("string(folder_id) AS folder_id", "file_name", "binary(coalesce(csv_text, '')) AS text")
-    n_written = texts.mapInArrow(write, "n_files long").agg(F.sum("n_files")).first()[0] or 0
-    if (n_found := list_files(spark, root).count()) != n_written:
-        raise OSError(f"{n_written} files were written to {root} but {n_found} are there; do all executors share it?")
+    _check_count(texts.mapInArrow(write, "n_files long"), root)
 
 
 def write_sensor_lines(lines: DataFrame, root: str) -> None:
-    """Write numbered sensor lines as headerless files. They are formatted in parallel; a file's task only appends."""
+    """Write stored, numbered sensor lines as headerless files, which replace whatever ``root`` held.
+
+    Spark writes a partition per file, as it does for any other output. It cannot choose file names, so the executors
+    then move each new file out of its partition to its name. Lines are formatted in parallel.
+    """
+    root = qualified(lines.sparkSession, root)
+
+    def give_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = file_system_of(root)
+        for batch in batches:
+            for folder, name, unnamed in zip(*batch.to_pydict().values()):
+                path, partition = f"{base}/{_encode(folder)}/{_encode(name)}", f"{base}/unnamed={unnamed}"
+                # A retried task finds some of its files named already.
+                if system.get_file_info(partition).type == fs.FileType.Directory:
+                    system.create_dir(posixpath.dirname(path))
+                    for entry in system.get_file_info(fs.FileSelector(partition)):
+                        if entry.extension == "txt":
+                            system.move(entry.path, path)
+                    system.delete_dir(partition)
+            yield pa.record_batch({"n_files": [len(batch)]})
+
     fields = ", ".join(f"coalesce(string({column}), '')" for column in ("time_text", *AXIS_COLUMNS.values()))
-    line = rf"concat(concat_ws(',', {fields}), '\n') AS line"
-    text = f"concat_ws('', sort_array(collect_list(struct(line_no, {line}))).line)"
-    part = named(part=f"line_no div {Limits.CHUNK_SIZE.of(lines)}")
-    parts = lines.groupBy("folder_id", "file_name", *part).agg(*named(csv_text=text))
-    by_file = spread(parts, "folder_id", "file_name").sortWithinPartitions("folder_id", "file_name", "part")
-    write_sensor_files(by_file, root)
+    text = rf"concat_ws('\n', sort_array(collect_list(struct(line_no, concat_ws(',', {fields}) AS line))).line)"
+    unnamed = "md5(to_json(struct(folder_id, file_name)))"
+    parts = lines.groupBy("folder_id", "file_name", *named(part=f"line_no div {Limits.CHUNK_SIZE.of(lines)}"))
+    by_file = spread(parts.agg(*named(unnamed=unnamed, text=text)), "unnamed").sortWithinPartitions("unnamed", "part")
+    replacing(by_file.select("unnamed", "text"), "unnamed").option("maxRecordsPerFile", 0).text(root, "none")
+    files = lines.select("folder_id", "file_name").distinct().selectExpr("string(folder_id)", "file_name", unnamed)
+    _check_count(spread(files.toDF("folder", "name", "unnamed"), "unnamed").mapInArrow(give_names, "n_files long"), root)
 
 
 def _with_recording(rows: DataFrame, root: str, kind: str) -> DataFrame:
@@ -93,44 +119,28 @@ def _with_recording(rows: DataFrame, root: str, kind: str) -> DataFrame:
     keyed = rows.withColumn("path", placed).selectExpr(
         "*",
         "substring_index(path, '/', -1) AS name",
-        f"{_decode('left(path, length(path) - length(name) - 1)')} AS folder_id",
-        f"{_decode('name')} AS file_name",
+        f"{percent_decoded('left(path, length(path) - length(name) - 1)')} AS folder_id",
+        f"{percent_decoded('name')} AS file_name",
     )
     return with_kind(keyed.drop("path", "name"), kind)
 
 
-def scan_lines(spark: SparkSession, root: str, kind: str, min_bytes: int = 0) -> DataFrame:
-    """The non-blank lines of the visible files over ``min_bytes``, read in parallel splits and numbered across them.
+def scan_lines(spark: SparkSession, root: str, kind: str, keep_empty: bool = False) -> DataFrame:
+    """Each non-blank ``line`` of all files under ``root``, hidden ones too, with its ``line_no`` in byte order.
 
-    Spark keeps the order of lines only within a split, so that order is noted at the scan as ``arrival``,
-    together with the byte offset ``split_start``.
+    ``folder_id`` is the folder's path, as text. A large file is read in byte ranges by many tasks, which only exchange
+    their counts of lines, so no text is shuffled. With ``keep_empty``, a file without lines appears as one null line
+    numbered 0, so that it is not overlooked.
     """
     root = qualified(spark, root)
-    lines = (
-        spark.read.text(root, recursiveFileLookup=True)
-        .where(f"_metadata.file_size > {min_bytes}")
-        .selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value AS line")
-        .where(NOT_BLANK)
-        .withColumn("arrival", F.monotonically_increasing_id())
-    )
-    counted = with_preceding(lines, ["path"], ["arrival"], "split_start", line_no=("sum", "1"))
-    absolute = F.regexp_replace(F.expr(_decode("path")), _SCHEME_AND_HOST, "")
-    relative = F.substr(absolute, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root).rstrip("/")) + 2))
-    return _with_recording(counted.withColumns({"line_no": F.expr("line_no + 1"), "path": relative}), root, kind)
+    files = list_files(spark, root)
+    ranges = with_lines_before(byte_ranges(files, Limits.WHOLE_FILE_BYTES.of(files)), root)
+    texts = read_ranges(ranges, root).selectExpr("path", "n_before", "stop = size AS is_last", "string(content) csv_text")
+    lines = split_lines(_with_recording(texts, root, kind), [*RECORDING, "n_before", "is_last"], rebalance=False)
+    wanted = lines.where(f"line IS NOT NULL OR {keep_empty} AND is_last AND n_before = 0")
+    return wanted.selectExpr(*RECORDING, "n_before + line_no AS line_no", "line")
 
 
 def read_sensor_files(spark: SparkSession, root: str, kind: str, keep_empty: bool = False) -> DataFrame:
-    """The sensor lines of all files under ``root``, hidden ones too. ``folder_id`` is the folder's path, as text.
-
-    Ordinary files are read whole, which numbers their lines without a shuffle; very large ones are read in splits.
-    With ``keep_empty``, a file without lines appears as one line numbered 0, so that it is not overlooked.
-    """
-    root = qualified(spark, root)
-    files = list_files(spark, root)
-    limit = Limits.WHOLE_FILE_BYTES.of(files)
-    is_split = (F.col("size") > limit) & ~F.col("path").rlike(_HIDDEN)
-    texts = read_whole(files.where(~is_split), root).selectExpr("path", "string(content) AS csv_text")
-    lines = split_lines(_with_recording(texts, root, kind), rebalance=False)
-    if files.where(is_split).count():
-        lines = lines.unionByName(scan_lines(spark, root, kind, limit).select(*lines.columns))
-    return parse_lines(lines if keep_empty else lines.where("line IS NOT NULL")).drop("line")
+    """The lines of ``scan_lines``, read as sensor lines."""
+    return parse_lines(scan_lines(spark, root, kind, keep_empty)).drop("line")

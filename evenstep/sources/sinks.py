@@ -2,46 +2,71 @@
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from evenstep.columns import COHORTS, SIDES
 from evenstep.operators.charts import TRACE, panel_points
 from evenstep.operators.skew import spread
+from evenstep.settings import Limits
+from evenstep.sources.filesystems import byte_ranges, list_files, percent_decoded, qualified, read_ranges
 
 # The figures of 2**10 neighbouring ids share a folder, which at least this many tasks can write at once.
 _SHARD_BITS = 10
 _SALTS = 16
 # Folders with names in place of numbers are hashed to this many.
 _NAMED_SHARDS = 64
+# Where a result of many files lists them. Spark's own readers pass over it.
+_MANIFEST = "_manifest"
 
 
-def _replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+def replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+    """A writer that replaces the whole earlier output, whatever the session's settings."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
 
 
 def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as Parquet and return the stored table."""
-    _replacing(rows, *partition_by).parquet(path)
+    replacing(rows, *partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def _save_manifest(spark: SparkSession, path: str, key: str) -> None:
+    """Have the executors list the files just written, once for all readers. Without it a result is incomplete."""
+    files = list_files(spark, qualified(spark, path), prefix=f"{key}=")
+    value = percent_decoded(f"substr(substring_index(path, '/', 1), {len(key) + 2})")
+    files.selectExpr(f"{value} AS {key}", "path", "size").hint("rebalance").write.parquet(f"{path}/{_MANIFEST}/files")
+
+
+def read_manifest(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The relative ``path`` and ``size`` of the file of each ``study_id`` or ``subject_id``, the ``key``, as text."""
+    return spark.read.schema(f"{key} string, path string, size long").parquet(f"{path}/{_MANIFEST}/files")
+
+
 def save_pvalues(matrix: DataFrame, path: str) -> DataFrame:
-    """Write one CSV file with a header per ``study_id``, in pair order, and return the stored rows."""
-    in_order = spread(matrix, "study_id").sortWithinPartitions("study_id", "pair_no")
-    _replacing(in_order, "study_id").csv(path, header=True)
-    return matrix.sparkSession.read.schema(matrix.schema).csv(path, header=True).select(*matrix.columns)
+    """Write one CSV file with a header per ``study_id``, in pair order, and return the rows as those files have them."""
+    spark, in_order = matrix.sparkSession, spread(matrix, "study_id").sortWithinPartitions("study_id", "pair_no")
+    replacing(in_order, "study_id").csv(path, header=True, compression="none")
+    _save_manifest(spark, path, "study_id")
+    ranges = byte_ranges(read_manifest(spark, path, "study_id"), Limits.WHOLE_FILE_BYTES.of(matrix))
+    lines = read_ranges(ranges, qualified(spark, path)).selectExpr("study_id", r"explode(split(string(content), '\n'))")
+    fields = StructType([field for field in matrix.schema.toNullable() if field.name != "study_id"])
+    rows = lines.where(~F.col("col").isin("", ",".join(fields.names))).select(
+        F.col("study_id").cast(matrix.schema["study_id"].dataType), F.inline(F.array(F.from_csv("col", fields.toDDL())))
+    )
+    return rows.select(*matrix.columns)
 
 
 def save_report_files(reports: DataFrame, path: str) -> None:
     """Write each ``report`` as the one text file of its ``subject_id``."""
-    _replacing(spread(reports.select("subject_id", "report"), "subject_id"), "subject_id").text(path)
+    replacing(spread(reports.select("subject_id", "report"), "subject_id"), "subject_id").text(path, "none")
+    _save_manifest(reports.sparkSession, path, "subject_id")
 
 
 def read_report_files(spark: SparkSession, path: str) -> DataFrame:
-    """The reports of ``save_report_files``, with ``subject_id`` as text."""
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
-        "url_decode(regexp_extract(_metadata.file_path, '/subject_id=([^/]*)/[^/]*$')) AS subject_id",
-        r"trim(TRAILING '\n' FROM value) AS report",
-    )
+    """The reports of ``save_report_files``, with ``subject_id`` as text. No folder is listed."""
+    files = read_manifest(spark, path, "subject_id").selectExpr("*", "0L AS start", "size AS stop")
+    texts = read_ranges(files, qualified(spark, path))
+    return texts.selectExpr("subject_id", r"trim(TRAILING '\n' FROM string(content)) AS report")
 
 
 def save_report_table(reports: DataFrame, path: str) -> DataFrame:
