@@ -1,13 +1,13 @@
 """Whole batch jobs: from folders of sensor files to result files, and the upkeep of stored archives."""
 
-import uuid
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenstep.columns import AXIS_COLUMNS, RECORDING, STUDY, SUBJECT
-from evenstep.operators import readings, symmetry
+from evenstep.operators import alignment, history, readings, symmetry
 from evenstep.operators.charts import assign_panels, lay_out_figures
 from evenstep.operators.chunks import Chunk
 from evenstep.operators.cleaning import clean_lines, too_short_to_analyse
@@ -105,29 +105,46 @@ def clean_archive(samples: DataFrame, output_dir: str, protocol: Protocol = STAN
     return sinks.save_table(_by_subject(unusable.outside(cleaned)), WALK_SAMPLES.path(output_dir))
 
 
+def realign_archive(samples: DataFrame, output_dir: str, protocol: Protocol = STANDARD) -> DataFrame:
+    """Turn each of the subjects' recordings onto its own main directions of movement, and return the stored result.
+
+    ``output_dir`` becomes a data folder for the subject analyses. It also receives each recording's directions as
+    ``frames``, and as ``set_aside`` those with too few lines to find any. All replace those of an earlier run.
+    """
+    frames, is_fitted = materialize(alignment.fit_frames(samples, protocol)), F.col("n_fitting") >= protocol.min_length
+    sinks.save_table(_by_subject(frames.where(is_fitted)), f"{output_dir}/frames")
+    sinks.save_table(_by_subject(frames.where(~is_fitted).select(*RECORDING, "n_fitting")), f"{output_dir}/set_aside")
+    lines = alignment.realign(samples, frames.where(is_fitted))
+    return sinks.save_table(_by_subject(lines), WALK_SAMPLES.path(output_dir))
+
+
+def record_verdict_history(uploads: DataFrame, output_dir: str, protocol: Protocol = STANDARD) -> DataFrame:
+    """Store as ``verdict_history`` when each subject's verdict changed, by all their uploads, and return that table."""
+    versions = _by_subject(history.verdict_versions(history.daily_verdicts(uploads, protocol)))
+    return sinks.save_table(versions.sortWithinPartitions("subject_id", "version_no"), f"{output_dir}/verdict_history")
+
+
+def verdicts_on(spark: SparkSession, output_dir: str, day: date) -> DataFrame:
+    """The stored verdict of every subject at the end of a UTC ``day``; those who had not yet uploaded have none."""
+    stored = spark.read.parquet(f"{output_dir}/verdict_history")
+    return stored.where((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day)))
+
+
 def export_live_feed(feed: DataFrame, output_dir: str, protocol: Protocol = STANDARD) -> DataFrame:
     """Turn the walks of the live feed into folders of sensor files for ``run_reports``, and return their lines.
 
-    ``output_dir`` receives the ``lines`` and the ``short_sessions``, in which a foot has too few readings for a trial.
-    The files go to a new folder, which replaces that of an earlier run as ``exported_recordings`` once it is complete,
-    so a job that is still reading the earlier one is not disturbed.
+    ``output_dir`` receives those folders in ``recordings``, their ``lines``, and the ``short_sessions``, in which a
+    foot has too few readings for a trial. Each replaces that of an earlier run.
     """
-    spark, name = feed.sparkSession, f"recordings-{uuid.uuid4().hex}"
     valid = materialize(readings.distinct_readings(feed.where(readings.IS_VALID)))
     sessions = materialize(readings.number_trials(valid, protocol))
     lines = sinks.save_table(_by_subject(readings.as_sensor_lines(valid, sessions)), f"{output_dir}/lines")
-    write_sensor_lines(lines.withColumnRenamed("subject_id", "folder_id"), f"{output_dir}/{name}")
+    write_sensor_lines(lines.withColumnRenamed("subject_id", "folder_id"), f"{output_dir}/recordings")
     short = readings.with_session_times(sessions.where("trial IS NULL"))
     sinks.save_table(_by_subject(short), f"{output_dir}/short_sessions")
-    sinks.save_table(spark.range(1, numPartitions=1).select(F.lit(name).alias("name")), f"{output_dir}/current")
     return lines
 
 
-def exported_recordings(spark: SparkSession, output_dir: str) -> str:
-    """The folder of subjects' folders that the latest ``export_live_feed`` wrote."""
-    return f"{output_dir}/{spark.read.parquet(f'{output_dir}/current').first().name}"
-
-
 def open_archive(samples: DataFrame, path: str) -> ReplaceTable:
     """The stored sample archive at ``path``, made from the distinct lines of ``samples`` if there is none yet."""
     archive = ReplaceTable(samples.sparkSession, path, RECORDING)

@@ -85,6 +85,11 @@ def _hampel(values: np.ndarray, radius: int, min_distance: float, min_deviations
     return far[is_spike], medians[far[is_spike]], deviations[is_spike]
 
 
+def spike_indices(values: np.ndarray) -> np.ndarray:
+    """Where the standard test finds spikes among the finite ``values`` of a series."""
+    return _hampel(values, SPIKE_RADIUS, SPIKE_DISTANCE, SPIKE_DEVIATIONS)[0]
+
+
 def spikes(
     samples: DataFrame,
     radius: int = SPIKE_RADIUS,
@@ -107,7 +112,7 @@ def find_faults(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     """Whether each value of an untrimmed chunk is stuck, and whether it is a spike; this looks ``FAULT_REACH`` far."""
     run = np.append(0, np.cumsum((np.diff(chunk.values) != 0) | (np.diff(chunk.line_nos) != 1)))
     is_spike = np.zeros(len(run), bool)
-    is_spike[_hampel(chunk.values, SPIKE_RADIUS, SPIKE_DISTANCE, SPIKE_DEVIATIONS)[0]] = True
+    is_spike[spike_indices(chunk.values)] = True
     return np.bincount(run)[run] >= STUCK_LINES, is_spike
 
 

@@ -77,6 +77,16 @@ def clean_sample_archive(spark: SparkSession, data_dir: str, output_dir: str | N
     return jobs.clean_archive(WALK_SAMPLES.read(spark, data_dir), output_dir or new_folder(spark, "clean"))
 
 
+def realign_sensor_axes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The subjects' archive with every recording turned onto its own main directions of movement."""
+    return jobs.realign_archive(WALK_SAMPLES.read(spark, data_dir), output_dir or new_folder(spark, "realigned"))
+
+
+def verdict_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From when to when each of a subject's verdicts held, by all their uploads, superseded ones too."""
+    return jobs.record_verdict_history(WALK_FILES.read(spark, data_dir), output_dir or new_folder(spark, "history"))
+
+
 def export_live_recordings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The lines of the left and right sensor files into which the walks of the live feed are turned."""
     return jobs.export_live_feed(LIVE_SAMPLES.read(spark, data_dir), output_dir or new_folder(spark, "export"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenstep.operators import cohorts, symmetry, tuning
+from evenstep.operators import cohorts, power, symmetry, tuning
 from evenstep.plans import STUDY_ID
 from evenstep.sources.tables import STUDY_SAMPLES
 
@@ -57,6 +57,12 @@ def study_meta_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.meta_analysis(symmetry.defined_indices(STUDY_SAMPLES.read(spark, data_dir)))
 
 
+def plan_recording_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how long and how often people walk, the chance that the verdict notices limps like those of the studies."""
+    injured = STUDY_SAMPLES.read(spark, data_dir).where("contains(file_name, '_injury_')")
+    return power.plan_protocols(symmetry.symmetry_indices(injured))
+
+
 def cohort_variance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movement variance by axis, cohort, side and study, with subtotals."""
     return cohorts.variance_rollup(STUDY_SAMPLES.read(spark, data_dir)).withColumnRenamed("folder_id", "study_id")

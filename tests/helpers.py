@@ -75,10 +75,12 @@ def _agree(actual: object, expected: object, slack: float) -> bool:
     return actual == expected
 
 
-def assert_same_rows(columns: Sequence[tuple[str, str]], actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
-    """Assert equal rows in any order; doubles may differ by rounding. ``columns`` are pairs of name and type."""
+def assert_same_rows(
+    columns: Sequence[tuple[str, str]], actual: Iterable[tuple], expected: Iterable[tuple], slack: float = 1e-9
+) -> None:
+    """Assert equal rows in any order; numbers may differ by rounding. ``columns`` are pairs of name and type."""
     exact = [i for i, (_, kind) in enumerate(columns) if "double" not in kind]
-    slacks = [1e-290 if name.startswith(_PROBABILITIES) else 1e-9 for name, _ in columns]
+    slacks = [1e-290 if name.startswith(_PROBABILITIES) else slack for name, _ in columns]
     actual, expected = (
         sorted(rows, key=lambda row: ["0" if row[i] == 0 else str(row[i]) for i in exact])
         for rows in (actual, expected)

@@ -151,6 +151,33 @@ def clean_sample_archive(tables):
                 yield *r.key, n, time, *cleaned[n], arrivals[*r.key, n], n_mended, n_blanked
 
 
+def realign_sensor_axes(tables):
+    knocked = {(*row[:2], row[3]) for row in spike_samples(tables)}
+    arrivals = {row[:3]: row[3] for row in tables.rows("walk_samples", "subject_id", "file_name", "line_no", "received_at")}
+    for r in tables.walks:
+        complete = {n: fields[1:] for n, fields in r.lines.items() if all(map(is_finite, fields[1:]))}
+        fitting = np.array([complete[n] for n in list(r.lines)[80:-80] if n in complete and (*r.key, n) not in knocked])
+        if len(fitting) >= 13:
+            centre = fitting.mean(axis=0)
+            directions = [own * np.sign(max(own, key=abs)) for own in np.linalg.svd(fitting - centre, False).Vh]
+            for n, (time, *values) in r.lines.items():
+                turned = np.dot(directions, values - centre).tolist() if n in complete else [None] * 3
+                yield *r.key, n, time, *turned, arrivals[*r.key, n]
+
+
+def verdict_history(tables):
+    for subject, uploads in grouped((row[0], row[1:]) for row in tables.uploads("subject")).items():
+        versions = []
+        for day in sorted({at.date() for _, at, _, _ in uploads}):
+            files = {name: text for name, at, _, text in sorted(uploads) if at.date() <= day}
+            folder = Folder("subject", subject, {name: parse(text) for name, text in files.items()})
+            state = outcome(best_pvalues(folder)), *(row[-1] for row in findings(folder))
+            if not versions or versions[-1][2:] != state:
+                versions.append((day, len(folder.tests()) // 3, *state))
+        for n, (day, *rest) in enumerate(versions, start=1):
+            yield subject, n, day, versions[n][0] if n < len(versions) else None, *rest
+
+
 def export_live_recordings(tables):
     valid = grouped((row[:2], row[2:6]) for row in stream_live_ingest(tables) if row[-1] != "invalid")
     trials = grouped((row[0], row[1:3]) for row in stream_walk_sessions(tables) if min(row[3:5]) >= 173)

@@ -6,8 +6,19 @@ from statistics import median
 
 import numpy as np
 
-from tests.naive.core import outcome, ttest_pvalue
-from tests.naive.maths import falling_root, grouped, mean, ratio, slice_variances, squares, stdev, t_test, variance
+from tests.naive.core import VERDICT_LIMITS, outcome, ttest_pvalue
+from tests.naive.maths import (
+    falling_root,
+    grouped,
+    mean,
+    ratio,
+    slice_variances,
+    squares,
+    stdev,
+    student_p,
+    t_test,
+    variance,
+)
 from tests.naive.statistics import symmetry_index
 from tests.naive.tables import AXES
 
@@ -138,3 +149,22 @@ def cohort_variance_rollup(tables):
                 stdev(values),
                 median(values),
             )
+
+
+def power(effects: np.ndarray, n: int, alpha: float) -> np.ndarray:
+    """By integrating, over the normal numerator of t, the chance that its chi-squared denominator is small enough."""
+    critical = falling_root(lambda t: student_p(t, 2 * n - 2) - alpha, 0, 1000)
+    z = np.linspace(-10, 10, 2001)
+    x = (n - 1) * ((z + effects[:, None] * math.sqrt(n / 2)) / critical) ** 2 + 1e-300
+    too_large = sum(np.exp(k * np.log(x) - x - math.lgamma(k + 1)) for k in range(n - 1))
+    return 1 - np.trapezoid(too_large * np.exp(-z * z / 2), z) / math.sqrt(2 * math.pi)
+
+
+def plan_recording_protocol(tables):
+    pairs = grouped((row[:5], row[-1]) for row in symmetry_index(tables) if row[2] == "injury" and row[-1] is not None)
+    effects = np.array([own for own in pairs.values() if len(own) == 3]).reshape(-1, 3)
+    for seconds in (40, 60, 120, 300, 600):
+        powers = np.array([power(own, seconds // 10 - 2, alpha) for own, alpha in zip(effects.T, VERDICT_LIMITS)])
+        for n_trials in (1, 2, 3, 5):
+            chances = [*powers**n_trials, 1 - np.prod(1 - powers**n_trials, axis=0)]
+            yield seconds, n_trials, len(effects), *(mean(own.tolist()) for own in chances)

@@ -56,6 +56,8 @@ ON_SAMPLE_DATA = [
     "export_live_recordings",
     "lowpass_per_axis",
     "symmetry_index",
+    "verdict_history",
+    "plan_recording_protocol",
 ]
 ON_EMPTY_TABLES = [
     "export_live_recordings",
@@ -66,7 +68,12 @@ ON_EMPTY_TABLES = [
     "learn_verdict_thresholds",
     "left_right_warp_distance",
     "stream_walk_sessions",
+    "verdict_history",
+    "realign_sensor_axes",
+    "plan_recording_protocol",
 ]
+# These compute new values and store them in single precision.
+SINGLE_PRECISION = {"realign_sensor_axes"}
 
 # The odd tables run under tight limits, so that they hold both ordinary and oversized keys.
 CASES = [
@@ -102,7 +109,7 @@ def test_no_query_goes_untested():
 def test_equals_brute_force(request, results, data, name):
     expected = list(QUERIES[name][1](request.getfixturevalue(f"{data}_tables")))
     assert expected or data == "empty"
-    assert_same_rows(*results[data, name].result(), expected)
+    assert_same_rows(*results[data, name].result(), expected, 1e-5 if name in SINGLE_PRECISION else 1e-9)
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))

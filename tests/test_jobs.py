@@ -1,9 +1,13 @@
 """What the batch jobs leave behind, and that running them again is safe."""
 
 import csv
+import random
+import re
+from datetime import timedelta
 from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from evenstep import jobs
@@ -13,13 +17,14 @@ from evenstep.plans import core, stages
 from evenstep.plans import jobs as plans
 from evenstep.settings import Limits
 from evenstep.sources import sinks
-from evenstep.sources.folders import read_sensor_files, write_sensor_files
+from evenstep.sources.folders import read_sensor_files, scan_lines, write_sensor_files
 from evenstep.sources.versions import AppendTable, ReplaceTable, UpsertTable
 from tests.helpers import assert_result, rows_of, settings
-from tests.made_up import as_csv, walk
+from tests.made_up import START, archived, as_csv, walk, write_tables
 from tests.naive import jobs as naive
 from tests.naive import stages as naive_stages
 from tests.naive.streams import stream_walk_sessions
+from tests.naive.tables import Tables
 
 
 def write_files(folder: Path, files: dict[str, str]) -> str:
@@ -118,7 +123,7 @@ def test_an_export_that_finds_fewer_files_than_it_wrote_fails(spark, tmp_path):
 
 def test_exported_live_recordings_are_read_back_by_the_subject_job(spark, odd_tables, empty_tables, tmp_path):
     plans.export_live_recordings(spark, odd_tables.path, str(tmp_path))
-    lines = read_sensor_files(spark, jobs.exported_recordings(spark, str(tmp_path)), "subject")
+    lines = read_sensor_files(spark, f"{tmp_path}/recordings", "subject")
     assert_result(
         lines.selectExpr("bigint(folder_id)", "file_name", "line_no", "time_text", "x_axis", "y_axis", "z_axis"),
         naive.export_live_recordings(odd_tables),
@@ -126,7 +131,48 @@ def test_exported_live_recordings_are_read_back_by_the_subject_job(spark, odd_ta
     short = [row[:5] for row in stream_walk_sessions(odd_tables) if min(row[3:5]) < 173]
     assert_result(spark.read.parquet(f"{tmp_path}/short_sessions").drop("n_late"), short)
     assert plans.export_live_recordings(spark, empty_tables.path, str(tmp_path)).isEmpty()
-    assert read_sensor_files(spark, jobs.exported_recordings(spark, str(tmp_path)), "subject").isEmpty()
+    assert read_sensor_files(spark, f"{tmp_path}/recordings", "subject").isEmpty()
+
+
+def test_a_second_export_leaves_only_its_own_files(spark, tmp_path):
+    for subjects in ((1, 2), (2, 3)):
+        times = [START + timedelta(milliseconds=100 * n) for n in range(170 + sum(subjects))]
+        feed = [(subject, side, at, 1.5, None, 0.0, at) for subject in subjects for side in "LR" for at in times]
+        write_tables(tmp_path / "data", live_samples=feed)
+        with settings(spark, {Limits.CHUNK_SIZE.key: 50, "spark.sql.files.maxRecordsPerFile": 1}):
+            plans.export_live_recordings(spark, str(tmp_path / "data"), str(tmp_path / "out"))
+    files = {str(path.relative_to(tmp_path)): path.read_text() for path in tmp_path.rglob("*.csv")}
+    text = "".join(f"{n / 10:.3f},1.5,,0.0\n" for n in range(175))
+    assert files == {f"out/recordings/{subject}/{side}_sensor_01.csv": text for subject in (2, 3) for side in "LR"}
+    assert {path.name for path in (tmp_path / "out" / "recordings").iterdir() if path.is_dir()} == {"2", "3"}
+
+
+def test_a_phone_worn_askew_is_no_limp_once_it_is_realigned(spark, tmp_path):
+    straight, turn = walk("straight", 900), np.linalg.qr(np.array([[1, 2, 0], [2, 1, 1], [0, 1, 3]])).Q
+    askew = {n: [time, *(turn @ values).tolist()] for n, (time, *values) in straight.items()}
+    files = {"L_sensor_01.csv": straight, "R_sensor_01.csv": askew, "L_sensor_02.csv": walk("short", 172)}
+    write_tables(tmp_path / "data", walk_samples=archived({1: files}))
+    plans.realign_sensor_axes(spark, f"{tmp_path}/data", f"{tmp_path}/out")
+    verdicts = [core.symmetry_verdict(spark, f"{tmp_path}/{name}").first().is_symmetric for name in ("data", "out")]
+    assert verdicts == [False, True]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/set_aside")) == [(1, "L_sensor_02.csv", 12)]
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_the_verdict_of_any_day_can_be_looked_up(spark, tmp_path):
+    sound, limp, day = as_csv(walk("sound", 700)), as_csv(walk("limp", 700, gain=3)), 24 * 60
+    # By minutes from ten to midnight: a limp, its recovery, a day without change, and a withdrawn file.
+    uploads = [("L", 0, limp), ("R", 5, None), ("R", 9, sound), ("L", 10, sound), ("X", 2 * day, ""), ("R", 5 * day, "")]
+    uploads += [("Y", (6 + n) * day, "made up: notes") for n in range(3)]
+    rows = [(1, -n, f"{side}_sensor_1.csv", START + timedelta(minutes=n), text) for side, n, text in uploads]
+    rows += [(2, 1 + n, f"{'LR'[n % 2]}_sensor_{n // 2}.csv", START + timedelta(days=1), sound) for n in range(8)]
+    write_tables(tmp_path, walk_files=rows)
+    history = plans.verdict_history(spark, str(tmp_path), str(tmp_path))
+    assert_result(history, naive.verdict_history(Tables(str(tmp_path))))
+    expected = {-1: [], 0: ["asymmetric"], 4: ["symmetric"] * 2, 5: ["inconclusive", "symmetric"]}
+    for n_days, results in expected.items():
+        found = jobs.verdicts_on(spark, str(tmp_path), START.date() + timedelta(n_days))
+        assert_result(found.select("subject_id", "result"), enumerate(results, start=1))
 
 
 def test_the_cleaned_archive_can_be_analysed_and_the_rest_is_in_quarantine(spark, odd_tables, tmp_path):
@@ -162,6 +208,42 @@ def test_lines_keep_their_order_across_splits(spark, tmp_path):
         assert_result(lines, [(folder, n, str(n)) for folder in ("1", "site 2/1") for n in range(1, 3001)])
 
 
+def test_ranges_of_any_size_give_every_line_once_in_byte_order(spark, tmp_path):
+    draw, pieces = random.Random(0), ["\n", "\r\n", "\r", " ", "\t", "a", "é", "\ufeff", "b" * 20]
+    texts = ["".join(draw.choices(pieces, k=n)) for n in range(60)]
+    files = {f"1/{'._'[n % 2]}{n}.csv": text for n, text in enumerate(texts)}
+    expected = []
+    for path, text in files.items():
+        lines = [line for line in re.split("[\r\n]", text.removeprefix("\ufeff")) if line.strip(" \t")]
+        expected += [(path[2:], *line) for line in enumerate(lines, start=1)] or [(path[2:], 0, None)]
+    for size in (1, 7):
+        with settings(spark, {Limits.WHOLE_FILE_BYTES.key: size}):
+            lines = scan_lines(spark, write_files(tmp_path, files), "subject", keep_empty=True)
+            assert_result(lines.select("file_name", "line_no", "line"), expected)
+
+
+def test_a_large_file_among_many_is_read_without_a_listing_on_the_driver(spark, tmp_path):
+    large = "".join(f"{n},1,2,3,{'x' * (200_000 if n % 900 == 0 else 1000)}\n" for n in range(1, 5001))
+    root = write_files(tmp_path, {"0/large.csv": large} | {f"{n}/small.csv": "1,1,2,3" for n in range(2000)})
+    lines = read_sensor_files(spark, root, "subject")
+    assert not lines.inputFiles()
+    assert tuple(lines.selectExpr("count(*)", "count_if(time_text = line_no)").first()) == (7000, 7000)
+
+
+def test_result_files_are_read_back_by_their_manifest(spark, tmp_path):
+    ids = ["7", "site A/7", "100% a+b=ö"]
+    reports = spark.createDataFrame([(own, f"Report\non {own}") for own in ids], "subject_id string, report string")
+    sinks.save_report_files(reports, f"{tmp_path}/reports")
+    write_files(tmp_path, {"reports/subject_id=stray/a.txt": "made up: a file that no run wrote"})
+    assert_result(stored := sinks.read_report_files(spark, f"{tmp_path}/reports"), rows_of(reports))
+    assert all("/_manifest/" in path for path in stored.inputFiles())
+    rows = [(own, n, 10.0 ** (-30 * n) if n % 3 else None) for own in ids for n in range(9)]
+    with settings(spark, {Limits.WHOLE_FILE_BYTES.key: 16}):
+        matrix = spark.createDataFrame(rows, "study_id string, pair_no int, normal_X double")
+        assert_result(sinks.save_pvalues(matrix, f"{tmp_path}/pvalues"), rows)
+    assert spark.read.csv(f"{tmp_path}/pvalues", header=True).count() == len(rows)
+
+
 def test_one_figure_is_read_without_the_others(spark, odd_tables, tmp_path):
     plans.trace_panels(spark, odd_tables.path, str(tmp_path))
     figure = sinks.read_figure(spark, f"{tmp_path}/traces", "subject", -7, "walking")
@@ -231,6 +313,14 @@ def test_compaction_keeps_the_content(spark, tmp_path, table_type, expected):
     assert not any("version=0" in path for path in table.read().inputFiles())
 
 
+def test_any_number_of_keys_is_fetched_without_their_neighbours(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), lookup=["folder_id"])
+    table.write(0, spark.range(24_000).selectExpr("id div 2 * 1000 AS folder_id", "id"))
+    wanted = spark.range(12_000).where("id % 8 > 0").selectExpr("id * 1000 AS folder_id")
+    assert_result(table.part(wanted, 0).select("id"), [(n,) for n in range(24_000) if n // 2 % 8])
+    assert table.n_fetched.value == 21_000
+
+
 def test_reading_a_table_that_was_never_written(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         AppendTable(spark, str(tmp_path)).read()
