@@ -168,7 +168,8 @@ def _join(texts: DataFrame, similarity: Similarity, count_links: bool) -> DataFr
     verified = verified_links(candidates, postings, similarity.exact_threshold, count_links)
 
     roots = component_roots(verified.where("root < key"))
-    linked = verified.groupBy("key").agg(F.sum("n_links").alias("n_links")).join(roots, "key", "left")
+    counts = verified.where(F.lit(count_links)).groupBy("key").agg(F.sum("n_links").alias("n_links"))
+    linked = counts.join(roots, "key", "full")
     found = salted_join(members, linked.withColumnRenamed("key", "leader"), "leader", "key", "left").selectExpr(
         "key", "n_shingles", "coalesce(root, leader) AS component_id", "copies - 1 + coalesce(n_links, 0) AS n_links"
     )
