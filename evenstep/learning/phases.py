@@ -1,15 +1,16 @@
 """Stance and swing: when a foot is on the ground and when it is in the air.
 
 A linear model reads the second around each line and says whether the foot is planted. It is learnt from the trials in
-which pressure insoles were worn, in one pass that sums its normal equations, and then labels all recordings. Without
-insoles it falls back on a rule of thumb: a planted foot hardly accelerates, or at least moves forward the slowest.
+which pressure insoles were worn, in one pass that sums its normal equations, and then labels all recordings. The other
+method is a rule of thumb: a planted foot hardly accelerates, or at least moves forward the slowest. Every result names
+the ``method`` that it comes from.
 
 Offsets and scales are taken from the few seconds around each line, so they follow a drifting sensor. Blocks overlap by
 more than all these windows reach together, so no label depends on where a block ends.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -17,17 +18,24 @@ from pyspark.sql import DataFrame
 
 from evenstep.columns import AXES, AXIS_COLUMNS, PAIR, RECORDING, SIDES
 from evenstep.functions.kernels import flat_map_rows
-from evenstep.functions.sql import named, symmetry_index
+from evenstep.functions.sql import is_finite, named
 from evenstep.operators.activity import MIN_ENERGY
 from evenstep.operators.faults import SPIKE_DEVIATIONS, SPIKE_DISTANCE, row_medians
-from evenstep.operators.insoles import LOADED_NEWTONS
 from evenstep.operators.layout import BLOCK
 from evenstep.operators.lines import pack_overlapping_blocks
 from evenstep.operators.pairs import pair_recordings
+from evenstep.operators.skew import with_totals
 from evenstep.operators.strides import STRIDE_LENGTHS
 from evenstep.settings import SAMPLE_RATE_HZ, WHOLE_WALK, Protocol
 from evenstep.workspace import materialize
 
+Method = Literal["learnt", "rule"]
+
+# A foot is on the ground while its insole reads more newtons than this.
+GROUND_NEWTONS = 50
+# The lines that a step may span.
+STEP_LINES = range(6, 21)
+
 # Radii, in lines: of the surroundings that give offset and scale, of about one stride, and of what the model reads.
 _SURROUNDINGS = 15
 _STRIDE = 6
@@ -37,7 +45,8 @@ _MARGIN = 3 * _SURROUNDINGS + _CONTEXT + 2 * _STRIDE + STRIDE_LENGTHS[-1]
 _N_FEATURES = (len(AXES) + 1) * (2 * _CONTEXT + 1) + 1
 # Features are whole multiples of one part in this many, so their sums are exact in any order.
 _STEPS = 64
-_MIN_EXAMPLES = 10 * _N_FEATURES
+# The weight of an example from a walking foot with a working insole.
+_TRUST = 32
 # A foot is quiet while its acceleration is under this share of the local mean.
 _QUIET_SHARE = 0.5
 
@@ -96,20 +105,29 @@ def _measure(line_nos: np.ndarray, axes: dict[str, np.ndarray]) -> _Motion:
     return _Motion(first, is_present, has_value, is_walking, np.column_stack([*columns, np.full(len(power), _STEPS)]))
 
 
+def _complete_lines(motion: _Motion, line_nos: np.ndarray, axes: dict[str, np.ndarray]) -> np.ndarray:
+    is_complete = np.zeros_like(motion.is_present)
+    is_complete[line_nos - motion.first] = np.isfinite([axes[axis] for axis in AXES]).all(axis=0)
+    return is_complete
+
+
 def _sum_examples(
     own_first: int, own_stop: int, insole_lines: np.ndarray, force: np.ndarray, line_nos: np.ndarray, **axes: np.ndarray
 ) -> Iterator[tuple]:
-    """The products of all features and the target, summed over a block's own lines at which the insole works."""
+    """The products of all features and the target, summed over a block's own complete lines that have a force.
+
+    Lines at which the foot walks and its insole alternates count many times more than the rest, where the wearer stands
+    or the insole may have stopped.
+    """
     motion = _measure(line_nos, axes)
     force = _on_lines(motion.first, len(motion.is_present), insole_lines, force)
-    is_loaded, is_unloaded = force >= LOADED_NEWTONS, force < LOADED_NEWTONS
-    # An insole that has stopped, or reads zero throughout, does not alternate.
+    is_loaded, is_unloaded = force > GROUND_NEWTONS, force <= GROUND_NEWTONS
     alternates = np.minimum(*(_around(state, _STRIDE).sum(axis=1) for state in (is_loaded, is_unloaded))) >= 2
     lines = motion.first + np.arange(len(force))
-    is_own = (lines >= own_first) & (lines < own_stop)
-    used = is_own & alternates & np.isfinite(force) & motion.has_value & motion.is_walking
+    used = (lines >= own_first) & (lines < own_stop) & np.isfinite(force) & _complete_lines(motion, line_nos, axes)
     examples = np.column_stack([motion.features[used], np.where(is_loaded[used], 1, -1)])
-    yield ((examples.T @ examples)[np.triu_indices(_N_FEATURES + 1)].astype(np.int64),)
+    weighted = examples.T * np.where(alternates & motion.is_walking, _TRUST, 1)[used]
+    yield ((weighted @ examples)[np.triu_indices(_N_FEATURES + 1)].astype(np.int64),)
 
 
 def _is_airborne(features: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
@@ -124,22 +142,39 @@ def _is_airborne(features: np.ndarray, weights: np.ndarray | None) -> np.ndarray
     return np.where(comes_to_rest, magnitude[:, _CONTEXT] > _QUIET_SHARE, is_fast)
 
 
-def _blocks_and_weights(samples: DataFrame, insoles: DataFrame | None) -> tuple[DataFrame, np.ndarray | None]:
-    """The packed blocks of ``samples``, and the least-squares model of the insoles if they have enough readings."""
-    blocks = pack_overlapping_blocks(samples, _MARGIN, AXIS_COLUMNS)
-    if insoles is None:
-        return blocks, None
-    blocks = materialize(blocks)
+def _learn(blocks: DataFrame, insoles: DataFrame) -> np.ndarray | None:
+    """The least-squares model of the insoles that were ever loaded; None unless they show both stance and swing."""
+    is_loaded = f"exists(force, newtons -> newtons > {GROUND_NEWTONS} AND {is_finite('newtons')})"
     forces = pack_overlapping_blocks(insoles, _MARGIN, {"force": "force_n"})
-    worn = blocks.join(forces.selectExpr(*BLOCK, "line_nos AS insole_lines", "force"), list(BLOCK)).drop(*BLOCK)
+    forces = materialize(forces.selectExpr(*BLOCK, "line_nos AS insole_lines", "force", f"{is_loaded} AS is_loaded"))
+    working = with_totals(forces, RECORDING, "block", works="bool_or(is_loaded)").where("works")
+    worn = blocks.join(working, list(BLOCK)).drop(*BLOCK, "is_loaded", "works")
     parts = flat_map_rows(worn, [], _sum_examples, "sums array<bigint>").selectExpr("posexplode(sums) AS (cell, part)")
     cells = parts.groupBy("cell").agg(*named(total="double(sum(cast(part AS decimal(20))))")).toArrow()
     sums = np.zeros((_N_FEATURES + 1, _N_FEATURES + 1))
     rows, columns = (index[cells["cell"].to_numpy()] for index in np.triu_indices(_N_FEATURES + 1))
     sums[rows, columns] = sums[columns, rows] = cells["total"].to_numpy()
-    if sums[-1, -1] < _MIN_EXAMPLES:
-        return blocks, None
-    return blocks, np.linalg.solve(sums[:-1, :-1] + _STEPS**2 * np.eye(_N_FEATURES), sums[:-1, -1])
+    # The last feature is constant, so its product with the target says by how much one phase outnumbers the other.
+    if abs(sums[-2, -1]) == _STEPS * sums[-1, -1]:
+        return None
+    return np.linalg.solve(sums[:-1, :-1] + _TRUST * _STEPS**2 * np.eye(_N_FEATURES), sums[:-1, -1])
+
+
+def _prepare(samples: DataFrame, insoles: DataFrame | None, method: Method | None) -> tuple[DataFrame, np.ndarray | None]:
+    """The packed blocks of ``samples``, and the weights of the model, or None for the rule of thumb."""
+    if method not in (None, "learnt", "rule"):
+        raise ValueError(f"unknown method {method!r}")
+    blocks, weights = pack_overlapping_blocks(samples, _MARGIN, AXIS_COLUMNS), None
+    if insoles is not None and method != "rule":
+        blocks = materialize(blocks)
+        weights = _learn(blocks, insoles)
+    if weights is None and method == "learnt":
+        raise ValueError("nothing can be learnt without insole readings of both stance and swing")
+    return blocks, weights
+
+
+def _method(weights: np.ndarray | None) -> str:
+    return f"'{'rule' if weights is None else 'learnt'}' AS method"
 
 
 def _find_phases(motion: _Motion, weights: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
@@ -156,13 +191,14 @@ def _find_phases(motion: _Motion, weights: np.ndarray | None) -> tuple[np.ndarra
     return is_swing, lands & ~too_soon
 
 
-def label_phases(samples: DataFrame, insoles: DataFrame | None = None) -> DataFrame:
+def label_phases(samples: DataFrame, insoles: DataFrame | None = None, method: Method | None = None) -> DataFrame:
     """Every line once, with its ``phase``, ``is_walking`` and ``is_touchdown``, the start of a stance after a swing.
 
     ``insoles`` has the ``force_n`` under the foot at some lines of some recordings. Standing counts as stance, and the
-    phase is null only if no axis has a finite value.
+    phase is null only if no axis has a finite value. Unless a ``method`` is asked for, the model is learnt whenever the
+    insoles show both phases at all.
     """
-    blocks, weights = _blocks_and_weights(samples, insoles)
+    blocks, weights = _prepare(samples, insoles, method)
 
     def label(own_first: int, own_stop: int, line_nos: np.ndarray, **axes: np.ndarray) -> Iterator[tuple]:
         motion = _measure(line_nos, axes)
@@ -176,45 +212,43 @@ def label_phases(samples: DataFrame, insoles: DataFrame | None = None) -> DataFr
     return (
         flat_map_rows(blocks.drop("block"), RECORDING, label, fields)
         .selectExpr(*RECORDING, f"inline(arrays_zip(line_no, {', '.join(flags)}))")
-        .selectExpr(*RECORDING, "line_no", f"{phase} AS phase", "is_walking", "is_touchdown")
+        .selectExpr(*RECORDING, "line_no", f"{phase} AS phase", "is_walking", "is_touchdown", _method(weights))
     )
 
 
-def compare_stance(samples: DataFrame, insoles: DataFrame | None = None, protocol: Protocol = WHOLE_WALK) -> DataFrame:
-    """Per pair and foot: the steps, the mean seconds of a stance and of a swing, and the share of time on the ground.
+def compare_stance(
+    samples: DataFrame, insoles: DataFrame | None = None, method: Method | None = None, protocol: Protocol = WHOLE_WALK
+) -> DataFrame:
+    """Per pair and foot: the ``phases`` of ``label_phases``, the ``steps``, and their mean seconds of stance and swing.
 
-    Times are averaged over complete cycles: from one touchdown to the next, as long as a stride can be, with no pause
-    and no lost line between. ``stance_index`` is positive if the left foot stays down for the larger share.
+    ``phases`` has a letter per line: G for ground, A for air, and a hyphen unless all axes are finite. A step is a run
+    of A and then one of G, between a G and an A, that is as long as a step can be and has lost no line.
+    ``stance_ratio`` is above 1 if the left foot stays down longer.
     """
-    blocks, weights = _blocks_and_weights(samples, insoles)
+    blocks, weights = _prepare(samples, insoles, method)
 
-    def count_cycles(own_first: int, own_stop: int, line_nos: np.ndarray, **axes: np.ndarray) -> Iterator[tuple]:
+    def spell(own_first: int, own_stop: int, line_nos: np.ndarray, **axes: np.ndarray) -> Iterator[tuple]:
         motion = _measure(line_nos, axes)
-        is_swing, is_touchdown = _find_phases(motion, weights)
-        lines = motion.first + np.arange(len(is_swing))
-        is_own, touchdowns = (lines >= own_first) & (lines < own_stop), np.flatnonzero(is_touchdown)
-        is_break = ~(motion.is_present & motion.is_walking)
-        n_breaks, n_swing = (np.diff(flag.cumsum()[touchdowns]) for flag in (is_break, is_swing))
-        lengths = np.diff(touchdowns)
-        cycles = is_own[touchdowns[:-1]] & (n_breaks == 0) & np.isin(lengths, STRIDE_LENGTHS)
-        terms = motion.is_present[is_own], is_touchdown[is_own], cycles, lengths[cycles], n_swing[cycles]
-        yield tuple(int(term.sum()) for term in terms)
-
-    counts = ("n_rows", "n_steps", "n_cycles", "cycle_lines", "swing_lines")
-    measures = {
-        "stance_s": f"try_divide(cycle_lines - swing_lines, n_cycles * {SAMPLE_RATE_HZ})",
-        "swing_s": f"try_divide(swing_lines, n_cycles * {SAMPLE_RATE_HZ})",
-        "stance_share": "try_divide(cycle_lines - swing_lines, cycle_lines)",
-    }
+        own = np.unique(line_nos[(line_nos >= own_first) & (line_nos < own_stop)]) - motion.first
+        letter = _complete_lines(motion, line_nos, axes) * (1 + _find_phases(motion, weights)[0])
+        # A line that follows a lost one is spelt in lower case.
+        follows_loss = np.append(True, ~motion.is_present[:-1])
+        yield (np.frombuffer(b"-GA-ga", np.uint8)[(letter + 3 * follows_loss)[own]].tobytes().decode(),)
+
+    steps = "regexp_extract_all(letters, '(?<=[Gg])[Aa]A*+G++(?=[Aa])', 0)"
+    seconds = "try_divide(regexp_count(upper(array_join(found, '')), '{}'), size(found) * {}L)".format
+    measures = {"phases": "upper(letters)", "steps": "bigint(size(found))"}
+    measures |= {"stance_s": seconds("G", SAMPLE_RATE_HZ), "swing_s": seconds("A", SAMPLE_RATE_HZ)}
     feet = (
-        flat_map_rows(blocks.drop("block"), RECORDING, count_cycles, ", ".join(f"{name} bigint" for name in counts))
+        flat_map_rows(blocks, BLOCK, spell, "letters string")
         .groupBy(*RECORDING)
-        .agg(*named(**{name: f"sum({name})" for name in counts}))
-        .select("*", *named(**measures))
+        .agg(*named(letters="array_join(sort_array(collect_list(struct(block, letters))).letters, '')"))
+        .selectExpr("*", f"filter({steps}, step -> length(step) BETWEEN {STEP_LINES[0]} AND {STEP_LINES[-1]}) AS found")
+        .select(*RECORDING, *named(n_rows="length(letters)", **measures))
     )
-    carried = ["n_steps", *measures]
-    return pair_recordings(feet, protocol, carried).selectExpr(
+    return pair_recordings(feet, protocol, list(measures)).selectExpr(
         *PAIR,
-        *(f"{name}_{side}" for name in carried for side in SIDES),
-        f"{symmetry_index('stance_share_left', 'stance_share_right')} AS stance_index",
+        _method(weights),
+        *(f"{name}_{side}" for name in measures for side in SIDES),
+        "stance_s_left / stance_s_right AS stance_ratio",
     )

@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 from datetime import timedelta
-from itertools import pairwise, product
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
@@ -19,7 +19,7 @@ from tests.helpers import assert_result, rows_of, samples_of, settings
 from tests.naive import gait as naive_gait
 from tests.naive import models as naive_models
 from tests.naive import statistics as naive_statistics
-from tests.naive.maths import grouped, index_of, mean, variance
+from tests.naive.maths import grouped, index_of, is_finite, mean, ratio, variance
 from tests.naive.studies import random_effects
 
 
@@ -292,16 +292,54 @@ def test_phases_recover_a_known_stance_time_at_any_scale(spark):
     assert labels["L_sensor_1.csv", 700] is None
     assert np.mean([labels[line] == truth[line] for line in truth]) > 0.98
     compared = phases.compare_stance(samples).first()
-    assert (compared.stance_share_left, compared.stance_share_right) == pytest.approx((0.7, 0.5), abs=0.02)
+    assert (compared.stance_s_right, compared.swing_s_right) == pytest.approx((0.5, 0.5), abs=0.02)
     assert (compared.stance_s_left, compared.swing_s_left) == pytest.approx((0.7, 0.3), abs=0.02)
-    assert compared.stance_index == pytest.approx(33, abs=4)
+    assert compared.stance_ratio == pytest.approx(1.4, abs=0.055) and compared.method == "rule"
 
 
+def steps_of(letters, line_nos):
+    """The number of steps, and their mean seconds of stance and of swing."""
+    runs = [(letter, [n for _, n in run]) for letter, run in groupby(zip(letters, line_nos), lambda line: line[0])]
+    fours = (zip(*runs[i : i + 4]) for i in range(len(runs) - 3))
+    steps = [(lines[2], lines[1]) for kinds, lines in fours if kinds == tuple("GAGA")]
+    steps = [(g, a) for g, a in steps if 6 <= len(g + a) <= 20 and g[-1] - a[0] + 1 == len(g + a)]
+    return len(steps), *(mean([len(step[phase]) / 10 for step in steps]) for phase in (0, 1))
+
+
+def check_steps(rows, tables):
+    """Hold each trial's figures to its letters, and return the letters by recording."""
+    found, letters = {row[:2]: row[2:] for row in rows}, {}
+    assert sorted(row[:2] for row in rows) == sorted(trial[:2] for trial in tables.trials)
+    for subject, trial, *feet in tables.trials:
+        method, *figures = found[subject, trial]
+        letters.update(zip(feet, figures[:2]))
+        for foot in feet:
+            wanted = "".join("G" if all(map(is_finite, fields[1:])) else "-" for fields in foot.lines.values())
+            assert letters[foot].replace("A", "G") == wanted
+        steps, stance, swing = zip(*(steps_of(letters[foot], foot.lines) for foot in feet))
+        assert method == "learnt" and figures[2:] == pytest.approx([*steps, *stance, *swing, ratio(*stance)])
+    return letters
+
+
+@pytest.mark.usefixtures("tight_limits")
 def test_phases_cover_every_line_and_trial(spark, odd_tables):
     labelled = models.gait_phase_labels(spark, odd_tables.path).select("subject_id", "file_name", "line_no")
     assert_result(labelled, [(*r.key, n) for r in odd_tables.walks for n in r.lines])
-    compared = models.stance_and_swing_phases(spark, odd_tables.path)
-    assert sorted(row[:2] for row in rows_of(compared)) == sorted(trial[:2] for trial in odd_tables.trials)
+    check_steps(rows_of(models.stance_and_swing_phases(spark, odd_tables.path)), odd_tables)
+
+
+def test_the_learnt_phases_of_the_sample_data_beat_a_threshold_on_the_forward_axis(spark, sample_tables):
+    letters = check_steps(rows_of(models.stance_and_swing_phases(spark, sample_tables.path)), sample_tables)
+    readings = sample_tables.rows("insole_samples", "subject_id", "file_name", "line_no", "force_n")
+    truths, scores = {row[:3]: "AG"[row[3] > 50] for row in readings if is_finite(row[3])}, []
+    for foot, own in letters.items():
+        by_threshold = ("GA"[is_finite(x) and x > 1] for x in [None, None, *(x for _, x in foot.raw("X"))])
+        lines = zip((truths.get((*foot.key, n)) for n in foot.lines), own, by_threshold)
+        lines = [line for line in lines if line[0] and line[1] != "-"]
+        if any(truth == "G" for truth, _, _ in lines):
+            scores += [(learnt == truth, simple == truth) for truth, learnt, simple in lines]
+    learnt, simple = np.mean(scores, axis=0)
+    assert learnt > simple + 0.02
 
 
 def rough_walk(spark, n_lines):
@@ -325,13 +363,24 @@ def test_phases_do_not_depend_on_the_block_size(spark):
     labels, comparisons = [], []
     for size in (460, 16_384, 2**20):
         with settings(spark, {Limits.CHUNK_SIZE.key: size}):
-            labels.append(sorted(rows_of(phases.label_phases(samples, insoles))))
+            labels.append(sorted(rows_of(phases.label_phases(samples, insoles).drop("method"))))
             comparisons.append(phases.compare_stance(samples, insoles).first())
     assert labels[0] == labels[1] == labels[2] and len(labels[0]) > 40_000
     assert comparisons[0] == comparisons[1] == comparisons[2]
     assert np.mean([(phase == "stance") == (n % 11 < 7) for *_, n, phase, _, _ in labels[0]]) > 0.98
     assert (comparisons[0].stance_s_left, comparisons[0].swing_s_left) == pytest.approx((0.7, 0.4), abs=0.01)
-    assert comparisons[0].n_steps_left == pytest.approx(0.95 * 45_000 / 11, rel=0.01)
+    left = [n for *_, name, n, _, _, _ in labels[0] if name.startswith("L")]
+    assert comparisons[0].steps_left == pytest.approx(steps_of(("AG"[n % 11 < 7] for n in left), left)[0], rel=0.01)
+
+
+def test_the_method_depends_on_whether_both_phases_occur_and_not_on_how_often(spark):
+    samples, insoles = rough_walk(spark, 900)
+    two_lines, stance_only = insoles.where("line_no IN (105, 106)"), insoles.where("force_n > 50")
+    assert phases.compare_stance(samples, two_lines).first().method == "learnt"
+    assert phases.label_phases(samples, insoles, "rule").first().method == "rule"
+    assert phases.label_phases(samples, stance_only).first().method == "rule"
+    with pytest.raises(ValueError):
+        phases.label_phases(samples, None, "learnt")
 
 
 @pytest.mark.parametrize(("has_insoles", "accuracy"), [(True, 0.85), (False, 0.75)])
