@@ -78,7 +78,7 @@ class _Division:
             "shiftleft(bigint(log2(load)), 56) | shiftrightunsigned(part, 8) AS first_block",
             "first_block + if(key = family, 0L, pmod(xxhash64(key), n_blocks)) AS block",
             "if(needs_no_look, first_block, block) AS first",
-            f"(first, if(needs_no_look, n_blocks, 1) AS size, {', '.join(_GROUNDS)}) AS unit",
+            f"(first, if(needs_no_look, n_blocks, 1) AS size, first_block, n_blocks, {', '.join(_GROUNDS)}) AS unit",
         )
         places = store(places.drop("first"), "places")
         held = postings.select("key", "signature").join(places, "key").selectExpr("signature", "unit AS own").distinct()
@@ -87,19 +87,21 @@ class _Division:
         return _Division(places, store(holders, "signature-holders"))
 
     def spokes(self, reach: int) -> DataFrame:
-        """Pairs of each ``block`` of a crowd and up to ``reach`` ``other`` blocks, of the largest unit near it.
+        """Pairs of each ``block`` of a crowd and up to ``reach`` ``other`` blocks, of the largest part near it.
 
-        Where only two blocks lie outside that unit, or few more than ``reach`` in all, a round would gain nothing.
+        Of a part that is not settled, all meet the same blocks, which so become the core of a large component. Where
+        only two blocks lie outside one unit, or few more than ``reach`` in all, a round would gain nothing.
         """
-        crowded = self.holders.where(f"n_blocks > {_CROWD_BLOCKS * reach}")
-        rank = f"own.all_aloof IS NULL, own.size, shiftright(own.first, 56), xxhash64(own.first, {reach})"
+        crowded = self.holders.where(f"n_blocks > {max(_CROWD_BLOCKS, _REACH_GROWTH * reach)}")
+        rank = f"own.all_aloof IS NULL, own.n_blocks, shiftright(own.first, 56), xxhash64(own.first, {reach})"
         led = with_totals(crowded, ["signature"], salt_of(crowded, "own.first"), hub=f"max(({rank}, own AS unit))")
-        led = led.selectExpr("*", "hub.unit AS other").where(f"own != other AND n_blocks > other.size + 2 AND {_IS_OPEN}")
-        chosen = led.groupBy("own").agg(*named(other="max(hub).unit"))
-        partner = f"other.first + pmod(pmod(xxhash64(block, {reach}), other.size) + i, other.size)"
-        return chosen.selectExpr("other", f"{_blocks_of('own')} AS block").selectExpr(
-            "block", f"explode(transform(sequence(1, least({reach}, other.size)), i -> {partner})) AS other"
-        )
+        is_wanted = f"own != other AND n_blocks > other.size + 2 AND {_IS_OPEN}"
+        chosen = led.selectExpr("*", "hub.unit AS other").where(is_wanted).groupBy("own")
+        start = f"other.first - other.first_block + pmod(xxhash64(block, {reach}), other.size)"
+        steps = f"sequence(0, least({reach}, other.n_blocks) - 1)"
+        partners = f"explode(transform({steps}, i -> other.first_block + ({start} + i) % other.n_blocks)) AS other"
+        by_block = chosen.agg(*named(other="max(hub).unit")).selectExpr("other", f"{_blocks_of('own')} AS block")
+        return by_block.selectExpr("block", partners).where("block != other")
 
     def open_pairs(self) -> DataFrame:
         """Each pair of a ``block`` and an ``other`` that share a signature and that no ground decides, once.

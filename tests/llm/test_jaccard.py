@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -180,12 +181,22 @@ def form_components(values, max_differences):
     return [(doc_id, 297, int(root)) for doc_id, root in enumerate(roots)]
 
 
-def test_the_work_on_a_crowd_at_the_threshold_grows_in_proportion(spark, n_pairs):
-    work = []
-    for n_copies in (2500, 5000, 10_000):
+def test_the_work_on_a_crowd_at_the_threshold_grows_in_proportion(spark, monkeypatch):
+    n_pairs, verify = Counter(), verification._links
+
+    def counting(sets, places, pairs, threshold):
+        n_pairs[sets.sparkSession] += pairs.count()
+        return verify(sets, places, pairs, threshold)
+
+    def work_on(n_copies):
         rows, values = filled_forms(n_copies)
-        assert_result(find_similar(documents(spark, rows), Similarity(4, 0.85)), form_components(values, 6))
-        work.append(sum(n_pairs) - sum(work))
+        with settings(session := spark.newSession(), {"spark.sql.shuffle.partitions": 3}):
+            assert_result(find_similar(documents(session, rows), Similarity(4, 0.85)), form_components(values, 6))
+        return n_pairs[session]
+
+    monkeypatch.setattr(verification, "_links", counting)
+    with ThreadPoolExecutor() as pool:
+        work = list(pool.map(work_on, (2500, 5000, 10_000)))
     print(work)
     assert all(0 < after <= 2.5 * before for before, after in pairwise(work))
 
