@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from evenstep.functions.sql import named
 from evenstep.llm.arrays import Batches, blocks, scramble
-from evenstep.llm.frames import salt_of, salted_join, store
+from evenstep.llm.frames import salted_join, store
 from evenstep.llm.sieve import Sieve
 from evenstep.llm.stripes import OTHER, STRIPES, count_stripes, merge_stripes
 from evenstep.llm.words import WordSpans
@@ -37,6 +37,8 @@ _BREAKS = b".,;:!?\n\v\f\r"
 # Shards grow beyond their limit before more prefixes than this need several.
 _MAX_SHARDED = 1 << 20
 _BLOCK_BYTES = 8 << 20
+# The lists of best phrases that one task merges.
+_FAN_IN = 256
 # A phrase's hash is turned by this many bits before the next word's is added, which NumPy and SQL do alike.
 _TURN = 17
 
@@ -192,5 +194,8 @@ def best_phrases(phrases: DataFrame, n_best: int) -> DataFrame:
         rank = f"bigint(row_number() {over(keys, ['score DESC', 'a DESC', 'phrase'])}) AS rank"
         return rows.selectExpr("lang", rank, *rows.drop("lang", "rank").columns).where(f"rank <= {n_best}")
 
-    # One language may have most of the phrases, so it is narrowed down in parts first.
-    return first_of(first_of(phrases, "lang", salt_of(phrases, "phrase")), "lang")
+    # One language may have most of the phrases, so it is narrowed down in ever fewer parts.
+    n_parts = shuffle_width(phrases.sparkSession)
+    while n_parts > 1:
+        phrases, n_parts = first_of(phrases, "lang", f"pmod(xxhash64(phrase), {n_parts})"), math.ceil(n_parts / _FAN_IN)
+    return first_of(phrases, "lang")
