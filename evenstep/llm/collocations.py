@@ -171,8 +171,8 @@ def find_phrases(docs: DataFrame, wanted: Phrases = Phrases()) -> DataFrame:
     shard_size = max(min(STRIPE_OCCURRENCES.of(docs), even_share), math.ceil(n_total / _MAX_SHARDED), 1)
 
     no_cuts = (f"cast(array() AS array<bigint>) AS {name}" for name in ("heads", "tails"))
-    phrases = vocabulary.dropna().selectExpr("lang", "id", "array(string(word)) AS words", "a", *no_cuts, "0L AS suffix")
-    found = []
+    words, found = vocabulary.dropna(), []
+    phrases = words.selectExpr("lang", "id", "array(string(word)) AS words", "a", *no_cuts, "0L AS suffix")
     for n_words in range(1, wanted.max_words):
         stripes = store(merge_stripes(_stripes(texts, phrases, n_words, shard_size), wanted.min_count), "stripes")
         longer = store(_longer_phrases(phrases, stripes), "phrases")
@@ -182,7 +182,8 @@ def find_phrases(docs: DataFrame, wanted: Phrases = Phrases()) -> DataFrame:
 
     score = "2000000BD * a div (l + tails[cut])"
     weakest = f"array_min(transform(heads, (l, cut) -> struct({score} AS score, cut, l, tails[cut] AS r))) AS weakest"
-    scored = reduce(DataFrame.union, found, phrases).selectExpr("lang", "array_join(words, ' ') AS phrase", "a", weakest)
+    candidates = reduce(DataFrame.union, found, phrases)
+    scored = candidates.selectExpr("lang", "array_join(words, ' ') AS phrase", "a", weakest)
     counted = languages.join_to(scored, ["lang"])
     return counted.select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
 

@@ -30,7 +30,9 @@ _SCOPES = _names("dl menu ol table ul")
 
 # Tags, and words of a class, id or role, for what surely is not the article.
 _FURNITURE_TAGS = _names("aside dialog footer menu nav")
-_FURNITURE_WORDS = _names("ad ads advert advertisement adverts comment comments promo related replies sponsor sponsored")
+_FURNITURE_WORDS = _names(
+    "ad ads advert advertisement adverts comment comments promo related replies sponsor sponsored"
+)
 # Words for the parts of a site's design, which also turn up in the names of what wraps a whole page.
 _SUSPECT_WORDS = _names(
     "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer masthead menu modal "
@@ -157,7 +159,7 @@ class Page:
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[tuple[Block, list[str]]] = []
         in_link = False
-        for text, tag, is_end, attributes in _events(html.removeprefix("﻿")):
+        for text, tag, is_end, attributes in _events(html.removeprefix("\ufeff")):
             if text and self._open[-1][1].role != Role.HIDDEN:
                 self._add_text(_decoded(text), in_link)
             if self._pieces and (tag in _BLOCKS or tag in _LINE_BREAKS):

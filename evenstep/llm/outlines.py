@@ -18,7 +18,7 @@ from evenstep.llm.urls import host_of
 _HEADINGS = frozenset("caption dt h1 h2 h3 h4 h5 h6 summary th".split())
 _HEADING_GROUPS = frozenset("header hgroup thead tr".split())
 
-# What a node is in every page, and then what it holds in this one. Nodes refer to each other by their place in the list.
+# What a node is in every page, and then what it holds in this one. A parent is given by its place in the list.
 _NODE = pa.struct(
     dict(node=pa.int64(), parent=pa.int32(), label=pa.string(), role=pa.int8(), shape=pa.int8())
     | dict(style=pa.int64(), n_chars=pa.int64(), link_chars=pa.int64(), n_blocks=pa.int32())
@@ -93,7 +93,8 @@ def _announced(page: Page, marked_by: list[int]) -> list[int | None]:
     for element in (block.element for block in reversed(page.blocks)):
         if element.tag in _HEADINGS:
             text = following_within.get(marked_by[element.number], -1) if element.tag == "h1" else following
-            announced.append(text if sections[element.number] <= text <= last_inside[sections[element.number]] else None)
+            section = sections[element.number]
+            announced.append(text if section <= text <= last_inside[section] else None)
         else:
             following = following_within[marked_by[element.number]] = element.number
             announced.append(None)

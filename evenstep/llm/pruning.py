@@ -30,7 +30,8 @@ class Importance:
         threshold: a node is important if it reaches this share of the importance of the article's main text.
         attenuation: a node with l styles takes ``attenuation ** l`` of its importance from what it contains.
         min_pages: fewer pages are no evidence that a node repeats, and it keeps the importance 1.
-        stock_share: a paragraph of an important node still goes if this share of the node's pages, and one more, have it.
+        stock_share: a paragraph of an important node still goes if this share of the node's pages have it word for
+            word. One page without it is always counted in, so that a few pages prove nothing.
         article_share: the article is found by descending while one child holds this share of the information. Among
             twins, which may be the sections of one article, only half as much may be left behind.
         outside_weight: the factor beside the article.

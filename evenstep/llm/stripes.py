@@ -14,7 +14,7 @@ from evenstep.llm.arrays import Batches, offsets_of, run_lengths, run_starts, su
 from evenstep.operators.skew import spread
 
 STRIPES = "prefix long, shard long, stripe map<long, long>"
-# Stands for everything that follows a prefix but need not be told apart, so that a stripe adds up to its prefix's count.
+# Stands for all that follows a prefix but need not be told apart, so that a stripe adds up to its prefix's count.
 OTHER = 0
 
 _ENTRIES_AT_ONCE = 1 << 20

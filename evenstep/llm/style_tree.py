@@ -154,8 +154,8 @@ def site_trees(pages: DataFrame, importance: Importance = Importance()) -> DataF
         presentation, content: its importances from 0 to 1; the latter is null if it never has text of its own.
     """
     outlines = _stored_outlines(pages)
-    named_nodes = "transform(nodes, (own, i) -> (own.node, if(i > 0, nodes[own.parent].node, NULL) AS parent, own.label))"
-    names = outlines.selectExpr(f"inline({named_nodes})").distinct()
+    name = "(own.node, if(i > 0, nodes[own.parent].node, NULL) AS parent, own.label)"
+    names = outlines.selectExpr(f"inline(transform(nodes, (own, i) -> {name}))").distinct()
     return names.join(_merge(outlines, importance), "node").selectExpr(
         *names.columns, "n_pages", "n_styles", "presentation", "if(mean_blocks > 0, content, NULL) AS content"
     )
@@ -171,7 +171,8 @@ def extract_main_text(pages: DataFrame, importance: Importance = Importance()) -
     """
     outlines = _stored_outlines(pages)
     judged = Lookup.of(_judge_layouts(outlines, importance)).join_to(outlines.drop("nodes"), ["layout"])
-    is_own = "is_important[b.place] AND (size(stock[b.place]) = 0 OR NOT array_contains(stock[b.place], xxhash64(b.text)))"
+    is_stock = "size(stock[b.place]) > 0 AND array_contains(stock[b.place], xxhash64(b.text))"
+    is_own = f"is_important[b.place] AND NOT ({is_stock})"
     kept = f"filter(blocks, b -> {is_own} OR in_article[b.place] AND is_important[b.announced])"
     # Only where an inline element has cut a line are there spaces to tidy.
     pieces = r"array_join(transform(kept, (b, i) -> if(b.line = get(kept, i - 1).line, b.text, '\n' || b.text)), '')"

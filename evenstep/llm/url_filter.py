@@ -47,7 +47,7 @@ def _whole_key(url: Column) -> Column:
 
 @dataclass(frozen=True)
 class UrlList:
-    """Rules and blocked URLs, compiled: their ``entries``, a ``filter`` of those, and the shapes that the rules have."""
+    """Rules and blocked URLs, compiled: their ``entries``, a ``filter`` of those, and the shapes of the rules."""
 
     entries: DataFrame
     filter: BloomFilter
@@ -80,7 +80,7 @@ class UrlList:
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "UrlList":
-        """The list that ``save`` left at ``path``. Its filter is built anew only if this session may not broadcast it."""
+        """The list that ``save`` left at ``path``. A filter too large for this session to broadcast is built anew."""
         n_blocks, *shapes = spark.read.parquet(f"{path}/outline").first()
         entries, stored = spark.read.parquet(f"{path}/entries"), spark.read.parquet(f"{path}/filter")
         fits = n_blocks <= BloomFilter.max_blocks(entries)
@@ -88,7 +88,7 @@ class UrlList:
 
 
 def read_listed_urls(spark: SparkSession, path: str) -> DataFrame:
-    """The ``url`` on each line of the text files at ``path``. It may lack its scheme, and ``#`` begins a comment line."""
+    """The ``url`` on each line of the text files at ``path``. It may lack its scheme; ``#`` begins a comment line."""
     lines = spark.read.text(path).selectExpr(r"btrim(value, ' \t\uFEFF') AS url").where("url RLIKE '^[^#]'")
     return lines.selectExpr(r"if(url RLIKE r'\A[\w+.-]+://', url, 'http://' || url) AS url")
 

@@ -187,9 +187,9 @@ def _links(sets: DataFrame, places: DataFrame, pairs: DataFrame, threshold: Frac
     contents = named(sets="collect_list(struct(key, copies, shingles))", needs_no_look="min(needs_no_look)")
     block_sets = store(placed.agg(*contents), "shingle-blocks")
     # A block with many partners is copied, once for each tile of them.
-    sides = {"block": "other", "other": "block"}
-    for side, partner in sides.items():
-        counted = with_totals(pairs, [side], salt_of(pairs, partner), n_copies=f"count(*) div {TILE_BLOCKS.of(sets)} + 1")
+    n_copies = f"count(*) div {TILE_BLOCKS.of(sets)} + 1"
+    for side, partner in (("block", "other"), ("other", "block")):
+        counted = with_totals(pairs, [side], salt_of(pairs, partner), n_copies=n_copies)
         pairs = counted.selectExpr(*pairs.columns, f"pmod(xxhash64({partner}), n_copies) AS {side}_copy")
     pairs = store(pairs, "block-pairs")
     paired = salted_join(pairs, block_sets, "block", "block_copy")

@@ -26,8 +26,8 @@ def brute_force(rows, wanted, n_best):
         n = sum(count for phrase, count in f.items() if len(phrase) == 1)
         candidates = {phrase for phrase, count in f.items() if len(phrase) > 1 and count >= wanted.min_count}
         inner = ((part, longer) for longer in candidates for part in parts_of(longer, len(longer) - 1))
-        scored = []
-        for phrase in candidates - {part for part, longer in inner if 100 * f[longer] >= wanted.subsumed_percent * f[part]}:
+        subsumed, scored = {part for part, longer in inner if 100 * f[longer] >= wanted.subsumed_percent * f[part]}, []
+        for phrase in candidates - subsumed:
             cuts = [(k, f[phrase[:k]], f[phrase[k:]]) for k in range(1, len(phrase))]
             score, _, left, right = min((2_000_000 * f[phrase] // (cut[1] + cut[2]), *cut) for cut in cuts)
             scored.append((" ".join(phrase), f[phrase], left, right, n, score))
@@ -53,9 +53,10 @@ def test_stripes_are_sharded_by_word_and_added_across_batches(spark):
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_odd_repeated_tied_and_very_long_rows_equal_brute_force(spark):
-    texts = [*ODD_TEXTS * 3, "la " * 50, "ends here. New\tYork: new  york,new york", *["z ￿", "z \U0001f9b6"] * 3]
+    texts = [*ODD_TEXTS * 3, "la " * 50, "ends here. New\tYork: new  york,new york", *["z \uffff", "z \U0001f9b6"] * 3]
     rows = [(i % 5 or None, text, lang) for i, text in enumerate(texts) for lang in ("en", "", None)]
-    rows += [(1, "new york", "und"), (2, prose("long", 40_000, 12), "de"), *((i, prose(i, 60, 9), "fr") for i in range(30))]
+    rows += [(1, "new york", "und"), (2, prose("long", 40_000, 12), "de")]
+    rows += [(i, prose(i, 60, 9), "fr") for i in range(30)]
     wanted = Phrases(min_count=3)
     assert_result(best_phrases(find_phrases(documents(spark, rows), wanted), 700), brute_force(rows, wanted, 700))
 

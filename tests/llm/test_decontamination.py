@@ -74,7 +74,8 @@ def test_verbatim_leaks_in_odd_repeated_and_very_long_rows_equal_brute_force(spa
 def test_containment_equals_brute_force(spark, length, width, percent):
     draw = random.Random(percent)
     items = [(i, prose(i, n_words, 25)) for i, n_words in enumerate([1, 2, 5, 9, 14, 21, 30])]
-    rows = [(i, f"{prose(-i, 15, 25)} {edited(draw.choice(items)[1], i, i % 5)} {prose(i / 2, 9, 25)}") for i in range(60)]
+    leaks = (edited(draw.choice(items)[1], i, i % 5) for i in range(60))
+    rows = [(i, f"{prose(-i, 15, 25)} {leak} {prose(i / 2, 9, 25)}") for i, leak in enumerate(leaks)]
     rows.append((60, " ".join(edited(items[-1][1], i, 2) for i in range(25))))
     result = find_leaks(documents(spark, rows), benchmark(spark, items), Overlap(length, width, percent / 100))
     assert_result(result.select(*COLUMNS), contained(rows, items, length, width, percent))

@@ -197,7 +197,6 @@ def test_the_work_on_a_crowd_at_the_threshold_grows_in_proportion(spark, monkeyp
     monkeypatch.setattr(verification, "_links", counting)
     with ThreadPoolExecutor() as pool:
         work = list(pool.map(work_on, (2500, 5000, 10_000)))
-    print(work)
     assert all(0 < after <= 2.5 * before for before, after in pairwise(work))
 
 
@@ -212,7 +211,6 @@ def test_a_thinly_linked_crowd_takes_several_rounds_and_loses_no_link(spark, n_p
     expected = form_components(np.vstack([values, strays]), 5)
     with settings(spark, {verification.BLOCK_DOCUMENTS.key: 8, verification.TILE_BLOCKS.key: 3}):
         assert_result(find_similar(documents(spark, rows), Similarity(4, 0.87)), expected)
-    print(n_pairs)
     assert len({root for *_, root in expected}) > 10
     assert len(n_pairs) > 2 and sum(n_pairs) < math.comb(len(rows) // 8, 2)
 
