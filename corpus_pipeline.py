@@ -16,7 +16,7 @@ from evenstep.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_LENGTH, rea
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove boilerplate and lines that are not prose, and documents that are too short, repetitive or lose too much."""
+    """Remove boilerplate and lines that are not prose, and documents that are short, repetitive or lose too much."""
     return quality.clean_documents(docs)
 
 

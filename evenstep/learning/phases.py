@@ -160,7 +160,9 @@ def _learn(blocks: DataFrame, insoles: DataFrame) -> np.ndarray | None:
     return np.linalg.solve(sums[:-1, :-1] + _TRUST * _STEPS**2 * np.eye(_N_FEATURES), sums[:-1, -1])
 
 
-def _prepare(samples: DataFrame, insoles: DataFrame | None, method: Method | None) -> tuple[DataFrame, np.ndarray | None]:
+def _prepare(
+    samples: DataFrame, insoles: DataFrame | None, method: Method | None
+) -> tuple[DataFrame, np.ndarray | None]:
     """The packed blocks of ``samples``, and the weights of the model, or None for the rule of thumb."""
     if method not in (None, "learnt", "rule"):
         raise ValueError(f"unknown method {method!r}")

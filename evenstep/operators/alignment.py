@@ -22,7 +22,10 @@ _FRAME_FIELDS = "n_fitting bigint, mean array<double>, directions array<double>"
 
 
 def _frame(n_fitting: int, mean: np.ndarray, covariance: np.ndarray) -> Iterator[tuple]:
-    """The eigenvectors one after another, by falling eigenvalue, each with its largest entry positive."""
+    """The eigenvectors one after another, by falling eigenvalue, each with its largest entry positive.
+
+    Any positive multiple of the ``covariance`` will do.
+    """
     if not n_fitting:
         yield (0,)
         return
@@ -58,7 +61,9 @@ def fit_frames(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
             usable = np.flatnonzero(np.isfinite(axis))
             is_fitting[usable[spike_indices(axis[usable])]] = False
         fitting = values[:, is_fitting]
-        yield from _frame(fitting.shape[1], fitting.mean(axis=1), np.cov(fitting, bias=True)) if fitting.size else [(0,)]
+        mean = fitting.sum(axis=1) / max(fitting.shape[1], 1)
+        centred = fitting - mean[:, None]
+        yield from _frame(fitting.shape[1], mean, centred @ centred.T)
 
     short, long = split_by_size(samples, RECORDING, Limits.CHUNK_SIZE.of(samples))
     frames = flat_map_rows(pack_lines(short, RECORDING), RECORDING, fit_whole, _FRAME_FIELDS)

@@ -17,13 +17,14 @@ _FINDINGS = [f"finding_{axis.lower()}" for axis in AXES]
 _UTC_DAY = f"date_from_unix_date(int({floor_div('unix_micros(uploaded_at)', 86_400_000_000)}))"
 
 
-def _terms_of_office(uploads: DataFrame) -> DataFrame:
-    """Each ``upload_id`` with its folder, the ``owner``, and the upload ``days`` of that at whose end it is current."""
+def _current_days(uploads: DataFrame) -> DataFrame:
+    """Each ``upload_id`` with its folder, the ``owner``, and those of that folder's upload ``days`` that it counts on."""
     dated = uploads.selectExpr(*RECORDING, "upload_id", "uploaded_at", f"{_UTC_DAY} AS day")
     calendars = Lookup.of(dated.groupBy(*FOLDER).agg(*named(days="collect_set(day)")))
     succeeded = dated.selectExpr("*", f"lead(day) {over(RECORDING, ['uploaded_at', 'upload_id'])} AS next_day")
     days = "filter(days, own -> own >= day AND (own >= next_day) IS NOT TRUE) AS days"
-    return calendars.join_to(succeeded, FOLDER).selectExpr("upload_id", "folder_id AS owner", days).where("size(days) > 0")
+    terms = calendars.join_to(succeeded, FOLDER).selectExpr("upload_id", "folder_id AS owner", days)
+    return terms.where("size(days) > 0")
 
 
 def daily_verdicts(uploads: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
@@ -31,7 +32,7 @@ def daily_verdicts(uploads: DataFrame, protocol: Protocol = STANDARD) -> DataFra
 
     An upload is parsed and filtered once. Only its slice variances are repeated for the days on which it counts.
     """
-    terms = Lookup.of(_terms_of_office(uploads))
+    terms = Lookup.of(_current_days(uploads))
     counting = terms.join_to(uploads, ["upload_id"], "left_semi").drop("folder_id")
     # An empty upload keeps its one line without values, so that a day with nothing else still gets a verdict.
     lines = parse_lines(split_lines(counting.withColumnRenamed("upload_id", "folder_id"))).drop("line", "time_text")

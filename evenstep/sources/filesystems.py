@@ -20,7 +20,7 @@ _READ_AHEAD = 1 << 16
 
 _LINE_END = re.compile(rb"[\r\n]")
 _FILLED_LINE = re.compile(rb"[^ \t\r\n][^\r\n]*")
-_BYTE_ORDER_MARK = "﻿".encode()
+_BYTE_ORDER_MARK = "\ufeff".encode()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -101,7 +101,7 @@ def _contents(root: str, ranges: pa.RecordBatch, skip_last: bool = False) -> Ite
 
 
 def read_ranges(ranges: DataFrame, root: str) -> DataFrame:
-    """Add the ``content`` of each of the ``byte_ranges``: the lines that begin in it. All tasks share in a large file."""
+    """Add the ``content`` of each of the ``byte_ranges``: the lines that begin in it. Tasks share a large file."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

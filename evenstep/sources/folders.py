@@ -108,8 +108,9 @@ def write_sensor_lines(lines: DataFrame, root: str) -> None:
     parts = lines.groupBy("folder_id", "file_name", *named(part=f"line_no div {Limits.CHUNK_SIZE.of(lines)}"))
     by_file = spread(parts.agg(*named(unnamed=unnamed, text=text)), "unnamed").sortWithinPartitions("unnamed", "part")
     replacing(by_file.select("unnamed", "text"), "unnamed").option("maxRecordsPerFile", 0).text(root, "none")
-    files = lines.select("folder_id", "file_name").distinct().selectExpr("string(folder_id)", "file_name", unnamed)
-    _check_count(spread(files.toDF("folder", "name", "unnamed"), "unnamed").mapInArrow(give_names, "n_files long"), root)
+    files = lines.select("folder_id", "file_name").distinct()
+    files = spread(files.selectExpr("string(folder_id) AS folder", "file_name", f"{unnamed} AS unnamed"), "unnamed")
+    _check_count(files.mapInArrow(give_names, "n_files long"), root)
 
 
 def _with_recording(rows: DataFrame, root: str, kind: str) -> DataFrame:
@@ -135,7 +136,7 @@ def scan_lines(spark: SparkSession, root: str, kind: str, keep_empty: bool = Fal
     root = qualified(spark, root)
     files = list_files(spark, root)
     ranges = with_lines_before(byte_ranges(files, Limits.WHOLE_FILE_BYTES.of(files)), root)
-    texts = read_ranges(ranges, root).selectExpr("path", "n_before", "stop = size AS is_last", "string(content) csv_text")
+    texts = read_ranges(ranges, root).selectExpr("*", "stop = size AS is_last", "string(content) AS csv_text")
     lines = split_lines(_with_recording(texts, root, kind), [*RECORDING, "n_before", "is_last"], rebalance=False)
     wanted = lines.where(f"line IS NOT NULL OR {keep_empty} AND is_last AND n_before = 0")
     return wanted.selectExpr(*RECORDING, "n_before + line_no AS line_no", "line")

@@ -1,7 +1,7 @@
 """Parquet files from which the rows of single keys can be fetched.
 
 Late rows touch a few keys in nearly every earlier file, hour and bucket, so no partitioning would let a scan skip
-much. Here the rows of a key are packed into a row group of their own, and tasks read just the groups that they are told.
+much. Here the rows of a key are packed into a row group of their own, and tasks read only the groups they need.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,7 +22,11 @@ from evenstep.operators.skew import spread
 from evenstep.sources.filesystems import file_system_of, qualified
 
 # A row group per packed row, in files whose footers are quickly read.
-WRITE_OPTIONS = {"parquet.block.row.count.limit": 1, "parquet.column.statistics.enabled": False, "maxRecordsPerFile": 512}
+WRITE_OPTIONS = {
+    "parquet.block.row.count.limit": 1,
+    "parquet.column.statistics.enabled": False,
+    "maxRecordsPerFile": 512,
+}
 
 
 def pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,7 +50,7 @@ def unpack(stored: DataFrame) -> DataFrame:
 
 
 def fetch(places: DataFrame, root: str, schema: StructType, n_fetched: Accumulator) -> DataFrame:
-    """The packed rows of ``schema`` at each ``version``, ``file`` and ``row_group`` below ``root``, with their version."""
+    """Each ``version`` with its packed row of ``schema`` at a ``file`` and ``row_group`` below ``root``."""
     root, kinds = qualified(places.sparkSession, root), to_arrow_schema(schema)
 
     def read_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

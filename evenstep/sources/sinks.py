@@ -43,7 +43,7 @@ def read_manifest(spark: SparkSession, path: str, key: str) -> DataFrame:
 
 
 def save_pvalues(matrix: DataFrame, path: str) -> DataFrame:
-    """Write one CSV file with a header per ``study_id``, in pair order, and return the rows as those files have them."""
+    """Write one CSV file with a header per ``study_id``, in pair order, and return the rows of those files."""
     spark, in_order = matrix.sparkSession, spread(matrix, "study_id").sortWithinPartitions("study_id", "pair_no")
     replacing(in_order, "study_id").csv(path, header=True, compression="none")
     _save_manifest(spark, path, "study_id")

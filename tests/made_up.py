@@ -185,7 +185,7 @@ def _walk_files() -> list[tuple]:
     # Deliberately corrupted text, made up for the tests.
     junk = "\n".join(
         [
-            "﻿time,ax,ay,az\r\n\r\n \t ",
+            "\ufefftime,ax,ay,az\r\n\r\n \t ",
             "0.2,bad,2,3\r0.3,1,2",
             "0.4,1,2,3,4",
             '"0,5","1.5", 2e0 ,""',

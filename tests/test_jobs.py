@@ -162,8 +162,8 @@ def test_a_phone_worn_askew_is_no_limp_once_it_is_realigned(spark, tmp_path):
 def test_the_verdict_of_any_day_can_be_looked_up(spark, tmp_path):
     sound, limp, day = as_csv(walk("sound", 700)), as_csv(walk("limp", 700, gain=3)), 24 * 60
     # By minutes from ten to midnight: a limp, its recovery, a day without change, and a withdrawn file.
-    uploads = [("L", 0, limp), ("R", 5, None), ("R", 9, sound), ("L", 10, sound), ("X", 2 * day, ""), ("R", 5 * day, "")]
-    uploads += [("Y", (6 + n) * day, "made up: notes") for n in range(3)]
+    uploads = [("L", 0, limp), ("R", 5, None), ("R", 9, sound), ("L", 10, sound), ("X", 2 * day, "")]
+    uploads += [("R", 5 * day, ""), *(("Y", (6 + n) * day, "made up: notes") for n in range(3))]
     rows = [(1, -n, f"{side}_sensor_1.csv", START + timedelta(minutes=n), text) for side, n, text in uploads]
     rows += [(2, 1 + n, f"{'LR'[n % 2]}_sensor_{n // 2}.csv", START + timedelta(days=1), sound) for n in range(8)]
     write_tables(tmp_path, walk_files=rows)
