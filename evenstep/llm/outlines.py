@@ -36,12 +36,15 @@ class Shape(IntEnum):
     CONTAINER = 0
     TWIN = 1
     PROSE = 2
-    HEADLINE = 3
+    HEADING = 3
+    HEADLINE = 4
 
     @staticmethod
     def of(tag: str, has_twins: bool) -> "Shape":
+        if tag in ("h1", "h2", "h3"):
+            return Shape.HEADLINE if tag == "h1" else Shape.HEADING
         if tag in RUNNING or tag in ("header", "hgroup"):
-            return Shape.HEADLINE if tag == "h1" else Shape.PROSE
+            return Shape.PROSE
         return Shape.TWIN if has_twins else Shape.CONTAINER
 
 

@@ -11,6 +11,7 @@ unmarked rest of its page only wraps the article, and loses its mark.
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 from evenstep.llm.html_blocks import Role
@@ -68,6 +69,11 @@ class Node(NamedTuple):
     def information(self) -> float:
         return self.content * self.plain_share * self.mean_chars
 
+    @property
+    def is_headline(self) -> bool:
+        """A site's name is the same on every page, and heads no article."""
+        return self.shape == Shape.HEADLINE and self.content > 0
+
 
 def _inherited(nodes: list[Node], marks: list[float]) -> list[float]:
     """The lowest of the ``marks`` on the way to each node."""
@@ -88,7 +94,7 @@ def _marks(nodes: list[Node], importance: Importance) -> list[float]:
         information[region] += node.information
         n_chars[region] += node.plain_share * node.mean_chars
         n_blocks[region] += node.mean_blocks
-        if node.shape == Shape.HEADLINE and node.content or node.role == Role.MAIN and region:
+        if node.is_headline or node.role == Role.MAIN and region:
             headed.add(region)
     lowest = _inherited(nodes, marks)
 
@@ -109,10 +115,18 @@ def _relative(nodes: list[Node], weights: list[float]) -> list[float]:
     return [min(1, node.content / main.content) if main.content else 1 for node in nodes]
 
 
-def _descent(nodes: list[Node], marks: list[float], importance: Importance) -> tuple[list[int], list[float]]:
-    """The way from the root along the children that hold most of the information, and each branch's blocks."""
+def _totals(nodes: list[Node], marks: list[float], values: Iterable[float]) -> list[float]:
+    """For each node, the sum of ``values`` over it and its unmarked descendants."""
+    totals = list(values)
+    for place in range(len(nodes) - 1, 0, -1):
+        totals[nodes[place].parent] += totals[place] * (marks[place] == 1)
+    return totals
+
+
+def _descent(nodes: list[Node], marks: list[float], importance: Importance) -> list[int]:
+    """The way from the root along the children that hold most of the information."""
     inside, n_chars = [node.information for node in nodes], [node.plain_share * node.mean_chars for node in nodes]
-    n_blocks, weighted = [node.mean_blocks for node in nodes], inside[:]
+    weighted = inside[:]
     for place in range(len(nodes) - 1, 0, -1):
         node = nodes[place]
         # The composite importance, times the branch's text. A varied presentation adds to it; a rigid one is no fault.
@@ -120,28 +134,46 @@ def _descent(nodes: list[Node], marks: list[float], importance: Importance) -> t
         composite = max(inside[place], inherited * inside[place] + (1 - inherited) * node.presentation * n_chars[place])
         is_article = node.role in (Role.MAIN, Role.ARTICLE) and node.shape != Shape.TWIN
         weight = importance.article_weight if is_article else marks[place]
+        # An article that a site reprints on all its pages has no information, and must still outweigh an advert.
         weighted[place] = weight * max(composite, is_article and n_chars[place] / 100)
         inside[node.parent] += weighted[place]
         n_chars[node.parent] += weight * n_chars[place]
-        n_blocks[node.parent] += n_blocks[place] * (marks[place] == 1)
     way = [0]
     for place, node in enumerate(nodes[1:], 1):
         needed = (1 + importance.article_share) / 2 if node.shape == Shape.TWIN else importance.article_share
         if node.parent == way[-1] and marks[place] == 1 and weighted[place] > needed * inside[node.parent]:
             way.append(place)
-    return way, n_blocks
+    return way
 
 
 def _article(nodes: list[Node], marks: list[float], importance: Importance) -> int:
-    """The root of the article: a marked one on the way down, or else the first container of important paragraphs."""
-    way, n_blocks = _descent(nodes, marks, importance)
-    for role in (Role.ARTICLE, Role.MAIN) if importance.article_weight > 1 else ():
-        if marked := [place for place in way if nodes[place].role == role]:
-            return marked[0]
+    """The root of the article: a marked one on the way down, or else the first container that must not be divided.
+
+    That is one with important paragraphs of its own, one whose heaviest child is a single block, and one that sets
+    twins under a common headline. A main element is divided only if the part found has the headline.
+    """
+    way = _descent(nodes, marks, importance)
+    by_role = {nodes[place].role: place for place in reversed(way) if importance.article_weight > 1}
+    if Role.ARTICLE in by_role:
+        return by_role[Role.ARTICLE]
+    n_headlines = _totals(nodes, marks, (node.is_headline for node in nodes))
+    n_blocks = _totals(nodes, marks, (node.mean_blocks for node in nodes))
     shares = zip(nodes, marks, _relative(nodes, _inherited(nodes, marks)))
-    important = (node for node, mark, share in shares if node.information and mark * share >= importance.threshold)
-    with_prose = {node.parent for node in important if node.shape == Shape.PROSE}
-    return next((place for place, child in zip(way, way[1:]) if place in with_prose or n_blocks[child] < 2), way[-1])
+    is_prose = [
+        node.shape in (Shape.PROSE, Shape.HEADING) and mark * share * node.plain_share >= importance.threshold
+        for node, mark, share in shares
+    ]
+    with_prose, n_prose = {node.parent for node in compress(nodes, is_prose)}, _totals(nodes, marks, is_prose)
+
+    def is_whole(place: int, child: int) -> bool:
+        if n_headlines[child] and not nodes[child].is_headline:
+            return place in with_prose or n_blocks[child] < 2 and n_prose[place] > 0
+        return place in with_prose or n_blocks[child] < 2 or nodes[child].shape == Shape.TWIN and n_headlines[place] > 0
+
+    article = next((place for place, child in pairwise(way) if is_whole(place, child)), way[-1])
+    if Role.MAIN in by_role and not (n_headlines[article] and n_blocks[article] >= 2 and article > by_role[Role.MAIN]):
+        return by_role[Role.MAIN]
+    return article
 
 
 def _branch(nodes: list[Node], roots: Iterable[int], lowest_shape: Shape = Shape.CONTAINER) -> set[int]:
@@ -153,12 +185,15 @@ def _branch(nodes: list[Node], roots: Iterable[int], lowest_shape: Shape = Shape
 
 
 def _opening(nodes: list[Node], weights: list[float], article: int) -> range:
-    """The headline before an article that has none in it, and what stands between them if they are siblings."""
-    headlines = [i for i, node in enumerate(nodes) if node.shape == Shape.HEADLINE and node.content and weights[i] == 1]
-    earlier = [place for place in headlines if place < article]
-    if not earlier or not _branch(nodes, [article]).isdisjoint(headlines):
+    """The title before an article that has no headline in it, and what stands between if one container holds both."""
+    container, titles = nodes[article].parent, []
+    for place, node in enumerate(nodes[:article]):
+        if weights[place] == 1 and (node.is_headline or node.shape == Shape.HEADING and node.parent == container):
+            titles.append((node.is_headline, place))
+    if not titles or any(nodes[place].is_headline for place in _branch(nodes, [article])):
         return range(0)
-    return range(earlier[-1], article if nodes[earlier[-1]].parent == nodes[article].parent != 0 else earlier[-1] + 1)
+    _, title = max(titles)
+    return range(title, article if container and title in _branch(nodes, [container]) else title + 1)
 
 
 def judge_layout(nodes: list[Node], importance: Importance) -> tuple[list[bool], list[bool]]:

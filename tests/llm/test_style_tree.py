@@ -110,6 +110,9 @@ MISLEADING_MARKUP = {
     "form": ('<form id="aspnetForm">{sidebar}<div class="post"><h1>{title}</h1>{story}</div></form>', []),
     "nested": ('<main><form><div class="menu-push"><div><h2>{title}</h2>{story}</div></div></form></main>', []),
     "margins": ('<div class="page-ad-margins"><h1>{title}</h1>{story}<div class="ad">{teaser}</div></div>', []),
+    "title outside": ("<main><h2>{title}</h2><article>{story}</article></main>{sidebar}", []),
+    "reply in main": ("<main><div class=x><h1>{title}</h1>{story}</div><div class=y><p>{teaser}</div></main>", []),
+    "sections": ("<div><h1>{title}</h1><section>{story}</section><section><p>{title}</section></div>", ["{title}"]),
     "thread": ('<h1>{title}</h1>{story}<div id="comments">{thread}</div>', []),
     "anchors": (
         '<article><h1>{title}</h1>{story}<section id="related-work"><p>{teaser}</section>'
