@@ -1,8 +1,8 @@
 """Shards of nearly equal bytes that are the leaves of a k-d tree over the documents' metadata.
 
-Each shard covers a box of the metadata space, so a reader that wants one language, source or range of lengths can
-skip most shards. Equal texts are one weighted point of that space, so no text can leak from one shard into another.
-All nodes of a level are split together, and only metadata is shuffled.
+But for a heavy point at its edge, each shard covers a box of the metadata space, so a reader that wants one language,
+source or range of lengths can skip most shards. Equal texts are one weighted point of that space, so no text can leak
+from one shard into another. All nodes of a level are split together, and only metadata is shuffled.
 """
 
 import math
@@ -20,6 +20,8 @@ from evenstep.workspace import materialize
 
 # What a document costs in a shard besides its text.
 _ROW_BYTES = 8
+# A point is heavy if fewer than this many of its size would fill a shard.
+_HEAVY_PER_SHARD = 100
 
 
 def _coordinate(value: Column, kind: DataType) -> Column:
@@ -39,23 +41,27 @@ def _unit_points(points: DataFrame, n_dimensions: int) -> DataFrame:
     return points.withColumn("point", F.expr(f"array({scaled})"))
 
 
-def _outsized(points: DataFrame, total_size: int, n_shards: int) -> list[int]:
-    """The keys of the points that outweigh an even share of what the heavier ones leave, the heaviest first."""
+def _outsized(points: DataFrame, total_size: int, n_shards: int) -> tuple[list[int], int | None]:
+    """The keys of the points that outweigh an even share of what the heavier ones leave, the heaviest first.
+
+    Also the size above which one of the other points is heavy, or None if none is.
+    """
     keys = []
     for key, size in points.orderBy(F.desc("size"), "key").select("key", "size").take(n_shards - 1):
-        if size * (n_shards - len(keys)) <= total_size:
-            break
+        if size <= (share := total_size // (n_shards - len(keys))):
+            return keys, share // _HEAVY_PER_SHARD if size > share // _HEAVY_PER_SHARD else None
         keys.append(key)
         total_size -= size
-    return keys
+    return keys, None
 
 
-def _split(points: DataFrame, n_dimensions: int) -> DataFrame:
+def _split(points: DataFrame, n_dimensions: int, max_light: int | None) -> DataFrame:
     """One level down the tree. A node is the ``n_leaves`` shards from ``shard`` on.
 
     It is cut at the weighted median of its widest dimension; an odd number of leaves moves the cut in proportion, and
-    a point goes to the side on which its middle lies. The median is exact: ranges of the node are summed by separate
-    tasks, and ties are ordered by key.
+    a point goes to the side on which its middle lies. A point over ``max_light`` that lies astride the cut would upset
+    the balance on either side, so it goes right, and the points after it move up in its place. The median is exact:
+    ranges of the node are summed by separate tasks, and ties are ordered by key.
     """
     widths = ", ".join(f"max(point[{i}]) - min(point[{i}])" for i in range(n_dimensions))
     nodes = points.groupBy("shard").agg(*named(node_size="sum(size)", widths=f"array({widths})"))
@@ -65,9 +71,13 @@ def _split(points: DataFrame, n_dimensions: int) -> DataFrame:
     order = ["coordinate", "key"]
     ranged = placed.repartitionByRange("shard", *order).withColumn("range", F.spark_partition_id())
     summed = with_preceding(materialize(ranged), ["shard"], order, "range", below=("sum", "size"))
-    sides = summed.selectExpr(
-        "*", "int(n_leaves div 2) AS n_left", "(2BD * below + size) * n_leaves < 2BD * node_size * n_left AS is_left"
-    )
+    sides = summed.selectExpr("*", "int(n_leaves div 2) AS n_left", "2BD * node_size * n_left AS cut")
+    if max_light is not None:
+        is_astride = f"size > {max_light} AND 2BD * below * n_leaves < cut AND 2BD * (below + size) * n_leaves > cut"
+        astride = Lookup.of(sides.where(is_astride).selectExpr("shard", "below AS gap_start", "size AS gap"))
+        moved = "CASE WHEN below = gap_start THEN node_size WHEN below > gap_start THEN below - gap ELSE below END"
+        sides = astride.join_to(sides, ["shard"], "left").withColumn("below", F.expr(moved))
+    sides = sides.selectExpr("*", "(2BD * below + size) * n_leaves < cut AS is_left")
     return sides.selectExpr(
         *points.drop("shard", "n_leaves").columns,
         "if(is_left, shard, shard + n_left) AS shard",
@@ -77,14 +87,14 @@ def _split(points: DataFrame, n_dimensions: int) -> DataFrame:
 
 def _leaves(points: DataFrame, n_dimensions: int, total_size: int, n_shards: int) -> DataFrame:
     """The ``shard`` of each ``group``. An outsized group gets one of the last shards, and the tree has the others."""
-    outsized = _outsized(points, total_size, n_shards)
+    outsized, max_light = _outsized(points, total_size, n_shards)
     own_shards = [(key, n_shards - 1 - rank) for rank, key in enumerate(outsized)]
     own_shards = F.broadcast(points.sparkSession.createDataFrame(own_shards, "key long, shard int"))
     n_leaves, divided = n_shards - len(outsized), points.join(own_shards, "key", "left_anti") if outsized else points
     # As a bare constant, the root's number would be folded out of the join to its node.
     divided = _unit_points(divided, n_dimensions).selectExpr("*", "int(size < 0) AS shard", f"{n_leaves} AS n_leaves")
     for _ in range((n_leaves - 1).bit_length()):
-        divided = store(_split(divided, n_dimensions), "shard-level")
+        divided = store(_split(divided, n_dimensions, max_light), "shard-level")
     leaves = divided.select("group", "shard")
     return leaves.union(points.join(own_shards, "key").select("group", "shard")) if outsized else leaves
 

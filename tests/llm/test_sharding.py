@@ -1,7 +1,8 @@
 import random
 import zlib
 from collections import defaultdict
-from itertools import combinations
+from fractions import Fraction
+from itertools import accumulate, combinations
 
 import pytest
 
@@ -33,17 +34,20 @@ def test_a_hot_source_ties_nulls_and_repeats_are_divided_evenly(spark):
     assert_even_and_gapless(result, rows, 5)
 
 
-def sequential_tree(points, first_shard, n_leaves):
+def sequential_tree(points, first_shard, n_leaves, mean_size):
     """The shard of each key of ``points``, which are coordinates, a key and a weight."""
     if n_leaves == 1 or not points:
         return {key: first_shard for _, key, _ in points}
     widths = [max(axis) - min(axis) for axis in zip(*(place for place, _, _ in points))]
     points = sorted(points, key=lambda point: (point[0][widths.index(max(widths))], point[1]))
-    n_left, cut, below = n_leaves // 2, 0, 0
-    while cut < len(points) and (below + points[cut][2] / 2) * n_leaves < sum(w for *_, w in points) * n_left:
+    n_left, total = n_leaves // 2, sum(weight for *_, weight in points)
+    target, starts = Fraction(total * n_left, n_leaves), accumulate((weight for *_, weight in points), initial=0)
+    astride = [p for p, start in zip(points, starts) if start < target < start + p[2] and 100 * p[2] > mean_size]
+    points, cut, below = [point for point in points if point not in astride], 0, 0
+    while cut < len(points) and below + Fraction(points[cut][2], 2) < target:
         below, cut = below + points[cut][2], cut + 1
-    left = sequential_tree(points[:cut], first_shard, n_left)
-    return left | sequential_tree(points[cut:], first_shard + n_left, n_leaves - n_left)
+    left = sequential_tree(points[:cut], first_shard, n_left, mean_size)
+    return left | sequential_tree(points[cut:] + astride, first_shard + n_left, n_leaves - n_left, mean_size)
 
 
 def test_groups_of_any_size_are_never_parted_and_the_shards_equal_a_sequential_tree(spark):
@@ -58,11 +62,17 @@ def test_groups_of_any_size_are_never_parted_and_the_shards_equal_a_sequential_t
     points.remove(outsized := max(points, key=lambda point: point[2]))
     ranges = [(min(axis), max(axis) - min(axis)) for axis in zip(*(place for place, _, _ in points))]
     points = [([(x - low) / width for x, (low, width) in zip(place, ranges)], *rest) for place, *rest in points]
-    shards = sequential_tree(points, 0, 6) | {outsized[1]: 6}
+    shards = sequential_tree(points, 0, 6, sum(weight for *_, weight in points) / 6) | {outsized[1]: 6}
     result = assign_shards(documents(spark, rows), ["doc_id", "n_chars"], n_shards=7)
     assert by_id(result, "shard") == {row[0]: shards[groups[row[1]][0][0]] for row in rows}
 
 
+def test_a_heavy_group_at_the_median_costs_no_balance(spark):
+    rows = [(i, f"{50 if 50 <= i < 80 else i:92}") for i in range(130)]
+    shards = by_id(assign_shards(documents(spark, rows), ["doc_id"], n_shards=2), "shard")
+    assert shards == {i: int(50 <= i < 80 or i >= 95) for i in range(130)}
+
+
 def test_leaves_are_boxes_cut_along_the_widest_dimension(spark):
     grid = [(16 * x + y, f"{x:x}{y:x}", None, None, y) for x in range(16) for y in range(16)]
     shards = by_id(assign_shards(documents(spark, grid), ["doc_id", "n_chars"], target_bytes=10 * 64), "shard")
