@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenstep.functions.sql import double, named
-from evenstep.llm.arrays import Batches, blocks, run_lengths, run_starts, sum_by
+from evenstep.llm.arrays import Batches, blocks, places_in_runs, run_lengths, run_starts, scramble, sum_by
 from evenstep.llm.buckets import BUCKET_RECORDS, CELLS, Buckets, Inbox
 from evenstep.llm.frames import salt_of, salted_join, store
 from evenstep.llm.outlines import outlines_of
@@ -51,7 +51,8 @@ def _without_copies(outlines: DataFrame) -> DataFrame:
 def _word_spreads(outlines: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per ``node``: the ``spread`` of its words, the mean logarithm of the number of its pages that have each.
 
-    The mean is over the distinct words of every page.
+    The mean is over all occurrences. The second occurrence of a word on a page counts only the pages that have it
+    twice, and so on, so that changing texts differ from a template even if their vocabulary is tiny.
     """
     n_chars = nodes.agg(F.sum("n_chars")).first()[0] or 0
     buckets = Buckets.for_records(n_chars // _CHARS_PER_WORD, outlines)
@@ -66,7 +67,8 @@ def _word_spreads(outlines: DataFrame, nodes: DataFrame) -> DataFrame:
             page = np.repeat(pc.list_parent_indices(pages["texts"]).to_numpy(), n_words)
             features = np.repeat(node_no, n_words) << _WORD_BITS | words % (1 << _WORD_BITS)
             order = np.argsort(features, kind="stable")
-            features = features[order[run_starts(features[order], page[order])]]
+            features, n_earlier = features[order], places_in_runs(run_lengths(features[order], page[order]))
+            features = np.sort(features ^ scramble(n_earlier) % (1 << _WORD_BITS))
             node_no, words = np.divmod(features[run_starts(features)], 1 << _WORD_BITS)
             part = words % n_parts.value.reindex(ids, fill_value=1).to_numpy()[node_no]
             yield buckets.deal(buckets.of(ids[node_no] + part), ids[node_no], words, run_lengths(features))

@@ -166,6 +166,13 @@ def test_entropy_decides_where_markup_is_silent(spark):
     assert wrong_sites(spark, UNMARKED_TEMPLATES, Importance(min_pages=10**9)) == set(UNMARKED_TEMPLATES)
 
 
+def test_articles_that_all_use_the_same_few_words_are_no_template(spark):
+    stories = [[prose(i, 5, 20), prose(-i - 1, 600, 20).replace(".\n", " ").replace(".", "")] for i in range(20)]
+    source = "<form><div><h1>{}</h1><p>{}</p><div>Follow us for daily deals.</div></div></form>"
+    rows = [(i, "http://scores.test/", source.format(*lines)) for i, lines in enumerate(stories)]
+    assert by_id(extract_main_text(pages(spark, rows)), "text") == dict(enumerate(map("\n".join, stories)))
+
+
 def random_tree(draw, depth):
     """The words of an element and its children by label."""
     labels = draw.sample(["div", "section", "ul"], draw.randint(0, 3) * (depth > 0))
@@ -179,16 +186,16 @@ def as_html(tree):
 
 
 def plain_style_tree(host, trees):
-    styles, words = defaultdict(dict), defaultdict(lambda: defaultdict(set))
+    styles, words = defaultdict(dict), defaultdict(Counter)
     pending = [(page, (host,), tree) for page, tree in enumerate(trees)]
     while pending:
         page, path, (own_words, children) = pending.pop()
         styles[path][page] = tuple(label for label, _ in groupby(label for label, _ in children))
-        for word in own_words:
-            words[path][word].add(page)
+        words[path].update((page, word) for word in own_words)
         pending += ((page, (*path, label), child) for label, child in children)
     for path, by_page in styles.items():
-        m, counts, holders = len(by_page), Counter(by_page.values()).values(), list(map(len, words[path].values()))
+        m, counts = len(by_page), Counter(by_page.values()).values()
+        holders = Counter((word, k) for (_, word), n in words[path].items() for k in range(n)).values()
 
         def entropy(chances):
             return -sum(chance * math.log(chance, m) for chance in chances) if m >= 3 else 0
