@@ -104,7 +104,8 @@ def write_sensor_lines(lines: DataFrame, root: str) -> None:
 
     fields = ", ".join(f"coalesce(string({column}), '')" for column in ("time_text", *AXIS_COLUMNS.values()))
     text = rf"concat_ws('\n', sort_array(collect_list(struct(line_no, concat_ws(',', {fields}) AS line))).line)"
-    unnamed = "md5(to_json(struct(folder_id, file_name)))"
+    # With a token of this run in their names, no partition that is emptied below can be anyone else's.
+    unnamed = f"concat('{uuid.uuid4().hex}-', md5(to_json(struct(folder_id, file_name))))"
     parts = lines.groupBy("folder_id", "file_name", *named(part=f"line_no div {Limits.CHUNK_SIZE.of(lines)}"))
     by_file = spread(parts.agg(*named(unnamed=unnamed, text=text)), "unnamed").sortWithinPartitions("unnamed", "part")
     replacing(by_file.select("unnamed", "text"), "unnamed").option("maxRecordsPerFile", 0).text(root, "none")
