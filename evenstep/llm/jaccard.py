@@ -21,7 +21,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenstep.functions.sql import named
 from evenstep.llm.arrays import Batches, as_binaries, blocks
 from evenstep.llm.buckets import CELLS, Buckets, Inbox
 from evenstep.llm.components import component_roots
