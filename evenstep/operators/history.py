@@ -18,7 +18,7 @@ _UTC_DAY = f"date_from_unix_date(int({floor_div('unix_micros(uploaded_at)', 86_4
 
 
 def _current_days(uploads: DataFrame) -> DataFrame:
-    """Each ``upload_id`` with its folder, the ``owner``, and those of that folder's upload ``days`` that it counts on."""
+    """Each ``upload_id`` with its folder, the ``owner``, and those of the folder's upload ``days`` that it counts on."""
     dated = uploads.selectExpr(*RECORDING, "upload_id", "uploaded_at", f"{_UTC_DAY} AS day")
     calendars = Lookup.of(dated.groupBy(*FOLDER).agg(*named(days="collect_set(day)")))
     succeeded = dated.selectExpr("*", f"lead(day) {over(RECORDING, ['uploaded_at', 'upload_id'])} AS next_day")
