@@ -8,18 +8,27 @@ from evenstep.llm.verification import BLOCK_DOCUMENTS, TILE_BLOCKS
 from evenstep.settings import Limits
 from tests.helpers import settings
 
+# The tables are tiny, and the operators have many stages.
+FEW_PARTITIONS = {"spark.sql.shuffle.partitions": 3, "spark.sql.leafNodeDefaultParallelism": 3}
+# Limits so low that small tables take the ways of large ones: many buckets, hops, split blocks, no broadcasts.
+AS_IF_HUGE = {
+    BUCKET_RECORDS.key: 2000,
+    FAN_OUT.key: 4,
+    BLOCK_DOCUMENTS.key: 8,
+    TILE_BLOCKS.key: 3,
+    Limits.BROADCAST_BYTES.key: 100,
+    Limits.GROUP_ROWS.key: 16,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 @pytest.fixture(autouse=True)
 def few_partitions(spark: SparkSession) -> Iterator[None]:
-    """The tables are tiny, and the operators have many stages."""
-    with settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.leafNodeDefaultParallelism": 3}):
+    with settings(spark, FEW_PARTITIONS):
         yield
 
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Limits so low that small tables take the ways of large ones: many buckets, hops, split blocks, no broadcasts."""
-    limits = {BUCKET_RECORDS: 2000, FAN_OUT: 4, BLOCK_DOCUMENTS: 8, TILE_BLOCKS: 3}
-    limits |= {Limits.BROADCAST_BYTES: 100, Limits.GROUP_ROWS: 16}
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, **{limit.key: n for limit, n in limits.items()}}):
+    with settings(spark, AS_IF_HUGE):
         yield

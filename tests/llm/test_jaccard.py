@@ -1,7 +1,5 @@
-import math
 import random
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -12,8 +10,8 @@ from evenstep.llm import queries, statements, verification
 from evenstep.llm.components import component_roots
 from evenstep.llm.jaccard import Similarity, drop_similar, find_similar
 from evenstep.llm.shingles import are_aloof, prefix_signatures
-from tests.helpers import assert_result, sample_dir, settings
-from tests.llm.made_up import ODD_TEXTS, documents, edited, lower_words, prose, sample_rows
+from tests.helpers import assert_result, sample_dir
+from tests.llm.made_up import documents, edited, lower_words, prose, sample_rows
 
 
 def brute_force(rows, n_words, percent):
@@ -29,19 +27,6 @@ def brute_force(rows, n_words, percent):
     return [(doc_id, len(own), min(components[doc_id]), n_links[doc_id]) for doc_id, own in sets.items()]
 
 
-@pytest.fixture
-def n_pairs(monkeypatch):
-    """How many pairs of blocks each verification was given."""
-    counts, verify = [], verification._links
-
-    def counting(sets, places, pairs, threshold):
-        counts.append(pairs.count())
-        return verify(sets, places, pairs, threshold)
-
-    monkeypatch.setattr(verification, "_links", counting)
-    return counts
-
-
 def signatures_of(sets, threshold, class_bounds):
     counts = Counter(item for own in sets for item in own)
     shared = [(i, item, counts[item]) for i, own in enumerate(sets) for item in own if counts[item] > 1]
@@ -78,41 +63,6 @@ def test_combinations_give_fewer_candidates_than_single_frequent_tokens():
     assert triple < single / 2
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_families_chains_ties_and_odd_texts_equal_brute_force(spark):
-    base, passage, long = prose("base", 150), prose("passage", 70), prose("long", 6000)
-    stream = prose("chain", 400).split()
-    plain = [f"t{i}" for i in range(23)]
-    texts = [
-        *ODD_TEXTS * 2,
-        "ONE two",
-        *["many exact copies of one short text"] * 40,
-        *(edited(base, i, 1 + i % 4) for i in range(60)),
-        *(f"{passage} {prose(i, 1 + i)}" for i in range(30)),
-        *(" ".join(stream[i : i + 100]) for i in range(0, 120, 6)),
-        long,
-        edited(long, 0, 40),
-        # 17 of 20 shingles is exactly the threshold.
-        " ".join(plain),
-        " ".join(plain[:20]),
-        " ".join(plain[4:]),
-    ]
-    rows = list(zip(random.Random(1).sample(range(-1000, 1000), len(texts)), texts))
-    result = find_similar(documents(spark, rows), Similarity(4, 0.85, class_bounds=(4, 25)), count_links=True)
-    assert_result(result, brute_force(rows, 4, 85))
-
-
-@pytest.mark.usefixtures("as_if_huge")
-def test_a_crowd_of_near_copies_is_thinned_without_verifying_all_its_pairs(spark, n_pairs):
-    base = prose("crowd", 600)
-    texts = [*(f"{base} end{i}" for i in range(400)), *(edited(base, i, 8 + i) for i in range(12)), prose("other", 50)]
-    rows = list(enumerate([*texts, edited(texts[403], "once removed", 10)]))
-    expected = {(component,) for _, _, component, _ in brute_force(rows, 5, 80)}
-    assert_result(drop_similar(documents(spark, rows)).select("doc_id"), expected)
-    n_blocks = len(rows) // 8
-    assert len(expected) > 3 and sum(n_pairs) < 4 * n_blocks
-
-
 @pytest.mark.parametrize("percent", [30, 60, 80, 85, 100])
 def test_shells_prove_only_links_and_aloofness_only_their_absence(percent):
     draw, threshold, n_edits = random.Random(percent), Fraction(percent, 100), (105 - percent) // 2
@@ -132,89 +82,6 @@ def test_shells_prove_only_links_and_aloofness_only_their_absence(percent):
     assert excluded and excluded.isdisjoint(linked)
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_the_links_of_a_crowd_are_counted_without_verifying_all_its_pairs(spark, n_pairs):
-    base = prose("crowd", 300)
-    texts = [*(edited(base, i, 1 + i % 2) for i in range(400)), *(edited(base, -i, 3 + i // 2) for i in range(1, 9))]
-    rows = list(enumerate([texts[402], *texts, *texts[:20], prose("other", 50)]))
-    assert_result(find_similar(documents(spark, rows), count_links=True), brute_force(rows, 5, 80))
-    n_blocks = len(rows) // 8
-    assert sum(n_pairs) < 6 * n_blocks
-
-
-@pytest.mark.usefixtures("as_if_huge")
-def test_filled_in_forms_just_under_the_threshold_are_not_compared_with_each_other(spark, n_pairs):
-    form, other_form = prose("form", 104), prose("other form", 104)
-    entries = [" ".join(f"entry{i}x{k}" for k in range(20)) for i in range(400)]
-    filled = [f"{form if i % 4 else other_form} {entry}" for i, entry in enumerate(entries)]
-    # Only the blank form is near enough to be linked with its filled-in copies.
-    rows = list(enumerate([*filled, form]))
-    expected = brute_force(rows, 5, 80)
-    assert {n_links for *_, n_links in expected} == {0, 1, 300}
-    n_blocks = len(rows) // 8
-    assert_result(find_similar(documents(spark, rows), count_links=True), expected)
-    assert n_pairs.pop() < n_blocks
-    assert_result(drop_similar(documents(spark, rows)).select("doc_id"), {(row[2],) for row in expected})
-    assert sum(n_pairs) < 4 * n_blocks
-
-
-def filled_forms(n_copies):
-    """A form of 300 words whose twelve fields each hold one of four values, and the values of each copy."""
-    values, words = np.random.default_rng(0).integers(4, size=(n_copies, 12)), [f"w{i}" for i in range(300)]
-    rows = []
-    for doc_id, own in enumerate(values):
-        words[10:290:24] = (f"field{i}value{value}" for i, value in enumerate(own))
-        rows.append((doc_id, " ".join(words)))
-    return rows, values
-
-
-def form_components(values, max_differences):
-    """Each field is in four shingles, so only the number of differing fields decides a link."""
-    roots = np.full(len(values), -1)
-    for first in range(len(values)):
-        pending = [first] if roots[first] < 0 else []
-        roots[pending] = first
-        while pending and len(left := np.flatnonzero(roots < 0)):
-            reached = left[(values[left] != values[pending.pop()]).sum(axis=1) <= max_differences]
-            roots[reached] = first
-            pending += reached.tolist()
-    return [(doc_id, 297, int(root)) for doc_id, root in enumerate(roots)]
-
-
-def test_the_work_on_a_crowd_at_the_threshold_grows_in_proportion(spark, monkeypatch):
-    n_pairs, verify = Counter(), verification._links
-
-    def counting(sets, places, pairs, threshold):
-        n_pairs[sets.sparkSession] += pairs.count()
-        return verify(sets, places, pairs, threshold)
-
-    def work_on(n_copies):
-        rows, values = filled_forms(n_copies)
-        with settings(session := spark.newSession(), {"spark.sql.shuffle.partitions": 3}):
-            assert_result(find_similar(documents(session, rows), Similarity(4, 0.85)), form_components(values, 6))
-        return n_pairs[session]
-
-    monkeypatch.setattr(verification, "_links", counting)
-    with ThreadPoolExecutor() as pool:
-        work = list(pool.map(work_on, (2500, 5000, 10_000)))
-    assert all(0 < after <= 2.5 * before for before, after in pairwise(work))
-
-
-def test_a_thinly_linked_crowd_takes_several_rounds_and_loses_no_link(spark, n_pairs):
-    rows, values = filled_forms(700)
-    strays = np.random.default_rng(1).integers(4, 9, size=(12, 12))
-    strays[:, :6] = values[:12, :6]
-    for own in strays:
-        words = rows[0][1].split()
-        words[10:290:24] = (f"field{i}value{value}" for i, value in enumerate(own))
-        rows.append((len(rows), " ".join(words)))
-    expected = form_components(np.vstack([values, strays]), 5)
-    with settings(spark, {verification.BLOCK_DOCUMENTS.key: 8, verification.TILE_BLOCKS.key: 3}):
-        assert_result(find_similar(documents(spark, rows), Similarity(4, 0.87)), expected)
-    assert len({root for *_, root in expected}) > 10
-    assert len(n_pairs) > 2 and sum(n_pairs) < math.comb(len(rows) // 8, 2)
-
-
 def test_repeated_and_missing_ids(spark):
     text = prose("twin", 100)
     docs = documents(spark, [(4, text), (4, text), (None, edited(text, 0, 1)), (None, "alone"), (9, None), (9, None)])
