@@ -24,6 +24,7 @@ from evenstep.llm import (
     warc,
     whitening,
 )
+from evenstep.llm.frames import store
 from evenstep.workspace import new_folder
 
 # Host, path and verdict of the crawl's URL rules.
@@ -155,14 +156,17 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     entry too large for the fixed point takes the nearest value that fits.
     """
     fixed = f"transform(embedding, c -> least(floor(1024 * double(c)), {2**63 - 1 - 100_000}) + 100000) AS embedding"
-    vectors = whitening.usable(spark.read.parquet(f"{data_dir}/embeddings.parquet")).selectExpr("vec_id", fixed)
+    usable = whitening.usable(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    vectors = store(usable.selectExpr("vec_id", fixed), "fixed-point-vectors")
     model = whitening.fit(vectors, n_components=8)
-    entries = vectors.selectExpr("posexplode(cast(embedding AS array<decimal(28)>))")
-    sums = entries.groupBy("pos").agg(F.sum("col")).collect()
-    totals = f"cast(array({', '.join(f'{total}BD' for _, total in sorted(sums))}) AS array<decimal(37)>)"
-    gaps = f"zip_with(embedding, {totals}, (x, total) -> try_cast({model.n_vectors}BD * x - total AS bigint))"
-    deviation = f"aggregate({gaps}, 0L, (sum, gap) -> try_add(sum, try_multiply(gap, gap))) AS deviation"
-    components = model.apply(vectors.selectExpr("*", deviation)).selectExpr("*", "posexplode(whitened)")
+    sums = vectors.selectExpr("posexplode(embedding)").groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28)")))
+    # With each sum split as n * whole + rest, only a true difference can overflow.
+    shares = [divmod(int(total), model.n_vectors) for _, total in sorted(sums.collect())] or [(0, 0)]
+    wholes, rests = (f"array({', '.join(f'{number}L' for number in numbers)})" for numbers in zip(*shares))
+    gap = f"try_subtract(try_multiply(try_subtract(x, {wholes}[i]), {model.n_vectors}L), {rests}[i])"
+    squares = f"aggregate(transform(embedding, (x, i) -> {gap}), 0L, (sum, d) -> try_add(sum, try_multiply(d, d)))"
+    whitened = model.apply(vectors).selectExpr("vec_id", f"{squares} AS deviation", "whitened")
+    components = whitened.selectExpr("*", "posexplode_outer(whitened)")
     return components.selectExpr(
         "vec_id",
         "pos + 1 AS component",

@@ -1,4 +1,4 @@
-"""Whitens embeddings along their leading components, found by Chebyshev-filtered subspace iteration (Zhou et al., 2006).
+"""Whitens embeddings by their leading components, from Chebyshev-filtered subspace iteration (Zhou et al., 2006).
 
 The covariance matrix is never formed. One pass over the stored vectors X multiplies it with a thin matrix Q, as the
 sum of (X - mean)ᵀ(X - mean)Q over blocks of rows, and only matrices of the shape of Q reach the driver. A Chebyshev
@@ -53,7 +53,9 @@ def _as_matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _is_sound(column: str) -> str:
-    return f"size(`{column}`) > 0 AND forall(`{column}`, entry -> {is_finite('double(entry)')})"
+    """SQL without a lambda, which would be interpreted. A search for NaN gives null if it meets a null instead."""
+    ends = (is_finite(f"double(array_{end}(`{column}`))") for end in ("min", "max"))
+    return " AND ".join([*ends, f"NOT array_contains(`{column}`, double('NaN'))"])
 
 
 def _usual_shape(rows: DataFrame, column: str) -> tuple[int, int]:
