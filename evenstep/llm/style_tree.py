@@ -109,7 +109,8 @@ def _merge(outlines: DataFrame, importance: Importance) -> DataFrame:
     measures = named(n_pages="sum(n)", n_styles="count(*)", style_spread="sum(n * ln(n)) / sum(n)", **sums)
     nodes = store(styles.groupBy("node").agg(*measures), "style-nodes")
     of_spread = f"if(n_pages < {max(importance.min_pages, 2)}, 1d, round(greatest(1 - {{}} / ln(n_pages), 0d), 9))"
-    tree = nodes.join(_word_spreads(outlines, nodes), "node", "left")
+    # Stored by itself, so that the largest shuffle is released before the next one is written.
+    tree = nodes.join(store(_word_spreads(outlines, nodes), "word-spreads"), "node", "left")
     tree = tree.join(_stock_blocks(outlines, nodes, importance), "node", "left").selectExpr(
         "node",
         "n_pages",
