@@ -8,6 +8,9 @@ Nothing is pruned, so the model grows with the corpus and is never held in one p
 tiles by their rarer word, which spreads the restaurant of a frequent word over all tiles. In a sweep, every tile
 reports its part of each word's totals, the word's bucket adds them up and reseats the word in the parent restaurant,
 and every tile then reseats its pairs. All dishes are reseated at once, each given the others' previous seating.
+
+To score, the commonest pairs are broadcast, within a fixed size, and their tokens never leave the task that reads
+them. Every other token travels to the tile of its pair. Both ways give the same terms.
 """
 
 import math
@@ -28,6 +31,7 @@ from evenstep.llm.buckets import BUCKET_RECORDS, CELLS, Buckets, Inbox, one_cell
 from evenstep.llm.frames import Keyed, store
 from evenstep.llm.seating import Seating
 from evenstep.llm.words import hashed_words
+from evenstep.settings import Limits
 
 # The id of the end of a text, which also is the context of a text's first word.
 _BOUNDARY = 0
@@ -37,6 +41,12 @@ _MAX_FREQUENT = 1 << 22
 _MAX_BUSY = 10_000
 # Logarithms are added as multiples of these units, so that no sum depends on the order of its terms.
 _BASE_UNIT, _SCORE_UNIT = 2.0**-32, 2.0**-20
+# What is added up for each text.
+_SUMS = "n_tokens", "n_unknown", "log_counts", "surprise"
+# Ids that no word has. In place of a context, they mark a record that carries a part of one of these sums.
+_SUM_IDS = 2 * _MAX_FREQUENT + np.arange(len(_SUMS))
+# A broadcast pair is its number and its surprise.
+_PAIR_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -255,12 +265,89 @@ def _gibbs(tiles: DataFrame, n_dishes: int, model: PitmanYor, buckets: Buckets)
     yield sample
 
 
+def _sampled_cells(samples: list[_Sample]) -> list[DataFrame]:
+    return [cells for sample in samples for cells in (sample.tables, sample.totals)]
+
+
+def _surprise(
+    pairs: np.ndarray, n_words: int, inbox: Inbox, parents: list[_Parent], model: PitmanYor
+) -> tuple[np.ndarray, _Totals]:
+    """The surprise of a tile's ``pairs`` over all the ``_sampled_cells`` in ``inbox``, and the totals of its words."""
+    context, dish, customers = pairs
+    weight, tables = np.zeros(len(dish)), np.minimum(customers, 1)
+    for parent in parents:
+        tables[customers > 1], totals = inbox.whole(1)[0], _Totals.read(inbox, n_words)
+        in_parent = parent.weights(totals, model) / (model.strength + parent.n_customers)
+        new_table = (model.strength + model.discount * totals.context_tables)[context] * in_parent[dish]
+        weight += customers - model.discount * tables + new_table
+    probability = weight / len(parents) / (model.strength + totals.context_customers)[context]
+    return np.rint(-np.log10(probability) / _SCORE_UNIT).astype(np.int64), totals
+
+
+def _base_terms(counts: np.ndarray) -> np.ndarray:
+    """What a token of each word adds to ``n_unknown`` and to ``log_counts``."""
+    return np.array([counts == 0, np.rint(np.log10(counts + 1) / _BASE_UNIT)], np.int64)
+
+
+def _pair_numbers(context: np.ndarray, dish: np.ndarray) -> np.ndarray:
+    """One number for each pair of short ids."""
+    return context * (_MAX_FREQUENT + 1) + dish
+
+
+def _common_pairs(
+    tiles: DataFrame, samples: list[_Sample], n_train: int, model: PitmanYor, buckets: Buckets
+) -> pd.Series:
+    """The surprise of the commonest pairs of frequent words, by their numbers, within the limit on broadcasts.
+
+    Half the room goes to the pairs with so large a share of the training tokens that no more of them can exist. The
+    other half is divided among the tiles, each of which names its own commonest pairs.
+    """
+    room, parents = Limits.BROADCAST_BYTES.of(tiles) // _PAIR_BYTES // 2, [sample.parent for sample in samples]
+
+    def choose(_: int, inbox: Inbox) -> Batches:
+        words, repeated = inbox.whole(3)[0], inbox.whole(3)
+        (context, dish), customers = words[repeated[:2]], repeated[2]
+        short = np.flatnonzero(np.maximum(context, dish) <= _MAX_FREQUENT)
+        n_chosen = max(room // buckets.count, np.count_nonzero(customers[short] > n_train // (room + 1)))
+        chosen = short[np.argsort(-customers[short], kind="stable")[:n_chosen]]
+        surprise = _surprise(repeated, len(words), inbox, parents, model)[0]
+        yield pa.record_batch({"pair": _pair_numbers(context[chosen], dish[chosen]), "surprise": surprise[chosen]})
+
+    inputs = *_cells(tiles, "words", "repeated"), *_sampled_cells(samples)
+    common = store(buckets.each(choose, "pair long, surprise long", *inputs), "common-pairs").toArrow()
+    return pd.Series(common["surprise"].to_numpy(), common["pair"].to_numpy())
+
+
+def _score_common(
+    context: np.ndarray, dish: np.ndarray, lengths: np.ndarray, common: Broadcast
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``_SUMS`` of each text as far as ``common`` has their terms, and which tokens still lack their surprise.
+
+    ``common`` holds the ``_base_terms`` of the frequent words and the ``_common_pairs``.
+    """
+    base_terms, pairs = common.value
+    short = np.flatnonzero(np.maximum(context, dish) <= _MAX_FREQUENT)
+    place = pairs.index.get_indexer(_pair_numbers(context[short], dish[short]))
+    found = short[place >= 0]
+    surprise, is_open = np.zeros(len(dish), np.int64), np.ones(len(dish), bool)
+    surprise[found], is_open[found] = pairs.to_numpy()[place[place >= 0]], False
+    terms = *(own.take(dish, mode="clip") * (dish <= _MAX_FREQUENT) for own in base_terms), surprise
+    return np.array([lengths, *(np.add.reduceat(own, offsets_of(lengths)[:-1]) for own in terms)]), is_open
+
+
 def _log_probabilities(
-    texts: DataFrame, frequent: Broadcast, tiles: DataFrame, samples: list[_Sample], model: PitmanYor, buckets: Buckets
+    texts: DataFrame,
+    frequent: Broadcast,
+    common: Broadcast,
+    tiles: DataFrame,
+    samples: list[_Sample],
+    model: PitmanYor,
+    buckets: Buckets,
 ) -> DataFrame:
     """Per ``key``: ``n_tokens``, ``n_unknown``, and in their units ``log_counts`` and the model's ``surprise``.
 
-    Tokens go to the tile of their pair. A tile with a very common pair is copied, and its documents are divided.
+    Tokens that ``common`` cannot score go to the tile of their pair, and the sums of the others go the way of their
+    text's last token. A tile with a very common pair is copied, and its documents are divided.
     """
     mean_tokens = (tiles.agg(F.sum("n_tokens")).first()[0] or 0) // buckets.count + 1
     busy = tiles.selectExpr("bucket", f"n_tokens div {mean_tokens} AS n_copies").where("n_copies > 1")
@@ -281,45 +368,44 @@ def _log_probabilities(
                 own = busy_tiles.get_indexer(tile)
                 copy = scramble(key) % busy_copies[own]
                 tile = np.where(copy > 0, first_spare[own] + copy - 1, tile)
+            sums, is_open = _score_common(context, dish, lengths, common)
+            last = np.tile(offsets_of(lengths)[1:] - 1, len(_SUMS))
+            tokens = tile, context, dish, key
+            carried = tile[last], np.repeat(_SUM_IDS, len(lengths)), sums.ravel(), key[last]
             # Short ids pack far better in cells of their own.
-            for some in map(np.flatnonzero, (rarer <= _MAX_FREQUENT, rarer > _MAX_FREQUENT)):
-                yield with_spares.deal(tile[some], context[some], dish[some], key[some])
+            short, long = map(np.flatnonzero, (is_open & (rarer <= _MAX_FREQUENT), rarer > _MAX_FREQUENT))
+            yield with_spares.deal(*(field[short] for field in tokens))
+            yield with_spares.deal(*(np.append(field[long], more) for field, more in zip(tokens, carried)))
 
     def look_up(_: int, inbox: Inbox) -> Batches:
-        words, (context, dish, customers) = inbox.whole(3)[0], inbox.whole(3)
-        weight, tables = np.zeros(len(dish)), np.minimum(customers, 1)
-        for parent in parents:
-            tables[customers > 1], totals = inbox.whole(1)[0], _Totals.read(inbox, len(words))
-            in_parent = parent.weights(totals, model) / (model.strength + parent.n_customers)
-            new_table = (model.strength + model.discount * totals.context_tables)[context] * in_parent[dish]
-            weight += customers - model.discount * tables + new_table
-        probability = weight / len(parents) / (model.strength + totals.context_customers)[context]
-        surprise = np.rint(-np.log10(probability) / _SCORE_UNIT)
-        log_count = np.rint(np.log10(totals.count + 1) / _BASE_UNIT)
-        word_index, pair_index = pd.Index(words), pd.Index(context * len(words) + dish)
-        for tokens in inbox.blocks():
-            before, word = (word_index.get_indexer(ids) for ids in tokens[:2])
-            owner, keys = pd.factorize(tokens[2])
-            pair = pair_index.get_indexer(before * len(words) + word)
-            terms = totals.count[word] == 0, log_count[word], surprise[pair]
-            sums = (sum_by(owner, len(keys), term) for term in terms)
-            yield buckets.deal(buckets.of(keys), keys, np.bincount(owner), *sums)
+        words, pairs = inbox.whole(3)[0], inbox.whole(3)
+        surprise, totals = _surprise(pairs, len(words), inbox, parents, model)
+        rare_terms = _base_terms(totals.count) * (words > _MAX_FREQUENT)
+        word_index, pair_index = pd.Index(words), pd.Index(pairs[0] * len(words) + pairs[1])
+        for context, dish, key in inbox.blocks():
+            owner, keys = pd.factorize(key)
+            is_token = (context < _SUM_IDS[0]) | (context > _SUM_IDS[-1])
+            sums = np.zeros((len(_SUMS), len(keys)), np.int64)
+            sums[context[~is_token] - _SUM_IDS[0], owner[~is_token]] = dish[~is_token]
+            before, word = (word_index.get_indexer(ids[is_token]) for ids in (context, dish))
+            terms = *(own[word] for own in rare_terms), surprise[pair_index.get_indexer(before * len(words) + word)]
+            sums[1:] += [sum_by(owner[is_token], len(keys), term) for term in terms]
+            yield buckets.deal(buckets.of(keys), keys, *sums)
 
     def add_up(_: int, inbox: Inbox) -> Batches:
         key, *parts = inbox.whole(5)
         owner, keys = pd.factorize(key)
         sums = (sum_by(owner, len(keys), part) for part in parts)
-        yield pa.record_batch([keys, *sums], ["key", "n_tokens", "n_unknown", "log_counts", "surprise"])
+        yield pa.record_batch([keys, *sums], ["key", *_SUMS])
 
     spares = texts.sparkSession.createDataFrame(busy.append_column("first", pa.array(first_spare[: len(busy)])))
     copies = "explode(if(first IS NULL, array(bucket), concat(array(bucket), sequence(first, first + n_copies - 2))))"
-    sampled = (cells for sample in samples for cells in (sample.tables, sample.totals))
     model_cells = (
         cells.join(F.broadcast(spares), "bucket", "left").selectExpr(f"{copies} AS bucket", "cell")
-        for cells in (*_cells(tiles, "words", "pairs"), *sampled)
+        for cells in (*_cells(tiles, "words", "pairs"), *_sampled_cells(samples))
     )
     partial = buckets.each(look_up, CELLS, *model_cells, with_spares.delivered(texts.mapInArrow(deal, CELLS)))
-    schema = "key long, n_tokens long, n_unknown long, log_counts long, surprise long"
+    schema = ", ".join(f"{name} long" for name in ("key", *_SUMS))
     return buckets.each(add_up, schema, buckets.delivered(partial))
 
 
@@ -340,16 +426,21 @@ def score_documents(docs: DataFrame, is_training: Column, model: PitmanYor = Pit
     keyed = Keyed.of(docs.select("doc_id", "text", F.coalesce(is_training, F.lit(False)).alias("is_training")))
     texts = keyed.rows.selectExpr("key", "string(row.text) AS text", "row.is_training")
     vocabulary = store(_vocabulary(texts), "vocabulary")
-    sizes = vocabulary.selectExpr("sum(n_all)", "sum(n_train)", "count_if(n_train > 0)").first()
-    n_all, n_train, n_dishes = (size or 0 for size in sizes)
+    ends = f"sum(n_train) FILTER (WHERE word = {_BOUNDARY})"
+    sizes = vocabulary.selectExpr("sum(n_all)", "sum(n_train)", "count_if(n_train > 0)", ends).first()
+    n_all, n_train, n_dishes, n_ends = (size or 0 for size in sizes)
 
     frequent = vocabulary.where(f"word != {_BOUNDARY} AND n_all >= {max(2, math.ceil(n_all / _MAX_FREQUENT))}")
-    ranked = frequent.select("word", "n_all").toArrow().sort_by([("n_all", "descending"), ("word", "ascending")])
+    ranked = frequent.toArrow().sort_by([("n_all", "descending"), ("word", "ascending")])
     frequent = docs.sparkSession.sparkContext.broadcast(pd.Index(ranked["word"].to_numpy()))
 
     buckets = Buckets.for_records(n_all, docs)
     tiles = store(_tiles(texts, frequent, buckets), "word-pairs")
-    sums = _log_probabilities(texts, frequent, tiles, list(_gibbs(tiles, n_dishes, model, buckets)), model, buckets)
+    samples = list(_gibbs(tiles, n_dishes, model, buckets))
+    base_terms = _base_terms(np.append(n_ends, ranked["n_train"].to_numpy()))
+    pairs = _common_pairs(tiles, samples, n_train, model, buckets)
+    common = docs.sparkSession.sparkContext.broadcast((base_terms, pairs))
+    sums = _log_probabilities(texts, frequent, common, tiles, samples, model, buckets)
     n_tokens, score = F.col("n_tokens"), -F.col("surprise") * _SCORE_UNIT
     scores = sums.select(
         "key",
