@@ -51,19 +51,25 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), rf"[{SPACES}](?:[{SPACES}]+|(?<! ))", " ")
 
 
-def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Replace ``text`` by its normalised bytes, as a ``chunk`` per ``start``. An empty text has one empty chunk."""
+def _chunks(texts: DataFrame, chunk_bytes: int, *measures: str) -> DataFrame:
+    """Replace ``text`` by its normalised ``bytes``, as a ``chunk`` per ``start``. An empty text has one empty chunk.
+
+    ``measures`` are further columns, in SQL over ``bytes`` and ``start``.
+    """
     others = [name for name in texts.columns if name != "text"]
     starts = f"explode(sequence(0, greatest(length(bytes) - 1, 0), {chunk_bytes})) AS start"
     return (
         texts.select(*others, normalised(F.col("text")).cast("binary").alias("bytes"))
         .selectExpr("*", starts)
-        .selectExpr(*others, "start", f"substring(bytes, start + 1, {chunk_bytes}) AS chunk")
+        .selectExpr(*others, "start", f"substring(bytes, start + 1, {chunk_bytes}) AS chunk", *measures)
     )
 
 
-def fingerprints(texts: DataFrame, scheme: Fingerprint) -> DataFrame:
-    """The ``n_bytes`` and ``fingerprint`` of each ``key`` and ``text``. Only texts of several chunks are shuffled."""
+def fingerprints(texts: DataFrame, scheme: Fingerprint, with_sha256: bool = False) -> DataFrame:
+    """The ``n_bytes``, ``fingerprint`` and, if wanted, binary ``sha256`` of each ``key`` and ``text``.
+
+    Each text is normalised once for all three. Only texts of several chunks are shuffled.
+    """
 
     def hash_chunks(batches: Batches) -> Batches:
         powers = scheme.powers()
@@ -73,15 +79,16 @@ def fingerprints(texts: DataFrame, scheme: Fingerprint) -> DataFrame:
                 digits = np.frombuffer(chunk.as_buffer(), np.uint8).astype(np.int64)
                 terms.append(powers[:, : len(digits)] @ digits % scheme.prime * scheme.shift(start) % scheme.prime)
                 lengths.append(len(digits))
-            yield pa.record_batch({"key": batch["key"], "n_bytes": lengths, "terms": terms})
+            yield pa.record_batch({"key": batch["key"], "n_bytes": lengths, "terms": terms, "sha256": batch["sha256"]})
 
     is_long = F.octet_length("text") > scheme.chunk_bytes
-    short, long = (_chunks(texts.where(condition), scheme.chunk_bytes) for condition in (~is_long, is_long))
+    sha256 = f"if({with_sha256} AND start = 0, unhex(sha2(bytes, 256)), NULL) AS sha256"
+    short, long = (_chunks(texts.where(condition), scheme.chunk_bytes, sha256) for condition in (~is_long, is_long))
     hashed = short.unionByName(spread(long, "key", "start")).mapInArrow(
-        hash_chunks, "key long, n_bytes long, terms array<long>"
+        hash_chunks, "key long, n_bytes long, terms array<long>, sha256 binary"
     )
     sums = ", ".join(f"sum(terms[{i}]) % {scheme.prime}" for i in range(len(scheme.bases)))
-    return hashed.groupBy("key").agg(*named(n_bytes="sum(n_bytes)", fingerprint=f"array({sums})"))
+    return hashed.groupBy("key").agg(*named(n_bytes="sum(n_bytes)", fingerprint=f"array({sums})", sha256="max(sha256)"))
 
 
 def _unlike_their_leader(texts: DataFrame, nominees: DataFrame, chunk_bytes: int) -> DataFrame:
@@ -93,9 +100,9 @@ def _unlike_their_leader(texts: DataFrame, nominees: DataFrame, chunk_bytes: int
     return pairs.where("chunk != expected").select("key").distinct()
 
 
-def _groups(texts: DataFrame, scheme: Fingerprint) -> DataFrame:
+def _groups(texts: DataFrame, hashes: DataFrame, scheme: Fingerprint) -> DataFrame:
     """Each ``key`` with the ``keep_id`` of its text. Texts that only share a fingerprint are grouped again."""
-    undecided, decided = store(fingerprints(texts, scheme), "fingerprints"), []
+    undecided, decided = hashes.drop("sha256"), []
     while True:
         grouped = with_totals(
             undecided, ["n_bytes", "fingerprint"], salt_of(texts, "key"), keep_id="min(key)", n_nominees="count(*)"
@@ -109,23 +116,26 @@ def _groups(texts: DataFrame, scheme: Fingerprint) -> DataFrame:
         undecided = grouped.join(unlike, "key", "left_semi").select(undecided.columns)
 
 
-def find_copies(docs: DataFrame, scheme: Fingerprint = Fingerprint(), **reported: Column) -> DataFrame:
+def find_copies(docs: DataFrame, scheme: Fingerprint = Fingerprint(), with_sha256: bool = False) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``keep_id``, ``group_size`` and ``kept``.
 
     Texts are equal if they are identical once each run of white space is one space; null equals empty. Of equal texts
     exactly one row is kept: the one with the smallest id, null last, even if that row is repeated.
-    ``reported`` are further columns of the result, as expressions on ``docs``.
+    ``with_sha256`` adds ``text_sha256``, the digest of the normalised text in lower-case hexadecimal.
     """
-    keyed = Keyed.of(docs.select("doc_id", "text", *(value.alias(name) for name, value in reported.items())))
-    groups = with_totals(_groups(keyed.texts(), scheme), ["keep_id"], salt_of(docs, "key"), group_size="count(*)")
+    keyed = Keyed.of(docs.select("doc_id", "text"))
+    texts = keyed.texts()
+    hashes = store(fingerprints(texts, scheme, with_sha256), "fingerprints")
+    groups = with_totals(_groups(texts, hashes, scheme), ["keep_id"], salt_of(docs, "key"), group_size="count(*)")
     groups = groups.selectExpr("key", "keep_id", "group_size", "key = keep_id AS kept")
-    if reported:
-        groups = groups.join(keyed.rows.select("key", *(F.col("row")[name].alias(name) for name in reported)), "key")
+    if with_sha256:
+        groups = groups.join(hashes.selectExpr("key", "lower(hex(sha256)) AS text_sha256"), "key")
     return keyed.with_ids(groups, "keep_id")
 
 
 def drop_copies(docs: DataFrame, scheme: Fingerprint = Fingerprint()) -> DataFrame:
     """The rows that ``find_copies`` keeps, unchanged and with all their columns."""
     keyed = Keyed.of(docs)
-    copies = _groups(keyed.texts(), scheme).where("key != keep_id").select("key")
+    hashes = store(fingerprints(keyed.texts(), scheme), "fingerprints")
+    copies = _groups(keyed.texts(), hashes, scheme).where("key != keep_id").select("key")
     return Lookup.of(copies).join_to(keyed.rows, ["key"], "left_anti").select("row.*")

@@ -111,8 +111,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of equal texts, whether it is the one that stays, and a digest of its normalised text."""
-    docs = read_documents(spark, data_dir)
-    return exact_dedup.find_copies(docs, text_sha256=F.sha2(exact_dedup.normalised(F.col("text")), 256))
+    return exact_dedup.find_copies(read_documents(spark, data_dir), with_sha256=True)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,3 +1,4 @@
+import hashlib
 import re
 
 import pytest
@@ -37,6 +38,13 @@ def test_chunk_hashes_compose_to_the_polynomial_of_the_whole(spark, chunk_bytes)
     assert by_id(fingerprints(texts, scheme), "fingerprint") == {1: expected}
 
 
+def test_digests_cover_the_whole_normalised_text_however_it_is_cut(spark):
+    rows = [(1, None), (2, ""), (3, "größer \t als\nein Stück"), (3, "größer als ein Stück"), (None, prose(0, 200))]
+    expected = [(i, hashlib.sha256(re.sub(r"[ \t-\r]+", " ", text or "").encode()).hexdigest()) for i, text in rows]
+    copies = find_copies(documents(spark, rows), Fingerprint(chunk_bytes=7), with_sha256=True)
+    assert_result(copies.select("doc_id", "text_sha256"), expected)
+
+
 def test_repeated_and_missing_ids(spark):
     docs = documents(spark, [(7, "a"), (7, "a"), (None, "a"), (7, "b"), (None, "c")])
     expected = [(7, 7, 3, True), (7, 7, 3, False), (None, 7, 3, False), (7, 7, 1, True), (None, None, 1, True)]
