@@ -405,6 +405,9 @@ def _log_probabilities(
         for cells in (*_cells(tiles, "words", "pairs"), *_sampled_cells(samples))
     )
     partial = buckets.each(look_up, CELLS, *model_cells, with_spares.delivered(texts.mapInArrow(deal, CELLS)))
+    if buckets.count > buckets.fan_out:
+        # This releases the shuffles of the tokens before the sums take several hops of their own.
+        partial = store(partial, "partial-scores")
     schema = ", ".join(f"{name} long" for name in ("key", *_SUMS))
     return buckets.each(add_up, schema, buckets.delivered(partial))
 
