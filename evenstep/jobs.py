@@ -18,7 +18,7 @@ from evenstep.operators.series import filtered_chunks, map_filtered
 from evenstep.operators.slices import SLICE_FIELDS, measure_slices
 from evenstep.settings import STANDARD, Protocol
 from evenstep.sources import sinks
-from evenstep.sources.folders import read_sensor_files, write_sensor_lines
+from evenstep.sources.folders import read_recordings, write_sensor_lines
 from evenstep.sources.tables import WALK_SAMPLES
 from evenstep.sources.uploads import current_uploads, parse_uploads, with_lines
 from evenstep.sources.versions import ReplaceTable
@@ -45,10 +45,8 @@ def _analyse_folders(
     def trace_and_slices(chunk: Chunk) -> tuple:
         return chunk.values[chunk.own], *measure_slices(chunk, protocol.slice_size)
 
-    # Opening and parsing many small files costs more than all the rest, so it is done only once.
-    parsed = read_sensor_files(spark, input_dir, kind, keep_empty=True).drop("time_text")
-    samples = sinks.save_table(parsed, new_folder(spark, "samples"))
-    chunks = map_filtered(samples, trace_and_slices, f"values array<double>, {SLICE_FIELDS}", protocol)
+    recordings = read_recordings(spark, input_dir, kind)
+    chunks = map_filtered(recordings, trace_and_slices, f"values array<double>, {SLICE_FIELDS}", protocol)
     chunks = sinks.save_table(chunks, new_folder(spark, "chunks"))
     sliced = chunks.drop("values")
     return side_by_side(

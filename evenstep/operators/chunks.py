@@ -20,7 +20,7 @@ from evenstep.functions.kernels import flat_map_rows
 from evenstep.functions.sql import named
 from evenstep.operators.groups import split_by_size
 from evenstep.operators.layout import BLOCK, lay_out
-from evenstep.operators.lines import in_order, pack_blocks, pack_lines
+from evenstep.operators.lines import Recordings, in_order, pack_blocks, pack_lines
 from evenstep.settings import STANDARD, Limits, Protocol
 
 _CHUNK_FIELDS = "axis string, n_rows bigint, length bigint, chunk bigint, start bigint, stop bigint"
@@ -77,8 +77,9 @@ def stitch(column: str = "values", where: str = "true") -> str:
     return f"flatten(sort_array(collect_list(if({where}, struct(first, {column}), NULL))).{column})"
 
 
-def _map_short(samples: DataFrame, run: Callable, fields: str, protocol: Protocol, axes: Sequence[str]) -> DataFrame:
-    """Trim recordings that fit in a chunk, and ``run`` over their series in the same pass."""
+def _map_packed(packed: DataFrame, run: Callable, fields: str, protocol: Protocol, margin: int) -> DataFrame:
+    """Trim packed recordings, and ``run`` over the chunks of their series in the same pass."""
+    size = chunk_size(packed, protocol)
 
     def whole_recording(line_nos: np.ndarray, **columns: np.ndarray) -> Iterator[tuple]:
         lines = in_order(line_nos)
@@ -87,9 +88,12 @@ def _map_short(samples: DataFrame, run: Callable, fields: str, protocol: Protoco
             usable = after_head[np.isfinite(column[after_head])]
             remaining = len(usable) - protocol.tail_values
             kept = usable[: remaining if remaining >= protocol.min_length else 0]
-            yield from run(axis, len(lines), len(kept), 0, 0, column[kept], line_nos[kept])
+            for start in range(0, max(len(kept), 1), size):
+                first = max(start - margin, 0)
+                seen = kept[first : start + size + margin]
+                yield from run(axis, len(lines), len(kept), start // size, first, column[seen], line_nos[seen])
 
-    return flat_map_rows(pack_lines(samples, RECORDING, axes), RECORDING, whole_recording, fields)
+    return flat_map_rows(packed, RECORDING, whole_recording, fields)
 
 
 def _cut_pieces(samples: DataFrame, protocol: Protocol, axes: Sequence[str], with_lines: bool) -> DataFrame:
@@ -135,7 +139,7 @@ def _long_chunks(
 
 
 def map_chunks(
-    samples: DataFrame,
+    samples: DataFrame | Recordings,
     kernel: Kernel,
     fields: str,
     protocol: Protocol = STANDARD,
@@ -152,12 +156,21 @@ def map_chunks(
     too short for a series still has one row, of length 0 and with null fields, so no recording goes unnoticed.
 
     Args:
+        samples: sensor lines, or ``Recordings`` that their source has packed and that therefore need no shuffle.
         margin: how many values the kernel needs on either side of its own.
         with_lines: whether the kernel reads ``line_nos``.
         combine: applied to the rows of long recordings alone, to turn results per chunk into results per series.
+            It needs lines, since a recording that comes packed may have several chunks too.
         counts: the stored ``count`` of each recording's rows, which spares the scan that would take it.
     """
-    size = chunk_size(samples, protocol)
+    if isinstance(samples, DataFrame):
+        short, long = split_by_size(samples, RECORDING, chunk_size(samples, protocol), counts)
+        packed = pack_lines(short, RECORDING, axes)
+    elif combine:
+        raise ValueError("results are combined only for recordings that come as lines")
+    else:
+        packed, long = samples.packed.select(*RECORDING, "line_nos", *axes), samples.long
+    size = chunk_size(packed, protocol)
 
     def run(
         axis: str, n_rows: int, length: int, chunk: int, first: int, values: np.ndarray, line_nos: np.ndarray
@@ -167,8 +180,7 @@ def map_chunks(
         yield axis, n_rows, length, chunk, start, stop, *result
 
     all_fields = f"{_CHUNK_FIELDS}, {fields}"
-    short, long = split_by_size(samples, RECORDING, size, counts)
-    whole = _map_short(short, run, all_fields, protocol, axes)
+    whole = _map_packed(packed, run, all_fields, protocol, margin)
     if long is None:
         return whole
     parts = flat_map_rows(_long_chunks(long, protocol, axes, margin, with_lines), RECORDING, run, all_fields)

@@ -1,6 +1,7 @@
 """The lines of a recording in order and without repeats, as rows or packed into arrays."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,6 +15,13 @@ from evenstep.operators.skew import Fold, over, spread, with_preceding
 from evenstep.settings import STANDARD, Limits, Protocol
 
 
+class Recordings(NamedTuple):
+    """Recordings that a task can hold, ``packed`` as by ``pack_lines``, and the lines of any that are too ``long``."""
+
+    packed: DataFrame
+    long: DataFrame | None
+
+
 def in_blocks(samples: DataFrame) -> DataFrame:
     """Add each line's ``block``. A block that repeats have swollen is rid of them, so all blocks are bounded."""
     lines = samples.selectExpr("*", f"{block_of(samples)} AS block")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from evenstep.columns import AXES, SERIES
 from evenstep.functions import butterworth
 from evenstep.operators.chunks import Chunk, Combine, Kernel, map_chunks
+from evenstep.operators.lines import Recordings
 from evenstep.operators.skew import with_totals
 from evenstep.settings import MIN_SERIES_LENGTH, STANDARD, Protocol
 from evenstep.workspace import materialize
@@ -67,7 +68,7 @@ def unpack_lines(chunks: DataFrame) -> DataFrame:
 
 
 def map_filtered(
-    samples: DataFrame,
+    samples: DataFrame | Recordings,
     kernel: Kernel,
     fields: str,
     protocol: Protocol = STANDARD,

@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
 from urllib.parse import urlsplit
 
@@ -10,6 +12,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from evenstep.operators.skew import fold_earlier, spread
+from evenstep.workspace import materialize
 
 # The folder in which files lie while they are being written.
 UNFINISHED = "_temporary"
@@ -41,33 +44,65 @@ def percent_decoded(text: str) -> str:
     return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
 
 
-def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """The relative ``path``, which begins with ``prefix``, and the ``size`` of every file under the qualified ``root``.
-
-    Unlike Spark's own listing, this one has the empty files and those whose names begin with ``_`` or ``.``. One task
-    lists the entries of ``root`` itself, and deals them out to the others.
-    """
+def _descend(entries: DataFrame, root: str, recursive: bool = False) -> DataFrame:
+    """``entries`` with each folder, which is a row without a ``size``, replaced by the data that it holds."""
     schema = pa.schema({"path": pa.string(), "size": pa.int64()})
     system, base = file_system_of(root)
-    if system.get_file_info(base).type != fs.FileType.Directory:
-        raise FileNotFoundError(f"{root} is not a folder")
-
-    def listing(folder: str, recursive: bool) -> list[pa.RecordBatch]:
-        entries = system.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
-        paths = [entry.path[len(base) :].lstrip("/") for entry in entries]
-        return pa.table([paths, [entry.size for entry in entries]], schema=schema).to_batches(1 << 16)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.drop_null().cast(schema)
-            # A folder has no size.
             for folder in batch.filter(batch["size"].is_null())["path"].to_pylist():
-                yield from listing(folder, recursive=bool(folder))
+                held = system.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
+                held = [entry for entry in held if entry.is_file or entry.type == fs.FileType.Directory]
+                paths = [entry.path[len(base) :].lstrip("/") for entry in held]
+                yield from pa.table([paths, [entry.size for entry in held]], schema=schema).to_batches(1 << 16)
+
+    found = entries.mapInArrow(descend, "path string, size long")
+    return found.where(f"if(size IS NULL, path || '/', path) NOT RLIKE r'{_BOOKKEEPING}'")
+
+
+def _top_entries(spark: SparkSession, root: str) -> DataFrame:
+    system, base = file_system_of(root)
+    if system.get_file_info(base).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"{root} is not a folder")
+    return _descend(spark.sql("SELECT '' AS path, bigint(NULL) AS size"), root)
+
+
+def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """The relative ``path``, which begins with ``prefix``, and the ``size`` of every file under the qualified ``root``.
+
+    Unlike Spark's own listing, this one has the empty files and those whose names begin with ``_`` or ``.``. One task
+    lists the entries of ``root`` itself, and deals them out to the others. That suits the flat folders which jobs
+    write; a ``Listing`` takes any shape.
+    """
+    top = _top_entries(spark, root)
+    wanted = top.where(top["path"].startswith(prefix)) if prefix else top
+    return _descend(spread(wanted, "path"), root, recursive=True).where("size IS NOT NULL")
+
+
+@dataclass(frozen=True)
+class Listing:
+    """The ``files`` under a qualified ``root``, as in ``list_files``, and the size of the largest.
+
+    It is stored, so a task that is run again reads the same files, whatever has arrived in the meantime.
+    """
 
-    start = spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS size")
-    top = start.mapInArrow(descend, "path string, size long")
-    found = spread(top.where(top["path"].startswith(prefix)), "path").mapInArrow(descend, top.schema).dropna()
-    return found.where(~found["path"].rlike(_BOOKKEEPING))
+    root: str
+    files: DataFrame
+    max_size: int
+
+    @staticmethod
+    def of(spark: SparkSession, root: str) -> "Listing":
+        """List ``root`` now. The folders of each level are dealt out anew, so no task gets a whole branch."""
+        root = qualified(spark, root)
+        pending, has_folders, levels, max_size = _top_entries(spark, root), True, [], 0
+        while has_folders:
+            level = materialize(_descend(spread(pending, "path"), root))
+            has_folders, largest = level.selectExpr("any(size IS NULL)", "max(size)").first()
+            pending, max_size = level.where("size IS NULL"), max(max_size, largest or 0)
+            levels.append(level.where("size IS NOT NULL"))
+        return Listing(root, reduce(DataFrame.union, levels), max_size)
 
 
 def byte_ranges(files: DataFrame, max_bytes: int) -> DataFrame:

@@ -8,6 +8,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import groupby
 from urllib.parse import quote
 
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 
 from evenstep.columns import AXIS_COLUMNS, RECORDING
 from evenstep.functions.sql import named
+from evenstep.operators.lines import Recordings
 from evenstep.operators.skew import spread
 from evenstep.settings import Limits
 from evenstep.sources.filesystems import (
     UNFINISHED,
+    Listing,
     byte_ranges,
     file_system_of,
     list_files,
@@ -30,9 +33,10 @@ from evenstep.sources.filesystems import (
     read_ranges,
     with_lines_before,
 )
-from evenstep.sources.sinks import replacing
+from evenstep.sources.sinks import replacing, save_table
 from evenstep.sources.tables import with_kind
-from evenstep.sources.uploads import parse_lines, split_lines
+from evenstep.sources.uploads import pack_files, parse_lines, split_lines
+from evenstep.workspace import new_folder
 
 # Continues a name that is too long for one path segment. No percent-encoded text contains it.
 _CONTINUED = "%/%"
@@ -127,6 +131,21 @@ def _with_recording(rows: DataFrame, root: str, kind: str) -> DataFrame:
     return with_kind(keyed.drop("path", "name"), kind)
 
 
+def _texts(ranges: DataFrame, root: str, kind: str) -> DataFrame:
+    """The recording and the ``csv_text`` of each of the ``byte_ranges``."""
+    return _with_recording(read_ranges(ranges, root), root, kind).selectExpr("*", "string(content) AS csv_text")
+
+
+def _lines(listing: Listing, kind: str, keep_empty: bool) -> DataFrame:
+    max_bytes = Limits.WHOLE_FILE_BYTES.of(listing.files)
+    ranges = byte_ranges(listing.files, max_bytes)
+    are_whole = listing.max_size <= max_bytes
+    ranges = ranges.selectExpr("*", "0L AS n_before") if are_whole else with_lines_before(ranges, listing.root)
+    lines = split_lines(_texts(ranges, listing.root, kind), [*RECORDING, "n_before", "stop", "size"], rebalance=False)
+    wanted = lines.where(f"line IS NOT NULL OR {keep_empty} AND stop = size AND n_before = 0")
+    return wanted.selectExpr(*RECORDING, "n_before + line_no AS line_no", "line")
+
+
 def scan_lines(spark: SparkSession, root: str, kind: str, keep_empty: bool = False) -> DataFrame:
     """Each non-blank ``line`` of all files under ``root``, hidden ones too, with its ``line_no`` in byte order.
 
@@ -134,15 +153,26 @@ def scan_lines(spark: SparkSession, root: str, kind: str, keep_empty: bool = Fal
     their counts of lines, so no text is shuffled. With ``keep_empty``, a file without lines appears as one null line
     numbered 0, so that it is not overlooked.
     """
-    root = qualified(spark, root)
-    files = list_files(spark, root)
-    ranges = with_lines_before(byte_ranges(files, Limits.WHOLE_FILE_BYTES.of(files)), root)
-    texts = read_ranges(ranges, root).selectExpr("*", "stop = size AS is_last", "string(content) AS csv_text")
-    lines = split_lines(_with_recording(texts, root, kind), [*RECORDING, "n_before", "is_last"], rebalance=False)
-    wanted = lines.where(f"line IS NOT NULL OR {keep_empty} AND is_last AND n_before = 0")
-    return wanted.selectExpr(*RECORDING, "n_before + line_no AS line_no", "line")
+    return _lines(Listing.of(spark, root), kind, keep_empty)
 
 
 def read_sensor_files(spark: SparkSession, root: str, kind: str, keep_empty: bool = False) -> DataFrame:
     """The lines of ``scan_lines``, read as sensor lines."""
     return parse_lines(scan_lines(spark, root, kind, keep_empty)).drop("line")
+
+
+def read_recordings(spark: SparkSession, root: str, kind: str) -> Recordings:
+    """All files under ``root``, empty and hidden ones too, as ``map_chunks`` takes them. Each is parsed only once.
+
+    A file that is read in one piece stays in one row, so its samples are neither stored nor shuffled. The lines of
+    larger files are stored, because cutting them into chunks takes several scans.
+    """
+    listing = Listing.of(spark, root)
+    max_bytes = Limits.WHOLE_FILE_BYTES.of(listing.files)
+    whole = byte_ranges(listing.files.where(f"size <= {max_bytes}"), max_bytes)
+    packed = pack_files(_texts(whole, listing.root, kind))
+    if listing.max_size <= max_bytes:
+        return Recordings(packed, None)
+    large = replace(listing, files=listing.files.where(f"size > {max_bytes}"))
+    lines = parse_lines(_lines(large, kind, keep_empty=True)).drop("line", "time_text")
+    return Recordings(packed, save_table(lines, new_folder(spark, "samples")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, StringType, StructField, StructType
 
-from evenstep.columns import RECORDING
+from evenstep.columns import AXIS_COLUMNS, RECORDING
 from evenstep.functions.sql import finite
 from evenstep.operators.skew import over, spread
 from evenstep.settings import Limits
@@ -27,6 +27,25 @@ _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *
 _FIELD = r'(?:"[^"]*+"|[^,])*+'
 
 
+def _lines_of(text: str) -> str:
+    """SQL for the array of the non-blank lines of ``text``."""
+    plain = rf"regexp_replace({text}, r'\A\x{{FEFF}}', '')"
+    return rf"filter(split(replace({plain}, '\r', '\n'), '\n'), line -> {NOT_BLANK})"
+
+
+def _fields_of(line: str) -> str:
+    """SQL for a struct of the fields of ``SENSOR_SCHEMA`` in ``line``, all as text."""
+    as_text = ", ".join(f"{name} string" for name in SENSOR_SCHEMA.names)
+    # The CSV parser gives up on lines with very many fields, so those that would be ignored are cut off first.
+    leading = rf"regexp_extract({line}, r'\A{_FIELD}(?:,{_FIELD}){{0,{len(SENSOR_SCHEMA) - 1}}}', 0)"
+    return f"""from_csv(if(octet_length({line}) > 1000, {leading}, {line}), '{as_text}', map('escape', '"'))"""
+
+
+def _number_in(field: str) -> str:
+    """SQL for the float that ``field`` spells, if any. One that is too large becomes infinite."""
+    return f"if({field} RLIKE r'{_NUMBER}', try_cast({field} AS float), NULL)"
+
+
 def current_uploads(uploads: DataFrame) -> DataFrame:
     """The newest upload of each file; of two in the same instant, the one with the higher id."""
     rank = f"row_number() {over(RECORDING, ['uploaded_at DESC', 'upload_id DESC'])}"
@@ -40,9 +59,8 @@ def split_lines(files: DataFrame, keep: Sequence[str] = RECORDING, rebalance: bo
     dealt out to tasks in bounded batches, so that a huge file is not parsed by the one task that read it.
     """
     size = Limits.CHUNK_SIZE.of(files)
-    text = r"regexp_replace(csv_text, r'\A\x{FEFF}', '')"
     batches = (
-        files.selectExpr(*keep, rf"filter(split(replace({text}, '\r', '\n'), '\n'), line -> {NOT_BLANK}) AS lines")
+        files.selectExpr(*keep, f"{_lines_of('csv_text')} AS lines")
         .selectExpr("*", f"explode_outer(sequence(0, greatest(size(lines) - 1, 0), {size})) AS skipped")
         .selectExpr(*keep, "skipped", f"slice(lines, skipped + 1, {size}) AS lines")
     )
@@ -54,25 +72,25 @@ def split_lines(files: DataFrame, keep: Sequence[str] = RECORDING, rebalance: bo
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the columns of ``SENSOR_SCHEMA``, read from ``line``. An absent or bad field is null and harms no other."""
-    as_text = StructType([StructField(name, StringType()) for name in SENSOR_SCHEMA.names])
-    # The CSV parser gives up on lines with very many fields, so those that would be ignored are cut off first.
-    leading = rf"regexp_extract(line, r'\A{_FIELD}(?:,{_FIELD}){{0,{len(SENSOR_SCHEMA) - 1}}}', 0)"
-    line = F.expr(f"if(octet_length(line) > 1000, {leading}, line)")
     time, *axes = SENSOR_SCHEMA.names
     return (
-        lines.withColumn("fields", F.from_csv(line, as_text.toDDL(), {"escape": '"'}))
-        .selectExpr(
-            *lines.columns,
-            f"fields.{time}",
-            *(
-                f"if(fields.{axis} RLIKE r'{_NUMBER}', try_cast(fields.{axis} AS float), NULL) AS {axis}"
-                for axis in axes
-            ),
-        )
+        lines.selectExpr("*", f"{_fields_of('line')} AS fields")
+        .selectExpr(*lines.columns, f"fields.{time}", *(f"{_number_in(f'fields.{axis}')} AS {axis}" for axis in axes))
         .withColumns({axis: F.expr(finite(axis)) for axis in axes})
     )
 
 
+def pack_files(files: DataFrame) -> DataFrame:
+    """Each ``csv_text`` as one row with arrays of its ``line_nos`` and of each axis's values, NaN where one is missing.
+
+    The text is read as by ``split_lines`` and ``parse_lines``, but inside its row, so nothing has to be regrouped.
+    """
+    value = f"coalesce({_number_in('field')}, float('NaN'))"
+    parsed = files.selectExpr(*RECORDING, f"transform({_lines_of('csv_text')}, line -> {_fields_of('line')}) AS fields")
+    axes = (f"transform(fields.{column}, field -> {value}) AS {axis}" for axis, column in AXIS_COLUMNS.items())
+    return parsed.selectExpr(*RECORDING, "transform(fields, (own, i) -> i + 1L) AS line_nos", *axes)
+
+
 def parse_uploads(uploads: DataFrame, keep: Sequence[str] = RECORDING) -> DataFrame:
     """The sensor lines of ``uploads``."""
     return parse_lines(split_lines(uploads, keep).where("line IS NOT NULL")).drop("line")

@@ -19,7 +19,7 @@ from evenstep.settings import Limits
 from evenstep.sources import sinks
 from evenstep.sources.folders import read_sensor_files, scan_lines, write_sensor_files
 from evenstep.sources.versions import AppendTable, ReplaceTable, UpsertTable
-from tests.helpers import assert_result, rows_of, settings
+from tests.helpers import assert_result, rows_of, settings, write_files
 from tests.made_up import START, archived, as_csv, walk, write_tables
 from tests.naive import jobs as naive
 from tests.naive import stages as naive_stages
@@ -27,13 +27,6 @@ from tests.naive.streams import stream_walk_sessions
 from tests.naive.tables import Tables
 
 
-def write_files(folder: Path, files: dict[str, str]) -> str:
-    for name, text in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_text(text)
-    return str(folder)
-
-
 def only_file(folder: Path, pattern: str) -> Path:
     (path,) = folder.glob(pattern)
     return path
