@@ -7,10 +7,12 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 # Results can be far larger than their inputs, so they are handed back a few at a time.
 _OUTPUT_ROWS = 512
+# Arrow batches whose rows are grouped together.
+_GROUPED_BATCHES = 32
 
 
 def _cells(column: pa.Array) -> Sequence:
@@ -47,3 +49,19 @@ def flat_map_rows(
 
     run.__name__ = kernel.__name__
     return rows.select(*dict.fromkeys([*keep, *arguments])).mapInArrow(run, schema)
+
+
+def collect_nearby(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` with their other columns as aligned arrays, one row per key in each bounded stretch of the input."""
+    others = rows.drop(*keys).schema
+    lists = (StructField(field.name, ArrayType(field.dataType)) for field in others)
+    schema = StructType([*(rows.schema[name] for name in keys), *lists]).toNullable()
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _GROUPED_BATCHES):
+            groups = pa.Table.from_batches(some).group_by(list(keys), use_threads=False)
+            packed = groups.aggregate([(name, "list") for name in others.names])
+            in_order = packed.select([*keys, *(f"{name}_list" for name in others.names)])
+            yield from in_order.rename_columns(schema.names).combine_chunks().to_batches()
+
+    return rows.mapInArrow(collect, schema)

@@ -11,8 +11,8 @@ from evenstep.functions.kernels import flat_map_rows
 from evenstep.functions.sql import finite, named
 from evenstep.operators.faults import spike_indices, spikes
 from evenstep.operators.groups import split_by_size
-from evenstep.operators.layout import count_lines
-from evenstep.operators.lines import in_order, number_lines, pack_lines
+from evenstep.operators.layout import BLOCK, block_of, count_lines
+from evenstep.operators.lines import in_order, number_lines, pack_lines, without_repeats
 from evenstep.operators.lookups import Lookup
 from evenstep.settings import STANDARD, Limits, Protocol
 
@@ -79,6 +79,8 @@ def realign(samples: DataFrame, frames: DataFrame) -> DataFrame:
         f"float({' + '.join(f'{value} * directions[{len(centred) * row + i}]' for i, value in enumerate(centred))})"
         for row in range(len(centred))
     )
-    # Repeats agree in all columns, and with the text among the keys Spark can hash instead of sort.
-    lines = Lookup.of(frames).join_to(samples.repartition(*_LINE).dropDuplicates([*_LINE, "time_text"]), RECORDING)
+    # A frame is sent to each block of its recording, so the lines are shuffled once however many frames there are.
+    block = block_of(samples)
+    by_block = samples.select(*RECORDING, *named(block=block)).distinct().join(frames, list(RECORDING))
+    lines = without_repeats(samples, block).join(by_block.hint("shuffle_hash"), list(BLOCK))
     return lines.select(*_LINE, "time_text", *named(**dict(zip(_COLUMNS, turned))), "received_at")

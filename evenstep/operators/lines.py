@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenstep.columns import AXES, AXIS_COLUMNS, RECORDING
+from evenstep.functions.kernels import collect_nearby
 from evenstep.functions.sql import each_axis, finite, floor_div, named
 from evenstep.operators.groups import Groups, split_by_size
 from evenstep.operators.layout import BLOCK, block_of, lay_out, lines_per_block
-from evenstep.operators.skew import Fold, over, spread, with_preceding
+from evenstep.operators.skew import Fold, over, spread, spread_rows, with_preceding
 from evenstep.settings import STANDARD, Limits, Protocol
 
 
@@ -29,10 +30,28 @@ def in_blocks(samples: DataFrame) -> DataFrame:
     return ordinary if swollen is None else ordinary.unionByName(swollen.dropDuplicates([*BLOCK, "line_no"]))
 
 
+def without_repeats(samples: DataFrame, block: str) -> DataFrame:
+    """Every line once and unchanged, partitioned by recording and ``block``, which is SQL for a stretch of lines.
+
+    Neighbouring lines stay together, so they compress well, both in the shuffle and when they are stored.
+    """
+    lines = spread_rows(samples.selectExpr("*", f"{block} AS block"), samples.count(), *BLOCK)
+    # Repeats agree in all columns, and with the text among the keys Spark can hash instead of sort.
+    return lines.dropDuplicates([*BLOCK, "line_no", "time_text"])
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _pack(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     # The lists of one group are filled row by row and so stay aligned, as long as no null is skipped.
-    lists = {name: f"collect_list(coalesce({column}, float('NaN')))" for name, column in columns.items()}
-    return rows.groupBy(*keys).agg(*named(line_nos="collect_list(line_no)", **lists))
+    items = {"line_nos": "line_no"} | {name: f"coalesce({column}, float('NaN'))" for name, column in columns.items()}
+    if _estimated_bytes(rows) <= Limits.SORTED_BYTES.of(rows):
+        return rows.groupBy(*keys).agg(*named(**{name: f"collect_list({item})" for name, item in items.items()}))
+    # To collect lists, a task sorts all the rows that it reads, and the single lines of a large split would spill.
+    pieces = collect_nearby(rows.select(*keys, *named(**items)), keys).repartition(*keys)
+    return pieces.groupBy(*keys).agg(*named(**{name: f"flatten(collect_list(`{name}`))" for name in items}))
 
 
 def pack_lines(samples: DataFrame, keys: Sequence[str], axes: Sequence[str] = AXES) -> DataFrame:

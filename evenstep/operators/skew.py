@@ -4,6 +4,7 @@
 from bounded buckets of each key, and combine only one summary row per bucket. Keys must not be null.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -103,6 +104,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
+def spread_rows(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Deal out what is, or will unfold to, about ``n_rows`` rows, to so many tasks that each can hold its share.
+
+    Adaptive execution goes by compressed bytes, and sensor lines take many times that in a hash table or a sort.
+    """
+    needed = math.ceil(n_rows / Limits.TASK_ROWS.of(rows))
+    return rows.repartition(max(needed, shuffle_width(rows.sparkSession)), *keys)
+
+
 def merge_runs(intervals: DataFrame, keys: Sequence[str], max_step: int = 1, **folds: Fold) -> DataFrame:
     """Join the disjoint intervals ``first`` to ``last`` of each key into maximal runs, folding their columns.
 

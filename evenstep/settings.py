@@ -90,6 +90,10 @@ class Limits:
     CHUNK_SIZE = Limit("spark.evenstep.chunkSize", 16_384)
     # Rows of one key that a single task may sort; larger groups are split over tasks.
     GROUP_ROWS = Limit("spark.evenstep.maxGroupRows", 65_536)
+    # Rows that a task gets on average where it hashes or sorts all of them; more rows make more tasks.
+    TASK_ROWS = Limit("spark.evenstep.rowsPerTask", 750_000)
+    # Estimated size up to which a table's lines are sorted to pack them; larger ones are packed as they are read.
+    SORTED_BYTES = Limit("spark.evenstep.maxSortedBytes", 16 << 20)
     # Slice variances of one segment that a single task may search for change points.
     SEGMENT_SLICES = Limit("spark.evenstep.maxSegmentSlices", 1_000_000)
     # Measured size up to which a lookup table is broadcast.
