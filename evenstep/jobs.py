@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from evenstep.columns import AXIS_COLUMNS, RECORDING, STUDY, SUBJECT
 from evenstep.operators import alignment, history, readings, symmetry
-from evenstep.operators.charts import assign_panels, lay_out_figures
+from evenstep.operators.charts import assign_panels, lay_out_figures, most_points
 from evenstep.operators.chunks import Chunk
 from evenstep.operators.cleaning import clean_lines, too_short_to_analyse
 from evenstep.operators.lookups import KeySet
@@ -84,6 +84,13 @@ def run_reports(spark: SparkSession, input_dir: str, output_dir: str, protocol:
     return _analyse_folders(spark, input_dir, output_dir, SUBJECT, protocol, report)
 
 
+def draw_traces(samples: DataFrame, output_dir: str, protocol: Protocol = STANDARD) -> DataFrame:
+    """Write the points of the figures as ``traces``, for ``sinks.read_figure``, and return the stored table."""
+    counts = materialize(samples.groupBy(*RECORDING).count())
+    panels = assign_panels(filtered_chunks(samples, protocol, counts))
+    return sinks.save_figure_table(panels, f"{output_dir}/traces", most_points(counts))
+
+
 def draw_up_figures(samples: DataFrame, output_dir: str, protocol: Protocol = STANDARD) -> DataFrame:
     """Write the figures' ``traces`` and ``layout``, for ``sinks.read_panels``, and return the stored layout."""
     panels = materialize(assign_panels(filtered_chunks(samples, protocol)))

@@ -16,6 +16,7 @@ FIGURE = ("kind", "folder_id", "figure")
 PANEL = (*FIGURE, "panel_row", "panel_col")
 TRACE = (*PANEL, "file_name")
 
+_FIGURE_NAME = "coalesce(cohort, 'walking') AS figure"
 _AXIS_AND_FOOT = (f"array{AXES}[panel_row] AS axis", f"array{tuple(SIDES)}[panel_col] AS foot")
 
 _BUCKET_COLUMNS = ("bucket_no", "first_pos", "n_values", "low", "high", "total")
@@ -28,9 +29,13 @@ def assign_panels(filtered: DataFrame) -> DataFrame:
     """
     row = by_axis({axis: str(number) for number, axis in enumerate(AXES)})
     traces = with_name_parts(filtered).where("side IS NOT NULL AND length > 0")
-    return traces.selectExpr(
-        "*", "coalesce(cohort, 'walking') AS figure", f"{row} AS panel_row", "int(side = 'R') AS panel_col"
-    )
+    return traces.selectExpr("*", _FIGURE_NAME, f"{row} AS panel_row", "int(side = 'R') AS panel_col")
+
+
+def most_points(counts: DataFrame) -> DataFrame:
+    """The ``n_rows`` that each recording can add to its figure's points, going by the ``count`` of its lines."""
+    drawn = with_name_parts(counts).where("side IS NOT NULL")
+    return drawn.selectExpr("kind", "folder_id", _FIGURE_NAME, f"{len(AXES)} * count AS n_rows")
 
 
 def panel_points(panels: DataFrame, *labels: str) -> DataFrame:

@@ -89,9 +89,10 @@ def map_filtered(
     return map_chunks(samples, smooth, fields, protocol, axes=axes, margin=margin, combine=combine, counts=counts)
 
 
-def filtered_chunks(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
+def filtered_chunks(samples: DataFrame, protocol: Protocol = STANDARD, counts: DataFrame | None = None) -> DataFrame:
     """The chunks of every series with their own smoothed ``values``."""
-    return map_filtered(samples, lambda chunk: (chunk.values[chunk.own],), "values array<double>", protocol)
+    fields = "values array<double>"
+    return map_filtered(samples, lambda chunk: (chunk.values[chunk.own],), fields, protocol, counts=counts)
 
 
 def unpack_chunks(chunks: DataFrame, labels: Sequence[str] = SERIES) -> DataFrame:

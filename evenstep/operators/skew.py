@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenstep.functions.sql import named
+from evenstep.operators.lookups import Lookup
 from evenstep.settings import Limits
 from evenstep.workspace import materialize, shuffle_width
 
@@ -18,6 +19,9 @@ from evenstep.workspace import materialize, shuffle_width
 # "max" or, where rows have an order, "last": the latest value that is not null.
 Fold = tuple[str, str]
 
+# Parts of keys are hashed to tasks, which come out even only if each gets several.
+_PARTS_PER_TASK = 4
+
 _COMBINE = {
     "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
     "min": "least({0}, {1})",
@@ -113,6 +117,18 @@ def spread_rows(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     return rows.repartition(max(needed, shuffle_width(rows.sparkSession)), *keys)
 
 
+def spread_keys(rows: DataFrame, sizes: DataFrame, keys: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """``spread_rows`` that keeps a small key together, and divides a large one by the columns ``within``.
+
+    The ``n_rows`` of ``sizes`` add up to what each key will unfold to. The rows get the ``part`` of their key.
+    """
+    totals = Lookup.of(sizes.groupBy(*keys).agg(*named(_n_rows="sum(n_rows)")))
+    n_parts = f"coalesce(_n_rows, 0) * {_PARTS_PER_TASK} div {Limits.TASK_ROWS.of(rows)} + 1"
+    part = f"pmod(xxhash64({', '.join(within)}), {n_parts}) AS part"
+    n_rows = totals.rows.selectExpr("coalesce(sum(_n_rows), 0)").first()[0]
+    return spread_rows(totals.join_to(rows, keys, "left").selectExpr(*rows.columns, part), n_rows, *keys, "part")
+
+
 def merge_runs(intervals: DataFrame, keys: Sequence[str], max_step: int = 1, **folds: Fold) -> DataFrame:
     """Join the disjoint intervals ``first`` to ``last`` of each key into maximal runs, folding their columns.
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from evenstep import jobs
-from evenstep.operators import charts, pairs, reports, symmetry, validation
+from evenstep.operators import pairs, reports, symmetry, validation
 from evenstep.operators.layout import lay_out, series_lengths
-from evenstep.operators.series import filtered_chunks
 from evenstep.plans import SUBJECT_ID
 from evenstep.sources import sinks
 from evenstep.sources.folders import read_sensor_files, write_sensor_files
@@ -63,8 +62,8 @@ def archive_subject_report(spark: SparkSession, data_dir: str, output_dir: str |
 
 def trace_panels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The points of the figures of filtered traces: one figure per subject, and one per study and cohort."""
-    panels = charts.assign_panels(filtered_chunks(all_samples(spark, data_dir)))
-    return sinks.save_figure_table(panels, f"{output_dir or new_folder(spark, 'figures')}/traces").drop("axis", "foot")
+    points = jobs.draw_traces(all_samples(spark, data_dir), output_dir or new_folder(spark, "figures"))
+    return points.drop("axis", "foot")
 
 
 def figure_layout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenstep.columns import COHORTS, SIDES
-from evenstep.operators.charts import TRACE, panel_points
-from evenstep.operators.skew import spread
+from evenstep.operators.charts import FIGURE, TRACE, panel_points
+from evenstep.operators.skew import spread, spread_keys
 from evenstep.settings import Limits
 from evenstep.sources.filesystems import byte_ranges, list_files, percent_decoded, qualified, read_ranges
 
-# The figures of 2**10 neighbouring ids share a folder, which at least this many tasks can write at once.
+# The figures of 2**10 neighbouring ids share a folder.
 _SHARD_BITS = 10
-_SALTS = 16
 # Folders with names in place of numbers are hashed to this many.
 _NAMED_SHARDS = 64
 # Where a result of many files lists them. Spark's own readers pass over it.
@@ -85,20 +84,19 @@ def _shard_of(folder_id: Column) -> Column:
     return F.coalesce(F.shiftright(folder_id.try_cast("bigint"), _SHARD_BITS), by_name)
 
 
-def save_figure_table(panels: DataFrame, path: str) -> DataFrame:
+def save_figure_table(panels: DataFrame, path: str, sizes: DataFrame | None = None) -> DataFrame:
     """Write the points of placed traces for ``read_figure``, and return the stored table.
 
     A folder for each of an archive's figures would make countless tiny files. Neighbouring ids therefore share a
-    folder, inside whose files they are sorted. Traces are ordered while they are still chunks, and rebalancing
-    divides even a single huge figure among tasks.
+    folder, inside whose files they are sorted. Traces are ordered while they are still chunks. Spark still sorts a
+    task's points by folder, so tasks are sized by points, and even a single huge figure is divided among them.
+    ``sizes``, from ``charts.most_points``, spares the pass over ``panels`` that would count the points.
     """
-    partition = ["kind", "figure", "shard"]
-    chunks = (
-        panels.select(*TRACE, "start", "values", _shard_of(F.col("folder_id")).alias("shard"))
-        .withColumn("salt", F.pmod(F.xxhash64(*TRACE, "start"), _SALTS))
-        .hint("rebalance", *partition, "salt")
-        .sortWithinPartitions(*partition, "folder_id", "file_name", "panel_row", "start")
-    )
+    partition, shard = ["kind", "figure", "shard"], _shard_of(F.col("folder_id")).alias("shard")
+    sizes = panels.selectExpr(*FIGURE, "stop - start AS n_rows") if sizes is None else sizes
+    chunks = spread_keys(
+        panels.select(*TRACE, "start", "values", shard), sizes.select("*", shard), partition, [*TRACE, "start"]
+    ).sortWithinPartitions(*partition, "folder_id", "file_name", "panel_row", "start")
     return save_table(panel_points(chunks, "shard"), path, *partition).drop("shard")
 
 

@@ -5,11 +5,13 @@ import re
 import pytest
 
 from evenstep.operators import alignment, series
+from evenstep.plans import jobs
 from evenstep.settings import Limits
 from evenstep.sources.tables import WALK_SAMPLES
 from tests.helpers import assert_result, final_plan, settings
 from tests.made_up import archived, walk, write_tables
 from tests.naive import core as naive_core
+from tests.naive import jobs as naive_jobs
 from tests.naive.tables import Tables
 
 TASK_ROWS = 1000
@@ -55,3 +57,10 @@ def test_a_large_table_is_packed_as_it_is_read(spark, odd_tables):
         values = series.unpack_chunks(series.filtered_chunks(WALK_SAMPLES.read(spark, odd_tables.path))).drop("kind")
         assert "MapInArrow collect(" in final_plan(values)
         assert_result(values, naive_core.lowpass_per_axis(odd_tables))
+
+
+def test_the_points_of_one_folder_of_figures_are_divided_among_writers(spark, tables, tmp_path):
+    with settings(spark, {Limits.TASK_ROWS.key: 3 * TASK_ROWS}):
+        points = jobs.trace_panels(spark, tables.path, str(tmp_path))
+    assert largest(points, "input_file_name()") <= 3 * TASK_ROWS
+    assert_result(points, naive_jobs.trace_panels(tables))
