@@ -14,6 +14,7 @@ from evenstep.operators.groups import Groups, split_by_size
 from evenstep.operators.layout import BLOCK, block_of, lay_out, lines_per_block
 from evenstep.operators.skew import Fold, over, spread, spread_rows, with_preceding
 from evenstep.settings import STANDARD, Limits, Protocol
+from evenstep.workspace import materialize
 
 
 class Recordings(NamedTuple):
@@ -23,10 +24,10 @@ class Recordings(NamedTuple):
     long: DataFrame | None
 
 
-def in_blocks(samples: DataFrame) -> DataFrame:
+def in_blocks(samples: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Add each line's ``block``. A block that repeats have swollen is rid of them, so all blocks are bounded."""
     lines = samples.selectExpr("*", f"{block_of(samples)} AS block")
-    ordinary, swollen = split_by_size(lines, BLOCK, 2 * Limits.CHUNK_SIZE.of(lines))
+    ordinary, swollen = split_by_size(lines, BLOCK, 2 * Limits.CHUNK_SIZE.of(lines), counts)
     return ordinary if swollen is None else ordinary.unionByName(swollen.dropDuplicates([*BLOCK, "line_no"]))
 
 
@@ -90,7 +91,9 @@ def distinct_lines(samples: DataFrame) -> DataFrame:
     The rows are partitioned by ``block``, so windows and groups within a block need no further shuffle.
     """
     values = {column: f"max({finite(column)})" for column in AXIS_COLUMNS.values()}
-    return in_blocks(samples).repartition(*BLOCK).groupBy(*BLOCK, "line_no").agg(*named(**values))
+    counts = materialize(samples.groupBy(*RECORDING, *named(block=block_of(samples))).count())
+    n_rows = counts.selectExpr("coalesce(sum(count), 0)").first()[0]
+    return spread_rows(in_blocks(samples, counts), n_rows, *BLOCK).groupBy(*BLOCK, "line_no").agg(*named(**values))
 
 
 def number_lines(samples: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ import re
 import pytest
 
 from evenstep.operators import alignment, series
-from evenstep.plans import jobs
+from evenstep.plans import jobs, stages
 from evenstep.settings import Limits
 from evenstep.sources.tables import WALK_SAMPLES
 from tests.helpers import assert_result, final_plan, settings
 from tests.made_up import archived, walk, write_tables
 from tests.naive import core as naive_core
 from tests.naive import jobs as naive_jobs
+from tests.naive import stages as naive_stages
 from tests.naive.tables import Tables
 
 TASK_ROWS = 1000
@@ -64,3 +65,15 @@ def test_the_points_of_one_folder_of_figures_are_divided_among_writers(spark, ta
         points = jobs.trace_panels(spark, tables.path, str(tmp_path))
     assert largest(points, "input_file_name()") <= 3 * TASK_ROWS
     assert_result(points, naive_jobs.trace_panels(tables))
+
+
+@pytest.mark.parametrize(
+    ("name", "rows_per_line"),
+    [
+        ("filter_cohort", 1),
+    ],
+)
+def test_a_task_gets_a_bounded_share_of_the_distinct_lines(spark, tables, name, rows_per_line):
+    result = getattr(stages, name)(spark, tables.path)
+    assert largest(result) <= 3 * TASK_ROWS * rows_per_line
+    assert_result(result, getattr(naive_stages, name)(tables))
