@@ -93,9 +93,7 @@ def draw_traces(samples: DataFrame, output_dir: str, protocol: Protocol = STANDA
 
 def draw_up_figures(samples: DataFrame, output_dir: str, protocol: Protocol = STANDARD) -> DataFrame:
     """Write the figures' ``traces`` and ``layout``, for ``sinks.read_panels``, and return the stored layout."""
-    panels = materialize(assign_panels(filtered_chunks(samples, protocol)))
-    sinks.save_figure_table(panels, f"{output_dir}/traces")
-    return sinks.save_table(lay_out_figures(panels), f"{output_dir}/layout")
+    return sinks.save_table(lay_out_figures(draw_traces(samples, output_dir, protocol)), f"{output_dir}/layout")
 
 
 def clean_archive(samples: DataFrame, output_dir: str, protocol: Protocol = STANDARD) -> DataFrame:

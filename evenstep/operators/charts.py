@@ -44,15 +44,18 @@ def panel_points(panels: DataFrame, *labels: str) -> DataFrame:
     return points.selectExpr("*", *_AXIS_AND_FOOT)
 
 
-def lay_out_figures(panels: DataFrame) -> DataFrame:
+def lay_out_figures(points: DataFrame) -> DataFrame:
     """All six panels of each figure, empty ones too, with their title, legend and the range of their values."""
-    filled = panels.groupBy(*PANEL).agg(
+    traces = points.groupBy(*TRACE).agg(
+        *named(n_values="count(*)", last_pos="max(pos)", low="min(filtered)", high="max(filtered)")
+    )
+    filled = traces.groupBy(*PANEL).agg(
         *named(
             legend="sort_array(collect_set(left(file_name, length(file_name) - length('.csv'))))",
-            n_values="sum(stop - start)",
-            last_pos="max(stop - 1)",
-            low="min(array_min(values))",
-            high="max(array_max(values))",
+            n_values="sum(n_values)",
+            last_pos="max(last_pos)",
+            low="min(low)",
+            high="max(high)",
         )
     )
     content = "(legend, n_values, last_pos, low, high)"

@@ -1,6 +1,8 @@
 """Large tables must make more tasks instead of larger ones, and their lines must not be moved more than needed."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -8,6 +10,7 @@ from evenstep.operators import alignment, series
 from evenstep.plans import jobs, stages
 from evenstep.settings import Limits
 from evenstep.sources.tables import WALK_SAMPLES
+from evenstep.workspace import shared_folder
 from tests.helpers import assert_result, final_plan, settings
 from tests.made_up import archived, walk, write_tables
 from tests.naive import core as naive_core
@@ -77,3 +80,16 @@ def test_a_task_gets_a_bounded_share_of_the_distinct_lines(spark, tables, name,
     result = getattr(stages, name)(spark, tables.path)
     assert largest(result) <= 3 * TASK_ROWS * rows_per_line
     assert_result(result, getattr(naive_stages, name)(tables))
+
+
+def checkpointed_bytes(spark):
+    shared_folder(spark)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    return sum(path.stat().st_size for path in folder.rglob("part-*"))
+
+
+def test_figures_are_laid_out_without_a_second_copy_of_their_values(spark, tables, tmp_path):
+    before, expected = checkpointed_bytes(spark), list(naive_jobs.figure_layout(tables))
+    with settings(spark, {Limits.TASK_ROWS.key: 10 * TASK_ROWS}):
+        assert_result(jobs.figure_layout(spark, tables.path, str(tmp_path)), expected)
+    assert checkpointed_bytes(spark) - before < 4 * sum(row[9] for row in expected)
