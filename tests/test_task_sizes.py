@@ -77,6 +77,7 @@ def test_the_points_of_one_folder_of_figures_are_divided_among_writers(spark, ta
         ("drop_null_samples", 3),
         ("trim_head", 1),
         ("sample_rank", 1),
+        ("split_axes", 3),
     ],
 )
 def test_a_task_gets_a_bounded_share_of_the_distinct_lines(spark, tables, name, rows_per_line):
