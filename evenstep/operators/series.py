@@ -50,7 +50,7 @@ def trimmed_chunks(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFra
     return map_chunks(samples, unchanged, _LINE_FIELDS, protocol, with_lines=True)
 
 
-def causal_chunks(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
+def causal_chunks(samples: DataFrame | Recordings, protocol: Protocol = STANDARD) -> DataFrame:
     """Chunks of all finite values after only the forward pass of their filter, so none depends on a later line."""
 
     def forward(chunk: Chunk) -> tuple:

@@ -21,12 +21,17 @@ from pyspark.sql.types import StructType
 from evenstep.operators.skew import spread
 from evenstep.sources.filesystems import file_system_of, qualified
 
-# A row group per packed row, in files whose footers are quickly read.
+# A row group per packed row, in files whose footers are quickly read. A dictionary for each of these small groups
+# costs more than it saves, while the second version of the format stores rising numbers by their differences.
 WRITE_OPTIONS = {
     "parquet.block.row.count.limit": 1,
     "parquet.column.statistics.enabled": False,
+    "parquet.enable.dictionary": False,
+    "parquet.writer.version": "v2",
     "maxRecordsPerFile": 512,
 }
+# Handing each of these small groups to other threads takes longer than reading it.
+READ_OPTIONS = {"parquet.hadoop.vectored.io.enabled": False}
 
 
 def pack(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from evenstep.functions.sql import named
 from evenstep.operators.lookups import Lookup
 from evenstep.operators.skew import over
 from evenstep.sources import keyed_files
+from evenstep.workspace import materialize
 
 # An index is scanned only in the ranges of this width that hold a wanted key, as long as there are few of them.
 _ZONE_BITS = 10
@@ -63,13 +64,15 @@ class AppendTable:
         found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers) or []
         return sorted(int(status.getPath().getParent().getName().removeprefix("version=")) for status in found)
 
-    def _save(self, folder: str, version: int, rows: DataFrame, **options: int) -> None:
+    def _save(self, folder: str, version: int, rows: DataFrame, **options: int | str) -> None:
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.options(**options).parquet(f"{folder}/version={version}")
         self._schemas[folder] = rows.schema
 
     def _files(self, folder: str, versions: Sequence[int]) -> DataFrame:
         reader = self.spark.read.schema(self._schemas[folder]) if folder in self._schemas else self.spark.read
+        if self.lookup:
+            reader = reader.options(**keyed_files.READ_OPTIONS)
         return reader.option("basePath", folder).parquet(*(f"{folder}/version={n}" for n in versions))
 
     def _load(self, folder: str, versions: Sequence[int]) -> DataFrame:
@@ -90,11 +93,17 @@ class AppendTable:
     def _places(self, folders: Sequence[int]) -> DataFrame:
         return self._index._load(self._index.path, folders).drop("version")
 
-    def _entries_of(self, keys: DataFrame, version: int) -> DataFrame:
+    def _keys_of(self, version: int) -> DataFrame:
+        return self._places([version]).where(f"place = {version}").select(*self.lookup)
+
+    def _fetch(self, keys: DataFrame, version: int) -> DataFrame:
         index = self._places(_index_cover(0, version)).where(_near(keys, self.lookup[0]))
         places = index.join(keys, keys.columns, "left_semi").withColumnRenamed("place", "version")
         schema = self._files(self.path, [version]).drop("version").schema
-        return keyed_files.unpack(keyed_files.fetch(places, self.path, schema, self.n_fetched))
+        return keyed_files.fetch(places, self.path, schema, self.n_fetched)
+
+    def _entries_of(self, keys: DataFrame, version: int) -> DataFrame:
+        return keyed_files.unpack(self._fetch(keys, version))
 
     def versions(self) -> list[int]:
         """The numbers of the complete versions, in order."""
@@ -138,10 +147,18 @@ class AppendTable:
         """The rows, as they stood after one change, that share the lookup ``columns``, by default all, with it."""
         entries = self._load(self.path, [version])
         if version:
-            keys = self._places([version]).where(f"place = {version}").select(*(columns or self.lookup))
+            keys = self._keys_of(version).select(*(columns or self.lookup))
             entries = entries.unionByName(self._entries_of(keys, version - 1))
         return self._current(entries).drop("version", "_is_marker")
 
+    def packed_history(self, version: int) -> DataFrame:
+        """All that each ``version`` up to this one added to this one's keys, still packed as by ``keyed_files.pack``.
+
+        The result can be read several times, and the earlier rows are fetched only once.
+        """
+        own = self._files(self.path, [version])
+        return own.unionByName(materialize(self._fetch(self._keys_of(version), version - 1))) if version else own
+
     def compact(self) -> None:
         """Store the table as it stands in one snapshot, ordered by key, which readers use in place of its past."""
         version = self.versions()[-1]

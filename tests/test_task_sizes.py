@@ -10,12 +10,15 @@ from evenstep.operators import alignment, series
 from evenstep.plans import jobs, stages
 from evenstep.settings import Limits
 from evenstep.sources.tables import WALK_SAMPLES
+from evenstep.streaming.archive import CausalLowpass
+from evenstep.streaming.job import watch
 from evenstep.workspace import shared_folder
 from tests.helpers import assert_result, final_plan, settings
-from tests.made_up import archived, walk, write_tables
+from tests.made_up import SCHEMAS, archived, walk, write_rows, write_tables
 from tests.naive import core as naive_core
 from tests.naive import jobs as naive_jobs
 from tests.naive import stages as naive_stages
+from tests.naive.streams import stream_causal_lowpass
 from tests.naive.tables import Tables
 
 TASK_ROWS = 1000
@@ -97,3 +100,13 @@ def test_figures_are_laid_out_without_a_second_copy_of_their_values(spark, table
     with settings(spark, {Limits.TASK_ROWS.key: 10 * TASK_ROWS}):
         assert_result(jobs.figure_layout(spark, tables.path, str(tmp_path)), expected)
     assert checkpointed_bytes(spark) - before < 4 * sum(row[9] for row in expected)
+
+
+def test_ordinary_recordings_are_smoothed_again_without_fetching_their_earlier_values(spark, tables, tmp_path):
+    rows = tables.rows("walk_samples", *SCHEMAS["walk_samples"])
+    for n in range(2):
+        write_rows(tmp_path / "feed" / f"{n}.parquet", "walk_samples", rows[n::2])
+    job = CausalLowpass(spark, str(tmp_path / "job"))
+    job.start(watch(spark, WALK_SAMPLES, str(tmp_path / "feed"), bytes_per_batch=1)).awaitTermination()
+    assert (job.lines.n_fetched.value, job.chunks.n_fetched.value) == (len(rows) // 2, 0)
+    assert_result(job.result().drop("kind", "pos"), stream_causal_lowpass(tables))
