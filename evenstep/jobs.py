@@ -11,6 +11,8 @@ from evenstep.operators import alignment, history, readings, symmetry
 from evenstep.operators.charts import assign_panels, lay_out_figures, most_points
 from evenstep.operators.chunks import Chunk
 from evenstep.operators.cleaning import clean_lines, too_short_to_analyse
+from evenstep.operators.layout import block_of
+from evenstep.operators.lines import without_repeats
 from evenstep.operators.lookups import KeySet
 from evenstep.operators.pairs import find_rejects
 from evenstep.operators.reports import write_up
@@ -152,8 +154,7 @@ def open_archive(samples: DataFrame, path: str) -> ReplaceTable:
     """The stored sample archive at ``path``, made from the distinct lines of ``samples`` if there is none yet."""
     archive = ReplaceTable(samples.sparkSession, path, RECORDING)
     if not archive.versions():
-        # Repeats agree in their time too, and with the text among the keys Spark can hash instead of sort.
-        lines = samples.select(*_LINE).dropDuplicates([*RECORDING, "line_no", "time_text"])
+        lines = without_repeats(samples.select(*_LINE), block_of(samples)).drop("block")
         archive.write(0, lines.selectExpr("*", "'archive' AS origin"))
     return archive
 

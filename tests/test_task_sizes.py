@@ -110,3 +110,9 @@ def test_ordinary_recordings_are_smoothed_again_without_fetching_their_earlier_v
     job.start(watch(spark, WALK_SAMPLES, str(tmp_path / "feed"), bytes_per_batch=1)).awaitTermination()
     assert (job.lines.n_fetched.value, job.chunks.n_fetched.value) == (len(rows) // 2, 0)
     assert_result(job.result().drop("kind", "pos"), stream_causal_lowpass(tables))
+
+
+def test_a_new_archive_is_written_by_tasks_of_bounded_size(spark, tables, tmp_path):
+    merged = jobs.merge_uploads_into_archive(spark, tables.path, str(tmp_path))
+    assert largest(spark.read.parquet(f"{tmp_path}/archive/version=0"), "input_file_name()") <= 3 * TASK_ROWS
+    assert_result(merged, naive_jobs.merge_uploads_into_archive(tables))
