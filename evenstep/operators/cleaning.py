@@ -7,7 +7,8 @@ from evenstep.columns import AXIS_COLUMNS, RECORDING
 from evenstep.functions.sql import finite, is_finite, named
 from evenstep.operators.chunks import Chunk, map_chunks
 from evenstep.operators.faults import FAULT_REACH, find_faults
-from evenstep.operators.layout import lay_out, series_lengths
+from evenstep.operators.layout import BLOCK, WORD, lay_out, series_lengths
+from evenstep.operators.lines import without_repeats
 from evenstep.operators.lookups import KeySet
 from evenstep.settings import STANDARD, UNTRIMMED, Protocol
 
@@ -45,9 +46,12 @@ def clean_lines(samples: DataFrame, max_step: int = 4) -> DataFrame:
     around it, if those are at most ``max_step`` lines apart, and else becomes null. Lost lines are not restored.
     """
     columns = AXIS_COLUMNS.values()
-    # Repeats agree in all columns, and with the text among the keys Spark can hash instead of sort.
-    lines = samples.repartition(*_LINE).dropDuplicates([*_LINE, "time_text"])
-    return lines.join(_repairs(samples, max_step).hint("shuffle_hash"), _LINE, "left").selectExpr(
+    # A line searches the repairs of its block for its own, so the blocks are as short as a word.
+    by_line = f"map_from_entries(collect_list((line_no, ({', '.join(f'new_{c}' for c in columns)}))))"
+    repairs = _repairs(samples, max_step).groupBy(*RECORDING, *named(block=WORD)).agg(*named(by_line=by_line))
+    joined = without_repeats(samples, WORD).join(repairs.hint("shuffle_hash"), list(BLOCK), "left")
+    lines = joined.selectExpr("*", "by_line[line_no] AS repair").select("*", "repair.*")
+    return lines.selectExpr(
         *_LINE,
         "time_text",
         *(f"{finite(f'coalesce(new_{c}, {c})')} AS {c}" for c in columns),

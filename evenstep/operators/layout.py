@@ -16,7 +16,7 @@ from evenstep.operators.skew import over
 from evenstep.settings import STANDARD, Limits, Protocol
 
 BLOCK = (*RECORDING, "block")
-_WORD = "shiftright(line_no, 6)"
+WORD = "shiftright(line_no, 6)"
 _LINE_BIT = "shiftleft(1L, int(line_no & 63))"
 
 _LINES_PER_WORD = 64
@@ -27,7 +27,7 @@ def lines_per_block(rows: DataFrame) -> int:
     return max(Limits.CHUNK_SIZE.of(rows) // _LINES_PER_WORD, 1) * _LINES_PER_WORD
 
 
-def block_of(rows: DataFrame, word: str = _WORD) -> str:
+def block_of(rows: DataFrame, word: str = WORD) -> str:
     """SQL for the block that a word belongs to."""
     return f"{word} div {lines_per_block(rows) // _LINES_PER_WORD}"
 
@@ -35,7 +35,7 @@ def block_of(rows: DataFrame, word: str = _WORD) -> str:
 def line_masks(samples: DataFrame, axes: Sequence[str] = AXES, **aggregates: str) -> DataFrame:
     """One row per ``word``: the mask of the lines ``present``, and under each axis's name that of its finite values."""
     masks = {column: f"bit_or(if({is_finite(column)}, {_LINE_BIT}, 0L))" for column in map(AXIS_COLUMNS.get, axes)}
-    return samples.groupBy(*RECORDING, *named(word=_WORD)).agg(
+    return samples.groupBy(*RECORDING, *named(word=WORD)).agg(
         *named(present=f"bit_or({_LINE_BIT})", **masks, **aggregates)
     )
 

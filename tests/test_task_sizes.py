@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from evenstep.operators import alignment, series
+from evenstep.operators import alignment, cleaning, series
 from evenstep.plans import jobs, stages
 from evenstep.settings import Limits
 from evenstep.sources.tables import WALK_SAMPLES
@@ -116,3 +116,10 @@ def test_a_new_archive_is_written_by_tasks_of_bounded_size(spark, tables, tmp_pa
     merged = jobs.merge_uploads_into_archive(spark, tables.path, str(tmp_path))
     assert largest(spark.read.parquet(f"{tmp_path}/archive/version=0"), "input_file_name()") <= 3 * TASK_ROWS
     assert_result(merged, naive_jobs.merge_uploads_into_archive(tables))
+
+
+def test_cleaning_keeps_neighbouring_lines_together_in_tasks_of_bounded_size(spark, tables):
+    lines = cleaning.clean_lines(WALK_SAMPLES.read(spark, tables.path)).localCheckpoint()
+    places = lines.selectExpr("folder_id", "file_name", "line_no div 64", "spark_partition_id() AS task").distinct()
+    assert places.count() == places.drop("task").distinct().count()
+    assert largest(lines) <= 3 * TASK_ROWS
