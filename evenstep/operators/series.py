@@ -5,11 +5,12 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from evenstep.columns import AXES, SERIES
+from evenstep.columns import AXES, FOLDER, RECORDING, SERIES
 from evenstep.functions import butterworth
+from evenstep.functions.sql import named
 from evenstep.operators.chunks import Chunk, Combine, Kernel, map_chunks
 from evenstep.operators.lines import Recordings
-from evenstep.operators.skew import with_totals
+from evenstep.operators.skew import spread_keys, spread_rows, with_totals
 from evenstep.settings import MIN_SERIES_LENGTH, STANDARD, Protocol
 from evenstep.workspace import materialize
 
@@ -41,13 +42,13 @@ def filter_reach(protocol: Protocol) -> int:
     return max(map(butterworth.reach, protocol.cutoffs.values()))
 
 
-def trimmed_chunks(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
+def trimmed_chunks(samples: DataFrame, protocol: Protocol = STANDARD, counts: DataFrame | None = None) -> DataFrame:
     """The chunks of every series with their own raw ``values`` and the ``line_nos`` that these came from."""
 
     def unchanged(chunk: Chunk) -> tuple:
         return chunk.line_nos[chunk.own], chunk.values[chunk.own]
 
-    return map_chunks(samples, unchanged, _LINE_FIELDS, protocol, with_lines=True)
+    return map_chunks(samples, unchanged, _LINE_FIELDS, protocol, with_lines=True, counts=counts)
 
 
 def causal_chunks(samples: DataFrame | Recordings, protocol: Protocol = STANDARD) -> DataFrame:
@@ -61,10 +62,23 @@ def causal_chunks(samples: DataFrame | Recordings, protocol: Protocol = STANDARD
     )
 
 
-def unpack_lines(chunks: DataFrame) -> DataFrame:
-    """One row per ``value`` of trimmed or causal chunks, with its ``pos`` and ``line_no``."""
-    values = chunks.selectExpr(*SERIES, "start", "posexplode(arrays_zip(line_nos, values)) AS (i, item)")
-    return values.selectExpr(*SERIES, "start + i AS pos", "item.line_nos AS line_no", "item.values AS value")
+def unpack_lines(chunks: DataFrame, labels: Sequence[str] = SERIES) -> DataFrame:
+    """One row per ``value`` of trimmed or causal chunks, with ``labels``, its ``pos`` and ``line_no``."""
+    values = chunks.selectExpr(*labels, "start", "posexplode(arrays_zip(line_nos, values)) AS (i, item)")
+    return values.selectExpr(*labels, "start + i AS pos", "item.line_nos AS line_no", "item.values AS value")
+
+
+def count_recordings(samples: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:
+    """Per folder, axis and ``pos``: the ``n_recordings`` whose trimmed series has a value there, if any has.
+
+    A folder's series meet while they are chunks. A large folder is counted in parts, which are then added up.
+    """
+    counts, cell = materialize(samples.groupBy(*RECORDING).count()), [*FOLDER, "axis", "chunk"]
+    sizes = counts.selectExpr(*FOLDER, f"{len(AXES)} * count AS n_rows")
+    chunks = spread_keys(trimmed_chunks(samples, protocol, counts), sizes, FOLDER, ["file_name", "chunk"])
+    parts = unpack_lines(chunks, [*cell, "part"]).groupBy(*cell, "part", "pos").count()
+    n_lines = counts.selectExpr("coalesce(sum(count), 0)").first()[0]
+    return spread_rows(parts, n_lines, *cell).groupBy(*cell, "pos").agg(*named(n_recordings="sum(count)")).drop("chunk")
 
 
 def map_filtered(

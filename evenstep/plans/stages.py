@@ -110,8 +110,8 @@ def lowpass_filter(spark: SparkSession, data_dir: str, cutoff: float = 0.5) -> D
 
 def drop_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions at which some recording of a subject has a value on the axis, and how many do."""
-    values = series.unpack_lines(series.trimmed_chunks(WALK_SAMPLES.read(spark, data_dir)))
-    return values.groupBy(*named(subject_id="folder_id"), "axis", "pos").agg(*named(n_recordings="count(*)"))
+    positions = series.count_recordings(WALK_SAMPLES.read(spark, data_dir))
+    return positions.selectExpr(SUBJECT_ID, "axis", "pos", "n_recordings")
 
 
 def frame_length(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,3 +123,9 @@ def test_cleaning_keeps_neighbouring_lines_together_in_tasks_of_bounded_size(spa
     places = lines.selectExpr("folder_id", "file_name", "line_no div 64", "spark_partition_id() AS task").distinct()
     assert places.count() == places.drop("task").distinct().count()
     assert largest(lines) <= 3 * TASK_ROWS
+
+
+def test_positions_are_counted_by_tasks_of_bounded_size(spark, tables):
+    positions = stages.drop_empty_rows(spark, tables.path).localCheckpoint()
+    assert largest(positions) <= TASK_ROWS
+    assert_result(positions, naive_stages.drop_empty_rows(tables))
