@@ -1,6 +1,6 @@
 """The lines of a recording in order and without repeats, as rows or packed into arrays."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenstep.columns import AXES, AXIS_COLUMNS, RECORDING
-from evenstep.functions.kernels import collect_nearby
+from evenstep.functions.kernels import collect_nearby, flat_map_rows
 from evenstep.functions.sql import each_axis, finite, floor_div, named
 from evenstep.operators.groups import Groups, split_by_size
 from evenstep.operators.layout import BLOCK, block_of, lay_out, lines_per_block
-from evenstep.operators.skew import Fold, over, spread, spread_rows, with_preceding
+from evenstep.operators.skew import Fold, spread, spread_rows, with_preceding
 from evenstep.settings import STANDARD, Limits, Protocol
 from evenstep.workspace import materialize
 
+_LINE = ("line_no", *AXIS_COLUMNS.values())
+
 
 class Recordings(NamedTuple):
     """Recordings that a task can hold, ``packed`` as by ``pack_lines``, and the lines of any that are too ``long``."""
@@ -45,14 +47,18 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _merge_pieces(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    arrays = {name: f"flatten(collect_list(`{name}`))" for name in pieces.columns if name not in keys}
+    return pieces.groupBy(*keys).agg(*named(**arrays))
+
+
 def _pack(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     # The lists of one group are filled row by row and so stay aligned, as long as no null is skipped.
     items = {"line_nos": "line_no"} | {name: f"coalesce({column}, float('NaN'))" for name, column in columns.items()}
     if _estimated_bytes(rows) <= Limits.SORTED_BYTES.of(rows):
         return rows.groupBy(*keys).agg(*named(**{name: f"collect_list({item})" for name, item in items.items()}))
     # To collect lists, a task sorts all the rows that it reads, and the single lines of a large split would spill.
-    pieces = collect_nearby(rows.select(*keys, *named(**items)), keys).repartition(*keys)
-    return pieces.groupBy(*keys).agg(*named(**{name: f"flatten(collect_list(`{name}`))" for name in items}))
+    return _merge_pieces(collect_nearby(rows.select(*keys, *named(**items)), keys).repartition(*keys), keys)
 
 
 def pack_lines(samples: DataFrame, keys: Sequence[str], axes: Sequence[str] = AXES) -> DataFrame:
@@ -85,26 +91,41 @@ def in_order(line_nos: np.ndarray) -> np.ndarray:
     return np.unique(line_nos, return_index=True)[1]
 
 
-def distinct_lines(samples: DataFrame) -> DataFrame:
-    """Every line once, with null for each value that is not finite.
-
-    The rows are partitioned by ``block``, so windows and groups within a block need no further shuffle.
-    """
-    values = {column: f"max({finite(column)})" for column in AXIS_COLUMNS.values()}
+def _spread_blocks(samples: DataFrame) -> DataFrame:
+    """One row per block with unsorted arrays of its lines, in tasks that are sized by the lines that they get."""
     counts = materialize(samples.groupBy(*RECORDING, *named(block=block_of(samples))).count())
     n_rows = counts.selectExpr("coalesce(sum(count), 0)").first()[0]
-    return spread_rows(in_blocks(samples, counts), n_rows, *BLOCK).groupBy(*BLOCK, "line_no").agg(*named(**values))
+    values = {column: finite(column, "float('NaN')") for column in AXIS_COLUMNS.values()}
+    lines = in_blocks(samples, counts).select(*BLOCK, *named(line_no="coalesce(line_no, 0)", **values))
+    # A task that feeds many others buffers all that it sends, and single lines take five times the room of packed ones.
+    return _merge_pieces(spread_rows(collect_nearby(lines, BLOCK), n_rows, *BLOCK), BLOCK)
+
+
+def _unpack_distinct(blocks: DataFrame) -> DataFrame:
+    """Every line of ``blocks`` once, with its ``place`` from 0 in its block. Only a block at a time is sorted."""
+
+    def merge_repeats(line_no: np.ndarray, **axes: np.ndarray) -> Iterator[tuple]:
+        order = line_no.argsort(kind="stable")
+        distinct, starts = np.unique(line_no[order], return_index=True)
+        yield distinct, *(np.fmax.reduceat(values[order], starts) for values in axes.values())
+
+    labels = blocks.drop(*_LINE).columns
+    ordered = flat_map_rows(blocks, labels, merge_repeats, blocks.select(*_LINE).schema.simpleString())
+    lines = ordered.selectExpr(*labels, f"posexplode(arrays_zip({', '.join(_LINE)})) AS (place, line)")
+    values = {column: finite(f"line.{column}") for column in AXIS_COLUMNS.values()}
+    return lines.select(*labels, "place", *named(line_no="if(block IS NULL, NULL, line.line_no)", **values))
+
+
+def distinct_lines(samples: DataFrame) -> DataFrame:
+    """Every line once, with null for each value that is not finite. The lines of a ``block`` stay together."""
+    return _unpack_distinct(_spread_blocks(samples)).drop("place")
 
 
 def number_lines(samples: DataFrame) -> DataFrame:
     """``distinct_lines`` with ``seq``, the place from 1 among the lines of the recording that are present."""
     offsets = lay_out(samples, axes=AXES[:1]).select(*BLOCK, "lines_before").hint("shuffle_hash")
-    seq = f"lines_before + row_number() {over(BLOCK, ['line_no'])} AS seq"
-    return (
-        distinct_lines(samples)
-        .join(offsets, list(BLOCK))
-        .selectExpr(*RECORDING, seq, "line_no", *AXIS_COLUMNS.values())
-    )
+    lines = _unpack_distinct(_spread_blocks(samples).join(offsets, list(BLOCK)))
+    return lines.selectExpr(*RECORDING, "lines_before + place + 1 AS seq", *_LINE)
 
 
 def trim_head(numbered: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:

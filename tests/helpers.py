@@ -102,11 +102,11 @@ def assert_result(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert_same_rows(result.dtypes, rows_of(result), expected)
 
 
-def final_plan(result: DataFrame) -> str:
+def final_plan(result: DataFrame, mode: str = "simple") -> str:
     """The physical plan that adaptive execution ends up with."""
     result.toArrow()
     with redirect_stdout(StringIO()) as text:
-        result.explain()
+        result.explain(mode)
     return text.getvalue().split("== Initial Plan ==")[0]
 
 

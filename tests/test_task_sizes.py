@@ -1,12 +1,14 @@
 """Large tables must make more tasks instead of larger ones, and their lines must not be moved more than needed."""
 
 import re
+from math import inf, nan
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
 from evenstep.operators import alignment, cleaning, series
+from evenstep.operators.lines import distinct_lines, number_lines
 from evenstep.plans import jobs, stages
 from evenstep.settings import Limits
 from evenstep.sources.tables import WALK_SAMPLES
@@ -89,6 +91,33 @@ def test_a_task_gets_a_bounded_share_of_the_distinct_lines(spark, tables, name,
     assert_result(result, getattr(naive_stages, name)(tables))
 
 
+@pytest.mark.parametrize("name", ["drop_null_samples"])
+def test_lines_are_numbered_without_shuffling_hashing_or_sorting_them_singly(spark, tables, name):
+    result = getattr(stages, name)(spark, tables.path)
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", final_plan(result, "formatted"))
+    assert max(map(float, shuffled)) < len(tables.rows("walk_samples", "line_no")) / 10
+    assert not re.search(r"(keys=|Sort )\[[^\]]*line_no", final_plan(result))
+    assert_result(result, getattr(naive_stages, name)(tables))
+
+
+def test_packed_lines_keep_their_gaps_and_nulls_when_repeats_come_from_several_tasks(spark):
+    # Made up for the test: repeats that disagree, values that are not finite, and missing keys.
+    rows = [
+        ("a", 2**60 + 1, 1.0, inf, None),
+        ("a", 0, nan, 2.0, -inf),
+        ("a", -70_000, 4.0, 5.0, 6.0),
+        ("a", None, 7.0, None, 8.0),
+        (None, 3, 9.0, 9.0, 9.0),
+        ("a", 0, 3.0, 1.0, None),
+    ]
+    stored = [(1, name, line_no, None, *values, None) for name, line_no, *values in rows]
+    samples = WALK_SAMPLES.keyed(spark.createDataFrame(spark.sparkContext.parallelize(stored, 3), WALK_SAMPLES.schema))
+    ordered = [rows[2], ("a", 0, 3.0, 2.0, None), ("a", 2**60 + 1, 1.0, None, None)]
+    assert_result(distinct_lines(samples).drop("folder_id", "kind", "block"), [*ordered, *rows[3:5]])
+    numbered = [(name, seq, *line) for seq, (name, *line) in enumerate(ordered, start=1)]
+    assert_result(number_lines(samples).drop("folder_id", "kind"), numbered)
+
+
 def checkpointed_bytes(spark):
     shared_folder(spark)
     folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
