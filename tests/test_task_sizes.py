@@ -91,7 +91,7 @@ def test_a_task_gets_a_bounded_share_of_the_distinct_lines(spark, tables, name,
     assert_result(result, getattr(naive_stages, name)(tables))
 
 
-@pytest.mark.parametrize("name", ["drop_null_samples", "trim_head", "sample_rank"])
+@pytest.mark.parametrize("name", ["drop_null_samples", "trim_head", "sample_rank", "split_axes"])
 def test_lines_are_numbered_without_shuffling_hashing_or_sorting_them_singly(spark, tables, name):
     result = getattr(stages, name)(spark, tables.path)
     shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", final_plan(result, "formatted"))
