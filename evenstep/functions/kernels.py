@@ -77,9 +77,11 @@ def collect_nearby(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _compress(rows: pa.Table) -> tuple[bytes, int]:
     """``rows`` as compressed bytes, and the size that those expand to."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema) as writer:
-        writer.write_table(rows)
+    # Repeated text compresses well, but the offsets of its cells do not.
+    columns = [column.dictionary_encode() if pa.types.is_string(column.type) else column for column in rows.columns]
+    coded, sink = pa.table(columns, names=rows.column_names), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, coded.schema) as writer:
+        writer.write_table(coded)
     plain = sink.getvalue()
     return pa.compress(plain, "zstd", asbytes=True), plain.size
 
@@ -94,6 +96,7 @@ def collect_by_key(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFr
     A task that feeds many others buffers all that it sends. So each bounded stretch of the input becomes one compressed
     bundle per receiving task, which is small even where no two neighbouring rows have the same key.
     """
+    schema = to_arrow_schema(rows.schema.toNullable())
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(batches, _GROUPED_BATCHES):
@@ -104,7 +107,7 @@ def collect_by_key(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFr
 
     def unbundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expanded = (map(_expand, batch["data"].to_pylist(), batch["size"].to_pylist()) for batch in batches)
-        if share := [pa.concat_tables(bundles).combine_chunks() for bundles in expanded]:
+        if share := [pa.concat_tables(bundles).cast(schema).combine_chunks() for bundles in expanded]:
             yield from _collect(pa.concat_tables(share), keys)
 
     addressed = rows.withColumn("_task", F.pmod(F.hash(*keys), F.lit(n_tasks)))

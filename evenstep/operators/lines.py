@@ -11,9 +11,9 @@ from evenstep.columns import AXES, AXIS_COLUMNS, RECORDING
 from evenstep.functions.kernels import collect_by_key, collect_nearby, flat_map_rows
 from evenstep.functions.sql import each_axis, finite, floor_div, named
 from evenstep.operators.groups import Groups, split_by_size
-from evenstep.operators.layout import BLOCK, block_of, lay_out, lines_per_block
+from evenstep.operators.layout import BLOCK, block_of, lines_per_block
 from evenstep.operators.lookups import Lookup
-from evenstep.operators.skew import Fold, spread, spread_rows, tasks_for, with_preceding
+from evenstep.operators.skew import Fold, over, spread, spread_rows, tasks_for, with_preceding
 from evenstep.settings import STANDARD, Limits, Protocol
 from evenstep.workspace import materialize
 
@@ -96,7 +96,13 @@ def _block_counts(samples: DataFrame) -> DataFrame:
     return materialize(samples.groupBy(*RECORDING, *named(block=block_of(samples))).count())
 
 
-def _distinct_blocks(samples: DataFrame, counts: DataFrame) -> DataFrame:
+def _collect_blocks(lines: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row per block with unsorted arrays, in tasks that are sized by the ``count`` of lines in ``counts``."""
+    n_rows = counts.selectExpr("coalesce(sum(count), 0)").first()[0]
+    return collect_by_key(lines, BLOCK, tasks_for(lines, n_rows))
+
+
+def _distinct_blocks(lines: DataFrame, counts: DataFrame) -> DataFrame:
     """One row per block with arrays of its lines in order, repeats once. Only a block at a time is sorted."""
 
     def merge_repeats(line_no: np.ndarray, **axes: np.ndarray) -> Iterator[tuple]:
@@ -104,10 +110,8 @@ def _distinct_blocks(samples: DataFrame, counts: DataFrame) -> DataFrame:
         distinct, starts = np.unique(line_no[order], return_index=True)
         yield distinct, *(np.fmax.reduceat(values[order], starts) for values in axes.values())
 
-    n_rows = counts.selectExpr("coalesce(sum(count), 0)").first()[0]
     values = {column: finite(column, "float('NaN')") for column in AXIS_COLUMNS.values()}
-    lines = in_blocks(samples, counts).select(*BLOCK, *named(line_no="coalesce(line_no, 0)", **values))
-    blocks = collect_by_key(lines, BLOCK, tasks_for(lines, n_rows))
+    blocks = _collect_blocks(lines.select(*BLOCK, *named(line_no="coalesce(line_no, 0)", **values)), counts)
     return flat_map_rows(blocks, BLOCK, merge_repeats, blocks.select(*_LINE).schema.simpleString())
 
 
@@ -119,12 +123,25 @@ def _unpack_blocks(blocks: DataFrame) -> DataFrame:
     return lines.select(*labels, "place", *named(line_no="if(block IS NULL, NULL, line.line_no)", **values))
 
 
-def _with_lines_before(blocks: DataFrame, samples: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add the number of lines in earlier blocks. Only recordings of several blocks need be laid out for that."""
-    _, long = split_by_size(samples, RECORDING, 1, counts.groupBy(*RECORDING).count())
-    if long is None:
+def _block_offsets(lines: DataFrame, counts: DataFrame) -> DataFrame:
+    """The distinct ``lines_before`` each block that is not the first of its recording."""
+    # Counting by hash table would make each reading task hold the whole table's keys, if rows lie in no order.
+    blocks = _collect_blocks(lines.select(*BLOCK, "line_no"), counts)
+    sizes = blocks.selectExpr(*BLOCK, "size(array_distinct(line_no)) AS n_lines")
+    offsets = sizes.selectExpr(*BLOCK, f"sum(n_lines) {over(RECORDING, ['block'])} - n_lines AS lines_before")
+    return offsets.where("lines_before > 0")
+
+
+def _with_lines_before(blocks: DataFrame, lines: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add the number of ``lines`` in earlier blocks. Only recordings of several blocks need be counted for that."""
+    recordings = counts.groupBy(*RECORDING).agg(*named(n_blocks="count(block)", count="sum(count)"))
+    long = Lookup.of(recordings.where("n_blocks > 1").drop("n_blocks"))
+    if long.rows.isEmpty():
         return blocks.selectExpr("*", "0L AS lines_before")
-    offsets = Lookup.of(lay_out(long, axes=AXES[:1]).select(*BLOCK, "lines_before"))
+    # Without a broadcast, picking them out would sort every single line, so then all recordings are counted.
+    if long.is_small:
+        lines, counts = long.join_to(lines, RECORDING, "left_semi"), long.rows
+    offsets = Lookup.of(_block_offsets(lines, counts))
     # A block is one row, so no key is hot, and either hash join lets the arrays pass without holding them.
     hashed = offsets.rows.hint("broadcast" if offsets.is_small else "shuffle_hash")
     return blocks.join(hashed, list(BLOCK), "left").fillna({"lines_before": 0})
@@ -132,15 +149,16 @@ def _with_lines_before(blocks: DataFrame, samples: DataFrame, counts: DataFrame)
 
 def distinct_lines(samples: DataFrame) -> DataFrame:
     """Every line once, with null for each value that is not finite. The lines of a ``block`` stay together."""
-    return _unpack_blocks(_distinct_blocks(samples, _block_counts(samples))).drop("place")
+    counts = _block_counts(samples)
+    return _unpack_blocks(_distinct_blocks(in_blocks(samples, counts), counts)).drop("place")
 
 
 def number_lines(samples: DataFrame) -> DataFrame:
     """``distinct_lines`` with ``seq``, the place from 1 among the lines of the recording that are present."""
     counts = _block_counts(samples)
-    blocks = _distinct_blocks(samples, counts).dropna(subset=list(BLOCK))
-    lines = _unpack_blocks(_with_lines_before(blocks, samples, counts))
-    return lines.selectExpr(*RECORDING, "lines_before + place + 1 AS seq", *_LINE)
+    lines = in_blocks(samples, counts).dropna(subset=list(BLOCK))
+    blocks = _with_lines_before(_distinct_blocks(lines, counts), lines, counts)
+    return _unpack_blocks(blocks).selectExpr(*RECORDING, "lines_before + place + 1 AS seq", *_LINE)
 
 
 def trim_head(numbered: DataFrame, protocol: Protocol = STANDARD) -> DataFrame:

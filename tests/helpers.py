@@ -4,7 +4,7 @@ import math
 import os
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -46,8 +46,8 @@ def sample_dir() -> str:
 
 
 @contextmanager
-def input_rows(spark: SparkSession) -> Iterator[list[int]]:
-    """A list that is filled with the rows which each stage started by this thread in the meantime has read."""
+def stage_totals(spark: SparkSession, metric: str) -> Iterator[list[int]]:
+    """A list that is filled with the ``metric`` of each stage that this thread has started in the meantime."""
     context, tag, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.addJobTag(tag)
     try:
@@ -59,7 +59,12 @@ def input_rows(spark: SparkSession) -> Iterator[list[int]]:
     jobs = (context.statusTracker().getJobInfo(job) for job in engine.statusTracker().getJobIdsForTag(tag))
     # A long session forgets its skipped stages at once; they have read nothing.
     stages = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    counts += (engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    counts += (getattr(engine.statusStore().lastStageAttempt(stage), metric)() for stage in stages)
+
+
+def input_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that is filled with the rows which each stage started by this thread in the meantime has read."""
+    return stage_totals(spark, "inputRecords")
 
 
 def write_files(folder: Path, files: dict[str, str]) -> str:

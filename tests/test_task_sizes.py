@@ -16,7 +16,7 @@ from evenstep.sources.tables import WALK_SAMPLES
 from evenstep.streaming.archive import CausalLowpass
 from evenstep.streaming.job import watch
 from evenstep.workspace import shared_folder
-from tests.helpers import assert_result, final_plan, settings
+from tests.helpers import assert_result, final_plan, settings, stage_totals
 from tests.made_up import SCHEMAS, archived, walk, write_rows, write_tables
 from tests.naive import core as naive_core
 from tests.naive import jobs as naive_jobs
@@ -50,6 +50,19 @@ def scattered_tables(tmp_path_factory):
     return Tables(str(folder))
 
 
+@pytest.fixture(scope="module")
+def patchy_tables(tmp_path_factory):
+    """Long recordings of which only every 64th line is present, each beside a short one, in random order."""
+
+    def files(n):
+        patchy = {64 * line_no: fields for line_no, fields in walk((n, "L"), 600).items()}
+        return {"L_sensor_1.csv": patchy, "R_sensor_1.csv": walk((n, "R"), 100)}
+
+    folder = tmp_path_factory.mktemp("patchy_walks")
+    write_tables(folder, walk_samples=archived({n: files(n) for n in range(10)}))
+    return Tables(str(folder))
+
+
 @pytest.fixture(autouse=True)
 def small_tasks(spark):
     """Limits under which the test data counts as large, and too few configured partitions for it."""
@@ -125,6 +138,15 @@ def test_lines_in_random_order_take_little_room_in_the_tasks_that_send_them(spar
         assert_result(result, getattr(naive_stages, name)(scattered_tables))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [Limits.BROADCAST_BYTES.default, 0])
+@pytest.mark.parametrize("name", ["trim_head"])
+def test_long_recordings_are_counted_without_an_entry_per_line(spark, patchy_tables, name, broadcast_bytes):
+    with settings(spark, {Limits.BROADCAST_BYTES.key: broadcast_bytes}):
+        with stage_totals(spark, "shuffleWriteRecords") as sent:
+            assert_result(getattr(stages, name)(spark, patchy_tables.path), getattr(naive_stages, name)(patchy_tables))
+    assert max(sent) < len(patchy_tables.rows("walk_samples", "line_no")) / 10
+
+
 def test_packed_lines_keep_their_gaps_and_nulls_when_repeats_come_from_several_tasks(spark):
     # Made up for the test: repeats that disagree, values that are not finite, and missing keys.
     rows = [
