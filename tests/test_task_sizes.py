@@ -130,7 +130,7 @@ def largest_shuffle(rows):
     return max(float(size) * 1024 ** ["B", "KiB", "MiB", "GiB"].index(unit) for size, unit in sizes)
 
 
-@pytest.mark.parametrize("name", ["trim_head", "sample_rank"])
+@pytest.mark.parametrize("name", ["trim_head", "sample_rank", "split_axes"])
 def test_lines_in_random_order_take_little_room_in_the_tasks_that_send_them(spark, scattered_tables, name):
     with settings(spark, {Limits.TASK_ROWS.key: 10 * TASK_ROWS, "spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
         result = getattr(stages, name)(spark, scattered_tables.path)
@@ -139,7 +139,7 @@ def test_lines_in_random_order_take_little_room_in_the_tasks_that_send_them(spar
 
 
 @pytest.mark.parametrize("broadcast_bytes", [Limits.BROADCAST_BYTES.default, 0])
-@pytest.mark.parametrize("name", ["trim_head", "sample_rank"])
+@pytest.mark.parametrize("name", ["trim_head", "sample_rank", "split_axes"])
 def test_long_recordings_are_counted_without_an_entry_per_line(spark, patchy_tables, name, broadcast_bytes):
     with settings(spark, {Limits.BROADCAST_BYTES.key: broadcast_bytes}):
         with stage_totals(spark, "shuffleWriteRecords") as sent:
