@@ -1,8 +1,9 @@
 """The bridge from rows with array columns to NumPy, in Arrow batches."""
 
 import inspect
+import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +91,18 @@ def _expand(data: bytes, size: int) -> pa.Table:
     return pa.ipc.open_stream(pa.decompress(data, size, "zstd")).read_all()
 
 
+def _held_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same ``batches``, which wait in a temporary file until the last one has been made."""
+    if (first := next(batches, None)) is None:
+        return
+    with tempfile.TemporaryFile() as waiting:
+        with pa.ipc.new_stream(waiting, first.schema) as writer:
+            for batch in chain([first], batches):
+                writer.write_batch(batch)
+        waiting.seek(0)
+        yield from pa.ipc.open_stream(waiting)
+
+
 def collect_by_key(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
     """One row per key with its other columns as aligned arrays. Each of ``n_tasks`` must be able to hold its share.
 
@@ -111,5 +124,6 @@ def collect_by_key(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFr
             yield from _collect(pa.concat_tables(share), keys)
 
     addressed = rows.withColumn("_task", F.pmod(F.hash(*keys), F.lit(n_tasks)))
-    bundles = addressed.mapInArrow(bundle, "task int, data binary, size bigint")
+    # A worker that sends megabytes while it is still being fed fills its socket both ways, and can then hang for good.
+    bundles = addressed.mapInArrow(lambda batches: _held_back(bundle(batches)), "task int, data binary, size bigint")
     return bundles.repartitionById(n_tasks, "task").mapInArrow(unbundle, _collected_schema(rows, keys))

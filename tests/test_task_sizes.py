@@ -147,6 +147,32 @@ def test_long_recordings_are_counted_without_an_entry_per_line(spark, patchy_tab
     assert max(sent) < len(patchy_tables.rows("walk_samples", "line_no")) / 10
 
 
+def test_a_task_sends_its_bundles_only_once_it_has_read_all_its_lines(spark, scattered_tables, monkeypatch):
+    frame = type(spark.range(0))
+    map_in_arrow, early, late = frame.mapInArrow, spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def watched(rows, function, schema):
+        def run(batches):
+            sent = early
+
+            def feed():
+                nonlocal sent
+                yield from batches
+                sent = late
+
+            for batch in function(feed()):
+                sent.add(1)
+                yield batch
+
+        return map_in_arrow(rows, run if ("line_no", "bigint") in rows.dtypes else function, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+        assert_result(stages.sample_rank(spark, scattered_tables.path), naive_stages.sample_rank(scattered_tables))
+    assert early.value == 0
+    assert late.value > 1
+
+
 def test_packed_lines_keep_their_gaps_and_nulls_when_repeats_come_from_several_tasks(spark):
     # Made up for the test: repeats that disagree, values that are not finite, and missing keys.
     rows = [
