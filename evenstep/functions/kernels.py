@@ -103,11 +103,24 @@ def _held_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.ipc.open_stream(waiting)
 
 
-def collect_by_key(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
+def _rewrite(batch: pa.RecordBatch, keys: Sequence[str], kernel: Callable[..., tuple]) -> pa.RecordBatch:
+    """``batch`` with the arrays of each row replaced by those that ``kernel`` makes of them."""
+    arrays = batch.select([name for name in batch.schema.names if name not in keys])
+    results = (kernel(**dict(zip(arrays.schema.names, cells))) for cells in zip(*map(_cells, arrays.columns)))
+    columns = map(pa.array, zip(*results), arrays.schema.types)
+    return pa.record_batch([*batch.select(keys).columns, *columns], names=batch.schema.names)
+
+
+def collect_by_key(
+    rows: DataFrame, keys: Sequence[str], n_tasks: int, kernel: Callable[..., tuple] | None = None
+) -> DataFrame:
     """One row per key with its other columns as aligned arrays. Each of ``n_tasks`` must be able to hold its share.
 
     A task that feeds many others buffers all that it sends. So each bounded stretch of the input becomes one compressed
     bundle per receiving task, which is small even where no two neighbouring rows have the same key.
+
+    A ``kernel`` receives each key's arrays by name and returns their replacements in order. It runs in the worker that
+    has collected them, so that a task's share need not stream through a second one.
     """
     schema = to_arrow_schema(rows.schema.toNullable())
 
@@ -121,7 +134,8 @@ def collect_by_key(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFr
     def unbundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expanded = (map(_expand, batch["data"].to_pylist(), batch["size"].to_pylist()) for batch in batches)
         if share := [pa.concat_tables(bundles).cast(schema).combine_chunks() for bundles in expanded]:
-            yield from _collect(pa.concat_tables(share), keys)
+            for batch in _collect(pa.concat_tables(share), keys):
+                yield batch if kernel is None else _rewrite(batch, keys, kernel)
 
     addressed = rows.withColumn("_task", F.pmod(F.hash(*keys), F.lit(n_tasks)))
     # A worker that sends megabytes while it is still being fed fills its socket both ways, and can then hang for good.

@@ -1,6 +1,6 @@
 """The lines of a recording in order and without repeats, as rows or packed into arrays."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenstep.columns import AXES, AXIS_COLUMNS, RECORDING
-from evenstep.functions.kernels import collect_by_key, collect_nearby, flat_map_rows
+from evenstep.functions.kernels import collect_by_key, collect_nearby
 from evenstep.functions.sql import each_axis, finite, floor_div, named
 from evenstep.operators.groups import Groups, split_by_size
 from evenstep.operators.layout import BLOCK, block_of, lines_per_block
@@ -96,23 +96,23 @@ def _block_counts(samples: DataFrame) -> DataFrame:
     return materialize(samples.groupBy(*RECORDING, *named(block=block_of(samples))).count())
 
 
-def _collect_blocks(lines: DataFrame, counts: DataFrame) -> DataFrame:
+def _collect_blocks(lines: DataFrame, counts: DataFrame, kernel: Callable[..., tuple] | None = None) -> DataFrame:
     """One row per block with unsorted arrays, in tasks that are sized by the ``count`` of lines in ``counts``."""
     n_rows = counts.selectExpr("coalesce(sum(count), 0)").first()[0]
-    return collect_by_key(lines, BLOCK, tasks_for(lines, n_rows))
+    return collect_by_key(lines, BLOCK, tasks_for(lines, n_rows), kernel)
 
 
 def _distinct_blocks(lines: DataFrame, counts: DataFrame) -> DataFrame:
     """One row per block with arrays of its lines in order, repeats once. Only a block at a time is sorted."""
 
-    def merge_repeats(line_no: np.ndarray, **axes: np.ndarray) -> Iterator[tuple]:
+    def merge_repeats(line_no: np.ndarray, **axes: np.ndarray) -> tuple:
         order = line_no.argsort(kind="stable")
         distinct, starts = np.unique(line_no[order], return_index=True)
-        yield distinct, *(np.fmax.reduceat(values[order], starts) for values in axes.values())
+        return distinct, *(np.fmax.reduceat(values[order], starts) for values in axes.values())
 
     values = {column: finite(column, "float('NaN')") for column in AXIS_COLUMNS.values()}
-    blocks = _collect_blocks(lines.select(*BLOCK, *named(line_no="coalesce(line_no, 0)", **values)), counts)
-    return flat_map_rows(blocks, BLOCK, merge_repeats, blocks.select(*_LINE).schema.simpleString())
+    filled = lines.select(*BLOCK, *named(line_no="coalesce(line_no, 0)", **values))
+    return _collect_blocks(filled, counts, merge_repeats)
 
 
 def _unpack_blocks(blocks: DataFrame) -> DataFrame:

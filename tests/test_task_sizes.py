@@ -173,6 +173,13 @@ def test_a_task_sends_its_bundles_only_once_it_has_read_all_its_lines(spark, sca
     assert late.value > 1
 
 
+def test_a_task_holds_the_lines_that_it_receives_in_one_worker(spark, tables):
+    result = stages.split_axes(spark, tables.path)
+    receiving, _ = final_plan(result).split("ShuffleQueryStage")
+    assert receiving.count("MapInArrow") == 1
+    assert_result(result, naive_stages.split_axes(tables))
+
+
 def test_packed_lines_keep_their_gaps_and_nulls_when_repeats_come_from_several_tasks(spark):
     # Made up for the test: repeats that disagree, values that are not finite, and missing keys.
     rows = [
